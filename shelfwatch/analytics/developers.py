@@ -21,7 +21,7 @@ def networks(play_scraped: DataFrame) -> DataFrame:
     """
     contacts = sql.array(f"concat('{field}:', nullif(lower({trimmed(field)}), ''))" for field in CONTACT_FIELDS)
     apps = stage(
-        sound(play_scraped, "play", "developer_id", *CONTACT_FIELDS, having="developer_id").selectExpr(
+        sound(play_scraped, "play", "developer_id", *CONTACT_FIELDS).where("developer_id IS NOT NULL").selectExpr(
             "developer_id AS node", f"array_compact({contacts}) AS contacts"
         )
     )

@@ -36,7 +36,7 @@ def developer_portfolios(play_scraped: DataFrame, apple_scraped: DataFrame) -> D
 
     def apps(scraped: DataFrame, store: str, genre: str, votes: str) -> DataFrame:
         shared = ("developer", "price", "score", "updated")
-        return sound(scraped, store, *shared, "developer_id", genre, votes, having="developer_id").selectExpr(
+        return sound(scraped, store, *shared, "developer_id", genre, votes).where("developer_id IS NOT NULL").selectExpr(
             f"'{store}' AS store",
             "string(developer_id) AS developer_id",
             f"string({genre}) AS genre",

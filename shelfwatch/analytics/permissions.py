@@ -23,7 +23,7 @@ SENSITIVE_GROUPS = ("Location", "Contacts", "Calendar", "Photos", "Audio", "Mess
 def prevalence(play_scraped: DataFrame) -> DataFrame:
     """Each permission's share of a genre's apps, and its lift over its share of all apps."""
     # Each app also gives one row without a permission, so the same pass counts the apps of each genre.
-    requests = sound(play_scraped, "play", "genre_id", "permissions", having="genre_id").selectExpr(
+    requests = sound(play_scraped, "play", "genre_id", "permissions").where("genre_id IS NOT NULL").selectExpr(
         "genre_id", f"explode(concat({features.PERMISSION_TEXTS}, array(NULL))) AS permission"
     )
     counts = checkpoint(aggregate(requests, requests.columns, apps="count(*)"))
@@ -54,7 +54,7 @@ def undeclared_access(play_scraped: DataFrame, groups: Sequence[str] = SENSITIVE
     requested = f"array_intersect(permissions.group, array({sql.literals(groups)}))"
     in_group = sql.keep("permissions", lambda pair: f"{pair}.group = permission_group")
     return (
-        sound(play_scraped, "play", "data_safety", "permissions", "developer_id", "min_installs", having="data_safety")
+        sound(play_scraped, "play", "data_safety", "permissions", "developer_id", "min_installs").where("data_safety IS NOT NULL")
         .selectExpr("*", f"explode(array_except({requested}, {features.DECLARED_CATEGORIES})) AS permission_group")
         .selectExpr(
             "app_id",

@@ -9,6 +9,7 @@ from __future__ import annotations
 import html
 import re
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,15 +34,21 @@ _HEAD_CONTENT = set("base basefont bgsound head link meta noframes noscript scri
 _CELLS = {"caption", "td", "th"}
 _TABLE_PARTS = _CELLS | {"col", "colgroup", "tbody", "tfoot", "thead", "tr"}
 _SCOPES = _CELLS | {"applet", "marquee", "object", "table"}
+_PARAGRAPH_SCOPES = _SCOPES | {"button"}
 _ITEM_SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
-_ITEM_SCOPES = (_BLOCKS | _SCOPES | {"button"}) - {"address", "div", "p"}
+_ITEM_SCOPES = (_BLOCKS | _PARAGRAPH_SCOPES) - {"address", "div", "p"}
+
+
+def _decoded(text: str) -> str:
+    """Python refuses to read very long numbers; eight digits are beyond Unicode already."""
+    return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text
 
 
 def _pieces(source: str) -> Iterator[tuple[str, str]]:
     """("text", decoded text), ("start", element) and ("end", element), without comments."""
     position = 0
     while found := _MARKUP.search(source, position):
-        yield "text", html.unescape(source[position : found.start()])
+        yield "text", _decoded(source[position : found.start()])
         position = found.end()
         closing, name, complete = found.groups()
         if not complete:
@@ -53,52 +60,57 @@ def _pieces(source: str) -> Iterator[tuple[str, str]]:
         if not closing and name in _RAW_TEXT:
             content = _RAW_TEXT[name].match(source, position).group()
             position += len(content)
-            yield "raw", html.unescape(content) if name in ("textarea", "title") else content
-    yield "text", html.unescape(source[position:])
-
-
-def _close(open_blocks: list[str], names: set[str], scopes: set[str]) -> str | None:
-    """Close the innermost of ``names`` unless one of ``scopes`` shields it; gives a line feed per ended ``p``."""
-    for depth in reversed(range(len(open_blocks))):
-        if open_blocks[depth] in names:
-            ended = open_blocks[depth:].count("p")
-            del open_blocks[depth:]
-            return "\n" * ended
-        if open_blocks[depth] in scopes:
-            break
-    return None
-
-
-def _start(open_blocks: list[str], name: str) -> str:
-    breaks = ""
-    if name in _TABLE_PARTS:
-        if "table" not in open_blocks:
-            return ""
-        breaks = _close(open_blocks, _CELLS, {"table"}) or ""
-    if name in _ITEM_SIBLINGS:
-        breaks = _close(open_blocks, _ITEM_SIBLINGS[name], _ITEM_SCOPES) or ""
-    if name in _BLOCKS:
-        breaks += _close(open_blocks, {"p"}, _SCOPES | {"button"}) or ""
-    if name in _HEADINGS and open_blocks and open_blocks[-1] in _HEADINGS:
-        open_blocks.pop()
-    if name != "hr" and (name in _BLOCKS or name in _SCOPES or name == "button"):
-        open_blocks.append(name)
-    return breaks
-
-
-def _end(open_blocks: list[str], name: str) -> str:
-    if name == "p":
-        return _close(open_blocks, {"p"}, _SCOPES | {"button"}) or "\n"
-    if name == "table" or name in _TABLE_PARTS:
-        return _close(open_blocks, {name} if name in _SCOPES else _CELLS, {"table"}) or ""
-    scopes = _SCOPES | {"ol", "ul"} if name == "li" else _SCOPES
-    return _close(open_blocks, _HEADINGS if name in _HEADINGS else {name}, scopes) or ""
+            yield "raw", _decoded(content) if name in ("textarea", "title") else content
+    yield "text", _decoded(source[position:])
+
+
+class _OpenBlocks:
+    """The open elements that can end a paragraph. Each method gives the number of paragraphs that it ends."""
+
+    def __init__(self) -> None:
+        self.stack: list[str] = []
+        self.depths: dict[str, list[int]] = defaultdict(list)
+
+    def _innermost(self, names: set[str]) -> int:
+        return max((depths[-1] for name, depths in self.depths.items() if depths and name in names), default=-1)
+
+    def _close(self, names: set[str], shielded_by: set[str]) -> int:
+        depth = self._innermost(names)
+        if depth < 0 or depth < self._innermost(shielded_by):
+            return 0
+        closed, self.stack[depth:] = self.stack[depth:], []
+        for name in closed:
+            self.depths[name].pop()
+        return closed.count("p")
+
+    def start(self, name: str) -> int:
+        if name in _TABLE_PARTS and not self.depths["table"]:
+            return 0
+        ended = self._close(_CELLS, {"table"}) if name in _TABLE_PARTS else 0
+        if name in _ITEM_SIBLINGS:
+            ended += self._close(_ITEM_SIBLINGS[name], _ITEM_SCOPES)
+        if name in _BLOCKS:
+            ended += self._close({"p"}, _PARAGRAPH_SCOPES)
+        if name in _HEADINGS and self.stack and self.stack[-1] in _HEADINGS:
+            self._close(_HEADINGS, set())
+        if name != "hr" and (name in _BLOCKS or name in _PARAGRAPH_SCOPES):
+            self.depths[name].append(len(self.stack))
+            self.stack.append(name)
+        return ended
+
+    def end(self, name: str) -> int:
+        if name == "p":
+            return self._close({"p"}, _PARAGRAPH_SCOPES) or 1
+        if name == "table" or name in _TABLE_PARTS:
+            return self._close({name} if name in _SCOPES else _CELLS, {"table"})
+        scopes = _SCOPES | {"ol", "ul"} if name == "li" else _SCOPES
+        return self._close(_HEADINGS if name in _HEADINGS else {name}, scopes)
 
 
 def text_of(source: str) -> str:
     """The plain text of one description."""
     parts: list[str] = []
-    open_blocks: list[str] = []
+    blocks = _OpenBlocks()
     in_head = in_body = False
     for kind, value in _pieces(source.replace("\r\n", "\n").replace("\r", "\n")):
         if kind == "raw":
@@ -112,11 +124,11 @@ def text_of(source: str) -> str:
         elif kind == "start":
             in_head = in_head or value in _HEAD_CONTENT
             in_body = in_body or not (value in _HEAD_CONTENT or value == "html")
-            parts.append(_start(open_blocks, value))
+            parts.append("\n" * blocks.start(value))
         elif in_body or value in ("body", "html"):
-            parts.append(_end(open_blocks, value))
+            parts.append("\n" * blocks.end(value))
             in_body = True
-    return "".join(parts)
+    return "".join(parts) + "\n" * blocks.stack.count("p")
 
 
 def _texts_of(sources: pa.Array) -> pa.Array:

@@ -1,7 +1,8 @@
 """Strict JSON: whole-text parsing, and type tests on VARIANT values that never coerce.
 
 Spark's parsers stop after the first value and its casts turn ``"7"`` into 7. Landed bodies are often cut or
-wrongly typed, so both are checked here. A missing value and a JSON null are alike throughout.
+wrongly typed, so both are checked here: a text is parsed with an end mark behind it, which the parser reaches
+only if the text is exactly one value. A missing value and a JSON null are alike throughout.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ _END_MARK = "end of the enclosed value"
 
 def parse_as(text: str, data_type: str) -> str:
     """``text`` as a value of ``data_type``; null unless all of it is one JSON value that fits the type."""
-    schema = f"value ARRAY<{data_type}>, `{_END_MARK}` BOOLEAN, corrupt STRING"
-    enclosed = f"""concat('{{"value":[', {text}, '],"{_END_MARK}":true}}')"""
-    return let(
-        f"from_json({enclosed}, {literal(schema)}, {_READ_OPTIONS})",
-        lambda read: f"""CASE WHEN {read}.corrupt IS NULL AND {read}.`{_END_MARK}` AND array_size({read}.value) = 1
-                              THEN {read}.value[0] END""",
-    )
+    schema = f"parts MAP<STRING, {data_type}>, corrupt STRING"
+    enclosed = f"""concat('{{"parts":{{"value":', {text}, ',"{_END_MARK}":null}}}}')"""
+
+    def whole_value(read: str) -> str:
+        is_whole = f"{read}.corrupt IS NULL AND map_keys({read}.parts) = array('value', '{_END_MARK}')"
+        return f"IF({is_whole}, {read}.parts['value'], NULL)"
+
+    return let(f"from_json({enclosed}, {literal(schema)}, {_READ_OPTIONS})", whole_value)
 
 
 def parse_enclosed(text: str) -> str:

@@ -87,11 +87,6 @@ def _leaves_fit(value: str, shape: Shape) -> str:
     return " AND ".join(checks) or "true"
 
 
-def is_present(value: str, shape: Shape) -> str:
-    """Whether a parsed value is neither absent nor null."""
-    return f"NOT {jv.is_null(value)}" if isinstance(shape, Leaf) and shape.read else f"{value} IS NOT NULL"
-
-
 def read(value: str, shape: Shape) -> str:
     """A parsed value with its final types; null and empty stay distinct at every level."""
     if data_type(shape) == data_type(shape, parsed=True):

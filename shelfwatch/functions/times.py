@@ -19,8 +19,7 @@ def from_epoch_seconds(seconds: str) -> str:
 
 def epoch_seconds(time: str) -> str:
     """Epoch seconds, rounded down also before 1970."""
-    day = f"CAST({time} AS DATE)"
-    return f"(unix_date({day}) * 86400L + timestampdiff(SECOND, CAST({day} AS TIMESTAMP_NTZ), {time}))"
+    return f"(unix_date(date({time})) * 86400L + hour({time}) * 3600 + minute({time}) * 60 + second({time}))"
 
 
 def from_rfc_3339(text: str) -> str:

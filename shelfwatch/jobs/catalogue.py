@@ -16,6 +16,10 @@ from shelfwatch.sources.warehouse import Change, Warehouse, append
 Changes = dict[str, Change]
 
 
+def is_set_up(warehouse: Warehouse) -> bool:
+    return all(map(warehouse.has, schemas.STORED))
+
+
 def set_up(warehouse: Warehouse) -> None:
     """Create the missing tables, empty, and add the missing crawl positions. Existing rows are not touched."""
     missing = {table: append(warehouse.read(table, schema)) for table, schema in schemas.STORED.items() if not warehouse.has(table)}

@@ -42,7 +42,7 @@ def fit(play_scraped: DataFrame) -> DataFrame:
     One pass sums the normal equations, 31 numbers whatever the size of the catalogue.
     """
     apps = (
-        sound(play_scraped, "play", *_FIELDS, having="data_safety")
+        sound(play_scraped, "play", *_FIELDS).where("data_safety IS NOT NULL")
         .where("min_installs >= 0")
         .selectExpr("log10(1D + min_installs) AS y", *(f"bigint({value}) AS {term}" for term, value in TERMS.items()))
     )

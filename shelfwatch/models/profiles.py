@@ -39,7 +39,7 @@ def cluster(play_scraped: DataFrame, count: int = 5, attempts: int = 2) -> Profi
     best of ``attempts`` starts is kept. ``distance`` is the exact squared distance to the profile's mean.
     """
     apps = stage(
-        sound(play_scraped, "play", "data_safety", having="data_safety").selectExpr(
+        sound(play_scraped, "play", "data_safety").where("data_safety IS NOT NULL").selectExpr(
             "app_id", f"sort_array({features.COLLECTED_CATEGORIES}) AS categories"
         )
     )

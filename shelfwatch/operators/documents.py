@@ -6,6 +6,8 @@ its type. Its app and its capture time are those of its table row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shelfwatch.functions import keyed, sql, times
@@ -117,26 +119,23 @@ def _parsed(scraped: DataFrame, shape: keyed.Shape) -> DataFrame:
     return computed_once(scraped, parsed=keyed.parse("doc", shape))
 
 
-def sound(scraped: DataFrame, store: str, *fields: str, having: str | None = None) -> DataFrame:
-    """The sound documents with their row's columns and the named fields; a name that is taken gets ``doc_`` in front.
-
-    ``having`` keeps only the documents in which that field is not null.
-    """
+def _typed(scraped: DataFrame, store: str, fields: Sequence[str]) -> DataFrame:
     shape = {**SHAPES[store], **{name: MARKET_FIELDS[name] for name in fields if name in MARKET_FIELDS}}
     values = {
         f"doc_{name}" if name in _ROW_COLUMNS else name: keyed.read(f"parsed.{name}", shape[name]) for name in fields
     }
-    wanted = keyed.is_present(f"parsed.{having}", shape[having]) if having else "true"
-    kept = _parsed(scraped, shape).where(f"{wanted} AND {keyed.conforms('parsed', shape)}")
-    return computed_once(kept, **values).select(*_ROW_COLUMNS, *values)
+    return computed_once(_parsed(scraped, shape), is_sound=keyed.conforms("parsed", shape), **values).drop("parsed")
+
+
+def sound(scraped: DataFrame, store: str, *fields: str) -> DataFrame:
+    """The sound documents with their row's columns and the named fields; a name that is taken gets ``doc_`` first."""
+    return _typed(scraped, store, fields).where("is_sound").drop("doc", "is_sound")
 
 
 def all_with(scraped: DataFrame, store: str, *fields: str) -> DataFrame:
     """Every row with the named fields, which are null if its document is not sound."""
-    shape = SHAPES[store]
-    values = sql.struct({name: keyed.read(f"parsed.{name}", shape[name]) for name in fields})
-    checked = computed_once(_parsed(scraped, shape), fields=f"IF({keyed.conforms('parsed', shape)}, {values}, NULL)")
-    return checked.select(*_ROW_COLUMNS, "fields.*")
+    values = (f"IF(is_sound, {name}, NULL) AS {name}" for name in fields)
+    return _typed(scraped, store, fields).selectExpr(*_ROW_COLUMNS, *values)
 
 
 def _conforms(shape: keyed.Shape) -> str:
@@ -146,7 +145,7 @@ def _conforms(shape: keyed.Shape) -> str:
 def unsound(scraped: DataFrame, store: str) -> DataFrame:
     """Quarantine rows for the documents that are not sound."""
     return quarantine.entries(
-        _parsed(scraped, SHAPES[store]).where(f"NOT {keyed.conforms('parsed', SHAPES[store])}"),
+        _typed(scraped, store, ()).where("NOT is_sound"),
         store,
         stage="'document'",
         errors=f"array(IF({_conforms({})}, 'wrong_type', 'unreadable'))",

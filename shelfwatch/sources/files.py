@@ -26,6 +26,9 @@ class Files:
     def size(self, path: str) -> int:
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def discard(self, path: str) -> None:
+        self._system.delete(self._path(path), True)
+
     def discard_on_exit(self, path: str) -> None:
         self._system.deleteOnExit(self._path(path))
 

@@ -1,22 +1,39 @@
-"""Intermediate tables for jobs that read one expensive result several times."""
+"""Intermediate tables for jobs that read one expensive result several times.
+
+Unlike with a checkpoint, each reader pays only for the columns and partitions that it asks for, which matters
+when small flags sit beside whole documents, and Spark knows the true size when it plans joins. Every staged
+table gets a new folder under the shared folder; these folders are all that the library ever removes.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.session import new_shared_path
 from shelfwatch.sources.files import Files
 
 
+def _written(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+    path = new_shared_path(rows.sparkSession, "stage")
+    rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
+    return path
+
+
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as Parquet under the shared folder and read them back.
-
-    Unlike a checkpoint, each later reader pays only for the columns and partitions that it asks for, which
-    matters when small flags sit beside whole documents, and Spark knows the true size when it plans joins.
-    The folder is a new one, and is removed when the application ends.
-    """
-    spark = rows.sparkSession
-    path = new_shared_path(spark, "stage")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    Files(spark, path).discard_on_exit(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Write ``rows`` as Parquet and read them back. They last until the application ends."""
+    path = _written(rows, partition_by)
+    Files(rows.sparkSession, path).discard_on_exit(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like ``stage``, but read in ``spark`` and kept only for the block, as a long-running stream needs."""
+    path = _written(rows)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        Files(spark, path).discard(path)

@@ -117,6 +117,8 @@ class Warehouse:
 
     def stream(self, table: str, max_files: int | None = None, parsed: bool = True) -> DataFrame:
         """The files landed for ``table`` as a stream, at most ``max_files`` per micro-batch."""
+        if not self.has(table):
+            raise FileNotFoundError(f"no table {table} in {self._plain_location}")
         path = self._plain_path(table)
         reader = self.spark.readStream.schema(schemas.LANDED[table])
         if max_files:

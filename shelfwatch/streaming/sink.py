@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.jobs.catalogue import Changes
+from shelfwatch.sources.staging import staged
 from shelfwatch.sources.warehouse import Warehouse
 
 
@@ -40,13 +41,10 @@ def start(
     mark = f"stream {warehouse.location} {name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Counting also makes a repeated batch rebuild its state.
-            if (batch.count() or batch_id == 0) and batch_id > warehouse.marks.get(mark, -1):
-                warehouse.commit(changes_of(batch), {mark: batch_id})
-        finally:
-            batch.unpersist()
+        # A repeated batch is computed all the same, since that is what rebuilds the stream's state.
+        with staged(batch, warehouse.spark) as arrived:
+            if batch_id > warehouse.marks.get(mark, -1):
+                warehouse.commit(changes_of(arrived), {mark: batch_id})
         for table in compacted:
             if len(warehouse.folders(table)) > pace.compact_after:
                 warehouse.compact(table)
