@@ -14,7 +14,7 @@ _READ_OPTIONS = (
 )
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 _FINE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-_END_MARK = "end of the enclosed value"
+_END_MARK = "~end~"
 
 
 def parse_as(text: str, data_type: str) -> str:
@@ -52,12 +52,16 @@ def is_text(value: str) -> str:
     return f"(schema_of_variant({value}) <=> 'STRING')"
 
 
+def is_of_type_or_null(value: str, data_type: str) -> str:
+    return f"((schema_of_variant({value}) IN ('{data_type}', 'VOID')) IS NOT FALSE)"
+
+
 def is_text_or_null(value: str) -> str:
-    return f"((schema_of_variant({value}) IN ('STRING', 'VOID')) IS NOT FALSE)"
+    return is_of_type_or_null(value, "STRING")
 
 
 def is_boolean_or_null(value: str) -> str:
-    return f"((schema_of_variant({value}) IN ('BOOLEAN', 'VOID')) IS NOT FALSE)"
+    return is_of_type_or_null(value, "BOOLEAN")
 
 
 def is_number_or_null(value: str) -> str:

@@ -17,16 +17,20 @@ from shelfwatch.functions import sql, times
 from shelfwatch.functions.sql import Expression
 
 
+def _joined(head: str, tail: str) -> str:
+    return f"{head}.{tail}".strip(".")
+
+
 def _through_arrays(node: str, steps: Iterable[str]) -> str:
     return f"try_variant_get({node}, '${''.join(f'[{int(step)}]' for step in steps)}')"
 
 
-def _through_objects(node: str, steps: str, keyed: str) -> str:
+def _through_objects(node: str, steps: str) -> str:
     def descend(parent: str, step: str) -> str:
         by_index = f"try_variant_get({parent}, concat('$[', {step}, ']'))"
         return f"coalesce({by_index}, try_variant_get({parent}, concat('$.', {step})))"
 
-    return f"IF({keyed}, aggregate({steps}, {node}, {sql.function(descend, 2)}), NULL)"
+    return f"aggregate({steps}, {node}, {sql.function(descend, 2)})"
 
 
 def at(node: str, path: str, keyed: str = "true") -> str:
@@ -43,7 +47,8 @@ def at(node: str, path: str, keyed: str = "true") -> str:
     steps = head.split(".")
     if len(steps) == 1:
         return f"coalesce({_through_arrays(node, steps)}, try_variant_get({node}, '$.{head}'))"
-    return f"coalesce({_through_arrays(node, steps)}, {_through_objects(node, f'array({sql.literals(steps)})', keyed)})"
+    walked = _through_objects(node, f"array({sql.literals(steps)})")
+    return f"coalesce({_through_arrays(node, steps)}, IF({keyed}, {walked}, NULL))"
 
 
 def each(node: str, path: str, keyed: str = "true") -> str:
@@ -64,22 +69,18 @@ def _wrong_type_unless(fits: Expression) -> Expression:
     return lambda node: f"IF({fits(node)}, NULL, 'wrong_type')"
 
 
-def _whole_number_problem(node: str, in_range: str) -> str:
-    return f"""CASE
-        WHEN {jv.is_null(node)} THEN NULL
-        WHEN NOT {jv.is_number_or_null(node)} THEN 'wrong_type'
-        WHEN nanvl(try_cast({node} AS DOUBLE) % 1, 0D) <> 0 THEN 'not_integer'
-        WHEN ({in_range}) IS NOT TRUE THEN 'out_of_range'
-    END"""
-
-
 def _integer(node: str) -> str:
     return f"try_cast({node} AS BIGINT)"
 
 
-def _fits_64_bits(node: str) -> str:
-    # The double 2^63 is one too large, yet casts to the greatest BIGINT.
-    return f"{_integer(node)} < {2**63 - 1} OR {_integer(node)} = {2**63 - 1} AND schema_of_variant({node}) <> 'DOUBLE'"
+def _integer_problem(node: str) -> str:
+    """``5.0`` and ``1e3`` are whole. The double 2^63 is one too large, although it casts to the greatest BIGINT."""
+    return f"""CASE
+        WHEN {jv.is_of_type_or_null(node, "BIGINT")} THEN NULL
+        WHEN NOT {jv.is_number_or_null(node)} THEN 'wrong_type'
+        WHEN nanvl(try_cast({node} AS DOUBLE) % 1, 0D) <> 0 THEN 'not_integer'
+        WHEN {_integer(f"try_cast({node} AS DECIMAL(20, 0))")} IS NULL THEN 'out_of_range'
+    END"""
 
 
 def _is_calendar_second(node: str) -> str:
@@ -98,9 +99,9 @@ def lenient_text(node: str) -> str:
 TEXT = Kind(_wrong_type_unless(jv.is_text_or_null), lambda node: _without_nul(jv.as_text(node)))
 NUMBER = Kind(_wrong_type_unless(jv.is_number_or_null), lambda node: f"try_cast({node} AS DOUBLE)")
 BOOLEAN = Kind(_wrong_type_unless(jv.is_boolean_or_null), lambda node: f"try_cast({node} AS BOOLEAN)")
-INTEGER = Kind(lambda node: _whole_number_problem(node, _fits_64_bits(node)), _integer)
+INTEGER = Kind(_integer_problem, _integer)
 TIME = Kind(
-    lambda node: _whole_number_problem(node, _is_calendar_second(node)),
+    lambda node: f"coalesce({_integer_problem(node)}, IF(NOT ({_is_calendar_second(node)}), 'out_of_range', NULL))",
     lambda node: times.from_epoch_seconds(f"IF({_is_calendar_second(node)}, {_integer(node)}, NULL)"),
 )
 PRESENCE = Kind(lambda node: "CAST(NULL AS STRING)", lambda node: f"(NOT {jv.is_null(node)})")
@@ -159,19 +160,20 @@ class Layout:
 
     def locate(self, node: str, keyed: str = "true", below: str = "") -> str:
         """An array with the VARIANT at each path. ``below`` is the path from ``node`` to the record's JSON."""
-        root = f"{below}.{self.root}".strip(".")
-        if not root:
-            return self._look_up(node, keyed)
-        return sql.let(at(node, root, keyed), lambda record: self._look_up(record, keyed))
-
-    def _look_up(self, record: str, keyed: str) -> str:
-        steps = [path.split(".") for path in self._plain_paths]
-        direct = sql.array(_through_arrays(record, path) for path in steps)
-        retry = sql.function(lambda found, path: f"coalesce({found}, {_through_objects(record, path, keyed)})", 2)
-        plain = f"zip_with({direct}, {sql.constant(steps, 'ARRAY<ARRAY<STRING>>')}, {retry})"
+        root = _joined(below, self.root)
+        plain = f"IF({keyed}, {sql.let(at(node, root), self._with_retries)}, {self._direct(node, root)})"
         if not self._list_paths:
             return plain
-        return f"concat({plain}, {sql.array(at(record, path, keyed) for path in self._list_paths)})"
+        return f"concat({plain}, {sql.array(at(node, _joined(root, path), keyed) for path in self._list_paths)})"
+
+    def _direct(self, node: str, root: str = "") -> str:
+        lookups = (_through_arrays(node, _joined(root, path).split(".")) for path in self._plain_paths)
+        return f"CAST({sql.array(lookups)} AS ARRAY<VARIANT>)"
+
+    def _with_retries(self, record: str) -> str:
+        paths = sql.constant([path.split(".") for path in self._plain_paths], "ARRAY<ARRAY<STRING>>")
+        retry = sql.function(lambda found, steps: f"coalesce({found}, {_through_objects(record, steps)})", 2)
+        return f"zip_with({self._direct(record)}, {paths}, {retry})"
 
     def node(self, located: str, field: Field) -> str:
         return f"{located}[{(self._plain_paths + self._list_paths).index(field.path)}]"
@@ -185,7 +187,7 @@ class Layout:
             sql.transform(sql.array(self.node(located, field) for field in fields), fields[0].problem)
             for fields in alike.values()
         )
-        paths = [f"{self.root}.{field.path}".strip(".") for fields in alike.values() for field in fields]
+        paths = [_joined(self.root, field.path) for fields in alike.values() for field in fields]
         fault = sql.function(
             lambda path, problem: f"IF({problem} IS NULL, NULL, {sql.struct({'path': path, 'problem': problem})})", 2
         )

@@ -50,6 +50,11 @@ def distinct(items: str) -> str:
     return f"coalesce(array_distinct(array_compact({items})), array())"
 
 
+def with_null(items: str) -> str:
+    """An array plus one null. Exploded and grouped, the nulls count the rows in the same pass as the items."""
+    return f"concat({items}, array(NULL))"
+
+
 def function(body: Callable[..., str], arity: int = 1) -> str:
     """A SQL lambda whose variables clash with no column and no enclosing lambda."""
     variables = [f"_v{next(_variable_numbers)}" for _ in range(arity)]

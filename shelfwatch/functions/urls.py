@@ -22,23 +22,33 @@ def percent_decoded(text: str) -> str:
     return f"url_decode(regexp_replace({text}, {literal(STRAY_PERCENT)}, '%25'))"
 
 
+def _up_to_value(name: str) -> str:
+    """A pattern that leads from the start of a query string to the value of its first parameter ``name``."""
+    wanted = re.escape(name) + r"(?=[=&#]|\z)"
+    return rf"(?:(?!{wanted})[^&#]*+&)*+{wanted}="
+
+
 def query_parameter(url: str, name: str) -> str:
     """The decoded value of the first parameter called ``name``, '' if there is none.
 
     ``parse_url`` gives up on a whole URL for one space or bracket, and those do occur in landed links.
     """
-    wanted = re.escape(name) + r"(?=[=&#]|\z)"
-    pattern = rf"\A[^?#]*+\?(?:(?!{wanted})[^&#]*+&)*+{wanted}=([^&#]*+)"
+    pattern = rf"\A[^?#]*+\?{_up_to_value(name)}([^&#]*+)"
     return percent_decoded(f"regexp_extract({url}, {literal(pattern)}, 1)")
 
 
-def is_name_link(link: str) -> str:
-    return f"startswith({link}, {literal(NAME_LINK_PREFIX)})"
+def developer_link_form(link: str) -> str:
+    """'name', 'id' or 'invalid'."""
+    return f"""CASE
+        WHEN startswith({link}, {literal(NAME_LINK_PREFIX)}) THEN 'name'
+        WHEN {link} RLIKE {literal(ID_LINK + _up_to_value("id") + "[^&#]")} THEN 'id'
+        ELSE 'invalid'
+    END"""
 
 
 def developer_id(link: str) -> str:
     """The developer id in either form of link, null if the link fits neither."""
-    return f"""CASE
-        WHEN {is_name_link(link)} THEN substr({link}, {len(NAME_LINK_PREFIX) + 1})
-        WHEN {link} RLIKE {literal(ID_LINK)} THEN nullif({query_parameter(link, "id")}, '')
+    return f"""CASE {developer_link_form(link)}
+        WHEN 'name' THEN substr({link}, {len(NAME_LINK_PREFIX) + 1})
+        WHEN 'id' THEN {query_parameter(link, "id")}
     END"""

@@ -1,7 +1,8 @@
 """Publishing the catalogue as typed, highly compressed Parquet.
 
 An output location is itself a warehouse. Each export is a new plain Parquet folder in it, which the next
-commit makes the current one, so readers never see half an export and a rerun destroys nothing.
+commit makes the current one, so readers never see half an export and a rerun destroys nothing. Documents that
+are not sound go to a quarantine table beside the export, or fail it in strict mode.
 """
 
 from __future__ import annotations
@@ -24,13 +25,22 @@ PLAY_APPS_BY_MARKET = "play_export_by_market"
 PLAY_PRICES = "play_price_export"
 APPLE_APPS = "apple_export"
 
-ZSTD_LEVEL = {"parquet.compression.codec.zstd.level": "19"}
+# Level 19 sets up some 90 MB of tables for every page, which the small files of minor markets would never repay.
+ARCHIVE_LEVEL = 19
+BY_MARKET_LEVEL = 9
+
 REQUIRED_PRICE_COLUMNS = ("scraped_when", "app_id", "country", "currency", "price")
 
 
-def _publish(warehouse: Warehouse, output: str, table: str, change: Change, unsound: DataFrame | None = None) -> DataFrame:
-    target = Warehouse(warehouse.spark, output)
-    target.commit({table: change} | ({} if unsound is None else {f"{table}_{quarantine.TABLE}": replace(unsound)}))
+def _zstd(level: int) -> dict[str, str]:
+    """Pages end by size rather than every 20,000 rows, so narrow columns do not pay that set-up over and over."""
+    return {"parquet.compression.codec.zstd.level": str(level), "parquet.page.row.count.limit": "1000000"}
+
+
+def _publish(output: str, table: str, change: Change, unsound: DataFrame | None = None) -> DataFrame:
+    target = Warehouse(change.rows.sparkSession, output)
+    set_aside = {} if unsound is None else {f"{table}_{quarantine.TABLE}": replace(unsound)}
+    target.commit({table: change} | set_aside)
     logger.info("exported %s", target.folders(table)[-1])
     return target.read(table)
 
@@ -39,48 +49,55 @@ def _unsound(scraped: DataFrame, store: str, strict: bool) -> DataFrame:
     rows = documents.unsound(scraped, store)
     if strict:
         catalogue.fail_on_any(rows)
+        return rows.limit(0)
     return rows
 
 
-def export_play_apps(warehouse: Warehouse, output: str, require_similar: bool = False, strict: bool = False) -> DataFrame:
+def export_play_apps(
+    warehouse: Warehouse, output: str, require_similar: bool = False, strict: bool = False, level: int = ARCHIVE_LEVEL
+) -> DataFrame:
     """Export the sound Play documents; ``require_similar`` leaves out apps without any similar app."""
     scraped = warehouse.scan("play_scraped")
     rows = documents.play_export_rows(scraped)
-    change = Change(rows.where("array_size(similar) > 0") if require_similar else rows, replace=True, options=ZSTD_LEVEL)
-    return _publish(warehouse, output, PLAY_APPS, change, _unsound(scraped, "play", strict))
+    if require_similar:
+        rows = rows.where("array_size(similar) > 0")
+    change = Change(rows, replace=True, options=_zstd(level))
+    return _publish(output, PLAY_APPS, change, _unsound(scraped, "play", strict))
 
 
 def export_play_apps_by_market(
-    warehouse: Warehouse, output: str, only: Sequence[tuple[str, str]] = (), strict: bool = False
+    warehouse: Warehouse,
+    output: str,
+    only: Sequence[tuple[str, str]] = (),
+    strict: bool = False,
+    level: int = BY_MARKET_LEVEL,
 ) -> DataFrame:
     """Export into one folder per country and language; ``only`` rewrites those pairs and leaves the others.
 
-    Rows are not shuffled by folder, since nearly all of them belong to the home market.
+    Rebalancing gathers each minor market into few files and splits the home market over many tasks.
     """
-    scraped = warehouse.scan("play_scraped")
-    rows = documents.play_export_rows(scraped, with_market=True)
-    layout = {"partition_by": tuple(documents.MARKET_FIELDS), "options": ZSTD_LEVEL}
+    scraped, market = warehouse.scan("play_scraped"), tuple(documents.MARKET_FIELDS)
+    rows, rewritten = documents.play_export_rows(scraped, with_market=True), None
     if only:
-        markets = sql.array(sql.struct({"country": sql.literal(country), "language": sql.literal(language)}) for country, language in only)
-        chosen = rows.where(f"array_contains({markets}, struct(country, language))")
-        change = Change(chosen, remove=warehouse.spark.sql(f"SELECT inline({markets})"), **layout)
-    else:
-        change = Change(rows, replace=True, **layout)
-    return _publish(warehouse, output, PLAY_APPS_BY_MARKET, change, _unsound(scraped, "play", strict))
+        pairs = sql.array(sql.struct(dict(zip(market, map(sql.literal, pair)))) for pair in only)
+        rows = rows.where(f"array_contains({pairs}, struct({', '.join(market)}))")
+        rewritten = warehouse.spark.range(1).selectExpr(f"inline({pairs})")
+    change = Change(rows.hint("rebalance", *market), not only, rewritten, partition_by=market, options=_zstd(level))
+    return _publish(output, PLAY_APPS_BY_MARKET, change, _unsound(scraped, "play", strict))
 
 
-def export_play_prices(warehouse: Warehouse, output: str) -> DataFrame:
+def export_play_prices(warehouse: Warehouse, output: str, level: int = ARCHIVE_LEVEL) -> DataFrame:
     """Export all stored prices unchanged but for their time; without prices the export still has its schema."""
     prices = warehouse.read("play_prices")
     incomplete = prices.where(" OR ".join(f"{column} IS NULL" for column in REQUIRED_PRICE_COLUMNS)).first()
     if incomplete:
         raise DataQualityError(f"a price lacks a required value: {incomplete.asDict()}")
     rows = prices.selectExpr(f"{times.from_epoch_seconds('scraped_when')} AS scraped_when", "* EXCEPT (scraped_when)")
-    return _publish(warehouse, output, PLAY_PRICES, Change(rows, replace=True, options=ZSTD_LEVEL))
+    return _publish(output, PLAY_PRICES, Change(rows, replace=True, options=_zstd(level)))
 
 
-def export_apple_apps(warehouse: Warehouse, output: str, strict: bool = False) -> DataFrame:
+def export_apple_apps(warehouse: Warehouse, output: str, strict: bool = False, level: int = ARCHIVE_LEVEL) -> DataFrame:
     """Export the sound Apple documents."""
     scraped = warehouse.scan("apple_scraped")
-    change = Change(documents.apple_export_rows(scraped), replace=True, options=ZSTD_LEVEL)
-    return _publish(warehouse, output, APPLE_APPS, change, _unsound(scraped, "apple", strict))
+    change = Change(documents.apple_export_rows(scraped), replace=True, options=_zstd(level))
+    return _publish(output, APPLE_APPS, change, _unsound(scraped, "apple", strict))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -74,10 +75,12 @@ def ingest(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_M
     )
 
 
-def _leads(warehouse: Warehouse, lists: DataFrame) -> DataFrame:
-    """Edges from apps to the valid ids among their ``similar_ids`` that no table has yet."""
-    links = lists.selectExpr("app_id AS source", f"explode({similar.valid_ids('similar_ids')}) AS app_id")
-    return stage(absent_from(links, *catalogue.app_tables(warehouse, "play")).withColumnRenamed("app_id", "target"))
+def _crawl(warehouse: Warehouse, starts: DataFrame, answered: DataFrame) -> Iterator[DataFrame]:
+    """The apps of each crawl round: ``starts``, then the valid ``similar_ids`` of a round that no table has yet."""
+    lists = answered.selectExpr("app_id AS node", f"{similar.valid_ids('similar_ids')} AS targets")
+    stored = union(table.selectExpr("app_id AS node") for table in catalogue.app_tables(warehouse, "play"))
+    for layer in graph.breadth_first(lists, starts.selectExpr("app_id AS node"), barred=stored):
+        yield layer.selectExpr("node AS app_id")
 
 
 def scrape(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_MARKETS, strict: bool = False) -> None:
@@ -89,11 +92,10 @@ def scrape(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_M
     digests = _digested(landed, strict)
     settled = _unsettled(warehouse, digests, markets).where("state <> 'open'")
     warehouse.commit(catalogue.new_quarantine_rows(warehouse, settlement.set_aside(digests)))
-    starts = settled.join(warehouse.read("play_apps"), "app_id", "left_semi").selectExpr("app_id AS node")
-    layers = list(graph.breadth_first(starts, _leads(warehouse, settled)))
+    layers = list(_crawl(warehouse, settled.join(warehouse.read("play_apps"), "app_id", "left_semi"), settled))
     if not layers:
         return
-    schedule = union(layer.selectExpr("node AS app_id", f"{number} AS round_no") for number, layer in enumerate(layers, 1))
+    schedule = union(layer.selectExpr("app_id", f"{number} AS round_no") for number, layer in enumerate(layers, 1))
     scheduled = settled.join(schedule, "app_id")
     by_round = stage(union([settlement.with_documents(scheduled, digests), scheduled.where("state = 'not_found'")]), "round_no")
     for number in range(1, len(layers) + 1):
@@ -114,10 +116,10 @@ def replay_discovery(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
         first = frontier.open_apps(*catalogue.app_tables(warehouse, "play")).selectExpr("app_id", "1 AS round_no")
         warehouse.commit({CRAWL_QUEUE: replace(first)}, {CRAWL_QUEUE: 1})
     resumed = warehouse.marks[CRAWL_QUEUE]
-    starts = warehouse.read(CRAWL_QUEUE).where(f"round_no = {resumed}").selectExpr("app_id AS node")
-    for number, layer in enumerate(graph.breadth_first(starts, _leads(warehouse, decided)), resumed):
+    starts = warehouse.read(CRAWL_QUEUE).where(f"round_no = {resumed}")
+    for number, layer in enumerate(_crawl(warehouse, starts, decided), resumed):
         if number > resumed:
-            queue = layer.selectExpr("node AS app_id", f"{number} AS round_no")
+            queue = layer.selectExpr("app_id", f"{number} AS round_no")
             warehouse.commit({CRAWL_QUEUE: append(queue), "play_apps": append(queue)}, {CRAWL_QUEUE: number})
     counts = aggregate(
         warehouse.read(CRAWL_QUEUE).join(decided, "app_id", "left"),

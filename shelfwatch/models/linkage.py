@@ -1,7 +1,8 @@
 """Linking the Play and Apple listings of one product when their package ids differ.
 
 Listings whose ids do match show what a true pair looks like. Candidates are found without ids, a logistic
-regression learns from those among id-matched listings, and the rest are linked where each is the other's best.
+regression learns from those of id-matched Apple listings, and every other Apple listing gets its likeliest Play
+listing. As with matching ids, several Apple listings may belong to one Play app.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import sql
 from shelfwatch.models.splits import IS_HELD_OUT
 from shelfwatch.operators.documents import sound
-from shelfwatch.operators.relational import aggregate, latest, union, with_group_totals, with_position
+from shelfwatch.operators.relational import aggregate, latest, salted_join, union, with_group_totals, with_position
 from shelfwatch.sources.staging import stage
 
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]++"
@@ -63,15 +64,12 @@ def _listings(scraped: DataFrame, store: str, package: str, *extra: str) -> Data
 
 
 def _singled_out(listings: DataFrame, keys: str) -> DataFrame:
-    """The pairs that some key picks out: it fits exactly one listing in each store."""
-    groups = aggregate(
-        listings.selectExpr("store", "app_id", f"explode({keys}) AS key"),
-        ["key"],
-        members="count(*)",
-        play_app_id="max(app_id) FILTER (WHERE store = 'play')",
-        apple_app_id="max(app_id) FILTER (WHERE store = 'apple')",
-    )
-    return groups.where("members = 2").select("play_app_id", "apple_app_id").dropna()
+    """Each Apple listing with the Play listings that one of its ``keys`` fits and no other Play listing has."""
+    keyed = listings.selectExpr("store", "app_id", f"explode({keys}) AS key")
+    owners = aggregate(keyed.where("store = 'play'"), ["key"], play_app_id="max(app_id)", holders="count(*)")
+    asking = keyed.where("store = 'apple'").withColumnRenamed("app_id", "apple_app_id")
+    pairs = salted_join(asking, owners.where("holders = 1"), ["key"], "apple_app_id")
+    return pairs.select("play_app_id", "apple_app_id")
 
 
 def _candidates(listings: DataFrame) -> DataFrame:
@@ -82,8 +80,9 @@ def _candidates(listings: DataFrame) -> DataFrame:
     titled = listings.where("title <> ''")
     scopes = "array('', concat('developer ', developer), concat('site ', host))"
     names = "array_union(array(title), split(title, ' '))"
-    keys = sql.flat_map(scopes, lambda scope: sql.transform(names, lambda name: f"concat({scope}, '/', {name})"))
-    in_order = with_position(titled.select("developer", "title", "store", "app_id"), "developer", "title", "store", "app_id")
+    keys = sql.flat_map(scopes, lambda scope: sql.transform(names, lambda name: f"xxhash64({scope}, {name})"))
+    order = ("developer", "title", "store", "app_id")
+    in_order = with_position(titled.select(*order), *order)
     return union([_singled_out(titled, keys), _singled_out(in_order, "array(position, position + 1)")]).distinct()
 
 
@@ -96,8 +95,8 @@ def _compared(listings: DataFrame) -> DataFrame:
         pairs.selectExpr(
             "play_app_id",
             "bigint(apple_app_id) AS apple_app_id",
-            "IF(play.matched OR apple.matched, double(play.package = apple.package), NULL) AS label",
-            "play.held_out",
+            "IF(apple.matched, double(play.package = apple.package), NULL) AS label",
+            "apple.held_out",
             *sql.aliased(FEATURES),
         )
     )
@@ -114,14 +113,13 @@ def _with_probability(pairs: DataFrame) -> DataFrame:
 
 
 def link(play_scraped: DataFrame, apple_scraped: DataFrame, threshold: float = 0.5) -> Linkage:
-    """Link listings one to one where the model's probability is at least ``threshold``."""
+    """Link listings where the model's probability is at least ``threshold``."""
     both = stage(union([_listings(play_scraped, "play", "app_id"), _listings(apple_scraped, "apple", "bundle_id", "bundle_id")]))
     stores = with_group_totals(both, "package", "app_id", first_store=("min", "store"), last_store=("max", "store"))
     listings = stage(stores.selectExpr(*both.columns, "first_store <> last_store AS matched"))
     likely = _with_probability(_compared(listings)).where(F.col("probability") >= threshold)
-    best_for_play = latest(likely, ["play_app_id"], ["probability", "apple_app_id"])
-    chosen = stage(latest(best_for_play, ["apple_app_id"], ["probability", "play_app_id"]))
-    findable = listings.where("store = 'play' AND matched AND held_out").selectExpr("count(*)").scalar()
+    chosen = stage(latest(likely, ["apple_app_id"], ["probability", "play_app_id"]))
+    findable = listings.where("store = 'apple' AND matched AND held_out").selectExpr("count(*)").scalar()
     return Linkage(
         chosen.where("label IS NULL").select("play_app_id", "apple_app_id", "probability", "title_similarity", "developer_similarity"),
         aggregate(chosen.where("held_out"), [], precision="avg(label)", found="sum(label)").select(

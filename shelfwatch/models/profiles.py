@@ -18,18 +18,30 @@ HASH_BUCKETS = 2**12
 
 @dataclass(frozen=True)
 class Profiles:
-    """``apps`` has each app's profile; ``centres`` has each profile's ``size`` and its ``mean`` per category."""
+    """``apps`` has each app's profile. ``centres`` has each profile's ``size`` and its mean vector, as a row
+    for every category with a ``mean`` above 0, and one row without a category so that no profile is missing.
+    """
 
     apps: DataFrame
     centres: DataFrame
 
 
 def _assigned(patterns: DataFrame, count: int, attempts: int) -> DataFrame:
-    if patterns.isEmpty():
-        return patterns.selectExpr("*", "0 AS profile")
-    vectors = HashingTF(inputCol="categories", outputCol="features", numFeatures=HASH_BUCKETS, binary=True).transform(patterns)
-    models = (KMeans(k=count, weightCol="apps", predictionCol="profile", seed=seed).fit(vectors) for seed in range(attempts))
-    return stage(min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features"))
+    if patterns.count() <= count:
+        return patterns.selectExpr("*", "row_number() OVER (ORDER BY categories) - 1 AS profile")
+    hasher = HashingTF(inputCol="categories", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    vectors = hasher.transform(patterns)
+    learners = (KMeans(k=count, weightCol="apps", predictionCol="profile", seed=seed) for seed in range(attempts))
+    best = min((learner.fit(vectors) for learner in learners), key=lambda model: model.summary.trainingCost)
+    return stage(best.transform(vectors).drop("features"))
+
+
+def _distances(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """A pattern's squared distance is its centre's squared length plus 1 - 2 * mean for each category that it has."""
+    cell = "struct(profile, category) AS cell"
+    term = "coalesce(1 - 2 * mean, sum(mean * mean) OVER (PARTITION BY profile), 0) AS term"
+    terms = members.selectExpr("*", cell).join(centres.selectExpr(cell, term), "cell")
+    return aggregate(terms, ["categories", "profile"], distance="greatest(sum(term), 0)")
 
 
 def cluster(play_scraped: DataFrame, count: int = 5, attempts: int = 2) -> Profiles:
@@ -38,29 +50,15 @@ def cluster(play_scraped: DataFrame, count: int = 5, attempts: int = 2) -> Profi
     Most apps repeat a few patterns, so k-means runs on the distinct patterns, weighted by their apps, and the
     best of ``attempts`` starts is kept. ``distance`` is the exact squared distance to the profile's mean.
     """
-    apps = stage(
-        sound(play_scraped, "play", "data_safety").where("data_safety IS NOT NULL").selectExpr(
-            "app_id", f"sort_array({features.COLLECTED_CATEGORIES}) AS categories"
-        )
-    )
-    patterns = _assigned(stage(aggregate(apps, ["categories"], apps="count(*)").sortWithinPartitions("categories")), count, attempts)
-    # Each pattern also gives one row without a category, which carries the profile's size and squared length.
-    members = patterns.selectExpr("*", "explode(concat(categories, array(NULL))) AS category")
+    disclosing = sound(play_scraped, "play", "data_safety").where("data_safety IS NOT NULL")
+    apps = stage(disclosing.selectExpr("app_id", f"sort_array({features.COLLECTED_CATEGORIES}) AS categories"))
+    patterns = stage(aggregate(apps, ["categories"], apps="count(*)").sortWithinPartitions("categories"))
+    members = _assigned(patterns, count, attempts).selectExpr("*", f"explode({sql.with_null('categories')}) AS category")
     centres = stage(
         aggregate(members, ["profile", "category"], apps="sum(apps)")
         .selectExpr("profile", "category", "apps", "max(apps) OVER (PARTITION BY profile) AS size")
         .selectExpr("profile", "size", "category", "IF(category IS NULL, NULL, apps / size) AS mean")
     )
-    terms = centres.selectExpr(
-        "struct(profile, category) AS cell", "coalesce(1 - 2 * mean, sum(mean * mean) OVER (PARTITION BY profile), 0) AS term"
-    )
-    distances = aggregate(
-        members.selectExpr("*", "struct(profile, category) AS cell").join(terms, "cell"),
-        ["categories", "profile"],
-        distance="greatest(sum(term), 0)",
-    )
-    placed = salted_join(apps, distances, ["categories"], "app_id")
-    return Profiles(
-        placed.selectExpr("app_id", "array_size(categories) AS category_count", "profile", "distance"),
-        aggregate(centres, ["profile", "size"], mean="map_from_entries(sort_array(collect_list(struct(category, mean)) FILTER (WHERE mean > 0)))"),
-    )
+    placed = salted_join(apps, _distances(members, centres), ["categories"], "app_id")
+    columns = ("app_id", "array_size(categories) AS category_count", "profile", "distance")
+    return Profiles(placed.selectExpr(*columns), centres)

@@ -64,12 +64,13 @@ def _candidates(apps: DataFrame, asking: str, count: int) -> DataFrame:
 
 
 def _trust(apps: DataFrame, count: int) -> DataFrame:
-    """For each kind of context and each standing, the share of candidates down to there that were on a hidden list."""
+    """For each reason and standing, the share of the candidates down to there that were on a hidden list."""
     hidden = "held_out AND array_size(linked) > 0"
-    trials = _candidates(apps, hidden, count).join(apps.where(hidden).select("app_id", "linked"), "app_id")
+    answers = apps.where(hidden).selectExpr("app_id", "explode(linked) AS candidate", "true AS hit")
+    trials = _candidates(apps, hidden, count).distinct().join(answers, ["app_id", "candidate"], "left")
     so_far = "OVER (PARTITION BY reason ORDER BY standing)"
     return (
-        aggregate(trials, ["reason", "standing"], hits="count_if(array_contains(linked, candidate))", trials="count(*)")
+        aggregate(trials, ["reason", "standing"], hits="count(hit)", trials="count(*)")
         .selectExpr("reason", "standing", f"sum(hits) {so_far} / (sum(trials) {so_far} + 1) AS score")
         .selectExpr("reason", "standing", f"min(score) {so_far} AS score")
     )

@@ -1,45 +1,101 @@
-"""Graph algorithms on edge tables of (source, target).
+"""Graph algorithms, on edges of (source, target) or on lists of (node, targets).
 
-Each step is written to the shared folder, which cuts the lineage, survives lost executors and tells Spark the
-true size of what it joins next. No step gathers a node's neighbours in one task.
+Progress is written to the shared folder, which cuts the lineage and survives lost executors. A list comes from
+one document and is short, but any number of lists may name one node, so no step gathers those in one task.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.relational import absent_from, aggregate, salted_join, union, with_group_totals
+from shelfwatch.functions import sql
+from shelfwatch.operators.relational import aggregate, union, with_group_totals
+from shelfwatch.session import checkpoint
 from shelfwatch.sources.staging import stage
 
 _BOTH_WAYS = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
-_LAYERS_PER_MERGE = 16
+_DOWNHILL = ("greatest(source, target) AS source", "least(source, target) AS target")
+_OWN_TARGETS = "any_value(targets, true)"
+_STEPS_PER_CHECKPOINT = 4
 
 
-def breadth_first(starts: DataFrame, edges: DataFrame) -> Iterator[DataFrame]:
-    """The layers of a search from all ``node`` values of ``starts``, which are the first layer, to any depth.
+def breadth_first(lists: DataFrame, starts: DataFrame, barred: DataFrame | None = None) -> Iterator[DataFrame]:
+    """The layers of a search from every ``node`` of ``starts``, to any depth, that enters no ``barred`` node.
 
-    Each node comes once, with the lowest start at its distance as ``origin``.
+    The starts are the first layer. Each node comes once, with the lowest start at its distance as ``origin``.
+    A step is one aggregation over the nodes that are still unvisited, so it shrinks as the search goes on.
     """
-    layer = stage(starts.selectExpr("node", "node AS origin"))
-    visited: list[DataFrame] = []
-    while not layer.isEmpty():
-        yield layer
-        visited = [*visited, layer] if len(visited) < _LAYERS_PER_MERGE else [stage(union([*visited, layer]))]
-        followed = edges.join(layer, edges["source"] == layer["node"]).selectExpr("target AS node", "origin")
-        layer = stage(absent_from(aggregate(followed, ["node"], origin="min(origin)"), *visited, on=["node"]))
+    mentions = [
+        lists.select("node", "targets"),
+        lists.selectExpr("explode(targets) AS node"),
+        starts.selectExpr("node", "node AS origin"),
+        (starts.limit(0) if barred is None else barred).selectExpr("node", "true AS barred"),
+    ]
+    nodes = aggregate(union(mentions), ["node"], targets=_OWN_TARGETS, origin="min(origin)", barred="count(barred) > 0")
+    nodes = checkpoint(nodes.where("origin IS NOT NULL OR NOT barred"))
+    while not (layer := nodes.where("origin IS NOT NULL")).isEmpty():
+        yield layer.select("node", "origin")
+        waiting = nodes.where("origin IS NULL").selectExpr("node", "targets", "true AS waits")
+        called = union([waiting, layer.selectExpr("explode(targets) AS node", "origin")])
+        nodes = aggregate(called, ["node"], targets=_OWN_TARGETS, origin="min(origin)", waits="bool_or(waits)")
+        nodes = checkpoint(nodes.where("waits"))
+
+
+def _echoes(nodes: DataFrame, lists: DataFrame, steps: int, damping: float) -> DataFrame:
+    """(node, age, echo): what reaches a node ``age`` steps after every node was given 1."""
+    linking = lists.where("array_size(targets) > 0").hint("merge")
+    blocks = [nodes.selectExpr("node", "0 AS age", "1D AS echo")]
+    for done in range(0, steps, _STEPS_PER_CHECKPOINT):
+        chain = [blocks[-1].where(f"age = {done}")]
+        for _ in range(min(_STEPS_PER_CHECKPOINT, steps - done)):
+            passed = linking.join(chain[-1], "node").selectExpr(
+                "explode(targets) AS target", "age + 1 AS age", f"{damping}D * echo / array_size(targets) AS echo"
+            )
+            # A key that cannot be null keeps a step's shuffle the same for the next step and for the checkpoint.
+            keyed = passed.selectExpr("coalesce(target, '') AS node", "age", "echo")
+            chain.append(aggregate(keyed, ["node"], age="max(age)", echo="sum(echo)"))
+        blocks.append(checkpoint(union(chain[1:])))
+    return union(blocks)
+
+
+def pagerank(lists: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """(node, rank, in_links, out_links) for every node, a string, that has a list or is on one.
+
+    An iteration passes rank along the links and adds an even share, for teleportation and for the nodes without
+    links. That share is a global sum, for which every iteration would have to wait. But passing is linear, so
+    it is done once for a share of 1. The real shares follow from the totals of those echoes, and a rank is their
+    weighted sum. Each iteration is then a single shuffle of partial sums.
+    """
+    mentions = union([lists, lists.selectExpr("explode(targets) AS node", "true AS linked")])
+    degrees = checkpoint(aggregate(mentions, ["node"], in_links="count(linked)", out_links=f"sum({sql.length('targets')})"))
+    echoes = _echoes(degrees, lists, iterations, damping)
+    totals = Counter(dict(aggregate(echoes, ["age"], total="sum(echo)").take(iterations + 1)))
+    # Newest first: each iteration's even share is what makes the ranks add up to 1.
+    shares: list[float] = []
+    for _ in range(iterations + 1):
+        shares.insert(0, (1 - sum(share * totals[age] for age, share in enumerate(shares, 1))) / max(totals[0], 1))
+    return aggregate(
+        union([degrees, echoes]),
+        ["node"],
+        rank=f"sum(echo * {sql.constant(shares, 'ARRAY<DOUBLE>')}[age])",
+        in_links="max(in_links)",
+        out_links="max(out_links)",
+    )
 
 
 def undirected(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, pointing at its lower node."""
-    ordered = edges.selectExpr("greatest(source, target) AS source", "least(source, target) AS target")
-    return ordered.where("source <> target").distinct()
+    """Each edge between two different nodes once, pointing at the lower one."""
+    return edges.selectExpr(*_DOWNHILL).where("source <> target").distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    around = with_group_totals(edges.selectExpr(_BOTH_WAYS), "source", "target", lowest=("min", "least(source, target)"))
+    halves = edges.selectExpr(_BOTH_WAYS)
+    around = with_group_totals(halves, "source", "target", lowest=("min", "least(source, target)"))
     return around.where("target > source").selectExpr("target AS source", "lowest AS target").distinct()
 
 
@@ -49,7 +105,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("inline(array(struct(source AS node, true AS points), struct(target AS node, false AS points)))")
+    ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, points)")
     return aggregate(ends, ["node"], tangled="bool_or(points) AND count(*) > 1").where("tangled").isEmpty()
 
 
@@ -65,80 +121,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("source AS node", "target AS component")
 
 
-def pagerank(nodes: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """(node, rank) for ``nodes`` of (node, targets), which must list every target too and be cheap to read again.
-
-    Only what flows along links is stored between iterations. The rest, teleportation and the rank of nodes
-    without links, is the same for every node and is whatever makes the ranks add up to 1.
-    """
-    count = nodes.count()
-    linking = nodes.where("array_size(targets) > 0")
-    inflow = nodes.selectExpr("node", "0D AS inflow").limit(0)
-
-    def ranked(rows: DataFrame) -> DataFrame:
-        even_share = inflow.selectExpr(f"try_divide(1 - coalesce(sum(inflow), 0), {count})").scalar()
-        return rows.join(inflow, "node", "left").withColumn("rank", even_share + F.expr("coalesce(inflow, 0)"))
-
-    for _ in range(iterations):
-        passed = ranked(linking).selectExpr("explode(targets) AS node", f"{damping}D * rank / array_size(targets) AS part")
-        inflow = stage(aggregate(passed, ["node"], inflow="sum(part)"))
-    return ranked(nodes).drop("inflow")
-
-
 def _merges(edges: DataFrame, total_volume: int) -> DataFrame:
-    """(node, into): each community picks the neighbour that raises modularity most; those nobody picks move.
+    """(node, community, gain): each node picks the neighbour that raises modularity most; the unpicked move.
 
-    As a community that is merged into never moves itself, every community stays connected.
+    As a node that is merged into never moves itself, every community stays connected.
     """
     halves = with_group_totals(edges.selectExpr(_BOTH_WAYS, "weight"), "source", "target", volume=("sum", "weight"))
     pairs = aggregate(
-        halves.where("source <> target").selectExpr(
-            "greatest(source, target) AS source", "least(source, target) AS target", "weight", "volume"
-        ),
+        halves.where("source <> target").selectExpr(*_DOWNHILL, "weight", "volume"),
         ["source", "target"],
-        gain=f"max(weight) - max(volume) / {total_volume} * min(volume)",
+        gain=f"2 * (max(weight) - max(volume) / {total_volume} * min(volume)) / {total_volume}",
         tie_break="xxhash64(source, target)",
     )
-    picks = aggregate(
-        pairs.where("gain > 0").selectExpr(_BOTH_WAYS, "gain", "tie_break"), ["source"], target="max(struct(gain, tie_break, target)).target"
+    options = pairs.where("gain > 0").selectExpr(_BOTH_WAYS, "gain", "tie_break")
+    roles = aggregate(options, ["source"], pick="max(struct(gain, tie_break, target))").selectExpr(
+        "stack(2, source, pick, NULL, pick.target, NULL, source) AS (node, pick, picker)"
     )
-    roles = picks.selectExpr("stack(2, source, target, NULL, target, NULL, source) AS (node, pick, picker)")
-    # Of two communities that pick only each other, the higher one moves.
-    nodes = aggregate(roles, ["node"], into="max(pick)", pickers="count(picker)", picker="max(picker)")
-    return nodes.where("pickers = 0 OR pickers = 1 AND picker = `into` AND node > `into`").select("node", "into")
+    nodes = aggregate(roles, ["node"], pick="max(pick)", pickers="count(picker)", picker="max(picker)")
+    # Of two nodes that pick only each other, the higher one moves.
+    movers = nodes.where("pickers = 0 OR pickers = 1 AND picker = pick.target AND node > picker")
+    return movers.selectExpr("node", "pick.target AS community", "pick.gain")
 
 
-def _renamed(rows: DataFrame, column: str, spread_by: str, merges: DataFrame) -> DataFrame:
-    joined = salted_join(rows, merges.withColumnRenamed("node", column), [column], spread_by, "left")
-    return joined.withColumn(column, F.coalesce("into", column)).drop("into")
+def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Neither side is aggregated on the key, which lets adaptive execution split the rows of a hub."""
+    names = merges.selectExpr(f"node AS {column}", "community AS new_name")
+    return rows.join(names, column, "left").withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
-def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
     """(node, community) for each node of the ``undirected`` edges that joins another's community.
 
     Communities are merged greedily by modularity, many at a time, and the graph is contracted after each level,
     so that the work shrinks as it goes. It ends with the first level that gains less than ``min_gain``.
     """
+    total_volume = max(2 * edges.count(), 1)
     edges = edges.selectExpr("*", "1L AS weight")
-    total_volume = 2 * edges.count()
-    placed = edges.selectExpr("source AS node", "target AS community").limit(0)
-    modularity = 0.0
-    while total_volume:
-        merges = stage(_merges(edges, total_volume))
-        placed = stage(_renamed(placed, "community", "node", merges).unionByName(merges.withColumnRenamed("into", "community")))
-        moved = _renamed(_renamed(edges, "source", "target", merges), "target", "source", merges)
-        ordered = moved.selectExpr("greatest(source, target) AS source", "least(source, target) AS target", "weight")
-        edges = stage(aggregate(ordered, ["source", "target"], weight="sum(weight)"))
-        before, modularity = modularity, _modularity(edges, total_volume)
-        if modularity - before < min_gain:
-            break
-    return placed
-
-
-def _modularity(edges: DataFrame, total_volume: int) -> float:
-    terms = aggregate(
-        edges.selectExpr(_BOTH_WAYS, f"weight / {total_volume} AS share"),
-        ["source"],
-        term="sum(IF(source = target, share, 0)) - pow(sum(share), 2)",
-    )
-    return terms.selectExpr("sum(term)").first()[0]
+    levels = [stage(_merges(edges, total_volume))]
+    while (levels[-1].selectExpr("sum(gain)").first()[0] or 0) >= min_gain:
+        moved = _renamed(_renamed(edges, "source", levels[-1]), "target", levels[-1])
+        edges = stage(aggregate(moved.selectExpr(*_DOWNHILL, "weight"), ["source", "target"], weight="sum(weight)"))
+        levels.append(stage(_merges(edges, total_volume)))
+    placed = (merges.drop("gain") for merges in levels)
+    return reduce(lambda earlier, merges: _renamed(earlier, "community", merges).unionByName(merges), placed)

@@ -31,15 +31,13 @@ DESCRIPTION = "72.0.1"
 DEVELOPER_LINK = "68.1.4.2"
 OFFER = "57.0.0.0.0"
 
-
-def _developer_id(link: str) -> str:
-    return sql.let(lenient_text(link), urls.developer_id)
-
-
 MILLIONTHS = Kind(NUMBER.problem, lambda node: f"{NUMBER.value(node)} / 1000000D")
 IS_ONE = Kind(INTEGER.problem, lambda node: f"({INTEGER.value(node)} <=> 1)")
 FILLED_TEXT = Kind(TEXT.problem, lambda node: f"nullif({TEXT.value(node)}, '')")
-DEVELOPER_ID = Kind(lambda link: f"IF({_developer_id(link)} IS NULL, 'bad_link', NULL)", _developer_id)
+DEVELOPER_ID = Kind(
+    lambda node: f"IF({sql.let(TEXT.value(node), urls.developer_link_form)} = 'invalid', 'bad_link', NULL)",
+    lambda node: sql.let(TEXT.value(node), urls.developer_id),
+)
 TEXT_LIST = list_of(TEXT, nulls="skip")
 
 # Where the store puts each value of an app, below ROOT.
@@ -145,11 +143,10 @@ def descriptions(responses: DataFrame) -> DataFrame:
 def developer_links(responses: DataFrame) -> DataFrame:
     """Each distinct developer link with its form, the id that it yields and how many responses carry it."""
     links = aggregate(_texts_at(responses, DEVELOPER_LINK, "developer_link"), ["developer_link"], responses="count(*)")
-    return links.selectExpr("*", f"{urls.developer_id('developer_link')} AS developer_id").selectExpr(
+    return links.selectExpr(
         "developer_link",
-        f"""CASE WHEN {urls.is_name_link("developer_link")} THEN 'name'
-                 WHEN developer_id IS NOT NULL THEN 'id' ELSE 'invalid' END AS link_form""",
-        "developer_id",
+        f"{urls.developer_link_form('developer_link')} AS link_form",
+        f"{urls.developer_id('developer_link')} AS developer_id",
         "responses",
     )
 

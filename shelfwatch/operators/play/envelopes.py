@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from shelfwatch.functions import json_values as jv
 from shelfwatch.functions import positional, sql
 from shelfwatch.functions.text import decimal_integer
-from shelfwatch.operators.relational import computed_once
+from shelfwatch.operators.relational import computed_once, top_per_group
 
 # The wire format: how a body and a throttling page begin, an envelope's header and length, and the
 # sections in the order of their request numbers.
@@ -47,27 +47,25 @@ def _decoded(item: str) -> str:
 
 def _parsed(envelope: str) -> str:
     fields = {name: f"{envelope}.{name}" for name in ("rpc_id", "request_no", "payload")}
-    payload = fields["payload"]
-    return sql.struct({**fields, "tree": jv.parse_enclosed(f"IF({payload} = '', 'null', {payload})"), "keyed": f"contains({payload}, '{{')"})
+    tree = jv.parse_enclosed(f"IF({envelope}.payload = '', 'null', {envelope}.payload)")
+    return sql.struct({**fields, "tree": tree, "keyed": f"contains({envelope}.payload, '{{')"})
 
 
 def _is_valid(envelope: str) -> str:
     return f"{envelope}.request_no IS NOT NULL AND {jv.encloses_one_value(f'{envelope}.tree')}"
 
 
-def with_envelopes(responses: DataFrame) -> DataFrame:
-    """Add ``envelopes``, in body order with their payloads parsed; null unless the whole body is well-formed."""
-    json_text = f"IF(startswith(body, {sql.literal(BODY_PREFIX)}), substr(body, {len(BODY_PREFIX) + 1}), NULL)"
+def envelopes_of(body: str) -> str:
+    """A body's envelopes in order, with their payloads parsed; null unless the whole body is well-formed."""
+    json_text = f"IF(startswith({body}, {sql.literal(BODY_PREFIX)}), substr({body}, {len(BODY_PREFIX) + 1}), NULL)"
     items = sql.keep(jv.parse_as(json_text, "ARRAY<ARRAY<VARIANT>>"), _is_not_filler)
     envelopes = sql.transform(sql.transform(items, _decoded), _parsed)
-    return computed_once(
-        responses, envelopes=sql.let(envelopes, lambda found: f"IF({sql.every(found, _is_valid)}, {found}, NULL)")
-    )
+    return sql.let(envelopes, lambda found: f"IF({sql.every(found, _is_valid)}, {found}, NULL)")
 
 
 def once_per_response(rows: DataFrame) -> DataFrame:
     """Drop redelivered fetches. Do this after extraction, so that results are shuffled rather than bodies."""
-    return rows.dropDuplicates(["response_id"])
+    return top_per_group(rows, ["response_id"], "response_id", 1, "_copy").drop("_copy")
 
 
 def last_answer(envelopes: str, section: str) -> str:
@@ -78,11 +76,7 @@ def last_answer(envelopes: str, section: str) -> str:
 
 def answers(responses: DataFrame, section: str) -> DataFrame:
     """The well-formed responses with a non-empty payload for ``section``, which is added as ``envelope``."""
-    return (
-        with_envelopes(responses)
-        .selectExpr(*responses.columns, f"{last_answer('envelopes', section)} AS envelope")
-        .where("envelope.payload <> ''")
-    )
+    return computed_once(responses, envelope=last_answer(envelopes_of("body"), section)).where("envelope.payload <> ''")
 
 
 def payload_at(envelope: str, path: str) -> str:
@@ -96,10 +90,10 @@ def locate(envelope: str, layout: positional.Layout) -> str:
 
 def envelope_rows(responses: DataFrame) -> DataFrame:
     """One row per envelope of each well-formed response, named by the section that it answers."""
-    plain = sql.transform("envelopes", lambda one: f"struct({one}.rpc_id, {one}.request_no, {one}.payload)")
+    plain = sql.transform(envelopes_of("body"), lambda one: f"struct({one}.rpc_id, {one}.request_no, {one}.payload)")
     sections = " ".join(f"WHEN {number} THEN '{name}'" for number, name in enumerate(SECTION_NAMES))
     return (
-        once_per_response(with_envelopes(responses).selectExpr("response_id", "app_id", f"{plain} AS envelopes"))
+        once_per_response(responses.selectExpr("response_id", "app_id", f"{plain} AS envelopes"))
         .selectExpr("response_id", "app_id", "posexplode(envelopes) AS (envelope_no, envelope)")
         .selectExpr(
             "response_id",

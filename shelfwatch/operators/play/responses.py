@@ -29,28 +29,38 @@ def _located(envelope: str) -> str:
     return sql.struct({"request_no": f"{envelope}.request_no", "payload": f"{envelope}.payload", **found})
 
 
-def _verdict(answer: str) -> str:
-    """What is wrong with one envelope, null if nothing is."""
+def _verdict(outcome: str, errors: str, stage: str = "envelope", payload: str = "NULL") -> str:
+    return sql.struct({"outcome": outcome, "stage": f"'{stage}'", "errors": errors, "payload": payload})
 
-    def verdict(outcome: str, stage: str, errors: str) -> str:
-        return sql.struct({"outcome": outcome, "stage": f"'{stage}'", "errors": errors, "payload": f"{answer}.payload"})
+
+def _problem(answer: str) -> str:
+    """The verdict on one envelope, null if nothing is wrong with it."""
 
     def checked(section: sections.Section) -> str:
         def judged(faults: str) -> str:
             outcome = f"IF({section.is_fatal(faults)}, 'fatal', 'quarantine')"
-            return f"IF(array_size({faults}) = 0, NULL, {verdict(outcome, section.name, sections.describe(faults))})"
+            verdict = _verdict(outcome, sections.describe(faults), section.name, f"{answer}.payload")
+            return f"IF(array_size({faults}) = 0, NULL, {verdict})"
 
         return sql.let(section.faults(f"{answer}.{section.name}"), judged)
 
-    unasked = verdict("'fatal'", "envelope", f"array(concat('unknown request number ', {answer}.request_no))")
+    unasked = _verdict("'fatal'", f"array(concat('unknown request number ', {answer}.request_no))")
     checks = " ".join(f"WHEN {answer}.request_no = {number} THEN {checked(one)}" for number, one in SECTIONS.items())
     return f"""CASE
         WHEN {answer}.request_no NOT IN {tuple(SECTIONS)} THEN {unasked}
-        WHEN {answer}.payload = '' THEN {verdict("'not_found'", "envelope", "array('empty payload')")}
+        WHEN {answer}.payload = '' THEN {_verdict("'not_found'", "NULL")}
         {checks}
     END"""
 
 
+def _first_problem(answers: str) -> str:
+    """The verdict on a whole body, null if it is ok. Only an app request must have its similar list answered."""
+    numbers = f"{answers}.request_no"
+    is_complete = f"array_contains({numbers}, 0) AND (kind <> 'app' OR array_contains({numbers}, 1))"
+    incomplete = _verdict("'fatal'", f"array(IF({answers} IS NULL, 'malformed body', 'missing section'))")
+    return f"coalesce(get(array_compact({sql.transform(answers, _problem)}), 0), IF({is_complete}, NULL, {incomplete}))"
+
+
 def decode(responses: DataFrame, *columns: str) -> DataFrame:
     """Add each response's ``outcome`` and the named ``columns``, without any shuffle.
 
@@ -58,27 +68,25 @@ def decode(responses: DataFrame, *columns: str) -> DataFrame:
     is bad) or ``fatal`` (the format is not understood). ``columns`` are those of the sections, which mean
     something for ok responses, and ``FAULT_COLUMNS``, which are filled for faulty ones.
     """
-    located = computed_once(envelopes.with_envelopes(responses), answers=sql.transform("envelopes", _located))
-    judged = computed_once(
-        located,
-        verdict=f"get(array_compact({sql.transform('answers', _verdict)}), 0)",
-        **{f"_{name}": f"{envelopes.last_answer('answers', name)}.{name}" for name in envelopes.SECTION_NAMES},
-    )
-    outcome = f"""CASE
-        WHEN body IS NULL OR {envelopes.IS_RATE_LIMITED} THEN 'retry'
-        WHEN verdict IS NOT NULL THEN verdict.outcome
-        WHEN _details IS NULL OR kind = 'app' AND _similar IS NULL THEN 'fatal'
-        ELSE 'ok'
-    END"""
-    faults = {
-        "stage": "coalesce(verdict.stage, 'envelope')",
-        "errors": "coalesce(verdict.errors, array(IF(answers IS NULL, 'malformed body', 'missing section')))",
-        "payload": "coalesce(verdict.payload, body)",
+    offered = {
+        "stage": f"IF({IS_FAULTY}, reading.verdict.stage, NULL)",
+        "errors": f"IF({IS_FAULTY}, reading.verdict.errors, NULL)",
+        "payload": f"IF({IS_FAULTY}, coalesce(reading.verdict.payload, body), NULL)",
     }
-    offered = {name: f"IF({IS_FAULTY}, {value}, NULL)" for name, value in faults.items()}
+    wanted = []
     for section in SECTIONS.values():
-        offered.update(section.columns(f"_{section.name}"))
-    return judged.selectExpr("*", f"{outcome} AS outcome").selectExpr(
+        values = section.columns(f"reading.{section.name}")
+        if not values.keys().isdisjoint(columns):
+            offered.update(values)
+            wanted.append(section.name)
+
+    def reading(answers: str) -> str:
+        kept = {name: f"{envelopes.last_answer(answers, name)}.{name}" for name in wanted}
+        return sql.struct({"verdict": _first_problem(answers), **kept})
+
+    read = computed_once(responses, reading=sql.let(sql.transform(envelopes.envelopes_of("body"), _located), reading))
+    outcome = f"IF(body IS NULL OR {envelopes.IS_RATE_LIMITED}, 'retry', coalesce(reading.verdict.outcome, 'ok'))"
+    return read.selectExpr("*", f"{outcome} AS outcome").selectExpr(
         *responses.columns, "outcome", *sql.aliased({name: offered[name] for name in columns})
     )
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+_publishing = threading.Lock()
+
 
 class Files:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -26,6 +30,10 @@ class Files:
     def size(self, path: str) -> int:
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def row_groups(self, parquet_file: str) -> int:
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._system.getConf(), self._path(parquet_file)).getBlocks().size()
+
     def discard(self, path: str) -> None:
         self._system.delete(self._path(path), True)
 
@@ -40,11 +48,18 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> bool:
-        """Make a new file appear whole, by renaming a draft. False if the path is taken."""
+        """Make a new file appear whole, by renaming a draft. False if the path is taken.
+
+        Between applications this relies on a rename that refuses to overwrite, as that of HDFS does.
+        """
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(path) and self._system.rename(draft, self._path(path))
+        with _publishing:
+            published = not self.exists(path) and self._system.rename(draft, self._path(path))
+        if not published and not self.exists(path):
+            raise OSError(f"cannot create {path}")
+        return published

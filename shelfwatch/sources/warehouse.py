@@ -9,7 +9,6 @@ where fetchers land their rows and how existing tables are adopted.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,17 +19,13 @@ from operator import itemgetter
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwatch.errors import ConcurrentCommitError
 from shelfwatch.session import new_shared_path, prepare
-from shelfwatch.sources import schemas
+from shelfwatch.sources import scans, schemas
 from shelfwatch.sources.files import Files
 
-# Below this size per core a table has too few row groups to keep all cores parsing.
-SPREAD_BELOW_BYTES_PER_CORE = 16 * 2**20
-
 
 @dataclass(frozen=True)
 class Change:
@@ -56,23 +51,33 @@ def upsert(rows: DataFrame, *key: str) -> Change:
 
 
 class Warehouse:
-    """The tables under ``location`` as of the newest commit, for any number of readers and one writer at a time."""
+    """The tables under ``location``, as they were when it was opened or refreshed, plus its own commits.
+
+    Jobs may run side by side. A commit is refused if another job has changed one of its tables in the meantime.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = prepare(spark)
         self._files = Files(spark, str(location))
         self.location = self._files.qualified(str(location))
-        self.version = self._newest_version()
-        state = json.loads(self._files.read_text(self._commit_file(self.version))) if self.version else {}
-        self._tables: dict[str, dict] = state.get("tables", {})
-        self._plain_location: str = state.get("plain_location", self.location)
-        self.marks: dict[str, int] = state.get("marks", {})
+        self.version = 0
+        self._state = {"plain_location": self.location, "tables": {}, "marks": {}}
+        self.refresh()
+
+    @property
+    def marks(self) -> Mapping[str, int]:
+        """How far each resumable job has come."""
+        return self._state["marks"]
+
+    def refresh(self) -> None:
+        """Move on to the newest commit."""
+        self.version, self._state = self._newest()
 
     def branch(self, location: str | None = None) -> Warehouse:
         """A warehouse that starts with these tables, without copying them, and keeps its changes to itself."""
         branch = Warehouse(self.spark, location or new_shared_path(self.spark, "branch"))
         if not branch.version:
-            branch._tables, branch._plain_location = dict(self._tables), self._plain_location
+            branch._state = {**self._state, "marks": {}}
         return branch
 
     def has(self, table: str) -> bool:
@@ -85,49 +90,22 @@ class Warehouse:
     def read(self, table: str, schema: str | StructType | None = None) -> DataFrame:
         """The table's rows. One that does not exist is an error, or empty if ``schema`` is given."""
         entry = self._entry(table)
-        parts = entry["parts"]
-        if not parts:
-            if schema is None:
-                raise FileNotFoundError(f"no table {table} in {self.location}")
-            return self.spark.createDataFrame([], schema).limit(0)
-        # A removal applies to the parts before it, so the parts between two removals share an age and a scan.
-        ages = accumulate(int("removed" in part) for part in parts)
-        kept, removals = [], []
-        for age, members in groupby(zip(ages, parts), key=itemgetter(0)):
-            alike = [part for _, part in members]
-            folders = [part["rows"] for part in alike]
-            for paths in [[folder] for folder in folders] if entry.get("partition_by") else [folders]:
-                kept.append(self._aged(entry["schema"], paths, age))
-            if age:
-                removals.append(self._aged(entry["key"], [alike[0]["removed"]], age))
-        rows = reduce(DataFrame.unionByName, kept)
-        if removals:
-            removed = reduce(DataFrame.unionByName, removals)
-            same_key = [rows[name].eqNullSafe(removed[name]) for name in removed.columns[:-1]]
-            rows = rows.join(removed, [*same_key, rows["_age"] < removed["_age"]], "left_anti")
-        return rows.drop("_age")
+        if entry["parts"]:
+            return self._rows(entry)
+        if schema is None:
+            raise FileNotFoundError(f"no table {table} in {self.location}")
+        return self.spark.createDataFrame([], schema).limit(0)
 
     def scan(self, table: str) -> DataFrame:
-        """``read`` for a table whose text is about to be parsed.
-
-        A large table is parsed where it is read and its text is never shuffled. A small one is dealt out by
-        its id first, a partitioning that later steps on the same id reuse.
-        """
-        return self._spread(self.read(table), table)
+        """``read`` for a table whose text is about to be parsed, which should keep every core busy."""
+        rows = self.read(table)
+        return scans.spread(rows) if scans.is_too_coarse(rows, self.folders(table)) else rows
 
     def stream(self, table: str, max_files: int | None = None, parsed: bool = True) -> DataFrame:
         """The files landed for ``table`` as a stream, at most ``max_files`` per micro-batch."""
-        if not self.has(table):
-            raise FileNotFoundError(f"no table {table} in {self._plain_location}")
-        path = self._plain_path(table)
-        reader = self.spark.readStream.schema(schemas.LANDED[table])
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        if Files(self.spark, path).is_file(path):
-            # A file source takes a folder or a pattern, so one file is named by a pattern that fits only it.
-            path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path[:-1]) + f"[{path[-1]}]"
-        rows = reader.parquet(path)
-        return self._spread(rows, table) if parsed else rows
+        landed, path = self.read(table), self._plain_path(table)
+        rows = scans.file_stream(self.spark, path, schemas.LANDED[table], max_files)
+        return scans.spread(rows) if parsed and scans.is_too_coarse(landed, [path]) else rows
 
     def commit(self, changes: Mapping[str, Change], marks: Mapping[str, int] | None = None) -> None:
         """Write all changes side by side, then publish them at once, along with a job's progress ``marks``."""
@@ -136,14 +114,19 @@ class Warehouse:
                 table: pool.submit(inheritable_thread_target(self.spark)(self._write), table, change)
                 for table, change in changes.items()
             }
-        state = {
-            "plain_location": self._plain_location,
-            "tables": {**self._tables, **{table: write.result() for table, write in writes.items()}},
-            "marks": {**self.marks, **(marks or {})},
-        }
-        if not self._files.publish_text(self._commit_file(self.version + 1), json.dumps(state, indent=1)):
-            raise ConcurrentCommitError(f"{self.location} has moved past version {self.version}")
-        self.version, self._tables, self.marks = self.version + 1, state["tables"], state["marks"]
+        written = {table: write.result() for table, write in writes.items()}
+
+        def changed(state: dict) -> dict:
+            return {**state, "tables": state["tables"] | written, "marks": {**state["marks"], **(marks or {})}}
+
+        while True:
+            version, newest = self._newest()
+            for table in written:
+                if newest["tables"].get(table) != self._state["tables"].get(table):
+                    raise ConcurrentCommitError(f"another job has changed {table} in {self.location}")
+            if self._files.publish_text(self._commit_file(version + 1), json.dumps(changed(newest), indent=1)):
+                break
+        self.version, self._state = version + 1, changed(self._state)
 
     def compact(self, table: str) -> None:
         """Rewrite a table as one folder, so that readers no longer apply its removals."""
@@ -152,11 +135,12 @@ class Warehouse:
         self.commit({table: Change(self.read(table).hint("rebalance"), replace=True, **layout)})
 
     def _write(self, table: str, change: Change) -> dict:
+        """Write a change's files and give the table's entry with them."""
         entry = {"parts": []} if change.replace else dict(self._entry(table))
         if not entry["parts"]:
             entry["schema"] = schemas.STORED.get(table) or change.rows.schema.toNullable().toDDL()
         folder = f"{self.location}/{table}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows = change.rows.select(*schemas.columns(table)) if table in schemas.STORED else change.rows
+        rows = change.rows.selectExpr(*schemas.columns(table)) if table in schemas.STORED else change.rows
         rows.write.options(**change.options).partitionBy(*change.partition_by).parquet(folder, compression="zstd")
         part = {"rows": folder}
         if change.remove is not None and entry["parts"]:
@@ -165,37 +149,51 @@ class Warehouse:
                 raise ValueError(f"rows of {table} are removed by {entry['key']}, not by {key}")
             part["removed"] = f"{folder}-removed"
             change.remove.write.parquet(part["removed"], compression="zstd")
-        layout = {"partition_by": change.partition_by, "options": dict(change.options)}
+        layout = {"partition_by": list(change.partition_by), "options": dict(change.options)}
         return {**entry, **layout, "parts": [*entry["parts"], part]}
 
-    def _aged(self, schema: str, paths: list[str], age: int) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths).selectExpr("*", f"{age} AS _age")
+    def _rows(self, entry: dict) -> DataFrame:
+        """A removal applies to the parts before it, so the parts between two removals share an age and a scan."""
 
-    def _spread(self, rows: DataFrame, table: str) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        size = sum(Files(self.spark, folder).size(folder) for folder in self.folders(table))
-        return rows.repartition(cores, rows.columns[0]) if size < cores * SPREAD_BELOW_BYTES_PER_CORE else rows
+        def aged(schema: str, paths: list[str], age: int) -> DataFrame:
+            return self.spark.read.schema(schema).parquet(*paths).selectExpr("*", f"{age} AS _age")
+
+        ages = accumulate(int("removed" in part) for part in entry["parts"])
+        kept, removals = [], []
+        for age, members in groupby(zip(ages, entry["parts"]), key=itemgetter(0)):
+            parts = [part for _, part in members]
+            folders = [part["rows"] for part in parts]
+            scanned_together = [[folder] for folder in folders] if entry.get("partition_by") else [folders]
+            kept.extend(aged(entry["schema"], paths, age) for paths in scanned_together)
+            if age:
+                removals.append(aged(entry["key"], [parts[0]["removed"]], age))
+        rows = reduce(DataFrame.unionByName, kept)
+        if removals:
+            removed = reduce(DataFrame.unionByName, removals)
+            same_key = [rows[name].eqNullSafe(removed[name]) for name in removed.columns[:-1]]
+            rows = rows.join(removed, [*same_key, rows["_age"] < removed["_age"]], "left_anti")
+        return rows.drop("_age")
 
     def _entry(self, table: str) -> dict:
-        if table in self._tables:
-            return self._tables[table]
+        if table in self._state["tables"]:
+            return self._state["tables"][table]
         path = self._plain_path(table)
         if table in schemas.SCHEMAS and Files(self.spark, path).exists(path):
             return {"schema": schemas.SCHEMAS[table], "parts": [{"rows": path}]}
         return {"parts": []}
 
     def _plain_path(self, table: str) -> str:
-        return f"{self._plain_location}/{table}.parquet"
+        return f"{self._state['plain_location']}/{table}.parquet"
 
     def _commit_file(self, version: int) -> str:
         return f"{self.location}/_commits/{version:08d}.json"
 
-    def _newest_version(self) -> int:
+    def _newest(self) -> tuple[int, dict]:
         """Commits are numbered without gaps, so the newest is found in a logarithmic number of probes."""
-        version, stride = 0, 1
+        version, stride = self.version, 1
         while stride:
             if self._files.exists(self._commit_file(version + stride)):
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        return version
+        return version, json.loads(self._files.read_text(self._commit_file(version))) if version else self._state

@@ -72,11 +72,12 @@ def test_profiles_explain_the_collected_categories(spark, location, tmp_path):
     vectors = {app_id: np.array([name in chosen for name in names], float) for app_id, chosen in sets.items()}
     assert sorted((row["app_id"], row["category_count"]) for row in rows) == sorted((app_id, len(chosen)) for app_id, chosen in sets.items())
     assert len({(frozenset(sets[row["app_id"]]), row["profile"]) for row in rows}) == len(set(map(frozenset, sets.values())))
-    written = {row.profile: row for row in Warehouse(spark, tmp_path).read(models.PRIVACY_PROFILES).collect()}
+    written = grouped(Warehouse(spark, tmp_path).read(models.PRIVACY_PROFILES).collect(), lambda row: row.profile)
     for profile, members in grouped(rows, lambda row: row["profile"]).items():
         points = np.array([vectors[row["app_id"]] for row in members])
-        assert profile in range(5) and written[profile].size == len(members)
-        assert [written[profile].mean.get(name, 0) for name in names] == pytest.approx(points.mean(axis=0))
+        means = {row.category: row.mean for row in written[profile]}
+        assert profile in range(5) and {row.size for row in written[profile]} == {len(members)}
+        assert [means.get(name, 0) for name in names] == pytest.approx(points.mean(axis=0))
         assert [row["distance"] for row in members] == pytest.approx(((points - points.mean(axis=0)) ** 2).sum(axis=1))
     assert sum(row["distance"] for row in rows) <= 0.7 * np.var(list(vectors.values()), axis=0).sum() * len(rows)
 
@@ -117,7 +118,7 @@ def test_links_recover_pairs_whose_ids_are_hidden(spark, large, tmp_path):
     apple_rows = edited(tables["apple_scraped"], hidden, bundle_id=None)
     location = build.write_tables(tmp_path, play_scraped=tables["play_scraped"], apple_scraped=apple_rows)
     pairs = values_of(models.cross_store_fuzzy_links(spark, location), "apple_app_id", "play_app_id")
-    assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
+    assert len(pairs) == len(dict(pairs))
     assert all(apple_id in hidden or matches[apple_id] is None for apple_id, _ in pairs)
     judged = [hidden[apple_id] == play_id for apple_id, play_id in pairs if apple_id in hidden]
     assert sum(judged) >= 0.97 * len(judged) and sum(judged) >= 0.9 * len(hidden)

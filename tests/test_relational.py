@@ -79,8 +79,9 @@ def test_components_of_long_chains_and_a_hub(spark):
 
 
 def test_breadth_first_search_has_no_depth_limit(spark):
-    ring = edges_of(spark, [(node, (node + 1) % 20) for node in range(20)] + [(-1, 1)])
-    layers = graph.breadth_first(spark.sql("SELECT explode(array(0, -1)) AS node"), ring)
+    ring = spark.range(-1, 20).selectExpr("id AS node", "array(greatest(id, 0) % 19 + 1, 0, 99) AS targets")
+    starts, barred = spark.sql("SELECT explode(array(0, -1)) AS node"), spark.sql("SELECT 99 AS node")
+    layers = graph.breadth_first(ring, starts, barred)
     assert [values_of(layer, "node", "origin") for layer in layers] == [[(-1, -1), (0, 0)], *([(node, -1)] for node in range(1, 20))]
 
 

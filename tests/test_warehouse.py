@@ -47,7 +47,9 @@ def test_readers_keep_their_snapshot_and_a_stale_writer_is_refused(spark, tmp_pa
     assert values_of(second.read("t"), "value") == ["old"]
     with pytest.raises(ConcurrentCommitError):
         second.commit({"t": replace(pairs((1, "lost")))})
-    assert values_of(Warehouse(spark, tmp_path).read("t"), "value") == ["new"]
+    second.commit({"u": append(pairs((1, "unrelated")))})
+    first.refresh()
+    assert [values_of(first.read(table), "value") for table in "tu"] == [["new"], ["unrelated"]]
 
 
 def test_a_branch_neither_copies_nor_changes_its_source(warehouse_of, tmp_path):
