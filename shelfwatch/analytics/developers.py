@@ -32,5 +32,7 @@ def networks(play_scraped: DataFrame) -> DataFrame:
         .join(graph.connected_components(ties), "node", "left")
         .selectExpr("node AS developer_id", "coalesce(component, node) AS network_id", "apps")
     )
-    sized = with_group_totals(developers, "network_id", "developer_id", network_developers=("sum", "1"), network_apps=("sum", "apps"))
+    sized = with_group_totals(
+        developers, "network_id", "developer_id", network_developers=("sum", "1"), network_apps=("sum", "apps")
+    )
     return sized.select("developer_id", "network_id", "network_developers", "network_apps")

@@ -27,7 +27,8 @@ def safety_items(part: str) -> str:
 
     def items(entry: str) -> str:
         return sql.transform(
-            f"{entry}.data_types", lambda item: f"struct({entry}.category, {item}.data_type, {item}.optional, {item}.purposes)"
+            f"{entry}.data_types",
+            lambda item: f"struct({entry}.category, {item}.data_type, {item}.optional, {item}.purposes)",
         )
 
     named = sql.keep(f"data_safety.{part}", lambda entry: f"{entry}.category IS NOT NULL")
@@ -37,7 +38,8 @@ def safety_items(part: str) -> str:
 def type_count(part: str) -> str:
     """The number of distinct pairs of category and data type in the ``collection`` or ``sharing`` list."""
     typed = sql.keep(safety_items(part), lambda item: f"{item}.data_type IS NOT NULL")
-    return f"array_size(array_distinct({sql.transform(typed, lambda item: f'struct({item}.category, {item}.data_type)')}))"
+    pairs = sql.transform(typed, lambda item: f"struct({item}.category, {item}.data_type)")
+    return f"array_size(array_distinct({pairs}))"
 
 
 def label_categories() -> str:

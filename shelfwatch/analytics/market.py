@@ -36,19 +36,28 @@ def developer_portfolios(play_scraped: DataFrame, apple_scraped: DataFrame) -> D
 
     def apps(scraped: DataFrame, store: str, genre: str, votes: str) -> DataFrame:
         shared = ("developer", "price", "score", "updated")
-        return sound(scraped, store, *shared, "developer_id", genre, votes).where("developer_id IS NOT NULL").selectExpr(
-            f"'{store}' AS store",
-            "string(developer_id) AS developer_id",
-            f"string({genre}) AS genre",
-            f"coalesce({votes}, 0) AS votes",
-            f"IF(score IS NOT NULL AND {votes} > 0, {votes}, NULL) AS weight",
-            "scraped_when",
-            "scrape_id",
-            *shared,
+        return (
+            sound(scraped, store, *shared, "developer_id", genre, votes)
+            .where("developer_id IS NOT NULL")
+            .selectExpr(
+                f"'{store}' AS store",
+                "string(developer_id) AS developer_id",
+                f"string({genre}) AS genre",
+                f"coalesce({votes}, 0) AS votes",
+                f"IF(score IS NOT NULL AND {votes} > 0, {votes}, NULL) AS weight",
+                "scraped_when",
+                "scrape_id",
+                *shared,
+            )
         )
 
     return aggregate(
-        union([apps(play_scraped, "play", "genre_id", "ratings"), apps(apple_scraped, "apple", "primary_genre_id", "reviews")]),
+        union(
+            [
+                apps(play_scraped, "play", "genre_id", "ratings"),
+                apps(apple_scraped, "apple", "primary_genre_id", "reviews"),
+            ],
+        ),
         ["store", "developer_id"],
         developer="max_by(developer, struct(scraped_when, scrape_id))",
         apps="count(*)",
@@ -65,7 +74,9 @@ def genre_concentration(play_scraped: DataFrame) -> DataFrame:
     apps = sound(play_scraped, "play", "genre_id", "developer_id", "min_installs").where(
         "genre_id IS NOT NULL AND developer_id IS NOT NULL AND min_installs > 0"
     )
-    developers = checkpoint(aggregate(apps, ["genre_id", "developer_id"], apps="count(*)", installs="sum(min_installs)"))
+    developers = checkpoint(
+        aggregate(apps, ["genre_id", "developer_id"], apps="count(*)", installs="sum(min_installs)")
+    )
     genres = aggregate(
         developers,
         ["genre_id"],
@@ -80,7 +91,9 @@ def genre_concentration(play_scraped: DataFrame) -> DataFrame:
         top_installs="sum(installs)",
         leader="min_by(developer_id, place)",
     )
-    return genres.join(leaders, "genre_id").selectExpr(*genres.columns, "top_installs / installs AS top4_share", "leader")
+    return (
+        genres.join(leaders, "genre_id").selectExpr(*genres.columns, "top_installs / installs AS top4_share", "leader")
+    )
 
 
 def genre_top_apps(play_scraped: DataFrame, count: int = 10) -> DataFrame:
@@ -122,7 +135,10 @@ def catalogue_rollup(play_scraped: DataFrame, apple_scraped: DataFrame) -> DataF
             apps(apple_scraped, "apple", "primary_genre_id", features.LABELS, features.IS_LABELLED),
         ]
     )
-    subtotals = aggregate(both, levels, **counts).rollup(*levels).agg(*(F.sum(name).alias(name) for name in counts))
+    rolled = aggregate(both, levels, **counts).rollup(*levels).agg(*(F.sum(name).alias(name) for name in counts))
+    # An empty catalogue has its overall row too.
+    overall = both.sparkSession.sql("SELECT 0L AS apps")
+    subtotals = aggregate(union([rolled, overall]), levels, **{name: f"coalesce(sum({name}), 0)" for name in counts})
     return subtotals.selectExpr(
         f"array_size(array_compact(array({', '.join(levels)}))) AS depth",
         *(f"coalesce({level}, 'all') AS {level}" for level in levels),

@@ -8,7 +8,6 @@ from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwatch.analytics import features
 from shelfwatch.functions import sql
@@ -22,10 +21,8 @@ SENSITIVE_GROUPS = ("Location", "Contacts", "Calendar", "Photos", "Audio", "Mess
 
 def prevalence(play_scraped: DataFrame) -> DataFrame:
     """Each permission's share of a genre's apps, and its lift over its share of all apps."""
-    # Each app also gives one row without a permission, so the same pass counts the apps of each genre.
-    requests = sound(play_scraped, "play", "genre_id", "permissions").where("genre_id IS NOT NULL").selectExpr(
-        "genre_id", f"explode(concat({features.PERMISSION_TEXTS}, array(NULL))) AS permission"
-    )
+    apps = sound(play_scraped, "play", "genre_id", "permissions").where("genre_id IS NOT NULL")
+    requests = apps.selectExpr("genre_id", f"explode({sql.with_null(features.PERMISSION_TEXTS)}) AS permission")
     counts = checkpoint(aggregate(requests, requests.columns, apps="count(*)"))
     genres = counts.where("permission IS NULL").selectExpr("genre_id", "apps AS genre_apps")
     return (
@@ -33,7 +30,11 @@ def prevalence(play_scraped: DataFrame) -> DataFrame:
         .join(genres, "genre_id")
         .withColumn("all_apps", genres.selectExpr("sum(genre_apps)").scalar())
         .selectExpr(
-            "genre_id", "permission", "apps", "apps / genre_apps AS share", "apps / genre_apps / (requesters / all_apps) AS lift"
+            "genre_id",
+            "permission",
+            "apps",
+            "apps / genre_apps AS share",
+            "apps / genre_apps / (requesters / all_apps) AS lift",
         )
     )
 
@@ -45,7 +46,10 @@ def frequent_sets(play_scraped: DataFrame, min_support: Fraction = Fraction(1, 2
     # FP-growth rounds support times apps up; half an app of slack keeps float error from moving that threshold.
     support = (math.ceil(min_support * apps) - 0.5) / apps if apps else 1.0
     return FPGrowth(minSupport=support).fit(baskets).freqItemsets.selectExpr(
-        "sort_array(items) AS permissions", "array_size(items) AS set_size", "freq AS apps", f"try_divide(freq, {apps}) AS support"
+        "sort_array(items) AS permissions",
+        "array_size(items) AS set_size",
+        "freq AS apps",
+        f"try_divide(freq, {apps}) AS support",
     )
 
 
@@ -54,7 +58,8 @@ def undeclared_access(play_scraped: DataFrame, groups: Sequence[str] = SENSITIVE
     requested = f"array_intersect(permissions.group, array({sql.literals(groups)}))"
     in_group = sql.keep("permissions", lambda pair: f"{pair}.group = permission_group")
     return (
-        sound(play_scraped, "play", "data_safety", "permissions", "developer_id", "min_installs").where("data_safety IS NOT NULL")
+        sound(play_scraped, "play", "data_safety", "permissions", "developer_id", "min_installs")
+        .where("data_safety IS NOT NULL")
         .selectExpr("*", f"explode(array_except({requested}, {features.DECLARED_CATEGORIES})) AS permission_group")
         .selectExpr(
             "app_id",

@@ -20,9 +20,10 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], column: str, tie_break:
     Spark's own median holds a group's values in one task. Here all rows are numbered by a distributed sort,
     and each group fetches the one or two positions in its middle. ``tie_break`` spreads equal values.
     """
-    ranked = with_position(rows.where(f"{column} IS NOT NULL").select(*keys, column, tie_break), *keys, column, tie_break)
-    ends = "min(position) + max(position)"
-    middles = aggregate(ranked, keys, middle=f"array(({ends}) DIV 2, ({ends} + 1) DIV 2)").selectExpr("explode(middle) AS position")
+    order = (*keys, column, tie_break)
+    ranked = with_position(rows.where(f"{column} IS NOT NULL").select(*order), *order)
+    groups = aggregate(ranked, keys, ends="min(position) + max(position)")
+    middles = groups.selectExpr("explode(array(ends DIV 2, (ends + 1) DIV 2)) AS position")
     return aggregate(ranked.join(middles, "position", "left_semi"), keys, median=f"avg({column})")
 
 
@@ -35,11 +36,19 @@ def country_levels(prices: DataFrame, markets: Markets = DEFAULT_MARKETS) -> Dat
         "greatest(price, original_price) AS list_price",
         "IF(original_price > price, 1 - price / original_price, NULL) AS discount",
     )
-    home = taken.where(f"country = {sql.literal(markets.home_country)} AND list_price > 0").selectExpr("app_id", "list_price AS home_price")
-    ratios = checkpoint(taken.join(home, "app_id", "left").selectExpr("*", "IF(list_price > 0, list_price / home_price, NULL) AS ratio"))
+    at_home = taken.where(f"country = {sql.literal(markets.home_country)} AND list_price > 0")
+    compared = taken.join(at_home.selectExpr("app_id", "list_price AS home_price"), "app_id", "left")
+    ratios = checkpoint(compared.selectExpr("*", "IF(list_price > 0, list_price / home_price, NULL) AS ratio"))
     keys = ["country", "currency"]
     return (
-        aggregate(ratios, keys, apps="count(*)", on_sale="count(discount)", compared="count(ratio)", mean_discount="avg(discount)")
+        aggregate(
+            ratios,
+            keys,
+            apps="count(*)",
+            on_sale="count(discount)",
+            compared="count(ratio)",
+            mean_discount="avg(discount)",
+        )
         .join(exact_medians(ratios, keys, "ratio", "app_id"), keys, "left")
         .selectExpr(*keys, "apps", "on_sale", "compared", "median AS median_ratio", "mean_discount")
     )
@@ -48,7 +57,11 @@ def country_levels(prices: DataFrame, markets: Markets = DEFAULT_MARKETS) -> Dat
 def country_pivot(play_scraped: DataFrame, prices: DataFrame, markets: Markets = DEFAULT_MARKETS) -> DataFrame:
     """One row per paid app with a price column for each country, and the countries in which it has no price."""
     columns = {f"price_{country}": sql.literal(country) for country in markets.countries}
-    side_by_side = aggregate(prices, ["app_id"], **{name: f"max(price) FILTER (WHERE country = {country})" for name, country in columns.items()})
+    side_by_side = aggregate(
+        prices,
+        ["app_id"],
+        **{name: f"max(price) FILTER (WHERE country = {country})" for name, country in columns.items()},
+    )
     missing = sql.array(f"IF(`{name}` IS NULL, {country}, NULL)" for name, country in columns.items())
     paid = sound(play_scraped, "play", "price", "original_price").where(IS_PAID).select("app_id")
     return paid.join(side_by_side, "app_id", "left").selectExpr("*", f"array_compact({missing}) AS missing_countries")

@@ -118,7 +118,9 @@ def _query(warehouse: Warehouse, options: Options) -> None:
         rows.show(options.rows)
 
 
-def _add(commands, name: str, run: Callable[[Warehouse, Options], None], strict: bool = False) -> argparse.ArgumentParser:
+def _add(
+    commands, name: str, run: Callable[[Warehouse, Options], None], strict: bool = False
+) -> argparse.ArgumentParser:
     command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
     command.set_defaults(run=run)
     if strict:

@@ -19,7 +19,18 @@ ATTRIBUTES = rf"(?:[{SPACE}/]++|{_ATTRIBUTE})*+"
 COMMENT = r"<!--(?:-?>|.*?--!?>|.*+)|<(?:[!?]|/(?=[^a-z]))[^>]*+>?"
 
 # Elements whose content is text even if it looks like markup.
-RAW_TEXT_ELEMENTS = ("iframe", "noembed", "noframes", "noscript", "plaintext", "script", "style", "textarea", "title", "xmp")
+RAW_TEXT_ELEMENTS = (
+    "iframe",
+    "noembed",
+    "noframes",
+    "noscript",
+    "plaintext",
+    "script",
+    "style",
+    "textarea",
+    "title",
+    "xmp",
+)
 
 
 def raw_text(element: str) -> str:
@@ -35,9 +46,9 @@ def raw_text(element: str) -> str:
     return rf"(?:[^<]++|{commented}|(?!{end})<)*+"
 
 
-_CHARACTER_REFERENCE = r"\A&(#[xX][0-9a-fA-F]++;?|#[0-9]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
+_LEADING_ENTITY = r"\A&(#[xX][0-9a-fA-F]++;?|#[0-9]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
 
-# HTML reads the numeric references 128 to 159 as Windows-1252.
+# HTML reads the numeric entities 128 to 159 as Windows-1252.
 _WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
 
 
@@ -63,26 +74,30 @@ def has_attribute(tag: str, name: str) -> str:
 
 
 def attributes(tag: str, *names: str) -> str:
-    """An array with the decoded value of each named attribute: '' if missing, the first if repeated."""
+    """A struct with the decoded value of each named attribute: '' if missing, the first if repeated."""
     value = rf"""[{SPACE}]*+=[{SPACE}]*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^{SPACE}]*+)"""
     spelled = (f"regexp_extract({tag}, {literal(_up_to_attribute(name) + value)}, 1)" for name in names)
-    return sql.transform(sql.array(spelled), _decoded)
+    # One lambda decodes them all, so that the table of entities enters the plan once.
+    return sql.let(
+        sql.transform(sql.array(spelled), _decoded),
+        lambda values: sql.struct({name: f"{values}[{index}]" for index, name in enumerate(names)}),
+    )
 
 
 def _decoded(value: str) -> str:
     pieces = rf"split(regexp_replace({value}, '\r\n?', '\n'), '(?=&)')"
     return rf"""IF(contains(replace({value}, '&amp;', ''), '&') OR contains({value}, '\r'),
-                   array_join({sql.transform(pieces, _leading_reference_decoded)}, ''),
+                   array_join({sql.transform(pieces, _leading_entity_decoded)}, ''),
                    replace({value}, '&amp;', '&'))"""
 
 
-def _leading_reference_decoded(piece: str) -> str:
+def _leading_entity_decoded(piece: str) -> str:
     def replaced(name: str) -> str:
         named = f"try_element_at({sql.constant(NAMED_CHARACTERS, 'MAP<STRING, STRING>')}, {name})"
         character = f"IF(startswith({name}, '#'), {sql.let(_code_point(name), _character)}, {named})"
         return f"IF({name} = '', {piece}, coalesce(concat({character}, substr({piece}, length({name}) + 2)), {piece}))"
 
-    return sql.let(f"regexp_extract({piece}, {literal(_CHARACTER_REFERENCE)}, 1)", replaced)
+    return sql.let(f"regexp_extract({piece}, {literal(_LEADING_ENTITY)}, 1)", replaced)
 
 
 def _code_point(name: str) -> str:

@@ -27,7 +27,8 @@ def spider(warehouse: Warehouse, landed: DataFrame, storefront: str = APPLE_STOR
     links = crawl.links_read(advanced, listings)
     report = stage(crawl.crawl_report(advanced, links, warehouse.read("apple_apps")))
     warehouse.commit({"spider_progress": replace(advanced)} | catalogue.new_apps(warehouse, "apple", links))
-    logger.info("crawled %s pages and found %s apps", *report.selectExpr("sum(pages_crawled)", "sum(apps_found)").first())
+    totals = report.selectExpr("coalesce(sum(pages_crawled), 0)", "coalesce(sum(apps_found), 0)").first()
+    logger.info("crawled %d pages and found %d apps", *totals)
     return report
 
 

@@ -22,7 +22,11 @@ def is_set_up(warehouse: Warehouse) -> bool:
 
 def set_up(warehouse: Warehouse) -> None:
     """Create the missing tables, empty, and add the missing crawl positions. Existing rows are not touched."""
-    missing = {table: append(warehouse.read(table, schema)) for table, schema in schemas.STORED.items() if not warehouse.has(table)}
+    missing = {
+        table: append(warehouse.read(table, schema))
+        for table, schema in schemas.STORED.items()
+        if not warehouse.has(table)
+    }
     warehouse.commit(missing | new_rows(warehouse, "spider_progress", crawl.grid(warehouse.spark), crawl.POSITION))
 
 

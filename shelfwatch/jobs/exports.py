@@ -82,7 +82,8 @@ def export_play_apps_by_market(
         pairs = sql.array(sql.struct(dict(zip(market, map(sql.literal, pair)))) for pair in only)
         rows = rows.where(f"array_contains({pairs}, struct({', '.join(market)}))")
         rewritten = warehouse.spark.range(1).selectExpr(f"inline({pairs})")
-    change = Change(rows.hint("rebalance", *market), not only, rewritten, partition_by=market, options=_zstd(level))
+    rows = rows.hint("rebalance", *market)
+    change = Change(rows, replace=not only, remove=rewritten, partition_by=market, options=_zstd(level))
     return _publish(output, PLAY_APPS_BY_MARKET, change, _unsound(scraped, "play", strict))
 
 

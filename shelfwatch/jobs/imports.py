@@ -47,5 +47,7 @@ def import_lines(warehouse: Warehouse, store: str, lines: DataFrame) -> ImportRe
     ).first()
     logger.info("imported %d %s ids", total, store)
     if failure:
-        logger.info("%d runs ended early, the first at line %d of %s", failures, failure.first_bad_line, failure.file_name)
+        logger.info(
+            "%d runs ended early, the first at line %d of %s", failures, failure.first_bad_line, failure.file_name
+        )
     return ImportResult(files, listed, total, failure)

@@ -48,11 +48,13 @@ def _storing(warehouse: Warehouse, settled: DataFrame, scraped: DataFrame) -> ca
         **catalogue.new_apps(warehouse, "play", settlement.mentioned_apps(settled)),
         **catalogue.numbered_rows(warehouse, "play_scraped", scraped),
         **catalogue.numbered_rows(warehouse, "play_not_found", settled.where("state = 'not_found'")),
-        **catalogue.new_rows(warehouse, "play_prices", settlement.price_rows(settled), ["app_id", "country"]),
+        **catalogue.new_rows(warehouse, "play_prices", settlement.price_rows(settled), prices.PRICE_KEY),
     }
 
 
-def ingest(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_MARKETS, strict: bool = False) -> DataFrame:
+def ingest(
+    warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_MARKETS, strict: bool = False
+) -> DataFrame:
     """Settle every app that ``landed`` asks about and is not settled yet; returns one row for each.
 
     Documents, not-found records, prices, new apps and quarantine rows appear in one commit. In strict mode a
@@ -97,7 +99,9 @@ def scrape(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_M
         return
     schedule = union(layer.selectExpr("app_id", f"{number} AS round_no") for number, layer in enumerate(layers, 1))
     scheduled = settled.join(schedule, "app_id")
-    by_round = stage(union([settlement.with_documents(scheduled, digests), scheduled.where("state = 'not_found'")]), "round_no")
+    by_round = stage(
+        union([settlement.with_documents(scheduled, digests), scheduled.where("state = 'not_found'")]), "round_no"
+    )
     for number in range(1, len(layers) + 1):
         due = by_round.where(f"round_no = {number}")
         warehouse.commit(_storing(warehouse, due, due.where("state = 'scraped'")))
@@ -110,7 +114,9 @@ def replay_discovery(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     The apps that a round discovers are committed as known and as the next round's queue, where a restart resumes.
     """
     answers = responses.decode(landed.where("kind = 'app'"), "similar").where(responses.IS_ANSWER)
-    lists = answers.selectExpr("app_id", *FETCH_ORDER, "outcome", "IF(outcome = 'ok', similar.app_id, NULL) AS similar_ids")
+    lists = answers.selectExpr(
+        "app_id", *FETCH_ORDER, "outcome", "IF(outcome = 'ok', similar.app_id, NULL) AS similar_ids"
+    )
     decided = stage(earliest(lists, ["app_id"], FETCH_ORDER))
     if CRAWL_QUEUE not in warehouse.marks:
         first = frontier.open_apps(*catalogue.app_tables(warehouse, "play")).selectExpr("app_id", "1 AS round_no")
@@ -178,5 +184,7 @@ def check_currencies(warehouse: Warehouse, landed: DataFrame, strict: bool = Fal
 def plan_retries(warehouse: Warehouse, landed: DataFrame, max_retries: int = PLAY_MAX_RETRIES) -> DataFrame:
     """Write the unanswered requests as one table to fetch again and one given up; returns both."""
     backlog = stage(responses.backlog(landed, max_retries))
-    warehouse.commit({RETRY_REQUESTS: replace(backlog.where("NOT give_up")), ABANDONED_REQUESTS: replace(backlog.where("give_up"))})
+    warehouse.commit(
+        {RETRY_REQUESTS: replace(backlog.where("NOT give_up")), ABANDONED_REQUESTS: replace(backlog.where("give_up"))}
+    )
     return warehouse.read(RETRY_REQUESTS).unionByName(warehouse.read(ABANDONED_REQUESTS))

@@ -26,11 +26,13 @@ def audit(warehouse: Warehouse, strict: bool = False) -> DataFrame:
 
 def repair_orphans(warehouse: Warehouse) -> DataFrame:
     """Make the apps known that have stored rows but are not; returns them. Invalid Play ids are only reported."""
+    priced = {"play": warehouse.read("play_prices"), "apple": None}
     orphans = {
-        "play": checkpoint(quality.orphans("play", *catalogue.app_tables(warehouse, "play"), warehouse.read("play_prices"))),
-        "apple": checkpoint(quality.orphans("apple", *catalogue.app_tables(warehouse, "apple"))),
+        store: checkpoint(quality.orphans(store, *catalogue.app_tables(warehouse, store), prices))
+        for store, prices in priced.items()
     }
     warehouse.commit({f"{store}_apps": append(rows.where("registered")) for store, rows in orphans.items()})
     return union(
-        rows.selectExpr(f"'{store}' AS store", "string(app_id) AS app_id", "* EXCEPT (app_id)") for store, rows in orphans.items()
+        rows.selectExpr(f"'{store}' AS store", "string(app_id) AS app_id", "* EXCEPT (app_id)")
+        for store, rows in orphans.items()
     )

@@ -31,10 +31,12 @@ def classify(play_scraped: DataFrame, apple_scraped: DataFrame, buckets: int = H
     apps = stage(
         union(
             [
-                play.selectExpr("'play' AS store", "app_id", f"{data_role('genre_id')} AS data_role", "genre_id", words),
+                play.selectExpr(
+                    "'play' AS store", "app_id", f"{data_role('genre_id')} AS data_role", "genre_id", words
+                ),
                 apple.selectExpr("'apple' AS store", "string(app_id) AS app_id", "'unlabelled' AS data_role", words),
-            ]
-        )
+            ],
+        ),
     )
     kept = apps.columns[:-1]
     counted = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets).transform(apps)

@@ -48,7 +48,9 @@ class Linkage:
     quality: DataFrame
 
 
-def _listings(scraped: DataFrame, store: str, package: str, *extra: str) -> DataFrame:
+def _listings(scraped: DataFrame, store: str) -> DataFrame:
+    package, extra = ("app_id", []) if store == "play" else ("bundle_id", ["bundle_id"])
+
     def plain(text: str) -> str:
         return f"coalesce(trim(regexp_replace(lower({text}), {sql.literal(_SEPARATORS)}, ' ')), '') AS {text}"
 
@@ -114,15 +116,15 @@ def _with_probability(pairs: DataFrame) -> DataFrame:
 
 def link(play_scraped: DataFrame, apple_scraped: DataFrame, threshold: float = 0.5) -> Linkage:
     """Link listings where the model's probability is at least ``threshold``."""
-    both = stage(union([_listings(play_scraped, "play", "app_id"), _listings(apple_scraped, "apple", "bundle_id", "bundle_id")]))
+    both = stage(union([_listings(play_scraped, "play"), _listings(apple_scraped, "apple")]))
     stores = with_group_totals(both, "package", "app_id", first_store=("min", "store"), last_store=("max", "store"))
     listings = stage(stores.selectExpr(*both.columns, "first_store <> last_store AS matched"))
     likely = _with_probability(_compared(listings)).where(F.col("probability") >= threshold)
     chosen = stage(latest(likely, ["apple_app_id"], ["probability", "play_app_id"]))
     findable = listings.where("store = 'apple' AND matched AND held_out").selectExpr("count(*)").scalar()
     return Linkage(
-        chosen.where("label IS NULL").select("play_app_id", "apple_app_id", "probability", "title_similarity", "developer_similarity"),
-        aggregate(chosen.where("held_out"), [], precision="avg(label)", found="sum(label)").select(
-            "precision", F.try_divide("found", findable).alias("recall")
-        ),
+        chosen.where("label IS NULL")
+        .select("play_app_id", "apple_app_id", "probability", "title_similarity", "developer_similarity"),
+        aggregate(chosen.where("held_out"), [], precision="avg(label)", found="sum(label)")
+        .select("precision", F.try_divide("found", findable).alias("recall")),
     )

@@ -33,7 +33,9 @@ def _candidates(apps: DataFrame, asking: str, count: int) -> DataFrame:
     links = apps.where(f"NOT ({asking})").selectExpr("app_id AS referrer", "genre_id", "explode(linked) AS candidate")
     listed = union([links, apps.selectExpr("app_id AS candidate", "developer_id", "genre_id", f"{asking} AS asks")])
     known = stage(
-        with_group_totals(listed, "candidate", "referrer", mentions=("sum", "int(referrer IS NOT NULL)"), is_asking=("max", "asks"))
+        with_group_totals(
+            listed, "candidate", "referrer", mentions=("sum", "int(referrer IS NOT NULL)"), is_asking=("max", "asks")
+        ),
     )
     family = "concat(developer_id, '/', genre_id)"
     offers = known.selectExpr(
@@ -77,9 +79,13 @@ def _trust(apps: DataFrame, count: int) -> DataFrame:
 
 
 def suggest(apps: DataFrame, count: int = 10) -> DataFrame:
-    """Up to ``count`` suggestions for each of ``app_lists`` whose list is empty, with their ``score`` and ``reason``."""
-    scored = _candidates(apps, "array_size(linked) = 0", count).join(_trust(apps, count), ["reason", "standing"], "left")
-    best = aggregate(scored, ["app_id", "candidate"], best="max(struct(coalesce(score, 0) AS score, -standing AS lead, reason))")
+    """Up to ``count`` suggestions with ``score`` and ``reason`` for each of ``app_lists`` that has no list."""
+    scored = (
+        _candidates(apps, "array_size(linked) = 0", count).join(_trust(apps, count), ["reason", "standing"], "left")
+    )
+    best = aggregate(
+        scored, ["app_id", "candidate"], best="max(struct(coalesce(score, 0) AS score, -standing AS lead, reason))"
+    )
     return top_per_group(best, ["app_id"], "best DESC, candidate", count).selectExpr(
         "app_id", "place", "candidate AS suggested_app_id", "best.score", "best.reason"
     )

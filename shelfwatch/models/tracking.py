@@ -31,7 +31,7 @@ HASH_BUCKETS = 2**12
 
 
 def classify(apple_scraped: DataFrame) -> DataFrame:
-    """Every sound document with its ``data_role``, whether its labels say that it ``tracks``, and the ``probability``."""
+    """Every app with its ``data_role``, whether it declares that it ``tracks``, and a ``probability``."""
     apps = stage(
         sound(apple_scraped, "apple", *_FIELDS, features.LABELS)
         .selectExpr("*", f"IF({features.IS_LABELLED}, {features.has_label(features.TRACKING_LABEL)}, NULL) AS tracks")
@@ -42,7 +42,10 @@ def classify(apple_scraped: DataFrame) -> DataFrame:
     if training.isEmpty():
         return apps.select("app_id", "data_role", "tracks", F.lit(0.5).alias("probability"))
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-    return model.transform(vectors).select("app_id", "data_role", "tracks", vector_to_array("probability")[1].alias("probability"))
+    return (
+        model.transform(vectors)
+        .select("app_id", "data_role", "tracks", vector_to_array("probability")[1].alias("probability"))
+    )
 
 
 def area_under_roc(classified: DataFrame, digits: int = 5) -> float | None:

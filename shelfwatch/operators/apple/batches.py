@@ -78,5 +78,7 @@ def with_documents(settled: DataFrame, decoded: DataFrame) -> DataFrame:
     return (
         settled.join(labels, ["privacy_id", "app_id"], "left")
         .join(details, ["lookup_id", "app_id"], "left")
-        .selectExpr(*settled.columns, *(f"IF(state = 'scraped', {value}, NULL) AS {name}" for name, value in added.items()))
+        .selectExpr(
+            *settled.columns, *(f"IF(state = 'scraped', {value}, NULL) AS {name}" for name, value in added.items())
+        )
     )

@@ -16,7 +16,9 @@ POSITION = ["genre", "letter"]
 PAGE = [*POSITION, "page_no"]
 
 
-def grid(spark: SparkSession, genres: Sequence[int] = CRAWL_GENRES, letters: Sequence[str] = CRAWL_LETTERS) -> DataFrame:
+def grid(
+    spark: SparkSession, genres: Sequence[int] = CRAWL_GENRES, letters: Sequence[str] = CRAWL_LETTERS
+) -> DataFrame:
     """Every genre with every letter, at page 1."""
     return (
         spark.sql(f"SELECT explode({sql.constant(genres, 'ARRAY<BIGINT>')}) AS genre")
@@ -27,7 +29,9 @@ def grid(spark: SparkSession, genres: Sequence[int] = CRAWL_GENRES, letters: Seq
 
 def first_fetches(usable: DataFrame, *columns: str) -> DataFrame:
     """One row per page, from its earliest fetch, with ``has_next`` and the named columns."""
-    return earliest(usable.selectExpr(*PAGE, *FETCH_ORDER, "next_url IS NOT NULL AS has_next", *columns), PAGE, FETCH_ORDER)
+    return earliest(
+        usable.selectExpr(*PAGE, *FETCH_ORDER, "next_url IS NOT NULL AS has_next", *columns), PAGE, FETCH_ORDER
+    )
 
 
 def open_requests(progress: DataFrame, usable: DataFrame, storefront: str = APPLE_STOREFRONT) -> DataFrame:
@@ -53,8 +57,10 @@ def advance(progress: DataFrame, pages: DataFrame) -> DataFrame:
     that gap, so two aggregations do it, however many pages one position has.
     """
     starts = progress.withColumnRenamed("page_reached", "first_page")
-    landed_and_following = "inline(array(struct(page_no, has_next), struct(try_add(page_no, 1) AS page_no, NULL AS has_next)))"
-    candidates = union([pages.selectExpr(*POSITION, landed_and_following), starts.selectExpr(*POSITION, "first_page AS page_no")])
+    and_following = "stack(2, page_no, has_next, try_add(page_no, 1), NULL) AS (page_no, has_next)"
+    candidates = union(
+        [pages.selectExpr(*POSITION, and_following), starts.selectExpr(*POSITION, "first_page AS page_no")]
+    )
     stops = aggregate(candidates, PAGE, has_next="max(has_next)").where("has_next IS NOT TRUE")
     nearest = aggregate(
         stops.join(starts, POSITION),
@@ -96,13 +102,16 @@ def statistics(listings: DataFrame) -> DataFrame:
         [
             placed.select("genre", "page_id").distinct().selectExpr(genre_and_total, "1 AS fetches"),
             pages.selectExpr(
-                genre_and_total, "1 AS pages_crawled", "int(NOT has_next) AS last_pages", "array_size(app_ids) AS apps_found"
+                genre_and_total,
+                "1 AS pages_crawled",
+                "int(NOT has_next) AS last_pages",
+                "array_size(app_ids) AS apps_found",
             ),
             pages.selectExpr("genre", "explode(app_ids) AS app_id")
             .selectExpr(genre_and_total, "app_id")
             .distinct()
             .selectExpr("genre", "1 AS distinct_apps"),
             listings.sparkSession.sql("SELECT CAST(NULL AS BIGINT) AS genre"),
-        ]
+        ],
     )
     return aggregate(facts, ["genre"], **{name: f"coalesce(sum({name}), 0)" for name in facts.columns[1:]})

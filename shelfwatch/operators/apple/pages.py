@@ -25,15 +25,16 @@ def listings(pages: DataFrame, storefront: str = APPLE_STOREFRONT) -> DataFrame:
     """Every listing row with its ``page_no``, ``next_url``, linked ``app_ids`` and whether it is ``usable``."""
     app_link = sql.literal(rf"\A{re.escape(storefront)}/app/[^{markup.SPACE}]+/id([0-9]++)\z")
     tags = markup.start_tags(f"IF({IS_DELIVERED}, body, NULL)", "a")
-    anchored = computed_once(
-        pages.where("kind = 'listing'"), anchors=sql.transform(tags, lambda tag: markup.attributes(tag, "href", "class"))
-    )
-    is_next = sql.transform("anchors", lambda anchor: f"{anchor}[0] <> '' AND {anchor}[1] = '{NEXT_LINK_CLASS}'")
-    paged = computed_once(anchored, next_index=f"CAST(array_position({is_next}, true) AS INT) - 1")
-    digits = sql.function(lambda anchor, index: f"IF({index} = next_index, '', regexp_extract({anchor}[0], {app_link}, 1))", 2)
+    anchors = sql.transform(tags, lambda tag: markup.attributes(tag, "href", "class"))
+    is_next = sql.transform("anchors", lambda anchor: f"{anchor}.href <> '' AND {anchor}.class = '{NEXT_LINK_CLASS}'")
+
+    def id_digits(anchor: str, index: str) -> str:
+        return f"IF({index} = next_index, '', regexp_extract({anchor}.href, {app_link}, 1))"
+
+    anchored = computed_once(pages.where("kind = 'listing'"), anchors=anchors)
     linked = computed_once(
-        paged,
-        app_ids=f"try_cast(array_remove(transform(anchors, {digits}), '') AS ARRAY<BIGINT>)",
+        computed_once(anchored, next_index=f"CAST(array_position({is_next}, true) AS INT) - 1"),
+        app_ids=f"try_cast(array_remove(transform(anchors, {sql.function(id_digits, 2)}), '') AS ARRAY<BIGINT>)",
         page_no=decimal_integer(urls.query_parameter("url", "page")),
     )
     complete = " AND ".join(f"{column} IS NOT NULL" for column in ("genre", "letter", "page_no", "app_ids"))
@@ -43,7 +44,7 @@ def listings(pages: DataFrame, storefront: str = APPLE_STOREFRONT) -> DataFrame:
         "genre",
         "letter",
         "page_no",
-        "get(anchors, next_index)[0] AS next_url",
+        "get(anchors, next_index).href AS next_url",
         "app_ids",
         f"{complete} AND {sql.every('app_ids', lambda app_id: f'{app_id} IS NOT NULL')} AS usable",
     )
@@ -80,9 +81,9 @@ def config_setting(pages: DataFrame, meta_name: str = CONFIG_META_NAME, path: Se
     tags = sql.keep(markup.start_tags("body", "meta"), lambda tag: markup.has_attribute(tag, "content"))
     named = sql.first(
         sql.transform(tags, lambda tag: markup.attributes(tag, "name", "content")),
-        lambda values: f"{values}[0] = {sql.literal(meta_name)}",
+        lambda meta: f"{meta}.name = {sql.literal(meta_name)}",
     )
-    contents = computed_once(pages.where("kind = 'config' AND body IS NOT NULL"), content=f"{named}[1]")
+    contents = computed_once(pages.where("kind = 'config' AND body IS NOT NULL"), content=f"{named}.content")
     configs = computed_once(contents, config=keyed.parse(urls.percent_decoded("content"), shape))
     outcome = f"""CASE
         WHEN content IS NULL THEN 'no_tag'

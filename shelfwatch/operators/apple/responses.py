@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfwatch.functions import keyed, sql
 from shelfwatch.functions.keyed import BIGINT, DOUBLE, QUOTED_BIGINT, REQUIRED_QUOTED_BIGINT, TIME
 from shelfwatch.functions.keyed import STRING_OR_EMPTY as TEXT
-from shelfwatch.operators import quarantine
+from shelfwatch.operators import documents, quarantine
 from shelfwatch.operators.relational import computed_once, latest
 
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -52,7 +52,11 @@ ICON_KEYS = ("artworkUrl512", "artworkUrl100", "artworkUrl60")
 
 _LOOKUP_ENTRY = {key: shape for key, shape, _ in DETAIL_FIELDS.values()} | dict.fromkeys(ICON_KEYS, TEXT)
 _CATEGORIES = [{"identifier": TEXT, "dataTypes": [TEXT]}]
-_LABEL = {"identifier": TEXT, "dataCategories": _CATEGORIES, "purposes": [{"identifier": TEXT, "dataCategories": _CATEGORIES}]}
+_LABEL = {
+    "identifier": TEXT,
+    "dataCategories": _CATEGORIES,
+    "purposes": [{"identifier": TEXT, "dataCategories": _CATEGORIES}],
+}
 
 BODY_SHAPES = {
     "lookup": {"results": [_LOOKUP_ENTRY]},
@@ -81,7 +85,9 @@ def _identified(items: str, **parts: sql.Expression) -> str:
 
 
 def _categories(owner: str) -> str:
-    return _identified(f"{owner}.dataCategories", data_types=lambda category: keyed.read(f"{category}.dataTypes", [TEXT]))
+    return _identified(
+        f"{owner}.dataCategories", data_types=lambda category: keyed.read(f"{category}.dataTypes", [TEXT])
+    )
 
 
 def _privacy_values(entry: str) -> dict[str, str]:
@@ -141,9 +147,32 @@ def outcomes(responses: DataFrame) -> DataFrame:
 def entries(decoded: DataFrame, column: str) -> DataFrame:
     """One row per usable response and app among its ``details`` or ``labels``; of repeated entries the last counts."""
     listed = decoded.where("outcome = 'ok'").selectExpr("response_id", f"posexplode({column}) AS (entry_no, entry)")
-    return latest(listed.select("*", "entry.app_id"), ["response_id", "app_id"], ["entry_no"]).select("response_id", "entry.*")
+    return (
+        latest(listed.select("*", "entry.app_id"), ["response_id", "app_id"], ["entry_no"])
+        .select("response_id", "entry.*")
+    )
 
 
 def unusable(decoded: DataFrame) -> DataFrame:
     """Quarantine rows for the responses that are not ok."""
-    return quarantine.entries(decoded.where("outcome <> 'ok'"), "apple", "kind", "array(outcome)", "body", app_id="NULL")
+    return quarantine.entries(
+        decoded.where("outcome <> 'ok'"), "apple", "kind", "array(outcome)", "body", app_id="NULL"
+    )
+
+
+def label_changes(responses: DataFrame, scraped: DataFrame) -> DataFrame:
+    """The privacy labels that stored apps have gained or lost by their latest usable privacy response."""
+    names = sql.distinct("privacy_nutrition_labels.identifier")
+    usable = decode(responses.where("kind = 'privacy'"), "labels").where("outcome = 'ok'")
+    listed = (
+        usable.selectExpr(*FETCH_ORDER, "posexplode(labels) AS (entry_no, entry)")
+        .select(*FETCH_ORDER, "entry_no", "entry.*")
+        .selectExpr("app_id", *FETCH_ORDER, "entry_no", f"{names} AS fetched")
+    )
+    stored = documents.sound(scraped, "apple", "privacy_nutrition_labels").selectExpr("app_id", f"{names} AS stored")
+    differences = "stack(2, 'added', array_except(fetched, stored), 'removed', array_except(stored, fetched))"
+    return (
+        stored.join(latest(listed, ["app_id"], [*FETCH_ORDER, "entry_no"]), "app_id")
+        .selectExpr("app_id", "response_id", f"{differences} AS (change, names)")
+        .selectExpr("app_id", "explode(array_remove(names, '')) AS label", "change", "response_id")
+    )

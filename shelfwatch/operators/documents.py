@@ -15,7 +15,9 @@ from shelfwatch.functions.keyed import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIM
 from shelfwatch.operators import quarantine
 from shelfwatch.operators.relational import aggregate, computed_once
 
-_SAFETY_CATEGORIES = [{"category": STRING, "data_types": [{"data_type": STRING, "optional": BOOLEAN, "purposes": STRING}]}]
+_SAFETY_CATEGORIES = [
+    {"category": STRING, "data_types": [{"data_type": STRING, "optional": BOOLEAN, "purposes": STRING}]},
+]
 _LABEL_CATEGORIES = [{"identifier": STRING, "data_types": [STRING]}]
 
 # The exported fields of each store's documents, in the order of the export's columns.
@@ -67,7 +69,11 @@ SHAPES = {
         "recent_changes_time": TIME,
         "similar": [{"app_id": STRING}],
         "permissions": [{"group": STRING, "permission": STRING}],
-        "data_safety": {"collection": _SAFETY_CATEGORIES, "sharing": _SAFETY_CATEGORIES, "security_practices": [STRING]},
+        "data_safety": {
+            "collection": _SAFETY_CATEGORIES,
+            "sharing": _SAFETY_CATEGORIES,
+            "security_practices": [STRING],
+        },
     },
     "apple": {
         "app_id": BIGINT,
@@ -104,7 +110,7 @@ SHAPES = {
                 "identifier": STRING,
                 "data_categories": _LABEL_CATEGORIES,
                 "purposes": [{"identifier": STRING, "data_categories": _LABEL_CATEGORIES}],
-            }
+            },
         ],
     },
 }

@@ -18,7 +18,11 @@ def app_states(known: DataFrame, scraped: DataFrame, not_found: DataFrame, **oth
     return (
         memberships(known=known, scraped=scraped, not_found=not_found, **others)
         .where("known")
-        .selectExpr("app_id", "CASE WHEN scraped THEN 'scraped' WHEN not_found THEN 'not_found' ELSE 'open' END AS state", *others)
+        .selectExpr(
+            "app_id",
+            "CASE WHEN scraped THEN 'scraped' WHEN not_found THEN 'not_found' ELSE 'open' END AS state",
+            *others,
+        )
     )
 
 
@@ -49,7 +53,9 @@ def next_queue(apps: DataFrame, size: int = PLAY_QUEUE_SIZE, markets: Markets =
     )
 
 
-def request_batches(apps: DataFrame, batch_size: int = APPLE_BATCH_SIZE, queue_size: int = APPLE_QUEUE_SIZE) -> DataFrame:
+def request_batches(
+    apps: DataFrame, batch_size: int = APPLE_BATCH_SIZE, queue_size: int = APPLE_QUEUE_SIZE
+) -> DataFrame:
     """All apps in id order, cut into batches whose ids are joined by commas as a request wants them."""
     numbered = with_position(apps, "app_id").selectExpr("app_id", f"position DIV {batch_size} AS batch_no")
     return aggregate(

@@ -48,6 +48,7 @@ def breadth_first(lists: DataFrame, starts: DataFrame, barred: DataFrame | None
 
 def _echoes(nodes: DataFrame, lists: DataFrame, steps: int, damping: float) -> DataFrame:
     """(node, age, echo): what reaches a node ``age`` steps after every node was given 1."""
+    # Merge joins leave each step partitioned by node, and the steps of a block share one shuffle of the lists.
     linking = lists.where("array_size(targets) > 0").hint("merge")
     blocks = [nodes.selectExpr("node", "0 AS age", "1D AS echo")]
     for done in range(0, steps, _STEPS_PER_CHECKPOINT):
@@ -72,7 +73,9 @@ def pagerank(lists: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     weighted sum. Each iteration is then a single shuffle of partial sums.
     """
     mentions = union([lists, lists.selectExpr("explode(targets) AS node", "true AS linked")])
-    degrees = checkpoint(aggregate(mentions, ["node"], in_links="count(linked)", out_links=f"sum({sql.length('targets')})"))
+    degrees = checkpoint(
+        aggregate(mentions, ["node"], in_links="count(linked)", out_links=f"sum({sql.length('targets')})")
+    )
     echoes = _echoes(degrees, lists, iterations, damping)
     totals = Counter(dict(aggregate(echoes, ["age"], total="sum(echo)").take(iterations + 1)))
     # Newest first: each iteration's even share is what makes the ranks add up to 1.

@@ -43,5 +43,8 @@ def listed_apps(lines: DataFrame, files: DataFrame, store: str) -> DataFrame:
     good = good_lines(lines, store)
     if store == "apple":
         failures = files.where("state = 'failed'").selectExpr("run_id", "file_name AS failed_file")
-        good = salted_join(good, failures, ["run_id"], "line_no", "left").where("failed_file IS NULL OR file_name < failed_file")
+        good = (
+            salted_join(good, failures, ["run_id"], "line_no", "left")
+            .where("failed_file IS NULL OR file_name < failed_file")
+        )
     return aggregate(good, ["app_id"], times_listed="count(*)")

@@ -160,10 +160,11 @@ def read_paths(responses: DataFrame, fields: Sequence[Field], section: str = "de
         for field in fields
     )
     values = layout.values("located")
-    columns = {
-        field.name: field.or_default(f"IF(array_contains(failed, {sql.literal(field.name)}), NULL, {values[field.name]})")
-        for field in fields
-    }
+
+    def unless_failed(name: str) -> str:
+        return f"IF(array_contains(failed, {sql.literal(name)}), NULL, {values[name]})"
+
+    columns = {field.name: field.or_default(unless_failed(field.name)) for field in fields}
     checked = computed_once(located, failed=f"array_compact({failures})")
     return envelopes.once_per_response(checked.selectExpr("response_id", *sql.aliased(columns), "failed"))
 
@@ -181,8 +182,7 @@ def layout_profile(responses: DataFrame) -> DataFrame:
     payloads = envelopes.once_per_response(
         records.selectExpr("response_id", "CAST(fetched_at AS DATE) AS fetch_day", f"{slots} AS slots")
     )
-    # Every payload also gives one row without a slot, so the same pass counts the payloads of each day.
-    filled = payloads.selectExpr("fetch_day", "inline(concat(slots, array(NULL)))")
+    filled = payloads.selectExpr("fetch_day", f"inline({sql.with_null('slots')})")
     return (
         aggregate(filled, ["fetch_day", "slot", "head_type"], responses="count(*)")
         .selectExpr("*", "responses / max(responses) OVER (PARTITION BY fetch_day) AS share")

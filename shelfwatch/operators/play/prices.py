@@ -6,13 +6,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from shelfwatch.functions import sql
+from shelfwatch.functions import sql, times
 from shelfwatch.operators import quarantine
 from shelfwatch.operators.play import envelopes
 from shelfwatch.operators.play.responses import IS_ANSWER, decode
-from shelfwatch.operators.relational import aggregate
+from shelfwatch.operators.relational import aggregate, latest
 from shelfwatch.settings import Markets
 
+PRICE_KEY = ["app_id", "country"]
 OFFER_COLUMNS = ("available", "currency", "price", "original_price")
 
 IS_PAID = "((price > 0 OR original_price > 0) IS TRUE)"
@@ -74,11 +75,42 @@ def country_quotes(responses: DataFrame, markets: Markets) -> DataFrame:
         decoded,
         ["app_id"],
         paid=earliest_where(IS_PAID, _HAS_DETAILS),
-        quotes=sql.array([earliest_where("quote", _HAS_DETAILS), *earliest_per_country("quote", markets.extra_countries)]),
+        quotes=sql.array(
+            [earliest_where("quote", _HAS_DETAILS), *earliest_per_country("quote", markets.extra_countries)]
+        ),
     )
     return apps.where("paid").selectExpr("app_id", "inline(array_compact(quotes))")
 
 
+def latest_quotes(responses: DataFrame) -> DataFrame:
+    """Each app's latest answer per country, and whether that has it ``listed`` at a price. Also works on a stream."""
+    answers = decode(responses, *OFFER_COLUMNS).where(IS_ANSWER)
+    listed = f"{IS_QUOTE} AND currency IS NOT NULL AS listed"
+    quotes = answers.selectExpr(*PRICE_KEY, *envelopes.FETCH_ORDER, "currency", "price", "original_price", listed)
+    return latest(quotes, PRICE_KEY, envelopes.FETCH_ORDER)
+
+
+def price_changes(responses: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored prices that the latest answer no longer bears out, with the kind of ``change``."""
+    before = stored.selectExpr(*PRICE_KEY, "scraped_when", "currency AS old_currency", "price AS old_price")
+    change = """CASE WHEN NOT listed THEN 'withdrawn' WHEN currency <> old_currency THEN 'new_currency'
+                     WHEN price > old_price THEN 'raised' WHEN price < old_price THEN 'lowered' END"""
+    return (
+        before.join(latest_quotes(responses), PRICE_KEY)
+        .where(f"{times.epoch_seconds('fetched_at')} > scraped_when")
+        .selectExpr(
+            *PRICE_KEY,
+            f"{change} AS change",
+            "old_currency",
+            "old_price",
+            "IF(listed, currency, NULL) AS new_currency",
+            "IF(listed, price, NULL) AS new_price",
+            "fetched_at AS as_of",
+        )
+        .where("change IS NOT NULL")
+    )
+
+
 def currency_violations(responses: DataFrame) -> DataFrame:
     """Every response that quotes a price without saying in which currency."""
     return envelopes.once_per_response(decode(responses, *OFFER_COLUMNS).where(LACKS_CURRENCY))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 from shelfwatch.functions import sql
@@ -22,11 +24,11 @@ REQUEST_KEY = ("app_id", "kind", "country")
 
 
 def _located(envelope: str) -> str:
-    found = {
-        section.name: f"IF({envelope}.request_no = {number} AND {envelope}.payload <> '', {section.locate(envelope)}, NULL)"
-        for number, section in SECTIONS.items()
-    }
-    return sql.struct({"request_no": f"{envelope}.request_no", "payload": f"{envelope}.payload", **found})
+    """An envelope with the raw values of the section that it answers; the other sections are null."""
+    fields = {name: f"{envelope}.{name}" for name in ("request_no", "payload")}
+    for number, section in SECTIONS.items():
+        fields[section.name] = f"IF({envelope}.request_no = {number}, {section.locate(envelope)}, NULL)"
+    return sql.struct(fields)
 
 
 def _verdict(outcome: str, errors: str, stage: str = "envelope", payload: str = "NULL") -> str:
@@ -130,3 +132,18 @@ def backlog(responses: DataFrame, max_retries: int = PLAY_MAX_RETRIES) -> DataFr
         give_up=f"count(*) > {max_retries}",
     )
     return requests.where("NOT answered").drop("answered")
+
+
+def fault_trends(responses: DataFrame) -> DataFrame:
+    """Per day, how many responses each error spoiled and of how many apps.
+
+    An error that suddenly hits many apps points to a change of format, one that hits a single app to bad data.
+    The members of a similar list share their errors, with ``#`` for the member's number.
+    """
+    member = sql.literal(rf"(?<=\A{re.escape(similar.PATH)}\.)\d++")
+    errors = sql.transform("errors", lambda error: f"regexp_replace({error}, {member}, '#')")
+    spoiled = decode(responses, "stage", "errors").where(IS_FAULTY).drop("body")
+    rows = envelopes.once_per_response(spoiled).selectExpr(
+        "date(fetched_at) AS fetch_day", "stage", f"explode(array_distinct({errors})) AS error", "app_id"
+    )
+    return aggregate(rows, ["fetch_day", "stage", "error"], responses="count(*)", apps="count(DISTINCT app_id)")

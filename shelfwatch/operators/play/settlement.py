@@ -28,15 +28,30 @@ _DOCUMENT = {
 
 _HAS_DOCUMENT = "kind = 'app' AND outcome = 'ok'"
 
-TRACKED_FIELDS = ("title", "developer_id", "genre_id", "version", "privacy_policy", "min_installs", "available", "ad_supported")
+TRACKED_FIELDS = (
+    "title",
+    "developer_id",
+    "genre_id",
+    "version",
+    "privacy_policy",
+    "min_installs",
+    "available",
+    "ad_supported",
+)
 
 
 def first_documents(landed: DataFrame) -> DataFrame:
     """Each app's JSON document from its earliest ok response, with the keys that are null in it."""
     ok = decode(landed.where("kind = 'app'"), *_SOURCE_COLUMNS).where("outcome = 'ok'").drop("body")
     nulls = sql.array(f"IF({value} IS NULL, '{key}', NULL)" for key, value in sorted(_DOCUMENT.items()))
-    return details.with_description(earliest(ok, ["app_id"], FETCH_ORDER)).selectExpr(
-        "app_id", "response_id", f"{jv.to_document(sql.struct(_DOCUMENT))} AS doc", f"array_compact({nulls}) AS null_fields"
+    return (
+        details.with_description(earliest(ok, ["app_id"], FETCH_ORDER))
+        .selectExpr(
+            "app_id",
+            "response_id",
+            f"{jv.to_document(sql.struct(_DOCUMENT))} AS doc",
+            f"array_compact({nulls}) AS null_fields",
+        )
     )
 
 
@@ -62,7 +77,9 @@ def digest(landed: DataFrame) -> DataFrame:
 
 def set_aside(digests: DataFrame) -> DataFrame:
     """Quarantine rows for faulty responses and for prices without a currency."""
-    return responses.faulty(digests).unionByName(prices.without_currency(digests.where(prices.LACKS_CURRENCY), "payload"))
+    return (
+        responses.faulty(digests).unionByName(prices.without_currency(digests.where(prices.LACKS_CURRENCY), "payload"))
+    )
 
 
 def settle(digests: DataFrame, markets: Markets) -> DataFrame:
@@ -71,7 +88,8 @@ def settle(digests: DataFrame, markets: Markets) -> DataFrame:
     A paid app stays open until every extra country has answered and every quote has a currency, so that an
     app is never stored with part of its prices.
     """
-    quote = f"struct({prices.priced_country(markets)} AS country, currency, price, original_price, {prices.IS_QUOTE} AS listed)"
+    country = prices.priced_country(markets)
+    quote = f"struct({country} AS country, currency, price, original_price, {prices.IS_QUOTE} AS listed)"
     home = f"struct(response_id, fetched_at, outcome, title, similar_ids, {prices.IS_PAID} AS paid, {quote} AS quote)"
     apps = aggregate(
         digests,

@@ -54,6 +54,10 @@ def _broken(conditions: Mapping[str, str]) -> str:
     return f"array_compact({sql.array(f'IF({test}, {sql.literal(rule)}, NULL)' for rule, test in conditions.items())})"
 
 
+def _bound_by(rule: str) -> str:
+    return sql.literals(name for name, constraints in CONSTRAINTS.items() if rule in constraints.relations)
+
+
 def _checked_rows(name: str, table: DataFrame) -> DataFrame:
     """A table in the shape that all tables share. A row's ``record`` leaves out its document."""
     constraints = CONSTRAINTS[name]
@@ -84,10 +88,7 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         is_known=("max", "endswith(table_name, '_apps')"),
         is_scraped=("max", "endswith(table_name, '_scraped')"),
     )
-    relations = {
-        rule: f"{test} AND table_name IN ({sql.literals(name for name in CONSTRAINTS if rule in CONSTRAINTS[name].relations)})"
-        for rule, test in RELATIONS.items()
-    }
+    relations = {rule: f"{test} AND table_name IN ({_bound_by(rule)})" for rule, test in RELATIONS.items()}
     others = related.selectExpr(
         "table_name", f"explode(concat(broken, {_broken(relations)})) AS rule_name", "record", "copies AS row_count"
     )
@@ -97,8 +98,11 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 def summary(tables: Mapping[str, DataFrame], found: DataFrame) -> DataFrame:
     """One row per table and rule, broken or not, with the rows checked and the violations ``found``."""
     sizes = union(
-        table.selectExpr("count(*) AS checked").selectExpr(
-            f"'{name}' AS table_name", f"explode(array({sql.literals(CONSTRAINTS[name].rules)})) AS rule_name", "checked"
+        table.selectExpr("count(*) AS checked")
+        .selectExpr(
+            f"'{name}' AS table_name",
+            f"explode(array({sql.literals(CONSTRAINTS[name].rules)})) AS rule_name",
+            "checked",
         )
         for name, table in tables.items()
     )
@@ -106,10 +110,14 @@ def summary(tables: Mapping[str, DataFrame], found: DataFrame) -> DataFrame:
     return sizes.join(counts, ["table_name", "rule_name"], "left").fillna(0, ["violations"])
 
 
-def orphans(store: str, known: DataFrame, scraped: DataFrame, not_found: DataFrame, prices: DataFrame | None = None) -> DataFrame:
+def orphans(
+    store: str, known: DataFrame, scraped: DataFrame, not_found: DataFrame, prices: DataFrame | None = None
+) -> DataFrame:
     """The apps that have stored rows but are not known, and whether they can be ``registered``."""
     tables = {"known": known, "scraped": scraped, "not_found": not_found, "prices": prices}
-    mentions = union(table.selectExpr("app_id", f"'{name}' AS source") for name, table in tables.items() if table is not None)
+    mentions = union(
+        table.selectExpr("app_id", f"'{name}' AS source") for name, table in tables.items() if table is not None
+    )
     apps = aggregate(
         mentions,
         ["app_id"],

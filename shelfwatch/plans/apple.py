@@ -35,6 +35,12 @@ def apple_privacy_extract(spark: SparkSession, location: str, output: str | None
     return apple.extract_entries(tables, tables.scan("apple_responses"), "privacy")
 
 
+def apple_label_changes(spark: SparkSession, location: str) -> DataFrame:
+    """The privacy labels that refetched apps have added or removed, such as the one for tracking."""
+    tables = Warehouse(spark, location)
+    return responses.label_changes(tables.scan("apple_responses"), tables.scan("apple_scraped"))
+
+
 def apple_batch_reconcile(spark: SparkSession, location: str) -> DataFrame:
     """For each request batch, how many ids both services returned, only one, or neither."""
     return batches.accounts(batches.pair(responses.decode(_responses(spark, location), "entry_ids")))

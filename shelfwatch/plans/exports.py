@@ -15,7 +15,9 @@ def _source_and_target(spark: SparkSession, location: str, output: str | None) -
     return Warehouse(spark, location), output or new_shared_path(spark, "export")
 
 
-def play_export_apps(spark: SparkSession, location: str, output: str | None = None, require_similar: bool = True) -> DataFrame:
+def play_export_apps(
+    spark: SparkSession, location: str, output: str | None = None, require_similar: bool = True
+) -> DataFrame:
     """The 48-column export of the Play apps that have similar apps, or of all without ``require_similar``."""
     return exports.export_play_apps(*_source_and_target(spark, location, output), require_similar)
 

@@ -39,12 +39,16 @@ def _import(tables: Warehouse, store: str, id_files: Sequence[str]) -> DataFrame
     )
 
 
-def play_import_ids(spark: SparkSession, location: str, output: str | None = None, id_files: Sequence[str] = ()) -> DataFrame:
+def play_import_ids(
+    spark: SparkSession, location: str, output: str | None = None, id_files: Sequence[str] = ()
+) -> DataFrame:
     """Import Android ids, skipping invalid lines; returns the known apps and how often each was listed."""
     return _import(Warehouse(spark, location).branch(output), "play", id_files)
 
 
-def apple_import_ids(spark: SparkSession, location: str, output: str | None = None, id_files: Sequence[str] = ()) -> DataFrame:
+def apple_import_ids(
+    spark: SparkSession, location: str, output: str | None = None, id_files: Sequence[str] = ()
+) -> DataFrame:
     """Import numeric ids, each run up to its first file with a bad line; returns the known apps likewise."""
     return _import(Warehouse(spark, location).branch(output), "apple", id_files)
 
@@ -81,7 +85,8 @@ def frontier_open_apps(spark: SparkSession, location: str) -> DataFrame:
     """The known apps of both stores that are neither scraped nor recorded as not found."""
     tables = Warehouse(spark, location)
     return union(
-        frontier.open_apps(*catalogue.app_tables(tables, store)).selectExpr(f"'{store}' AS store", "string(app_id) AS app_id")
+        frontier.open_apps(*catalogue.app_tables(tables, store))
+        .selectExpr(f"'{store}' AS store", "string(app_id) AS app_id")
         for store in STORES
     )
 
@@ -90,7 +95,8 @@ def frontier_progress(spark: SparkSession, location: str) -> DataFrame:
     """How many apps of each store are known, scraped, not found and remaining."""
     tables = Warehouse(spark, location)
     return union(
-        frontier.progress(frontier.app_states(*catalogue.app_tables(tables, store))).selectExpr(f"'{store}' AS store", "*")
+        frontier.progress(frontier.app_states(*catalogue.app_tables(tables, store)))
+        .selectExpr(f"'{store}' AS store", "*")
         for store in STORES
     )
 

@@ -36,7 +36,11 @@ def _report(tables: Warehouse, store: str, snapshots: dict[str, DataFrame], foun
 
 
 def play_full_run(
-    spark: SparkSession, location: str, output: str | None = None, id_files: Sequence[str] = (), markets: Markets = DEFAULT_MARKETS
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    id_files: Sequence[str] = (),
+    markets: Markets = DEFAULT_MARKETS,
 ) -> DataFrame:
     """Import, scrape until the frontier stops growing, and export; returns each known app's origin and state."""
     tables = Warehouse(spark, location).branch(output)
@@ -47,7 +51,9 @@ def play_full_run(
     return _report(tables, "play", snapshots, "discovered")
 
 
-def apple_full_run(spark: SparkSession, location: str, output: str | None = None, id_files: Sequence[str] = ()) -> DataFrame:
+def apple_full_run(
+    spark: SparkSession, location: str, output: str | None = None, id_files: Sequence[str] = ()
+) -> DataFrame:
     """Seed, import, crawl, reconcile and export; returns each known app's origin and state."""
     tables = Warehouse(spark, location).branch(output)
     snapshots = _imported(tables, "apple", id_files)

@@ -16,7 +16,11 @@ def _branch_and_responses(spark: SparkSession, location: str, output: str | None
 
 
 def play_scrape_ingest(
-    spark: SparkSession, location: str, output: str | None = None, markets: Markets = DEFAULT_MARKETS, strict: bool = False
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    markets: Markets = DEFAULT_MARKETS,
+    strict: bool = False,
 ) -> DataFrame:
     """Store documents, not-found records, prices and discovered apps; returns what became of each unsettled app."""
     return play.ingest(*_branch_and_responses(spark, location, output), markets, strict)
@@ -60,6 +64,14 @@ def play_price_matrix(
     return play.build_price_matrix(*_branch_and_responses(spark, location, output), markets)
 
 
-def play_currency_violations(spark: SparkSession, location: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def play_price_changes(spark: SparkSession, location: str) -> DataFrame:
+    """The stored prices that have been raised, lowered or withdrawn since, or have changed their currency."""
+    tables = Warehouse(spark, location)
+    return prices.price_changes(tables.scan("play_responses"), tables.read("play_prices"))
+
+
+def play_currency_violations(
+    spark: SparkSession, location: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Quarantine and return the responses that offer a paid app without a currency."""
     return play.check_currencies(*_branch_and_responses(spark, location, output), strict)

@@ -39,6 +39,11 @@ def play_response_outcomes(spark: SparkSession, location: str) -> DataFrame:
     return responses.outcomes(_landed(spark, location))
 
 
+def play_fault_trends(spark: SparkSession, location: str) -> DataFrame:
+    """Per day, which errors spoil responses and for how many apps, to tell a change of format from one bad app."""
+    return responses.fault_trends(_landed(spark, location))
+
+
 def play_details_extract(spark: SparkSession, location: str) -> DataFrame:
     """The typed app record of every faultless details payload."""
     return details.app_records(_landed(spark, location))
@@ -59,7 +64,9 @@ def play_similar_extract(spark: SparkSession, location: str, output: str | None
 def play_data_safety_extract(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The nested section of every faultless safety payload; the other payloads go to quarantine."""
     tables = Warehouse(spark, location).branch(output)
-    return safety.section_rows(play.extract_section(tables, tables.scan("play_responses"), safety.SECTION, "data_safety"))
+    return safety.section_rows(
+        play.extract_section(tables, tables.scan("play_responses"), safety.SECTION, "data_safety")
+    )
 
 
 def play_permissions_extract(spark: SparkSession, location: str) -> DataFrame:

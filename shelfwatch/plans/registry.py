@@ -14,7 +14,9 @@ from shelfwatch import plans
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of this package that takes a session and a location, by its name."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
+    modules = (
+        importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    )
     return {
         name: function
         for module in modules

@@ -14,7 +14,9 @@ from shelfwatch.sources.warehouse import Warehouse
 from shelfwatch.streaming import apple, discovery, monitoring, play
 
 
-def _caught_up(start: Callable[[Warehouse], StreamingQuery], spark: SparkSession, location: str, output: str | None) -> Warehouse:
+def _caught_up(
+    start: Callable[[Warehouse], StreamingQuery], spark: SparkSession, location: str, output: str | None
+) -> Warehouse:
     tables = Warehouse(spark, location).branch(output)
     start(tables).awaitTermination()
     return tables
@@ -42,7 +44,8 @@ def stream_spider_progress(spark: SparkSession, location: str, output: str | Non
 
 def stream_app_discovery(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The apps of both stores that similar lists and listing pages have made known."""
-    return _caught_up(discovery.discover, spark, location, output).read(discovery.DISCOVERIES, discovery.DISCOVERIES_SCHEMA)
+    tables = _caught_up(discovery.discover, spark, location, output)
+    return tables.read(discovery.DISCOVERIES, discovery.DISCOVERIES_SCHEMA)
 
 
 def stream_fetch_health(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -53,4 +56,5 @@ def stream_fetch_health(spark: SparkSession, location: str, output: str | None =
 
 def stream_rate_limit_episodes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The episodes in which Play throttled the fetchers, per country."""
-    return _caught_up(monitoring.watch_rate_limits, spark, location, output).read(monitoring.EPISODES, monitoring.EPISODES_SCHEMA)
+    tables = _caught_up(monitoring.watch_rate_limits, spark, location, output)
+    return tables.read(monitoring.EPISODES, monitoring.EPISODES_SCHEMA)

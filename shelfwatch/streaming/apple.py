@@ -17,7 +17,9 @@ RECONCILED = "apple_reconciled"
 RECONCILED_SCHEMA = "batch_id BIGINT, app_id BIGINT, state STRING, completed_at TIMESTAMP_NTZ"
 HELD_PAGES = "spider_pages"
 CRAWL_STATUS = "spider_status"
-_STATUS_SCHEMA = "genre BIGINT, letter STRING, first_page BIGINT, page_reached BIGINT, pages_crawled BIGINT, pages_waiting BIGINT"
+_STATUS_SCHEMA = (
+    "genre BIGINT, letter STRING, first_page BIGINT, page_reached BIGINT, pages_crawled BIGINT, pages_waiting BIGINT"
+)
 
 
 def reconcile(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQuery:
@@ -25,7 +27,8 @@ def reconcile(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> Streamin
     usable = responses.decode(warehouse.stream("apple_responses", pace.max_files), "entry_ids").where("outcome = 'ok'")
 
     def changes(batch: DataFrame) -> catalogue.Changes:
-        return {RECONCILED: Change(batches.requested_apps(batch).drop("lookup_id", "privacy_id"), remove=batch.select("batch_id"))}
+        rows = batches.requested_apps(batch).drop("lookup_id", "privacy_id")
+        return {RECONCILED: Change(rows, remove=batch.select("batch_id"))}
 
     return sink.start(batches.pair(usable), warehouse, "apple_reconcile", changes, pace, [RECONCILED])
 
@@ -61,4 +64,6 @@ def follow_crawl(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> Strea
 def crawl_status(warehouse: Warehouse) -> DataFrame:
     """Every position with the pages that ``follow_crawl`` has read and those that wait beyond a gap."""
     counts = warehouse.read(CRAWL_STATUS, _STATUS_SCHEMA).drop("first_page", "page_reached")
-    return warehouse.read("spider_progress").join(counts, POSITION, "left").fillna(0, ["pages_crawled", "pages_waiting"])
+    return (
+        warehouse.read("spider_progress").join(counts, POSITION, "left").fillna(0, ["pages_crawled", "pages_waiting"])
+    )

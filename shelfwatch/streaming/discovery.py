@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.jobs import catalogue
 from shelfwatch.operators.apple import pages
 from shelfwatch.operators.play import responses
-from shelfwatch.operators.relational import absent_from, aggregate, union
+from shelfwatch.operators.relational import absent_from, aggregate
 from shelfwatch.session import checkpoint
 from shelfwatch.settings import STORES
 from shelfwatch.sources.warehouse import Warehouse, append, upsert
@@ -23,10 +23,21 @@ _KEY = ["store", "app_id"]
 def _discovering(warehouse: Warehouse, fetches: DataFrame) -> catalogue.Changes:
     sighted = fetches.selectExpr("store", "explode(app_ids) AS app_id", "fetched_at")
     seen = aggregate(sighted, _KEY, first_seen="min(fetched_at)", sightings="count(*)")
-    known = (warehouse.read(f"{store}_apps").selectExpr(f"'{store}' AS store", "string(app_id) AS app_id") for store in STORES)
-    before = warehouse.read(DISCOVERIES, DISCOVERIES_SCHEMA).selectExpr(*_KEY, "struct(first_seen, sightings) AS before")
-    seen_again = seen.join(before, _KEY).selectExpr(
-        *_KEY, "least(first_seen, before.first_seen) AS first_seen", "sightings + before.sightings AS sightings", "false AS is_new"
+    known = (
+        warehouse.read(f"{store}_apps").selectExpr(f"'{store}' AS store", "string(app_id) AS app_id")
+        for store in STORES
+    )
+    before = (
+        warehouse.read(DISCOVERIES, DISCOVERIES_SCHEMA).selectExpr(*_KEY, "struct(first_seen, sightings) AS before")
+    )
+    seen_again = (
+        seen.join(before, _KEY)
+        .selectExpr(
+            *_KEY,
+            "least(first_seen, before.first_seen) AS first_seen",
+            "sightings + before.sightings AS sightings",
+            "false AS is_new",
+        )
     )
     rows = checkpoint(absent_from(seen, *known, on=_KEY).selectExpr("*", "true AS is_new").unionByName(seen_again))
     return {
@@ -41,8 +52,16 @@ def discover(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> Streaming
     lists = responses.sightings(warehouse.stream("play_responses", pace.max_files)).selectExpr(
         "'play' AS store", "response_id AS fetch_id", "fetched_at", "app_ids"
     )
-    listings = pages.usable_listings(warehouse.stream("apple_pages", pace.max_files)).selectExpr(
-        "'apple' AS store", "page_id AS fetch_id", "fetched_at", "CAST(array_distinct(app_ids) AS ARRAY<STRING>) AS app_ids"
+    listings = (
+        pages.usable_listings(warehouse.stream("apple_pages", pace.max_files))
+        .selectExpr(
+            "'apple' AS store",
+            "page_id AS fetch_id",
+            "fetched_at",
+            "CAST(array_distinct(app_ids) AS ARRAY<STRING>) AS app_ids",
+        )
     )
     fetches = lists.unionByName(listings).dropDuplicates(["store", "fetch_id"])
-    return sink.start(fetches, warehouse, "discovery", lambda batch: _discovering(warehouse, batch), pace, [DISCOVERIES])
+    return sink.start(
+        fetches, warehouse, "discovery", lambda batch: _discovering(warehouse, batch), pace, [DISCOVERIES]
+    )

@@ -15,7 +15,8 @@ from shelfwatch.streaming import sink
 
 FETCH_HEALTH = "fetch_health"
 FETCH_HEALTH_SCHEMA = (
-    "feed STRING, hour_start TIMESTAMP_NTZ, fetches BIGINT, network_errors BIGINT, rate_limited BIGINT, http_errors BIGINT"
+    "feed STRING, hour_start TIMESTAMP_NTZ, fetches BIGINT, network_errors BIGINT, rate_limited BIGINT, "
+    "http_errors BIGINT"
 )
 THROTTLED_SLOTS = "rate_limit_slots"
 EPISODES = "rate_limit_episodes"
@@ -23,7 +24,11 @@ EPISODES_SCHEMA = "country STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_
 EPISODE_GAP_SECONDS = 15 * 60
 
 # How each feed shows that it was throttled.
-_THROTTLED = {"play_responses": IS_RATE_LIMITED, "apple_responses": "http_status = 429", "apple_pages": "http_status = 429"}
+_THROTTLED = {
+    "play_responses": IS_RATE_LIMITED,
+    "apple_responses": "http_status = 429",
+    "apple_pages": "http_status = 429",
+}
 _GAP = f"INTERVAL {EPISODE_GAP_SECONDS} SECONDS"
 
 
@@ -51,7 +56,11 @@ def watch_fetches(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> Stre
         rate_limited="count_if(failure = 'throttled')",
         http_errors="count_if(failure = 'http')",
     )
-    return sink.start(hours, warehouse, "fetch_health", lambda batch: {FETCH_HEALTH: upsert(batch, "feed", "hour_start")}, pace, [FETCH_HEALTH])
+
+    def changes(batch: DataFrame) -> catalogue.Changes:
+        return {FETCH_HEALTH: upsert(batch, "feed", "hour_start")}
+
+    return sink.start(hours, warehouse, "fetch_health", changes, pace, [FETCH_HEALTH])
 
 
 def _episodes(slots: DataFrame) -> DataFrame:
@@ -81,17 +90,37 @@ def _joining_episodes(warehouse: Warehouse, hits: DataFrame) -> catalogue.Change
         hits="count(*)",
     )
     reach = aggregate(hits, ["country"], earliest=f"min(fetched_at) - {_GAP}", latest=f"max(fetched_at) + {_GAP}")
-    reopened = warehouse.read(EPISODES, EPISODES_SCHEMA).join(reach, "country").where("ended_at >= earliest AND started_at <= latest")
+    reopened = (
+        warehouse.read(EPISODES, EPISODES_SCHEMA)
+        .join(reach, "country")
+        .where("ended_at >= earliest AND started_at <= latest")
+    )
     spans = aggregate(reopened, ["country"], earliest="min(started_at)", latest="max(ended_at)")
-    held = warehouse.read(THROTTLED_SLOTS, arrived.schema).join(spans, "country").where("first_hit BETWEEN earliest AND latest")
+    held = (
+        warehouse.read(THROTTLED_SLOTS, arrived.schema)
+        .join(spans, "country")
+        .where("first_hit BETWEEN earliest AND latest")
+    )
+    rebuilt = _episodes(held.select(*arrived.columns).unionByName(arrived))
     return {
         THROTTLED_SLOTS: append(arrived),
-        EPISODES: Change(_episodes(held.select(*arrived.columns).unionByName(arrived)), remove=reopened.select("country", "started_at")),
+        EPISODES: Change(rebuilt, remove=reopened.select("country", "started_at")),
     }
 
 
 def watch_rate_limits(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQuery:
-    """Keep each country's episodes of throttling, in which hits are at most 15 minutes apart; a late hit may join two."""
+    """Keep each country's episodes of throttled fetches at most 15 minutes apart; a late one may join two."""
     landed = warehouse.stream("play_responses", pace.max_files, parsed=False)
-    hits = landed.where(IS_RATE_LIMITED).select("response_id", "country", "app_id", "fetched_at").dropDuplicates(["response_id"])
-    return sink.start(hits, warehouse, "rate_limits", lambda batch: _joining_episodes(warehouse, batch), pace, [EPISODES, THROTTLED_SLOTS])
+    hits = (
+        landed.where(IS_RATE_LIMITED)
+        .select("response_id", "country", "app_id", "fetched_at")
+        .dropDuplicates(["response_id"])
+    )
+    return sink.start(
+        hits,
+        warehouse,
+        "rate_limits",
+        lambda batch: _joining_episodes(warehouse, batch),
+        pace,
+        [EPISODES, THROTTLED_SLOTS],
+    )

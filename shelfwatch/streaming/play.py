@@ -9,16 +9,20 @@ from shelfwatch.functions import times
 from shelfwatch.jobs import catalogue
 from shelfwatch.operators.play import envelopes, prices, responses, settlement
 from shelfwatch.operators.play.envelopes import FETCH_ORDER
-from shelfwatch.operators.relational import absent_from, earliest, latest
+from shelfwatch.operators.relational import absent_from, earliest
 from shelfwatch.session import checkpoint
 from shelfwatch.sources.warehouse import Change, Warehouse
 from shelfwatch.streaming import sink
 
 SETTLED = "play_settled"
-SETTLED_SCHEMA = "app_id STRING, state STRING, response_id BIGINT, fetched_at TIMESTAMP_NTZ, title STRING, genre_id STRING"
+SETTLED_SCHEMA = (
+    "app_id STRING, state STRING, response_id BIGINT, fetched_at TIMESTAMP_NTZ, title STRING, genre_id STRING"
+)
 FAILED_FETCHES = "play_failed_fetches"
 CURRENT_PRICES = "play_current_prices"
-CURRENT_PRICES_SCHEMA = "app_id STRING, country STRING, currency STRING, price DOUBLE, original_price DOUBLE, as_of TIMESTAMP_NTZ"
+CURRENT_PRICES_SCHEMA = (
+    "app_id STRING, country STRING, currency STRING, price DOUBLE, original_price DOUBLE, as_of TIMESTAMP_NTZ"
+)
 
 
 def _settling(warehouse: Warehouse, digests: DataFrame) -> catalogue.Changes:
@@ -61,15 +65,12 @@ def ingest(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQu
 
 
 def follow_prices(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQuery:
-    """Keep each app's current price per country. The state remembers withdrawn prices too, so none comes back late."""
-    key = ["app_id", "country"]
-    answers = responses.decode(warehouse.stream("play_responses", pace.max_files), *prices.OFFER_COLUMNS).where(responses.IS_ANSWER)
-    quotes = answers.selectExpr(
-        *key, *FETCH_ORDER, "currency", "price", "original_price", f"{prices.IS_QUOTE} AND currency IS NOT NULL AS listed"
-    )
+    """Keep each app's current price per country. The state holds withdrawals too, so no price comes back late."""
+    quotes = prices.latest_quotes(warehouse.stream("play_responses", pace.max_files))
 
     def changes(batch: DataFrame) -> catalogue.Changes:
-        rows = batch.where("listed").selectExpr(*key, "currency", "price", "original_price", "fetched_at AS as_of")
-        return {CURRENT_PRICES: Change(rows, remove=batch.select(*key))}
+        columns = (*prices.PRICE_KEY, "currency", "price", "original_price", "fetched_at AS as_of")
+        rows = batch.where("listed").selectExpr(*columns)
+        return {CURRENT_PRICES: Change(rows, remove=batch.select(*prices.PRICE_KEY))}
 
-    return sink.start(latest(quotes, key, FETCH_ORDER), warehouse, "play_prices", changes, pace, [CURRENT_PRICES])
+    return sink.start(quotes, warehouse, "play_prices", changes, pace, [CURRENT_PRICES])

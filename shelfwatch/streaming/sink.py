@@ -36,13 +36,15 @@ def start(
     """Commit ``changes_of`` the rows that each micro-batch adds or updates.
 
     The batch's number is part of its commit, so a batch that Spark repeats after a stop is not written again.
-    The ``compacted`` tables are rewritten once they have gathered many small folders.
+    The ``compacted`` tables are rewritten once they have gathered many small folders. Streams that run side by
+    side each need a ``Warehouse`` object of their own.
     """
-    mark = f"stream {warehouse.location} {name}"
+    mark = f"stream {name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # A repeated batch is computed all the same, since that is what rebuilds the stream's state.
         with staged(batch, warehouse.spark) as arrived:
+            warehouse.refresh()
             if batch_id > warehouse.marks.get(mark, -1):
                 warehouse.commit(changes_of(arrived), {mark: batch_id})
         for table in compacted:

@@ -7,8 +7,19 @@ from datetime import datetime
 from html.parser import HTMLParser
 from urllib.parse import parse_qsl, unquote_plus, urlsplit
 
-from tests.bruteforce import play
-from tests.bruteforce.common import WHITE_SPACE, decimal_integer, fetches, fields, grouped, ids, load_json, pick, seconds, typed
+from tests.bruteforce import catalogue, play
+from tests.bruteforce.common import (
+    WHITE_SPACE,
+    decimal_integer,
+    fetches,
+    fields,
+    grouped,
+    ids,
+    load_json,
+    pick,
+    seconds,
+    typed,
+)
 
 # Shape, stand-in for null, and the lookup keys of that shape with their column names.
 LOOKUP = [
@@ -32,7 +43,10 @@ LOOKUP = [
     for key, name in (entry.split("=") for entry in listed.split())
 ]
 BRANCH = {"identifier": str, "dataCategories": [{"identifier": str, "dataTypes": [str]}]}
-PRIVACY = {"data": [{"id": "quoted", "attributes": {"privacyDetails": {"privacyTypes": [BRANCH | {"purposes": [BRANCH]}]}}}]}
+PRIVACY = {
+    "data": [{"id": "quoted", "attributes": {"privacyDetails": {"privacyTypes": [BRANCH | {"purposes": [BRANCH]}]}}}],
+}
+APP_LINK = re.compile(r"https://apps\.example\.com/us/app/[^\t\n\f\r ]+/id([0-9]+)")
 GENRES = {*range(6000, 6025), *range(7001, 7020), *range(13001, 13031)} - {6019, 7010, 13016, 13022}
 
 
@@ -43,7 +57,10 @@ def texts(items):
 def lookup_entry(entry):
     if None in (entry.get("genreIds") or []):
         raise ValueError(entry)
-    record = {name: default if entry.get(key) is None else texts(entry[key]) if shape == [str] else entry[key] for key, name, shape, default in LOOKUP}
+    record = {
+        name: default if entry.get(key) is None else texts(entry[key]) if shape == [str] else entry[key]
+        for key, name, shape, default in LOOKUP
+    }
     icons = record["icon"], record.pop("medium"), record.pop("small")
     return record | {"icon": next(filter(None, icons), "")}
 
@@ -55,7 +72,10 @@ def level(items, *parts):
         "purposes": lambda item: level(item.get("purposes"), "data_categories"),
     }
     nodes = [item or {} for item in items or []]
-    return [{"identifier": node.get("identifier") or ""} | {part: readers[part](node) for part in parts} for node in nodes] or None
+    return (
+        [{"identifier": node.get("identifier") or ""} | {part: readers[part](node) for part in parts} for node in nodes]
+        or None
+    )
 
 
 def privacy_entry(entry):
@@ -100,9 +120,27 @@ def apple_privacy_extract(tables):
     return apple_lookup_extract(tables, "privacy")
 
 
+def apple_label_changes(tables):
+    def names(record):
+        return {label and label["identifier"] for label in record["privacy_nutrition_labels"] or []} - {None, ""}
+
+    fetched = {entry["app_id"]: entry for entry in apple_privacy_extract(tables)}
+    return [
+        pick(new, "app_id response_id") | dict(label=label, change="added" if label in names(new) else "removed")
+        for old in catalogue.documents(tables, "apple")
+        if (new := fetched.get(old["app_id"]))
+        for label in names(old) ^ names(new)
+    ]
+
+
 def batches(tables):
-    lookups, labels = ({row["batch_id"]: row for row in reversed(usable(tables, kind))} for kind in ("lookup", "privacy"))
-    return [(batch, lookups.get(batch), labels.get(batch)) for batch in {row["batch_id"] for row in tables["apple_responses"]}]
+    lookups, labels = (
+        {row["batch_id"]: row for row in reversed(usable(tables, kind))} for kind in ("lookup", "privacy")
+    )
+    return [
+        (batch, lookups.get(batch), labels.get(batch))
+        for batch in {row["batch_id"] for row in tables["apple_responses"]}
+    ]
 
 
 def apple_batch_reconcile(tables):
@@ -110,15 +148,33 @@ def apple_batch_reconcile(tables):
         counts = fields(None, "requested in_both lookup_only privacy_only in_neither unrequested")
         if lookup and privacy:
             asked, left, right = set(lookup["app_ids"]) - {None}, set(lookup["entries"]), set(privacy["entries"])
-            sets = asked, asked & left & right, (asked & left) - right, (asked & right) - left, asked - left - right, (left | right) - asked
+            sets = (
+                asked,
+                asked & left & right,
+                (asked & left) - right,
+                (asked & right) - left,
+                asked - left - right,
+                (left | right) - asked,
+            )
             counts = dict(zip(counts, map(len, sets)))
-        yield dict(batch_id=batch, lookup_id=lookup and lookup["response_id"], privacy_id=privacy and privacy["response_id"], **counts)
+        yield dict(
+            batch_id=batch,
+            lookup_id=lookup and lookup["response_id"],
+            privacy_id=privacy and privacy["response_id"],
+            **counts,
+        )
 
 
 def requests(tables):
     for batch, lookup, privacy in batches(tables):
         for app_id in set((lookup or privacy or {}).get("app_ids", [])) - {None}:
-            row = dict(batch_id=batch, app_id=app_id, state="awaiting_privacy" if lookup else "awaiting_lookup", completed_at=None, doc=None)
+            row = dict(
+                batch_id=batch,
+                app_id=app_id,
+                state="awaiting_privacy" if lookup else "awaiting_lookup",
+                completed_at=None,
+                doc=None,
+            )
             if lookup and privacy:
                 row |= dict(state="not_found", completed_at=max(lookup["fetched_at"], privacy["fetched_at"]))
                 if app_id in lookup["entries"] and app_id in privacy["entries"]:
@@ -132,7 +188,10 @@ def stream_apple_reconcile(tables):
 
 def settlements(tables):
     done = ids(tables, "apple_scraped", "apple_not_found")
-    complete = grouped((row for row in requests(tables) if row["completed_at"] and row["app_id"] not in done), lambda row: row["app_id"])
+    complete = grouped(
+        (row for row in requests(tables) if row["completed_at"] and row["app_id"] not in done),
+        lambda row: row["app_id"],
+    )
     return [min(rows, key=lambda row: (row["completed_at"], row["batch_id"])) for rows in complete.values()]
 
 
@@ -162,12 +221,14 @@ def listings(tables):
     """The delivered listings, earliest first."""
     for row in fetches(tables["apple_pages"]):
         if row["kind"] == "listing" and row["http_status"] == 200 and row["body"] is not None:
-            numbers = [value for name, value in parse_qsl(urlsplit(row["url"]).query, keep_blank_values=True) if name == "page"]
+            numbers = [
+                value for name, value in parse_qsl(urlsplit(row["url"]).query, keep_blank_values=True) if name == "page"
+            ]
             next_url, links = None, []
             for tag in Tags(row["body"], "a").found:
                 if next_url is None and tag.get("class") == "paginate-more" and tag.get("href"):
                     next_url = tag["href"]
-                elif found := re.fullmatch(r"https://apps\.example\.com/us/app/[^\t\n\f\r ]+/id([0-9]+)", tag.get("href", "")):
+                elif found := APP_LINK.fullmatch(tag.get("href", "")):
                     links.append(int(found[1]))
             yield row | dict(page_no=decimal_integer(numbers[0]) if numbers else None, next_url=next_url, links=links)
 
@@ -194,20 +255,29 @@ def listing_app_links(tables):
 
 def listing_next_page(tables):
     return [
-        pick(row, "page_id page_no next_url") | dict(next_page_no=None if None in (row["page_no"], row["next_url"]) else row["page_no"] + 1)
+        pick(row, "page_id page_no next_url")
+        | dict(next_page_no=None if None in (row["page_no"], row["next_url"]) else row["page_no"] + 1)
         for row in listings(tables)
     ]
 
 
 def config_of(body):
-    contents = [tag["content"] for tag in Tags(body, "meta").found if "content" in tag and tag.get("name") == "web-experience-app/config/environment"]
+    contents = [
+        tag["content"]
+        for tag in Tags(body, "meta").found
+        if "content" in tag and tag.get("name") == "web-experience-app/config/environment"
+    ]
     if not contents or re.search("%(?![0-9a-fA-F]{2})", contents[0]):
         return dict(outcome="bad_encoding" if contents else "no_tag", token=None)
     try:
         config = typed(load_json(unquote_plus(contents[0])), {"MEDIA_API": {"token": str}})
     except ValueError:
         config = None
-    return dict(outcome="ok", token=(config["MEDIA_API"] or {}).get("token") or "") if config else dict(outcome="bad_json", token=None)
+    return (
+        dict(outcome="ok", token=(config["MEDIA_API"] or {}).get("token") or "")
+        if config
+        else dict(outcome="bad_json", token=None)
+    )
 
 
 def page_config_extract(tables):
@@ -223,13 +293,22 @@ def spider_open_requests(tables):
 
 
 def spider_crawl_stats(tables):
-    counts = Counter(row["genre"] for row in fetches(tables["apple_pages"]) if row["kind"] == "listing" and row["genre"] is not None)
+    counts = Counter(
+        row["genre"] for row in fetches(tables["apple_pages"]) if row["kind"] == "listing" and row["genre"] is not None
+    )
     firsts = first_pages(tables).values()
     for genre, count in [*counts.items(), (None, counts.total())]:
         pages = [row for row in firsts if genre in (None, row["genre"])]
         links = [link for row in pages for link in row["links"]]
         last = sum(row["next_url"] is None for row in pages)
-        yield dict(genre=genre, fetches=count, pages_crawled=len(pages), last_pages=last, apps_found=len(links), distinct_apps=len(set(links)))
+        yield dict(
+            genre=genre,
+            fetches=count,
+            pages_crawled=len(pages),
+            last_pages=last,
+            apps_found=len(links),
+            distinct_apps=len(set(links)),
+        )
 
 
 def walk(pages, genre, letter, page_reached):
@@ -254,7 +333,8 @@ def stream_spider_progress(tables):
 
 
 def imported_ids(tables):
-    for run in grouped((row for row in tables["id_lists"] if row["store"] == "apple"), lambda row: row["run_id"]).values():
+    listed = [row for row in tables["id_lists"] if row["store"] == "apple"]
+    for run in grouped(listed, lambda row: row["run_id"]).values():
         for _, lines in sorted(grouped(run, lambda row: row["file_name"]).items()):
             numbers = [decimal_integer(row["line_text"].strip(WHITE_SPACE)) for row in lines]
             if None in numbers:
@@ -269,8 +349,15 @@ def apple_full_run(tables):
     origins = {link: "crawled" for position, start in starts.items() for link in walk(pages, *position, start)[1]}
     origins |= dict.fromkeys(imported_ids(tables), "imported") | dict.fromkeys(ids(tables, "apple_apps"), "stored")
     now = {row["app_id"]: row["state"] for row in settlements(tables)}
-    states = now | dict.fromkeys(ids(tables, "apple_not_found"), "not_found") | dict.fromkeys(ids(tables, "apple_scraped"), "scraped")
-    return [dict(app_id=app, origin=origin, state=states.get(app, "open"), settled_now=app in now) for app, origin in origins.items()]
+    states = (
+        now
+        | dict.fromkeys(ids(tables, "apple_not_found"), "not_found")
+        | dict.fromkeys(ids(tables, "apple_scraped"), "scraped")
+    )
+    return [
+        dict(app_id=app, origin=origin, state=states.get(app, "open"), settled_now=app in now)
+        for app, origin in origins.items()
+    ]
 
 
 def new_sightings(tables):
@@ -281,7 +368,8 @@ def new_sightings(tables):
 
 def apple_frontier_growth(tables):
     return [
-        pick(rows[0], "genre letter") | dict(app_id=app_id, first_seen=rows[0]["fetched_at"], page_count=len(set(map(page_of, rows))))
+        pick(rows[0], "genre letter")
+        | dict(app_id=app_id, first_seen=rows[0]["fetched_at"], page_count=len(set(map(page_of, rows))))
         for app_id, rows in new_sightings(tables).items()
     ]
 
@@ -299,7 +387,11 @@ def stream_fetch_health(tables):
         hours = grouped(fetches(tables[feed]), lambda row: row["fetched_at"].replace(minute=0, second=0, microsecond=0))
         for hour, rows in hours.items():
             delivered = [row for row in rows if row["body"] is not None]
-            served = [row for row in delivered if not (play.is_throttled(row) if feed == "play_responses" else row["http_status"] == 429)]
+            served = [
+                row
+                for row in delivered
+                if not (play.is_throttled(row) if feed == "play_responses" else row["http_status"] == 429)
+            ]
             yield dict(
                 feed=feed,
                 hour_start=hour,

@@ -46,7 +46,9 @@ def documents(tables, store):
 
 
 def exported(doc, store):
-    return {name: doc[name] for name in SHAPES[store]} | {"scraped_when": doc["captured"] or from_seconds(doc["scraped_when"])}
+    return {name: doc[name] for name in SHAPES[store]} | {
+        "scraped_when": doc["captured"] or from_seconds(doc["scraped_when"]),
+    }
 
 
 def member_ids(doc):
@@ -62,11 +64,14 @@ def apple_export_apps(tables):
 
 
 def constraint_audit(tables):
-    for name in "play_apps play_scraped play_not_found play_prices apple_apps apple_scraped apple_not_found spider_progress".split():
+    per_store = [f"{store}_{kind}" for store in ("play", "apple") for kind in ("apps", "scraped", "not_found")]
+    for name in [*per_store, "play_prices", "spider_progress"]:
         rows, (store, kind) = tables[name], name.split("_", 1)
         key = {"prices": "app_id country", "progress": "genre letter"}.get(kind, "app_id")
         counts = {
-            "not_null": sum(any(row[column] is None for column in row.keys() - {"original_price", "page_reached"}) for row in rows),
+            "not_null": sum(
+                any(row[column] is None for column in row.keys() - {"original_price", "page_reached"}) for row in rows
+            ),
             "unique_key": len(rows) - len({tuple(pick(row, key).values()) for row in rows}),
         }
         if kind in ("scraped", "not_found", "prices"):
@@ -80,18 +85,27 @@ def constraint_audit(tables):
         if kind == "prices":
             counts["lower_country"] = sum(row["country"] != row["country"].lower() for row in rows)
             counts["price_not_negative"] = sum((row["price"] or 0) < 0 for row in rows)
-        yield from (dict(table_name=name, rule_name=rule, checked=len(rows), violations=count) for rule, count in counts.items())
+        yield from (
+            dict(table_name=name, rule_name=rule, checked=len(rows), violations=count) for rule, count in counts.items()
+        )
 
 
 def play_permission_itemsets(tables):
-    baskets = [{pair and pair["permission"] for pair in doc["permissions"] or []} - {None} for doc in documents(tables, "play")]
+    baskets = [
+        {pair and pair["permission"] for pair in doc["permissions"] or []} - {None} for doc in documents(tables, "play")
+    ]
     pending = [([], baskets)]
     for chosen, holders in pending:
         for extra in sorted(item for item in set().union(*holders) if not chosen or item > chosen[-1]):
             larger = [basket for basket in holders if extra in basket]
             if len(larger) * 20 >= len(baskets):
                 pending.append((chosen + [extra], larger))
-                yield dict(permissions=chosen + [extra], set_size=len(chosen) + 1, apps=len(larger), support=len(larger) / len(baskets))
+                yield dict(
+                    permissions=chosen + [extra],
+                    set_size=len(chosen) + 1,
+                    apps=len(larger),
+                    support=len(larger) / len(baskets),
+                )
 
 
 def links(tables):
@@ -148,18 +162,27 @@ def similar_pagerank(tables):
             inflow.update({target: ranks[source] / len(listed) for target in listed})
         ranks = {node: 0.15 / len(targets) + 0.85 * (inflow[node] + stranded / len(targets)) for node in targets}
     incoming = Counter(target for listed in targets.values() for target in listed)
-    return [dict(app_id=node, prominence=ranks[node], in_links=incoming[node], out_links=len(targets[node])) for node in targets]
+    return [
+        dict(app_id=node, prominence=ranks[node], in_links=incoming[node], out_links=len(targets[node]))
+        for node in targets
+    ]
 
 
 def developer_networks(tables):
     docs = [doc for doc in documents(tables, "play") if doc["developer_id"] is not None]
     apps, contacts = Counter(doc["developer_id"] for doc in docs), defaultdict(set)
     for doc in docs:
-        spelled = {field: (doc[field] or "").strip(WHITE_SPACE).lower() for field in ("developer_email", "developer_website")}
+        spelled = {
+            field: (doc[field] or "").strip(WHITE_SPACE).lower() for field in ("developer_email", "developer_website")
+        }
         contacts[doc["developer_id"]] |= {contact for contact in spelled.items() if contact[1]}
     for members in components(contacts):
         developers = [member for member in members if isinstance(member, str)]
-        network = dict(network_id=min(developers), network_developers=len(developers), network_apps=sum(apps[one] for one in developers))
+        network = dict(
+            network_id=min(developers),
+            network_developers=len(developers),
+            network_apps=sum(apps[one] for one in developers),
+        )
         yield from (dict(developer_id=developer, **network) for developer in developers)
 
 
@@ -168,7 +191,11 @@ def collected_categories(doc):
 
 
 def install_demand_regression(tables):
-    docs = [doc for doc in documents(tables, "play") if doc["data_safety"] and doc["min_installs"] is not None and doc["min_installs"] >= 0]
+    docs = [
+        doc
+        for doc in documents(tables, "play")
+        if doc["data_safety"] and doc["min_installs"] is not None and doc["min_installs"] >= 0
+    ]
     design = np.array(
         [
             [
@@ -188,4 +215,7 @@ def install_demand_regression(tables):
         coefficients = solution.tolist()
         errors = np.sqrt(residual[0] / (len(docs) - 5) * np.diag(np.linalg.inv(design.T @ design))).tolist()
     terms = "intercept paid ad_supported in_app_purchases categories_collected".split()
-    return [dict(term=term, coefficient=value, std_error=error, apps=len(docs)) for term, value, error in zip(terms, coefficients, errors)]
+    return [
+        dict(term=term, coefficient=value, std_error=error, apps=len(docs))
+        for term, value, error in zip(terms, coefficients, errors)
+    ]

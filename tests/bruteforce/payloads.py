@@ -69,7 +69,10 @@ def convert(value, kind):
         return None, "missing" if kind.endswith("!") else None
     if kind == "texts":
         present = [item for item in value if item is not None]
-        return [text(item) for item in present], None if all(isinstance(item, str) for item in present) else "wrong_type"
+        return (
+            [text(item) for item in present],
+            None if all(isinstance(item, str) for item in present) else "wrong_type",
+        )
     if kind.startswith("text"):
         return text(value), None if isinstance(value, str) else "wrong_type"
     if not is_number(value):
@@ -182,14 +185,14 @@ def details(payload):
 
 
 def similar(payload):
-    """The members, or the outcome that a faulty list leads to."""
     listed = get(payload, "1.1.1.21.0")
     if not isinstance(listed, list | None):
-        return "fatal"
-    members = [read_record(member, MEMBER) for member in listed or []]
-    if any(faults for _, faults in members):
-        return "quarantine"
-    return [member | {"price": units(member["price"])} for member, _ in members]
+        return None, [("1.1.1.21.0", "not_a_list")]
+    read = [read_record(member, MEMBER) for member in listed or []]
+    faults = [
+        (f"1.1.1.21.0.{place}.{path}", problem) for place, (_, found) in enumerate(read) for path, problem in found
+    ]
+    return [member | {"price": units(member["price"])} for member, _ in read], faults
 
 
 def expect(value, kind, length=None):
@@ -216,25 +219,24 @@ def category(item):
 
 
 def safety(payload):
-    """The section, None without one, "fatal" for a fault."""
     section, practices = get(payload, "1.2.137.4"), find(payload, "1.2.137.9")
     if section is None:
-        return None
-    if (
-        str(get(section, "0.1")).strip(WHITE_SPACE) not in ("Data shared", "No data shared with third parties")
-        or get(section, "1.1") not in ("Data collected", "No data collected")
-        or practices is not ABSENT
-        and get(practices, "1") != "Security practices"
-    ):
-        return "fatal"
-    result = {}
-    for name, listed in (("collection", find(section, "1.0")), ("sharing", find(section, "0.0"))):
+        return None, []
+    titled = {
+        "4.0.1": str(get(section, "0.1")).strip(WHITE_SPACE) in ("Data shared", "No data shared with third parties"),
+        "4.1.1": get(section, "1.1") in ("Data collected", "No data collected"),
+        "9": practices is ABSENT or get(practices, "1") == "Security practices",
+    }
+    faults = [(f"1.2.137.{path}", "unknown_title") for path, fits in titled.items() if not fits]
+    texts = [spelled(item) for item in get(practices, "2.#.1") or []]
+    result = {"security_practices": [] if practices is ABSENT else texts or None}
+    for name, path in (("collection", "1.2.137.4.1.0"), ("sharing", "1.2.137.4.0.0")):
+        listed = find(payload, path)
         try:
             result[name] = None if listed is ABSENT else [category(item) for item in expect(listed, list | None) or []]
         except ValueError:
-            return "fatal"
-    texts = [spelled(item) for item in get(practices, "2.#.1") or []]
-    return result | {"security_practices": [] if practices is ABSENT else texts or None}
+            faults.append((path, "bad_shape"))
+    return result, faults
 
 
 def spelled(value):
@@ -256,21 +258,22 @@ def envelopes(body):
     return found
 
 
-def problem_of(number, payload):
-    if number not in (0, 1, 2):
-        return "fatal"
-    if not payload:
-        return "not_found"
-    if number == 0:
-        return "quarantine" if details(load_json(payload))[1] else None
-    read = (similar, safety)[number - 1](load_json(payload))
-    return read if isinstance(read, str) else None
-
-
-def outcome(kind, body):
+def verdict(kind, body):
+    """A response's outcome, and for a faulty one the stage that failed and its errors."""
     if body is None or body.startswith("<!DOCTYPE html"):
-        return "retry"
-    found = envelopes(body) or []
+        return "retry", None, []
+    found = envelopes(body)
+    if found is None:
+        return "fatal", "envelope", ["malformed body"]
+    for _, payload, number in found:
+        if number not in (0, 1, 2):
+            return "fatal", "envelope", [f"unknown request number {number}"]
+        if not payload:
+            return "not_found", None, []
+        reader = (details, similar, safety)[number]
+        if errors := [": ".join(fault) for fault in reader(load_json(payload))[1]]:
+            return "fatal" if reader is safety or "not_a_list" in errors[0] else "quarantine", reader.__name__, errors
     needed = {0, 1} if kind == "app" else {0}
-    problems = [problem for _, payload, number in found if (problem := problem_of(number, payload))]
-    return problems[0] if problems else "ok" if needed <= {number for *_, number in found} else "fatal"
+    return (
+        ("ok", None, []) if needed <= {number for *_, number in found} else ("fatal", "envelope", ["missing section"])
+    )

@@ -1,5 +1,6 @@
 """The queries over Play responses."""
 
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -17,9 +18,11 @@ def responses(tables):
         for row in fetches(tables["play_responses"]):
             last = {number: payload for _, payload, number in payloads.envelopes(row["body"]) or []}
             row = row | {"payloads": {number: load_json(payload) for number, payload in last.items() if payload}}
-            row["outcome"] = payloads.outcome(row["kind"], row["body"])
+            row["outcome"], row["stage"], row["errors"] = payloads.verdict(row["kind"], row["body"])
             if row["outcome"] == "ok":
-                row |= payloads.details(row["payloads"][0])[0] | {"similar": payloads.similar(row["payloads"].get(1))}
+                row |= payloads.details(row["payloads"][0])[0] | {
+                    "similar": payloads.similar(row["payloads"].get(1))[0],
+                }
             tables["decoded"].append(row)
     return tables["decoded"]
 
@@ -28,6 +31,11 @@ def with_payload(tables, number):
     return [(row, row["payloads"][number]) for row in responses(tables) if number in row["payloads"]]
 
 
+def faultless(tables, number, reader):
+    read = ((row, *reader(payload)) for row, payload in with_payload(tables, number))
+    return [(row, record) for row, record, faults in read if not faults]
+
+
 def by_app(tables, *outcomes):
     rows = (row for row in responses(tables) if row["kind"] == "app" and row["outcome"] in outcomes)
     return grouped(rows, lambda row: row["app_id"])
@@ -64,9 +72,26 @@ def play_response_outcomes(tables):
     return [pick(row, "response_id app_id kind outcome") for row in responses(tables)]
 
 
+def play_fault_trends(tables):
+    spoiled = {
+        (
+            row["fetched_at"].date(),
+            row["stage"],
+            re.sub(r"^1\.1\.1\.21\.0\.\d+", "1.1.1.21.0.#", error),
+            row["response_id"],
+            row["app_id"],
+        )
+        for row in responses(tables)
+        for error in row["errors"]
+    }
+    return [
+        dict(fetch_day=day, stage=stage, error=error, responses=len(rows), apps=len({row[-1] for row in rows}))
+        for (day, stage, error), rows in grouped(spoiled, lambda row: row[:3]).items()
+    ]
+
+
 def play_details_extract(tables):
-    read = ((row, *payloads.details(payload)) for row, payload in with_payload(tables, 0))
-    return [pick(row, "response_id app_id country") | record for row, record, faults in read if not faults]
+    return [pick(row, "response_id app_id country") | record for row, record in faultless(tables, 0, payloads.details)]
 
 
 def play_details_quarantine(tables):
@@ -80,8 +105,7 @@ def play_details_quarantine(tables):
 def play_similar_extract(tables):
     return [
         member | pick(row, "response_id app_id") | dict(member_no=place, similar_app_id=member["app_id"])
-        for row, payload in with_payload(tables, 1)
-        if isinstance(listed := payloads.similar(payload), list)
+        for row, listed in faultless(tables, 1, payloads.similar)
         for place, member in enumerate(listed)
     ]
 
@@ -90,14 +114,14 @@ def play_data_safety_extract(tables):
     empty = dict(sharing=None, collection=None, security_practices=None)
     return [
         pick(row, "response_id app_id") | dict(has_section=section is not None) | (section or empty)
-        for row, payload in with_payload(tables, 2)
-        if (section := payloads.safety(payload)) != "fatal"
+        for row, section in faultless(tables, 2, payloads.safety)
     ]
 
 
 def play_permissions_extract(tables):
     return [
-        pick(row, "response_id app_id") | dict(permission_no=place, permission_group=pair["group"], permission=pair["permission"])
+        pick(row, "response_id app_id")
+        | dict(permission_no=place, permission_group=pair["group"], permission=pair["permission"])
         for row, payload in with_payload(tables, 0)
         for place, pair in enumerate(payloads.permissions(payload) or [])
     ]
@@ -138,15 +162,19 @@ def play_typed_path_read(tables):
 
 def document(row):
     record = payloads.details(row["payloads"][0])[0]
-    spelled = {name: f"{value.isoformat()}Z" if isinstance(value, datetime) else value for name, value in record.items()}
-    safety = payloads.safety(row["payloads"].get(2))
+    spelled = {
+        name: f"{value.isoformat()}Z" if isinstance(value, datetime) else value for name, value in record.items()
+    }
+    safety = payloads.safety(row["payloads"].get(2))[0]
     return spelled | pick(row, "app_id country similar") | dict(language=row["lang"], size="", data_safety=safety)
 
 
 def play_document_assemble(tables):
     for first, *_ in by_app(tables, "ok").values():
         doc = document(first)
-        yield pick(first, "app_id response_id") | dict(doc=doc, null_fields=sorted(key for key in doc if doc[key] is None))
+        yield pick(first, "app_id response_id") | dict(
+            doc=doc, null_fields=sorted(key for key in doc if doc[key] is None)
+        )
 
 
 def payload_layout_drift(tables):
@@ -156,7 +184,9 @@ def payload_layout_drift(tables):
         day, record = row["fetched_at"].date(), get(payload, "1.2")
         days[day] += 1
         slots = enumerate(record) if isinstance(record, list) else record.items() if isinstance(record, dict) else []
-        counts.update((day, str(slot), names.get(type(get(value, "0")), "null")) for slot, value in slots if value is not None)
+        counts.update(
+            (day, str(slot), names.get(type(get(value, "0")), "null")) for slot, value in slots if value is not None
+        )
     return [
         dict(fetch_day=day, slot=slot, head_type=head, responses=count, share=count / days[day])
         for (day, slot, head), count in counts.items()
@@ -182,7 +212,8 @@ def state_of(row):
 
 def play_scrape_ingest(tables):
     settled = settlements(tables)
-    for app_id in {row["app_id"] for row in responses(tables) if row["kind"] == "app"} - ids(tables, "play_scraped", "play_not_found"):
+    requested = {row["app_id"] for row in responses(tables) if row["kind"] == "app"}
+    for app_id in requested - ids(tables, "play_scraped", "play_not_found"):
         home, offers = settled.get(app_id, (None, None))
         scraped = state_of(home) == "scraped" or None
         yield dict(
@@ -203,14 +234,18 @@ def listed_ids(tables):
 
 def play_full_run(tables):
     origins = dict.fromkeys(listed_ids(tables), "imported") | dict.fromkeys(ids(tables, "play_apps"), "stored")
-    before = dict.fromkeys(ids(tables, "play_not_found"), "not_found") | dict.fromkeys(ids(tables, "play_scraped"), "scraped")
+    before = dict.fromkeys(ids(tables, "play_not_found"), "not_found") | dict.fromkeys(
+        ids(tables, "play_scraped"), "scraped"
+    )
     settled, pending = settlements(tables), list(origins)
     for app_id in pending:
         home = None if app_id in before else settled.get(app_id, [None])[0]
         for member in members(home or {}) - origins.keys():
             origins[member] = "discovered"
             pending.append(member)
-        yield dict(app_id=app_id, origin=origins[app_id], state=before.get(app_id, state_of(home)), settled_now=bool(home))
+        yield dict(
+            app_id=app_id, origin=origins[app_id], state=before.get(app_id, state_of(home)), settled_now=bool(home)
+        )
 
 
 def play_crawl_rounds(tables):
@@ -238,7 +273,12 @@ def new_sightings(tables):
 
 def play_frontier_growth(tables):
     return [
-        dict(app_id=app_id, first_seen=rows[0]["fetched_at"], found_via=rows[0]["app_id"], referrers=len({row["app_id"] for row in rows}))
+        dict(
+            app_id=app_id,
+            first_seen=rows[0]["fetched_at"],
+            found_via=rows[0]["app_id"],
+            referrers=len({row["app_id"] for row in rows}),
+        )
         for app_id, rows in new_sightings(tables).items()
     ]
 
@@ -302,7 +342,11 @@ def play_price_requests(tables):
     for key in ((home["app_id"], country) for home in paid_homes(tables) for country in EXTRA_COUNTRIES):
         state = "failed" if attempts[key] else "unsent"
         if key in answers:
-            state = "not_found" if answers[key]["outcome"] != "ok" else "available" if answers[key]["available"] else "unavailable"
+            state = (
+                "not_found"
+                if answers[key]["outcome"] != "ok"
+                else "available" if answers[key]["available"] else "unavailable"
+            )
         yield dict(app_id=key[0], country=key[1], attempts=attempts[key], state=state)
 
 
@@ -311,7 +355,10 @@ def play_price_matrix(tables):
     return [
         pick(row, "app_id currency price original_price response_id") | dict(country=country)
         for home in paid_homes(tables)
-        for country, row in [("us", home), *((country, answers.get((home["app_id"], country))) for country in EXTRA_COUNTRIES)]
+        for country, row in [
+            ("us", home),
+            *((country, answers.get((home["app_id"], country))) for country in EXTRA_COUNTRIES),
+        ]
         if is_offered(row) and row["currency"] is not None
     ]
 
@@ -321,13 +368,18 @@ def is_quote(row):
 
 
 def play_currency_violations(tables):
-    return [pick(row, "response_id app_id kind country price") for row in responses(tables) if is_quote(row) and row["currency"] is None]
+    return [
+        pick(row, "response_id app_id kind country price")
+        for row in responses(tables)
+        if is_quote(row) and row["currency"] is None
+    ]
 
 
 def stream_play_ingest(tables):
     done = ids(tables, "play_scraped", "play_not_found")
     return [
-        pick(row, "app_id response_id fetched_at") | dict(state=state_of(row), title=row.get("title"), genre_id=row.get("genre_id"))
+        pick(row, "app_id response_id fetched_at")
+        | dict(state=state_of(row), title=row.get("title"), genre_id=row.get("genre_id"))
         for app_id, (row, *_) in by_app(tables, "ok", "not_found").items()
         if app_id not in done
     ]
@@ -342,6 +394,31 @@ def stream_latest_prices(tables):
     ]
 
 
+def play_price_changes(tables):
+    last = {(row["app_id"], row["country"]): row for row in responses(tables) if row["outcome"] in ("ok", "not_found")}
+    for old in tables["play_prices"]:
+        new = last.get((old["app_id"], old["country"]))
+        if new is None or seconds(new["fetched_at"]) <= old["scraped_when"]:
+            continue
+        currency, price = (
+            (new["currency"], new["price"]) if is_quote(new) and new["currency"] is not None else (None, None)
+        )
+        if currency != old["currency"]:
+            change = "withdrawn" if currency is None else "new_currency"
+        elif price != old["price"]:
+            change = "raised" if price > old["price"] else "lowered"
+        else:
+            continue
+        yield pick(old, "app_id country") | dict(
+            change=change,
+            old_currency=old["currency"],
+            old_price=old["price"],
+            new_currency=currency,
+            new_price=price,
+            as_of=new["fetched_at"],
+        )
+
+
 def stream_rate_limit_episodes(tables):
     for country, hits in grouped(filter(is_throttled, responses(tables)), lambda row: row["country"]).items():
         episodes = [[hits[0]]]
@@ -350,4 +427,10 @@ def stream_rate_limit_episodes(tables):
             episodes[-1].append(hit)
         for rows in episodes:
             apps = len({row["app_id"] for row in rows})
-            yield dict(country=country, started_at=rows[0]["fetched_at"], ended_at=rows[-1]["fetched_at"], hits=len(rows), apps=apps)
+            yield dict(
+                country=country,
+                started_at=rows[0]["fetched_at"],
+                ended_at=rows[-1]["fetched_at"],
+                hits=len(rows),
+                apps=apps,
+            )

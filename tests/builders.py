@@ -29,7 +29,9 @@ def minutes(count):
 
 def land(location, table, rows):
     """Add one Parquet file with ``rows``, tuples or dicts, to a table's folder."""
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schemas.SCHEMAS[table].split(", "))])
+    schema = pa.schema(
+        [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schemas.SCHEMAS[table].split(", "))]
+    )
     folder = location / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
@@ -72,7 +74,9 @@ def details(paths=None, **values):
 
 def member(app_id, **values):
     paths = {name: path for name, _, path in MEMBER}
-    return nested({paths[name]: value for name, value in (dict(app_id=app_id, title="Other", developer="Maker") | values).items()})
+    return nested(
+        {paths[name]: value for name, value in (dict(app_id=app_id, title="Other", developer="Maker") | values).items()}
+    )
 
 
 def similar(*members):
@@ -113,7 +117,9 @@ def play_response(response_id, app_id, text, minute=0, country="us"):
 
 
 def lookup(*entries):
-    return json.dumps({"results": [{"trackId": one, "trackName": f"App {one}"} if isinstance(one, int) else one for one in entries]})
+    return json.dumps(
+        {"results": [{"trackId": one, "trackName": f"App {one}"} if isinstance(one, int) else one for one in entries]}
+    )
 
 
 def labelled(app_id, *labels):

@@ -8,13 +8,14 @@ from shelfwatch.sources.warehouse import Warehouse
 from tests import builders, odd_rows
 
 ODD_ROWS = "odd_rows"
+NO_ROWS = "no_rows"
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help=f"check whole queries on this folder of TEST_DATA_DIR, or on {ODD_ROWS}[:SEED]; may be repeated",
+        help=f"check whole queries on this folder of TEST_DATA_DIR, on {ODD_ROWS}[:SEED] or on {NO_ROWS}; repeatable",
     )
 
 
@@ -40,12 +41,28 @@ def data_dir():
 def location(request, data_dir, tmp_path_factory):
     """A folder with all twelve tables."""
     name, _, seed = request.param.partition(":")
-    if name != ODD_ROWS:
+    if name not in (ODD_ROWS, NO_ROWS):
         return str(data_dir / name)
-    return builders.write_tables(tmp_path_factory.mktemp(ODD_ROWS), **odd_rows.tables(int(seed or 7)))
+    rows = odd_rows.tables(int(seed or 7)) if name == ODD_ROWS else {}
+    return builders.write_tables(tmp_path_factory.mktemp(name), **rows)
 
 
 @pytest.fixture
 def warehouse_of(spark, tmp_path):
     """Makes a warehouse from lists of rows; tables that are not named are empty."""
     return lambda **tables: Warehouse(spark, builders.write_tables(tmp_path / "tables", **tables))
+
+
+@pytest.fixture
+def configured(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def apply(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in before.items():
+        spark.conf.set(name, value)

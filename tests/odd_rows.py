@@ -15,7 +15,24 @@ from tests.bruteforce.play import EXTRA_COUNTRIES
 
 PLAY_IDS = [f"com.example.app{number}" for number in range(150)] + ["Com.Example.App1", "bad id", "one", "é.é", "a.b\n"]
 APPLE_IDS = [0, -5, 2**63 - 1, *range(100, 220)]
-SIMPLE_VALUES = [None, None, "", "text", "7", 7, 0, -1, 2.5, True, False, [], [None], ["a", 1], {}, {"0": "a", "1": "b"}]
+SIMPLE_VALUES = [
+    None,
+    None,
+    "",
+    "text",
+    "7",
+    7,
+    0,
+    -1,
+    2.5,
+    True,
+    False,
+    [],
+    [None],
+    ["a", 1],
+    {},
+    {"0": "a", "1": "b"},
+]
 ODD_VALUES = SIMPLE_VALUES + ["a\0b", "NaN", "2024-02-30T00:00:00Z", 5.0, 1e30, 2**31, 2**63, 253_402_300_800, 2.0**63]
 CATEGORIES = ["Location", "Photos", "Personal details", "Audio"]
 PURPOSES = ["Core features", "Promotions", "Abuse checks, safety, and audits", "", " padded"]
@@ -82,7 +99,9 @@ def full_details(rng, paid):
 
 def full_safety(rng):
     listed = [build.category("Location", ("Rough", True, "Promotions"), (None, None, None)), build.category("Photos")]
-    practices = rng.choice([{}, {"9": [None, "Security practices"]}, {"9": [0, "Security practices", [[0, "Encrypted"], [0, None], [0]]]}])
+    practices = rng.choice(
+        [{}, {"9": [None, "Security practices"]}, {"9": [0, "Security practices", [[0, "Encrypted"], [0, None], [0]]]}]
+    )
     return build.safety(rng.choice([None, [], listed]), listed, practices)
 
 
@@ -90,20 +109,49 @@ def corner_case_bodies():
     good, listed = build.envelope(0, build.details()), build.envelope(1, build.similar())
     faulty = build.envelope(0, build.details(title=5))
     whole = build.body(good, listed)
-    yield from (None, "", build.THROTTLED, build.THROTTLED.lower(), whole[1:], whole[:-9], whole + "x", whole + ",[]", whole + " \n")
-    yield from (")]}'\n\n" + text for text in ("", "null", "{}", "[]", "[null]", "[1]", '[""]', "[{}]", "[['a']]", "[[NaN]]"))
-    for index, values in {0: [None, 5, "er"], 1: [None, 5], 2: [5, [], " ", "[1] x", "1,2", "[", "null", '{"1":1,"1":2}'], 6: [None, 2, "x", "+2", "7", "-1", "2.0"]}.items():
+    yield from (
+        None,
+        "",
+        build.THROTTLED,
+        build.THROTTLED.lower(),
+        whole[1:],
+        whole[:-9],
+        whole + "x",
+        whole + ",[]",
+        whole + " \n",
+    )
+    yield from (
+        ")]}'\n\n" + text for text in ("", "null", "{}", "[]", "[null]", "[1]", '[""]', "[{}]", "[['a']]", "[[NaN]]")
+    )
+    odd_elements = {
+        0: [None, 5, "er"],
+        1: [None, 5],
+        2: [5, [], " ", "[1] x", "1,2", "[", "null", '{"1":1,"1":2}'],
+        6: [None, 2, "x", "+2", "7", "-1", "2.0"],
+    }
+    for index, values in odd_elements.items():
         for value in values:
             odd = build.envelope(2, build.safety())
             yield build.body(good, None, listed, [*odd[:index], value, *odd[index + 1 :]])
     empty, not_a_list = build.envelope(1, ""), build.envelope(1, build.nested({"1.1.1.21.0": "x"}))
-    for items in ([good], [listed], [listed, good], [good, listed[:6]], [faulty, empty], [empty, faulty], [faulty, good, listed]):
-        yield build.body(*items)
-    yield from (build.body(*items) for items in ([good, faulty, listed], [good, not_a_list, empty], [good, build.envelope(0, None)]))
+    orders = [[good], [listed], [listed, good], [good, listed[:6]], [faulty, empty], [empty, faulty]]
+    orders += [
+        [faulty, good, listed],
+        [good, faulty, listed],
+        [good, not_a_list, empty],
+        [good, build.envelope(0, None)],
+    ]
+    yield from (build.body(*items) for items in orders)
     yield from (build.app_answer(link=link) for link in [*LINKS, None, 5])
-    yield from (build.app_answer(ratings=value, updated=value) for value in ODD_VALUES + [2**63 - 1, -(2**63), -62_135_596_800])
-    yield from (build.answer(build.details({"74.2": tree, "21": tree})) for tree in ("x", [5], [[None]], [[[1]]], [[[0, 5]]], [None], []))
-    for paths in ({"4": None, "9": 5}, {"9": None}, {"4.0.1": " Data shared\n"}, {"4.1.1": "Data collected "}, {"4.0": {"1": "Data shared"}}):
+    yield from (
+        build.app_answer(ratings=value, updated=value) for value in ODD_VALUES + [2**63 - 1, -(2**63), -62_135_596_800]
+    )
+    yield from (
+        build.answer(build.details({"74.2": tree, "21": tree}))
+        for tree in ("x", [5], [[None]], [[[1]]], [[[0, 5]]], [None], [])
+    )
+    odd_titles = [{"4.0.1": "\u2003Data shared\n"}, {"4.1.1": "Data collected "}, {"4.0": {"1": "Data shared"}}]
+    for paths in ({"4": None, "9": 5}, {"9": None}, *odd_titles):
         yield build.answer(build.details(), build.similar(), build.safety(paths=paths))
 
 
@@ -112,11 +160,19 @@ def play_responses(rng):
     for number, app_id in enumerate(PLAY_IDS[40:]):
         paid = number % 5 == 0
         for country in ["us"] * rng.randint(1, 4) + (EXTRA_COUNTRIES * 2 + ["ca", "GB"]) * paid:
-            members = [build.member(one, score=4, price=990_000, currency="USD") for one in rng.choices(PLAY_IDS, k=rng.randint(0, 3))]
+            members = [
+                build.member(one, score=4, price=990_000, currency="USD")
+                for one in rng.choices(PLAY_IDS, k=rng.randint(0, 3))
+            ]
             parts = [sometimes(0.4 if country == "us" else 0.05, full_details(rng, paid), rng)]
             if country == "us":
-                parts += [sometimes(0.2, build.similar(*members), rng), sometimes(0.3, full_safety(rng), rng, SIMPLE_VALUES)]
-            requests.append((app_id, country, rng.choice([build.answer(*parts)] * 20 + [build.answer(""), build.THROTTLED, None])))
+                parts += [
+                    sometimes(0.2, build.similar(*members), rng),
+                    sometimes(0.3, full_safety(rng), rng, SIMPLE_VALUES),
+                ]
+            requests.append(
+                (app_id, country, rng.choice([build.answer(*parts)] * 20 + [build.answer(""), build.THROTTLED, None]))
+            )
     requests += [("org.corner.throttled", "us", build.THROTTLED)] * 11 + [("org.corner.offline", "us", None)] * 10
     return [
         build.play_response(number, app_id, text, rng.randrange(-40, 100) * 7.5 + rng.choice([0, 0, 0.01]), country)
@@ -146,28 +202,57 @@ def lookup_entry(app_id, rng):
 
 def apple_responses(rng):
     kinds = [{"identifier": "LOCATION", "dataTypes": ["Rough", None]}, {"dataTypes": []}]
-    label = {"identifier": "DATA_LINKED_TO_YOU", "dataCategories": [], "purposes": [{"identifier": "ADS", "dataCategories": kinds}]}
-    texts = ["", "null", "[]", "{}", "{} x", '{"results":null,"data":null}', '{"results":[null],"data":[null]}', '{"results":{},"data":""}']
-    requests = [(900 + number, kind, [1, None], 200, text) for number, text in enumerate([*texts, None]) for kind in ("lookup", "privacy")]
+    label = {
+        "identifier": "DATA_LINKED_TO_YOU",
+        "dataCategories": [],
+        "purposes": [{"identifier": "ADS", "dataCategories": kinds}],
+    }
+    texts = [
+        "",
+        "null",
+        "[]",
+        "{}",
+        "{} x",
+        '{"results":null,"data":null}',
+        '{"results":[null],"data":[null]}',
+        '{"results":{},"data":""}',
+    ]
+    requests = [
+        (900 + number, kind, [1, None], 200, text)
+        for number, text in enumerate([*texts, None])
+        for kind in ("lookup", "privacy")
+    ]
     for batch in range(60):
         asked = rng.choices(APPLE_IDS, k=4)
         for kind in ["lookup"] * rng.randint(0, 3) + ["privacy"] * rng.randint(0, 3):
             returned = rng.choices(asked, k=6) + [rng.choice(APPLE_IDS)]
-            entries = [lookup_entry(one, rng) if kind == "lookup" else build.labelled(one, *[label] * rng.randint(0, 2)) for one in returned]
+            entries = [
+                lookup_entry(one, rng) if kind == "lookup" else build.labelled(one, *[label] * rng.randint(0, 2))
+                for one in returned
+            ]
             text = json.dumps(sometimes(0.4, {"results" if kind == "lookup" else "data": entries}, rng))
-            requests.append((batch, kind, asked + rng.choice([[], [None], [100]]), rng.choice([200] * 12 + [None, 429, 500]), text))
-    return [(number, *request[:3], build.minutes(rng.randrange(6) * 25.01), *request[3:]) for number, request in enumerate(requests, 1)]
+            requests.append(
+                (batch, kind, asked + rng.choice([[], [None], [100]]), rng.choice([200] * 12 + [None, 429, 500]), text)
+            )
+    return [
+        (number, *request[:3], build.minutes(rng.randrange(6) * 25.01), *request[3:])
+        for number, request in enumerate(requests, 1)
+    ]
 
 
 def apple_pages(rng):
     url = build.app_url
     anchors = [
         f"<A CLASS='x' HREF='{url(301)}'><a href={url(302)} rel=next><a title='1 > 0'\n href = \"{url('0303')}\"/>",
-        f'<a href="{url(304)}?x=1"><a href="{url(305)}/"><a href="{url(306)} "><area href="{url(307)}"><a data-href="{url(308)}">',
+        f'<a href="{url(304)}?x=1"><a href="{url(305)}/"><a href="{url(306)} ">'
+        f'<area href="{url(307)}"><a data-href="{url(308)}">',
         f"<!-- <a href='{url(309)}'> --><script>'<a href=\"{url(310)}\">'</script><p title='<a href=\"{url(311)}\">'>",
-        f'<a href="{url(312).replace("/us/", "&#47;us&sol;")}"><a href="{url(313)}" href="{url(314)}"><a title=" href={url(315)} ">',
-        f'<a class="paginate-more" href=""><a class=paginate-more href="{url(316)}"><a class=paginate-more href="{url(317)}">',
-        '<a class="paginate-more off" href="no"><a href="?a=1&amp;b=&#x32;&eacute;&#128;&#0;&nope;" class="paginate&#45;more">',
+        f'<a href="{url(312).replace("/us/", "&#47;us&sol;")}">'
+        f'<a href="{url(313)}" href="{url(314)}"><a title=" href={url(315)} ">',
+        f'<a class="paginate-more" href=""><a class=paginate-more href="{url(316)}">'
+        f'<a class=paginate-more href="{url(317)}">',
+        '<a class="paginate-more off" href="no">'
+        '<a href="?a=1&amp;b=&#x32;&eacute;&#128;&#0;&nope;" class="paginate&#45;more">',
         f'<a href="{url(2**63)}"><a href="{url(318)}">',
         f'<a href="{url(2**63 - 1)}"><a><a href><a href="{url(319)}',
     ]
@@ -177,10 +262,32 @@ def apple_pages(rng):
     for _ in range(90):
         text = build.listing(*rng.choices(APPLE_IDS[2:], k=rng.randint(0, 4)), more=rng.random() < 0.8)
         position = rng.choice([6000, 6001, 6002, 99]), rng.choice("AB*")
-        rows.append(build.page(0, rng.randint(1, 5), rng.choice([text] * 15 + [None]), rng.randrange(5) * 20, *position, rng.choice([200] * 9 + [429, None])))
-    configs = ['{"MEDIA_API":{"token":"made-up a+b é"}}', "{}", '{"MEDIA_API":null}', '{"MEDIA_API":{"token":7}}', '{"MEDIA_API":[]}', "[]", "null", "{} x", ""]
+        rows.append(
+            build.page(
+                0,
+                rng.randint(1, 5),
+                rng.choice([text] * 15 + [None]),
+                rng.randrange(5) * 20,
+                *position,
+                rng.choice([200] * 9 + [429, None]),
+            ),
+        )
+    configs = [
+        '{"MEDIA_API":{"token":"made-up a+b é"}}',
+        "{}",
+        '{"MEDIA_API":null}',
+        '{"MEDIA_API":{"token":7}}',
+        '{"MEDIA_API":[]}',
+        "[]",
+        "null",
+        "{} x",
+        "",
+    ]
     name = "web-experience-app/config/environment"
-    metas = [f"<meta name='{name}'><META CONTENT='{quote_plus(config)}' NAME='{name}'><meta name='{name}' content='x'>" for config in configs]
+    metas = [
+        f"<meta name='{name}'><META CONTENT='{quote_plus(config)}' NAME='{name}'><meta name='{name}' content='x'>"
+        for config in configs
+    ]
     metas += [f"<meta name='{name}' content='%7B%7D%+1'>", f"<!-- <meta name='{name}' content='%7B%7D'> -->", "", None]
     rows += [(0, "config", None, None, "https://apps.example.com/us/", build.START, 500, text) for text in metas]
     return [(number, *row[1:]) for number, row in enumerate(rows, 1)]
@@ -188,8 +295,16 @@ def apple_pages(rng):
 
 def play_document(rng):
     def categories():
-        types = [dict(data_type=rng.choice("ab"), optional=rng.random() < 0.7, purposes=", ".join(rng.choices(PURPOSES, k=2))) for _ in range(2)]
-        return [dict(category=name, data_types=types[: rng.randint(0, 2)]) for name in rng.choices(CATEGORIES, k=rng.randint(0, 3))]
+        types = [
+            dict(
+                data_type=rng.choice("ab"), optional=rng.random() < 0.7, purposes=", ".join(rng.choices(PURPOSES, k=2))
+            )
+            for _ in range(2)
+        ]
+        return [
+            dict(category=name, data_types=types[: rng.randint(0, 2)])
+            for name in rng.choices(CATEGORIES, k=rng.randint(0, 3))
+        ]
 
     developer = rng.randrange(30)
     return dict(
@@ -199,8 +314,10 @@ def play_document(rng):
         title=rng.choice(["Alpha", "Beta", "Tide Tables"]),
         genre_id=rng.choice(["WEATHER", "TOOLS", "all"]),
         developer=f"Maker {developer % 7}",
-        developer_id=rng.choice([f"dev{developer}"] * 5 + ["￿", "𝔊"]),
-        developer_email=rng.choice([f"Maker{developer // 2}@example.com ", f"　maker{developer // 2}@example.com", " ", None, None, None]),
+        developer_id=rng.choice([f"dev{developer}"] * 5 + ["\uffff", "𝔊"]),
+        developer_email=rng.choice(
+            [f"Maker{developer // 2}@example.com ", f"\u3000maker{developer // 2}@example.com", " ", None, None, None]
+        ),
         developer_website=rng.choice([f"https://{developer}.example", "maker1@example.com", "", None, None, None]),
         price=rng.choice([0, 0, 1.99]),
         original_price=rng.choice([None, None, 2.99]),
@@ -216,15 +333,23 @@ def play_document(rng):
         released=rng.choice(["2019-12-31T23:30:00-02:00", "2021-05-01T00:00:00.5Z"]),
         updated=rng.choice(["2022-03-10T16:00:40Z", "2024-01-01T00:00:00Z"]),
         screenshots=["a", None],
-        permissions=[dict(group=rng.choice(CATEGORIES), permission=rng.choice("pqrs")) for _ in range(rng.randint(0, 4))],
-        similar=[dict(app_id=one, title=5) for one in rng.choices(PLAY_IDS[:110] + PLAY_IDS[-5:], k=rng.choice([0, 1, 1, 2, 3]))],
+        permissions=[
+            dict(group=rng.choice(CATEGORIES), permission=rng.choice("pqrs")) for _ in range(rng.randint(0, 4))
+        ],
+        similar=[
+            dict(app_id=one, title=5)
+            for one in rng.choices(PLAY_IDS[:110] + PLAY_IDS[-5:], k=rng.choice([0, 1, 1, 2, 3]))
+        ],
         data_safety=dict(collection=categories(), sharing=categories(), security_practices=[]),
     )
 
 
 def apple_document(rng):
     def categories():
-        return [dict(identifier=name.upper().replace(" ", "_"), data_types=["x", "y"][: rng.randint(0, 2)]) for name in rng.choices(CATEGORIES, k=rng.randint(0, 2))]
+        return [
+            dict(identifier=name.upper().replace(" ", "_"), data_types=["x", "y"][: rng.randint(0, 2)])
+            for name in rng.choices(CATEGORIES, k=rng.randint(0, 2))
+        ]
 
     names = ["DATA_USED_TO_TRACK_YOU", "DATA_LINKED_TO_YOU", "DATA_NOT_COLLECTED"]
     return dict(
@@ -244,43 +369,84 @@ def apple_document(rng):
         scraped_when=rng.choice([None, "2024-03-03T03:03:03Z"]),
         version=5,
         privacy_nutrition_labels=[
-            dict(identifier=name, data_categories=categories(), purposes=[dict(identifier="ADS", data_categories=categories())][: rng.randint(0, 1)])
+            dict(
+                identifier=name,
+                data_categories=categories(),
+                purposes=[dict(identifier="ADS", data_categories=categories())][: rng.randint(0, 1)],
+            )
             for name in rng.choices(names, k=rng.randint(0, 3))
         ],
     )
 
 
 def stored_documents(app_ids, make, rng):
-    texts = ["", "null", "[]", "[{}]", "{}", " {} ", "{} x", "{},{}", '{"title":"cut', "{'title':'a'}", '{"price":NaN}', '{"Title":5}', '{"price":""}']
+    texts = [
+        "",
+        "null",
+        "[]",
+        "[{}]",
+        "{}",
+        " {} ",
+        "{} x",
+        "{},{}",
+        '{"title":"cut',
+        "{'title':'a'}",
+        '{"price":NaN}',
+        '{"Title":5}',
+        '{"price":""}',
+    ]
     docs = [sometimes(0.3, mutated(mutated(make(rng), rng, [None]), rng, [None]), rng) for _ in app_ids[len(texts) :]]
     return build.scraped(dict(zip(app_ids, docs + texts)))
 
 
 def id_lists():
     files = {
-        (1, "play", "b.txt"): [" com.example.app149　", "com.example.app149\r", "﻿com.example.marked", "", "a.b\x1f", "a.1b", "a..b"],
-        (1, "play", "a.txt"): ["com.example.app1", "COM.example.app1", "\x85com.example.app7", ".".join(["long"] * 4000), "K.b"],
+        (1, "play", "b.txt"): [
+            " com.example.app149\u3000",
+            "com.example.app149\r",
+            "\ufeffcom.example.marked",
+            "",
+            "a.b\x1f",
+            "a.1b",
+            "a..b",
+        ],
+        (1, "play", "a.txt"): [
+            "com.example.app1",
+            "COM.example.app1",
+            "\x85com.example.app7",
+            ".".join(["long"] * 4000),
+            "\u212a.b",
+        ],
         (2, "apple", "a.txt"): ["+5", "005", "\t-7\xa0", "100", str(2**63 - 1)],
         (2, "apple", "b.txt"): ["11", "5.0", ""],
         (2, "apple", "c.txt"): ["12"],
         (2, "apple", "d.txt"): ["x"],
         (3, "apple", "B.txt"): ["210", "211"],
         (3, "apple", "a.txt"): ["13", str(2**63)],
-        (4, "apple", "a.txt"): ["﻿14", "١٢"],
+        (4, "apple", "a.txt"): ["\ufeff14", "١٢"],
     }
     return [(*file, number, line) for file, lines in files.items() for number, line in enumerate(lines, 1)]
 
 
 def tables(seed=7):
     rng = random.Random(seed)
-    landed = dict(play_responses=play_responses(rng), apple_responses=apple_responses(rng), apple_pages=apple_pages(rng))
+    landed = dict(
+        play_responses=play_responses(rng), apple_responses=apple_responses(rng), apple_pages=apple_pages(rng)
+    )
     for rows in landed.values():
         rows += rng.choices(rows, k=len(rows) // 10)
         rng.shuffle(rows)
     prices = [
-        (-1 + number, app_id, country, rng.choice(["USD", "USD", "EUR", ""]), rng.choice([0, 1, 1.5, 2, -1]), rng.choice([None, None, 0.5, 3]))
-        for number, app_id in enumerate(PLAY_IDS[:30] + ["org.orphan.priced", "bad orphan"])
-        for country in rng.sample(["us", "us", "gb", "de", "GB", "ca"][1:], 4)
+        (
+            -1 + number,
+            app_id,
+            country,
+            rng.choice(["USD", "USD", "EUR", ""]),
+            rng.choice([0, 1, 1.5, 2, -1]),
+            rng.choice([None, None, 0.5, 3]),
+        )
+        for number, app_id in enumerate(PLAY_IDS[:20] + PLAY_IDS[40:85:5] + ["org.orphan.priced", "bad orphan"])
+        for country in rng.sample(["us", "gb", "de", "GB", "ca"], 4)
     ]
     return landed | dict(
         id_lists=id_lists(),
@@ -291,5 +457,14 @@ def tables(seed=7):
         apple_apps=[(app_id,) for app_id in APPLE_IDS[1:100]],
         apple_scraped=stored_documents(APPLE_IDS[3:70] + [999], apple_document, rng),
         apple_not_found=[(number, app_id, 5) for number, app_id in enumerate([*APPLE_IDS[68:73], 998])],
-        spider_progress=[(6000, "A", 1), (6000, "B", 3), (6000, "*", None), (6001, "A", 2), (6001, "B", 1), (6001, "a", 1), (99, "A", 1), (7001, "E", 1)],
+        spider_progress=[
+            (6000, "A", 1),
+            (6000, "B", 3),
+            (6000, "*", None),
+            (6001, "A", 2),
+            (6001, "B", 1),
+            (6001, "a", 1),
+            (99, "A", 1),
+            (7001, "E", 1),
+        ],
     )

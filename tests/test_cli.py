@@ -16,7 +16,11 @@ def run(spark, tmp_path):
 
 def test_play_from_import_to_export(spark, run, tmp_path):
     bodies = {"a.first": build.app_answer("a.second"), "a.second": build.app_answer(price=2_000_000, currency="USD")}
-    build.land(tmp_path / "tables", "play_responses", [build.play_response(number, *one) for number, one in enumerate(bodies.items())])
+    build.land(
+        tmp_path / "tables",
+        "play_responses",
+        [build.play_response(number, *one) for number, one in enumerate(bodies.items())],
+    )
     (tmp_path / "ids.txt").write_text("a.first\nnot an id\n")
     assert run("play", "import", tmp_path / "ids.txt") == 0
     assert run("play", "scrape", "--strict", "--extra-countries") == 0
@@ -24,7 +28,10 @@ def test_play_from_import_to_export(spark, run, tmp_path):
     assert run("play", "export", tmp_path / "out") == 0
     assert run("query", "frontier_progress", "--save", tmp_path / "progress") == 0
     exported = Warehouse(spark, tmp_path / "out")
-    assert values_of(exported.read(exports.PLAY_APPS), "app_id", "similar") == [("a.first", ["a.second"]), ("a.second", [])]
+    assert values_of(exported.read(exports.PLAY_APPS), "app_id", "similar") == [
+        ("a.first", ["a.second"]),
+        ("a.second", []),
+    ]
     assert values_of(exported.read(exports.PLAY_PRICES), "app_id", "price") == [("a.second", 2.0)]
     assert values_of(spark.read.parquet(str(tmp_path / "progress")), "store", "scraped") == [("apple", 0), ("play", 2)]
 

@@ -22,7 +22,9 @@ def assert_distinct_counts_are_close(spark, location):
 
 
 def assert_heavy_hitters_are_found(spark, location):
-    counts = Counter(member for doc in documents(load_tables(location), "play") for member in member_ids(doc) if member is not None)
+    counts = Counter(
+        member for doc in documents(load_tables(location), "play") for member in member_ids(doc) if member is not None
+    )
     total, rows = counts.total(), rows_of(graphs.approx_most_recommended(spark, location))
     assert {row["app_id"] for row in rows} >= {app_id for app_id, count in counts.items() if count >= 0.002 * total}
     for row in rows:
@@ -40,7 +42,9 @@ def test_heavy_hitters(spark, location):
 
 def test_sketches_hold_when_they_overflow(spark, tmp_path):
     docs = {
-        f"a.app{number}": build.linking(*(f"rare.app{number}x{place}" for place in range(400)), f"hot.app{number % 3 // 2}")
+        f"a.app{number}": build.linking(
+            *(f"rare.app{number}x{place}" for place in range(400)), f"hot.app{number % 3 // 2}"
+        )
         for number in range(600)
     }
     docs["a.fan"] = build.linking(*["hot.app0"] * 100)
@@ -51,13 +55,24 @@ def test_sketches_hold_when_they_overflow(spark, tmp_path):
 
 
 def test_size_quantiles(spark, location):
-    docs = [doc for doc in documents(load_tables(location), "apple") if doc["primary_genre_id"] is not None and (doc["size"] or 0) > 0]
-    genres, rows = grouped(docs, lambda doc: doc["primary_genre_id"]), rows_of(reports.approx_size_quantiles(spark, location))
+    docs = [
+        doc
+        for doc in documents(load_tables(location), "apple")
+        if doc["primary_genre_id"] is not None and (doc["size"] or 0) > 0
+    ]
+    genres, rows = (
+        grouped(docs, lambda doc: doc["primary_genre_id"]),
+        rows_of(reports.approx_size_quantiles(spark, location)),
+    )
     assert sorted(row["primary_genre_id"] for row in rows) == sorted(genres)
     for row in rows:
         sizes = sorted(doc["size"] for doc in genres[row["primary_genre_id"]])
         assert (row["apps"], row["min_size"], row["max_size"]) == (len(sizes), sizes[0], sizes[-1])
         assert row["p50"] <= row["p90"] <= row["p99"]
         for name, quantile in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
-            near = [size for place, size in enumerate(sizes, 1) if abs(place - quantile * len(sizes)) <= 0.01 * len(sizes) + 1]
+            near = [
+                size
+                for place, size in enumerate(sizes, 1)
+                if abs(place - quantile * len(sizes)) <= 0.01 * len(sizes) + 1
+            ]
             assert row[name] in near

@@ -17,12 +17,17 @@ def files_of(frame):
 
 def test_apps_are_exported_as_zstd_and_unsound_ones_set_aside(spark, warehouse_of, tmp_path):
     docs = {"a.linked": build.linking("a.alone", unknown=1), "a.alone": {"similar": []}, "a.bad": {"ratings": "5"}}
-    warehouse, output = warehouse_of(play_scraped=build.scraped(docs), apple_scraped=build.scraped({1: {}})), tmp_path / "out"
+    warehouse, output = (
+        warehouse_of(play_scraped=build.scraped(docs), apple_scraped=build.scraped({1: {}})),
+        tmp_path / "out",
+    )
     everything = exports.export_play_apps(warehouse, output)
     assert values_of(everything, "app_id", "similar") == [("a.alone", []), ("a.linked", ["a.alone"])]
     metadata = max((pq.read_metadata(file) for file in files_of(everything)), key=lambda one: one.num_rows)
     assert (len(metadata.schema.to_arrow_schema()), metadata.row_group(0).column(0).compression) == (48, "ZSTD")
-    assert values_of(Warehouse(spark, output).read("play_export_quarantine"), "app_id", "errors") == [("a.bad", ["wrong_type"])]
+    assert values_of(Warehouse(spark, output).read("play_export_quarantine"), "app_id", "errors") == [
+        ("a.bad", ["wrong_type"]),
+    ]
     assert values_of(exports.export_play_apps(warehouse, output, require_similar=True), "app_id") == ["a.linked"]
     assert len(exports.export_apple_apps(warehouse, output, strict=True).columns) == 30
     with pytest.raises(DataQualityError, match="a.bad"):
@@ -56,7 +61,9 @@ def test_a_price_export_has_its_schema_when_empty_and_is_replaced_by_a_rerun(spa
     assert pq.read_schema(file).names == ["scraped_when", "app_id", "country", "currency", "price", "original_price"]
     build.land(tmp_path / "tables", "play_prices", [(60, "a.b", "GB", "", -1.0, None)])
     for _ in range(2):
-        assert values_of(exports.export_play_prices(warehouse, output), "string(scraped_when)") == ["1970-01-01 00:01:00"]
+        assert values_of(exports.export_play_prices(warehouse, output), "string(scraped_when)") == [
+            "1970-01-01 00:01:00",
+        ]
     build.land(tmp_path / "tables", "play_prices", [(60, "a.c", "gb", None, 1.0, None)])
     with pytest.raises(DataQualityError, match="a.c"):
         exports.export_play_prices(warehouse, output)

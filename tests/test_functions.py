@@ -20,13 +20,6 @@ def check(spark):
     return run
 
 
-@pytest.fixture
-def far_time_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    yield
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def test_literals_read_back_unchanged(spark):
     values = ["", "it's", 'say "a"', "back\\slash\\", "\\n\n\t", "${spark.app.name}", "100%_\\%", "é𝔊", "'); --"]
     assert list(spark.sql(f"SELECT {sql.literals(values)}").first()) == values
@@ -34,7 +27,10 @@ def test_literals_read_back_unchanged(spark):
 
 def test_trimming_takes_unicode_white_space_only(check):
     inner_gap = "a" + " " * 200_000 + "b"
-    check(text.trimmed("x"), {"\t\x85\xa0a b　\r\n": "a b", "﻿a\x1f": "﻿a\x1f", "  ": "", inner_gap: inner_gap})
+    check(
+        text.trimmed("x"),
+        {"\t\x85\xa0a b\u3000\r\n": "a b", "\ufeffa\x1f": "\ufeffa\x1f", "  ": "", inner_gap: inner_gap},
+    )
 
 
 def test_decimal_integers(check):
@@ -50,15 +46,34 @@ def test_android_id_rule_is_callable_from_sql(spark, check):
     check("valid_android_app_id(x)", dict.fromkeys(valid, True) | dict.fromkeys(invalid, False) | {None: None})
 
 
-def test_times_ignore_the_session_time_zone(check, far_time_zone):
-    check(times.from_epoch_seconds("x"), {-1: datetime(1969, 12, 31, 23, 59, 59), 1710037800: datetime(2024, 3, 10, 2, 30)}, "BIGINT")
-    check(times.epoch_seconds("CAST(x AS TIMESTAMP_NTZ)"), {"1969-12-31 23:59:59.5": -1, "2024-03-10 02:30:00.999": 1710037800})
-    good = {"2020-12-31T23:30:00.25-02:00": datetime(2021, 1, 1, 1, 30, 0, 250000), "0001-01-01T00:00:00Z": datetime(1, 1, 1)}
-    check(times.from_rfc_3339("x"), good | dict.fromkeys(["2020-12-31", "2020-12-31T23:30:00", "2021-02-29T00:00:00Z", "now"]))
+def test_times_ignore_the_session_time_zone(check, configured):
+    configured({"spark.sql.session.timeZone": "America/St_Johns"})
+    check(
+        times.from_epoch_seconds("x"),
+        {-1: datetime(1969, 12, 31, 23, 59, 59), 1710037800: datetime(2024, 3, 10, 2, 30)},
+        "BIGINT",
+    )
+    check(
+        times.epoch_seconds("CAST(x AS TIMESTAMP_NTZ)"),
+        {"1969-12-31 23:59:59.5": -1, "2024-03-10 02:30:00.999": 1710037800},
+    )
+    good = {
+        "2020-12-31T23:30:00.25-02:00": datetime(2021, 1, 1, 1, 30, 0, 250000),
+        "0001-01-01T00:00:00Z": datetime(1, 1, 1),
+    }
+    check(
+        times.from_rfc_3339("x"),
+        good | dict.fromkeys(["2020-12-31", "2020-12-31T23:30:00", "2021-02-29T00:00:00Z", "now"]),
+    )
 
 
 def test_query_parameter_takes_the_first_of_that_exact_name(check):
-    cases = {"/a?subpage=1&page=2&page=3#page=4": "2", "/a b[]?page=%35+x": "5 x", "/a?page&page=2": "", "/a#?page=2": ""}
+    cases = {
+        "/a?subpage=1&page=2&page=3#page=4": "2",
+        "/a b[]?page=%35+x": "5 x",
+        "/a?page&page=2": "",
+        "/a#?page=2": "",
+    }
     check(urls.query_parameter("x", "page"), cases)
 
 
@@ -68,21 +83,30 @@ def test_developer_ids(check):
         "https://play.example.com/store/apps/dev?hl=en&id=A+B%21#top": "A B!",
         "/store/apps/developer?id=Pro;+My+%26+Apps&hl=en": "Pro;+My+%26+Apps&hl=en",
     }
-    check(urls.developer_id("x"), cases | dict.fromkeys(["", "/store/apps/dev?id=", "/store/apps/dev/?id=1", "/store/apps/devs?id=1"]))
+    check(
+        urls.developer_id("x"),
+        cases | dict.fromkeys(["", "/store/apps/dev?id=", "/store/apps/dev/?id=1", "/store/apps/devs?id=1"]),
+    )
 
 
 def test_json_must_be_exactly_one_value(check):
     bad = ["", "[1] x", "[1],[2]", "[1]]", '[1]],"x":[[2]', "[1", '["1"]', "[1.0]", "null"]
     check(json_values.parse_as("x", "ARRAY<INT>"), {" [1] \n": [1]} | dict.fromkeys(bad))
     whole = json_values.encloses_one_value(json_values.parse_enclosed("x"))
-    check(whole, {"null": True, '{"a":1,"a":2}': True} | dict.fromkeys(["", " ", "1,2", "1]", "[1] x", "NaN", "'a'"], False))
+    check(
+        whole,
+        {"null": True, '{"a":1,"a":2}': True} | dict.fromkeys(["", " ", "1,2", "1]", "[1] x", "NaN", "'a'"], False),
+    )
 
 
 def test_paths_step_through_arrays_and_objects(check):
     def found(path):
         return f"to_json({positional.at('parse_json(x)', path)})"
 
-    check(found("1.0.2"), {"[0,[[0,0,7]]]": "7", '{"1":[{"2":7}]}': "7", "[0,[[0,0,null]]]": "null", "[0,[5]]": None, "[]": None})
+    check(
+        found("1.0.2"),
+        {"[0,[[0,0,7]]]": "7", '{"1":[{"2":7}]}': "7", "[0,[[0,0,null]]]": "null", "[0,[5]]": None, "[]": None},
+    )
     check(found("0.#.1"), {'[[[0,"a"],[0],{"1":null},5]]': '["a",null]', "[[]]": "[]", '[{"0":[0,1]}]': None})
 
 
@@ -95,9 +119,14 @@ def test_paths_step_through_arrays_and_objects(check):
         (
             INTEGER,
             {"5": 5, "5.0": 5, "1e3": 1000, str(2**63 - 1): 2**63 - 1, str(2**53 + 1): 2**53 + 1},
-            {"5.5": "not_integer", '"7"': "wrong_type"} | dict.fromkeys([str(2**63), repr(2.0**63), "1e30", "1e999"], "out_of_range"),
+            {"5.5": "not_integer", '"7"': "wrong_type"}
+            | dict.fromkeys([str(2**63), repr(2.0**63), "1e30", "1e999"], "out_of_range"),
+        ),
+        (
+            TIME,
+            {"86400": datetime(1970, 1, 2)},
+            {"0.5": "not_integer", "253402300800": "out_of_range", "1e18": "out_of_range"},
         ),
-        (TIME, {"86400": datetime(1970, 1, 2)}, {"0.5": "not_integer", "253402300800": "out_of_range", "1e18": "out_of_range"}),
         (RAW_JSON, {'[1, {"a": null}]': '[1,{"a":null}]'}, {}),
         (list_of(NUMBER), {"[1,2.5]": [1.0, 2.5], "[]": []}, {"[1,null]": "wrong_type", "1": "wrong_type"}),
         (list_of(NUMBER, "keep"), {"[1,null]": [1.0, None]}, {'[1,"2"]': "wrong_type"}),
@@ -108,25 +137,39 @@ def test_kinds_never_coerce(check, kind, values, problems):
     layout = Layout([Field("value", "0", kind, required=True)])
     located = layout.locate("parse_json(concat('[', x, ']'))")
     check(sql.let(located, lambda nodes: layout.values(nodes)["value"]), values)
-    faults = {source: [{"path": "0", "problem": problem}] for source, problem in (problems | {"": "missing", "null": "missing"}).items()}
+    faults = {
+        source: [{"path": "0", "problem": problem}]
+        for source, problem in (problems | {"": "missing", "null": "missing"}).items()
+    }
     check(sql.let(located, layout.faults), faults | {source: [] for source in values})
 
 
 def test_keyed_shapes_keep_null_and_empty_apart_and_reject_wrong_types(check):
     shape = {"name": keyed.STRING, "parts": [{"size": keyed.QUOTED_BIGINT}], "count": keyed.INT}
-    read = sql.let(keyed.parse("x", shape), lambda parsed: f"IF({keyed.conforms(parsed, shape)}, {keyed.read(parsed, shape)}, NULL)")
+    read = sql.let(
+        keyed.parse("x", shape),
+        lambda parsed: f"IF({keyed.conforms(parsed, shape)}, {keyed.read(parsed, shape)}, NULL)",
+    )
     nothing = dict.fromkeys(shape)
     good = {
         '{"other": [1], "Name": 5}': nothing,
         '{"name": "5", "parts": []}': nothing | {"name": "5", "parts": []},
         '{"parts": [null, {}, {"size": "+7"}]}': nothing | {"parts": [None, {"size": None}, {"size": 7}]},
     }
-    bad = [{"name": 5}, {"parts": {}}, {"parts": [{"size": 7}]}, {"parts": [{"size": "7.0"}]}, {"count": 1.0}, {"count": 2**31}, []]
+    bad = [
+        {"name": 5},
+        {"parts": {}},
+        {"parts": [{"size": 7}]},
+        {"parts": [{"size": "7.0"}]},
+        {"count": 1.0},
+        {"count": 2**31},
+        [],
+    ]
     check(read, good | dict.fromkeys(map(json.dumps, bad)))
 
 
 def test_tags_and_attributes_read_as_in_html5(check):
-    hrefs = sql.transform(markup.start_tags("x", "a"), lambda tag: f"{markup.attributes(tag, 'href')}[0]")
+    hrefs = sql.transform(markup.start_tags("x", "a"), lambda tag: f"{markup.attributes(tag, 'href')}.href")
     cases = {
         "<A HREF=1><a\nhref = '2'/><a/href=\"3\"><a x='>' href=4 href=5><a hreflang=6>": ["1", "2", "3", "4", ""],
         "<!-- <a href=1> --!><a href=2><!--><a href=3><!-- <a href=4>": ["2", "3"],
@@ -134,7 +177,9 @@ def test_tags_and_attributes_read_as_in_html5(check):
         "<script><!--<script></script><a href=1>--></script><a href=2>": ["2"],
         "<p title='<a href=1>'></p x='<a href=2>'><abbr href=3><a href='4": [],
         '<a href="?a=1&amp;b=2&copy=3&copy;&notit&not">': ["?a=1&b=2&copy=3©&notit¬"],
-        '<a href="&#47;&#x1F600;&#150;&#0;&#xD800;&#99999999999;&#;&amp;amp;\r\n">': ["/😀–���&#;&amp;\n"],
+        '<a href="&#47;&#x1F600;&#150;&#0;&#xD800;&#99999999999;&#;&amp;amp;\r\n">': [
+            "/😀–\ufffd\ufffd\ufffd&#;&amp;\n",
+        ],
         "<a " + "x=y " * 100_000 + "href=1>" + "<script>" + "<" * 200_000: ["1"],
     }
     check(hrefs, cases)

@@ -19,7 +19,7 @@ CASES = {
     "<style>x</style> a": "x a",
     "a\r\nb\rc": "a\nb\nc",
     "&amp;amp; &lt;br&gt; &#9733;&#x2714;&copy 1 &unknown; &#150;": "&amp; <br> ★✔© 1 &unknown; –",
-    "&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";": "A�",
+    "&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";": "A\ufffd",
     "1 <3 2 < 4 </ 5> 6": "1 <3 2 < 4  6",
     '<font title="1>0">a</font>': "a",
     "a<!-- <br> -->b<!-->c<?x?>d<!-- never closed <p>": "abcd",
@@ -45,7 +45,9 @@ def test_text_follows_html5(source):
 
 @given(st.lists(st.text(st.characters(exclude_characters="\r", exclude_categories=["Cs"]))))
 def test_escaped_paragraphs_come_back(paragraphs):
-    assert text_of("".join(f"<p>{html.escape(text)}" for text in paragraphs)) == "".join(f"{text}\n" for text in paragraphs)
+    assert text_of("".join(f"<p>{html.escape(text)}" for text in paragraphs)) == "".join(
+        f"{text}\n" for text in paragraphs
+    )
 
 
 @pytest.mark.parametrize("piece, text", [("<div>a", "a"), ("<p><button>a", "a"), ("<div></li>a", "a"), ("a<br>", "a")])

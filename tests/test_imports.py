@@ -1,11 +1,13 @@
 import gzip
+from operator import itemgetter
 
 import pytest
 
 from shelfwatch.jobs import imports
 from shelfwatch.plans import frontier
 from shelfwatch.sources.id_files import read_id_files
-from tests.support import values_of
+from tests.bruteforce.common import grouped
+from tests.support import assert_same_rows, load_tables, rows_of, values_of
 
 
 @pytest.fixture
@@ -22,7 +24,7 @@ def files(tmp_path):
 
 def test_play_import_skips_bad_lines_and_counts_repeats(warehouse_of, files):
     warehouse = warehouse_of(play_apps=[("a.known",)])
-    paths = files(a="a.known\n  A.New\r\nnot an id\n\nA.New", b="﻿a.marked\nb.new\rb.joined\nb.new\n", empty="")
+    paths = files(a="a.known\n  A.New\r\nnot an id\n\nA.New", b="\ufeffa.marked\nb.new\rb.joined\nb.new\n", empty="")
     for _ in range(2):
         assert imports.import_files(warehouse, "play", paths).total == 4
         assert values_of(warehouse.read("play_apps"), "app_id") == ["A.New", "a.known", "b.new"]
@@ -43,12 +45,20 @@ def test_queries_take_text_files_in_place_of_landed_lines(spark, warehouse_of, f
     assert values_of(report, "state", "running_total") == [("committed", 3), ("failed", 3)]
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, files, tmp_path):
+def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, configured, files, tmp_path):
     numbers = "".join(f"{number}\n" for number in range(1, 5001))
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(numbers.encode()))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    try:
-        lines = read_id_files(spark, [*files(large=numbers, small="1\n2"), tmp_path / "packed.txt.gz"], "apple")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configured({"spark.sql.files.maxPartitionBytes": "3000"})
+    lines = read_id_files(spark, [*files(large=numbers, small="1\n2"), tmp_path / "packed.txt.gz"], "apple")
     assert tuple(lines.selectExpr("count(*)", "count_if(line_text = string(line_no))").first()) == (10_002, 10_002)
+
+
+def test_text_files_give_the_same_report_as_landed_lines(spark, data_dir, tmp_path):
+    location = str(data_dir / "sf0.01")
+    lines = sorted(
+        (row for row in load_tables(location)["id_lists"] if row["store"] == "play"), key=itemgetter("line_no")
+    )
+    for number, rows in enumerate(grouped(lines, itemgetter("run_id", "file_name")).values()):
+        (tmp_path / f"{number}.txt").write_bytes("".join(f"{row['line_text']}\n" for row in rows).encode())
+    from_files = frontier.play_import_ids(spark, location, id_files=[tmp_path])
+    assert_same_rows(rows_of(from_files), rows_of(frontier.play_import_ids(spark, location)))

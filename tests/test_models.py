@@ -21,7 +21,9 @@ def role_of(doc, label):
 
 def edited(rows, app_ids, **fields):
     """Scraped rows in which the documents of some apps have fields replaced."""
-    return [row | {"doc": json.dumps(json.loads(row["doc"]) | fields)} if row["app_id"] in app_ids else row for row in rows]
+    return [
+        row | {"doc": json.dumps(json.loads(row["doc"]) | fields)} if row["app_id"] in app_ids else row for row in rows
+    ]
 
 
 @pytest.fixture
@@ -31,7 +33,9 @@ def large(data_dir):
 
 def test_every_document_gets_a_trained_genre(spark, location):
     tables, rows = load_tables(location), rows_of(models.genre_classifier(spark, location))
-    expected = {("play", doc["app_id"]): (role_of(doc, doc["genre_id"]), doc["genre_id"]) for doc in documents(tables, "play")}
+    expected = {
+        ("play", doc["app_id"]): (role_of(doc, doc["genre_id"]), doc["genre_id"]) for doc in documents(tables, "play")
+    }
     expected |= {("apple", str(doc["app_id"])): ("unlabelled", None) for doc in documents(tables, "apple")}
     assert len(rows) == len(expected)
     assert {(row["store"], row["app_id"]): (row["data_role"], row["genre_id"]) for row in rows} == expected
@@ -51,7 +55,10 @@ def test_every_apple_app_gets_a_probability(spark, location):
     docs = documents(load_tables(location), "apple")
     assert len(rows) == len(docs)
     for doc in docs:
-        names, row = [label and label["identifier"] for label in doc["privacy_nutrition_labels"] or []], rows[doc["app_id"]]
+        names, row = (
+            [label and label["identifier"] for label in doc["privacy_nutrition_labels"] or []],
+            rows[doc["app_id"]],
+        )
         tracks = "DATA_USED_TO_TRACK_YOU" in names if names else None
         assert (row["tracks"], row["data_role"]) == (tracks, role_of(doc, tracks)) and 0 <= row["probability"] <= 1
 
@@ -67,11 +74,19 @@ def test_tracking_apps_rank_above_the_others(spark, large):
 
 def test_profiles_explain_the_collected_categories(spark, location, tmp_path):
     rows = rows_of(models.privacy_profile_clusters(spark, location, str(tmp_path)))
-    sets = {doc["app_id"]: collected_categories(doc) for doc in documents(load_tables(location), "play") if doc["data_safety"]}
+    sets = {
+        doc["app_id"]: collected_categories(doc)
+        for doc in documents(load_tables(location), "play")
+        if doc["data_safety"]
+    }
     names = sorted(set().union(*sets.values()))
     vectors = {app_id: np.array([name in chosen for name in names], float) for app_id, chosen in sets.items()}
-    assert sorted((row["app_id"], row["category_count"]) for row in rows) == sorted((app_id, len(chosen)) for app_id, chosen in sets.items())
-    assert len({(frozenset(sets[row["app_id"]]), row["profile"]) for row in rows}) == len(set(map(frozenset, sets.values())))
+    assert sorted((row["app_id"], row["category_count"]) for row in rows) == sorted(
+        (app_id, len(chosen)) for app_id, chosen in sets.items()
+    )
+    assert len({(frozenset(sets[row["app_id"]]), row["profile"]) for row in rows}) == len(
+        set(map(frozenset, sets.values()))
+    )
     written = grouped(Warehouse(spark, tmp_path).read(models.PRIVACY_PROFILES).collect(), lambda row: row.profile)
     for profile, members in grouped(rows, lambda row: row["profile"]).items():
         points = np.array([vectors[row["app_id"]] for row in members])
@@ -84,7 +99,9 @@ def test_profiles_explain_the_collected_categories(spark, location, tmp_path):
 
 def test_segments_are_connected_and_dense(spark, location):
     around, rows = neighbours(links(load_tables(location))), rows_of(graphs.similar_market_segments(spark, location))
-    assert sorted((row["app_id"], row["degree"]) for row in rows) == sorted((node, len(others)) for node, others in around.items())
+    assert sorted((row["app_id"], row["degree"]) for row in rows) == sorted(
+        (node, len(others)) for node, others in around.items()
+    )
     volume, modularity = sum(map(len, around.values())), 0
     for segment, members in grouped(rows, lambda row: row["segment"]).items():
         nodes = {row["app_id"] for row in members}
@@ -107,7 +124,9 @@ def test_suggestions_recover_hidden_lists_better_than_popularity(spark, large, t
         assert len({row["suggested_app_id"] for row in rows} - {app_id}) == len(rows) <= 10
     popular = Counter(member for app_id in lists.keys() - hidden.keys() for member in lists[app_id]).most_common(10)
     baseline = sum(member in listed for listed in hidden.values() for member, _ in popular)
-    assert sum(row["suggested_app_id"] in hidden[app_id] for app_id in hidden for row in suggested[app_id]) > 2 * baseline
+    assert (
+        sum(row["suggested_app_id"] in hidden[app_id] for app_id in hidden for row in suggested[app_id]) > 2 * baseline
+    )
 
 
 def test_links_recover_pairs_whose_ids_are_hidden(spark, large, tmp_path):
@@ -125,11 +144,14 @@ def test_links_recover_pairs_whose_ids_are_hidden(spark, large, tmp_path):
 
 
 def test_models_cope_with_one_example(spark, warehouse_of):
-    label = {"privacy_nutrition_labels": [{"identifier": "DATA_USED_TO_TRACK_YOU"}]}
-    location = warehouse_of(
-        play_scraped=build.scraped({"a.a": {"genre_id": "TOOLS", "title": "Tide", "developer": "Harbour", "data_safety": {}}, "a.b": {}}),
-        apple_scraped=build.scraped({1: label | {"title": "TIDE!", "developer": "Harbour"}, 2: {}}),
-    ).location
+    play = {"genre_id": "TOOLS", "title": "Tide", "developer": "Harbour", "data_safety": {}}
+    apple = {
+        "title": "TIDE!",
+        "developer": "Harbour",
+        "privacy_nutrition_labels": [{"identifier": "DATA_USED_TO_TRACK_YOU"}],
+    }
+    docs = dict(play_scraped=build.scraped({"a.a": play, "a.b": {}}), apple_scraped=build.scraped({1: apple, 2: {}}))
+    location = warehouse_of(**docs).location
     assert set(values_of(models.genre_classifier(spark, location), "predicted_genre")) == {"TOOLS"}
     assert all(0.5 <= value <= 1 for value in values_of(models.tracking_classifier(spark, location), "probability"))
     assert values_of(models.privacy_profile_clusters(spark, location), "profile", "distance") == [(0, 0.0)]

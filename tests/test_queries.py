@@ -14,7 +14,9 @@ from tests.support import assert_same_rows, load_tables, rows_of
 
 QUERIES = registry.queries()
 STATEMENTS = sql.statements()
-BRUTE_FORCE = {name: getattr(module, name) for module in (play, apple, catalogue) for name in QUERIES if hasattr(module, name)}
+BRUTE_FORCE = {
+    name: getattr(module, name) for module in (play, apple, catalogue) for name in QUERIES if hasattr(module, name)
+}
 
 # These may return any of many answers; test_estimates.py and test_models.py hold them to their bounds.
 OPEN_ENDED = {
@@ -35,7 +37,10 @@ def results(request, spark, location):
     """The rows of the selected queries. On tables this small Spark mostly waits, so several run at a time."""
     selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda query: rows_of(query(spark, location)), QUERIES[name]) for name in dict.fromkeys(selected)}
+    yield {
+        name: pool.submit(lambda query: rows_of(query(spark, location)), QUERIES[name])
+        for name in dict.fromkeys(selected)
+    }
     pool.shutdown(cancel_futures=True)
 
 
@@ -48,7 +53,9 @@ def test_query_matches_its_statement(location, results, name):
     with duckdb.connect() as database:
         for table in schemas.SCHEMAS:
             path = Path(location, f"{table}.parquet")
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+            database.execute(
+                f"CREATE VIEW {table} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')"
+            )
         expected = database.sql(STATEMENTS[name]).to_arrow_table().to_pylist()
     assert_same_rows(results[name].result(), expected)
 

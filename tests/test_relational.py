@@ -20,14 +20,9 @@ def skewed(spark):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def many_partitions(configured):
     """Keeps Spark from folding small shuffles into one partition or broadcasting, as it would not on a cluster."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 def largest_share(frame):
@@ -71,10 +66,18 @@ def test_medians_are_exact(skewed, many_partitions):
 
 def test_components_of_long_chains_and_a_hub(spark):
     shuffled = random.Random(3).sample(range(1000, 1200), 200)
-    pairs = [*zip(shuffled, shuffled[1:]), *((node, node + 1) for node in range(200)), *((node, 999) for node in range(500, 900))]
+    pairs = [
+        *zip(shuffled, shuffled[1:]),
+        *((node, node + 1) for node in range(200)),
+        *((node, 999) for node in range(500, 900)),
+    ]
     pairs += [(2000, 2000), (2001, 2002), (2002, 2001)]
-    targets = {source: {target for _, target in group} for source, group in grouped(pairs, lambda pair: pair[0]).items()}
-    expected = sorted((node, min(members)) for members in components(targets) for node in members if node != min(members))
+    targets = {
+        source: {target for _, target in group} for source, group in grouped(pairs, lambda pair: pair[0]).items()
+    }
+    expected = sorted(
+        (node, min(members)) for members in components(targets) for node in members if node != min(members)
+    )
     assert values_of(graph.connected_components(edges_of(spark, pairs)), "node", "component") == expected
 
 
@@ -82,11 +85,18 @@ def test_breadth_first_search_has_no_depth_limit(spark):
     ring = spark.range(-1, 20).selectExpr("id AS node", "array(greatest(id, 0) % 19 + 1, 0, 99) AS targets")
     starts, barred = spark.sql("SELECT explode(array(0, -1)) AS node"), spark.sql("SELECT 99 AS node")
     layers = graph.breadth_first(ring, starts, barred)
-    assert [values_of(layer, "node", "origin") for layer in layers] == [[(-1, -1), (0, 0)], *([(node, -1)] for node in range(1, 20))]
+    assert [values_of(layer, "node", "origin") for layer in layers] == [
+        [(-1, -1), (0, 0)],
+        *([(node, -1)] for node in range(1, 20)),
+    ]
 
 
 def test_communities_find_cliques_on_a_ring(spark):
     cliques = [range(start, start + 5) for start in range(0, 30, 5)]
-    pairs = [(left, right) for clique in cliques for left in clique for right in clique] + [(one[4], (one[4] + 1) % 30) for one in cliques]
+    pairs = [(left, right) for clique in cliques for left in clique for right in clique] + [
+        (one[4], (one[4] + 1) % 30) for one in cliques
+    ]
     placed = dict(values_of(graph.communities(graph.undirected(edges_of(spark, pairs))), "node", "community"))
-    assert sorted(grouped(range(30), lambda node: placed.get(node, node)).values()) == [list(clique) for clique in cliques]
+    assert sorted(grouped(range(30), lambda node: placed.get(node, node)).values()) == [
+        list(clique) for clique in cliques
+    ]

@@ -15,7 +15,12 @@ from tests.bruteforce import play as expected_play
 from tests.support import assert_same_rows, load_tables, rows_of, stopping_at_commit, values_of
 
 FEEDS = ("play_responses", "apple_responses", "apple_pages")
-EXPECTED = {name: function for module in (expected_play, expected_apple) for name, function in vars(module).items() if name.startswith("stream_")}
+EXPECTED = {
+    name: function
+    for module in (expected_play, expected_apple)
+    for name, function in vars(module).items()
+    if name.startswith("stream_")
+}
 
 
 @pytest.mark.parametrize("name", EXPECTED)
@@ -48,7 +53,12 @@ def arriving(warehouse_of, tmp_path):
 
 
 def test_a_late_earlier_answer_moves_an_app_between_tables(arriving):
-    first = [(1, "a.a", build.app_answer(), 10), (2, "a.b", build.answer(""), 10), (3, "a.c", None), (4, "a.d", "garbled")]
+    first = [
+        (1, "a.a", build.app_answer(), 10),
+        (2, "a.b", build.answer(""), 10),
+        (3, "a.c", None),
+        (4, "a.d", "garbled"),
+    ]
     late = [(5, "a.a", build.answer(""), 5), (6, "a.b", build.app_answer(title="Early"), 5), *first[2:]]
     for rows in (first, late):
         warehouse = arriving(play.ingest, "play_responses", *(build.play_response(*row) for row in rows))
@@ -85,6 +95,9 @@ def test_pages_wait_beyond_a_gap_and_a_late_fetch_can_reopen_a_position(arriving
         (position,) = values_of(apple.crawl_status(warehouse), "page_reached", "pages_crawled", "pages_waiting")
         return position, values_of(warehouse.read("apple_apps"), "app_id")
 
-    assert status(build.page(1, 2, build.listing(22, more=False), 10), build.page(2, 4, build.listing(44))) == ((1, 0, 2), [])
+    assert status(build.page(1, 2, build.listing(22, more=False), 10), build.page(2, 4, build.listing(44))) == (
+        (1, 0, 2),
+        [],
+    )
     assert status(build.page(3, 1, build.listing(11))) == ((None, 2, 0), [11, 22])
     assert status(build.page(4, 2, build.listing(22), 5)) == ((3, 2, 1), [11, 22])

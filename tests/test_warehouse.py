@@ -33,7 +33,12 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path, pairs):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.commit({"t": append(pairs((1, "old")))})
     with pytest.raises(Exception, match="made-up failure"):
-        warehouse.commit({"t": replace(pairs((1, "new"))), "u": append(spark.range(1).where("raise_error('made-up failure') IS NULL"))})
+        warehouse.commit(
+            {
+                "t": replace(pairs((1, "new"))),
+                "u": append(spark.range(1).where("raise_error('made-up failure') IS NULL")),
+            },
+        )
     for view in (warehouse, Warehouse(spark, tmp_path)):
         assert values_of(view.read("t"), "value") == ["old"]
         assert not view.has("u")
@@ -78,7 +83,9 @@ def test_a_staged_table_lives_in_the_shared_folder_for_its_block(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def on_cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert session.shared_folder(on_cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
