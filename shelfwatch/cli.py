@@ -106,7 +106,8 @@ def _compact(warehouse: Warehouse, options: Options) -> None:
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """keep tables current as fetches land"""
-    STREAMS[options.name](warehouse, sink.Pace(options.interval, options.max_files)).awaitTermination()
+    pace = sink.Pace(options.interval, options.max_files, options.max_lateness)
+    STREAMS[options.name](warehouse, pace).awaitTermination()
 
 
 def _query(warehouse: Warehouse, options: Options) -> None:
@@ -174,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help='such as "1 minute"; without it the stream catches up and stops')
     stream.add_argument("--max-files", type=int, help="landed files per micro-batch")
+    stream.add_argument("--max-lateness", help='such as "3 days"; bounds the state, but later fetches are not counted')
     query = _add(commands, "query", _query)
     query.add_argument("name", choices=sorted(registry.queries()), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--save", help="a new folder to write the whole result to, as Parquet")

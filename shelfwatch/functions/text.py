@@ -9,7 +9,9 @@ from shelfwatch.functions.sql import literal
 # Possessive quantifiers and the look-behind keep matching linear and stack-free on very long lines.
 OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 DECIMAL_INTEGER = r"\A[+-]?[0-9]++\z"
-ANDROID_APP_ID = r"\A[a-z][a-z0-9_]*+(?:\.[a-z][a-z0-9_]*+)++\z"
+
+# Two or more dot-separated segments [a-z][a-z0-9_]*, once lower-cased; the Kelvin sign lower-cases to "k".
+ANDROID_APP_ID = r"(?i)\A[a-z\u212A][a-z\u212A0-9_]*+(?:\.[a-z\u212A][a-z\u212A0-9_]*+)++\z"
 
 ANDROID_ID_FUNCTION = "valid_android_app_id"
 
@@ -26,7 +28,7 @@ def decimal_integer(text: str) -> str:
 
 def is_android_id(text: str) -> str:
     """Whether the whole text, in any case, is two or more dot-separated identifiers."""
-    return f"(lower({text}) RLIKE {literal(ANDROID_APP_ID)})"
+    return f"({text} RLIKE {literal(ANDROID_APP_ID)})"
 
 
 def register_sql_functions(spark: SparkSession) -> None:

@@ -67,10 +67,10 @@ def ingest(warehouse: Warehouse, landed: DataFrame, only_known: bool = False) ->
     if only_known:
         settled = settled.join(warehouse.read("apple_apps"), "app_id", "left_semi")
     settled = stage(batches.with_documents(settled, decoded))
-    warehouse.commit(
+    changes = (
         catalogue.new_apps(warehouse, "apple", settled)
         | catalogue.numbered_rows(warehouse, "apple_scraped", settled.where("state = 'scraped'"))
         | catalogue.numbered_rows(warehouse, "apple_not_found", settled.where("state = 'not_found'"))
-        | catalogue.new_quarantine_rows(warehouse, responses.unusable(decoded))
     )
+    catalogue.commit_and_set_aside(warehouse, changes, responses.unusable(decoded))
     return settled.select("app_id", "state", "batch_id", "scraped_when", "title", "price", "label_count")

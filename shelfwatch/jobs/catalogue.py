@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from shelfwatch.operators.relational import absent_from, with_new_ids
 from shelfwatch.sources import schemas
 from shelfwatch.sources.warehouse import Change, Warehouse, append
 
+logger = logging.getLogger(__name__)
+
 Changes = dict[str, Change]
 
 
@@ -67,8 +70,16 @@ def fail_on_any(rows: DataFrame) -> None:
         raise DataQualityError(f"{found.store} {found.stage} {found.source_id}{app}: {'; '.join(found.errors)}")
 
 
-def set_aside(warehouse: Warehouse, rows: DataFrame, strict: bool = False) -> None:
+def commit_and_set_aside(warehouse: Warehouse, changes: Changes, rejected: DataFrame) -> None:
+    """Commit a job's changes together with its quarantine rows, and report how many of those are new."""
+    warehouse.commit(changes | new_quarantine_rows(warehouse, rejected))
+    folder = warehouse.folders(quarantine.TABLE)[-1]
+    added = warehouse.spark.read.schema(rejected.schema).parquet(folder).count()
+    logger.info("quarantined %d responses in %s", added, folder)
+
+
+def set_aside(warehouse: Warehouse, rejected: DataFrame, strict: bool = False) -> None:
     """Keep quarantine rows for repair, or in strict mode fail if there are any."""
     if strict:
-        fail_on_any(rows)
-    warehouse.commit(new_quarantine_rows(warehouse, rows))
+        fail_on_any(rejected)
+    commit_and_set_aside(warehouse, {}, rejected)

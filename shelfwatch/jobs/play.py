@@ -62,10 +62,8 @@ def ingest(
     """
     digests = _digested(landed, strict)
     settled = _unsettled(warehouse, digests, markets)
-    warehouse.commit(
-        _storing(warehouse, settled, settlement.with_documents(settled, digests))
-        | catalogue.new_quarantine_rows(warehouse, settlement.set_aside(digests))
-    )
+    changes = _storing(warehouse, settled, settlement.with_documents(settled, digests))
+    catalogue.commit_and_set_aside(warehouse, changes, settlement.set_aside(digests))
     return settled.selectExpr(
         "app_id",
         "state",
@@ -93,7 +91,7 @@ def scrape(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_M
     """
     digests = _digested(landed, strict)
     settled = _unsettled(warehouse, digests, markets).where("state <> 'open'")
-    warehouse.commit(catalogue.new_quarantine_rows(warehouse, settlement.set_aside(digests)))
+    catalogue.set_aside(warehouse, settlement.set_aside(digests))
     layers = list(_crawl(warehouse, settled.join(warehouse.read("play_apps"), "app_id", "left_semi"), settled))
     if not layers:
         return
@@ -167,10 +165,8 @@ def refresh(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 def build_price_matrix(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_MARKETS) -> DataFrame:
     """Write and return the price of each paid app in each country that has answered."""
     quotes = stage(prices.country_quotes(landed, markets))
-    warehouse.commit(
-        {PRICE_MATRIX: replace(quotes.where("currency IS NOT NULL").drop("fetched_at", "body"))}
-        | catalogue.new_quarantine_rows(warehouse, prices.without_currency(quotes.where("currency IS NULL")))
-    )
+    changes = {PRICE_MATRIX: replace(quotes.where("currency IS NOT NULL").drop("fetched_at", "body"))}
+    catalogue.commit_and_set_aside(warehouse, changes, prices.without_currency(quotes.where("currency IS NULL")))
     return warehouse.read(PRICE_MATRIX)
 
 

@@ -101,6 +101,8 @@ RECORD_COLUMNS = tuple(
     teacher_approved_age icon header_image screenshots video video_image content_rating content_rating_description
     ad_supported released updated version recent_changes recent_changes_time permissions""".split()
 )
+# The plain description is derived later, after rows that need none have been dropped.
+PAYLOAD_COLUMNS = tuple(name for name in RECORD_COLUMNS if name != "description")
 
 
 def _columns(located: str) -> dict[str, str]:
@@ -109,7 +111,7 @@ def _columns(located: str) -> dict[str, str]:
     values["in_app_purchases"] = f"(({values['in_app_purchases_range']} <> '') IS TRUE)"
     # The payload has no slot for a sale text, but consumers of the record expect the column.
     values["sale_text"] = "CAST(NULL AS STRING)"
-    return {name: values[name] for name in RECORD_COLUMNS if name != "description"}
+    return {name: values[name] for name in PAYLOAD_COLUMNS}
 
 
 SECTION = sections.Section(
@@ -124,8 +126,7 @@ def with_description(records: DataFrame) -> DataFrame:
 
 def app_records(responses: DataFrame) -> DataFrame:
     """The typed record of each faultless details payload."""
-    extracted = (column for column in RECORD_COLUMNS if column != "description")
-    records = sections.accepted(sections.extract(responses, SECTION), "app_id", "country", *extracted)
+    records = sections.accepted(sections.extract(responses, SECTION), "app_id", "country", *PAYLOAD_COLUMNS)
     return with_description(records).selectExpr("response_id", "app_id", "country", *RECORD_COLUMNS)
 
 

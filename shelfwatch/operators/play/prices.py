@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelfwatch.functions import sql, times
 from shelfwatch.operators import quarantine
 from shelfwatch.operators.play import envelopes
-from shelfwatch.operators.play.responses import IS_ANSWER, decode
+from shelfwatch.operators.play.responses import DESCRIBES_APP, IS_ANSWER, decode
 from shelfwatch.operators.relational import aggregate, latest
 from shelfwatch.settings import Markets
 
@@ -41,9 +41,6 @@ def priced_country(markets: Markets) -> str:
     return f"IF(kind = 'app', {sql.literal(markets.home_country)}, country)"
 
 
-_HAS_DETAILS = "kind = 'app' AND outcome = 'ok'"
-
-
 def request_states(responses: DataFrame, markets: Markets) -> DataFrame:
     """For each paid app and extra country, how often the price was requested and what came of it."""
     answer = "CASE WHEN outcome = 'not_found' THEN 'not_found' WHEN available THEN 'available' ELSE 'unavailable' END"
@@ -57,7 +54,7 @@ def request_states(responses: DataFrame, markets: Markets) -> DataFrame:
     apps = aggregate(
         envelopes.once_per_response(decode(responses, *OFFER_COLUMNS).drop("body")),
         ["app_id"],
-        paid=earliest_where(IS_PAID, _HAS_DETAILS),
+        paid=earliest_where(IS_PAID, DESCRIBES_APP),
         requests=f"CAST({requests} AS ARRAY<STRUCT<country: STRING, attempts: BIGINT, state: STRING>>)",
     )
     return apps.where("paid").selectExpr("app_id", "inline(requests)")
@@ -74,9 +71,9 @@ def country_quotes(responses: DataFrame, markets: Markets) -> DataFrame:
     apps = aggregate(
         decoded,
         ["app_id"],
-        paid=earliest_where(IS_PAID, _HAS_DETAILS),
+        paid=earliest_where(IS_PAID, DESCRIBES_APP),
         quotes=sql.array(
-            [earliest_where("quote", _HAS_DETAILS), *earliest_per_country("quote", markets.extra_countries)]
+            [earliest_where("quote", DESCRIBES_APP), *earliest_per_country("quote", markets.extra_countries)]
         ),
     )
     return apps.where("paid").selectExpr("app_id", "inline(array_compact(quotes))")

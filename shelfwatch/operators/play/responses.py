@@ -18,6 +18,7 @@ SECTIONS = {
 }
 
 IS_ANSWER = "outcome IN ('ok', 'not_found')"
+DESCRIBES_APP = "kind = 'app' AND outcome = 'ok'"
 IS_FAULTY = "outcome IN ('quarantine', 'fatal')"
 FAULT_COLUMNS = ("stage", "errors", "payload")
 REQUEST_KEY = ("app_id", "kind", "country")

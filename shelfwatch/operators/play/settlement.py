@@ -3,31 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwatch.functions import json_values as jv
 from shelfwatch.functions import sql, times
+from shelfwatch.functions.html_text import plain_text
 from shelfwatch.operators import documents
 from shelfwatch.operators.play import details, prices, responses, similar
 from shelfwatch.operators.play.envelopes import FETCH_ORDER
-from shelfwatch.operators.play.responses import FAULT_COLUMNS, IS_ANSWER, decode
+from shelfwatch.operators.play.responses import DESCRIBES_APP, FAULT_COLUMNS, IS_ANSWER, decode
 from shelfwatch.operators.relational import aggregate, earliest, latest
 from shelfwatch.settings import Markets
 
-_SOURCE_COLUMNS = (*(name for name in details.RECORD_COLUMNS if name != "description"), "similar", "data_safety")
+_SOURCE_COLUMNS = (*details.PAYLOAD_COLUMNS, "similar", "data_safety")
 
-# The keys of a stored document. The store no longer publishes a size, but readers expect the key.
+# The keys of a stored document. The payload has no size, but readers expect the key.
 _DOCUMENT = {
     "app_id": "app_id",
     "country": "country",
     "language": "lang",
-    **{name: name for name in details.RECORD_COLUMNS},
+    **{name: name for name in details.PAYLOAD_COLUMNS},
     "size": "''",
     "similar": "similar",
     "data_safety": "data_safety",
 }
 
-_HAS_DOCUMENT = "kind = 'app' AND outcome = 'ok'"
-
 TRACKED_FIELDS = (
     "title",
     "developer_id",
@@ -40,25 +40,24 @@ TRACKED_FIELDS = (
 )
 
 
+def _with_doc(rows: DataFrame) -> DataFrame:
+    """Add ``doc``: the struct ``record`` as JSON, with the plain text of its description."""
+    described = F.col("record").withField("description", plain_text(F.col("record.description_html")))
+    return rows.withColumn("record", described).withColumn("doc", F.expr(jv.to_document("record")))
+
+
 def first_documents(landed: DataFrame) -> DataFrame:
     """Each app's JSON document from its earliest ok response, with the keys that are null in it."""
-    ok = decode(landed.where("kind = 'app'"), *_SOURCE_COLUMNS).where("outcome = 'ok'").drop("body")
-    nulls = sql.array(f"IF({value} IS NULL, '{key}', NULL)" for key, value in sorted(_DOCUMENT.items()))
-    return (
-        details.with_description(earliest(ok, ["app_id"], FETCH_ORDER))
-        .selectExpr(
-            "app_id",
-            "response_id",
-            f"{jv.to_document(sql.struct(_DOCUMENT))} AS doc",
-            f"array_compact({nulls}) AS null_fields",
-        )
-    )
+    ok = decode(landed.where("kind = 'app'"), *_SOURCE_COLUMNS).where(DESCRIBES_APP)
+    records = ok.selectExpr("app_id", *FETCH_ORDER, f"{sql.struct(_DOCUMENT)} AS record")
+    nulls = sql.array(f"IF(record.{key} IS NULL, '{key}', NULL)" for key in sorted(_DOCUMENT))
+    firsts = _with_doc(earliest(records, ["app_id"], FETCH_ORDER))
+    return firsts.selectExpr("app_id", "response_id", "doc", f"array_compact({nulls}) AS null_fields")
 
 
 def digest(landed: DataFrame) -> DataFrame:
     """All that storing needs from each response, so that its body is parsed only once. There is no shuffle."""
-    decoded = details.with_description(decode(landed, *_SOURCE_COLUMNS, *FAULT_COLUMNS))
-    return decoded.selectExpr(
+    digests = decode(landed, *_SOURCE_COLUMNS, *FAULT_COLUMNS).selectExpr(
         "response_id",
         *responses.REQUEST_KEY,
         "fetched_at",
@@ -68,18 +67,18 @@ def digest(landed: DataFrame) -> DataFrame:
         "version",
         *prices.OFFER_COLUMNS,
         "similar.app_id AS similar_ids",
-        f"IF({_HAS_DOCUMENT}, {jv.to_document(sql.struct(_DOCUMENT))}, NULL) AS doc",
+        f"IF({DESCRIBES_APP}, {sql.struct(_DOCUMENT)}, NULL) AS record",
         "stage",
         "errors",
         f"IF({prices.LACKS_CURRENCY}, body, payload) AS payload",
     )
+    return _with_doc(digests).drop("record")
 
 
 def set_aside(digests: DataFrame) -> DataFrame:
     """Quarantine rows for faulty responses and for prices without a currency."""
-    return (
-        responses.faulty(digests).unionByName(prices.without_currency(digests.where(prices.LACKS_CURRENCY), "payload"))
-    )
+    unpriced = prices.without_currency(digests.where(prices.LACKS_CURRENCY), "payload")
+    return responses.faulty(digests).unionByName(unpriced)
 
 
 def settle(digests: DataFrame, markets: Markets) -> DataFrame:

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from shelfwatch.session import new_shared_path
+
 _publishing = threading.Lock()
 
 
@@ -34,12 +36,6 @@ class Files:
         reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         return reader.readFooter(self._system.getConf(), self._path(parquet_file)).getBlocks().size()
 
-    def discard(self, path: str) -> None:
-        self._system.delete(self._path(path), True)
-
-    def discard_on_exit(self, path: str) -> None:
-        self._system.deleteOnExit(self._path(path))
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -63,3 +59,18 @@ class Files:
         if not published and not self.exists(path):
             raise OSError(f"cannot create {path}")
         return published
+
+
+class ScratchFolder(Files):
+    """A new, uniquely named folder under the shared folder. It can remove itself and nothing else."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.path = new_shared_path(spark, "stage")
+        super().__init__(spark, self.path)
+        self._own = self._path(self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._own, True)
+
+    def remove_on_exit(self) -> None:
+        self._system.deleteOnExit(self._own)

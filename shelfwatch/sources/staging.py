@@ -12,28 +12,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.session import new_shared_path
-from shelfwatch.sources.files import Files
-
-
-def _written(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-    path = new_shared_path(rows.sparkSession, "stage")
-    rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
-    return path
+from shelfwatch.sources.files import ScratchFolder
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet and read them back. They last until the application ends."""
-    path = _written(rows, partition_by)
-    Files(rows.sparkSession, path).discard_on_exit(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = ScratchFolder(rows.sparkSession)
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
+    folder.remove_on_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like ``stage``, but read in ``spark`` and kept only for the block, as a long-running stream needs."""
-    path = _written(rows)
+    folder = ScratchFolder(spark)
     try:
-        yield spark.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
-        Files(spark, path).discard(path)
+        folder.remove()

@@ -1,5 +1,5 @@
 """Streams that keep warehouse tables current as fetches land.
 
-None of them has a watermark: a fetch counts however late it arrives, and the result does not depend on the
-order of arrival or on how the stream is cut into micro-batches.
+By default none of them has a watermark: a fetch counts however late it arrives, and the result does not depend
+on the order of arrival or on how the stream is cut into micro-batches.
 """

@@ -61,7 +61,7 @@ def discover(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> Streaming
             "CAST(array_distinct(app_ids) AS ARRAY<STRING>) AS app_ids",
         )
     )
-    fetches = lists.unionByName(listings).dropDuplicates(["store", "fetch_id"])
+    fetches = sink.once_each(lists.unionByName(listings), ["store", "fetch_id"], pace)
     return sink.start(
         fetches, warehouse, "discovery", lambda batch: _discovering(warehouse, batch), pace, [DISCOVERIES]
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,6 +44,7 @@ def watch_fetches(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> Stre
         warehouse.stream(feed, pace.max_files, parsed=False).selectExpr(
             f"'{feed}' AS feed",
             f"{schemas.columns(feed)[0]} AS fetch_id",
+            "fetched_at",
             f"{_slot_start(3600)} AS hour_start",
             f"""CASE WHEN body IS NULL THEN 'network' WHEN {throttled} THEN 'throttled'
                      WHEN http_status <> 200 THEN 'http' END AS failure""",
@@ -49,7 +52,7 @@ def watch_fetches(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> Stre
         for feed, throttled in _THROTTLED.items()
     )
     hours = aggregate(
-        fetches.dropDuplicates(["feed", "fetch_id"]),
+        sink.once_each(fetches, ["feed", "fetch_id"], pace),
         ["feed", "hour_start"],
         fetches="count(*)",
         network_errors="count_if(failure = 'network')",
@@ -111,16 +114,7 @@ def _joining_episodes(warehouse: Warehouse, hits: DataFrame) -> catalogue.Change
 def watch_rate_limits(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQuery:
     """Keep each country's episodes of throttled fetches at most 15 minutes apart; a late one may join two."""
     landed = warehouse.stream("play_responses", pace.max_files, parsed=False)
-    hits = (
-        landed.where(IS_RATE_LIMITED)
-        .select("response_id", "country", "app_id", "fetched_at")
-        .dropDuplicates(["response_id"])
-    )
-    return sink.start(
-        hits,
-        warehouse,
-        "rate_limits",
-        lambda batch: _joining_episodes(warehouse, batch),
-        pace,
-        [EPISODES, THROTTLED_SLOTS],
-    )
+    throttled = landed.where(IS_RATE_LIMITED).select("response_id", "country", "app_id", "fetched_at")
+    hits = sink.once_each(throttled, ["response_id"], pace)
+    changes = partial(_joining_episodes, warehouse)
+    return sink.start(hits, warehouse, "rate_limits", changes, pace, [EPISODES, THROTTLED_SLOTS])

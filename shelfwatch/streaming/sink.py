@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwatch.functions import times
 from shelfwatch.jobs.catalogue import Changes
 from shelfwatch.sources.staging import staged
 from shelfwatch.sources.warehouse import Warehouse
@@ -15,16 +16,29 @@ from shelfwatch.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Pace:
-    """Without an ``interval``, such as "1 minute", a stream works off what has landed and stops."""
+    """How a stream runs.
+
+    Without an ``interval``, such as "1 minute", it works off what has landed and stops. With ``max_lateness``,
+    such as "3 days", a stream that counts fetches forgets their ids after that long and ignores later arrivals.
+    """
 
     interval: str | None = None
     max_files: int | None = None
+    max_lateness: str | None = None
     compact_after: int = 32
 
 
 CATCH_UP = Pace()
 
 
+def once_each(fetches: DataFrame, key: list[str], pace: Pace) -> DataFrame:
+    """Drop redelivered fetches from a stream."""
+    if not pace.max_lateness:
+        return fetches.dropDuplicates(key)
+    timed = fetches.selectExpr("*", f"timestamp_seconds({times.epoch_seconds('fetched_at')}) AS instant")
+    return timed.withWatermark("instant", pace.max_lateness).dropDuplicatesWithinWatermark(key).drop("instant")
+
+
 def start(
     rows: DataFrame,
     warehouse: Warehouse,
@@ -45,7 +59,7 @@ def start(
         # A repeated batch is computed all the same, since that is what rebuilds the stream's state.
         with staged(batch, warehouse.spark) as arrived:
             warehouse.refresh()
-            if batch_id > warehouse.marks.get(mark, -1):
+            if batch_id > warehouse.marks.get(mark, -1) and not arrived.isEmpty():
                 warehouse.commit(changes_of(arrived), {mark: batch_id})
         for table in compacted:
             if len(warehouse.folders(table)) > pace.compact_after:

@@ -101,3 +101,26 @@ def test_pages_wait_beyond_a_gap_and_a_late_fetch_can_reopen_a_position(arriving
     )
     assert status(build.page(3, 1, build.listing(11))) == ((None, 2, 0), [11, 22])
     assert status(build.page(4, 2, build.listing(22), 5)) == ((3, 2, 1), [11, 22])
+
+
+def test_a_bound_on_lateness_drops_only_what_comes_later(arriving):
+    def counted(*fetches):
+        rows = [build.play_response(number, "a.a", None, minute) for number, minute in fetches]
+        warehouse = arriving(monitoring.watch_fetches, "play_responses", *rows, pace=Pace(max_lateness="2 hours"))
+        return values_of(warehouse.read(monitoring.FETCH_HEALTH), "hour(hour_start)", "fetches")
+
+    assert counted((1, 0), (2, 600), (2, 600)) == [(0, 1), (10, 1)]
+    assert counted((1, 0), (2, 600), (3, 500), (4, 10)) == [(0, 1), (8, 1), (10, 1)]
+
+
+def test_streams_with_different_tables_run_side_by_side(spark, warehouse_of):
+    bodies = [build.THROTTLED, build.app_answer(price=1_000_000, currency="USD")]
+    location = warehouse_of(play_responses=[build.play_response(number, "a.a", text) for number, text in enumerate(bodies)]).location
+    kept = {
+        play.CURRENT_PRICES: play.follow_prices,
+        monitoring.FETCH_HEALTH: monitoring.watch_fetches,
+        monitoring.EPISODES: monitoring.watch_rate_limits,
+    }
+    for stream in [start(Warehouse(spark, location)) for start in kept.values()]:
+        stream.awaitTermination()
+    assert [Warehouse(spark, location).read(table).count() for table in kept] == [1, 1, 1]
