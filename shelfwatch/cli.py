@@ -174,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = _add(commands, "stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help='such as "1 minute"; without it the stream catches up and stops')
-    stream.add_argument("--max-files", type=int, help="landed files per micro-batch")
+    stream.add_argument("--max-files", type=int, default=sink.CATCH_UP.max_files, help="landed files per micro-batch")
     stream.add_argument("--max-lateness", help='such as "3 days"; bounds the state, but later fetches are not counted')
     query = _add(commands, "query", _query)
     query.add_argument("name", choices=sorted(registry.queries()), metavar="NAME", help="one of %(choices)s")

@@ -41,7 +41,7 @@ def _distances(members: DataFrame, centres: DataFrame) -> DataFrame:
     """A pattern's squared distance is its centre's squared length plus 1 - 2 * mean for each category that it has."""
     cell = "struct(profile, category) AS cell"
     term = "coalesce(1 - 2 * mean, sum(mean * mean) OVER (PARTITION BY profile), 0) AS term"
-    terms = members.selectExpr("*", cell).join(centres.selectExpr(cell, term), "cell")
+    terms = salted_join(members.selectExpr("*", cell), centres.selectExpr(cell, term), ["cell"], "categories")
     return aggregate(terms, ["categories", "profile"], distance="greatest(sum(term), 0)")
 
 

@@ -9,11 +9,13 @@ so the first few of every context hold the best suggestions and no context is pa
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwatch.analytics import features
 from shelfwatch.models.splits import IS_HELD_OUT
 from shelfwatch.operators.documents import sound
 from shelfwatch.operators.relational import aggregate, salted_join, top_per_group, union, with_group_totals
+from shelfwatch.session import checkpoint
 from shelfwatch.sources.staging import stage
 
 _CONTEXT = ["reason", "context"]
@@ -80,9 +82,9 @@ def _trust(apps: DataFrame, count: int) -> DataFrame:
 
 def suggest(apps: DataFrame, count: int = 10) -> DataFrame:
     """Up to ``count`` suggestions with ``score`` and ``reason`` for each of ``app_lists`` that has no list."""
-    scored = (
-        _candidates(apps, "array_size(linked) = 0", count).join(_trust(apps, count), ["reason", "standing"], "left")
-    )
+    # At most count + 1 standings for each of five reasons.
+    trust = F.broadcast(checkpoint(_trust(apps, count)))
+    scored = _candidates(apps, "array_size(linked) = 0", count).join(trust, ["reason", "standing"], "left")
     best = aggregate(
         scored, ["app_id", "candidate"], best="max(struct(coalesce(score, 0) AS score, -standing AS lead, reason))"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import sql
 from shelfwatch.operators.apple.pages import FETCH_ORDER
-from shelfwatch.operators.relational import absent_from, aggregate, earliest, union
+from shelfwatch.operators.relational import absent_from, aggregate, earliest, salted_join, union
 from shelfwatch.settings import APPLE_STOREFRONT, CRAWL_GENRES, CRAWL_LETTERS
 
 POSITION = ["genre", "letter"]
@@ -63,7 +63,7 @@ def advance(progress: DataFrame, pages: DataFrame) -> DataFrame:
     )
     stops = aggregate(candidates, PAGE, has_next="max(has_next)").where("has_next IS NOT TRUE")
     nearest = aggregate(
-        stops.join(starts, POSITION),
+        salted_join(stops, starts, POSITION, "page_no"),
         [*POSITION, "first_page"],
         stop="min(struct(page_no, has_next IS NULL AS is_gap)) FILTER (WHERE page_no >= first_page)",
     )
@@ -77,7 +77,7 @@ def advance(progress: DataFrame, pages: DataFrame) -> DataFrame:
 
 def links_read(advanced: DataFrame, pages: DataFrame) -> DataFrame:
     """Per position and app, the number of ``links`` on the pages that the position has read."""
-    read = pages.join(advanced, POSITION).where("page_no BETWEEN first_page AND last_page")
+    read = salted_join(pages, advanced, POSITION, "page_no").where("page_no BETWEEN first_page AND last_page")
     return aggregate(read.selectExpr(*POSITION, "explode(app_ids) AS app_id"), [*POSITION, "app_id"], links="count(*)")
 
 

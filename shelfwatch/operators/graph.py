@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import sql
-from shelfwatch.operators.relational import aggregate, union, with_group_totals
+from shelfwatch.operators.relational import aggregate, salted_join, union, with_group_totals
 from shelfwatch.session import checkpoint
 from shelfwatch.sources.staging import stage
 
+# Pairs of ids, so a few tens of megabytes at most.
+MAX_BROADCAST_MERGES = 200_000
+
 _BOTH_WAYS = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
 _DOWNHILL = ("greatest(source, target) AS source", "least(source, target) AS target")
 _OWN_TARGETS = "any_value(targets, true)"
@@ -146,10 +148,22 @@ def _merges(edges: DataFrame, total_volume: int) -> DataFrame:
     return movers.selectExpr("node", "pick.target AS community", "pick.gain")
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Neither side is aggregated on the key, which lets adaptive execution split the rows of a hub."""
-    names = merges.selectExpr(f"node AS {column}", "community AS new_name")
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+class _Level:
+    """The merges of one level, with their number and their total gain."""
+
+    def __init__(self, edges: DataFrame, total_volume: int) -> None:
+        merges = stage(_merges(edges, total_volume))
+        self.count, self.gain = merges.selectExpr("count(*)", "coalesce(sum(gain), 0)").first()
+        self.merges = merges.drop("gain")
+
+    def applied(self, rows: DataFrame, column: str, spread_by: str) -> DataFrame:
+        """``rows`` with the nodes in ``column`` replaced by the communities that they have joined."""
+        names = self.merges.selectExpr(f"node AS {column}", "community AS new_name")
+        if self.count <= MAX_BROADCAST_MERGES:
+            joined = rows.join(F.broadcast(names), column, "left")
+        else:
+            joined = salted_join(rows, names, [column], spread_by, "left")
+        return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
 def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
@@ -160,10 +174,11 @@ def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
     """
     total_volume = max(2 * edges.count(), 1)
     edges = edges.selectExpr("*", "1L AS weight")
-    levels = [stage(_merges(edges, total_volume))]
-    while (levels[-1].selectExpr("sum(gain)").first()[0] or 0) >= min_gain:
-        moved = _renamed(_renamed(edges, "source", levels[-1]), "target", levels[-1])
+    level = _Level(edges, total_volume)
+    placed = level.merges
+    while level.count and level.gain >= min_gain:
+        moved = level.applied(level.applied(edges, "source", "target"), "target", "source")
         edges = stage(aggregate(moved.selectExpr(*_DOWNHILL, "weight"), ["source", "target"], weight="sum(weight)"))
-        levels.append(stage(_merges(edges, total_volume)))
-    placed = (merges.drop("gain") for merges in levels)
-    return reduce(lambda earlier, merges: _renamed(earlier, "community", merges).unionByName(merges), placed)
+        level = _Level(edges, total_volume)
+        placed = checkpoint(level.applied(placed, "community", "node").unionByName(level.merges))
+    return placed

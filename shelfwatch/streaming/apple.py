@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.jobs import catalogue
 from shelfwatch.operators.apple import batches, crawl, pages, responses
 from shelfwatch.operators.apple.crawl import PAGE, POSITION
-from shelfwatch.operators.relational import absent_from, aggregate
+from shelfwatch.operators.relational import absent_from, aggregate, salted_join
 from shelfwatch.session import checkpoint
 from shelfwatch.sources.warehouse import Change, Warehouse, upsert
 from shelfwatch.streaming import sink
@@ -39,10 +39,10 @@ def _advancing(warehouse: Warehouse, arrived: DataFrame) -> catalogue.Changes:
     followed = warehouse.read(CRAWL_STATUS, _STATUS_SCHEMA).selectExpr(*POSITION, "first_page AS page_reached")
     starts = absent_from(warehouse.read("spider_progress"), followed, on=POSITION).unionByName(followed)
     held = absent_from(warehouse.read(HELD_PAGES, arrived.schema), arrived, on=PAGE)
-    listings = held.join(touched, POSITION, "left_semi").unionByName(arrived)
+    listings = checkpoint(salted_join(held, touched, POSITION, "page_no").unionByName(arrived))
     advanced = checkpoint(crawl.advance(starts.join(touched, POSITION, "left_semi"), listings))
     status = aggregate(
-        listings.join(advanced, POSITION),
+        salted_join(listings, advanced, POSITION, "page_no"),
         [*POSITION, "first_page", "page_reached", "pages_crawled"],
         pages_waiting="count_if(page_no > page_reached)",
     )

@@ -99,11 +99,8 @@ def _joining_episodes(warehouse: Warehouse, hits: DataFrame) -> catalogue.Change
         .where("ended_at >= earliest AND started_at <= latest")
     )
     spans = aggregate(reopened, ["country"], earliest="min(started_at)", latest="max(ended_at)")
-    held = (
-        warehouse.read(THROTTLED_SLOTS, arrived.schema)
-        .join(spans, "country")
-        .where("first_hit BETWEEN earliest AND latest")
-    )
+    slots = salted_join(warehouse.read(THROTTLED_SLOTS, arrived.schema), spans, ["country"], "slot, app_id")
+    held = slots.where("first_hit BETWEEN earliest AND latest")
     rebuilt = _episodes(held.select(*arrived.columns).unionByName(arrived))
     return {
         THROTTLED_SLOTS: append(arrived),

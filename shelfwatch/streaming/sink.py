@@ -23,7 +23,7 @@ class Pace:
     """
 
     interval: str | None = None
-    max_files: int | None = None
+    max_files: int = 10_000
     max_lateness: str | None = None
     compact_after: int = 32
 

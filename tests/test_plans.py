@@ -5,7 +5,6 @@ from unittest import mock
 
 import pytest
 
-from shelfwatch.operators import graph
 from shelfwatch.plans import registry, reports
 from shelfwatch.sources import scans
 from shelfwatch.sources.warehouse import Warehouse
@@ -52,13 +51,12 @@ def plan_at_scale(spark, data_dir, configured):
 
 @pytest.fixture
 def eager_skew_handling(configured):
-    """Scales Spark's idea of a full file and a skewed partition down to test data."""
+    """Scales Spark's idea of a skewed partition down to test data."""
     configured(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.files.maxRecordsPerFile": "500",
         }
     )
 
@@ -102,11 +100,3 @@ def test_a_bundle_id_that_most_apps_share_is_split(spark, warehouse_of, eager_sk
     matches = reports.cross_store_matches(spark, location)
     assert len(matches.collect()) == 5000
     assert "skew=true" in plan_of(matches)
-
-
-def test_the_members_of_a_huge_community_are_split(spark, eager_skew_handling):
-    star = spark.range(1, 5000, numPartitions=8).selectExpr("id AS source", "0L AS target")
-    path = spark.range(5000, 5008).selectExpr("id + 1 AS source", "id AS target")
-    placed = graph.communities(star.union(path))
-    assert sum(row.community == 0 for row in placed.collect()) == 4999
-    assert "skew=true" in plan_of(placed)

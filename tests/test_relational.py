@@ -91,7 +91,9 @@ def test_breadth_first_search_has_no_depth_limit(spark):
     ]
 
 
-def test_communities_find_cliques_on_a_ring(spark):
+@pytest.mark.parametrize("broadcast_limit", [graph.MAX_BROADCAST_MERGES, 0], ids=["broadcast", "salted"])
+def test_communities_find_cliques_on_a_ring(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_MERGES", broadcast_limit)
     cliques = [range(start, start + 5) for start in range(0, 30, 5)]
     pairs = [(left, right) for clique in cliques for left in clique for right in clique] + [
         (one[4], (one[4] + 1) % 30) for one in cliques

@@ -115,7 +115,8 @@ def test_a_bound_on_lateness_drops_only_what_comes_later(arriving):
 
 def test_streams_with_different_tables_run_side_by_side(spark, warehouse_of):
     bodies = [build.THROTTLED, build.app_answer(price=1_000_000, currency="USD")]
-    location = warehouse_of(play_responses=[build.play_response(number, "a.a", text) for number, text in enumerate(bodies)]).location
+    landed = [build.play_response(number, "a.a", text) for number, text in enumerate(bodies)]
+    location = warehouse_of(play_responses=landed).location
     kept = {
         play.CURRENT_PRICES: play.follow_prices,
         monitoring.FETCH_HEALTH: monitoring.watch_fetches,
