@@ -26,13 +26,13 @@ def networks(play_scraped: DataFrame) -> DataFrame:
         )
     )
     holders = apps.selectExpr("node AS source", "explode(contacts) AS contact").distinct()
-    ties = with_group_totals(holders, "contact", "source", target=("min", "source"))
+    ties = with_group_totals(holders, "contact", "source", target="min(source)")
     developers = (
         aggregate(apps, ["node"], apps="count(*)")
         .join(graph.connected_components(ties), "node", "left")
         .selectExpr("node AS developer_id", "coalesce(component, node) AS network_id", "apps")
     )
     sized = with_group_totals(
-        developers, "network_id", "developer_id", network_developers=("sum", "1"), network_apps=("sum", "apps")
+        developers, "network_id", "developer_id", network_developers="count(*)", network_apps="sum(apps)"
     )
     return sized.select("developer_id", "network_id", "network_developers", "network_apps")

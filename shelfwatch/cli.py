@@ -21,6 +21,8 @@ from shelfwatch.streaming import play as play_streams
 logger = logging.getLogger("shelfwatch")
 
 Options = argparse.Namespace
+Command = Callable[[Warehouse, Options], None]
+Commands = argparse._SubParsersAction
 
 STREAMS = {
     "play-ingest": play_streams.ingest,
@@ -67,10 +69,10 @@ def _play_refresh(warehouse: Warehouse, options: Options) -> None:
 def _play_export(warehouse: Warehouse, options: Options) -> None:
     """export apps and prices as Parquet"""
     if options.by_market or options.only:
-        exports.export_play_apps_by_market(warehouse, options.output, options.only, options.strict)
+        exports.export_play_apps_by_market(warehouse, options.output, options.only, options.strict, options.level)
     else:
-        exports.export_play_apps(warehouse, options.output, options.require_similar, options.strict)
-    exports.export_play_prices(warehouse, options.output)
+        exports.export_play_apps(warehouse, options.output, options.require_similar, options.strict, options.level)
+    exports.export_play_prices(warehouse, options.output, options.level)
 
 
 def _apple_spider(warehouse: Warehouse, options: Options) -> None:
@@ -85,7 +87,7 @@ def _apple_scrape(warehouse: Warehouse, options: Options) -> None:
 
 def _apple_export(warehouse: Warehouse, options: Options) -> None:
     """export apps as Parquet"""
-    exports.export_apple_apps(warehouse, options.output, options.strict)
+    exports.export_apple_apps(warehouse, options.output, options.strict, options.level)
 
 
 def _audit(warehouse: Warehouse, options: Options) -> None:
@@ -119,9 +121,7 @@ def _query(warehouse: Warehouse, options: Options) -> None:
         rows.show(options.rows)
 
 
-def _add(
-    commands, name: str, run: Callable[[Warehouse, Options], None], strict: bool = False
-) -> argparse.ArgumentParser:
+def _add(commands: Commands, name: str, run: Command, strict: bool = False) -> argparse.ArgumentParser:
     command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
     command.set_defaults(run=run)
     if strict:
@@ -129,7 +129,7 @@ def _add(
     return command
 
 
-def _add_store(commands, store: str):
+def _add_store(commands: Commands, store: str) -> Commands:
     parser = commands.add_parser(store, help=f"collect and export {store.title()} apps")
     parser.set_defaults(store=store)
     store_commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -137,16 +137,21 @@ def _add_store(commands, store: str):
     return store_commands
 
 
-def _add_play(commands) -> None:
+def _add_export(commands: Commands, run: Command) -> argparse.ArgumentParser:
+    command = _add(commands, "export", run, strict=True)
+    command.add_argument("output")
+    command.add_argument("--level", type=int, default=exports.ARCHIVE_LEVEL, help="zstd level (default: %(default)s)")
+    return command
+
+
+def _add_play(commands: Commands) -> None:
     for name, run in (("scrape", _play_scrape), ("ingest", _play_ingest)):
         command = _add(commands, name, run, strict=True)
         command.add_argument("--country", default=DEFAULT_MARKETS.home_country)
         command.add_argument("--language", default=DEFAULT_MARKETS.language)
         command.add_argument("--extra-countries", nargs="*", default=DEFAULT_MARKETS.extra_countries)
     _add(commands, "refresh", _play_refresh)
-    export = _add(commands, "export", _play_export, strict=True)
-    export.add_argument("output")
-    layout = export.add_mutually_exclusive_group()
+    layout = _add_export(commands, _play_export).add_mutually_exclusive_group()
     layout.add_argument("--require-similar", action="store_true", help="leave out apps without similar apps")
     layout.add_argument("--by-market", action="store_true", help="one folder per country and language")
     layout.add_argument(
@@ -154,10 +159,10 @@ def _add_play(commands) -> None:
     )
 
 
-def _add_apple(commands) -> None:
+def _add_apple(commands: Commands) -> None:
     _add(commands, "spider", _apple_spider).add_argument("--storefront", default=APPLE_STOREFRONT)
     _add(commands, "scrape", _apple_scrape).add_argument("--include-unknown", action="store_true")
-    _add(commands, "export", _apple_export, strict=True).add_argument("output")
+    _add_export(commands, _apple_export)
 
 
 def _parser() -> argparse.ArgumentParser:

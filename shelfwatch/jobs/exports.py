@@ -25,9 +25,10 @@ PLAY_APPS_BY_MARKET = "play_export_by_market"
 PLAY_PRICES = "play_price_export"
 APPLE_APPS = "apple_export"
 
-# Level 19 sets up some 90 MB of tables for every page, which the small files of minor markets would never repay.
+# zstd levels. The archive level sets up some 90 MB of tables for every page and compresses a few megabytes a
+# second, which pays for a dataset that is published once but not for routine runs or the files of minor markets.
 ARCHIVE_LEVEL = 19
-BY_MARKET_LEVEL = 9
+ROUTINE_LEVEL = 9
 
 REQUIRED_PRICE_COLUMNS = ("scraped_when", "app_id", "country", "currency", "price")
 
@@ -70,7 +71,7 @@ def export_play_apps_by_market(
     output: str,
     only: Sequence[tuple[str, str]] = (),
     strict: bool = False,
-    level: int = BY_MARKET_LEVEL,
+    level: int = ROUTINE_LEVEL,
 ) -> DataFrame:
     """Export into one folder per country and language; ``only`` rewrites those pairs and leaves the others.
 

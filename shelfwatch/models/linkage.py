@@ -117,7 +117,7 @@ def _with_probability(pairs: DataFrame) -> DataFrame:
 def link(play_scraped: DataFrame, apple_scraped: DataFrame, threshold: float = 0.5) -> Linkage:
     """Link listings where the model's probability is at least ``threshold``."""
     both = stage(union([_listings(play_scraped, "play"), _listings(apple_scraped, "apple")]))
-    stores = with_group_totals(both, "package", "app_id", first_store=("min", "store"), last_store=("max", "store"))
+    stores = with_group_totals(both, "package", "app_id", first_store="min(store)", last_store="max(store)")
     listings = stage(stores.selectExpr(*both.columns, "first_store <> last_store AS matched"))
     likely = _with_probability(_compared(listings)).where(F.col("probability") >= threshold)
     chosen = stage(latest(likely, ["apple_app_id"], ["probability", "play_app_id"]))

@@ -36,7 +36,7 @@ def _candidates(apps: DataFrame, asking: str, count: int) -> DataFrame:
     listed = union([links, apps.selectExpr("app_id AS candidate", "developer_id", "genre_id", f"{asking} AS asks")])
     known = stage(
         with_group_totals(
-            listed, "candidate", "referrer", mentions=("sum", "int(referrer IS NOT NULL)"), is_asking=("max", "asks")
+            listed, "candidate", "referrer", mentions="count(referrer)", is_asking="max(asks)"
         ),
     )
     family = "concat(developer_id, '/', genre_id)"

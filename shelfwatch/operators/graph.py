@@ -100,12 +100,12 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     halves = edges.selectExpr(_BOTH_WAYS)
-    around = with_group_totals(halves, "source", "target", lowest=("min", "least(source, target)"))
+    around = with_group_totals(halves, "source", "target", lowest="min(least(source, target))")
     return around.where("target > source").selectExpr("target AS source", "lowest AS target").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    below = with_group_totals(edges, "source", "target", lowest=("min", "target"))
+    below = with_group_totals(edges, "source", "target", lowest="min(target)")
     return below.selectExpr("IF(target = lowest, source, target) AS source", "lowest AS target").distinct()
 
 
@@ -131,7 +131,7 @@ def _merges(edges: DataFrame, total_volume: int) -> DataFrame:
 
     As a node that is merged into never moves itself, every community stays connected.
     """
-    halves = with_group_totals(edges.selectExpr(_BOTH_WAYS, "weight"), "source", "target", volume=("sum", "weight"))
+    halves = with_group_totals(edges.selectExpr(_BOTH_WAYS, "weight"), "source", "target", volume="sum(weight)")
     pairs = aggregate(
         halves.where("source <> target").selectExpr(*_DOWNHILL, "weight", "volume"),
         ["source", "target"],

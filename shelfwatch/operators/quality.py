@@ -78,15 +78,15 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each offending row as a JSON ``record`` with its table and rule; ``row_count`` counts identical rows."""
     rows = union(_checked_rows(name, table) for name, table in tables.items())
     rows = checkpoint(aggregate(rows, rows.columns, copies="count(*)"))
-    repeated = with_group_totals(rows, "row_key", "record", kept=("min", "record")).selectExpr(
+    repeated = with_group_totals(rows, "row_key", "record", kept="min(record)").selectExpr(
         "table_name", "'unique_key' AS rule_name", "record", "copies - int(record = kept) AS row_count"
     )
     related = with_group_totals(
         rows,
         "app_key",
         "record",
-        is_known=("max", "endswith(table_name, '_apps')"),
-        is_scraped=("max", "endswith(table_name, '_scraped')"),
+        is_known="max(endswith(table_name, '_apps'))",
+        is_scraped="max(endswith(table_name, '_scraped'))",
     )
     relations = {rule: f"{test} AND table_name IN ({_bound_by(rule)})" for rule, test in RELATIONS.items()}
     others = related.selectExpr(

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import sql
 from shelfwatch.session import checkpoint
 
-# A hot key is split into at most this many pieces.
+# A hot key is split into at most this many pieces, which also bounds the set of salts that a key has in use.
 SALTS = 1024
+_SALTS_IN_USE = "collect_set(_salt)"
 
 
 def computed_once(rows: DataFrame, **columns: str) -> DataFrame:
@@ -67,6 +68,10 @@ def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
 
 
+def _copied_to_pieces(keys: DataFrame) -> DataFrame:
+    return keys.selectExpr("* EXCEPT (_salts)", "explode(_salts) AS _salt")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may be very common, to ``lookup``, in which keys are rare.
 
@@ -74,19 +79,18 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     so rare keys are not multiplied. ``rows`` is read twice and should be cheap or checkpointed.
     """
     pieces = _salted(rows, spread_by)
-    copies = pieces.select(*on, "_salt").distinct().join(lookup, list(on))
-    return pieces.join(copies, [*on, "_salt"], how).drop("_salt")
+    wanted = aggregate(pieces, on, _salts=_SALTS_IN_USE).join(lookup, list(on))
+    return pieces.join(_copied_to_pieces(wanted), [*on, "_salt"], how).drop("_salt")
 
 
-def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: tuple[str, str]) -> DataFrame:
-    """Give each row totals over all rows with its non-null ``key``, without gathering these in one task.
+def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: str) -> DataFrame:
+    """Give each row aggregates over all rows with its non-null ``key``, as a window would.
 
-    A total is a pair of ``sum``, ``min`` or ``max`` and the SQL that it is taken of. ``rows`` is read twice.
+    Unlike a window, this never gathers a group in one task. ``rows`` is read twice.
     """
     pieces = _salted(rows, spread_by)
-    partial = aggregate(pieces, [key, "_salt"], **{name: f"{how}({what})" for name, (how, what) in totals.items()})
-    complete = {name: f"{how}({name}) OVER (PARTITION BY {key})" for name, (how, _) in totals.items()}
-    return pieces.join(partial.selectExpr(key, "_salt", *sql.aliased(complete)), [key, "_salt"]).drop("_salt")
+    groups = aggregate(pieces, [key], _salts=_SALTS_IN_USE, **totals)
+    return pieces.join(_copied_to_pieces(groups), [key, "_salt"]).drop("_salt")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int, place: str = "place") -> DataFrame:

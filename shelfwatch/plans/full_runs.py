@@ -41,23 +41,28 @@ def play_full_run(
     output: str | None = None,
     id_files: Sequence[str] = (),
     markets: Markets = DEFAULT_MARKETS,
+    level: int = exports.ROUTINE_LEVEL,
 ) -> DataFrame:
     """Import, scrape until the frontier stops growing, and export; returns each known app's origin and state."""
     tables = Warehouse(spark, location).branch(output)
     snapshots = _imported(tables, "play", id_files)
     play.scrape(tables, tables.scan("play_responses"), markets)
-    exports.export_play_apps(tables, f"{tables.location}/exports")
-    exports.export_play_prices(tables, f"{tables.location}/exports")
+    exports.export_play_apps(tables, f"{tables.location}/exports", level=level)
+    exports.export_play_prices(tables, f"{tables.location}/exports", level=level)
     return _report(tables, "play", snapshots, "discovered")
 
 
 def apple_full_run(
-    spark: SparkSession, location: str, output: str | None = None, id_files: Sequence[str] = ()
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    id_files: Sequence[str] = (),
+    level: int = exports.ROUTINE_LEVEL,
 ) -> DataFrame:
     """Seed, import, crawl, reconcile and export; returns each known app's origin and state."""
     tables = Warehouse(spark, location).branch(output)
     snapshots = _imported(tables, "apple", id_files)
     apple.spider(tables, tables.scan("apple_pages"))
     apple.ingest(tables, tables.scan("apple_responses"), only_known=True)
-    exports.export_apple_apps(tables, f"{tables.location}/exports")
+    exports.export_apple_apps(tables, f"{tables.location}/exports", level=level)
     return _report(tables, "apple", snapshots, "crawled")

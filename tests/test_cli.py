@@ -25,7 +25,7 @@ def test_play_from_import_to_export(spark, run, tmp_path):
     assert run("play", "import", tmp_path / "ids.txt") == 0
     assert run("play", "scrape", "--strict", "--extra-countries") == 0
     assert run("compact", "play_scraped") == 0
-    assert run("play", "export", tmp_path / "out") == 0
+    assert run("play", "export", tmp_path / "out", "--level", 3) == 0
     assert run("query", "frontier_progress", "--save", tmp_path / "progress") == 0
     exported = Warehouse(spark, tmp_path / "out")
     assert values_of(exported.read(exports.PLAY_APPS), "app_id", "similar") == [

@@ -43,7 +43,7 @@ def test_a_salted_join_equals_a_join_but_stays_balanced(spark, skewed, many_part
 
 
 def test_group_totals_equal_a_window_but_stay_balanced(skewed, many_partitions):
-    totals = relational.with_group_totals(skewed, "key", "id", size=("sum", "1"), lowest=("min", "id"))
+    totals = relational.with_group_totals(skewed, "key", "id", size="count(*)", lowest="min(id)")
     over = "OVER (PARTITION BY key)"
     assert values_of(totals, "id", "size", "lowest") == values_of(skewed, "id", f"count(*) {over}", f"min(id) {over}")
     assert largest_share(totals) < 0.2
