@@ -66,11 +66,7 @@ def ingest(warehouse: Warehouse, landed: DataFrame, only_known: bool = False) ->
     settled = absent_from(batches.settle(decoded), *catalogue.settled_tables(warehouse, "apple"))
     if only_known:
         settled = settled.join(warehouse.read("apple_apps"), "app_id", "left_semi")
-    settled = stage(batches.with_documents(settled, decoded))
-    changes = (
-        catalogue.new_apps(warehouse, "apple", settled)
-        | catalogue.numbered_rows(warehouse, "apple_scraped", settled.where("state = 'scraped'"))
-        | catalogue.numbered_rows(warehouse, "apple_not_found", settled.where("state = 'not_found'"))
-    )
+    settled = stage(batches.with_documents(catalogue.with_row_ids(warehouse, "apple", settled), decoded))
+    changes = catalogue.new_apps(warehouse, "apple", settled) | catalogue.outcome_rows("apple", settled)
     catalogue.commit_and_set_aside(warehouse, changes, responses.unusable(decoded))
     return settled.select("app_id", "state", "batch_id", "scraped_when", "title", "price", "label_count")

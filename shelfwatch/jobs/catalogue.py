@@ -52,10 +52,18 @@ def new_apps(warehouse: Warehouse, store: str, apps: DataFrame) -> Changes:
     return new_rows(warehouse, f"{store}_apps", apps.select("app_id").distinct(), ["app_id"])
 
 
-def numbered_rows(warehouse: Warehouse, table: str, rows: DataFrame, remove: DataFrame | None = None) -> Changes:
-    """Add rows to a scraped or not-found table under fresh ids, after dropping the apps in ``remove``."""
-    numbered = with_new_ids(rows, warehouse.read(table, schemas.STORED[table]), schemas.columns(table)[0])
-    return {table: Change(numbered, remove=remove)}
+def with_row_ids(warehouse: Warehouse, store: str, apps: DataFrame) -> DataFrame:
+    """Give each app a fresh id for either outcome. This shuffles, so it is best done before documents are joined."""
+    scraped, not_found = (
+        warehouse.read(table, schemas.STORED[table]) for table in (f"{store}_scraped", f"{store}_not_found")
+    )
+    return with_new_ids(apps, scrape_id=scraped, not_found_id=not_found)
+
+
+def outcome_rows(store: str, settled: DataFrame, remove: DataFrame | None = None) -> Changes:
+    """Add apps with row ids to the scraped or not-found table by ``state``, after dropping ``remove`` from both."""
+    states = ("scraped", "not_found")
+    return {f"{store}_{state}": Change(settled.where(f"state = '{state}'"), remove=remove) for state in states}
 
 
 def new_quarantine_rows(warehouse: Warehouse, rows: DataFrame) -> Changes:

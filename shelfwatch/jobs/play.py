@@ -39,17 +39,18 @@ def _digested(landed: DataFrame, strict: bool) -> DataFrame:
     return digests
 
 
-def _unsettled(warehouse: Warehouse, digests: DataFrame, markets: Markets) -> DataFrame:
-    return stage(absent_from(settlement.settle(digests, markets), *catalogue.settled_tables(warehouse, "play")))
+def _decided(warehouse: Warehouse, digests: DataFrame, markets: Markets) -> DataFrame:
+    """What becomes of each app that is not settled yet."""
+    apps = absent_from(settlement.settle(digests, markets), *catalogue.settled_tables(warehouse, "play"))
+    return stage(catalogue.with_row_ids(warehouse, "play", apps))
 
 
-def _storing(warehouse: Warehouse, settled: DataFrame, scraped: DataFrame) -> catalogue.Changes:
-    return {
-        **catalogue.new_apps(warehouse, "play", settlement.mentioned_apps(settled)),
-        **catalogue.numbered_rows(warehouse, "play_scraped", scraped),
-        **catalogue.numbered_rows(warehouse, "play_not_found", settled.where("state = 'not_found'")),
-        **catalogue.new_rows(warehouse, "play_prices", settlement.price_rows(settled), prices.PRICE_KEY),
-    }
+def _storing(warehouse: Warehouse, settled: DataFrame, with_documents: DataFrame) -> catalogue.Changes:
+    return (
+        catalogue.new_apps(warehouse, "play", settlement.mentioned_apps(settled))
+        | catalogue.outcome_rows("play", with_documents)
+        | catalogue.new_rows(warehouse, "play_prices", settlement.price_rows(settled), prices.PRICE_KEY)
+    )
 
 
 def ingest(
@@ -61,7 +62,7 @@ def ingest(
     body whose format is not understood stops the job before anything is written.
     """
     digests = _digested(landed, strict)
-    settled = _unsettled(warehouse, digests, markets)
+    settled = _decided(warehouse, digests, markets)
     changes = _storing(warehouse, settled, settlement.with_documents(settled, digests))
     catalogue.commit_and_set_aside(warehouse, changes, settlement.set_aside(digests))
     return settled.selectExpr(
@@ -90,19 +91,16 @@ def scrape(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_M
     ids alone and the documents are laid out by round once, so no round reads the documents of another.
     """
     digests = _digested(landed, strict)
-    settled = _unsettled(warehouse, digests, markets).where("state <> 'open'")
+    settled = _decided(warehouse, digests, markets).where("state <> 'open'")
     catalogue.set_aside(warehouse, settlement.set_aside(digests))
     layers = list(_crawl(warehouse, settled.join(warehouse.read("play_apps"), "app_id", "left_semi"), settled))
     if not layers:
         return
     schedule = union(layer.selectExpr("app_id", f"{number} AS round_no") for number, layer in enumerate(layers, 1))
-    scheduled = settled.join(schedule, "app_id")
-    by_round = stage(
-        union([settlement.with_documents(scheduled, digests), scheduled.where("state = 'not_found'")]), "round_no"
-    )
+    by_round = stage(settlement.with_documents(settled.join(schedule, "app_id"), digests), "round_no")
     for number in range(1, len(layers) + 1):
         due = by_round.where(f"round_no = {number}")
-        warehouse.commit(_storing(warehouse, due, due.where("state = 'scraped'")))
+        warehouse.commit(_storing(warehouse, due, due))
         logger.info("stored crawl round %d of %d", number, len(layers))
 
 
@@ -152,13 +150,10 @@ def refresh(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     leaves it.
     """
     before = warehouse.scan("play_scraped")
-    actions = stage(settlement.refresh_actions(settlement.digest(landed.where("kind = 'app'")), before))
+    actions = settlement.refresh_actions(settlement.digest(landed.where("kind = 'app'")), before)
+    actions = stage(catalogue.with_row_ids(warehouse, "play", actions))
     changed = actions.select("app_id")
-    warehouse.commit(
-        catalogue.new_apps(warehouse, "play", changed)
-        | catalogue.numbered_rows(warehouse, "play_scraped", actions.where("action <> 'deleted'"), remove=changed)
-        | catalogue.numbered_rows(warehouse, "play_not_found", actions.where("action = 'deleted'"), remove=changed)
-    )
+    warehouse.commit(catalogue.new_apps(warehouse, "play", changed) | catalogue.outcome_rows("play", actions, changed))
     return settlement.refresh_report(actions, before)
 
 

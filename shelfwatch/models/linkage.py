@@ -19,6 +19,8 @@ from shelfwatch.functions import sql
 from shelfwatch.models.splits import IS_HELD_OUT
 from shelfwatch.operators.documents import sound
 from shelfwatch.operators.relational import aggregate, latest, salted_join, union, with_group_totals, with_position
+from shelfwatch.session import checkpoint
+from shelfwatch.settings import STORES
 from shelfwatch.sources.staging import stage
 
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]++"
@@ -65,34 +67,32 @@ def _listings(scraped: DataFrame, store: str) -> DataFrame:
     )
 
 
-def _singled_out(listings: DataFrame, keys: str) -> DataFrame:
-    """Each Apple listing with the Play listings that one of its ``keys`` fits and no other Play listing has."""
-    keyed = listings.selectExpr("store", "app_id", f"explode({keys}) AS key")
-    owners = aggregate(keyed.where("store = 'play'"), ["key"], play_app_id="max(app_id)", holders="count(*)")
-    asking = keyed.where("store = 'apple'").withColumnRenamed("app_id", "apple_app_id")
-    pairs = salted_join(asking, owners.where("holders = 1"), ["key"], "apple_app_id")
-    return pairs.select("play_app_id", "apple_app_id")
-
-
 def _candidates(listings: DataFrame) -> DataFrame:
-    """Pairs that a title or title word singles out, alone or within a developer or site, and neighbours by title.
+    """Each Apple listing with its two nearest Play listings, by title, in every block that it belongs to.
 
-    Both kinds grow in step with the listings, however many of them share a developer, a site or a word.
+    A block is a developer, a site or the whole store, each also narrowed to one title word. A block of any size
+    costs one sort, and yields no more than two pairs per Apple listing.
     """
-    titled = listings.where("title <> ''")
     scopes = "array('', concat('developer ', developer), concat('site ', host))"
-    names = "array_union(array(title), split(title, ' '))"
-    keys = sql.flat_map(scopes, lambda scope: sql.transform(names, lambda name: f"xxhash64({scope}, {name})"))
-    order = ("developer", "title", "store", "app_id")
-    in_order = with_position(titled.select(*order), *order)
-    return union([_singled_out(titled, keys), _singled_out(in_order, "array(position, position + 1)")]).distinct()
+    words = "array_union(array(''), split(title, ' '))"
+    blocks = sql.flat_map(scopes, lambda scope: sql.transform(words, lambda word: f"xxhash64({scope}, {word})"))
+    order = ("title", "developer", "store", "app_id")
+    entries = listings.where("title <> ''").selectExpr(f"explode({blocks}) AS block", *order)
+    placed = checkpoint(with_position(entries, "block", *order, counting="store = 'play'").drop("title", "developer"))
+    play = placed.where("store = 'play'").selectExpr("block", "position", "app_id AS play_app_id")
+    apple = placed.where("store = 'apple'").selectExpr(
+        "block", "explode(array(position - 1, position)) AS position", "app_id AS apple_app_id"
+    )
+    pairs = salted_join(apple, play, ["block", "position"], "apple_app_id")
+    return pairs.select("play_app_id", "apple_app_id").distinct()
 
 
 def _compared(listings: DataFrame) -> DataFrame:
-    pairs = stage(_candidates(listings))
-    for store in ("play", "apple"):
-        side = listings.where(f"store = '{store}'").selectExpr(f"app_id AS {store}_app_id", f"struct(*) AS {store}")
-        pairs = pairs.join(side, f"{store}_app_id")
+    play, apple = (
+        listings.where(f"store = '{store}'").selectExpr(f"app_id AS {store}_app_id", f"struct(*) AS {store}")
+        for store in STORES
+    )
+    pairs = salted_join(stage(_candidates(listings)), play, ["play_app_id"], "apple_app_id").join(apple, "apple_app_id")
     return stage(
         pairs.selectExpr(
             "play_app_id",
@@ -122,9 +122,9 @@ def link(play_scraped: DataFrame, apple_scraped: DataFrame, threshold: float = 0
     likely = _with_probability(_compared(listings)).where(F.col("probability") >= threshold)
     chosen = stage(latest(likely, ["apple_app_id"], ["probability", "play_app_id"]))
     findable = listings.where("store = 'apple' AND matched AND held_out").selectExpr("count(*)").scalar()
+    judged = aggregate(chosen.where("held_out"), [], precision="avg(label)", found="sum(label)")
+    shown = ("play_app_id", "apple_app_id", "probability", "title_similarity", "developer_similarity")
     return Linkage(
-        chosen.where("label IS NULL")
-        .select("play_app_id", "apple_app_id", "probability", "title_similarity", "developer_similarity"),
-        aggregate(chosen.where("held_out"), [], precision="avg(label)", found="sum(label)")
-        .select("precision", F.try_divide("found", findable).alias("recall")),
+        links=chosen.where("label IS NULL").select(*shown),
+        quality=judged.select("precision", F.try_divide("found", findable).alias("recall")),
     )

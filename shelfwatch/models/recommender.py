@@ -1,9 +1,9 @@
 """Competitors for Play apps that have no similar list, learned from the lists of the others.
 
 An app belongs to several contexts, such as its developer or the list of an app that recommends it, and each
-context ranks its candidates. How far to trust each place in each kind of context is measured on apps whose own
-lists are hidden for the purpose. A candidate scores by its best place, and scores never rise down a ranking,
-so the first few of every context hold the best suggestions and no context is paired with itself in full.
+context ranks its candidates. How far to trust each standing in each kind of context is measured on apps whose
+own lists are hidden for the purpose. A candidate scores by its best standing, and scores never rise down a
+ranking. So the top of every context holds exactly the best suggestions, and no context is paired with itself.
 """
 
 from __future__ import annotations
@@ -12,68 +12,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.analytics import features
-from shelfwatch.models.splits import IS_HELD_OUT
 from shelfwatch.operators.documents import sound
-from shelfwatch.operators.relational import aggregate, salted_join, top_per_group, union, with_group_totals
+from shelfwatch.operators.relational import aggregate, salted_join, top_per_group, union
 from shelfwatch.session import checkpoint
 from shelfwatch.sources.staging import stage
 
 _CONTEXT = ["reason", "context"]
+_DEVELOPER_AND_GENRE = "concat(developer_id, '/', genre_id)"
 
 
 def app_lists(play_scraped: DataFrame) -> DataFrame:
     """Each app with what the model knows of it: genre, developer and the ``linked`` apps on its list."""
-    return stage(
-        sound(play_scraped, "play", "genre_id", "developer_id", "similar").selectExpr(
-            "app_id", "genre_id", "developer_id", f"{features.LINKED_APPS} AS linked", f"{IS_HELD_OUT} AS held_out"
-        )
-    )
+    apps = sound(play_scraped, "play", "genre_id", "developer_id", "similar")
+    return stage(apps.selectExpr("app_id", "genre_id", "developer_id", f"{features.LINKED_APPS} AS linked"))
 
 
-def _candidates(apps: DataFrame, asking: str, count: int) -> DataFrame:
-    """(app_id, candidate, reason, standing) for the apps that meet ``asking``, from the lists of the other apps."""
-    links = apps.where(f"NOT ({asking})").selectExpr("app_id AS referrer", "genre_id", "explode(linked) AS candidate")
-    listed = union([links, apps.selectExpr("app_id AS candidate", "developer_id", "genre_id", f"{asking} AS asks")])
-    known = stage(
-        with_group_totals(
-            listed, "candidate", "referrer", mentions="count(referrer)", is_asking="max(asks)"
-        ),
-    )
-    family = "concat(developer_id, '/', genre_id)"
-    offers = known.selectExpr(
-        f"""stack(5, 'lists_it', IF(is_asking, candidate, NULL), referrer,
-                     'listed_beside', referrer, candidate,
-                     'developer_and_genre', {family}, candidate,
-                     'developer', developer_id, candidate,
-                     'genre', genre_id, candidate) AS (reason, context, offered)""",
-        "mentions",
-    ).where("context IS NOT NULL AND offered IS NOT NULL")
-    ranked = top_per_group(
-        aggregate(offers, [*_CONTEXT, "offered"], support="count(*)", mentions="max(mentions)"),
-        _CONTEXT,
-        "support DESC, mentions DESC, offered",
-        count + 1,
-        "standing",
-    )
-    contexts = known.where("is_asking").selectExpr(
-        "candidate AS app_id",
-        f"""stack(5, 'lists_it', IF(asks, candidate, NULL), 'listed_beside', referrer, 'developer_and_genre', {family},
-                     'developer', developer_id, 'genre', IF(asks, genre_id, NULL)) AS (reason, context)""",
+def _in_context(rows: DataFrame, reason: str, context: str, app_id: str, support: str = "1") -> DataFrame:
+    columns = (f"'{reason}' AS reason", f"{context} AS context", f"{app_id} AS app_id", f"{support} AS support")
+    return rows.selectExpr(*columns).where("context IS NOT NULL")
+
+
+def _rankings(apps: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    """The first ``depth`` candidates of every context, with their ``standing``."""
+    popular = apps.join(aggregate(links, ["app_id"], mentions="count(*)"), "app_id", "left")
+    offers = union(
+        [
+            _in_context(links, "lists_it", "app_id", "referrer", support="-place"),
+            _in_context(links, "listed_beside", "referrer", "app_id", support="-place"),
+            _in_context(popular, "developer_and_genre", _DEVELOPER_AND_GENRE, "app_id", support="mentions"),
+            _in_context(popular, "developer", "developer_id", "app_id", support="mentions"),
+            _in_context(links, "genre", "referrer_genre", "app_id"),
+        ]
     )
-    return (
-        salted_join(contexts, ranked, _CONTEXT, "app_id")
-        .where("offered <> app_id")
-        .selectExpr("app_id", "offered AS candidate", "reason", "standing")
+    supported = aggregate(offers, [*_CONTEXT, "app_id"], support="sum(support)")
+    ranked = top_per_group(supported, _CONTEXT, "support DESC, app_id", depth, "standing")
+    return ranked.selectExpr(*_CONTEXT, "app_id AS candidate", "standing")
+
+
+def _contexts(askers: DataFrame, links: DataFrame) -> DataFrame:
+    """The contexts that each of the ``askers`` belongs to."""
+    mentions = salted_join(links, askers.select("app_id"), ["app_id"], "referrer")
+    memberships = [
+        _in_context(askers, "lists_it", "app_id", "app_id"),
+        _in_context(mentions, "listed_beside", "referrer", "app_id"),
+        _in_context(askers, "developer_and_genre", _DEVELOPER_AND_GENRE, "app_id"),
+        _in_context(askers, "developer", "developer_id", "app_id"),
+        _in_context(askers, "genre", "genre_id", "app_id"),
+    ]
+    return checkpoint(union(memberships).drop("support"))
+
+
+def _candidates(apps: DataFrame, asks: str, count: int) -> DataFrame:
+    """The candidates for the apps that meet ``asks``, drawn from the lists of the other apps."""
+    links = apps.where(f"NOT ({asks})").selectExpr(
+        "app_id AS referrer", "genre_id AS referrer_genre", "posexplode(linked) AS (place, app_id)"
     )
+    # One more than asked for, since an app may lead its own context.
+    offered = salted_join(_contexts(apps.where(asks), links), _rankings(apps, links, count + 1), _CONTEXT, "app_id")
+    return offered.where("candidate <> app_id").select("app_id", "candidate", "reason", "standing")
 
 
-def _trust(apps: DataFrame, count: int) -> DataFrame:
+def learn_trust(apps: DataFrame, count: int = 10) -> DataFrame:
     """For each reason and standing, the share of the candidates down to there that were on a hidden list."""
-    hidden = "held_out AND array_size(linked) > 0"
+    # Hidden by hash: related apps have related scrape ids, and would all be hidden together.
+    hidden = "pmod(xxhash64(app_id), 5) = 0 AND array_size(linked) > 0"
     answers = apps.where(hidden).selectExpr("app_id", "explode(linked) AS candidate", "true AS hit")
     trials = _candidates(apps, hidden, count).distinct().join(answers, ["app_id", "candidate"], "left")
     so_far = "OVER (PARTITION BY reason ORDER BY standing)"
-    return (
+    return checkpoint(
         aggregate(trials, ["reason", "standing"], hits="count(hit)", trials="count(*)")
         .selectExpr("reason", "standing", f"sum(hits) {so_far} / (sum(trials) {so_far} + 1) AS score")
         .selectExpr("reason", "standing", f"min(score) {so_far} AS score")
@@ -83,11 +89,10 @@ def _trust(apps: DataFrame, count: int) -> DataFrame:
 def suggest(apps: DataFrame, count: int = 10) -> DataFrame:
     """Up to ``count`` suggestions with ``score`` and ``reason`` for each of ``app_lists`` that has no list."""
     # At most count + 1 standings for each of five reasons.
-    trust = F.broadcast(checkpoint(_trust(apps, count)))
+    trust = F.broadcast(learn_trust(apps, count))
     scored = _candidates(apps, "array_size(linked) = 0", count).join(trust, ["reason", "standing"], "left")
-    best = aggregate(
-        scored, ["app_id", "candidate"], best="max(struct(coalesce(score, 0) AS score, -standing AS lead, reason))"
-    )
+    merit = "struct(coalesce(score, 0) AS score, -standing AS lead, reason)"
+    best = aggregate(scored, ["app_id", "candidate"], best=f"max({merit})")
     return top_per_group(best, ["app_id"], "best DESC, candidate", count).selectExpr(
         "app_id", "place", "candidate AS suggested_app_id", "best.score", "best.reason"
     )

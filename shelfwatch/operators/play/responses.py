@@ -19,6 +19,7 @@ SECTIONS = {
 
 IS_ANSWER = "outcome IN ('ok', 'not_found')"
 DESCRIBES_APP = "kind = 'app' AND outcome = 'ok'"
+ANSWERED_STATE = "IF(outcome = 'ok', 'scraped', 'not_found')"
 IS_FAULTY = "outcome IN ('quarantine', 'fatal')"
 FAULT_COLUMNS = ("stage", "errors", "payload")
 REQUEST_KEY = ("app_id", "kind", "country")

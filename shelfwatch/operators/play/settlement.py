@@ -12,7 +12,7 @@ from shelfwatch.operators import documents
 from shelfwatch.operators.play import details, prices, responses, similar
 from shelfwatch.operators.play.envelopes import FETCH_ORDER
 from shelfwatch.operators.play.responses import DESCRIBES_APP, FAULT_COLUMNS, IS_ANSWER, decode
-from shelfwatch.operators.relational import aggregate, earliest, latest
+from shelfwatch.operators.relational import aggregate, earliest, latest, union
 from shelfwatch.settings import Markets
 
 _SOURCE_COLUMNS = (*details.PAYLOAD_COLUMNS, "similar", "data_safety")
@@ -117,9 +117,9 @@ def settle(digests: DataFrame, markets: Markets) -> DataFrame:
 
 
 def with_documents(settled: DataFrame, digests: DataFrame) -> DataFrame:
-    """The scraped apps with the ``doc`` of their deciding response."""
+    """The apps that are not open, the scraped ones with the ``doc`` of their deciding response."""
     docs = digests.where("doc IS NOT NULL").select("response_id", "doc").dropDuplicates(["response_id"])
-    return settled.where("state = 'scraped'").join(docs, "response_id")
+    return union([settled.where("state = 'scraped'").join(docs, "response_id"), settled.where("state = 'not_found'")])
 
 
 def price_rows(settled: DataFrame) -> DataFrame:
@@ -142,7 +142,15 @@ def refresh_actions(digests: DataFrame, scraped: DataFrame) -> DataFrame:
     return (
         news.selectExpr("*", f"{times.epoch_seconds('fetched_at')} AS scraped_when")
         .join(stored, "app_id", "left")
-        .selectExpr("app_id", f"{action} AS action", "scraped_when", "title", "version", "doc")
+        .selectExpr(
+            "app_id",
+            f"{action} AS action",
+            f"{responses.ANSWERED_STATE} AS state",
+            "scraped_when",
+            "title",
+            "version",
+            "doc",
+        )
         .where("action IS NOT NULL")
     )
 

@@ -15,6 +15,8 @@ from shelfwatch.session import checkpoint
 SALTS = 1024
 _SALTS_IN_USE = "collect_set(_salt)"
 
+ID_BUCKETS = 2**16
+
 
 def computed_once(rows: DataFrame, **columns: str) -> DataFrame:
     """Add costly columns that later steps use many times.
@@ -103,23 +105,33 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int,
     return numbered.where(f"{place} <= {count}")
 
 
-def with_position(rows: DataFrame, *order: str) -> DataFrame:
-    """Add each row's ``position``, from 0, in ``order``: ranges are sorted in parallel and shifted by their sizes."""
+def with_position(rows: DataFrame, *order: str, counting: str | None = None) -> DataFrame:
+    """Add each row's ``position``: the number of rows before it in ``order``, or of those that meet ``counting``.
+
+    Ranges of the order are sorted and numbered in parallel, then shifted by the sizes of the ranges before.
+    """
     ranges = checkpoint(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place")
     )
     # One row per partition, which bounds both the window and the broadcast.
-    shifts = aggregate(ranges, ["_range"], size="count(*)", first="min(_place)").selectExpr(
-        "_range", "sum(size) OVER (ORDER BY _range) - size - first AS _shift"
-    )
-    return ranges.join(F.broadcast(shifts), "_range").selectExpr(*rows.columns, "_place + _shift AS position")
+    sizes = aggregate(ranges, ["_range"], size=f"count_if({counting or 'true'})", _first="min(_place)")
+    shifts = sizes.selectExpr("_range", "_first", "sum(size) OVER (ORDER BY _range) - size AS _shift")
+    before = "OVER (PARTITION BY _range ORDER BY _place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    within_range = f"count_if({counting}) {before}" if counting else "_place - _first"
+    return ranges.join(F.broadcast(shifts), "_range").selectExpr(*rows.columns, f"{within_range} + _shift AS position")
+
 
+def with_new_ids(apps: DataFrame, **tables: DataFrame) -> DataFrame:
+    """For each named id column, give every app a repeatable id above all that its table has.
 
-def with_new_ids(rows: DataFrame, table: DataFrame, column: str, buckets: int = 2**16) -> DataFrame:
-    """Give each app a repeatable id above all in ``table``. Hash buckets count in parallel and interleave."""
-    bucket = f"pmod(hash(app_id), {buckets})"
-    offset = f"(row_number() OVER (PARTITION BY {bucket} ORDER BY app_id) - 1L) * {buckets} + {bucket} + 1"
-    greatest = table.selectExpr(f"coalesce(max({column}), 0L)").scalar()
-    return rows.withColumn(column, F.expr(offset)).withColumn(column, F.col(column) + greatest)
+    Hash buckets count in parallel and interleave their numbers, so ids are unique but not consecutive.
+    """
+    bucket = f"pmod(hash(app_id), {ID_BUCKETS})"
+    place = f"row_number() OVER (PARTITION BY {bucket} ORDER BY app_id) - 1L"
+    ids = {
+        column: F.col("_offset") + table.selectExpr(f"coalesce(max({column}), 0L)").scalar()
+        for column, table in tables.items()
+    }
+    return apps.selectExpr("*", f"({place}) * {ID_BUCKETS} + {bucket} + 1 AS _offset").withColumns(ids).drop("_offset")

@@ -19,12 +19,14 @@ def _text(name: str) -> str:
     return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def statements() -> dict[str, str]:
-    """A self-contained statement for each query that has one."""
-    names = sorted(path.name.removesuffix(".sql") for path in files(__name__).iterdir() if path.name.endswith(".sql"))
-    complete = {}
-    for name in (name for name in names if name not in _SHARED):
-        body = _text(name)
-        needed = [_text(shared) for shared, marks in _SHARED.items() if any(mark in body for mark in marks)]
-        complete[name] = f"WITH {', '.join(needed)} SELECT * FROM (\n{body})" if needed else body
-    return complete
+def names() -> list[str]:
+    """The queries that have a statement."""
+    found = (path.name.removesuffix(".sql") for path in files(__name__).iterdir() if path.name.endswith(".sql"))
+    return sorted(name for name in found if name not in _SHARED)
+
+
+def statement(name: str) -> str:
+    """A query's statement, complete with the common table expressions that it uses."""
+    body = _text(name)
+    needed = [_text(shared) for shared, marks in _SHARED.items() if any(mark in body for mark in marks)]
+    return f"WITH {', '.join(needed)} SELECT * FROM (\n{body})" if needed else body

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,17 +29,12 @@ def _discovering(warehouse: Warehouse, fetches: DataFrame) -> catalogue.Changes:
         warehouse.read(f"{store}_apps").selectExpr(f"'{store}' AS store", "string(app_id) AS app_id")
         for store in STORES
     )
-    before = (
-        warehouse.read(DISCOVERIES, DISCOVERIES_SCHEMA).selectExpr(*_KEY, "struct(first_seen, sightings) AS before")
-    )
-    seen_again = (
-        seen.join(before, _KEY)
-        .selectExpr(
-            *_KEY,
-            "least(first_seen, before.first_seen) AS first_seen",
-            "sightings + before.sightings AS sightings",
-            "false AS is_new",
-        )
+    recorded = warehouse.read(DISCOVERIES, DISCOVERIES_SCHEMA)
+    seen_again = seen.join(recorded.selectExpr(*_KEY, "struct(first_seen, sightings) AS before"), _KEY).selectExpr(
+        *_KEY,
+        "least(first_seen, before.first_seen) AS first_seen",
+        "sightings + before.sightings AS sightings",
+        "false AS is_new",
     )
     rows = checkpoint(absent_from(seen, *known, on=_KEY).selectExpr("*", "true AS is_new").unionByName(seen_again))
     return {
@@ -52,16 +49,11 @@ def discover(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> Streaming
     lists = responses.sightings(warehouse.stream("play_responses", pace.max_files)).selectExpr(
         "'play' AS store", "response_id AS fetch_id", "fetched_at", "app_ids"
     )
-    listings = (
-        pages.usable_listings(warehouse.stream("apple_pages", pace.max_files))
-        .selectExpr(
-            "'apple' AS store",
-            "page_id AS fetch_id",
-            "fetched_at",
-            "CAST(array_distinct(app_ids) AS ARRAY<STRING>) AS app_ids",
-        )
+    listings = pages.usable_listings(warehouse.stream("apple_pages", pace.max_files)).selectExpr(
+        "'apple' AS store",
+        "page_id AS fetch_id",
+        "fetched_at",
+        "CAST(array_distinct(app_ids) AS ARRAY<STRING>) AS app_ids",
     )
     fetches = sink.once_each(lists.unionByName(listings), ["store", "fetch_id"], pace)
-    return sink.start(
-        fetches, warehouse, "discovery", lambda batch: _discovering(warehouse, batch), pace, [DISCOVERIES]
-    )
+    return sink.start(fetches, warehouse, "discovery", partial(_discovering, warehouse), pace, [DISCOVERIES])

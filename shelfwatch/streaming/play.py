@@ -9,7 +9,7 @@ from shelfwatch.functions import times
 from shelfwatch.jobs import catalogue
 from shelfwatch.operators.play import envelopes, prices, responses, settlement
 from shelfwatch.operators.play.envelopes import FETCH_ORDER
-from shelfwatch.operators.relational import absent_from, earliest
+from shelfwatch.operators.relational import absent_from, earliest, union
 from shelfwatch.session import checkpoint
 from shelfwatch.sources.warehouse import Change, Warehouse
 from shelfwatch.streaming import sink
@@ -25,10 +25,11 @@ CURRENT_PRICES_SCHEMA = (
 )
 
 
-def _settling(warehouse: Warehouse, digests: DataFrame) -> catalogue.Changes:
+def _decided(warehouse: Warehouse, digests: DataFrame) -> DataFrame:
+    """The batch's earliest answer for each app that is unsettled, or that the stream settled by a later one."""
     answers = digests.where(f"kind = 'app' AND {responses.IS_ANSWER}").selectExpr(
         "app_id",
-        "IF(outcome = 'ok', 'scraped', 'not_found') AS state",
+        f"{responses.ANSWERED_STATE} AS state",
         "response_id",
         "fetched_at",
         *(f"IF(outcome = 'ok', {column}, NULL) AS {column}" for column in ("title", "genre_id")),
@@ -36,20 +37,23 @@ def _settling(warehouse: Warehouse, digests: DataFrame) -> catalogue.Changes:
         "doc",
     )
     firsts = earliest(answers, ["app_id"], FETCH_ORDER)
-    decided = absent_from(firsts, *catalogue.settled_tables(warehouse, "play")).selectExpr("*", "false AS overrides")
-    if warehouse.has(SETTLED):
-        standing = warehouse.read(SETTLED).selectExpr("app_id", "struct(fetched_at, response_id) AS standing")
-        earlier = firsts.join(standing, "app_id").where("struct(fetched_at, response_id) < standing")
-        decided = decided.unionByName(earlier.selectExpr(*firsts.columns, "true AS overrides"))
-    decided = checkpoint(decided)
+    standing = warehouse.read(SETTLED, SETTLED_SCHEMA).selectExpr("app_id", "struct(fetched_at, response_id) AS moment")
+    earlier = firsts.join(standing, "app_id").where("struct(fetched_at, response_id) < moment")
+    unsettled = absent_from(firsts, *catalogue.settled_tables(warehouse, "play"))
+    return union([unsettled, earlier.selectExpr(*firsts.columns, "true AS overrides")])
+
+
+def _settling(warehouse: Warehouse, digests: DataFrame) -> catalogue.Changes:
+    decided = checkpoint(catalogue.with_row_ids(warehouse, "play", _decided(warehouse, digests)))
+    # Readers pay for every removal until the table is compacted, so an empty one is left out.
     overridden = decided.where("overrides").select("app_id")
-    remove = None if not warehouse.has(SETTLED) or overridden.isEmpty() else overridden
+    remove = None if overridden.isEmpty() else overridden
+    record = decided.select("app_id", "state", "response_id", "fetched_at", "title", "genre_id")
     failures = digests.where("outcome = 'retry'").select("response_id", *responses.REQUEST_KEY, "fetched_at")
     return {
-        SETTLED: Change(decided.drop("scraped_when", "doc", "overrides"), remove=remove),
+        SETTLED: Change(record, remove=remove),
         **catalogue.new_apps(warehouse, "play", decided),
-        **catalogue.numbered_rows(warehouse, "play_scraped", decided.where("state = 'scraped'"), remove),
-        **catalogue.numbered_rows(warehouse, "play_not_found", decided.where("state = 'not_found'"), remove),
+        **catalogue.outcome_rows("play", decided, remove),
         **catalogue.new_quarantine_rows(warehouse, responses.faulty(digests)),
         **catalogue.new_rows(warehouse, FAILED_FETCHES, envelopes.once_per_response(failures), ["response_id"]),
     }

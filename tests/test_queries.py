@@ -13,7 +13,7 @@ from tests.bruteforce import apple, catalogue, play
 from tests.support import assert_same_rows, load_tables, rows_of
 
 QUERIES = registry.queries()
-STATEMENTS = sql.statements()
+STATEMENTS = {name: sql.statement(name) for name in sql.names()}
 BRUTE_FORCE = {
     name: getattr(module, name) for module in (play, apple, catalogue) for name in QUERIES if hasattr(module, name)
 }

@@ -57,6 +57,12 @@ def test_positions_and_batches_run_on_across_partitions(spark, many_partitions):
     assert values_of(frontier.request_batches(apps, queue_size=400), "batch_no", "queue_no", "ids") == expected
 
 
+def test_positions_can_count_only_some_rows(skewed, many_partitions):
+    placed = relational.with_position(skewed, "key", "id", counting="id % 7 = 0")
+    before = "OVER (ORDER BY key, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    assert values_of(placed, "id", "position") == values_of(skewed, "id", f"count_if(id % 7 = 0) {before}")
+
+
 def test_medians_are_exact(skewed, many_partitions):
     rows = skewed.selectExpr("*", "IF(id % 7 = 0, NULL, double(id * id % 11)) AS value")
     groups = grouped(rows.dropna().collect(), lambda row: row.key)

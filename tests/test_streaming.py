@@ -23,6 +23,11 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configured):
+    configured({"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.mark.parametrize("name", EXPECTED)
 def test_a_cut_and_interrupted_stream_ends_like_a_batch(spark, tmp_path, name):
     query, tables, output = getattr(streams, name), odd_rows.tables(), str(tmp_path / "out")
