@@ -51,13 +51,10 @@ def developer_portfolios(play_scraped: DataFrame, apple_scraped: DataFrame) -> D
             )
         )
 
+    play = apps(play_scraped, "play", "genre_id", "ratings")
+    apple = apps(apple_scraped, "apple", "primary_genre_id", "reviews")
     return aggregate(
-        union(
-            [
-                apps(play_scraped, "play", "genre_id", "ratings"),
-                apps(apple_scraped, "apple", "primary_genre_id", "reviews"),
-            ],
-        ),
+        play.unionByName(apple),
         ["store", "developer_id"],
         developer="max_by(developer, struct(scraped_when, scrape_id))",
         apps="count(*)",
@@ -91,9 +88,8 @@ def genre_concentration(play_scraped: DataFrame) -> DataFrame:
         top_installs="sum(installs)",
         leader="min_by(developer_id, place)",
     )
-    return (
-        genres.join(leaders, "genre_id").selectExpr(*genres.columns, "top_installs / installs AS top4_share", "leader")
-    )
+    joined = genres.join(leaders, "genre_id")
+    return joined.selectExpr(*genres.columns, "top_installs / installs AS top4_share", "leader")
 
 
 def genre_top_apps(play_scraped: DataFrame, count: int = 10) -> DataFrame:

@@ -43,7 +43,7 @@ def frequent_sets(play_scraped: DataFrame, min_support: Fraction = Fraction(1, 2
     """Every set of permissions that at least ``min_support`` of all apps request together."""
     baskets = checkpoint(sound(play_scraped, "play", "permissions").selectExpr(f"{features.PERMISSION_TEXTS} AS items"))
     apps = baskets.count()
-    # FP-growth rounds support times apps up; half an app of slack keeps float error from moving that threshold.
+    # The threshold is the ceiling of support times apps; half an app of slack keeps float error from moving it.
     support = (math.ceil(min_support * apps) - 0.5) / apps if apps else 1.0
     return FPGrowth(minSupport=support).fit(baskets).freqItemsets.selectExpr(
         "sort_array(items) AS permissions",

@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shelfwatch.errors import ConcurrentCommitError, DataQualityError
@@ -131,7 +132,7 @@ def _add(commands: Commands, name: str, run: Command, strict: bool = False) -> a
 
 def _add_store(commands: Commands, store: str) -> Commands:
     parser = commands.add_parser(store, help=f"collect and export {store.title()} apps")
-    parser.set_defaults(store=store)
+    parser.set_defaults(store=store, sets_up=True)
     store_commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add(store_commands, "import", _import).add_argument("files", nargs="+")
     return store_commands
@@ -168,7 +169,7 @@ def _add_apple(commands: Commands) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfwatch", description=__doc__)
     parser.add_argument("warehouse", help="the folder of the landed and stored tables")
-    parser.set_defaults(store=None)
+    parser.set_defaults(sets_up=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add(commands, "setup", _setup)
     _add_play(_add_store(commands, "play"))
@@ -177,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     _add(commands, "repair", _repair)
     _add(commands, "compact", _compact).add_argument("tables", nargs="+")
     stream = _add(commands, "stream", _stream)
+    stream.set_defaults(sets_up=True)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help='such as "1 minute"; without it the stream catches up and stops')
     stream.add_argument("--max-files", type=int, default=sink.CATCH_UP.max_files, help="landed files per micro-batch")
@@ -189,16 +191,16 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command; the exit status is 1 if bad data or another writer stopped it."""
+    """Run one command; the exit status is 1 if bad data, a bad path or another writer stopped it."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logger.setLevel(logging.INFO)
     warehouse = Warehouse(spark or build_session(), options.warehouse)
     try:
-        if options.store and not catalogue.is_set_up(warehouse):
+        if options.sets_up and not catalogue.is_set_up(warehouse):
             catalogue.set_up(warehouse)
         options.run(warehouse, options)
-    except (ConcurrentCommitError, DataQualityError, FileNotFoundError) as error:
+    except (AnalysisException, ConcurrentCommitError, DataQualityError, FileNotFoundError) as error:
         logger.error("error: %s", error)
         return 1
     return 0

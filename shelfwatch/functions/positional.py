@@ -22,7 +22,8 @@ def _joined(head: str, tail: str) -> str:
 
 
 def _through_arrays(node: str, steps: Iterable[str]) -> str:
-    return f"try_variant_get({node}, '${''.join(f'[{int(step)}]' for step in steps)}')"
+    indexes = "".join(f"[{int(step)}]" for step in steps)
+    return f"try_variant_get({node}, '${indexes}')"
 
 
 def _through_objects(node: str, steps: str) -> str:

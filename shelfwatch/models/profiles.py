@@ -54,9 +54,8 @@ def cluster(play_scraped: DataFrame, count: int = 5, attempts: int = 2) -> Profi
     disclosing = sound(play_scraped, "play", "data_safety").where("data_safety IS NOT NULL")
     apps = stage(disclosing.selectExpr("app_id", f"sort_array({features.COLLECTED_CATEGORIES}) AS categories"))
     patterns = stage(aggregate(apps, ["categories"], apps="count(*)").sortWithinPartitions("categories"))
-    members = (
-        _assigned(patterns, count, attempts).selectExpr("*", f"explode({sql.with_null('categories')}) AS category")
-    )
+    assigned = _assigned(patterns, count, attempts)
+    members = assigned.selectExpr("*", f"explode({sql.with_null('categories')}) AS category")
     centres = stage(
         aggregate(members, ["profile", "category"], apps="sum(apps)")
         .selectExpr("profile", "category", "apps", "max(apps) OVER (PARTITION BY profile) AS size")

@@ -169,7 +169,7 @@ class _Level:
 def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
     """(node, community) for each node of the ``undirected`` edges that joins another's community.
 
-    Communities are merged greedily by modularity, many at a time, and the graph is contracted after each level,
+    Communities are merged greedily by modularity, many at a time, and each becomes one node after every level,
     so that the work shrinks as it goes. It ends with the first level that gains less than ``min_gain``.
     """
     total_volume = max(2 * edges.count(), 1)

@@ -12,13 +12,17 @@ from shelfwatch.functions import sql
 from shelfwatch.functions.text import is_android_id
 from shelfwatch.operators.relational import aggregate, union, with_group_totals
 from shelfwatch.session import checkpoint
+from shelfwatch.sources.staging import stage
 
 
 @dataclass(frozen=True)
 class Constraints:
-    """``checks`` maps a rule to SQL that is true for an offending row; ``relations`` names rules of ``RELATIONS``."""
+    """The rules of one table. Tables of one ``scope`` describe the same apps.
 
-    store: str | None
+    ``checks`` maps a rule to SQL that is true for an offending row; ``relations`` names rules of ``RELATIONS``.
+    """
+
+    scope: str
     key: tuple[str, ...] = ("app_id",)
     nullable: tuple[str, ...] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
@@ -46,68 +50,86 @@ CONSTRAINTS = {
     "apple_apps": Constraints("apple"),
     "apple_scraped": Constraints("apple", relations=("known_app",)),
     "apple_not_found": Constraints("apple", relations=("known_app", "one_outcome")),
-    "spider_progress": Constraints(None, key=("genre", "letter"), nullable=("page_reached",)),
+    "spider_progress": Constraints("crawl", key=("genre", "letter"), nullable=("page_reached",)),
 }
 
 
 def _broken(conditions: Mapping[str, str]) -> str:
-    return f"array_compact({sql.array(f'IF({test}, {sql.literal(rule)}, NULL)' for rule, test in conditions.items())})"
+    """One row per rule whose condition holds."""
+    names = sql.array(f"IF({test}, {sql.literal(rule)}, NULL)" for rule, test in conditions.items())
+    return f"explode(array_compact({names})) AS rule_name"
 
 
-def _bound_by(rule: str) -> str:
-    return sql.literals(name for name, constraints in CONSTRAINTS.items() if rule in constraints.relations)
+def _record(table: DataFrame) -> str:
+    """A row as JSON, without its document."""
+    columns = ", ".join(column for column in table.columns if column != "doc")
+    return f"{jv.to_document(f'struct({columns})')} AS record"
 
 
-def _checked_rows(name: str, table: DataFrame) -> DataFrame:
-    """A table in the shape that all tables share. A row's ``record`` leaves out its document."""
+def _row_violations(name: str, table: DataFrame) -> DataFrame:
+    """Rules that a row breaks by itself. They reach the scan as a filter, which skips row groups without nulls."""
     constraints = CONSTRAINTS[name]
     has_null = " OR ".join(f"{column} IS NULL" for column in table.columns if column not in constraints.nullable)
-    row_key = f"concat('{name}', to_json(struct({', '.join(constraints.key)})))"
-    app_key = f"concat('{constraints.store}:', app_id)" if constraints.store else "NULL"
-    record = jv.to_document(f"struct({', '.join(column for column in table.columns if column != 'doc')})")
+    conditions = {"not_null": has_null, **constraints.checks}
+    offending = table.where(" OR ".join(conditions.values()))
+    return offending.selectExpr(f"'{name}' AS table_name", _broken(conditions), _record(table), "1L AS row_count")
+
+
+def _keyed_rows(name: str, table: DataFrame) -> DataFrame:
+    """A table in a shape that all share: ``subject`` is a row's app, or its genre, and ``detail`` its other key."""
+    subject, *detail = CONSTRAINTS[name].key
     return table.selectExpr(
         f"'{name}' AS table_name",
-        f"{record} AS record",
-        f"{row_key} AS row_key",
-        f"coalesce({app_key}, {row_key}) AS app_key",
-        f"{_broken({'not_null': has_null, **constraints.checks})} AS broken",
+        f"concat_ws(':', '{CONSTRAINTS[name].scope}', string({subject})) AS subject",
+        f"string({detail[0] if detail else 'NULL'}) AS detail",
+        _record(table),
     )
 
 
+def _suspects(rows: DataFrame) -> DataFrame:
+    """The subjects that have a repeated key or break a relation, found from the keys alone."""
+    subjects = aggregate(
+        aggregate(rows, ["subject", "table_name", "detail"], copies="count(*)"),
+        ["subject"],
+        repeats="bool_or(copies > 1)",
+        is_known="bool_or(endswith(table_name, '_apps'))",
+        is_scraped="bool_or(endswith(table_name, '_scraped'))",
+        **{rule: f"bool_or({_is_bound_by(rule)})" for rule in RELATIONS},
+    )
+    breaks_relation = " OR ".join(f"{rule} AND {test}" for rule, test in RELATIONS.items())
+    return subjects.where(f"repeats OR {breaks_relation}").select("subject", "is_known", "is_scraped")
+
+
+def _is_bound_by(rule: str) -> str:
+    return f"table_name IN ({sql.literals(name for name in CONSTRAINTS if rule in CONSTRAINTS[name].relations)})"
+
+
 def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each offending row as a JSON ``record`` with its table and rule; ``row_count`` counts identical rows."""
-    rows = union(_checked_rows(name, table) for name, table in tables.items())
+    """Each offending row as a JSON ``record`` with its table and rule; ``row_count`` counts identical rows.
+
+    Of the rows that share a key, all but the one with the lowest record offend.
+    """
+    rows = union(_keyed_rows(name, table) for name, table in tables.items())
+    rows = rows.join(stage(_suspects(rows)), "subject").selectExpr("*", "struct(table_name, subject, detail) AS key")
     rows = checkpoint(aggregate(rows, rows.columns, copies="count(*)"))
-    repeated = with_group_totals(rows, "row_key", "record", kept="min(record)").selectExpr(
+    repeated = with_group_totals(rows, "key", "record", kept="min(record)").selectExpr(
         "table_name", "'unique_key' AS rule_name", "record", "copies - int(record = kept) AS row_count"
     )
-    related = with_group_totals(
-        rows,
-        "app_key",
-        "record",
-        is_known="max(endswith(table_name, '_apps'))",
-        is_scraped="max(endswith(table_name, '_scraped'))",
-    )
-    relations = {rule: f"{test} AND table_name IN ({_bound_by(rule)})" for rule, test in RELATIONS.items()}
-    others = related.selectExpr(
-        "table_name", f"explode(concat(broken, {_broken(relations)})) AS rule_name", "record", "copies AS row_count"
-    )
-    return repeated.where("row_count > 0").unionByName(others)
+    relations = {rule: f"{test} AND {_is_bound_by(rule)}" for rule, test in RELATIONS.items()}
+    related = rows.selectExpr("table_name", _broken(relations), "record", "copies AS row_count")
+    by_themselves = (_row_violations(name, table) for name, table in tables.items())
+    return union([*by_themselves, repeated.where("row_count > 0"), related])
 
 
 def summary(tables: Mapping[str, DataFrame], found: DataFrame) -> DataFrame:
     """One row per table and rule, broken or not, with the rows checked and the violations ``found``."""
-    sizes = union(
-        table.selectExpr("count(*) AS checked")
-        .selectExpr(
-            f"'{name}' AS table_name",
-            f"explode(array({sql.literals(CONSTRAINTS[name].rules)})) AS rule_name",
-            "checked",
-        )
-        for name, table in tables.items()
-    )
+
+    def rules_of(name: str) -> DataFrame:
+        rules = f"explode(array({sql.literals(CONSTRAINTS[name].rules)})) AS rule_name"
+        return tables[name].selectExpr("count(*) AS checked").selectExpr(f"'{name}' AS table_name", rules, "checked")
+
     counts = aggregate(found, ["table_name", "rule_name"], violations="sum(row_count)")
-    return sizes.join(counts, ["table_name", "rule_name"], "left").fillna(0, ["violations"])
+    return union(map(rules_of, tables)).join(counts, ["table_name", "rule_name"], "left").fillna(0, ["violations"])
 
 
 def orphans(

@@ -39,9 +39,8 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chooser: str) -> DataFrame:
     others = ", ".join(f"`{column}`" for column in rows.columns if column not in keys)
-    return (
-        aggregate(rows, keys, _row=f"{chooser}(struct({others}), struct({', '.join(order)}))").select(*keys, "_row.*")
-    )
+    chosen = aggregate(rows, keys, _row=f"{chooser}(struct({others}), struct({', '.join(order)}))")
+    return chosen.select(*keys, "_row.*")
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -64,7 +64,7 @@ def import_file_report(
 
 
 def play_id_check_sql(spark: SparkSession, location: str) -> DataFrame:
-    """Judge every known and listed Play id, as written, with the SQL function ``valid_android_app_id``."""
+    """Check every known and listed Play id, as written, with the SQL function ``valid_android_app_id``."""
     tables = Warehouse(spark, location)
     register_sql_functions(spark)
     return spark.sql(

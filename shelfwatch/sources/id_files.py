@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,11 @@ def read_id_files(spark: SparkSession, paths: Sequence[str], store: str, run_id:
     blocks before it. Spark's reader swallows a leading byte-order mark, which shows as three bytes that no line
     accounts for. The mark is put back, so that a line is judged the same wherever it stands.
     """
+    paths = [str(path) for path in paths]
+    if hidden := [path for path in paths if posixpath.basename(path).startswith(("_", ".")) and path.strip("./")]:
+        raise FileNotFoundError(f"Spark skips files whose names start with _ or a dot: {', '.join(hidden)}")
     lines = checkpoint(
-        spark.read.text([str(path) for path in paths], lineSep="\n").selectExpr(
+        spark.read.text(paths, lineSep="\n").selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_size AS file_size",
             "_metadata.file_block_start AS block",

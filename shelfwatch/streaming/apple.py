@@ -64,6 +64,5 @@ def follow_crawl(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> Strea
 def crawl_status(warehouse: Warehouse) -> DataFrame:
     """Every position with the pages that ``follow_crawl`` has read and those that wait beyond a gap."""
     counts = warehouse.read(CRAWL_STATUS, _STATUS_SCHEMA).drop("first_page", "page_reached")
-    return (
-        warehouse.read("spider_progress").join(counts, POSITION, "left").fillna(0, ["pages_crawled", "pages_waiting"])
-    )
+    positions = warehouse.read("spider_progress").join(counts, POSITION, "left")
+    return positions.fillna(0, ["pages_crawled", "pages_waiting"])

@@ -54,3 +54,9 @@ def test_apple_from_import_to_export(spark, run, tmp_path, caplog):
 def test_a_missing_feed_is_reported(run, caplog):
     assert run("play", "scrape") == run("stream", "rate-limits") == 1
     assert caplog.text.count("no table play_responses") == 2
+
+
+def test_id_files_that_cannot_be_read_are_reported(run, tmp_path, caplog):
+    (tmp_path / "_ids.txt").write_text("a.b\n")
+    assert run("play", "import", tmp_path / "missing.txt") == run("play", "import", tmp_path / "_ids.txt") == 1
+    assert "missing.txt" in caplog.text and "_ids.txt" in caplog.text
