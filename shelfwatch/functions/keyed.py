@@ -99,4 +99,5 @@ def read(value: str, shape: Shape) -> str:
 
 
 def read_fields(value: str, shape: dict[str, Shape]) -> dict[str, str]:
+    """``read`` for each field of a parsed object, by its key."""
     return {key: read(f"{value}.`{key}`", inner) for key, inner in shape.items()}

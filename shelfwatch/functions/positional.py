@@ -124,6 +124,7 @@ def list_of(element: Kind, nulls: Literal["reject", "skip", "keep"] = "reject")
 
 
 def is_null_or_array_of(node: str, fits: Expression) -> str:
+    """Whether a VARIANT is absent, null, or an array in which every element ``fits``."""
     all_fit = f"forall({jv.items(node)}, {sql.function(lambda item: f'({fits(item)}) IS TRUE')})"
     return f"coalesce({all_fit}, {jv.is_null(node)})"
 

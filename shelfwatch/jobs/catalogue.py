@@ -39,6 +39,7 @@ def app_tables(warehouse: Warehouse, store: str) -> tuple[DataFrame, DataFrame,
 
 
 def settled_tables(warehouse: Warehouse, store: str) -> tuple[DataFrame, DataFrame]:
+    """A store's scraped and not-found apps."""
     return warehouse.read(f"{store}_scraped"), warehouse.read(f"{store}_not_found")
 
 
@@ -67,6 +68,7 @@ def outcome_rows(store: str, settled: DataFrame, remove: DataFrame | None = None
 
 
 def new_quarantine_rows(warehouse: Warehouse, rows: DataFrame) -> Changes:
+    """Quarantine each source once per stage, however often it is read."""
     return new_rows(warehouse, quarantine.TABLE, rows, quarantine.KEY)
 
 

@@ -8,7 +8,7 @@ from shelfwatch.functions import keyed, sql
 from shelfwatch.functions.keyed import BIGINT, DOUBLE, QUOTED_BIGINT, REQUIRED_QUOTED_BIGINT, TIME
 from shelfwatch.functions.keyed import STRING_OR_EMPTY as TEXT
 from shelfwatch.operators import documents, quarantine
-from shelfwatch.operators.relational import computed_once, latest
+from shelfwatch.operators.relational import derived_once, latest
 
 FETCH_ORDER = ("fetched_at", "response_id")
 
@@ -99,6 +99,26 @@ def _privacy_values(entry: str) -> dict[str, str]:
     return {"app_id": f"coalesce({QUOTED_BIGINT.read(f'{entry}.id')}, 0)", "privacy_nutrition_labels": labels}
 
 
+def _readings(lookup: str, privacy: str) -> dict[str, str]:
+    """What can be told from a body parsed as each kind, of which at least one is null."""
+    outcome = f"""CASE
+        WHEN http_status IS NULL THEN 'network_error'
+        WHEN http_status = 429 THEN 'rate_limited'
+        WHEN http_status <> 200 THEN 'http_error'
+        WHEN {keyed.conforms(lookup, BODY_SHAPES["lookup"])} THEN 'ok'
+        WHEN {keyed.conforms(privacy, BODY_SHAPES["privacy"])} THEN 'ok'
+        ELSE 'invalid'
+    END"""
+    lookup_ids = sql.transform(f"{lookup}.results", lambda entry: _detail_values(entry)["app_id"])
+    privacy_ids = sql.transform(f"{privacy}.data", lambda entry: _privacy_values(entry)["app_id"])
+    return {
+        "outcome": outcome,
+        "entry_ids": f"coalesce({lookup_ids}, {privacy_ids}, array())",
+        "details": sql.transform(f"{lookup}.results", lambda entry: sql.struct(_detail_values(entry))),
+        "labels": sql.transform(f"{privacy}.data", lambda entry: sql.struct(_privacy_values(entry))),
+    }
+
+
 def decode(responses: DataFrame, *columns: str) -> DataFrame:
     """Add each response's ``outcome`` and the named columns, which mean something if that is ``ok``.
 
@@ -109,23 +129,12 @@ def decode(responses: DataFrame, *columns: str) -> DataFrame:
         kind: keyed.parse(f"IF(kind = '{kind}' AND http_status = 200, body, NULL)", shape)
         for kind, shape in BODY_SHAPES.items()
     }
-    outcome = f"""CASE
-        WHEN http_status IS NULL THEN 'network_error'
-        WHEN http_status = 429 THEN 'rate_limited'
-        WHEN http_status <> 200 THEN 'http_error'
-        WHEN {" OR ".join(keyed.conforms(kind, shape) for kind, shape in BODY_SHAPES.items())} THEN 'ok'
-        ELSE 'invalid'
-    END"""
-    lookup_ids = sql.transform("lookup.results", lambda entry: _detail_values(entry)["app_id"])
-    privacy_ids = sql.transform("privacy.data", lambda entry: _privacy_values(entry)["app_id"])
-    offered = {
-        "entry_ids": f"coalesce({lookup_ids}, {privacy_ids}, array())",
-        "details": sql.transform("lookup.results", lambda entry: sql.struct(_detail_values(entry))),
-        "labels": sql.transform("privacy.data", lambda entry: sql.struct(_privacy_values(entry))),
-    }
-    return computed_once(computed_once(responses, **bodies), outcome=outcome).selectExpr(
-        *responses.columns, "outcome", *sql.aliased({name: offered[name] for name in columns})
-    )
+
+    def chosen(parsed: str) -> dict[str, str]:
+        offered = _readings(f"{parsed}.lookup", f"{parsed}.privacy")
+        return {name: offered[name] for name in ("outcome", *columns)}
+
+    return derived_once(responses, sql.struct(bodies), chosen)
 
 
 def outcomes(responses: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from shelfwatch.functions import keyed, sql, times
 from shelfwatch.functions.keyed import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIME
 from shelfwatch.operators import quarantine
-from shelfwatch.operators.relational import aggregate, computed_once
+from shelfwatch.operators.relational import aggregate, derived_once
 
 _SAFETY_CATEGORIES = [
     {"category": STRING, "data_types": [{"data_type": STRING, "optional": BOOLEAN, "purposes": STRING}]},
@@ -121,16 +121,15 @@ MARKET_FIELDS = {"country": keyed.UNCHECKED_STRING, "language": keyed.UNCHECKED_
 _ROW_COLUMNS = ("scrape_id", "app_id", "scraped_when")
 
 
-def _parsed(scraped: DataFrame, shape: keyed.Shape) -> DataFrame:
-    return computed_once(scraped, parsed=keyed.parse("doc", shape))
-
-
 def _typed(scraped: DataFrame, store: str, fields: Sequence[str]) -> DataFrame:
     shape = {**SHAPES[store], **{name: MARKET_FIELDS[name] for name in fields if name in MARKET_FIELDS}}
-    values = {
-        f"doc_{name}" if name in _ROW_COLUMNS else name: keyed.read(f"parsed.{name}", shape[name]) for name in fields
-    }
-    return computed_once(_parsed(scraped, shape), is_sound=keyed.conforms("parsed", shape), **values).drop("parsed")
+    names = {field: f"doc_{field}" if field in _ROW_COLUMNS else field for field in fields}
+
+    def columns(parsed: str) -> dict[str, str]:
+        values = {name: keyed.read(f"{parsed}.{field}", shape[field]) for field, name in names.items()}
+        return {"is_sound": keyed.conforms(parsed, shape), **values}
+
+    return derived_once(scraped, keyed.parse("doc", shape), columns)
 
 
 def sound(scraped: DataFrame, store: str, *fields: str) -> DataFrame:
@@ -191,11 +190,12 @@ def schema_drift(scraped: DataFrame, store: str) -> DataFrame:
     declared = sql.constant(list(shape), "ARRAY<STRING>")
     # Only the rare unsound documents are read again field by field, to find which fields are to blame.
     mistyped = sql.array(f"IF({_conforms({name: inner})}, NULL, '{name}')" for name, inner in shape.items())
-    inspected = computed_once(
-        _parsed(scraped, shape),
-        keys=f"IF(parsed IS NOT NULL OR {_conforms({})}, json_object_keys(doc), NULL)",
-        mistyped=f"IF({keyed.conforms('parsed', shape)}, array(), array_compact({mistyped}))",
-    )
+
+    def inspection(parsed: str) -> dict[str, str]:
+        return {
+            "keys": f"IF({parsed} IS NOT NULL OR {_conforms({})}, json_object_keys(doc), NULL)",
+            "mistyped": f"IF({keyed.conforms(parsed, shape)}, array(), array_compact({mistyped}))",
+        }
 
     def finding(name: str, fields: str) -> str:
         return sql.transform(fields, lambda field: sql.struct({"field_name": field, "finding": f"'{name}'"}))
@@ -204,6 +204,7 @@ def schema_drift(scraped: DataFrame, store: str) -> DataFrame:
         {finding("absent", f"array_except({declared}, keys)")},
         {finding("wrong_type", "mistyped")},
         {finding("not_exported", f"array_except(keys, {declared})")}))"""
+    inspected = derived_once(scraped, keyed.parse("doc", shape), inspection)
     return aggregate(
         inspected.selectExpr(f"'{store}' AS store", "scrape_id", f"inline({findings})"),
         ["store", "field_name", "finding"],

@@ -10,6 +10,7 @@ from shelfwatch.settings import APPLE_BATCH_SIZE, APPLE_QUEUE_SIZE, DEFAULT_MARK
 
 
 def open_apps(known: DataFrame, scraped: DataFrame, not_found: DataFrame) -> DataFrame:
+    """The known apps that are still to be fetched."""
     return absent_from(known, scraped, not_found)
 
 

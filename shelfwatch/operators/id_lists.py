@@ -16,6 +16,7 @@ def _with_ids(lines: DataFrame, store: str) -> DataFrame:
 
 
 def good_lines(lines: DataFrame, store: str) -> DataFrame:
+    """A store's lines that spell an id once trimmed, with that ``app_id``."""
     return _with_ids(lines, store).where("app_id IS NOT NULL")
 
 

@@ -85,6 +85,7 @@ def payload_at(envelope: str, path: str) -> str:
 
 
 def locate(envelope: str, layout: positional.Layout) -> str:
+    """The raw values of a layout in an envelope's payload."""
     return layout.locate(f"{envelope}.tree", f"{envelope}.keyed", below=PAYLOAD_ROOT)
 
 

@@ -96,6 +96,7 @@ def decode(responses: DataFrame, *columns: str) -> DataFrame:
 
 
 def outcomes(responses: DataFrame) -> DataFrame:
+    """One row per response with its outcome."""
     return envelopes.once_per_response(decode(responses).select("response_id", "app_id", "kind", "outcome"))
 
 

@@ -44,6 +44,7 @@ def accepted(extracted: DataFrame, *columns: str) -> DataFrame:
 
 
 def describe(faults: str) -> str:
+    """Faults as texts of the form "path: problem"."""
     return sql.transform(faults, lambda fault: f"concat({fault}.path, ': ', {fault}.problem)")
 
 

@@ -123,6 +123,7 @@ def with_documents(settled: DataFrame, digests: DataFrame) -> DataFrame:
 
 
 def price_rows(settled: DataFrame) -> DataFrame:
+    """The rows that settled apps add to the price table."""
     return settled.selectExpr("scraped_when", "app_id", "inline(prices)").drop("listed")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,12 @@ def computed_once(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({sql.struct(columns)}))")
 
 
+def derived_once(rows: DataFrame, source: str, columns: Callable[[str], Mapping[str, str]]) -> DataFrame:
+    """Like ``computed_once``, for ``columns`` of one costly ``source`` that is not kept itself."""
+    derived = sql.transform(f"array({source})", lambda value: sql.struct(columns(value)))
+    return rows.selectExpr("*", f"inline({derived})")
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
     """Group by ``keys`` and compute named SQL aggregates."""
     return rows.groupBy(*keys).agg(*map(F.expr, sql.aliased(measures)))

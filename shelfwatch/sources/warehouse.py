@@ -47,6 +47,7 @@ def replace(rows: DataFrame) -> Change:
 
 
 def upsert(rows: DataFrame, *key: str) -> Change:
+    """Add ``rows`` in place of those with the same ``key``."""
     return Change(rows, remove=rows.select(*key))
 
 
