@@ -86,6 +86,11 @@ def _apple_scrape(warehouse: Warehouse, options: Options) -> None:
     apple.ingest(warehouse, warehouse.scan("apple_responses"), only_known=not options.include_unknown)
 
 
+def _apple_refresh(warehouse: Warehouse, options: Options) -> None:
+    """merge newer batches into the stored documents"""
+    apple.refresh(warehouse, warehouse.scan("apple_responses"))
+
+
 def _apple_export(warehouse: Warehouse, options: Options) -> None:
     """export apps as Parquet"""
     exports.export_apple_apps(warehouse, options.output, options.strict, options.level)
@@ -163,6 +168,7 @@ def _add_play(commands: Commands) -> None:
 def _add_apple(commands: Commands) -> None:
     _add(commands, "spider", _apple_spider).add_argument("--storefront", default=APPLE_STOREFRONT)
     _add(commands, "scrape", _apple_scrape).add_argument("--include-unknown", action="store_true")
+    _add(commands, "refresh", _apple_refresh)
     _add_export(commands, _apple_export)
 
 

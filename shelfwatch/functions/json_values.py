@@ -73,7 +73,9 @@ def type_name(value: str) -> str:
     """The JSON type: string, number, boolean, array, object or null."""
     names = "'VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array', 'OBJECT', 'object'"
     family = f"substring_index(coalesce(schema_of_variant({value}), 'VOID'), '<', 1)"
-    return f"coalesce(try_element_at(map({names}), {family}), 'number')"
+    named = f"coalesce(try_element_at(map({names}), {family}), 'number')"
+    # The schema of an array describes all its elements, which is slow and not needed here.
+    return f"IF(try_variant_get({value}, '$[0]') IS NULL, {named}, 'array')"
 
 
 def as_text(value: str) -> str:

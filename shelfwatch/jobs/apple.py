@@ -70,3 +70,10 @@ def ingest(warehouse: Warehouse, landed: DataFrame, only_known: bool = False) ->
     changes = catalogue.new_apps(warehouse, "apple", settled) | catalogue.outcome_rows("apple", settled)
     catalogue.commit_and_set_aside(warehouse, changes, responses.unusable(decoded))
     return settled.select("app_id", "state", "batch_id", "scraped_when", "title", "price", "label_count")
+
+
+def refresh(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """Insert, replace or delist apps by their latest complete batches; returns every app with its action."""
+    decoded = _digested(landed, "entry_ids", "details", "labels")
+    news = batches.with_documents(batches.settle(decoded, by_latest=True), decoded)
+    return catalogue.merge_news(warehouse, "apple", news, "title", "price")

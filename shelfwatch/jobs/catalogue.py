@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfwatch.errors import DataQualityError
-from shelfwatch.operators import quarantine
+from shelfwatch.operators import quarantine, refresh
 from shelfwatch.operators.apple import crawl
 from shelfwatch.operators.relational import absent_from, with_new_ids
 from shelfwatch.sources import schemas
+from shelfwatch.sources.staging import stage
 from shelfwatch.sources.warehouse import Change, Warehouse, append
 
 logger = logging.getLogger(__name__)
@@ -67,6 +68,19 @@ def outcome_rows(store: str, settled: DataFrame, remove: DataFrame | None = None
     return {f"{store}_{state}": Change(settled.where(f"state = '{state}'"), remove=remove) for state in states}
 
 
+def merge_news(warehouse: Warehouse, store: str, news: DataFrame, *shown: str) -> DataFrame:
+    """Merge each app's latest answer if it is newer; returns every app with its action and the ``shown`` fields.
+
+    Only the changed documents are written. A delisted app moves to the not-found table, and one that is back
+    leaves it.
+    """
+    before = warehouse.scan(f"{store}_scraped")
+    taken = stage(with_row_ids(warehouse, store, refresh.actions(news, before)))
+    changed = taken.select("app_id")
+    warehouse.commit(new_apps(warehouse, store, changed) | outcome_rows(store, taken, remove=changed))
+    return refresh.report(taken, before, store, *shown)
+
+
 def new_quarantine_rows(warehouse: Warehouse, rows: DataFrame) -> Changes:
     """Quarantine each source once per stage, however often it is read."""
     return new_rows(warehouse, quarantine.TABLE, rows, quarantine.KEY)

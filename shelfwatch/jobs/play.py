@@ -144,17 +144,9 @@ def grow_frontier(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 
 
 def refresh(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
-    """Merge each app's latest answer into the catalogue if it is newer; returns every app with its action.
-
-    Only the changed documents are written. A delisted app moves to the not-found table, and one that is back
-    leaves it.
-    """
-    before = warehouse.scan("play_scraped")
-    actions = settlement.refresh_actions(settlement.digest(landed.where("kind = 'app'")), before)
-    actions = stage(catalogue.with_row_ids(warehouse, "play", actions))
-    changed = actions.select("app_id")
-    warehouse.commit(catalogue.new_apps(warehouse, "play", changed) | catalogue.outcome_rows("play", actions, changed))
-    return settlement.refresh_report(actions, before)
+    """Insert, replace or delist apps by their latest answers; returns every app with its action."""
+    news = settlement.latest_answers(settlement.digest(landed.where("kind = 'app'")))
+    return catalogue.merge_news(warehouse, "play", news, "title", "version")
 
 
 def build_price_matrix(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_MARKETS) -> DataFrame:

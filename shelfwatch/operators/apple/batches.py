@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfwatch.functions import json_values as jv
 from shelfwatch.functions import sql, times
 from shelfwatch.operators.apple import responses
-from shelfwatch.operators.relational import aggregate, earliest
+from shelfwatch.operators.relational import aggregate, earliest, latest
 
 IS_COMPLETE = "lookup IS NOT NULL AND privacy IS NOT NULL"
 
@@ -58,9 +58,10 @@ def requested_apps(batches: DataFrame) -> DataFrame:
     )
 
 
-def settle(decoded: DataFrame) -> DataFrame:
-    """One row per app that a complete batch requested, decided by the earliest such batch."""
-    decided = earliest(requested_apps(pair(decoded).where(IS_COMPLETE)), ["app_id"], ["completed_at", "batch_id"])
+def settle(decoded: DataFrame, by_latest: bool = False) -> DataFrame:
+    """One row per app that a complete batch requested, decided by the earliest such batch, or by the latest."""
+    choose = latest if by_latest else earliest
+    decided = choose(requested_apps(pair(decoded).where(IS_COMPLETE)), ["app_id"], ["completed_at", "batch_id"])
     return decided.selectExpr("*", f"{times.epoch_seconds('completed_at')} AS scraped_when")
 
 

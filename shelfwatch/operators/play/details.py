@@ -131,8 +131,10 @@ def app_records(responses: DataFrame) -> DataFrame:
 
 
 def _texts_at(responses: DataFrame, path: str, name: str) -> DataFrame:
-    text = sql.let(envelopes.payload_at("envelope", f"{ROOT}.{path}"), lenient_text)
-    texts = computed_once(envelopes.answers(responses, "details"), **{name: text})
+    def text(envelope: str) -> str:
+        return sql.let(envelopes.payload_at(envelope, f"{ROOT}.{path}"), lenient_text)
+
+    texts = envelopes.answers(responses, "details", **{name: text})
     return envelopes.once_per_response(texts.where(f"{name} IS NOT NULL").select("response_id", "app_id", name))
 
 
@@ -155,7 +157,7 @@ def developer_links(responses: DataFrame) -> DataFrame:
 def read_paths(responses: DataFrame, fields: Sequence[Field], section: str = "details") -> DataFrame:
     """Read any ``fields`` from a section's payloads. A failed read gives its default and is named in ``failed``."""
     layout = Layout(fields)
-    located = computed_once(envelopes.answers(responses, section), located=envelopes.locate("envelope", layout))
+    located = envelopes.answers(responses, section, located=lambda envelope: envelopes.locate(envelope, layout))
     failures = sql.array(
         f"IF({field.problem(layout.node('located', field))} IS NULL, NULL, {sql.literal(field.name)})"
         for field in fields
@@ -170,19 +172,27 @@ def read_paths(responses: DataFrame, fields: Sequence[Field], section: str = "de
     return envelopes.once_per_response(checked.selectExpr("response_id", *sql.aliased(columns), "failed"))
 
 
+def _slots(record: str) -> str:
+    """(slot, head_type) for each non-null element of an array or value of an object."""
+
+    def slot(value: str, name: str) -> str:
+        described = sql.struct({"slot": f"string({name})", "head_type": sql.let(at(value, "0"), jv.type_name)})
+        return f"IF({jv.is_null(value)}, NULL, {described})"
+
+    by_index = f"transform({jv.items(record)}, {sql.function(slot, 2)})"
+    entries = f"map_entries(try_cast({record} AS MAP<STRING, VARIANT>))"
+    by_key = sql.transform(entries, lambda entry: slot(f"{entry}.value", f"{entry}.key"))
+    return f"array_compact(coalesce({by_index}, {by_key}, array()))"
+
+
 def layout_profile(responses: DataFrame) -> DataFrame:
     """Per day, how many details payloads fill each slot, by the JSON type at the head of the slot."""
-    records = computed_once(envelopes.answers(responses, "details"), record=envelopes.payload_at("envelope", ROOT))
-    numbered = sql.function(lambda value, index: sql.struct({"key": f"CAST({index} AS STRING)", "value": value}), 2)
-    entries = f"""coalesce(transform({jv.items("record")}, {numbered}),
-                           map_entries(try_cast(record AS MAP<STRING, VARIANT>)), array())"""
-    slots = sql.transform(
-        sql.keep(entries, lambda entry: f"NOT {jv.is_null(f'{entry}.value')}"),
-        lambda entry: sql.struct({"slot": f"{entry}.key", "head_type": jv.type_name(at(f"{entry}.value", "0"))}),
-    )
-    payloads = envelopes.once_per_response(
-        records.selectExpr("response_id", "CAST(fetched_at AS DATE) AS fetch_day", f"{slots} AS slots")
-    )
+
+    def slots(envelope: str) -> str:
+        return sql.let(envelopes.payload_at(envelope, ROOT), _slots)
+
+    records = envelopes.answers(responses, "details", slots=slots)
+    payloads = envelopes.once_per_response(records.selectExpr("response_id", "date(fetched_at) AS fetch_day", "slots"))
     filled = payloads.selectExpr("fetch_day", f"inline({sql.with_null('slots')})")
     return (
         aggregate(filled, ["fetch_day", "slot", "head_type"], responses="count(*)")

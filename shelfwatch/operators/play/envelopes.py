@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from shelfwatch.functions import json_values as jv
 from shelfwatch.functions import positional, sql
 from shelfwatch.functions.text import decimal_integer
-from shelfwatch.operators.relational import computed_once, top_per_group
+from shelfwatch.operators.relational import derived_once, top_per_group
 
 # The wire format: how a body and a throttling page begin, an envelope's header and length, and the
 # sections in the order of their request numbers.
@@ -74,9 +74,14 @@ def last_answer(envelopes: str, section: str) -> str:
     return f"try_element_at({sql.keep(envelopes, lambda envelope: f'{envelope}.request_no = {number}')}, -1)"
 
 
-def answers(responses: DataFrame, section: str) -> DataFrame:
-    """The well-formed responses with a non-empty payload for ``section``, which is added as ``envelope``."""
-    return computed_once(responses, envelope=last_answer(envelopes_of("body"), section)).where("envelope.payload <> ''")
+def answers(responses: DataFrame, section: str, **readers: sql.Expression) -> DataFrame:
+    """The well-formed responses with a non-empty payload for ``section``, plus columns read from its envelope."""
+
+    def columns(envelope: str) -> dict[str, str]:
+        return {"_answered": f"{envelope}.payload <> ''", **{name: read(envelope) for name, read in readers.items()}}
+
+    read = derived_once(responses, last_answer(envelopes_of("body"), section), columns)
+    return read.where("_answered").drop("_answered")
 
 
 def payload_at(envelope: str, path: str) -> str:

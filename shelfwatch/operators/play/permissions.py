@@ -12,7 +12,6 @@ from shelfwatch.functions import json_values as jv
 from shelfwatch.functions import sql
 from shelfwatch.functions.positional import Kind, each, is_null_or_array_of, lenient_text
 from shelfwatch.operators.play import envelopes
-from shelfwatch.operators.relational import computed_once
 
 PATH = "1.2.74.2"
 UNGROUPED = "Other"
@@ -50,7 +49,7 @@ PERMISSIONS = Kind(_problem, _pairs)
 
 def permission_rows(responses: DataFrame) -> DataFrame:
     """One row per permission of each details payload whose tree has a sound shape, in payload order."""
-    trees = computed_once(envelopes.answers(responses, "details"), tree=envelopes.payload_at("envelope", PATH))
+    trees = envelopes.answers(responses, "details", tree=lambda envelope: envelopes.payload_at(envelope, PATH))
     pairs = trees.where(f"{_problem('tree')} IS NULL").selectExpr("response_id", "app_id", f"{_pairs('tree')} AS pairs")
     return (
         envelopes.once_per_response(pairs)

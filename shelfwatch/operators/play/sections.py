@@ -32,9 +32,11 @@ class Section:
 
 def extract(responses: DataFrame, section: Section) -> DataFrame:
     """Each non-empty payload of ``section`` with its record, ``faults`` and ``payload``, whatever else the body has."""
-    located = computed_once(envelopes.answers(responses, section.name), located=section.locate("envelope"))
+    located = envelopes.answers(
+        responses, section.name, located=section.locate, payload=lambda envelope: f"{envelope}.payload"
+    )
     return computed_once(located, faults=section.faults("located")).selectExpr(
-        *responses.columns, "envelope.payload", "faults", *sql.aliased(section.columns("located"))
+        *responses.columns, "payload", "faults", *sql.aliased(section.columns("located"))
     )
 
 

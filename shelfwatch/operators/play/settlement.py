@@ -133,38 +133,18 @@ def mentioned_apps(settled: DataFrame) -> DataFrame:
     return settled.where("state <> 'open'").selectExpr(f"explode(array_append({members}, app_id)) AS app_id")
 
 
-def refresh_actions(digests: DataFrame, scraped: DataFrame) -> DataFrame:
-    """The latest answers that change the catalogue, with the ``action``: inserted, updated or deleted."""
-    answers = digests.where(f"kind = 'app' AND {IS_ANSWER}")
-    news = latest(answers.select("app_id", *FETCH_ORDER, "outcome", "title", "version", "doc"), ["app_id"], FETCH_ORDER)
-    stored = aggregate(scraped, ["app_id"], stored_when="max(scraped_when)")
-    action = """CASE WHEN stored_when IS NULL THEN IF(outcome = 'ok', 'inserted', NULL)
-                     WHEN scraped_when > stored_when THEN IF(outcome = 'ok', 'updated', 'deleted') END"""
-    return (
-        news.selectExpr("*", f"{times.epoch_seconds('fetched_at')} AS scraped_when")
-        .join(stored, "app_id", "left")
-        .selectExpr(
-            "app_id",
-            f"{action} AS action",
-            f"{responses.ANSWERED_STATE} AS state",
-            "scraped_when",
-            "title",
-            "version",
-            "doc",
-        )
-        .where("action IS NOT NULL")
-    )
-
-
-def refresh_report(actions: DataFrame, scraped: DataFrame) -> DataFrame:
-    """Every stored or inserted app with its action and the values that it has, or had when it was deleted."""
-    shown = "struct(scraped_when, title, version)"
-    stored = documents.all_with(scraped, "play", "title", "version").selectExpr("app_id", f"{shown} AS old")
-    return (
-        stored.join(actions.selectExpr("app_id", "action", f"{shown} AS new"), "app_id", "full")
-        .selectExpr("app_id", "coalesce(action, 'kept') AS action", "IF(action <> 'deleted', new, old) AS shown")
-        .select("app_id", "action", "shown.*")
+def latest_answers(digests: DataFrame) -> DataFrame:
+    """One row per app, decided by its latest answer; prices play no part."""
+    answers = digests.where(f"kind = 'app' AND {IS_ANSWER}").selectExpr(
+        "app_id",
+        *FETCH_ORDER,
+        f"{responses.ANSWERED_STATE} AS state",
+        f"{times.epoch_seconds('fetched_at')} AS scraped_when",
+        "title",
+        "version",
+        "doc",
     )
+    return latest(answers, ["app_id"], FETCH_ORDER)
 
 
 def listing_changes(landed: DataFrame, scraped: DataFrame, fields: tuple[str, ...] = TRACKED_FIELDS) -> DataFrame:

@@ -52,6 +52,12 @@ def apple_scrape_ingest(spark: SparkSession, location: str, output: str | None =
     return apple.ingest(tables, tables.scan("apple_responses"))
 
 
+def apple_refresh_merge(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Insert new apps, replace refetched ones and remove delisted ones; returns each app's action."""
+    tables = Warehouse(spark, location).branch(output)
+    return apple.refresh(tables, tables.scan("apple_responses"))
+
+
 def listing_app_links(spark: SparkSession, location: str) -> DataFrame:
     """The app ids that each usable listing page links to."""
     return pages.app_links(pages.usable_listings(_pages(spark, location)))

@@ -206,6 +206,13 @@ def apple_scrape_ingest(tables):
         )
 
 
+def apple_refresh_merge(tables):
+    complete = (row for row in requests(tables) if row["completed_at"])
+    in_order = sorted(complete, key=lambda row: (row["completed_at"], row["batch_id"]))
+    news = [row | (row["doc"] or {}) | dict(scraped_when=seconds(row["completed_at"])) for row in in_order]
+    return catalogue.refreshed(tables, "apple", news, "title price")
+
+
 class Tags(HTMLParser):
     def __init__(self, source, wanted):
         super().__init__()

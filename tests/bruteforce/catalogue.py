@@ -63,6 +63,20 @@ def apple_export_apps(tables):
     return [exported(doc, "apple") for doc in documents(tables, "apple")]
 
 
+def refreshed(tables, store, news, shown):
+    latest, columns = {row["app_id"]: row for row in news}, f"app_id scraped_when {shown}"
+    stored = {row["app_id"]: row | fields(None, shown) for row in tables[f"{store}_scraped"]}
+    stored |= {doc["app_id"]: doc for doc in documents(tables, store)}
+    for app_id in stored.keys() | latest.keys():
+        old, new = stored.get(app_id), latest.get(app_id)
+        if old and (not new or new["scraped_when"] <= old["scraped_when"]):
+            yield pick(old, columns) | dict(action="kept")
+        elif new["state"] == "scraped":
+            yield pick(new, columns) | dict(action="updated" if old else "inserted")
+        elif old:
+            yield pick(old, columns) | dict(action="deleted")
+
+
 def constraint_audit(tables):
     per_store = [f"{store}_{kind}" for store in ("play", "apple") for kind in ("apps", "scraped", "not_found")]
     for name in [*per_store, "play_prices", "spider_progress"]:

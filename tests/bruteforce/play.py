@@ -284,18 +284,9 @@ def play_frontier_growth(tables):
 
 
 def play_refresh_merge(tables):
-    answers = by_app(tables, "ok", "not_found")
-    stored = {row["app_id"]: row | dict(title=None, version=None) for row in tables["play_scraped"]}
-    stored |= {doc["app_id"]: doc for doc in catalogue.documents(tables, "play")}
-    for app_id in stored.keys() | answers.keys():
-        old, new = stored.get(app_id), answers.get(app_id, [None])[-1]
-        new = new and new | dict(scraped_when=seconds(new["fetched_at"]))
-        if old and (not new or new["scraped_when"] <= old["scraped_when"]):
-            yield pick(old, "app_id scraped_when title version") | dict(action="kept")
-        elif new["outcome"] == "ok":
-            yield pick(new, "app_id scraped_when title version") | dict(action="updated" if old else "inserted")
-        elif old:
-            yield pick(old, "app_id scraped_when title version") | dict(action="deleted")
+    lasts = (rows[-1] for rows in by_app(tables, "ok", "not_found").values())
+    news = [row | dict(state=state_of(row), scraped_when=seconds(row["fetched_at"])) for row in lasts]
+    return catalogue.refreshed(tables, "play", news, "title version")
 
 
 def play_listing_changes(tables):

@@ -48,7 +48,8 @@ def test_apple_from_import_to_export(spark, run, tmp_path, caplog):
     assert run("apple", "spider") == run("apple", "scrape") == run("apple", "export", tmp_path / "out") == 0
     assert "crawled 1 pages and found 1 apps" in caplog.text
     assert values_of(Warehouse(spark, tmp_path / "out").read(exports.APPLE_APPS), "title") == ["App 1", "App 2"]
-    assert run("audit", "--strict") == 0
+    assert run("apple", "refresh") == run("audit", "--strict") == 0
+    assert values_of(Warehouse(spark, tmp_path / "tables").read("apple_scraped"), "app_id") == [1, 2, 3]
 
 
 def test_a_missing_feed_is_reported(run, caplog):

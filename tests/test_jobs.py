@@ -9,6 +9,7 @@ from shelfwatch.errors import DataQualityError
 from shelfwatch.jobs import apple, catalogue, play, quality
 from shelfwatch.operators import quarantine
 from shelfwatch.operators.play import details
+from shelfwatch.plans import full_runs
 from shelfwatch.settings import Markets
 from shelfwatch.sources import schemas
 from shelfwatch.sources.warehouse import Warehouse
@@ -265,6 +266,19 @@ def test_the_spider_waits_at_a_gap_and_never_gets_ahead_of_its_apps(spark, wareh
     assert state() == ([None], [11, 22, 33])
 
 
+@pytest.mark.parametrize("store, commit", [("play", 4), ("apple", 3)])
+def test_a_stopped_full_run_reaches_the_same_end_and_exports_it(spark, odd, tmp_path, store, commit):
+    (source, before), output, name = odd, str(tmp_path / "run"), f"{store}_full_run"
+    with pytest.raises(Stopped), stopping_at_commit(commit, published=True):
+        getattr(full_runs, name)(spark, source.location, output)
+    resumed = getattr(full_runs, name)(spark, source.location, output)
+    expected = list(getattr(expected_play if store == "play" else expected_apple, name)(before))
+    assert values_of(resumed, "app_id", "state") == sorted((row["app_id"], row["state"]) for row in expected)
+    sound = [doc["app_id"] for doc in expected_catalogue.documents(before, store)]
+    new = [row["app_id"] for row in expected if row["settled_now"] and row["state"] == "scraped"]
+    assert values_of(Warehouse(spark, f"{output}/exports").read(f"{store}_export"), "app_id") == sorted(sound + new)
+
+
 def test_the_audit_counts_nulls_and_repeated_keys(warehouse_of, tmp_path):
     price = (1, "a.b", "us", "USD", 1.0, None)
     warehouse = warehouse_of(
