@@ -16,6 +16,7 @@ from shelfwatch.errors import DataQualityError
 from shelfwatch.functions import sql, times
 from shelfwatch.jobs import catalogue
 from shelfwatch.operators import documents, quarantine
+from shelfwatch.sources import scans
 from shelfwatch.sources.warehouse import Change, Warehouse, replace
 
 logger = logging.getLogger(__name__)
@@ -30,12 +31,20 @@ APPLE_APPS = "apple_export"
 ARCHIVE_LEVEL = 19
 ROUTINE_LEVEL = 9
 
+# In smaller files a column is one page, and a dictionary would only add a second.
+DICTIONARY_FROM_BYTES = 2**20
+
 REQUIRED_PRICE_COLUMNS = ("scraped_when", "app_id", "country", "currency", "price")
 
 
-def _zstd(level: int) -> dict[str, str]:
-    """Pages end by size rather than every 20,000 rows, so narrow columns do not pay that set-up over and over."""
-    return {"parquet.compression.codec.zstd.level": str(level), "parquet.page.row.count.limit": "1000000"}
+def _zstd(level: int, warehouse: Warehouse, source: str) -> dict[str, str]:
+    """Writer options that keep pages few: they end by size rather than every 20,000 rows."""
+    fills_pages = scans.bytes_per_core(warehouse.spark, warehouse.folders(source)) >= DICTIONARY_FROM_BYTES
+    return {
+        "parquet.compression.codec.zstd.level": str(level),
+        "parquet.page.row.count.limit": "1000000",
+        "parquet.enable.dictionary": str(fills_pages).lower(),
+    }
 
 
 def _publish(output: str, table: str, change: Change, unsound: DataFrame | None = None) -> DataFrame:
@@ -62,7 +71,7 @@ def export_play_apps(
     rows = documents.play_export_rows(scraped)
     if require_similar:
         rows = rows.where("array_size(similar) > 0")
-    change = Change(rows, replace=True, options=_zstd(level))
+    change = Change(rows, replace=True, options=_zstd(level, warehouse, "play_scraped"))
     return _publish(output, PLAY_APPS, change, _unsound(scraped, "play", strict))
 
 
@@ -84,7 +93,9 @@ def export_play_apps_by_market(
         rows = rows.where(f"array_contains({pairs}, struct({', '.join(market)}))")
         rewritten = warehouse.spark.range(1).selectExpr(f"inline({pairs})")
     rows = rows.hint("rebalance", *market)
-    change = Change(rows, replace=not only, remove=rewritten, partition_by=market, options=_zstd(level))
+    change = Change(
+        rows, replace=not only, remove=rewritten, partition_by=market, options=_zstd(level, warehouse, "play_scraped")
+    )
     return _publish(output, PLAY_APPS_BY_MARKET, change, _unsound(scraped, "play", strict))
 
 
@@ -95,11 +106,14 @@ def export_play_prices(warehouse: Warehouse, output: str, level: int = ARCHIVE_L
     if incomplete:
         raise DataQualityError(f"a price lacks a required value: {incomplete.asDict()}")
     rows = prices.selectExpr(f"{times.from_epoch_seconds('scraped_when')} AS scraped_when", "* EXCEPT (scraped_when)")
-    return _publish(output, PLAY_PRICES, Change(rows, replace=True, options=_zstd(level)))
+    change = Change(rows, replace=True, options=_zstd(level, warehouse, "play_prices"))
+    return _publish(output, PLAY_PRICES, change)
 
 
 def export_apple_apps(warehouse: Warehouse, output: str, strict: bool = False, level: int = ARCHIVE_LEVEL) -> DataFrame:
     """Export the sound Apple documents."""
     scraped = warehouse.scan("apple_scraped")
-    change = Change(documents.apple_export_rows(scraped), replace=True, options=_zstd(level))
+    change = Change(
+        documents.apple_export_rows(scraped), replace=True, options=_zstd(level, warehouse, "apple_scraped")
+    )
     return _publish(output, APPLE_APPS, change, _unsound(scraped, "apple", strict))

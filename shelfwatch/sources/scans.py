@@ -15,15 +15,18 @@ SMALL_TABLE_BYTES = 3 * 2**20
 LARGE_TABLE_BYTES = 32 * 2**20
 
 
+def bytes_per_core(spark: SparkSession, folders: Sequence[str]) -> float:
+    return sum(Files(spark, folder).size(folder) for folder in folders) / spark.sparkContext.defaultParallelism
+
+
 def is_too_coarse(table: DataFrame, folders: Sequence[str]) -> bool:
     """Whether a scan of ``table`` would leave cores idle. A large table never is, so its text is not shuffled."""
     spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    bytes_per_core = sum(Files(spark, folder).size(folder) for folder in folders) / cores
-    if not SMALL_TABLE_BYTES <= bytes_per_core < LARGE_TABLE_BYTES:
-        return bytes_per_core < SMALL_TABLE_BYTES
+    share = bytes_per_core(spark, folders)
+    if not SMALL_TABLE_BYTES <= share < LARGE_TABLE_BYTES:
+        return share < SMALL_TABLE_BYTES
     files = [unquote(file) for file in table.inputFiles()]
-    return len(files) * Files(spark, files[0]).row_groups(files[0]) < cores
+    return len(files) * Files(spark, files[0]).row_groups(files[0]) < spark.sparkContext.defaultParallelism
 
 
 def spread(rows: DataFrame) -> DataFrame:
