@@ -43,19 +43,23 @@ class Files:
         finally:
             stream.close()
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a file that does not exist yet."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def publish_text(self, path: str, text: str) -> bool:
         """Make a new file appear whole, by renaming a draft. False if the path is taken.
 
         Between applications this relies on a rename that refuses to overwrite, as that of HDFS does.
         """
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self.write_bytes(draft, text.encode())
         with _publishing:
-            published = not self.exists(path) and self._system.rename(draft, self._path(path))
+            published = not self.exists(path) and self._system.rename(self._path(draft), self._path(path))
         if not published and not self.exists(path):
             raise OSError(f"cannot create {path}")
         return published
