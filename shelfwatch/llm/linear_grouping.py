@@ -120,7 +120,7 @@ def pack_lengths(lengths: np.ndarray, capacity: int, groups: int = GROUPS) -> tu
         number, room = len(fills), capacity - sum(slots)
         for slot in slots:
             room += slot
-            if (item := waiting.take_largest(at_most=room)) is not None:
+            while (item := waiting.take_largest(at_most=room)) is not None:
                 put(item, number)
                 room -= sizes[item]
 
