@@ -15,7 +15,7 @@ from shelfwatch.llm.workers import clean_text, ship_library
 from shelfwatch.operators.relational import aggregate
 
 # Stems let one inflected form vouch for the others.
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = range(3, 9)
 
 # Digits and signs that are written in place of letters to get past filters.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
