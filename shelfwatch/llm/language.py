@@ -37,7 +37,7 @@ class References:
     keeps ``bytes_per_language`` of them. Many languages share ``total_excerpts`` and ``total_bytes`` evenly.
     """
 
-    excerpts: int = 256
+    excerpts: int = 512
     excerpt_chars: int = 256
     bytes_per_language: int = 2**15
     total_excerpts: int = 2**15
@@ -147,21 +147,22 @@ class LanguageModel:
 def fit_languages(documents: DataFrame, bounds: References = References()) -> LanguageModel:
     """Learn each ``lang`` that is not null from a bounded, repeatable sample of the texts that have a letter."""
     width = bounds.excerpt_chars
-    texts = documents.where("lang IS NOT NULL").select("lang", clean_text("text").alias("text"))
+    texts = documents.where("lang IS NOT NULL").select("doc_id", "lang", clean_text("text").alias("text"))
     drawn = texts.selectExpr(
-        "*", f"xxhash64(text, {bounds.seed}) AS draw", r"regexp_instr(text, '\\p{L}') AS first_letter"
+        "*", f"xxhash64(doc_id, {bounds.seed}) AS draw", r"regexp_instr(text, '\\p{L}') AS first_letter"
     ).where("first_letter > 0")
     # Half the excerpts are openings and endings. Stock lines there get into every reference and so favour none.
     last_start = f"length(text) - {width} + 1"
     start = f"CASE pmod(draw, 4) WHEN 0 THEN 1 WHEN 1 THEN {last_start} ELSE ({last_start}) DIV 2 END"
     excerpts = drawn.selectExpr("lang", "draw", f"substr(text, greatest({start}, first_letter), {width}) AS excerpt")
-    sample = top_per_group(excerpts.distinct(), ["lang"], "draw", bounds.excerpts)
+    sample = top_per_group(excerpts, ["lang"], "draw, excerpt", bounds.excerpts)
 
     passages: dict[str, list[str]] = {}
     for row in sample.orderBy("place", "lang").take(bounds.total_excerpts):
         passages.setdefault(row.lang, []).append(row.excerpt)
     size = min(bounds.bytes_per_language, bounds.total_bytes // max(len(passages), 1))
-    references = {language: letters(pa.array([" ".join(found)])).values[:size] for language, found in passages.items()}
+    joined = {language: pa.array([" ".join(dict.fromkeys(found))]) for language, found in passages.items()}
+    references = {language: letters(text).values[:size] for language, text in joined.items()}
     return LanguageModel({language: reference for language, reference in references.items() if len(reference)})
 
 
