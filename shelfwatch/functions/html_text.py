@@ -22,6 +22,7 @@ from shelfwatch.functions import markup
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 _MARKUP = re.compile(rf"{markup.COMMENT}|<(/?)([a-z][^{markup.SPACE}/>]*+){markup.ATTRIBUTES}(>?)", _FLAGS)
 _RAW_TEXT = {name: re.compile(markup.raw_text(name), _FLAGS) for name in markup.RAW_TEXT_ELEMENTS}
+_CDATA = re.compile(r"<!\[CDATA\[(.*?)(?:]]>|\Z)", re.DOTALL)
 _SPACE = "\t\n\f\r "
 
 # Element classes of the HTML5 parsing rules.
@@ -37,98 +38,149 @@ _SCOPES = _CELLS | {"applet", "marquee", "object", "table"}
 _PARAGRAPH_SCOPES = _SCOPES | {"button"}
 _ITEM_SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
 _ITEM_SCOPES = (_BLOCKS | _PARAGRAPH_SCOPES) - {"address", "div", "p"}
+_FOREIGN_ROOTS = {"math", "svg"}
+_ENDS_FOREIGN = _HEADINGS | set(
+    "b big blockquote body br center code dd div dl dt em embed head hr i img li listing menu meta nobr ol p pre ruby "
+    "s small span strike strong sub sup table tt u ul var".split()
+)
+
+# Python refuses to read very long numbers; eight digits are beyond Unicode already.
+_REFERENCE = re.compile(r"&#(?:0*([0-9]{1,8})[0-9]*|[xX]0*([0-9a-fA-F]{1,8})[0-9a-fA-F]*);?|&[^&]*")
+
+
+def _character(reference: re.Match[str]) -> str:
+    """``html.unescape`` drops control characters and noncharacters, which HTML5 keeps."""
+    if not reference.lastindex:
+        return html.unescape(reference[0])
+    code = int(reference[1]) if reference[1] else int(reference[2], 16)
+    return html.unescape(f"&#{code};") or chr(code)
 
 
 def _decoded(text: str) -> str:
-    """Python refuses to read very long numbers; eight digits are beyond Unicode already."""
-    return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text
+    return _REFERENCE.sub(_character, text)
 
 
 def _pieces(source: str) -> Iterator[tuple[str, str]]:
-    """("text", decoded text), ("start", element) and ("end", element), without comments."""
-    position = 0
+    """("text" or "raw", text), ("start", element) and ("end", element), without comments.
+
+    Inside ``svg`` and ``math`` no element has raw text, and a CDATA section is text instead of a comment.
+    """
+    position = foreign_depth = 0
     while found := _MARKUP.search(source, position):
         yield "text", _decoded(source[position : found.start()])
         position = found.end()
         closing, name, complete = found.groups()
+        if foreign_depth and (section := _CDATA.match(source, found.start())):
+            position = section.end()
+            yield "text", section[1]
         if not complete:
             continue
         name = name.lower()
         yield ("end" if closing else "start"), name
-        if not closing and name in ("listing", "pre", "textarea") and source.startswith("\n", position):
+        if name in _FOREIGN_ROOTS:
+            foreign_depth = max(foreign_depth - 1, 0) if closing else foreign_depth + (not found[0].endswith("/>"))
+        elif name in _ENDS_FOREIGN:
+            foreign_depth = 0
+        if closing or foreign_depth:
+            continue
+        if name in ("listing", "pre", "textarea") and source.startswith("\n", position):
             position += 1
-        if not closing and name in _RAW_TEXT:
+        if name in _RAW_TEXT:
             content = _RAW_TEXT[name].match(source, position).group()
             position += len(content)
             yield "raw", _decoded(content) if name in ("textarea", "title") else content
     yield "text", _decoded(source[position:])
 
 
-class _OpenBlocks:
-    """The open elements that can end a paragraph. Each method gives the number of paragraphs that it ends."""
+class _Writer:
+    """Collects text and follows the open elements that can end a paragraph.
+
+    An open table keeps its text apart until it ends, because what is misplaced between its cells goes before it.
+    """
 
     def __init__(self) -> None:
-        self.stack: list[str] = []
-        self.depths: dict[str, list[int]] = defaultdict(list)
+        self._stack: list[str] = []
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._texts: list[list[str]] = [[]]
 
     def _innermost(self, names: set[str]) -> int:
-        return max((depths[-1] for name, depths in self.depths.items() if depths and name in names), default=-1)
+        return max((depths[-1] for name, depths in self._depths.items() if depths and name in names), default=-1)
+
+    def _is_between_cells(self) -> bool:
+        return len(self._texts) > 1 and self._innermost({"table"}) > self._innermost(_CELLS)
+
+    def write(self, text: str, fits_table: bool = False) -> None:
+        is_misplaced = self._is_between_cells() and not (fits_table and self._stack[-1] == "table")
+        self._texts[-2 if is_misplaced else -1].append(text)
 
-    def _close(self, names: set[str], shielded_by: set[str]) -> int:
+    def _close_from(self, depth: int) -> None:
+        while len(self._stack) > depth:
+            name = self._stack.pop()
+            self._depths[name].pop()
+            if name in ("p", "table"):
+                self.write("\n" if name == "p" else "".join(self._texts.pop()))
+
+    def _close(self, names: set[str], shielded_by: set[str]) -> bool:
         depth = self._innermost(names)
-        if depth < 0 or depth < self._innermost(shielded_by):
-            return 0
-        closed, self.stack[depth:] = self.stack[depth:], []
-        for name in closed:
-            self.depths[name].pop()
-        return closed.count("p")
-
-    def start(self, name: str) -> int:
-        if name in _TABLE_PARTS and not self.depths["table"]:
-            return 0
-        ended = self._close(_CELLS, {"table"}) if name in _TABLE_PARTS else 0
+        if is_open := depth >= max(self._innermost(shielded_by), 0):
+            self._close_from(depth)
+        return is_open
+
+    def start(self, name: str) -> None:
+        if name in _TABLE_PARTS:
+            if not self._depths["table"]:
+                return
+            self._close_from(self._innermost({"table"}) + 1)
+        if name == "table":
+            if self._is_between_cells():
+                self.end("table")
+            self._texts.append([])
         if name in _ITEM_SIBLINGS:
-            ended += self._close(_ITEM_SIBLINGS[name], _ITEM_SCOPES)
+            self._close(_ITEM_SIBLINGS[name], _ITEM_SCOPES)
         if name in _BLOCKS:
-            ended += self._close({"p"}, _PARAGRAPH_SCOPES)
-        if name in _HEADINGS and self.stack and self.stack[-1] in _HEADINGS:
+            self._close({"p"}, _PARAGRAPH_SCOPES)
+        if name in _HEADINGS and self._stack and self._stack[-1] in _HEADINGS:
             self._close(_HEADINGS, set())
         if name != "hr" and (name in _BLOCKS or name in _PARAGRAPH_SCOPES):
-            self.depths[name].append(len(self.stack))
-            self.stack.append(name)
-        return ended
+            self._depths[name].append(len(self._stack))
+            self._stack.append(name)
 
-    def end(self, name: str) -> int:
+    def end(self, name: str) -> None:
         if name == "p":
-            return self._close({"p"}, _PARAGRAPH_SCOPES) or 1
-        if name == "table" or name in _TABLE_PARTS:
-            return self._close({name} if name in _SCOPES else _CELLS, {"table"})
-        scopes = _SCOPES | {"ol", "ul"} if name == "li" else _SCOPES
-        return self._close(_HEADINGS if name in _HEADINGS else {name}, scopes)
+            if not self._close({"p"}, _PARAGRAPH_SCOPES):
+                self.write("\n")
+        elif name == "table" or name in _TABLE_PARTS:
+            self._close({name} if name in _SCOPES else _CELLS, {"table"})
+        else:
+            self._close(_HEADINGS if name in _HEADINGS else {name}, _SCOPES | {"ol", "ul"} if name == "li" else _SCOPES)
+
+    def finish(self) -> str:
+        self._close_from(0)
+        return "".join(self._texts[0])
 
 
 def text_of(source: str) -> str:
     """The plain text of one description."""
-    parts: list[str] = []
-    blocks = _OpenBlocks()
+    writer, opened = _Writer(), ""
     in_head = in_body = False
     for kind, value in _pieces(source.replace("\r\n", "\n").replace("\r", "\n")):
         if kind == "raw":
-            parts.append(value)
+            writer.write(value, fits_table=opened in ("script", "style"))
         elif kind == "text":
-            parts.append(value if in_head or in_body else value.lstrip(_SPACE))
-            in_body = in_body or bool(value.lstrip(_SPACE))
+            visible = value.lstrip(_SPACE)
+            writer.write(value if in_head or in_body else visible, fits_table=not visible)
+            in_body = in_body or bool(visible)
         elif value == "br":
-            parts.append("\n")
+            writer.write("\n")
             in_body = True
         elif kind == "start":
             in_head = in_head or value in _HEAD_CONTENT
             in_body = in_body or not (value in _HEAD_CONTENT or value == "html")
-            parts.append("\n" * blocks.start(value))
+            writer.start(opened := value)
         elif in_body or value in ("body", "html"):
-            parts.append("\n" * blocks.end(value))
+            writer.end(value)
             in_body = True
-    return "".join(parts) + "\n" * blocks.stack.count("p")
+    return writer.finish()
 
 
 def _texts_of(sources: pa.Array) -> pa.Array:

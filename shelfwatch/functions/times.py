@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelfwatch.functions.sql import literal
+from shelfwatch.functions.sql import let, literal
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -10,7 +10,8 @@ EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
-RFC_3339 = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)\z"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
+RFC_3339 = rf"\A\d{{4}}-\d\d-\d\d[Tt]{_CLOCK}:(?:[0-5]\d|60)(?:\.\d++)?(?:[Zz]|[+-]{_CLOCK})\z"
 
 
 def from_epoch_seconds(seconds: str) -> str:
@@ -23,6 +24,15 @@ def epoch_seconds(time: str) -> str:
 
 
 def from_rfc_3339(text: str) -> str:
-    """The UTC time that an RFC 3339 text names, null for any other text."""
-    instant = f"try_cast(regexp_extract({text}, {literal(RFC_3339)}, 0) AS TIMESTAMP)"
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), {EPOCH})"
+    """The UTC time that an RFC 3339 text names, null for any other text. A leap second runs into the next minute.
+
+    Spark's cast knows neither leap seconds nor offsets beyond 18 hours, so those two are applied by arithmetic.
+    """
+
+    def utc(time: str) -> str:
+        minute = f"try_cast(concat(left({time}, 16), ':00') AS TIMESTAMP_NTZ)"
+        seconds = f"try_cast(left(regexp_substr(substr({time}, 18), '[0-9.]+'), 9) AS DECIMAL(8, 6))"
+        offset = f"int(try_cast(IF(endswith({time}, 'Z'), '00:00', right({time}, 6)) AS INTERVAL HOUR TO MINUTE))"
+        return f"timestampadd(MICROSECOND, bigint(({seconds} - 60 * {offset}) * 1000000), {minute})"
+
+    return let(f"upper(regexp_substr({text}, {literal(RFC_3339)}))", utc)

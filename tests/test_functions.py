@@ -60,11 +60,14 @@ def test_times_ignore_the_session_time_zone(check, configured):
     good = {
         "2020-12-31T23:30:00.25-02:00": datetime(2021, 1, 1, 1, 30, 0, 250000),
         "0001-01-01T00:00:00Z": datetime(1, 1, 1),
+        "2020-06-01t12:00:59.9999999z": datetime(2020, 6, 1, 12, 0, 59, 999999),
+        "2016-12-31T23:59:60Z": datetime(2017, 1, 1),
+        "2020-06-01T12:00:00+19:00": datetime(2020, 5, 31, 17),
+        "2020-06-01T12:00:00-00:30": datetime(2020, 6, 1, 12, 30),
     }
-    check(
-        times.from_rfc_3339("x"),
-        good | dict.fromkeys(["2020-12-31", "2020-12-31T23:30:00", "2021-02-29T00:00:00Z", "now"]),
-    )
+    bad = ["2020-12-31", "2020-12-31T23:30:00", "2021-02-29T00:00:00Z", "now"]
+    bad += ["2020-12-31T24:00:00Z", "2020-12-31T23:30:61Z", "2020-12-31T23:30:00+24:00"]
+    check(times.from_rfc_3339("x"), good | dict.fromkeys(bad))
 
 
 def test_query_parameter_takes_the_first_of_that_exact_name(check):

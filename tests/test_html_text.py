@@ -35,6 +35,13 @@ CASES = {
     "<p>a<button><p>b</button>c": "ab\nc\n",
     "<p>a<table><tr><td><p>b<td>c</table>d": "ab\ncd\n",
     "<pre>\n\na</pre>": "\na",
+    "<table><tr><td>a</td></tr>b</table>": "ba",
+    "<table> <tr><td>a<table>b<td>c</td>d</table></td><p>e<tr><td>f": "e\n abdcf",
+    "<table><td>a</td><style>b</style><br><table>c": "\nabc",
+    "<svg><title/></svg>a<br>b": "a\nb",
+    "<svg><![CDATA[a<b>&amp;]]></svg><![CDATA[c]]>d": "a<b>&amp;d",
+    "<math>a<p><title>b<i></title>": "ab<i>\n",
+    "&#1;&#x7f;&#xFFFF;&#0;&#xD800;": "\x01\x7f\uffff\ufffd\ufffd",
 }
 
 
