@@ -10,19 +10,16 @@ from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwatch.functions import sql
-from shelfwatch.operators.relational import aggregate, salted_join, union, with_group_totals
+from shelfwatch.operators.relational import absent_from, aggregate, salted_join, union, with_group_totals
 from shelfwatch.session import checkpoint
 from shelfwatch.sources.staging import stage
 
-# Pairs of ids, so a few tens of megabytes at most.
-MAX_BROADCAST_MERGES = 200_000
+BOTH_WAYS = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
+DOWNHILL = ("greatest(source, target) AS source", "least(source, target) AS target")
 
-_BOTH_WAYS = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
-_DOWNHILL = ("greatest(source, target) AS source", "least(source, target) AS target")
-_OWN_TARGETS = "any_value(targets, true)"
+_BUCKET = "pmod(hash(string(node)), 4096) AS bucket"
 _STEPS_PER_CHECKPOINT = 4
 
 
@@ -30,22 +27,20 @@ def breadth_first(lists: DataFrame, starts: DataFrame, barred: DataFrame | None
     """The layers of a search from every ``node`` of ``starts``, to any depth, that enters no ``barred`` node.
 
     The starts are the first layer. Each node comes once, with the lowest start at its distance as ``origin``.
-    A step is one aggregation over the nodes that are still unvisited, so it shrinks as the search goes on.
+    The links are written once, sorted by a hash bucket of their node. A step asks the scan for the buckets of its
+    layer only, and writes only the next layer, so the part of the graph that is never reached costs nothing more.
     """
-    mentions = [
-        lists.select("node", "targets"),
-        lists.selectExpr("explode(targets) AS node"),
-        starts.selectExpr("node", "node AS origin"),
-        (starts.limit(0) if barred is None else barred).selectExpr("node", "true AS barred"),
-    ]
-    nodes = aggregate(union(mentions), ["node"], targets=_OWN_TARGETS, origin="min(origin)", barred="count(barred) > 0")
-    nodes = checkpoint(nodes.where("origin IS NOT NULL OR NOT barred"))
-    while not (layer := nodes.where("origin IS NOT NULL")).isEmpty():
-        yield layer.select("node", "origin")
-        waiting = nodes.where("origin IS NULL").selectExpr("node", "targets", "true AS waits")
-        called = union([waiting, layer.selectExpr("explode(targets) AS node", "origin")])
-        nodes = aggregate(called, ["node"], targets=_OWN_TARGETS, origin="min(origin)", waits="bool_or(waits)")
-        nodes = checkpoint(nodes.where("waits"))
+    links = lists.selectExpr("node", _BUCKET, "explode(targets) AS target")
+    if barred is not None:
+        closed = barred.selectExpr("node AS target", "true AS barred").distinct()
+        links = salted_join(links, closed, ["target"], "node", "left").where("barred IS NULL").drop("barred")
+    links = stage(links.repartition("bucket").sortWithinPartitions("bucket"))
+    layers = [stage(starts.selectExpr("node", "node AS origin").distinct())]
+    while buckets := [str(bucket) for (bucket,) in layers[-1].selectExpr(_BUCKET).distinct().collect()]:
+        yield layers[-1]
+        followed = links.where(f"bucket IN ({', '.join(buckets)})").join(layers[-1], "node")
+        called = aggregate(followed.selectExpr("target AS node", "origin"), ["node"], origin="min(origin)")
+        layers.append(stage(absent_from(called, *layers, on=["node"])))
 
 
 def _echoes(nodes: DataFrame, lists: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -95,11 +90,11 @@ def pagerank(lists: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Each edge between two different nodes once, pointing at the lower one."""
-    return edges.selectExpr(*_DOWNHILL).where("source <> target").distinct()
+    return edges.selectExpr(*DOWNHILL).where("source <> target").distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    halves = edges.selectExpr(_BOTH_WAYS)
+    halves = edges.selectExpr(BOTH_WAYS)
     around = with_group_totals(halves, "source", "target", lowest="min(least(source, target))")
     return around.where("target > source").selectExpr("target AS source", "lowest AS target").distinct()
 
@@ -124,61 +119,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         edges = stage(_small_star(_large_star(edges)))
     return edges.selectExpr("source AS node", "target AS component")
-
-
-def _merges(edges: DataFrame, total_volume: int) -> DataFrame:
-    """(node, community, gain): each node picks the neighbour that raises modularity most; the unpicked move.
-
-    As a node that is merged into never moves itself, every community stays connected.
-    """
-    halves = with_group_totals(edges.selectExpr(_BOTH_WAYS, "weight"), "source", "target", volume="sum(weight)")
-    pairs = aggregate(
-        halves.where("source <> target").selectExpr(*_DOWNHILL, "weight", "volume"),
-        ["source", "target"],
-        gain=f"2 * (max(weight) - max(volume) / {total_volume} * min(volume)) / {total_volume}",
-        tie_break="xxhash64(source, target)",
-    )
-    options = pairs.where("gain > 0").selectExpr(_BOTH_WAYS, "gain", "tie_break")
-    roles = aggregate(options, ["source"], pick="max(struct(gain, tie_break, target))").selectExpr(
-        "stack(2, source, pick, NULL, pick.target, NULL, source) AS (node, pick, picker)"
-    )
-    nodes = aggregate(roles, ["node"], pick="max(pick)", pickers="count(picker)", picker="max(picker)")
-    # Of two nodes that pick only each other, the higher one moves.
-    movers = nodes.where("pickers = 0 OR pickers = 1 AND picker = pick.target AND node > picker")
-    return movers.selectExpr("node", "pick.target AS community", "pick.gain")
-
-
-class _Level:
-    """The merges of one level, with their number and their total gain."""
-
-    def __init__(self, edges: DataFrame, total_volume: int) -> None:
-        merges = stage(_merges(edges, total_volume))
-        self.count, self.gain = merges.selectExpr("count(*)", "coalesce(sum(gain), 0)").first()
-        self.merges = merges.drop("gain")
-
-    def applied(self, rows: DataFrame, column: str, spread_by: str) -> DataFrame:
-        """``rows`` with the nodes in ``column`` replaced by the communities that they have joined."""
-        names = self.merges.selectExpr(f"node AS {column}", "community AS new_name")
-        if self.count <= MAX_BROADCAST_MERGES:
-            joined = rows.join(F.broadcast(names), column, "left")
-        else:
-            joined = salted_join(rows, names, [column], spread_by, "left")
-        return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
-
-
-def communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
-    """(node, community) for each node of the ``undirected`` edges that joins another's community.
-
-    Communities are merged greedily by modularity, many at a time, and each becomes one node after every level,
-    so that the work shrinks as it goes. It ends with the first level that gains less than ``min_gain``.
-    """
-    total_volume = max(2 * edges.count(), 1)
-    edges = edges.selectExpr("*", "1L AS weight")
-    level = _Level(edges, total_volume)
-    placed = level.merges
-    while level.count and level.gain >= min_gain:
-        moved = level.applied(level.applied(edges, "source", "target"), "target", "source")
-        edges = stage(aggregate(moved.selectExpr(*_DOWNHILL, "weight"), ["source", "target"], weight="sum(weight)"))
-        level = _Level(edges, total_volume)
-        placed = checkpoint(level.applied(placed, "community", "node").unionByName(level.merges))
-    return placed

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import sql
@@ -17,6 +17,9 @@ _SALTS_IN_USE = "collect_set(_salt)"
 
 ID_BUCKETS = 2**16
 
+# Rows of a few ids and numbers, so about a hundred megabytes at most.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def computed_once(rows: DataFrame, **columns: str) -> DataFrame:
     """Add costly columns that later steps use many times.
@@ -90,6 +93,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     return pieces.join(_copied_to_pieces(wanted), [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, size: int, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """``salted_join`` with a narrow ``lookup`` of at most ``size`` rows, which is broadcast instead if that is few."""
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, spread_by, how)
+
+
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: str) -> DataFrame:
     """Give each row aggregates over all rows with its non-null ``key``, as a window would.
 
@@ -128,15 +140,12 @@ def with_position(rows: DataFrame, *order: str, counting: str | None = None) ->
     return ranges.join(F.broadcast(shifts), "_range").selectExpr(*rows.columns, f"{within_range} + _shift AS position")
 
 
-def with_new_ids(apps: DataFrame, **tables: DataFrame) -> DataFrame:
-    """For each named id column, give every app a repeatable id above all that its table has.
+def with_new_ids(apps: DataFrame, **highest: Column | int) -> DataFrame:
+    """For each named id column, give every app a repeatable id above the ``highest`` so far.
 
     Hash buckets count in parallel and interleave their numbers, so ids are unique but not consecutive.
     """
     bucket = f"pmod(hash(app_id), {ID_BUCKETS})"
     place = f"row_number() OVER (PARTITION BY {bucket} ORDER BY app_id) - 1L"
-    ids = {
-        column: F.col("_offset") + table.selectExpr(f"coalesce(max({column}), 0L)").scalar()
-        for column, table in tables.items()
-    }
+    ids = {column: F.col("_offset") + so_far for column, so_far in highest.items()}
     return apps.selectExpr("*", f"({place}) * {ID_BUCKETS} + {bucket} + 1 AS _offset").withColumns(ids).drop("_offset")

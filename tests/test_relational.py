@@ -3,11 +3,13 @@
 import random
 import statistics
 from collections import Counter
+from unittest import mock
 
 import pytest
 
 from shelfwatch.analytics.pricing import exact_medians
 from shelfwatch.operators import frontier, graph, relational
+from shelfwatch.sources.staging import stage
 from tests.bruteforce.catalogue import components
 from tests.bruteforce.common import grouped
 from tests.support import values_of
@@ -97,14 +99,16 @@ def test_breadth_first_search_has_no_depth_limit(spark):
     ]
 
 
-@pytest.mark.parametrize("broadcast_limit", [graph.MAX_BROADCAST_MERGES, 0], ids=["broadcast", "salted"])
-def test_communities_find_cliques_on_a_ring(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(graph, "MAX_BROADCAST_MERGES", broadcast_limit)
-    cliques = [range(start, start + 5) for start in range(0, 30, 5)]
-    pairs = [(left, right) for clique in cliques for left in clique for right in clique] + [
-        (one[4], (one[4] + 1) % 30) for one in cliques
-    ]
-    placed = dict(values_of(graph.communities(graph.undirected(edges_of(spark, pairs))), "node", "community"))
-    assert sorted(grouped(range(30), lambda node: placed.get(node, node)).values()) == [
-        list(clique) for clique in cliques
-    ]
+def test_a_search_writes_its_layers_and_not_the_island_that_it_never_reaches(spark):
+    chain = spark.range(5).selectExpr("id AS node", "array(id + 1, 0) AS targets")
+    island = spark.range(100, 20_100).selectExpr("id AS node", "array(id + 1) AS targets")
+    written = []
+
+    def counted_stage(rows):
+        written.append(stage(rows))
+        return written[-1]
+
+    with mock.patch.object(graph, "stage", counted_stage):
+        layers = list(graph.breadth_first(chain.union(island), spark.sql("SELECT 0L AS node")))
+    assert len(layers) == 6
+    assert [rows.count() for rows in written] == [20_010, 1, 1, 1, 1, 1, 1, 0]
