@@ -2,54 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
-from shelfwatch.errors import DataQualityError
 from shelfwatch.functions import sql
 from shelfwatch.models.splits import data_role
 from shelfwatch.operators.documents import sound
-from shelfwatch.operators.relational import union
+from shelfwatch.operators.relational import aggregate, lookup_join, union
 from shelfwatch.sources.staging import stage
 
-# The model holds one weight per genre and hash bucket, so these two bound its size.
 HASH_BUCKETS = 2**15
-MAX_GENRES = 500
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
+_APP = ["store", "app_id"]
+
+# A bucket that every word is also in, and that has a weight for every genre.
+_ANY_WORD = -1
+# Weights are whole numbers of this unit, so that equal texts get equal sums in whatever order they are added.
+_UNIT = 1e-9
+
+
+def _weights(training: DataFrame, buckets: int) -> DataFrame:
+    """(bucket, genre, weight): how much more surprising a word is in the texts of all other genres than in all texts.
+
+    That is nothing for a word that the genre never uses, so the table has a row only where a genre has the word.
+    """
+    words = training.selectExpr("genre_id AS genre", "explode(words) AS bucket")
+    counts = stage(aggregate(words, ["bucket", "genre"], uses="count(*)"))
+    specific = counts.join(aggregate(counts, ["bucket"], total="sum(uses)"), "bucket").selectExpr(
+        "bucket", "genre", "ln((total + 1) / (total - uses + 1)) AS weight"
+    )
+    (total,) = counts.selectExpr("coalesce(sum(uses), 0)").first()
+    general = aggregate(training, ["genre_id"], uses="sum(array_size(words))").selectExpr(
+        f"{_ANY_WORD} AS bucket", "genre_id AS genre", f"ln(1 - uses / {total + buckets}) AS weight"
+    )
+    return stage(union([specific, general]).selectExpr("bucket", "genre", f"bigint(weight / {_UNIT}) AS weight"))
 
 
 def classify(play_scraped: DataFrame, apple_scraped: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
-    """Every sound document with its ``data_role`` and ``predicted_genre``.
+    """Every sound document with its ``data_role`` and ``predicted_genre``; of genres that tie, the first is taken.
 
     Complement naive Bayes needs one pass over the words and, unlike the plain form, does not favour large genres.
+    The model is a table that the words are joined to, so there may be any number of genres.
     """
-    words = f"regexp_extract_all(lower(concat_ws(' ', title, description)), {sql.literal(_WORD)}, 0) AS words"
-    play = sound(play_scraped, "play", "title", "description", "genre_id")
-    apple = sound(apple_scraped, "apple", "title", "description")
-    apps = stage(
-        union(
-            [
-                play.selectExpr(
-                    "'play' AS store", "app_id", f"{data_role('genre_id')} AS data_role", "genre_id", words
-                ),
-                apple.selectExpr("'apple' AS store", "string(app_id) AS app_id", "'unlabelled' AS data_role", words),
-            ],
-        ),
+    spelled = f"regexp_extract_all(lower(concat_ws(' ', title, description)), {sql.literal(_WORD)}, 0)"
+    words = f"{sql.transform(spelled, lambda word: f'pmod(hash({word}), {buckets})')} AS words"
+    play = sound(play_scraped, "play", "title", "description", "genre_id").selectExpr(
+        "'play' AS store", "app_id", f"{data_role('genre_id')} AS data_role", "genre_id", words
+    )
+    apple = sound(apple_scraped, "apple", "title", "description").selectExpr(
+        "'apple' AS store", "string(app_id) AS app_id", "'unlabelled' AS data_role", words
+    )
+    apps = stage(union([play, apple]))
+    weights = _weights(apps.where("data_role = 'train'"), buckets)
+    mentions = union(
+        [
+            apps.selectExpr(*_APP, "explode(words) AS bucket", "1 AS times"),
+            apps.selectExpr(*_APP, f"{_ANY_WORD} AS bucket", "array_size(words) AS times"),
+        ]
     )
-    kept = apps.columns[:-1]
-    counted = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets).transform(apps)
-    training = counted.where("data_role = 'train'")
-    genres = sorted(row.genre_id for row in training.select("genre_id").distinct().take(MAX_GENRES + 1))
-    if len(genres) > MAX_GENRES:
-        raise DataQualityError(f"more than {MAX_GENRES} Play genres; genre_id does not look like a genre")
-    if not genres:
-        return apps.selectExpr(*kept, "string(NULL) AS predicted_genre")
-    names = sql.constant(genres, "ARRAY<STRING>")
-    learner = NaiveBayes(modelType="complement", rawPredictionCol="", probabilityCol="")
-    model = learner.fit(training.selectExpr("features", f"double(array_position({names}, genre_id) - 1) AS label"))
-    return stage(model.transform(counted).selectExpr(*kept, f"{names}[int(prediction)] AS predicted_genre"))
+    weighted = lookup_join(mentions, weights, weights.count(), ["bucket"], "app_id")
+    scores = aggregate(weighted, [*_APP, "genre"], score="sum(times * weight)")
+    best = aggregate(scores, _APP, predicted_genre="min_by(genre, struct(-score, genre))")
+    return stage(apps.drop("words").join(best, _APP, "left"))
 
 
 def accuracy(classified: DataFrame) -> float | None:

@@ -18,13 +18,33 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import sql
 from shelfwatch.models.splits import IS_HELD_OUT
 from shelfwatch.operators.documents import sound
-from shelfwatch.operators.relational import aggregate, latest, salted_join, union, with_group_totals, with_position
-from shelfwatch.session import checkpoint
+from shelfwatch.operators.relational import (
+    aggregate,
+    computed_once,
+    latest,
+    salted_join,
+    top_per_group,
+    union,
+    with_group_totals,
+)
 from shelfwatch.settings import STORES
 from shelfwatch.sources.staging import stage
 
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]++"
 _HOST = r"\A\s*+(?:[a-z]++://)?(?:www\.)?([^/?#\s]*+)"
+_TEXTS = ("title", "developer", "host")
+
+# Candidates come from a forest of locality-sensitive hashes (Bawa, Condie and Ganesan, 2005).
+BLOCK_SIZE = 12
+_TREE_ROOTS = ("developer",) * 4 + ("host",) * 2 + ("'*'",) * 4
+_TREE_DEPTH = 6
+
+# A rival is close by its title, as another developer's app of the same name, or by its maker, as a sister app.
+_RIVALRIES = (
+    ("title_similarity", "developer_similarity"),
+    ("developer_similarity", "title_similarity"),
+    ("same_website", "word_overlap"),
+)
 
 
 def _closeness(field: str) -> str:
@@ -44,7 +64,7 @@ FEATURES = {
 
 @dataclass(frozen=True)
 class Linkage:
-    """``links`` are the new pairs. ``quality`` is one row: precision and recall on id-matched listings held out."""
+    """``links`` are the new pairs. ``quality`` is one row of precision, recall and the rate of false links."""
 
     links: DataFrame
     quality: DataFrame
@@ -67,24 +87,38 @@ def _listings(scraped: DataFrame, store: str) -> DataFrame:
     )
 
 
+def _blocks(listings: DataFrame) -> DataFrame:
+    """(app_id, block): for every tree the blocks that hold a listing, from the widest down to its equals alone."""
+    trigrams = sql.transform("sequence(1, length(title) + 1)", lambda at: f"substr(concat(' ', title, ' '), {at}, 3)")
+    min_hashes = sql.transform(
+        f"sequence(1, {len(_TREE_ROOTS) * _TREE_DEPTH})",
+        lambda seed: f"array_min({sql.transform('trigrams', lambda trigram: f'xxhash64({seed}, {trigram})')})",
+    )
+
+    def path(root: str, tree: str) -> str:
+        blocks = sql.transform(
+            f"sequence(0, {_TREE_DEPTH})",
+            lambda depth: f"xxhash64({root}, slice(min_hashes, {tree} * {_TREE_DEPTH} + 1, {depth}))",
+        )
+        return f"IF({root} = '', array(), {blocks})"
+
+    paths = f"flatten(transform({sql.array(_TREE_ROOTS)}, {sql.function(path, 2)}))"
+    hashed = computed_once(computed_once(listings, trigrams=trigrams), min_hashes=min_hashes)
+    return hashed.selectExpr("app_id", f"explode(array_union({paths}, array(xxhash64({', '.join(_TEXTS)})))) AS block")
+
+
 def _candidates(listings: DataFrame) -> DataFrame:
-    """Each Apple listing with its two nearest Play listings, by title, in every block that it belongs to.
+    """Each Apple listing with all Play listings of its widest small block in every tree.
 
-    A block is a developer, a site or the whole store, each also narrowed to one title word. A block of any size
-    costs one sort, and yields no more than two pairs per Apple listing.
+    A tree starts from a developer, a site or the whole store. A block of more than ``BLOCK_SIZE`` Play listings is
+    split by one more MinHash of the title's trigrams, again and again, so similar titles stay together longest.
+    Play listings that look exactly alike would tie, so the last of them stands for all.
     """
-    scopes = "array('', concat('developer ', developer), concat('site ', host))"
-    words = "array_union(array(''), split(title, ' '))"
-    blocks = sql.flat_map(scopes, lambda scope: sql.transform(words, lambda word: f"xxhash64({scope}, {word})"))
-    order = ("title", "developer", "store", "app_id")
-    entries = listings.where("title <> ''").selectExpr(f"explode({blocks}) AS block", *order)
-    placed = checkpoint(with_position(entries, "block", *order, counting="store = 'play'").drop("title", "developer"))
-    play = placed.where("store = 'play'").selectExpr("block", "position", "app_id AS play_app_id")
-    apple = placed.where("store = 'apple'").selectExpr(
-        "block", "explode(array(position - 1, position)) AS position", "app_id AS apple_app_id"
-    )
-    pairs = salted_join(apple, play, ["block", "position"], "apple_app_id")
-    return pairs.select("play_app_id", "apple_app_id").distinct()
+    play = _blocks(aggregate(listings.where("store = 'play'"), _TEXTS, app_id="max(app_id)"))
+    members = top_per_group(play, ["block"], "app_id", BLOCK_SIZE + 1)
+    small = aggregate(members, ["block"], members="collect_list(app_id)").where(f"size(members) <= {BLOCK_SIZE}")
+    pairs = salted_join(stage(_blocks(listings.where("store = 'apple'"))), small, ["block"], "app_id")
+    return pairs.selectExpr("explode(members) AS play_app_id", "app_id AS apple_app_id").distinct()
 
 
 def _compared(listings: DataFrame) -> DataFrame:
@@ -105,26 +139,42 @@ def _compared(listings: DataFrame) -> DataFrame:
 
 
 def _with_probability(pairs: DataFrame) -> DataFrame:
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(pairs)
-    training = vectors.where("label IS NOT NULL AND NOT held_out")
-    if not training.selectExpr("min(label) < max(label)").first()[0]:
+    """Learn from each known pair and from its closest rivals: the listing's candidates once its partner is hidden."""
+    known = pairs.where("label IS NOT NULL AND NOT held_out")
+    rivals = (latest(known.where("label = 0"), ["apple_app_id"], [*order, "play_app_id"]) for order in _RIVALRIES)
+    examples = stage(union([known.where("label = 1"), *rivals]))
+    if not examples.selectExpr("min(label) < max(label)").first()[0]:
         # With nothing to learn from, only near-identical titles of near-identical developers pass.
         return pairs.selectExpr("*", "pow(title_similarity * developer_similarity, 4) AS probability")
-    scored = LogisticRegression(regParam=0.001, tol=1e-4).fit(training).transform(vectors)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(assembler.transform(examples))
+    scored = model.transform(assembler.transform(pairs))
     return scored.select(*pairs.columns, vector_to_array("probability")[1].alias("probability"))
 
 
+def _quality(likely: DataFrame, listings: DataFrame) -> DataFrame:
+    """Every held-out listing is linked twice: as it is, and without its partner, when any link is a false one."""
+    outcomes = aggregate(
+        likely.where("held_out AND label IS NOT NULL"),
+        ["apple_app_id"],
+        found="max_by(label, struct(probability, play_app_id))",
+        misled="1 - min(label)",
+    )
+    judged = listings.where("store = 'apple' AND matched AND held_out").selectExpr("count(*)").scalar()
+    totals = aggregate(outcomes, [], linked="count(*)", found="nvl(sum(found), 0)", misled="nvl(sum(misled), 0)")
+    return totals.select(
+        F.expr("try_divide(found, linked + misled) AS precision"),
+        F.try_divide("found", judged).alias("recall"),
+        F.try_divide("misled", judged).alias("false_link_rate"),
+    )
+
+
 def link(play_scraped: DataFrame, apple_scraped: DataFrame, threshold: float = 0.5) -> Linkage:
     """Link listings where the model's probability is at least ``threshold``."""
     both = stage(union([_listings(play_scraped, "play"), _listings(apple_scraped, "apple")]))
     stores = with_group_totals(both, "package", "app_id", first_store="min(store)", last_store="max(store)")
     listings = stage(stores.selectExpr(*both.columns, "first_store <> last_store AS matched"))
-    likely = _with_probability(_compared(listings)).where(F.col("probability") >= threshold)
-    chosen = stage(latest(likely, ["apple_app_id"], ["probability", "play_app_id"]))
-    findable = listings.where("store = 'apple' AND matched AND held_out").selectExpr("count(*)").scalar()
-    judged = aggregate(chosen.where("held_out"), [], precision="avg(label)", found="sum(label)")
+    likely = stage(_with_probability(_compared(listings)).where(F.col("probability") >= threshold))
+    chosen = latest(likely.where("label IS NULL"), ["apple_app_id"], ["probability", "play_app_id"])
     shown = ("play_app_id", "apple_app_id", "probability", "title_similarity", "developer_similarity")
-    return Linkage(
-        links=chosen.where("label IS NULL").select(*shown),
-        quality=judged.select("precision", F.try_divide("found", findable).alias("recall")),
-    )
+    return Linkage(chosen.select(*shown), _quality(likely, listings))

@@ -12,7 +12,7 @@ from shelfwatch.analytics import features
 from shelfwatch.functions import sql
 from shelfwatch.models.splits import data_role
 from shelfwatch.operators.documents import sound
-from shelfwatch.operators.relational import aggregate
+from shelfwatch.operators.relational import aggregate, with_position
 from shelfwatch.sources.staging import stage
 
 # Text features are one-hot and hashed, so an unseen genre needs no vocabulary. None of them can be null.
@@ -48,12 +48,15 @@ def classify(apple_scraped: DataFrame) -> DataFrame:
     )
 
 
-def area_under_roc(classified: DataFrame, digits: int = 5) -> float | None:
-    """The area under the ROC curve on the test rows; None unless they hold both classes.
-
-    Probabilities that agree to ``digits`` places count as ties, which bounds the rows that reach the window.
-    """
-    tests = classified.where("data_role = 'test'").selectExpr("tracks", f"round(probability, {digits}) AS level")
-    levels = aggregate(tests, ["level"], positives="double(count_if(tracks))", negatives="double(count_if(NOT tracks))")
-    ranked = levels.selectExpr("*", "sum(negatives) OVER (ORDER BY level) - negatives / 2 AS beaten")
-    return ranked.selectExpr("try_divide(sum(positives * beaten), sum(positives) * sum(negatives))").first()[0]
+def area_under_roc(classified: DataFrame) -> float | None:
+    """The exact area under the ROC curve on the test rows; None unless they hold both classes."""
+    tests = classified.where("data_role = 'test'").select("probability", "tracks", "app_id")
+    levels = aggregate(
+        with_position(tests, *tests.columns, counting="NOT tracks"),
+        ["probability"],
+        positives="double(count_if(tracks))",
+        negatives="double(count_if(NOT tracks))",
+        below="min(position)",
+    )
+    beaten = "sum(positives * (below + negatives / 2))"
+    return levels.selectExpr(f"try_divide({beaten}, sum(positives) * sum(negatives))").first()[0]

@@ -51,5 +51,5 @@ def cross_store_fuzzy_links(spark: SparkSession, location: str) -> DataFrame:
     """Play and Apple listings that are one product although their package ids differ."""
     tables = Warehouse(spark, location)
     found = linkage.link(tables.scan("play_scraped"), tables.scan("apple_scraped"))
-    logger.info("on held-out id-matched listings: precision %s, recall %s", *found.quality.first())
+    logger.info("on held-out listings: precision %s, recall %s, false link rate %s", *found.quality.first())
     return found.links

@@ -1,12 +1,13 @@
 """The models, judged on data that they were not shown, and on tables too small to learn from."""
 
 import json
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from shelfwatch.models import genres, tracking
+from shelfwatch.models import genres, linkage, tracking
 from shelfwatch.plans import graphs, models
 from shelfwatch.sources.warehouse import Warehouse
 from tests import builders as build
@@ -50,6 +51,12 @@ def test_genres_are_predicted_far_better_than_by_the_commonest(spark, large):
     assert accuracy > max(Counter(row["genre_id"] for row in tests).values()) / len(tests) + 0.6
 
 
+def test_any_number_of_genres_is_learned(spark, warehouse_of):
+    docs = {f"a.n{n}": {"genre_id": f"G{n // 3}", "title": f"the w{n // 3} v{n // 3} app"} for n in range(3 * 700)}
+    classified = models.genre_classifier(spark, warehouse_of(play_scraped=build.scraped(docs)).location)
+    assert len(set(values_of(classified, "predicted_genre"))) == 700 and genres.accuracy(classified) == 1
+
+
 def test_every_apple_app_gets_a_probability(spark, location):
     rows = {row["app_id"]: row for row in rows_of(models.tracking_classifier(spark, location))}
     docs = documents(load_tables(location), "apple")
@@ -68,7 +75,7 @@ def test_tracking_apps_rank_above_the_others(spark, large):
     scores = grouped(rows_of(classified.where("data_role = 'test'")), lambda row: row["tracks"])
     margins = np.subtract.outer(*([row["probability"] for row in scores[tracks]] for tracks in (True, False)))
     area = (np.sign(margins).mean() + 1) / 2
-    assert tracking.area_under_roc(classified) == pytest.approx(area, abs=1e-4)
+    assert tracking.area_under_roc(classified) == pytest.approx(area, rel=1e-12)
     assert area > 0.72
 
 
@@ -144,6 +151,36 @@ def test_links_recover_pairs_whose_ids_are_hidden(spark, large, tmp_path):
     assert sum(judged) >= 0.97 * len(judged) and sum(judged) >= 0.9 * len(hidden)
 
 
+def test_links_survive_misspelling_and_shun_namesakes_and_sister_apps(warehouse_of):
+    rng, play, apple, partners = random.Random(5), {}, {}, {}
+
+    def name():
+        return " ".join("".join(rng.choices("abdefgiklmnoprstu", k=rng.randint(4, 7))) for _ in range(2))
+
+    for number in range(1500):
+        # Made-up apps, a third of them by one developer.
+        developer = name() if number % 3 else "Giant Works"
+        app = dict(title=name(), developer=developer, developer_website=f"https://{developer[:4]}.example")
+        play[f"a.n{number}"], place = app, rng.randrange(len(app["title"]))
+        twin = app | dict(title=rng.choice([app["title"], f"{app['title'][:place]}x{app['title'][place + 1 :]}"]))
+        apple[number] = [
+            twin | dict(bundle_id=f"a.n{number}"),
+            twin,
+            dict(title=app["title"], developer=name()),
+            app | dict(title=name()),
+        ][number % 4]
+        if number % 4 == 1:
+            partners[number] = f"a.n{number}"
+        if number % 7 == 0:
+            play[f"z.namesake{number}"] = dict(title=app["title"], developer=name())
+    warehouse = warehouse_of(play_scraped=build.scraped(play), apple_scraped=build.scraped(apple))
+    found = linkage.link(warehouse.read("play_scraped"), warehouse.read("apple_scraped"))
+    pairs = set(values_of(found.links, "apple_app_id", "play_app_id"))
+    assert len(pairs & partners.items()) >= 0.98 * len(partners) and len(pairs - partners.items()) <= 0.01 * len(pairs)
+    quality = found.quality.first()
+    assert quality.precision >= 0.97 and quality.recall >= 0.97 and quality.false_link_rate <= 0.02
+
+
 def test_models_cope_with_one_example(spark, warehouse_of):
     play = {"genre_id": "TOOLS", "title": "Tide", "developer": "Harbour", "data_safety": {}}
     apple = {
