@@ -1,23 +1,25 @@
 """Publishing the catalogue as typed, highly compressed Parquet.
 
-An output location is itself a warehouse. Each export is a new plain Parquet folder in it, which the next
-commit makes the current one, so readers never see half an export and a rerun destroys nothing. Documents that
-are not sound go to a quarantine table beside the export, or fail it in strict mode.
+Each export is a plain Parquet folder with a fixed name in the output location, and a rerun replaces it. Documents
+that are not sound go to a folder of the same name under ``_quarantine``, or fail the export in strict mode.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwatch.errors import DataQualityError
 from shelfwatch.functions import sql, times
 from shelfwatch.jobs import catalogue
-from shelfwatch.operators import documents, quarantine
-from shelfwatch.sources import scans
-from shelfwatch.sources.warehouse import Change, Warehouse, replace
+from shelfwatch.operators import documents
+from shelfwatch.operators.relational import aggregate
+from shelfwatch.sources.outputs import replacing
+from shelfwatch.sources.staging import staged
+from shelfwatch.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -25,54 +27,61 @@ PLAY_APPS = "play_export"
 PLAY_APPS_BY_MARKET = "play_export_by_market"
 PLAY_PRICES = "play_price_export"
 APPLE_APPS = "apple_export"
+QUARANTINE = "_quarantine"
 
-# zstd levels. The archive level sets up some 90 MB of tables for every page and compresses a few megabytes a
-# second, which pays for a dataset that is published once but not for routine runs or the files of minor markets.
+# An export is written once and read often, which pays for a zstd level that manages a few megabytes a second.
 ARCHIVE_LEVEL = 19
-ROUTINE_LEVEL = 9
 
-# In smaller files a column is one page, and a dictionary would only add a second.
-DICTIONARY_FROM_BYTES = 2**20
+# That level sets up some 90 MB of tables for every page, and finds repeats by itself. So pages end by size rather
+# than every 20,000 rows, and there are no dictionary pages.
+_FEW_PAGES = {"parquet.page.row.count.limit": "1000000", "parquet.enable.dictionary": "false"}
 
+APPS_PER_FILE = 250_000
 REQUIRED_PRICE_COLUMNS = ("scraped_when", "app_id", "country", "currency", "price")
 
+_MARKET = list(documents.MARKET_FIELDS)
 
-def _zstd(level: int, warehouse: Warehouse, source: str) -> dict[str, str]:
-    """Writer options that keep pages few: they end by size rather than every 20,000 rows."""
-    fills_pages = scans.bytes_per_core(warehouse.spark, warehouse.folders(source)) >= DICTIONARY_FROM_BYTES
-    return {
-        "parquet.compression.codec.zstd.level": str(level),
-        "parquet.page.row.count.limit": "1000000",
-        "parquet.enable.dictionary": str(fills_pages).lower(),
-    }
 
-
-def _publish(output: str, table: str, change: Change, unsound: DataFrame | None = None) -> DataFrame:
-    target = Warehouse(change.rows.sparkSession, output)
-    set_aside = {} if unsound is None else {f"{table}_{quarantine.TABLE}": replace(unsound)}
-    target.commit({table: change} | set_aside)
-    logger.info("exported %s", target.folders(table)[-1])
-    return target.read(table)
+def _publish(
+    rows: DataFrame,
+    output: str,
+    name: str,
+    level: int,
+    partition_by: Sequence[str] = (),
+    only: Sequence[Mapping[str, str]] = (),
+) -> DataFrame:
+    writer = rows.write.options(**_FEW_PAGES).option("parquet.compression.codec.zstd.level", level)
+    with replacing(rows.sparkSession, output, name, only) as draft:
+        writer.partitionBy(*partition_by).parquet(draft, compression="zstd")
+    logger.info("exported %s/%s", output, name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
 
 
-def _unsound(scraped: DataFrame, store: str, strict: bool) -> DataFrame:
-    rows = documents.unsound(scraped, store)
+def _sound(parsed: DataFrame, store: str, output: str, name: str, strict: bool) -> DataFrame:
+    """Set the unsound ones of staged ``documents.for_export`` aside, and give the export rows of the others."""
+    unsound = documents.unsound(parsed, store)
     if strict:
-        catalogue.fail_on_any(rows)
-        return rows.limit(0)
-    return rows
+        catalogue.fail_on_any(unsound)
+    with replacing(parsed.sparkSession, output, f"{QUARANTINE}/{name}") as draft:
+        unsound.write.parquet(draft, compression="zstd")
+    return parsed.where("rejected IS NULL").drop("rejected")
 
 
 def export_play_apps(
     warehouse: Warehouse, output: str, require_similar: bool = False, strict: bool = False, level: int = ARCHIVE_LEVEL
 ) -> DataFrame:
     """Export the sound Play documents; ``require_similar`` leaves out apps without any similar app."""
-    scraped = warehouse.scan("play_scraped")
-    rows = documents.play_export_rows(scraped)
-    if require_similar:
-        rows = rows.where("array_size(similar) > 0")
-    change = Change(rows, replace=True, options=_zstd(level, warehouse, "play_scraped"))
-    return _publish(output, PLAY_APPS, change, _unsound(scraped, "play", strict))
+    with staged(documents.for_export(warehouse.scan("play_scraped"), "play"), warehouse.spark) as parsed:
+        rows = _sound(parsed, "play", output, PLAY_APPS, strict)
+        return _publish(rows.where("array_size(similar) > 0") if require_similar else rows, output, PLAY_APPS, level)
+
+
+def _dealt_to_files(rows: DataFrame) -> DataFrame:
+    """Gather each minor market in one task, and split the large ones, of which there is one per file at most."""
+    large = aggregate(rows, _MARKET, files=f"ceil(count(*) / {APPS_PER_FILE})").where("files > 1")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sized = rows.join(F.broadcast(large), _MARKET, "left")
+    return sized.repartition(tasks, *_MARKET, F.expr("pmod(hash(app_id), files)")).select(*rows.columns)
 
 
 def export_play_apps_by_market(
@@ -80,23 +89,19 @@ def export_play_apps_by_market(
     output: str,
     only: Sequence[tuple[str, str]] = (),
     strict: bool = False,
-    level: int = ROUTINE_LEVEL,
+    level: int = ARCHIVE_LEVEL,
 ) -> DataFrame:
     """Export into one folder per country and language; ``only`` rewrites those pairs and leaves the others.
 
-    Rebalancing gathers each minor market into few files and splits the home market over many tasks.
+    The folder of a rewritten market that has no apps any more leaves the export.
     """
-    scraped, market = warehouse.scan("play_scraped"), tuple(documents.MARKET_FIELDS)
-    rows, rewritten = documents.play_export_rows(scraped, with_market=True), None
-    if only:
-        pairs = sql.array(sql.struct(dict(zip(market, map(sql.literal, pair)))) for pair in only)
-        rows = rows.where(f"array_contains({pairs}, struct({', '.join(market)}))")
-        rewritten = warehouse.spark.range(1).selectExpr(f"inline({pairs})")
-    rows = rows.hint("rebalance", *market)
-    change = Change(
-        rows, replace=not only, remove=rewritten, partition_by=market, options=_zstd(level, warehouse, "play_scraped")
-    )
-    return _publish(output, PLAY_APPS_BY_MARKET, change, _unsound(scraped, "play", strict))
+    markets = [dict(zip(_MARKET, pair)) for pair in only]
+    with staged(documents.for_export(warehouse.scan("play_scraped"), "play", *_MARKET), warehouse.spark) as parsed:
+        rows = _sound(parsed, "play", output, PLAY_APPS_BY_MARKET, strict)
+        if only:
+            wanted = sql.array(f"array({sql.literals(pair)})" for pair in only)
+            rows = rows.where(f"array_contains({wanted}, {sql.array(_MARKET)})")
+        return _publish(_dealt_to_files(rows), output, PLAY_APPS_BY_MARKET, level, _MARKET, markets)
 
 
 def export_play_prices(warehouse: Warehouse, output: str, level: int = ARCHIVE_LEVEL) -> DataFrame:
@@ -106,14 +111,10 @@ def export_play_prices(warehouse: Warehouse, output: str, level: int = ARCHIVE_L
     if incomplete:
         raise DataQualityError(f"a price lacks a required value: {incomplete.asDict()}")
     rows = prices.selectExpr(f"{times.from_epoch_seconds('scraped_when')} AS scraped_when", "* EXCEPT (scraped_when)")
-    change = Change(rows, replace=True, options=_zstd(level, warehouse, "play_prices"))
-    return _publish(output, PLAY_PRICES, change)
+    return _publish(rows, output, PLAY_PRICES, level)
 
 
 def export_apple_apps(warehouse: Warehouse, output: str, strict: bool = False, level: int = ARCHIVE_LEVEL) -> DataFrame:
     """Export the sound Apple documents."""
-    scraped = warehouse.scan("apple_scraped")
-    change = Change(
-        documents.apple_export_rows(scraped), replace=True, options=_zstd(level, warehouse, "apple_scraped")
-    )
-    return _publish(output, APPLE_APPS, change, _unsound(scraped, "apple", strict))
+    with staged(documents.for_export(warehouse.scan("apple_scraped"), "apple"), warehouse.spark) as parsed:
+        return _publish(_sound(parsed, "apple", output, APPLE_APPS, strict), output, APPLE_APPS, level)

@@ -115,14 +115,14 @@ SHAPES = {
     },
 }
 
-# Fields that can be asked for but have no say in whether a document is sound.
-MARKET_FIELDS = {"country": keyed.UNCHECKED_STRING, "language": keyed.UNCHECKED_STRING}
+MARKET_FIELDS = ("country", "language")
 
 _ROW_COLUMNS = ("scrape_id", "app_id", "scraped_when")
 
 
 def _typed(scraped: DataFrame, store: str, fields: Sequence[str]) -> DataFrame:
-    shape = {**SHAPES[store], **{name: MARKET_FIELDS[name] for name in fields if name in MARKET_FIELDS}}
+    """A field that is not declared has no say in whether a document is sound, and is null unless it is a string."""
+    shape = SHAPES[store] | {field: keyed.UNCHECKED_STRING for field in fields if field not in SHAPES[store]}
     names = {field: f"doc_{field}" if field in _ROW_COLUMNS else field for field in fields}
 
     def columns(parsed: str) -> dict[str, str]:
@@ -147,10 +147,26 @@ def _conforms(shape: keyed.Shape) -> str:
     return sql.let(keyed.parse("doc", shape), lambda parsed: keyed.conforms(parsed, shape))
 
 
-def unsound(scraped: DataFrame, store: str) -> DataFrame:
-    """Quarantine rows for the documents that are not sound."""
+def for_export(scraped: DataFrame, store: str, *market: str) -> DataFrame:
+    """Every row as the store's export columns and the ``market`` fields, or as ``rejected`` if it is not sound.
+
+    Play's ``similar`` is reduced to ids. A capture time inside an Apple document wins over that of its row.
+    """
+    fields = [name for name in SHAPES[store] if name != "app_id"]
+    row_time = times.from_epoch_seconds("scraped_when")
+    columns = {
+        "scraped_when": f"coalesce(doc_scraped_when, {row_time})" if "scraped_when" in fields else row_time,
+        **{name: "similar.app_id" if name == "similar" else name for name in fields if name != "scraped_when"},
+        **{name: f"coalesce(nullif({name}, ''), 'unknown')" for name in market},
+        "rejected": "IF(is_sound, NULL, struct(scrape_id, scraped_when, doc))",
+    }
+    return _typed(scraped, store, [*fields, *market]).selectExpr("app_id", *sql.aliased(columns))
+
+
+def unsound(parsed: DataFrame, store: str) -> DataFrame:
+    """Quarantine rows for the documents that ``for_export`` has rejected."""
     return quarantine.entries(
-        _typed(scraped, store, ()).where("NOT is_sound"),
+        parsed.where("rejected IS NOT NULL").select("app_id", "rejected.*"),
         store,
         stage="'document'",
         errors=f"array(IF({_conforms({})}, 'wrong_type', 'unreadable'))",
@@ -160,30 +176,6 @@ def unsound(scraped: DataFrame, store: str) -> DataFrame:
     )
 
 
-def _exported_fields(store: str) -> list[str]:
-    return [name for name in SHAPES[store] if name not in _ROW_COLUMNS]
-
-
-def play_export_rows(scraped: DataFrame, with_market: bool = False) -> DataFrame:
-    """The 48 export columns, with ``similar`` reduced to ids; ``with_market`` adds country and language."""
-    fields = _exported_fields("play")
-    market = list(MARKET_FIELDS) if with_market else []
-    return sound(scraped, "play", *fields, *market).selectExpr(
-        "app_id",
-        f"{times.from_epoch_seconds('scraped_when')} AS scraped_when",
-        *("similar.app_id AS similar" if name == "similar" else name for name in fields),
-        *(f"coalesce(nullif({name}, ''), 'unknown') AS {name}" for name in market),
-    )
-
-
-def apple_export_rows(scraped: DataFrame) -> DataFrame:
-    """The 30 export columns. A capture time inside the document wins over that of its row."""
-    fields = _exported_fields("apple")
-    return sound(scraped, "apple", "scraped_when", *fields).selectExpr(
-        "app_id", f"coalesce(doc_scraped_when, {times.from_epoch_seconds('scraped_when')}) AS scraped_when", *fields
-    )
-
-
 def schema_drift(scraped: DataFrame, store: str) -> DataFrame:
     """Per top-level field, how many documents lack it, mistype it or carry it although it is not exported."""
     shape = SHAPES[store]

@@ -16,9 +16,9 @@ def _source_and_target(spark: SparkSession, location: str, output: str | None) -
 
 
 def play_export_apps(
-    spark: SparkSession, location: str, output: str | None = None, require_similar: bool = True
+    spark: SparkSession, location: str, output: str | None = None, require_similar: bool = False
 ) -> DataFrame:
-    """The 48-column export of the Play apps that have similar apps, or of all without ``require_similar``."""
+    """The 48-column export of all sound Play apps, or with ``require_similar`` of those that have similar apps."""
     return exports.export_play_apps(*_source_and_target(spark, location, output), require_similar)
 
 

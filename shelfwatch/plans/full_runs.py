@@ -41,7 +41,7 @@ def play_full_run(
     output: str | None = None,
     id_files: Sequence[str] = (),
     markets: Markets = DEFAULT_MARKETS,
-    level: int = exports.ROUTINE_LEVEL,
+    level: int = exports.ARCHIVE_LEVEL,
 ) -> DataFrame:
     """Import, scrape until the frontier stops growing, and export; returns each known app's origin and state."""
     tables = Warehouse(spark, location).branch(output)
@@ -57,7 +57,7 @@ def apple_full_run(
     location: str,
     output: str | None = None,
     id_files: Sequence[str] = (),
-    level: int = exports.ROUTINE_LEVEL,
+    level: int = exports.ARCHIVE_LEVEL,
 ) -> DataFrame:
     """Seed, import, crawl, reconcile and export; returns each known app's origin and state."""
     tables = Warehouse(spark, location).branch(output)

@@ -90,9 +90,9 @@ def play_typed_path_read(spark: SparkSession, location: str, fields: Sequence[Fi
 
 
 def play_document_assemble(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Each app's JSON document of details, similar apps and data safety; also written as JSON lines."""
+    """Each app's JSON document of details, similar apps and data safety; also as JSON lines in ``play_documents``."""
     docs = stage(settlement.first_documents(_landed(spark, location)))
-    write_json_lines(docs, output or new_shared_path(spark, "documents"))
+    write_json_lines(docs, output or new_shared_path(spark, "documents"), "play_documents")
     return docs
 
 

@@ -29,12 +29,11 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        return self._system.getContentSummary(self._path(path)).getLength()
-
-    def row_groups(self, parquet_file: str) -> int:
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        return reader.readFooter(self._system.getConf(), self._path(parquet_file)).getBlocks().size()
+    def move(self, source: str, target: str) -> None:
+        """Rename to a path that is free."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -66,10 +65,10 @@ class Files:
 
 
 class ScratchFolder(Files):
-    """A new, uniquely named folder under the shared folder. It can remove itself and nothing else."""
+    """A new, uniquely named folder in ``parent`` or the shared folder. It can remove itself and nothing else."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self.path = new_shared_path(spark, "stage")
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
+        self.path = f"{parent}/_draft-{uuid.uuid4().hex}" if parent else new_shared_path(spark, "stage")
         super().__init__(spark, self.path)
         self._own = self._path(self.path)
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.functions import keyed, sql
+from shelfwatch.sources.outputs import replacing
 
 
-def write_json_lines(docs: DataFrame, path: str) -> None:
-    """Write the ``doc`` column into a new folder, one document per line."""
-    docs.select("doc").write.text(str(path))
+def write_json_lines(docs: DataFrame, output: str, name: str) -> None:
+    """Write the ``doc`` column, one document per line, in place of the folder ``name`` in ``output``."""
+    with replacing(docs.sparkSession, output, name) as draft:
+        docs.select("doc").write.text(draft)
 
 
 def read_json_lines(spark: SparkSession, path: str, shape: dict[str, keyed.Shape]) -> DataFrame:

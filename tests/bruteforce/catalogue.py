@@ -56,7 +56,8 @@ def member_ids(doc):
 
 
 def play_export_apps(tables):
-    return [exported(doc, "play") | {"similar": member_ids(doc)} for doc in documents(tables, "play") if doc["similar"]]
+    docs = documents(tables, "play")
+    return [exported(doc, "play") | {"similar": doc["similar"] and member_ids(doc)} for doc in docs]
 
 
 def apple_export_apps(tables):

@@ -1,37 +1,66 @@
+"""Exports as other programs see them: plain Parquet folders. The apps are made up."""
+
 import random
-from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch.errors import DataQualityError
 from shelfwatch.jobs import exports
+from shelfwatch.plans.play_extraction import play_document_assemble
+from shelfwatch.sources.outputs import replacing
 from shelfwatch.sources.warehouse import Warehouse
 from tests import builders as build
 from tests.support import values_of
 
+HOME, ABROAD = {"country": "us", "language": "en"}, {"country": "de", "language": "de"}
+
+
+@pytest.fixture
+def published(spark, tmp_path):
+    """One column of a folder of the output, on which Spark and Arrow must agree."""
+
+    def read(name, column="app_id"):
+        values = sorted(pq.read_table(tmp_path / "out" / name)[column].to_pylist())
+        assert values_of(spark.read.parquet(str(tmp_path / "out" / name)), column) == values
+        return values
 
-def files_of(frame):
-    return {Path(name.removeprefix("file:")) for name in frame.inputFiles()}
+    return read
 
 
-def test_apps_are_exported_as_zstd_and_unsound_ones_set_aside(spark, warehouse_of, tmp_path):
+def files_in(folder):
+    return set(folder.rglob("*.parquet"))
+
+
+def test_apps_are_exported_as_zstd_and_unsound_ones_set_aside(warehouse_of, tmp_path, published):
     docs = {"a.linked": build.linking("a.alone", unknown=1), "a.alone": {"similar": []}, "a.bad": {"ratings": "5"}}
-    warehouse, output = (
-        warehouse_of(play_scraped=build.scraped(docs), apple_scraped=build.scraped({1: {}})),
-        tmp_path / "out",
-    )
+    warehouse = warehouse_of(play_scraped=build.scraped(docs), apple_scraped=build.scraped({1: {}}))
+    output = tmp_path / "out"
     everything = exports.export_play_apps(warehouse, output)
     assert values_of(everything, "app_id", "similar") == [("a.alone", []), ("a.linked", ["a.alone"])]
-    metadata = max((pq.read_metadata(file) for file in files_of(everything)), key=lambda one: one.num_rows)
+    metadata = max(map(pq.read_metadata, files_in(output / "play_export")), key=lambda one: one.num_rows)
     assert (len(metadata.schema.to_arrow_schema()), metadata.row_group(0).column(0).compression) == (48, "ZSTD")
-    assert values_of(Warehouse(spark, output).read("play_export_quarantine"), "app_id", "errors") == [
-        ("a.bad", ["wrong_type"]),
-    ]
-    assert values_of(exports.export_play_apps(warehouse, output, require_similar=True), "app_id") == ["a.linked"]
-    assert len(exports.export_apple_apps(warehouse, output, strict=True).columns) == 30
+
+    exports.export_play_apps(warehouse, output, require_similar=True, level=1)
+    assert published("play_export") == ["a.linked"]
+    assert published("_quarantine/play_export") == ["a.bad"]
+    assert published("_quarantine/play_export", "errors") == [["wrong_type"]]
+    assert len(exports.export_apple_apps(warehouse, output, strict=True, level=1).columns) == 30
     with pytest.raises(DataQualityError, match="a.bad"):
         exports.export_play_apps(warehouse, output, strict=True)
+    assert published("play_export") == ["a.linked"]
+
+
+def test_the_export_and_its_quarantine_share_one_scan_of_the_documents(spark, warehouse_of, tmp_path):
+    warehouse = warehouse_of(play_scraped=build.scraped({"a.good": {}, "a.cut": "{", "a.bad": {"title": 5}}))
+    documents_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda doc: documents_read.add(1) or doc).asNondeterministic()
+    watched = warehouse.scan("play_scraped").withColumn("doc", counted("doc"))
+    with mock.patch.object(warehouse, "scan", return_value=watched):
+        assert exports.export_play_apps_by_market(warehouse, tmp_path / "out", level=1).count() == 1
+    assert documents_read.value == 3
 
 
 def test_the_compression_level_reaches_the_writer(warehouse_of, tmp_path):
@@ -40,31 +69,58 @@ def test_the_compression_level_reaches_the_writer(warehouse_of, tmp_path):
     prices = [(1, " ".join(rng.choices(words, k=30)), "us", "USD", 1.0, None) for _ in range(1000)]
     exported = exports.export_play_prices(warehouse_of(play_prices=prices), tmp_path / "out")
     exported.write.parquet(str(tmp_path / "plain"), compression="zstd")
-    default_size = sum(file.stat().st_size for file in (tmp_path / "plain").glob("*.parquet"))
-    assert sum(file.stat().st_size for file in files_of(exported)) < 0.95 * default_size
+    archive, default = (sum(file.stat().st_size for file in files_in(tmp_path / one)) for one in ("out", "plain"))
+    assert archive < 0.95 * default
+
 
+def test_rewriting_markets_replaces_them_and_leaves_the_others(spark, warehouse_of, tmp_path, published, monkeypatch):
+    monkeypatch.setattr(exports, "APPS_PER_FILE", 1)
+    folder, hostile = tmp_path / "out" / "play_export_by_market", {"country": "../x=1", "language": "%"}
+    home_apps = dict.fromkeys((f"a.us{number}" for number in range(8)), HOME)
+    warehouse = warehouse_of(play_scraped=build.scraped({**home_apps, "a.de": ABROAD, "a.odd": hostile}))
+    exports.export_play_apps_by_market(warehouse, tmp_path / "out", level=1)
+    home_files = files_in(folder / "country=us" / "language=en")
+    assert len(home_files) > 1 and len(files_in(folder)) == len(home_files) + 2
 
-def test_rewriting_one_market_leaves_the_others(warehouse_of, tmp_path):
-    home, abroad = {"country": "us", "language": "en"}, {"country": "de", "language": "de"}
-    warehouse = warehouse_of(play_scraped=build.scraped({"a.us": home, "a.de": abroad}))
-    first = files_of(exports.export_play_apps_by_market(warehouse, tmp_path / "out"))
-    assert {file.parts[-3:-1] for file in first} == {("country=us", "language=en"), ("country=de", "language=de")}
-    build.land(tmp_path / "tables", "play_scraped", build.scraped({"b.us": home, "b.de": abroad}))
-    second = exports.export_play_apps_by_market(warehouse, tmp_path / "out", only=[("de", "de")])
-    assert values_of(second, "app_id") == ["a.de", "a.us", "b.de"]
-    assert {file for file in files_of(second) if "country=us" in file.parts} < first
+    later = build.write_tables(tmp_path / "later", play_scraped=build.scraped({"b.us": HOME, "b.de": ABROAD}))
+    only = [("de", "de"), ("../x=1", "%"), ("no", "such")]
+    second = exports.export_play_apps_by_market(Warehouse(spark, later), tmp_path / "out", only, level=1)
+    assert published("play_export_by_market") == values_of(second, "app_id") == [*home_apps, "b.de"]
+    assert files_in(folder / "country=us") == home_files
 
 
-def test_a_price_export_has_its_schema_when_empty_and_is_replaced_by_a_rerun(spark, warehouse_of, tmp_path):
+def test_a_price_export_has_its_schema_when_empty_and_is_replaced_by_a_rerun(warehouse_of, tmp_path, published):
     warehouse, output = warehouse_of(), tmp_path / "out"
-    (file,) = files_of(exports.export_play_prices(warehouse, output))
-    assert pq.read_schema(file).names == ["scraped_when", "app_id", "country", "currency", "price", "original_price"]
+    exports.export_play_prices(warehouse, output)
+    columns = ["scraped_when", "app_id", "country", "currency", "price", "original_price"]
+    assert pq.read_table(output / "play_price_export").column_names == columns
     build.land(tmp_path / "tables", "play_prices", [(60, "a.b", "GB", "", -1.0, None)])
     for _ in range(2):
-        assert values_of(exports.export_play_prices(warehouse, output), "string(scraped_when)") == [
-            "1970-01-01 00:01:00",
-        ]
+        exported = exports.export_play_prices(warehouse, output)
+        assert values_of(exported, "string(scraped_when)") == ["1970-01-01 00:01:00"]
     build.land(tmp_path / "tables", "play_prices", [(60, "a.c", "gb", None, 1.0, None)])
     with pytest.raises(DataQualityError, match="a.c"):
         exports.export_play_prices(warehouse, output)
-    assert Warehouse(spark, output).read(exports.PLAY_PRICES).count() == 1
+    assert published("play_price_export") == pq.read_table(output)["app_id"].to_pylist() == ["a.b"]
+
+
+def test_a_failed_write_leaves_the_last_result_and_a_replaced_one_is_kept(spark, tmp_path, published):
+    def write(value):
+        with replacing(spark, tmp_path / "out", "result") as draft:
+            spark.range(1).selectExpr(f"{value} AS app_id").write.parquet(draft)
+
+    write("'first'")
+    with pytest.raises(Exception, match="made-up failure"):
+        write("string(raise_error('made-up failure'))")
+    assert published("result") == ["first"]
+    write("'second'")
+    (kept,) = (tmp_path / "out" / "_replaced").iterdir()
+    assert (published("result"), published(kept / "result")) == (["second"], ["first"])
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"result", "_replaced"}
+
+
+def test_assembled_documents_are_replaced_by_a_rerun(spark, warehouse_of, tmp_path):
+    location = warehouse_of(play_responses=[build.play_response(1, "a.a", build.app_answer())]).location
+    for _ in range(2):
+        docs = play_document_assemble(spark, location, str(tmp_path / "out"))
+    assert values_of(spark.read.text(str(tmp_path / "out" / "play_documents")), "value") == values_of(docs, "doc")
