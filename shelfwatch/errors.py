@@ -7,3 +7,7 @@ class DataQualityError(ValueError):
 
 class ConcurrentCommitError(RuntimeError):
     """Another job changed the warehouse first; nothing of this commit is visible, so the job can be rerun."""
+
+
+class LostCheckpointError(RuntimeError):
+    """A stream's checkpoint is not the one that its tables were written from."""

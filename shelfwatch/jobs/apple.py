@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -75,5 +76,5 @@ def ingest(warehouse: Warehouse, landed: DataFrame, only_known: bool = False) ->
 def refresh(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Insert, replace or delist apps by their latest complete batches; returns every app with its action."""
     decoded = _digested(landed, "entry_ids", "details", "labels")
-    news = batches.with_documents(batches.settle(decoded, by_latest=True), decoded)
-    return catalogue.merge_news(warehouse, "apple", news, "title", "price")
+    news, documented = batches.settle(decoded, by_latest=True), partial(batches.with_documents, decoded=decoded)
+    return catalogue.merge_news(warehouse, "apple", news, documented, "title", "price")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from shelfwatch.errors import DataQualityError
 from shelfwatch.operators import quarantine, refresh
@@ -54,12 +54,18 @@ def new_apps(warehouse: Warehouse, store: str, apps: DataFrame) -> Changes:
     return new_rows(warehouse, f"{store}_apps", apps.select("app_id").distinct(), ["app_id"])
 
 
+def _highest_id(warehouse: Warehouse, table: str) -> Column | int:
+    """Commits keep track of it, so only a table that has just been adopted is scanned."""
+    if (known := warehouse.highest_id(table)) is not None:
+        return known
+    rows = warehouse.read(table, schemas.STORED[table])
+    return rows.selectExpr(f"coalesce(max({schemas.ROW_IDS[table]}), 0L)").scalar()
+
+
 def with_row_ids(warehouse: Warehouse, store: str, apps: DataFrame) -> DataFrame:
     """Give each app a fresh id for either outcome. This shuffles, so it is best done before documents are joined."""
-    scraped, not_found = (
-        warehouse.read(table, schemas.STORED[table]) for table in (f"{store}_scraped", f"{store}_not_found")
-    )
-    return with_new_ids(apps, scrape_id=scraped, not_found_id=not_found)
+    tables = (f"{store}_scraped", f"{store}_not_found")
+    return with_new_ids(apps, **{schemas.ROW_IDS[table]: _highest_id(warehouse, table) for table in tables})
 
 
 def outcome_rows(store: str, settled: DataFrame, remove: DataFrame | None = None) -> Changes:
@@ -68,14 +74,16 @@ def outcome_rows(store: str, settled: DataFrame, remove: DataFrame | None = None
     return {f"{store}_{state}": Change(settled.where(f"state = '{state}'"), remove=remove) for state in states}
 
 
-def merge_news(warehouse: Warehouse, store: str, news: DataFrame, *shown: str) -> DataFrame:
+def merge_news(
+    warehouse: Warehouse, store: str, news: DataFrame, documented: Callable[[DataFrame], DataFrame], *shown: str
+) -> DataFrame:
     """Merge each app's latest answer if it is newer; returns every app with its action and the ``shown`` fields.
 
-    Only the changed documents are written. A delisted app moves to the not-found table, and one that is back
-    leaves it.
+    ``documented`` adds the documents, and only to the news that is taken. A delisted app moves to the not-found
+    table, and one that is back leaves it.
     """
     before = warehouse.scan(f"{store}_scraped")
-    taken = stage(with_row_ids(warehouse, store, refresh.actions(news, before)))
+    taken = stage(documented(with_row_ids(warehouse, store, refresh.actions(news, before))))
     changed = taken.select("app_id")
     warehouse.commit(new_apps(warehouse, store, changed) | outcome_rows(store, taken, remove=changed))
     return refresh.report(taken, before, store, *shown)
@@ -96,10 +104,10 @@ def fail_on_any(rows: DataFrame) -> None:
 
 def commit_and_set_aside(warehouse: Warehouse, changes: Changes, rejected: DataFrame) -> None:
     """Commit a job's changes together with its quarantine rows, and report how many of those are new."""
+    before = warehouse.read(quarantine.TABLE).count() if warehouse.has(quarantine.TABLE) else 0
     warehouse.commit(changes | new_quarantine_rows(warehouse, rejected))
-    folder = warehouse.folders(quarantine.TABLE)[-1]
-    added = warehouse.spark.read.schema(rejected.schema).parquet(folder).count()
-    logger.info("quarantined %d responses in %s", added, folder)
+    added = warehouse.read(quarantine.TABLE).count() - before
+    logger.info("quarantined %d responses in %s", added, warehouse.folders(quarantine.TABLE)[-1])
 
 
 def set_aside(warehouse: Warehouse, rejected: DataFrame, strict: bool = False) -> None:

@@ -46,6 +46,11 @@ def _with_doc(rows: DataFrame) -> DataFrame:
     return rows.withColumn("record", described).withColumn("doc", F.expr(jv.to_document("record")))
 
 
+def documented(rows: DataFrame) -> DataFrame:
+    """Turn a digest's ``record`` into its ``doc``. This is the costly step, so it comes after rows are chosen."""
+    return _with_doc(rows).drop("record")
+
+
 def first_documents(landed: DataFrame) -> DataFrame:
     """Each app's JSON document from its earliest ok response, with the keys that are null in it."""
     ok = decode(landed.where("kind = 'app'"), *_SOURCE_COLUMNS).where(DESCRIBES_APP)
@@ -57,7 +62,7 @@ def first_documents(landed: DataFrame) -> DataFrame:
 
 def digest(landed: DataFrame) -> DataFrame:
     """All that storing needs from each response, so that its body is parsed only once. There is no shuffle."""
-    digests = decode(landed, *_SOURCE_COLUMNS, *FAULT_COLUMNS).selectExpr(
+    return decode(landed, *_SOURCE_COLUMNS, *FAULT_COLUMNS).selectExpr(
         "response_id",
         *responses.REQUEST_KEY,
         "fetched_at",
@@ -72,7 +77,6 @@ def digest(landed: DataFrame) -> DataFrame:
         "errors",
         f"IF({prices.LACKS_CURRENCY}, body, payload) AS payload",
     )
-    return _with_doc(digests).drop("record")
 
 
 def set_aside(digests: DataFrame) -> DataFrame:
@@ -118,8 +122,9 @@ def settle(digests: DataFrame, markets: Markets) -> DataFrame:
 
 def with_documents(settled: DataFrame, digests: DataFrame) -> DataFrame:
     """The apps that are not open, the scraped ones with the ``doc`` of their deciding response."""
-    docs = digests.where("doc IS NOT NULL").select("response_id", "doc").dropDuplicates(["response_id"])
-    return union([settled.where("state = 'scraped'").join(docs, "response_id"), settled.where("state = 'not_found'")])
+    records = digests.where(DESCRIBES_APP).select("response_id", "record").dropDuplicates(["response_id"])
+    scraped = documented(settled.where("state = 'scraped'").join(records, "response_id"))
+    return union([scraped, settled.where("state = 'not_found'")])
 
 
 def price_rows(settled: DataFrame) -> DataFrame:
@@ -142,7 +147,7 @@ def latest_answers(digests: DataFrame) -> DataFrame:
         f"{times.epoch_seconds('fetched_at')} AS scraped_when",
         "title",
         "version",
-        "doc",
+        "record",
     )
     return latest(answers, ["app_id"], FETCH_ORDER)
 

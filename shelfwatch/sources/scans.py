@@ -3,38 +3,23 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfwatch.sources.files import Files
 
-# Bytes per core. Spark cuts a smaller table into too few splits; a larger one is never worth a shuffle.
-SMALL_TABLE_BYTES = 3 * 2**20
-LARGE_TABLE_BYTES = 32 * 2**20
-
-
-def bytes_per_core(spark: SparkSession, folders: Sequence[str]) -> float:
-    return sum(Files(spark, folder).size(folder) for folder in folders) / spark.sparkContext.defaultParallelism
-
-
-def is_too_coarse(table: DataFrame, folders: Sequence[str]) -> bool:
-    """Whether a scan of ``table`` would leave cores idle. A large table never is, so its text is not shuffled."""
-    spark = table.sparkSession
-    share = bytes_per_core(spark, folders)
-    if not SMALL_TABLE_BYTES <= share < LARGE_TABLE_BYTES:
-        return share < SMALL_TABLE_BYTES
-    files = [unquote(file) for file in table.inputFiles()]
-    return len(files) * Files(spark, files[0]).row_groups(files[0]) < spark.sparkContext.defaultParallelism
+# Set this to a number of tasks if tables land in fewer row groups than there are cores. It costs a shuffle of the text.
+PARSE_TASKS_SETTING = "spark.shelfwatch.parseTasks"
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores by their id, a partitioning that later steps on that id reuse."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])
+    """If the session asks for it, deal rows out by their id, a partitioning that later steps on that id reuse."""
+    tasks = rows.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
+    return rows.repartition(int(tasks), rows.columns[0]) if tasks else rows
 
 
-def file_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """A stream of the files in a folder, or of one file."""
     reader = spark.readStream.schema(schema)
     if max_files:

@@ -26,6 +26,14 @@ STORED = {
 
 SCHEMAS = {**LANDED, **STORED}
 
+# The columns that number a table's rows.
+ROW_IDS = {
+    "play_scraped": "scrape_id",
+    "play_not_found": "not_found_id",
+    "apple_scraped": "scrape_id",
+    "apple_not_found": "not_found_id",
+}
+
 
 def columns(table: str) -> list[str]:
     return [column.split()[0] for column in SCHEMAS[table].split(", ")]

@@ -12,20 +12,21 @@ import json
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-from functools import reduce
-from itertools import accumulate, groupby
-from operator import itemgetter
+from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfwatch.errors import ConcurrentCommitError
+from shelfwatch.functions import sql
 from shelfwatch.session import new_shared_path, prepare
 from shelfwatch.sources import scans, schemas
 from shelfwatch.sources.files import Files
 
+# This many folders of one generation become one of the next, so a million commits leave fewer than fifty.
+FOLDERS_PER_MERGE = 8
+
 
 @dataclass(frozen=True)
 class Change:
@@ -34,8 +35,6 @@ class Change:
     rows: DataFrame
     replace: bool = False
     remove: DataFrame | None = None
-    partition_by: tuple[str, ...] = ()
-    options: Mapping[str, str] = field(default_factory=dict)
 
 
 def append(rows: DataFrame) -> Change:
@@ -66,7 +65,7 @@ class Warehouse:
         self.refresh()
 
     @property
-    def marks(self) -> Mapping[str, int]:
+    def marks(self) -> Mapping[str, int | str]:
         """How far each resumable job has come."""
         return self._state["marks"]
 
@@ -86,29 +85,30 @@ class Warehouse:
 
     def folders(self, table: str) -> list[str]:
         """The Parquet folders that hold the table's rows, oldest first."""
-        return [part["rows"] for part in self._entry(table)["parts"]]
+        return list(self._entry(table)["generations"])
+
+    def highest_id(self, table: str) -> int | None:
+        """The highest row id that a table has had; None until it has been written to."""
+        return self._entry(table).get("highest_id")
 
     def read(self, table: str, schema: str | StructType | None = None) -> DataFrame:
         """The table's rows. One that does not exist is an error, or empty if ``schema`` is given."""
-        entry = self._entry(table)
-        if entry["parts"]:
-            return self._rows(entry)
+        if self.has(table):
+            return self._rows(self._entry(table), self.folders(table))
         if schema is None:
             raise FileNotFoundError(f"no table {table} in {self.location}")
         return self.spark.createDataFrame([], schema).limit(0)
 
-    def scan(self, table: str) -> DataFrame:
-        """``read`` for a table whose text is about to be parsed, which should keep every core busy."""
-        rows = self.read(table)
-        return scans.spread(rows) if scans.is_too_coarse(rows, self.folders(table)) else rows
+    def scan(self, table: str, schema: str | None = None) -> DataFrame:
+        """``read`` for a table whose text is about to be parsed."""
+        return scans.spread(self.read(table, schema))
 
     def stream(self, table: str, max_files: int | None = None, parsed: bool = True) -> DataFrame:
         """The files landed for ``table`` as a stream, at most ``max_files`` per micro-batch."""
-        landed, path = self.read(table), self._plain_path(table)
-        rows = scans.file_stream(self.spark, path, schemas.LANDED[table], max_files)
-        return scans.spread(rows) if parsed and scans.is_too_coarse(landed, [path]) else rows
+        rows = scans.file_stream(self.spark, self._plain_path(table), self.read(table).schema, max_files)
+        return scans.spread(rows) if parsed else rows
 
-    def commit(self, changes: Mapping[str, Change], marks: Mapping[str, int] | None = None) -> None:
+    def commit(self, changes: Mapping[str, Change], marks: Mapping[str, int | str] | None = None) -> None:
         """Write all changes side by side, then publish them at once, along with a job's progress ``marks``."""
         with ThreadPoolExecutor(max(len(changes), 1)) as pool:
             writes = {
@@ -129,59 +129,50 @@ class Warehouse:
                 break
         self.version, self._state = version + 1, changed(self._state)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table as one folder, so that readers no longer apply its removals."""
-        entry = self._entry(table)
-        layout = {"partition_by": tuple(entry.get("partition_by", ())), "options": entry.get("options", {})}
-        self.commit({table: Change(self.read(table).hint("rebalance"), replace=True, **layout)})
-
     def _write(self, table: str, change: Change) -> dict:
-        """Write a change's files and give the table's entry with them."""
-        entry = {"parts": []} if change.replace else dict(self._entry(table))
-        if not entry["parts"]:
-            entry["schema"] = schemas.STORED.get(table) or change.rows.schema.toNullable().toDDL()
-        folder = f"{self.location}/{table}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        """Write one folder: the new rows, what stays of the files that lose a row, and the folders due to merge."""
+        schema = schemas.STORED.get(table) or change.rows.schema.toNullable().toDDL()
+        entry = {**self._entry(table), "schema": schema}
+        generations = {} if change.replace else dict(entry["generations"])
+        before, generation, rewritten = list(generations), 0, []
+        while list(generations.values()).count(generation) >= FOLDERS_PER_MERGE - 1:
+            generations = {folder: age for folder, age in generations.items() if age != generation}
+            generation += 1
+
+        carried = [self._rows(entry, before[len(generations) :])] if generation else []
+        if change.remove is not None and generations:
+            standing = self._rows(entry, list(generations)).selectExpr("*", "_metadata.file_path AS _file")
+            losing = standing.join(change.remove, change.remove.columns, "left_semi").select("_file").distinct()
+            if rewritten := [file for (file,) in losing.collect()]:
+                carried.append(standing.where(f"_file IN ({sql.literals(rewritten)})"))
         rows = change.rows.selectExpr(*schemas.columns(table)) if table in schemas.STORED else change.rows
-        rows.write.options(**change.options).partitionBy(*change.partition_by).parquet(folder, compression="zstd")
-        part = {"rows": folder}
-        if change.remove is not None and entry["parts"]:
-            key = change.remove.schema.toNullable().toDDL()
-            if entry.setdefault("key", key) != key:
-                raise ValueError(f"rows of {table} are removed by {entry['key']}, not by {key}")
-            part["removed"] = f"{folder}-removed"
-            change.remove.write.parquet(part["removed"], compression="zstd")
-        layout = {"partition_by": list(change.partition_by), "options": dict(change.options)}
-        return {**entry, **layout, "parts": [*entry["parts"], part]}
-
-    def _rows(self, entry: dict) -> DataFrame:
-        """A removal applies to the parts before it, so the parts between two removals share an age and a scan."""
-
-        def aged(schema: str, paths: list[str], age: int) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(*paths).selectExpr("*", f"{age} AS _age")
-
-        ages = accumulate(int("removed" in part) for part in entry["parts"])
-        kept, removals = [], []
-        for age, members in groupby(zip(ages, entry["parts"]), key=itemgetter(0)):
-            parts = [part for _, part in members]
-            folders = [part["rows"] for part in parts]
-            scanned_together = [[folder] for folder in folders] if entry.get("partition_by") else [folders]
-            kept.extend(aged(entry["schema"], paths, age) for paths in scanned_together)
-            if age:
-                removals.append(aged(entry["key"], [parts[0]["removed"]], age))
-        rows = reduce(DataFrame.unionByName, kept)
-        if removals:
-            removed = reduce(DataFrame.unionByName, removals)
-            same_key = [rows[name].eqNullSafe(removed[name]) for name in removed.columns[:-1]]
-            rows = rows.join(removed, [*same_key, rows["_age"] < removed["_age"]], "left_anti")
-        return rows.drop("_age")
+        for old in carried:
+            kept = old if change.remove is None else old.join(change.remove, change.remove.columns, "left_anti")
+            rows = rows.unionByName(kept.drop("_file"))
+
+        folder = f"{self.location}/{table}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(folder, compression="zstd")
+        names = {path.rpartition("/")[2] for path in generations}
+        entry["rewritten"] = [file for file in entry["rewritten"] if file.split("/")[-2] in names] + rewritten
+        entry["generations"] = {**generations, folder: generation}
+        if table in schemas.ROW_IDS:
+            unseen = self._rows(entry, [folder] if "highest_id" in entry else list(entry["generations"]))
+            highest = f"greatest(max({schemas.ROW_IDS[table]}), {entry.get('highest_id', 0)})"
+            entry["highest_id"] = unseen.selectExpr(highest).first()[0]
+        return entry
+
+    def _rows(self, entry: dict, folders: list[str]) -> DataFrame:
+        """The rows in some of a table's folders. Spark skips the rewritten files without opening them."""
+        rows, skipped = self.spark.read.schema(entry["schema"]).parquet(*folders), entry["rewritten"]
+        return rows.where(f"_metadata.file_path NOT IN ({sql.literals(skipped)})") if skipped else rows
 
     def _entry(self, table: str) -> dict:
         if table in self._state["tables"]:
             return self._state["tables"][table]
+        # An adopted folder has no generation, so it is never merged.
         path = self._plain_path(table)
-        if table in schemas.SCHEMAS and Files(self.spark, path).exists(path):
-            return {"schema": schemas.SCHEMAS[table], "parts": [{"rows": path}]}
-        return {"parts": []}
+        is_there = table in schemas.SCHEMAS and Files(self.spark, path).exists(path)
+        return {"schema": schemas.SCHEMAS.get(table), "generations": {path: None} if is_there else {}, "rewritten": []}
 
     def _plain_path(self, table: str) -> str:
         return f"{self._state['plain_location']}/{table}.parquet"

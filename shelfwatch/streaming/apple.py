@@ -30,7 +30,7 @@ def reconcile(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> Streamin
         rows = batches.requested_apps(batch).drop("lookup_id", "privacy_id")
         return {RECONCILED: Change(rows, remove=batch.select("batch_id"))}
 
-    return sink.start(batches.pair(usable), warehouse, "apple_reconcile", changes, pace, [RECONCILED])
+    return sink.start(batches.pair(usable), warehouse, "apple_reconcile", changes, pace)
 
 
 def _advancing(warehouse: Warehouse, arrived: DataFrame) -> catalogue.Changes:
@@ -57,8 +57,7 @@ def _advancing(warehouse: Warehouse, arrived: DataFrame) -> catalogue.Changes:
 def follow_crawl(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQuery:
     """Move the crawl positions on as listings land, holding pages beyond a gap, and make the apps read known."""
     listings = crawl.first_fetches(pages.usable_listings(warehouse.stream("apple_pages", pace.max_files)), "app_ids")
-    tables = [HELD_PAGES, CRAWL_STATUS, "spider_progress"]
-    return sink.start(listings, warehouse, "spider", lambda batch: _advancing(warehouse, batch), pace, tables)
+    return sink.start(listings, warehouse, "spider", lambda batch: _advancing(warehouse, batch), pace)
 
 
 def crawl_status(warehouse: Warehouse) -> DataFrame:

@@ -56,4 +56,4 @@ def discover(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> Streaming
         "CAST(array_distinct(app_ids) AS ARRAY<STRING>) AS app_ids",
     )
     fetches = sink.once_each(lists.unionByName(listings), ["store", "fetch_id"], pace)
-    return sink.start(fetches, warehouse, "discovery", partial(_discovering, warehouse), pace, [DISCOVERIES])
+    return sink.start(fetches, warehouse, "discovery", partial(_discovering, warehouse), pace)

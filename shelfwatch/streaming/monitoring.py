@@ -63,7 +63,7 @@ def watch_fetches(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> Stre
     def changes(batch: DataFrame) -> catalogue.Changes:
         return {FETCH_HEALTH: upsert(batch, "feed", "hour_start")}
 
-    return sink.start(hours, warehouse, "fetch_health", changes, pace, [FETCH_HEALTH])
+    return sink.start(hours, warehouse, "fetch_health", changes, pace)
 
 
 def _episodes(slots: DataFrame) -> DataFrame:
@@ -113,5 +113,4 @@ def watch_rate_limits(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) ->
     landed = warehouse.stream("play_responses", pace.max_files, parsed=False)
     throttled = landed.where(IS_RATE_LIMITED).select("response_id", "country", "app_id", "fetched_at")
     hits = sink.once_each(throttled, ["response_id"], pace)
-    changes = partial(_joining_episodes, warehouse)
-    return sink.start(hits, warehouse, "rate_limits", changes, pace, [EPISODES, THROTTLED_SLOTS])
+    return sink.start(hits, warehouse, "rate_limits", partial(_joining_episodes, warehouse), pace)

@@ -34,7 +34,7 @@ def _decided(warehouse: Warehouse, digests: DataFrame) -> DataFrame:
         "fetched_at",
         *(f"IF(outcome = 'ok', {column}, NULL) AS {column}" for column in ("title", "genre_id")),
         f"{times.epoch_seconds('fetched_at')} AS scraped_when",
-        "doc",
+        "record",
     )
     firsts = earliest(answers, ["app_id"], FETCH_ORDER)
     standing = warehouse.read(SETTLED, SETTLED_SCHEMA).selectExpr("app_id", "struct(fetched_at, response_id) AS moment")
@@ -44,8 +44,8 @@ def _decided(warehouse: Warehouse, digests: DataFrame) -> DataFrame:
 
 
 def _settling(warehouse: Warehouse, digests: DataFrame) -> catalogue.Changes:
-    decided = checkpoint(catalogue.with_row_ids(warehouse, "play", _decided(warehouse, digests)))
-    # Readers pay for every removal until the table is compacted, so an empty one is left out.
+    decided = checkpoint(settlement.documented(catalogue.with_row_ids(warehouse, "play", _decided(warehouse, digests))))
+    # A removal costs a search for the files that hold its keys, so an empty one is left out.
     overridden = decided.where("overrides").select("app_id")
     remove = None if overridden.isEmpty() else overridden
     record = decided.select("app_id", "state", "response_id", "fetched_at", "title", "genre_id")
@@ -65,7 +65,7 @@ def ingest(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQu
     The written tables are the state, so documents are not kept a second time in Spark's state store.
     """
     digests = settlement.digest(warehouse.stream("play_responses", pace.max_files))
-    return sink.start(digests, warehouse, "play_ingest", lambda batch: _settling(warehouse, batch), pace, [SETTLED])
+    return sink.start(digests, warehouse, "play_ingest", lambda batch: _settling(warehouse, batch), pace)
 
 
 def follow_prices(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQuery:
@@ -77,4 +77,4 @@ def follow_prices(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> Stre
         rows = batch.where("listed").selectExpr(*columns)
         return {CURRENT_PRICES: Change(rows, remove=batch.select(*prices.PRICE_KEY))}
 
-    return sink.start(quotes, warehouse, "play_prices", changes, pace, [CURRENT_PRICES])
+    return sink.start(quotes, warehouse, "play_prices", changes, pace)

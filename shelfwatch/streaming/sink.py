@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwatch.errors import LostCheckpointError
 from shelfwatch.functions import times
 from shelfwatch.jobs.catalogue import Changes
+from shelfwatch.sources.files import Files
 from shelfwatch.sources.staging import staged
 from shelfwatch.sources.warehouse import Warehouse
 
@@ -25,7 +28,6 @@ class Pace:
     interval: str | None = None
     max_files: int = 10_000
     max_lateness: str | None = None
-    compact_after: int = 32
 
 
 CATCH_UP = Pace()
@@ -40,31 +42,29 @@ def once_each(fetches: DataFrame, key: list[str], pace: Pace) -> DataFrame:
 
 
 def start(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    changes_of: Callable[[DataFrame], Changes],
-    pace: Pace,
-    compacted: Sequence[str] = (),
+    rows: DataFrame, warehouse: Warehouse, name: str, changes_of: Callable[[DataFrame], Changes], pace: Pace
 ) -> StreamingQuery:
     """Commit ``changes_of`` the rows that each micro-batch adds or updates.
 
-    The batch's number is part of its commit, so a batch that Spark repeats after a stop is not written again.
-    The ``compacted`` tables are rewritten once they have gathered many small folders. Streams that run side by
-    side each need a ``Warehouse`` object of their own.
+    The batch's number is part of its commit, so a batch that Spark repeats after a stop is not written again. Numbers
+    start over with a new checkpoint, so its id is committed too, and a stream whose checkpoint was lost or set back
+    fails instead of skipping rows. Streams that run side by side each need a ``Warehouse`` object of their own.
     """
-    mark = f"stream {name}"
+    checkpoint = f"{warehouse.location}/_streams/{name}"
+    batch_mark, id_mark = f"stream {name}", f"stream {name} id"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        warehouse.refresh()
+        stream_id = json.loads(Files(warehouse.spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]
+        last_batch = warehouse.marks.get(batch_mark, -1)
+        if warehouse.marks.get(id_mark, stream_id) != stream_id or batch_id < last_batch:
+            raise LostCheckpointError(f"{checkpoint} is behind the tables; restore it, or stream into a new branch")
         # A repeated batch is computed all the same, since that is what rebuilds the stream's state.
         with staged(batch, warehouse.spark) as arrived:
-            warehouse.refresh()
-            if batch_id > warehouse.marks.get(mark, -1) and not arrived.isEmpty():
-                warehouse.commit(changes_of(arrived), {mark: batch_id})
-        for table in compacted:
-            if len(warehouse.folders(table)) > pace.compact_after:
-                warehouse.compact(table)
+            if batch_id > last_batch and not arrived.isEmpty():
+                warehouse.refresh()
+                warehouse.commit(changes_of(arrived), {batch_mark: batch_id, id_mark: stream_id})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.location}/_streams/{name}").start()
+    return writer.option("checkpointLocation", checkpoint).start()

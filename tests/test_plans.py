@@ -1,7 +1,6 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
-from unittest import mock
 
 import pytest
 
@@ -43,10 +42,9 @@ def plan_of(frame):
 
 @pytest.fixture
 def plan_at_scale(spark, data_dir, configured):
-    """A query's plan as it is for tables too large to be spread or broadcast."""
+    """A query's plan as it is for tables too large to be broadcast."""
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"})
-    with mock.patch.object(scans, "is_too_coarse", return_value=False):
-        yield lambda name: plan_of(QUERIES[name](spark, str(data_dir / "sf0.001")))
+    return lambda name: plan_of(QUERIES[name](spark, str(data_dir / "sf0.001")))
 
 
 @pytest.fixture
@@ -82,21 +80,17 @@ def test_top_lists_are_cut_before_the_shuffle(plan_at_scale):
     assert "TakeOrderedAndProject" in plan_at_scale("play_next_queue")
 
 
-def test_only_tables_that_would_leave_cores_idle_are_spread(spark, tmp_path, monkeypatch):
-    def is_spread():
-        return "Exchange" in plan_of(Warehouse(spark, tmp_path / "with space").scan("play_scraped"))
+def test_text_is_shuffled_before_parsing_only_if_the_session_asks(warehouse_of, configured):
+    warehouse = warehouse_of(play_scraped=build.scraped({"a.a": {}}))
+    assert "Exchange" not in plan_of(warehouse.scan("play_scraped"))
+    configured({scans.PARSE_TASKS_SETTING: "5"})
+    assert re.search(r"Exchange hashpartitioning\(scrape_id#\w+, 5\)", plan_of(warehouse.scan("play_scraped")))
 
-    build.land(tmp_path / "with space", "play_scraped", build.scraped({"a.a": {}}))
-    monkeypatch.setattr(scans, "SMALL_TABLE_BYTES", 1)
-    assert is_spread()
-    for _ in range(spark.sparkContext.defaultParallelism):
-        build.land(tmp_path / "with space", "play_scraped", build.scraped({"a.a": {}}))
-    assert not is_spread()
 
-
-def test_a_bundle_id_that_most_apps_share_is_split(spark, warehouse_of, eager_skew_handling):
+def test_a_bundle_id_that_most_apps_share_is_split(spark, warehouse_of, tmp_path, eager_skew_handling):
     apple = build.scraped({number: {"bundle_id": "a.hot"} for number in range(5000)})
-    location = warehouse_of(play_scraped=build.scraped({"a.hot": {}}), apple_scraped=apple).location
+    location = warehouse_of(play_scraped=build.scraped({"a.hot": {}}), apple_scraped=apple[::2]).location
+    build.land(tmp_path / "tables", "apple_scraped", apple[1::2])
     matches = reports.cross_store_matches(spark, location)
     assert len(matches.collect()) == 5000
     assert "skew=true" in plan_of(matches)

@@ -7,6 +7,7 @@ from shelfwatch import session
 from shelfwatch.errors import ConcurrentCommitError
 from shelfwatch.sources.staging import staged
 from shelfwatch.sources.warehouse import Change, Warehouse, append, replace, upsert
+from tests import builders as build
 from tests.support import values_of
 
 
@@ -15,7 +16,7 @@ def pairs(spark):
     return lambda *rows: spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, rows))} AS pairs(key, value)")
 
 
-def test_changes_apply_in_order_and_survive_compaction(spark, tmp_path, pairs):
+def test_changes_apply_in_order(spark, tmp_path, pairs):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.commit({"t": append(pairs((1, "a"), (2, "a"), (3, "a")))})
     warehouse.commit({"t": upsert(pairs((1, "b")), "key")})
@@ -25,10 +26,33 @@ def test_changes_apply_in_order_and_survive_compaction(spark, tmp_path, pairs):
     reopened = Warehouse(spark, tmp_path)
     assert (reopened.version, reopened.marks) == (4, {"job": 9})
     assert values_of(reopened.read("t"), "key", "value") == expected
-    reopened.compact("t")
+    reopened.commit({"t": replace(reopened.read("t"))})
     assert values_of(spark.read.parquet(*reopened.folders("t")), "key", "value") == expected
 
 
+def test_a_removal_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+    location = tmp_path / "with space, % and '"
+    for rows in ([(1, 1, 0), (2, 2, 0)], [(9, 3, 0)]):
+        build.land(location, "apple_not_found", rows)
+    warehouse = Warehouse(spark, location)
+    gone = warehouse.read("apple_not_found").where("app_id = 1")
+    warehouse.commit({"apple_not_found": Change(gone.limit(0), remove=gone.select("app_id"))})
+    assert values_of(warehouse.read("apple_not_found"), "app_id") == [2, 3]
+    assert values_of(spark.read.parquet(warehouse.folders("apple_not_found")[-1]), "app_id") == [2]
+    assert warehouse.highest_id("apple_not_found") == 9
+
+
+def test_folders_stay_few_over_many_commits(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr("shelfwatch.sources.warehouse.FOLDERS_PER_MERGE", 3)
+    warehouse, counts = Warehouse(spark, tmp_path), []
+    for number in range(11):
+        warehouse.commit({"log": append(pairs((number, "x"))), "last": upsert(pairs((number % 4, number)), "key")})
+        counts.append({len(warehouse.folders(table)) for table in ("log", "last")})
+    assert counts == [{count} for count in (1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3)]
+    assert values_of(warehouse.read("log"), "key") == list(range(11))
+    assert values_of(warehouse.read("last"), "key", "value") == [(0, 8), (1, 9), (2, 10), (3, 7)]
+
+
 def test_a_failed_write_publishes_nothing(spark, tmp_path, pairs):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.commit({"t": append(pairs((1, "old")))})
