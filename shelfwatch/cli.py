@@ -10,11 +10,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shelfwatch.errors import ConcurrentCommitError, DataQualityError
-from shelfwatch.jobs import apple, catalogue, exports, imports, play, quality
+from shelfwatch.jobs import apple, catalogue, exports, history, imports, play, quality
 from shelfwatch.plans import registry
 from shelfwatch.session import build_session
 from shelfwatch.settings import APPLE_STOREFRONT, DEFAULT_MARKETS, Markets
-from shelfwatch.sources.warehouse import Warehouse
+from shelfwatch.sources import schemas
+from shelfwatch.sources.warehouse import Warehouse, replace
 from shelfwatch.streaming import apple as apple_streams
 from shelfwatch.streaming import discovery, monitoring, sink
 from shelfwatch.streaming import play as play_streams
@@ -67,6 +68,11 @@ def _play_refresh(warehouse: Warehouse, options: Options) -> None:
     play.refresh(warehouse, warehouse.scan("play_responses"))
 
 
+def _play_backfill(warehouse: Warehouse, options: Options) -> None:
+    """add the prices that refreshed or streamed apps lack"""
+    play.backfill_prices(warehouse, warehouse.scan("play_responses"), _markets(options))
+
+
 def _play_export(warehouse: Warehouse, options: Options) -> None:
     """export apps and prices as Parquet"""
     if options.by_market or options.only:
@@ -96,6 +102,12 @@ def _apple_export(warehouse: Warehouse, options: Options) -> None:
     exports.export_apple_apps(warehouse, options.output, options.strict, options.level)
 
 
+def _history(warehouse: Warehouse, options: Options) -> None:
+    """rebuild the dated history of all apps"""
+    feeds = ("play_responses", "apple_responses")
+    history.rebuild(warehouse, *(warehouse.scan(feed, schemas.LANDED[feed]) for feed in feeds))
+
+
 def _audit(warehouse: Warehouse, options: Options) -> None:
     """check the stored tables against their rules"""
     quality.audit(warehouse, options.strict).orderBy("table_name", "rule_name").show(100, truncate=False)
@@ -107,9 +119,8 @@ def _repair(warehouse: Warehouse, options: Options) -> None:
 
 
 def _compact(warehouse: Warehouse, options: Options) -> None:
-    """rewrite tables that many commits have fragmented"""
-    for table in options.tables:
-        warehouse.compact(table)
+    """rewrite tables as one plain Parquet folder each"""
+    warehouse.commit({table: replace(warehouse.read(table).hint("rebalance")) for table in options.tables})
 
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
@@ -151,8 +162,8 @@ def _add_export(commands: Commands, run: Command) -> argparse.ArgumentParser:
 
 
 def _add_play(commands: Commands) -> None:
-    for name, run in (("scrape", _play_scrape), ("ingest", _play_ingest)):
-        command = _add(commands, name, run, strict=True)
+    for name, run in (("scrape", _play_scrape), ("ingest", _play_ingest), ("backfill", _play_backfill)):
+        command = _add(commands, name, run, strict=run is not _play_backfill)
         command.add_argument("--country", default=DEFAULT_MARKETS.home_country)
         command.add_argument("--language", default=DEFAULT_MARKETS.language)
         command.add_argument("--extra-countries", nargs="*", default=DEFAULT_MARKETS.extra_countries)
@@ -180,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     _add(commands, "setup", _setup)
     _add_play(_add_store(commands, "play"))
     _add_apple(_add_store(commands, "apple"))
+    _add(commands, "history", _history).set_defaults(sets_up=True)
     _add(commands, "audit", _audit, strict=True)
     _add(commands, "repair", _repair)
     _add(commands, "compact", _compact).add_argument("tables", nargs="+")

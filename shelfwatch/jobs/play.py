@@ -146,7 +146,20 @@ def grow_frontier(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 def refresh(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Insert, replace or delist apps by their latest answers; returns every app with its action."""
     news = settlement.latest_answers(settlement.digest(landed.where("kind = 'app'")))
-    return catalogue.merge_news(warehouse, "play", news, "title", "version")
+    return catalogue.merge_news(warehouse, "play", news, settlement.documented, "title", "version")
+
+
+def backfill_prices(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_MARKETS) -> DataFrame:
+    """Add the prices that stored paid apps lack; returns the whole price table with the new rows marked ``added``.
+
+    Refreshing and streaming store apps without prices, and this brings those into the export. Stored prices never
+    change, a country that has not answered holds back no other, and unusable offers are quarantined in the same commit.
+    """
+    offers = stage(prices.standing_offers(landed, stage(prices.paid_apps(warehouse.scan("play_scraped"))), markets))
+    stored = warehouse.read("play_prices")
+    added = stage(absent_from(offers.where("fault IS NULL").select(*stored.columns), stored, on=prices.PRICE_KEY))
+    catalogue.commit_and_set_aside(warehouse, {"play_prices": append(added)}, prices.unusable(offers))
+    return stored.selectExpr("*", "false AS added").unionByName(added.selectExpr("*", "true AS added"))
 
 
 def build_price_matrix(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_MARKETS) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfwatch.functions import keyed, sql
+from shelfwatch.functions import keyed, sql, times
 from shelfwatch.functions.keyed import BIGINT, DOUBLE, QUOTED_BIGINT, REQUIRED_QUOTED_BIGINT, TIME
 from shelfwatch.functions.keyed import STRING_OR_EMPTY as TEXT
 from shelfwatch.operators import documents, quarantine
@@ -170,7 +170,7 @@ def unusable(decoded: DataFrame) -> DataFrame:
 
 
 def label_changes(responses: DataFrame, scraped: DataFrame) -> DataFrame:
-    """The privacy labels that stored apps have gained or lost by their latest usable privacy response."""
+    """The privacy labels that stored apps have gained or lost by their latest usable response, if it is newer."""
     names = sql.distinct("privacy_nutrition_labels.identifier")
     usable = decode(responses.where("kind = 'privacy'"), "labels").where("outcome = 'ok'")
     listed = (
@@ -178,10 +178,11 @@ def label_changes(responses: DataFrame, scraped: DataFrame) -> DataFrame:
         .select(*FETCH_ORDER, "entry_no", "entry.*")
         .selectExpr("app_id", *FETCH_ORDER, "entry_no", f"{names} AS fetched")
     )
-    stored = documents.sound(scraped, "apple", "privacy_nutrition_labels").selectExpr("app_id", f"{names} AS stored")
+    stored = documents.sound(scraped, "apple", "privacy_nutrition_labels").selectExpr("*", f"{names} AS stored")
     differences = "stack(2, 'added', array_except(fetched, stored), 'removed', array_except(stored, fetched))"
     return (
         stored.join(latest(listed, ["app_id"], [*FETCH_ORDER, "entry_no"]), "app_id")
+        .where(f"{times.epoch_seconds('fetched_at')} > scraped_when")
         .selectExpr("app_id", "response_id", f"{differences} AS (change, names)")
         .selectExpr("app_id", "explode(array_remove(names, '')) AS label", "change", "response_id")
     )

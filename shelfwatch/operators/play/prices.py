@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from shelfwatch.functions import sql, times
-from shelfwatch.operators import quarantine
+from shelfwatch.operators import documents, quarantine
 from shelfwatch.operators.play import envelopes
 from shelfwatch.operators.play.responses import DESCRIBES_APP, IS_ANSWER, decode
 from shelfwatch.operators.relational import aggregate, latest
@@ -87,6 +87,41 @@ def latest_quotes(responses: DataFrame) -> DataFrame:
     return latest(quotes, PRICE_KEY, envelopes.FETCH_ORDER)
 
 
+def paid_apps(scraped: DataFrame) -> DataFrame:
+    """The offer in the sound document of each stored app that is paid or on sale."""
+    return documents.sound(scraped, "play", "country", *OFFER_COLUMNS).where(IS_PAID)
+
+
+def standing_offers(responses: DataFrame, paid: DataFrame, markets: Markets) -> DataFrame:
+    """Where ``paid_apps`` are available: at home by their document, abroad by the latest answer from each country.
+
+    An offer that cannot go into the price table has a ``fault``, and a ``payload`` to repair.
+    """
+    fault = "CASE WHEN currency IS NULL THEN 'price without currency' WHEN price < 0 THEN 'negative price' END"
+    offer = (*PRICE_KEY, "currency", "coalesce(price, 0) AS price", "original_price", f"{fault} AS fault")
+    home = paid.where(f"available AND country = {sql.literal(markets.home_country)}").selectExpr(
+        *offer,
+        "scraped_when",
+        "'document_price' AS stage",
+        "scrape_id AS source_id",
+        f"nvl2({fault}, to_json(struct({', '.join(OFFER_COLUMNS)})), NULL) AS payload",
+    )
+    asked = responses.where("kind = 'price'").where(responses.country.isin(list(markets.extra_countries)))
+    answers = decode(asked, *OFFER_COLUMNS).where(IS_ANSWER)
+    answers = answers.selectExpr(
+        *offer, *envelopes.FETCH_ORDER, f"{IS_QUOTE} AS listed", f"nvl2({fault}, body, NULL) AS payload"
+    )
+    abroad = latest(answers, PRICE_KEY, envelopes.FETCH_ORDER).where("listed").join(paid, "app_id", "left_semi")
+    source = (f"{times.epoch_seconds('fetched_at')} AS scraped_when", "'price' AS stage", "response_id AS source_id")
+    return home.unionByName(abroad.selectExpr("*", *source).select(*home.columns))
+
+
+def unusable(offers: DataFrame) -> DataFrame:
+    """Quarantine rows for the faulty ones among ``standing_offers``."""
+    faulty, seen_at = offers.where("fault IS NOT NULL"), times.from_epoch_seconds("scraped_when")
+    return quarantine.entries(faulty, "play", "stage", "array(fault)", "payload", "source_id", seen_at=seen_at)
+
+
 def price_changes(responses: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored prices that the latest answer no longer bears out, with the kind of ``change``."""
     before = stored.selectExpr(*PRICE_KEY, "scraped_when", "currency AS old_currency", "price AS old_price")

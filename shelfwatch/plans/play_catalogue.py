@@ -64,6 +64,15 @@ def play_price_matrix(
     return play.build_price_matrix(*_branch_and_responses(spark, location, output), markets)
 
 
+def play_price_backfill(
+    spark: SparkSession, location: str, output: str | None = None, markets: Markets = DEFAULT_MARKETS
+) -> DataFrame:
+    """Refresh the catalogue and add the country prices that its paid apps lack; returns all prices, new ones marked."""
+    tables, landed = _branch_and_responses(spark, location, output)
+    play.refresh(tables, landed)
+    return play.backfill_prices(tables, landed, markets)
+
+
 def play_price_changes(spark: SparkSession, location: str) -> DataFrame:
     """The stored prices that have been raised, lowered or withdrawn since, or have changed their currency."""
     tables = Warehouse(spark, location)

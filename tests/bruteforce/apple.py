@@ -5,6 +5,7 @@ import string
 from collections import Counter
 from datetime import datetime
 from html.parser import HTMLParser
+from itertools import groupby
 from urllib.parse import parse_qsl, unquote_plus, urlsplit
 
 from tests.bruteforce import catalogue, play
@@ -13,6 +14,7 @@ from tests.bruteforce.common import (
     decimal_integer,
     fetches,
     fields,
+    from_seconds,
     grouped,
     ids,
     load_json,
@@ -125,10 +127,11 @@ def apple_label_changes(tables):
         return {label and label["identifier"] for label in record["privacy_nutrition_labels"] or []} - {None, ""}
 
     fetched = {entry["app_id"]: entry for entry in apple_privacy_extract(tables)}
+    times = {row["response_id"]: seconds(row["fetched_at"]) for row in tables["apple_responses"]}
     return [
         pick(new, "app_id response_id") | dict(label=label, change="added" if label in names(new) else "removed")
         for old in catalogue.documents(tables, "apple")
-        if (new := fetched.get(old["app_id"]))
+        if (new := fetched.get(old["app_id"])) and times[new["response_id"]] > old["scraped_when"]
         for label in names(old) ^ names(new)
     ]
 
@@ -213,6 +216,31 @@ def apple_refresh_merge(tables):
     return catalogue.refreshed(tables, "apple", news, "title price")
 
 
+def catalogue_history(tables):
+    # Of what is seen in one second, the last in this list counts.
+    seen = []
+    for store in ("play", "apple"):
+        seen += [(store, row["app_id"], row["scraped_when"], None) for row in tables[f"{store}_not_found"]]
+        texts = {row["app_id"]: row["doc"] for row in tables[f"{store}_scraped"]}
+        for doc in catalogue.documents(tables, store):
+            version = load_json(texts[doc["app_id"]]).get("version")
+            shown = doc | {"version": version if isinstance(version, str) else None}
+            seen.append((store, doc["app_id"], doc["scraped_when"], shown))
+    for app_id, rows in play.by_app(tables, "ok", "not_found").items():
+        seen += [("play", app_id, seconds(row["fetched_at"]), row if row["outcome"] == "ok" else None) for row in rows]
+    complete = (row for row in requests(tables) if row["completed_at"])
+    for row in sorted(complete, key=lambda row: (row["completed_at"], row["batch_id"])):
+        seen.append(("apple", row["app_id"], seconds(row["completed_at"]), row["doc"]))
+
+    tracked = "title version price currency"
+    for (store, app_id), rows in grouped(seen, lambda row: row[:2]).items():
+        states = {when: pick(doc or fields(None, tracked), tracked) | {"listed": bool(doc)} for *_, when, doc in rows}
+        runs = [list(run) for _, run in groupby(sorted(states), states.get)]
+        for run, following in zip(runs, [*runs[1:], None]):
+            period = dict(valid_from=from_seconds(run[0]), valid_to=following and from_seconds(following[0]))
+            yield dict(store=store, app_id=str(app_id), observations=len(run)) | period | states[run[0]]
+
+
 class Tags(HTMLParser):
     def __init__(self, source, wanted):
         super().__init__()

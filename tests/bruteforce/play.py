@@ -385,6 +385,31 @@ def stream_latest_prices(tables):
     ]
 
 
+def play_price_backfill(tables):
+    texts = {row["app_id"]: row["doc"] for row in tables["play_scraped"]}
+    homes = {
+        doc["app_id"]: doc | {"country": load_json(texts[doc["app_id"]]).get("country")}
+        for doc in catalogue.documents(tables, "play")
+    }
+    timed = [row | {"scraped_when": seconds(row["fetched_at"])} for row in responses(tables)]
+    answers = [row for row in timed if row["outcome"] in ("ok", "not_found")]
+    news = {row["app_id"]: row for row in answers if row["kind"] == "app"}
+    homes |= {row["app_id"]: news[row["app_id"]] for row in play_refresh_merge(tables) if row["action"] != "kept"}
+    abroad = {(row["app_id"], row["country"]): row for row in answers if row["kind"] == "price"}
+
+    stored = {(row["app_id"], row["country"]) for row in tables["play_prices"]}
+    yield from (row | {"added": False} for row in tables["play_prices"])
+    for app_id, home in homes.items():
+        if max(home.get("price") or 0, home.get("original_price") or 0) <= 0:
+            continue
+        offers = [home] * (home["country"] == "us") + [abroad.get((app_id, one), {}) for one in EXTRA_COUNTRIES]
+        for offer in offers:
+            usable = offer.get("available") and offer["currency"] is not None and (offer["price"] or 0) >= 0
+            if usable and (app_id, offer["country"]) not in stored:
+                row = pick(offer, "scraped_when app_id country currency original_price")
+                yield row | dict(price=offer["price"] or 0.0, added=True)
+
+
 def play_price_changes(tables):
     last = {(row["app_id"], row["country"]): row for row in responses(tables) if row["outcome"] in ("ok", "not_found")}
     for old in tables["play_prices"]:

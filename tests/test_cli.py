@@ -14,7 +14,12 @@ def run(spark, tmp_path):
     return lambda *arguments: main([str(tmp_path / "tables"), *map(str, arguments)], spark)
 
 
-def test_play_from_import_to_export(spark, run, tmp_path):
+@pytest.fixture
+def exported(spark, tmp_path):
+    return lambda name: spark.read.parquet(str(tmp_path / "out" / name))
+
+
+def test_play_from_import_to_export(spark, run, exported, tmp_path):
     bodies = {"a.first": build.app_answer("a.second"), "a.second": build.app_answer(price=2_000_000, currency="USD")}
     build.land(
         tmp_path / "tables",
@@ -24,19 +29,18 @@ def test_play_from_import_to_export(spark, run, tmp_path):
     (tmp_path / "ids.txt").write_text("a.first\nnot an id\n")
     assert run("play", "import", tmp_path / "ids.txt") == 0
     assert run("play", "scrape", "--strict", "--extra-countries") == 0
-    assert run("compact", "play_scraped") == 0
+    assert run("compact", "play_scraped") == run("play", "backfill") == run("history") == 0
     assert run("play", "export", tmp_path / "out", "--level", 3) == 0
     assert run("query", "frontier_progress", "--save", tmp_path / "progress") == 0
-    exported = Warehouse(spark, tmp_path / "out")
-    assert values_of(exported.read(exports.PLAY_APPS), "app_id", "similar") == [
+    assert values_of(exported(exports.PLAY_APPS), "app_id", "similar") == [
         ("a.first", ["a.second"]),
         ("a.second", []),
     ]
-    assert values_of(exported.read(exports.PLAY_PRICES), "app_id", "price") == [("a.second", 2.0)]
+    assert values_of(exported(exports.PLAY_PRICES), "app_id", "price") == [("a.second", 2.0)]
     assert values_of(spark.read.parquet(str(tmp_path / "progress")), "store", "scraped") == [("apple", 0), ("play", 2)]
 
 
-def test_apple_from_import_to_export(spark, run, tmp_path, caplog):
+def test_apple_from_import_to_export(spark, run, exported, tmp_path, caplog):
     answers = {"lookup": build.lookup(1, 2, 3), "privacy": build.privacy(1, 2, 3)}
     rows = [(number, 1, kind, [1, 2, 3], build.START, 200, text) for number, (kind, text) in enumerate(answers.items())]
     build.land(tmp_path / "tables", "apple_responses", rows)
@@ -47,7 +51,7 @@ def test_apple_from_import_to_export(spark, run, tmp_path, caplog):
     assert "line 2 of" in caplog.text
     assert run("apple", "spider") == run("apple", "scrape") == run("apple", "export", tmp_path / "out") == 0
     assert "crawled 1 pages and found 1 apps" in caplog.text
-    assert values_of(Warehouse(spark, tmp_path / "out").read(exports.APPLE_APPS), "title") == ["App 1", "App 2"]
+    assert values_of(exported(exports.APPLE_APPS), "title") == ["App 1", "App 2"]
     assert run("apple", "refresh") == run("audit", "--strict") == 0
     assert values_of(Warehouse(spark, tmp_path / "tables").read("apple_scraped"), "app_id") == [1, 2, 3]
 

@@ -6,8 +6,9 @@ from datetime import datetime
 import pytest
 
 from shelfwatch.errors import DataQualityError
-from shelfwatch.jobs import apple, catalogue, play, quality
+from shelfwatch.jobs import apple, catalogue, history, play, quality
 from shelfwatch.operators import quarantine
+from shelfwatch.operators.apple.responses import label_changes
 from shelfwatch.operators.play import details
 from shelfwatch.plans import full_runs
 from shelfwatch.settings import Markets
@@ -175,6 +176,36 @@ def test_refresh_replaces_removes_and_revives(warehouse_of):
         assert values_of(warehouse.read("play_not_found"), "app_id") == ["a.delisted"]
 
 
+def test_history_joins_runs_across_days_and_a_late_response_splits_one(warehouse_of, tmp_path):
+    def periods(*answers):
+        bodies = ((hour, build.app_answer(title=title) if title else build.answer("")) for hour, title in answers)
+        landed = [build.play_response(hour, "a.a", text, 60 * hour) for hour, text in bodies]
+        build.land(tmp_path / "tables", "play_responses", landed * 2)
+        rows = history.rebuild(warehouse, warehouse.read("play_responses"), warehouse.read("apple_responses"))
+        hours = (f"timestampdiff(HOUR, TIMESTAMP_NTZ '{build.START}', valid_{end})" for end in ("from", "to"))
+        return values_of(rows, *hours, "listed", "title", "observations")
+
+    warehouse = warehouse_of(play_not_found=[(1, "a.a", seconds(build.START))])
+    assert periods((0, "A"), (1, "B"), (2, "A"), (3, "A"), (30, "A"), (50, "A"), (51, "B"), (99, None)) == [
+        (0, 1, True, "A", 1),
+        (1, 2, True, "B", 1),
+        (2, 51, True, "A", 4),
+        (51, 99, True, "B", 1),
+        (99, None, False, None, 1),
+    ]
+    assert periods((31, None))[2:5] == [(2, 31, True, "A", 3), (31, 50, False, None, 1), (50, 51, True, "A", 1)]
+
+
+def test_a_response_older_than_the_document_changes_no_label(warehouse_of):
+    text = build.privacy(*(build.labelled(app_id, {"identifier": "DATA_LINKED_TO_YOU"}) for app_id in (1, 2)))
+    warehouse = warehouse_of(
+        apple_responses=[(1, 1, "privacy", [1, 2], build.START, 200, text)],
+        apple_scraped=[(1, 1, seconds(build.START) - 1, "{}"), (2, 2, seconds(build.START) + 1, "{}")],
+    )
+    changes = label_changes(warehouse.read("apple_responses"), warehouse.read("apple_scraped"))
+    assert values_of(changes, "app_id", "change") == [(1, "added")]
+
+
 def test_rejected_payloads_are_kept_for_repair(warehouse_of):
     payload = build.details(title=5, updated=None)
     warehouse = warehouse_of(play_responses=[build.play_response(4, "a.bad", build.answer(payload))] * 2)
@@ -276,7 +307,7 @@ def test_a_stopped_full_run_reaches_the_same_end_and_exports_it(spark, odd, tmp_
     assert values_of(resumed, "app_id", "state") == sorted((row["app_id"], row["state"]) for row in expected)
     sound = [doc["app_id"] for doc in expected_catalogue.documents(before, store)]
     new = [row["app_id"] for row in expected if row["settled_now"] and row["state"] == "scraped"]
-    assert values_of(Warehouse(spark, f"{output}/exports").read(f"{store}_export"), "app_id") == sorted(sound + new)
+    assert values_of(spark.read.parquet(f"{output}/exports/{store}_export"), "app_id") == sorted(sound + new)
 
 
 def test_the_audit_counts_nulls_and_repeated_keys(warehouse_of, tmp_path):

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfwatch.jobs.exports import export_play_prices
+from shelfwatch.jobs.play import backfill_prices
 from shelfwatch.operators import quarantine
 from shelfwatch.plans import streams
 from shelfwatch.sources.warehouse import Warehouse
@@ -57,7 +59,8 @@ def arriving(warehouse_of, tmp_path):
     return arrive
 
 
-def test_a_late_earlier_answer_moves_an_app_between_tables(arriving):
+def test_a_late_earlier_answer_moves_an_app_between_tables(arriving, monkeypatch):
+    monkeypatch.setattr("shelfwatch.sources.warehouse.FOLDERS_PER_MERGE", 2)
     first = [
         (1, "a.a", build.app_answer(), 10),
         (2, "a.b", build.answer(""), 10),
@@ -71,13 +74,48 @@ def test_a_late_earlier_answer_moves_an_app_between_tables(arriving):
     assert values_of(warehouse.read("play_not_found"), "app_id") == ["a.a"]
     assert values_of(warehouse.read(play.FAILED_FETCHES), "app_id") == ["a.c"]
     assert values_of(warehouse.read(quarantine.TABLE), "app_id", "payload") == [("a.d", "garbled")]
-
-
-def test_a_withdrawn_price_does_not_come_back_late(arriving):
+    for table in ("play_apps", "play_scraped", "play_not_found", play.SETTLED, play.FAILED_FETCHES, quarantine.TABLE):
+        assert sum(not folder.endswith(".parquet") for folder in warehouse.folders(table)) == 1
+
+
+def test_a_stream_whose_checkpoint_is_lost_fails_instead_of_skipping_rows(arriving, tmp_path):
+    def counted(*numbers):
+        rows = [build.play_response(number, "a.a", None) for number in numbers]
+        warehouse = arriving(monitoring.watch_fetches, "play_responses", *rows)
+        return values_of(warehouse.read(monitoring.FETCH_HEALTH), "fetches")
+
+    checkpoint = tmp_path / "tables" / "_streams"
+    assert counted(1) == [1]
+    checkpoint.rename(tmp_path / "lost")
+    with pytest.raises(StreamingQueryException, match="LostCheckpointError"):
+        counted(2)
+    checkpoint.rename(tmp_path / "new")
+    (tmp_path / "lost").rename(checkpoint)
+    assert counted() == [2]
+
+
+def test_the_prices_of_a_streamed_app_reach_the_export_by_backfill(arriving, tmp_path):
+    offers = {"gb": dict(price=800_000, currency="GBP"), "de": dict(price=1), "fr": dict(price=-1, currency="EUR")}
+    landed = [build.play_response(0, "a.paid", build.app_answer(price=1_000_000, currency="USD"))] + [
+        build.play_response(number, "a.paid", build.answer(build.details(**offer)), country=country)
+        for number, (country, offer) in enumerate(offers.items(), 1)
+    ]
+    warehouse = arriving(play.ingest, "play_responses", *landed)
+    for is_new in (True, False):
+        prices = backfill_prices(warehouse, warehouse.read("play_responses"))
+        assert values_of(prices, "country", "added") == [("gb", is_new), ("us", is_new)]
+    exported = export_play_prices(warehouse, tmp_path / "out")
+    assert values_of(exported, "country", "price") == [("gb", 0.8), ("us", 1.0)]
+    set_aside = values_of(warehouse.read(quarantine.TABLE), "source_id", "errors")
+    assert set_aside == [(2, ["price without currency"]), (3, ["negative price"])]
+
+
+def test_a_withdrawn_price_does_not_come_back_late(arriving, monkeypatch):
+    monkeypatch.setattr("shelfwatch.sources.warehouse.FOLDERS_PER_MERGE", 3)
     offered, withdrawn = build.app_answer(price=1_000_000, currency="USD"), build.app_answer(available=2)
     for number, (text, minute, prices) in enumerate([(offered, 0, [1.0]), (withdrawn, 20, []), (offered, 10, [])]):
         row = build.play_response(number, "a.a", text, minute)
-        warehouse = arriving(play.follow_prices, "play_responses", row, pace=Pace(compact_after=2))
+        warehouse = arriving(play.follow_prices, "play_responses", row)
         assert values_of(warehouse.read(play.CURRENT_PRICES), "price") == prices
     assert len(warehouse.folders(play.CURRENT_PRICES)) == 1
 
