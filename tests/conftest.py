@@ -17,6 +17,7 @@ def pytest_addoption(parser):
         action="append",
         help=f"check whole queries on this folder of TEST_DATA_DIR, on {ODD_ROWS}[:SEED] or on {NO_ROWS}; repeatable",
     )
+    parser.addoption("--data-dir", help="the folder of the sample tables, instead of the variable TEST_DATA_DIR")
 
 
 def pytest_generate_tests(metafunc):
@@ -25,8 +26,9 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "8g",
@@ -39,8 +41,11 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir(request):
+    folder = request.config.getoption("--data-dir") or os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("set TEST_DATA_DIR or --data-dir to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
@@ -66,9 +71,9 @@ def configured(spark):
 
     def apply(settings):
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield apply
     for name, value in before.items():
-        spark.conf.set(name, value)
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)

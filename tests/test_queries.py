@@ -3,9 +3,11 @@
 import json
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pytest
+from pyspark.sql.types import StructType
 
 from shelfwatch.plans import registry, sql
 from shelfwatch.sources import schemas
@@ -18,6 +20,9 @@ BRUTE_FORCE = {
     name: getattr(module, name) for module in (play, apple, catalogue) for name in QUERIES if hasattr(module, name)
 }
 
+# The columns that users of each query rely on.
+COLUMNS = dict(line.split(": ", 1) for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+
 # These may return any of many answers; test_estimates.py and test_models.py hold them to their bounds.
 OPEN_ENDED = {
     "approx_distinct_recommended",
@@ -34,13 +39,15 @@ OPEN_ENDED = {
 
 @pytest.fixture(scope="module")
 def results(request, spark, location):
-    """The rows of the selected queries. On tables this small Spark mostly waits, so several run at a time."""
+    """The results of the selected queries. On tables this small Spark mostly waits, so several run at a time."""
+
+    def run(query):
+        frame = query(spark, location)
+        return SimpleNamespace(rows=rows_of(frame), columns=frame.schema.simpleString())
+
     selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {
-        name: pool.submit(lambda query: rows_of(query(spark, location)), QUERIES[name])
-        for name in dict.fromkeys(selected)
-    }
+    yield {name: pool.submit(run, QUERIES[name]) for name in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -57,10 +64,15 @@ def test_query_matches_its_statement(location, results, name):
                 f"CREATE VIEW {table} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')"
             )
         expected = database.sql(STATEMENTS[name]).to_arrow_table().to_pylist()
-    assert_same_rows(results[name].result(), expected)
+    assert_same_rows(results[name].result().rows, expected)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 def test_query_matches_brute_force(location, results, name):
-    actual = [row | {"doc": json.loads(row["doc"])} if "doc" in row else row for row in results[name].result()]
+    actual = [row | {"doc": json.loads(row["doc"])} if "doc" in row else row for row in results[name].result().rows]
     assert_same_rows(actual, BRUTE_FORCE[name](load_tables(location)))
+
+
+@pytest.mark.parametrize("name", COLUMNS)
+def test_query_keeps_its_columns(location, results, name):
+    assert results[name].result().columns == StructType.fromDDL(COLUMNS[name]).simpleString()
