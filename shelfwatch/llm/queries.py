@@ -17,7 +17,7 @@ from shelfwatch.llm import (
     token_counts,
     toxicity,
 )
-from shelfwatch.llm.recipe import table
+from shelfwatch.llm.recipe import table, text_table
 from shelfwatch.sources.staging import stage
 
 # The same result as ``embedding_duplicates`` by comparing all pairs, for DuckDB and small tables.
@@ -51,27 +51,28 @@ def _decided(scores: DataFrame, holdout: recipe.Holdout) -> DataFrame:
 def document_token_counts(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of every document, and whether it is longer than a model's context."""
     tokenizer = recipe.tokenizer_file(recipe.COUNTING_TOKENIZER, tokenizer_dir)
-    counts = token_counts.count_tokens(table(spark, location, "documents"), tokenizer)
+    counts = token_counts.count_tokens(text_table(spark, location, "documents"), tokenizer)
     return counts.withColumn("over_limit", F.col("n_tokens") > recipe.TOKEN_LIMIT)
 
 
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     """How likely every document is to be toxic, the decision, and whether it was held out from training."""
-    documents = table(spark, location, "documents")
+    documents = text_table(spark, location, "documents")
     scores = toxicity.score_toxicity(documents, recipe.toxicity_model(documents, location))
     return _decided(scores, recipe.TOXICITY_HOLDOUT)
 
 
 def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     """How likely every document is to be good prose, the decision, and whether it was held out from training."""
-    documents = table(spark, location, "documents")
+    documents = text_table(spark, location, "documents")
     scores = quality.score_quality(documents, recipe.quality_model(documents, location))
     return _decided(scores, recipe.QUALITY_HOLDOUT)
 
 
 def page_main_texts(spark: SparkSession, location: str) -> DataFrame:
     """The article of every web page, and its length in code points."""
-    return main_text.extract_main_text(table(spark, location, "pages")).selectExpr("*", "bigint(len(text)) AS n_chars")
+    articles = main_text.extract_main_text(text_table(spark, location, "pages"))
+    return articles.selectExpr("*", "bigint(length(text)) AS n_chars")
 
 
 def embedding_duplicates(spark: SparkSession, location: str) -> DataFrame:
@@ -82,7 +83,7 @@ def embedding_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in as few training sequences as possible."""
-    return recipe.sequence_layout(table(spark, location, "documents"), tokenizer_dir)
+    return recipe.sequence_layout(text_table(spark, location, "documents"), tokenizer_dir)
 
 
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
@@ -102,13 +103,13 @@ def nearest_neighbours(spark: SparkSession, location: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Every document's SimHash fingerprint in hexadecimal, and the lowest id of its group of near duplicates."""
-    documents = table(spark, location, "documents")
+    documents = text_table(spark, location, "documents")
     groups = simhash.near_duplicate_groups(documents, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
 def document_languages(spark: SparkSession, location: str) -> DataFrame:
     """The language of every document by its text alone, and whether it was held out from learning."""
-    documents = table(spark, location, "documents")
+    documents = text_table(spark, location, "documents")
     found = language.identify_languages(documents, recipe.language_model(documents))
     return found.select("doc_id", recipe.LANGUAGE_HOLDOUT.column().alias("held_out"), "lang_pred", "score")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import sql
 from shelfwatch.llm import language, mixing, packing, quality, toxicity
 from shelfwatch.operators.relational import with_position
+from shelfwatch.sources.scans import spread
 
 
 class Holdout(NamedTuple):
@@ -42,6 +43,11 @@ def table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def text_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A table whose texts are about to be worked on, dealt out to more tasks if the session asks for that."""
+    return spread(table(spark, location, name))
+
+
 def tokenizer_file(name: str, folder: str | None) -> str:
     """The file of a tokenizer in ``folder``, by default the one that the variable TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
