@@ -11,7 +11,6 @@ from __future__ import annotations
 import itertools
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
 
@@ -19,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwatch.llm.min_cut import source_side
-from shelfwatch.llm.page_blocks import HEADING_TAGS, Block, Element, Page, Role, read_page
+from shelfwatch.llm.page_blocks import Block, Element, Page, read_page
+from shelfwatch.llm.page_layout import Layout
 from shelfwatch.llm.workers import map_texts
 
 # Log-odds of content per unit of each feature of a block.
@@ -27,7 +27,7 @@ WEIGHTS = {
     "bias": -3.5,
     "length": 0.7,
     "sentence": 0.6,
-    "headline": 2.5,
+    "headline": 4.5,
     "link_share": -5.0,
     "notice": -3.5,
     "in_body": 3.5,
@@ -39,117 +39,31 @@ WEIGHTS = {
 # Log-odds that it costs to part two blocks with the same parent; each further step through the tree halves it.
 ADJACENCY, KINSHIP = 1.6, 0.8
 
-# The body of a page is its innermost element that holds this share of the prose.
-BODY_SHARE = 0.7
-
 # Phrases typical of legal notices and calls to action.
 _NOTICE = re.compile(
     r"©|all rights reserved|\bcookies\b|privacy policy|terms of (?:use|service)|newsletter|subscribe|sign (?:in|up)"
     r"|advertisement|sponsored|share (?:this|on)|read more|leave a (?:comment|reply)"
 )
-_COMMENTS_HEADING = re.compile(r"(?:\d+ |reader |user )?(?:comments?|replies|responses)(?: \(\d+\))?:?", re.IGNORECASE)
 _NOTICE_CHARS = 250
-_SECTION_TAGS = frozenset(("", "article", "body", "center", "div", "form", "main", "section", "td"))
 _CAPACITY_UNITS = 16
 
 
-def _subtree_totals(page: Page, amounts: list[float]) -> Counter[Element]:
-    totals: Counter[Element] = Counter()
-    for block, amount in zip(page.blocks, amounts):
-        if amount:
-            totals[block.element] += amount
-    for element in page.elements[:0:-1]:
-        if element in totals:
-            totals[element.container] += totals[element]
-    return totals
-
-
-def _with_descendants(page: Page, tops: set[Element]) -> set[Element]:
-    inside = set(tops)
-    for element in page.elements if tops else ():
-        if element.container in inside:
-            inside.add(element)
-    return inside
-
-
-class _Layout:
-    """Which elements are furniture, which make up the page's body of prose, and which its marked article."""
-
-    def __init__(self, page: Page) -> None:
-        self._page, self._root = page, page.elements[0]
-        self._headlines = _subtree_totals(page, [block.element.tag == "h1" for block in page.blocks])
-        self.in_furniture = self._furniture()
-        self._prose = _subtree_totals(
-            page, [self._plain_length(block) * (not out) for block, out in zip(page.blocks, self.in_furniture)]
-        )
-        self.article = _with_descendants(page, self._marked(Role.ARTICLE) or self._marked(Role.MAIN))
-        self.body = self.article or _with_descendants(page, {self._body()})
-
-    @staticmethod
-    def _plain_length(block: Block) -> float:
-        return len(block.text) * (1 - block.link_share)
-
-    def _having(self, *roles: Role) -> set[Element]:
-        return {element for element in self._page.elements if element.role in roles}
-
-    def _furniture(self) -> list[bool]:
-        page = self._page
-        text = _subtree_totals(page, [self._plain_length(block) for block in page.blocks])
-        mains = _with_descendants(page, self._having(Role.MAIN))
-        around_main = _subtree_totals(page, [block.element in mains for block in page.blocks]).keys() - mains
-        # A form or an oddly named element around the headline and most of the text wraps the page.
-        wrappers = around_main | {element for element in self._headlines if 2 * text[element] > text[self._root]}
-        named = self._having(Role.NAMED_FURNITURE) - wrappers
-        furniture = _with_descendants(page, self._having(Role.FURNITURE) | named)
-        headers = _with_descendants(page, self._having(Role.HEADER) - around_main)
-        marked = _with_descendants(page, self._having(Role.ARTICLE, Role.MAIN, Role.NAMED_CONTENT))
-
-        verdicts, discussion = [], set()
-        for block in page.blocks:
-            element, is_heading = block.element, block.element.tag in HEADING_TAGS
-            if is_heading and not discussion and element.tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text):
-                discussion = _with_descendants(page, {element.container})
-            is_own_title = is_heading and element in marked
-            verdicts.append(element in furniture or element in discussion or element in headers and not is_own_title)
-        return verdicts
-
-    def _marked(self, role: Role) -> set[Element]:
-        """The elements of this role, without teasers: those with no headline and a small part of the prose."""
-        found = {element for element in self._having(role) if self._prose[element]}
-        most = max(map(self._prose.get, found), default=0)
-        if titled := {element for element in found if element in self._headlines}:
-            return titled
-        large = {element for element in found if 3 * self._prose[element] >= most}
-        return large if 4 * sum(map(self._prose.get, large)) >= self._prose[self._root] else set()
-
-    def _body(self) -> Element:
-        page, prose = self._page, self._prose
-        blocks = _subtree_totals(page, [not out for out in self.in_furniture])
-        sections = [element for element in page.elements if element.tag in _SECTION_TAGS and blocks[element] > 1]
-        # The headline vouches for its section, which then needs only half the share.
-        titled = [element for element in sections if element in self._headlines and element.depth > 1]
-        for candidates, share in ((titled, BODY_SHARE / 2), (sections, BODY_SHARE)):
-            if holding := [element for element in candidates if prose[element] >= share * prose[self._root]]:
-                return max(holding, key=lambda element: (element.depth, prose[element]))
-        return self._root
-
-
 def block_features(page: Page) -> Iterator[dict[str, float]]:
     """What the classifier knows of each block."""
-    layout = _Layout(page)
-    for block, in_furniture in zip(page.blocks, layout.in_furniture):
-        text, in_article = block.text, block.element in layout.article
+    layout = Layout(page)
+    for block in page.blocks:
+        text, in_article, is_headline = block.text, block.element in layout.article, layout.headlines == {block}
         yield {
             "bias": 1,
             "length": min(math.log2(1 + len(text) / 40), 3),
-            "sentence": text[-1] in ".!?…。\"”'’:",
-            "headline": block.element.tag == "h1",
+            "sentence": block.is_sentence,
+            "headline": is_headline,
             "link_share": block.link_share,
             "notice": not in_article and len(text) <= _NOTICE_CHARS and bool(_NOTICE.search(text.lower())),
             "in_body": block.element in layout.body,
             "in_article": in_article,
-            "beside_article": bool(layout.article) and not in_article and block.element.tag != "h1",
-            "in_furniture": in_furniture,
+            "beside_article": bool(layout.article) and not in_article and not is_headline,
+            "in_furniture": block in layout.furniture,
         }
 
 

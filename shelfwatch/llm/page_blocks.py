@@ -47,7 +47,8 @@ _IMPLIED_ENDS = {
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
-    rf"|(?P<raw>{'|'.join(RAW_TEXT_TAGS)})(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)"
+    rf"|(?P<raw>{'|'.join(RAW_TEXT_TAGS)})(?=[\s/>]){_ATTRIBUTES}(?<!/)>"
+    r"(?P<content>.*?)(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)"
     rf"|(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?"
     r"|[!?/][^>]*+>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
@@ -55,6 +56,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))["']?)?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to read very long numbers; eight digits are beyond Unicode already.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -78,6 +80,7 @@ class Element:
 
     tag: str
     role: Role
+    attribute_text: str = ""
     container: Element | None = None
     depth: int = 0
     is_block: bool = True
@@ -85,7 +88,7 @@ class Element:
     incidental: bool = False
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Block:
     """Decoded text with single spaces. ``link_share`` is the part of it in links and inline furniture."""
 
@@ -93,6 +96,14 @@ class Block:
     element: Element
     link_share: float
 
+    @property
+    def plain_length(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
+    @property
+    def is_sentence(self) -> bool:
+        return self.text[-1] in ".!?…。\"”'’:" and self.element.tag not in HEADING_TAGS
+
 
 @dataclass
 class Page:
@@ -100,6 +111,11 @@ class Page:
 
     elements: list[Element] = field(default_factory=lambda: [Element("", Role.PLAIN)])
     blocks: list[Block] = field(default_factory=list)
+    title: str = ""
+
+
+def _decoded(raw: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
 
 
 def _name_words(names: str) -> set[str]:
@@ -160,7 +176,7 @@ class _Reader:
     def text(self, raw: str) -> None:
         if self._open[-1].unseen:
             return
-        text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+        text = _decoded(raw)
         self._parts.append(text)
         self._link_length += len(text.strip()) * self._open[-1].incidental
         self._after_break &= text.isspace()
@@ -185,7 +201,7 @@ class _Reader:
         parent, container = self._open[-1], self._container()
         unseen = parent.unseen or role is Role.UNSEEN
         incidental = parent.incidental or not is_block and role in (Role.LINK, Role.FURNITURE, Role.NAMED_FURNITURE)
-        element = Element(tag, role, container, container.depth + 1, is_block, unseen, incidental)
+        element = Element(tag, role, attribute_text, container, container.depth + 1, is_block, unseen, incidental)
         self._places[tag].append(len(self._open))
         self._open.append(element)
         if is_block:
@@ -210,6 +226,8 @@ def read_page(markup: str) -> Page:
             reader.end(found["tag"].lower())
         elif found["tag"]:
             reader.start(found["tag"].lower(), found["attributes"])
+        elif not reader.page.title and (found["raw"] or "").lower() == "title":
+            reader.page.title = " ".join(_decoded(found["content"]).split())
     reader.text(markup[position:])
     reader.end_block()
     return reader.page
