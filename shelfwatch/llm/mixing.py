@@ -65,7 +65,8 @@ def shard_quotas(targets: DataFrame, mix: Mix) -> DataFrame:
 
     Equal quotients go to the first source by code point, the null source last.
     """
-    (total,) = targets.selectExpr("bigint(round(nvl(sum(target), 0)))").first()
+    # Decimals add up to the same total in any order.
+    (total,) = targets.selectExpr("bigint(round(nvl(sum(CAST(target AS DECIMAL(28, 3))), 0)))").first()
     block_words = max(math.ceil(total / mix.blocks), 1)
     offered = f"least(ceil({mix.max_epochs} * source_size / {block_words}), {mix.blocks})"
     bids = targets.where("target > 0").selectExpr("source", "target", f"explode(sequence(0, {offered} - 1)) AS held")
