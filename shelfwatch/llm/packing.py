@@ -10,11 +10,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shelfwatch.llm.linear_grouping import pack_lengths
 from shelfwatch.llm.ragged import Ragged
-from shelfwatch.llm.texts import WordCache, split_words
+from shelfwatch.llm.token_ids import Encoder
 from shelfwatch.llm.workers import map_texts, ship_library
 from shelfwatch.operators.relational import aggregate
 from shelfwatch.sources.staging import stage
@@ -26,41 +25,16 @@ TOKEN_TYPE = np.dtype("<u4")
 PIECES_PER_SHARD = 16_384
 
 _PIECES = "array<struct<piece int, start long, length long, ids binary>>"
-_WORDS_PER_CALL = 256
 
 
 class PieceCutter:
     """Turns texts into lists of pieces with a ``tokenizers`` file."""
 
     def __init__(self, tokenizer_file: str, capacity: int, end_id: int) -> None:
-        self._tokenizer, self._capacity, self._end_id = Tokenizer.from_file(tokenizer_file), capacity, end_id
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cached_word_ids = WordCache(self._encode_each) if self._drops_white_space() else None
-
-    def _drops_white_space(self) -> bool:
-        """Whether a text has the ids of its words, which can then be looked up instead of computed again."""
-        text = "It's  one, two\n\t3 4 . x"
-        whole, apart = self._encode_each(pa.array([text])), self._encode_each(pa.array(text.split()))
-        return whole.flatten().equals(apart.flatten())
-
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        ids, lengths = [np.empty(0, TOKEN_TYPE)], [np.empty(0, int)]
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            part = texts[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, TOKEN_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(part)))
-        return Ragged.of(np.concatenate(ids), np.concatenate(lengths)).to_lists()
-
-    def _ids(self, texts: pa.Array) -> Ragged:
-        if self._cached_word_ids is None:
-            return Ragged.from_lists(self._encode_each(texts))
-        words, numbers = split_words(texts)
-        return numbers.substituted(Ragged.from_lists(self._cached_word_ids(words)))
+        self._encoder, self._capacity, self._end_id = Encoder(tokenizer_file), capacity, end_id
 
     def pieces(self, texts: pa.Array) -> pa.Array:
-        ids = self._ids(texts)
+        ids = self._encoder.ids(texts)
         ended = Ragged.of(np.insert(ids.values, ids.offsets[1:], self._end_id), ids.lengths + 1)
         rows, numbers, parts = ended.cut(self._capacity)
         fields = {

@@ -31,7 +31,7 @@ _ASCII_SPACE = np.array([byte in b" \t\n\v\f\r" for byte in range(256)])
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """How a vocabulary spells each byte: as itself if it is visible, else as the next code point from U+0100."""
     stand_ins = itertools.count(256)
     return [chr(byte if chr(byte).isprintable() and byte != 32 else next(stand_ins)) for byte in range(256)]
@@ -102,7 +102,7 @@ class TokenCounter:
         _require_byte_level(definition)
         vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
         self._merges = MergeTable(vocabulary, [pair.split(" ") if isinstance(pair, str) else pair for pair in merges])
-        self._byte_ids = np.array([vocabulary[character] for character in _byte_characters()], np.int32)
+        self._byte_ids = np.array([vocabulary[character] for character in byte_characters()], np.int32)
         specials = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
         self._splitter = ByteLevel(add_prefix_space=False)
