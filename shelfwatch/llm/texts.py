@@ -17,7 +17,7 @@ BLOCK_BYTES = 4 * 2**20
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, which bound a task's working memory."""
     lengths = pc.binary_length(texts).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size)) + 1
+    cuts = np.flatnonzero(np.diff((np.cumsum(lengths, dtype=np.int64) - lengths) // size)) + 1
     return itertools.starmap(slice, itertools.pairwise([0, *cuts.tolist(), len(texts)]))
 
 

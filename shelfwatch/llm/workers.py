@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.texts import blocks
+from shelfwatch.llm.texts import BLOCK_BYTES, blocks
 from shelfwatch.sources.files import ScratchFolder
 
 _ARCHIVE = "shelfwatch-workers.zip"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -43,6 +44,9 @@ def map_texts(spark: SparkSession, function: Callable[[pa.Array], pa.Array], tex
     The function is broadcast together with the model that it is a method of, so a worker unpacks it only once.
     """
     ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        # A worker holds a batch and its results at once. Spark's default suits rows of numbers, not of documents.
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
     shared = spark.sparkContext.broadcast(function)
 
     @F.arrow_udf(result)
