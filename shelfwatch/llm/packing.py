@@ -60,14 +60,15 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, en
 def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
     """Give each piece (doc_id, piece, length, ...) a ``sequence_id`` and an ``offset``, gapless from 0.
 
-    Pieces are dealt into shards of bounded size by a hash of their key, and each shard is packed by linear grouping.
-    Equal lengths are placed in the order of their keys, so reruns agree. Repeated pieces are placed once each. Other
+    Pieces are dealt into shards by a hash of their place in the input, so shards are even whatever the keys, and each
+    shard is packed by linear grouping. Ties between lengths go by key, and repeated pieces are placed once each. Other
     columns are carried along, but for ``sequence_id``, ``offset`` and ``shard``, which are replaced.
     """
     ship_library(pieces.sparkSession)
-    pieces = stage(pieces.drop("sequence_id", "offset", "shard"))
+    draw = F.xxhash64(F.monotonically_increasing_id())
+    pieces = stage(pieces.drop("sequence_id", "offset").withColumn("shard", draw))
     shards = pieces.count() // pieces_per_shard + 1
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)))
+    dealt = pieces.withColumn("shard", F.pmod("shard", F.lit(shards)))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(key, "ascending") for key in ("doc_id", "piece", "length")])
