@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
@@ -17,20 +18,26 @@ from shelfwatch.sources.files import ScratchFolder
 _ARCHIVE = "shelfwatch-workers.zip"
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_shipping = threading.Lock()
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on every executor, present or future, through the shared folder."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir() or any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
-        return
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = ScratchFolder(spark)
-    folder.write_bytes(f"{folder.path}/{_ARCHIVE}", content.getvalue())
-    folder.remove_on_exit()
-    spark.sparkContext.addPyFile(folder.qualified(f"{folder.path}/{_ARCHIVE}"))
+    return content.getvalue()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make the library importable on every executor, present or future, through the shared folder."""
+    package = Path(__file__).parents[1]
+    with _shipping:
+        if package.is_dir() and not any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
+            folder = ScratchFolder(spark)
+            folder.write_bytes(f"{folder.path}/{_ARCHIVE}", _zipped(package))
+            folder.remove_on_exit()
+            spark.sparkContext.addPyFile(folder.qualified(f"{folder.path}/{_ARCHIVE}"))
 
 
 def clean_text(text: Column | str) -> Column:
