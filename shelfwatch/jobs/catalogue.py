@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from shelfwatch.errors import DataQualityError
 from shelfwatch.operators import quarantine, refresh
 from shelfwatch.operators.apple import crawl
-from shelfwatch.operators.relational import absent_from, with_new_ids
+from shelfwatch.operators.relational import absent_from, narrowed, with_new_ids
 from shelfwatch.sources import schemas
 from shelfwatch.sources.staging import stage
 from shelfwatch.sources.warehouse import Change, Warehouse, append
@@ -44,14 +44,17 @@ def settled_tables(warehouse: Warehouse, store: str) -> tuple[DataFrame, DataFra
     return warehouse.read(f"{store}_scraped"), warehouse.read(f"{store}_not_found")
 
 
-def new_rows(warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str]) -> Changes:
-    """Insert the rows whose key the table lacks."""
-    return {table: append(absent_from(rows, warehouse.read(table), on=key) if warehouse.has(table) else rows)}
+def new_rows(warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], few: bool = False) -> Changes:
+    """Insert the rows whose key the table lacks. For ``few`` rows, as in a micro-batch, the table is not shuffled."""
+    if not warehouse.has(table):
+        return {table: append(rows)}
+    stored = narrowed(warehouse.read(table), rows.select(*key)) if few else warehouse.read(table)
+    return {table: append(absent_from(rows, stored, on=key))}
 
 
-def new_apps(warehouse: Warehouse, store: str, apps: DataFrame) -> Changes:
+def new_apps(warehouse: Warehouse, store: str, apps: DataFrame, few: bool = False) -> Changes:
     """Make apps known, unless they are."""
-    return new_rows(warehouse, f"{store}_apps", apps.select("app_id").distinct(), ["app_id"])
+    return new_rows(warehouse, f"{store}_apps", apps.select("app_id").distinct(), ["app_id"], few)
 
 
 def _highest_id(warehouse: Warehouse, table: str) -> Column | int:
@@ -89,9 +92,9 @@ def merge_news(
     return refresh.report(taken, before, store, *shown)
 
 
-def new_quarantine_rows(warehouse: Warehouse, rows: DataFrame) -> Changes:
+def new_quarantine_rows(warehouse: Warehouse, rows: DataFrame, few: bool = False) -> Changes:
     """Quarantine each source once per stage, however often it is read."""
-    return new_rows(warehouse, quarantine.TABLE, rows, quarantine.KEY)
+    return new_rows(warehouse, quarantine.TABLE, rows, quarantine.KEY, few)
 
 
 def fail_on_any(rows: DataFrame) -> None:

@@ -68,6 +68,14 @@ def absent_from(rows: DataFrame, *tables: DataFrame, on: Sequence[str] = ("app_i
     return rows.join(present, list(on), "left_anti").select(*rows.columns)
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A large ``table`` as a join with ``keys`` needs it: if those are few, only its rows that have one of them.
+
+    The table is then filtered where it lies, so the join shuffles in proportion to the keys and not to the table.
+    """
+    return table.join(F.broadcast(keys), keys.columns, "left_semi") if keys.count() <= MAX_BROADCAST_ROWS else table
+
+
 def memberships(**tables: DataFrame) -> DataFrame:
     """One row per app id in any table, with a flag per table, in one shuffle instead of a chain of joins."""
     tagged = union(table.selectExpr("app_id", f"{number} AS _table") for number, table in enumerate(tables.values()))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.jobs import catalogue
 from shelfwatch.operators.apple import batches, crawl, pages, responses
 from shelfwatch.operators.apple.crawl import PAGE, POSITION
-from shelfwatch.operators.relational import absent_from, aggregate, salted_join
+from shelfwatch.operators.relational import absent_from, aggregate, narrowed, salted_join
 from shelfwatch.session import checkpoint
 from shelfwatch.sources.warehouse import Change, Warehouse, upsert
 from shelfwatch.streaming import sink
@@ -38,7 +38,7 @@ def _advancing(warehouse: Warehouse, arrived: DataFrame) -> catalogue.Changes:
     touched = arrived.select(*POSITION).distinct()
     followed = warehouse.read(CRAWL_STATUS, _STATUS_SCHEMA).selectExpr(*POSITION, "first_page AS page_reached")
     starts = absent_from(warehouse.read("spider_progress"), followed, on=POSITION).unionByName(followed)
-    held = absent_from(warehouse.read(HELD_PAGES, arrived.schema), arrived, on=PAGE)
+    held = absent_from(narrowed(warehouse.read(HELD_PAGES, arrived.schema), touched), arrived, on=PAGE)
     listings = checkpoint(salted_join(held, touched, POSITION, "page_no").unionByName(arrived))
     advanced = checkpoint(crawl.advance(starts.join(touched, POSITION, "left_semi"), listings))
     status = aggregate(
@@ -50,7 +50,7 @@ def _advancing(warehouse: Warehouse, arrived: DataFrame) -> catalogue.Changes:
         HELD_PAGES: upsert(arrived, *PAGE),
         CRAWL_STATUS: Change(status, remove=touched),
         "spider_progress": upsert(advanced, *POSITION),
-        **catalogue.new_apps(warehouse, "apple", crawl.links_read(advanced, listings)),
+        **catalogue.new_apps(warehouse, "apple", crawl.links_read(advanced, listings), few=True),
     }
 
 

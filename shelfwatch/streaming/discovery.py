@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.jobs import catalogue
 from shelfwatch.operators.apple import pages
 from shelfwatch.operators.play import responses
-from shelfwatch.operators.relational import absent_from, aggregate
+from shelfwatch.operators.relational import aggregate, narrowed, union
 from shelfwatch.session import checkpoint
 from shelfwatch.settings import STORES
 from shelfwatch.sources.warehouse import Warehouse, append, upsert
@@ -30,13 +30,18 @@ def _discovering(warehouse: Warehouse, fetches: DataFrame) -> catalogue.Changes:
         for store in STORES
     )
     recorded = warehouse.read(DISCOVERIES, DISCOVERIES_SCHEMA)
-    seen_again = seen.join(recorded.selectExpr(*_KEY, "struct(first_seen, sightings) AS before"), _KEY).selectExpr(
-        *_KEY,
-        "least(first_seen, before.first_seen) AS first_seen",
-        "sightings + before.sightings AS sightings",
-        "false AS is_new",
+    stored = union([recorded.selectExpr(*_KEY, "struct(first_seen, sightings) AS before"), *known])
+    standing = aggregate(narrowed(stored, seen.select(*_KEY)), _KEY, before="max(before)", is_known="true")
+    rows = checkpoint(
+        seen.join(standing, _KEY, "left")
+        .where("is_known IS NULL OR before IS NOT NULL")
+        .selectExpr(
+            *_KEY,
+            "least(first_seen, before.first_seen) AS first_seen",
+            "sightings + coalesce(before.sightings, 0) AS sightings",
+            "is_known IS NULL AS is_new",
+        )
     )
-    rows = checkpoint(absent_from(seen, *known, on=_KEY).selectExpr("*", "true AS is_new").unionByName(seen_again))
     return {
         DISCOVERIES: upsert(rows.drop("is_new"), *_KEY),
         "play_apps": append(rows.where("is_new AND store = 'play'")),

@@ -9,7 +9,7 @@ from shelfwatch.functions import times
 from shelfwatch.jobs import catalogue
 from shelfwatch.operators.play import envelopes, prices, responses, settlement
 from shelfwatch.operators.play.envelopes import FETCH_ORDER
-from shelfwatch.operators.relational import absent_from, earliest, union
+from shelfwatch.operators.relational import aggregate, earliest, narrowed, union
 from shelfwatch.session import checkpoint
 from shelfwatch.sources.warehouse import Change, Warehouse
 from shelfwatch.streaming import sink
@@ -37,10 +37,15 @@ def _decided(warehouse: Warehouse, digests: DataFrame) -> DataFrame:
         "record",
     )
     firsts = earliest(answers, ["app_id"], FETCH_ORDER)
-    standing = warehouse.read(SETTLED, SETTLED_SCHEMA).selectExpr("app_id", "struct(fetched_at, response_id) AS moment")
-    earlier = firsts.join(standing, "app_id").where("struct(fetched_at, response_id) < moment")
-    unsettled = absent_from(firsts, *catalogue.settled_tables(warehouse, "play"))
-    return union([unsettled, earlier.selectExpr(*firsts.columns, "true AS overrides")])
+    streamed = warehouse.read(SETTLED, SETTLED_SCHEMA).selectExpr("app_id", "struct(fetched_at, response_id) AS moment")
+    stored = (table.selectExpr("app_id", "true AS settled") for table in catalogue.settled_tables(warehouse, "play"))
+    known = narrowed(union([streamed, *stored]), answers.select("app_id"))
+    standing = aggregate(known, ["app_id"], moment="max(moment)", settled="max(settled)")
+    return (
+        firsts.join(standing, "app_id", "left")
+        .selectExpr("*", "struct(fetched_at, response_id) < moment AS overrides")
+        .where("settled IS NULL OR overrides")
+    )
 
 
 def _settling(warehouse: Warehouse, digests: DataFrame) -> catalogue.Changes:
@@ -49,13 +54,14 @@ def _settling(warehouse: Warehouse, digests: DataFrame) -> catalogue.Changes:
     overridden = decided.where("overrides").select("app_id")
     remove = None if overridden.isEmpty() else overridden
     record = decided.select("app_id", "state", "response_id", "fetched_at", "title", "genre_id")
-    failures = digests.where("outcome = 'retry'").select("response_id", *responses.REQUEST_KEY, "fetched_at")
+    retries = digests.where("outcome = 'retry'").select("response_id", *responses.REQUEST_KEY, "fetched_at")
+    failures = envelopes.once_per_response(retries)
     return {
         SETTLED: Change(record, remove=remove),
-        **catalogue.new_apps(warehouse, "play", decided),
+        **catalogue.new_apps(warehouse, "play", decided, few=True),
         **catalogue.outcome_rows("play", decided, remove),
-        **catalogue.new_quarantine_rows(warehouse, responses.faulty(digests)),
-        **catalogue.new_rows(warehouse, FAILED_FETCHES, envelopes.once_per_response(failures), ["response_id"]),
+        **catalogue.new_quarantine_rows(warehouse, responses.faulty(digests), few=True),
+        **catalogue.new_rows(warehouse, FAILED_FETCHES, failures, ["response_id"], few=True),
     }
 
 

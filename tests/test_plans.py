@@ -6,7 +6,6 @@ import pytest
 
 from shelfwatch.plans import registry, reports
 from shelfwatch.sources import scans
-from shelfwatch.sources.warehouse import Warehouse
 from tests import builders as build
 
 QUERIES = registry.queries()

@@ -44,6 +44,13 @@ def test_a_salted_join_equals_a_join_but_stays_balanced(spark, skewed, many_part
     assert largest_share(salted) < 0.2 < 0.6 < largest_share(plain)
 
 
+@pytest.mark.parametrize("limit, kept", [(2, 2), (1, 3000)], ids=["few keys", "too many to broadcast"])
+def test_a_table_is_narrowed_to_few_keys_without_a_shuffle(spark, skewed, many_partitions, monkeypatch, limit, kept):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", limit)
+    rows = relational.narrowed(skewed, spark.range(2))
+    assert rows.count() == kept and "Exchange hash" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_group_totals_equal_a_window_but_stay_balanced(skewed, many_partitions):
     totals = relational.with_group_totals(skewed, "key", "id", size="count(*)", lowest="min(id)")
     over = "OVER (PARTITION BY key)"
