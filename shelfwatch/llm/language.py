@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.ragged import Ragged
 from shelfwatch.llm.workers import clean_text, map_texts
-from shelfwatch.operators.relational import top_per_group
+from shelfwatch.operators.relational import aggregate
 
 UNDETERMINED = "und"
 
@@ -155,7 +155,10 @@ def fit_languages(documents: DataFrame, bounds: References = References()) -> La
     last_start = f"length(text) - {width} + 1"
     start = f"CASE pmod(draw, 4) WHEN 0 THEN 1 WHEN 1 THEN {last_start} ELSE ({last_start}) DIV 2 END"
     excerpts = drawn.selectExpr("lang", "draw", f"substr(text, greatest({start}, first_letter), {width}) AS excerpt")
-    sample = top_per_group(excerpts, ["lang"], "draw, excerpt", bounds.excerpts)
+    # A language's documents compete for slots, not for places on one list, so no task gathers a large language.
+    slotted = excerpts.selectExpr("*", f"pmod(draw >> 2, {bounds.excerpts}) AS slot")
+    winners = aggregate(slotted, ["lang", "slot"], excerpt="min(struct(draw, excerpt)).excerpt")
+    sample = winners.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY slot) AS place")
 
     passages: dict[str, list[str]] = {}
     for row in sample.orderBy("place", "lang").take(bounds.total_excerpts):
