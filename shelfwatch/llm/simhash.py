@@ -11,6 +11,7 @@ bound are verified on their bits. No pair is missed.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -36,19 +37,30 @@ SEGMENTS = 64 // SEGMENT_BITS
 
 _SHINGLES_AT_ONCE = 2**16
 
+# The chance that two random segments have the same count, and how many comparisons cost as much as shuffling a point.
+_SAME_COUNT = math.comb(2 * SEGMENT_BITS, SEGMENT_BITS) / 4**SEGMENT_BITS
+_SHUFFLE_COST = 30
+
 
 @dataclass(frozen=True)
 class Grids:
     """How the join is laid out, which never changes its result.
 
-    More ``shared_groups`` mean more grids with emptier cells. At distance 3, two give 10 grids in which one random
-    pair in 25,000 meets, three give 20 grids and one in 250,000, and four give 35 grids and one in 1,400,000.
-    A cell of more than ``tile_size`` fingerprints is cut into tiles, and each pair of tiles is a unit of work.
+    More ``shared_groups`` mean more grids with emptier cells. By default they are chosen for the least work: at
+    distance 3 that is 10 grids for a million fingerprints and 35 for a billion. A cell of more than ``tile_size``
+    fingerprints is cut into tiles, and each pair of tiles is a unit of work.
     """
 
-    shared_groups: int = 3
+    shared_groups: int | None = None
     tile_size: int = 512
 
+    def groups_for(self, points: int, max_distance: int) -> int:
+        def cost_per_point(shared: int) -> float:
+            cell_mates = points * _SAME_COUNT ** (SEGMENTS * shared / (max_distance + shared))
+            return math.comb(max_distance + shared, shared) * (_SHUFFLE_COST + cell_mates / 2)
+
+        return self.shared_groups or min(range(2, 9), key=cost_per_point)
+
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits set in over half the hashes of a text's shingles, as a signed number; 0 if it has no word."""
@@ -124,7 +136,8 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = 3, grids: Gr
     ship_library(fingerprints.sparkSession)
     rows = stage(fingerprints.selectExpr("bigint(doc_id) AS doc_id", "fingerprint"))
     points = stage(aggregate(rows.where("doc_id IS NOT NULL"), ["fingerprint"], node="min(doc_id)"))
-    meetings = _meetings(_in_cells(points, max_distance, grids.shared_groups), grids.tile_size)
+    placed = _in_cells(points, max_distance, grids.groups_for(points.count(), max_distance))
+    meetings = _meetings(placed, grids.tile_size)
     links = stage(meetings.mapInArrow(partial(_spanning_links, max_distance=max_distance), "source long, target long"))
     lowest = points.join(components(links), "node", "left").selectExpr("fingerprint", "nvl(component, node) AS lowest")
     return salted_join(rows, lowest, ["fingerprint"], "doc_id", "left").selectExpr(

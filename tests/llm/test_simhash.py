@@ -1,4 +1,5 @@
 import itertools
+import math
 import random
 import re
 
@@ -55,6 +56,10 @@ def test_groups_are_those_of_all_pairs_also_in_crowded_cells(spark, max_distance
     assert tuples(groups) == tuples(all_pairs_groups(fingerprints, max_distance).items())
 
 
+def test_larger_tables_get_more_grids():
+    assert [math.comb(3 + simhash.Grids().groups_for(10**power, 3), 3) for power in (0, 6, 9)] == [10, 10, 35]
+
+
 def test_odd_rows_are_grouped_as_documented(spark):
     groups = simhash.near_duplicate_groups(frame(spark, ODD_DOCUMENTS)).collect()
     expected = [(one, plain_fingerprint(text), 1 if one in (2, 3) else one) for one, text, *_ in ODD_DOCUMENTS]
