@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.labelled import labelled_sample
 from shelfwatch.llm.lexicon import Lexicon, learn_lexicons, plain_forms
-from shelfwatch.llm.ragged import Ragged
+from shelfwatch.llm.ragged import Ragged, spans
 from shelfwatch.llm.texts import split_words
 from shelfwatch.llm.workers import map_texts
-from shelfwatch.operators.relational import aggregate, union
+from shelfwatch.operators.relational import union
 from shelfwatch.sources.staging import stage
 
 # Common English insults, which count even where few documents are labelled.
@@ -131,14 +131,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     """
     sample = labelled_sample(documents, labels, training.max_rows, training.seed)
     sample = stage(sample.repartition(documents.sparkSession.sparkContext.defaultParallelism))
-    clean, toxic = aggregate(sample, [], clean="count_if(label = 0)", toxic="count_if(label = 1)").first()
-    prior = (toxic + 1) / (clean + toxic + 2)
-    if min(clean, toxic) < 2:
+    ids = sample.select("label", "doc_id").toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
+    examples_per_label = np.bincount(ids["label"].to_numpy(), minlength=2)
+    prior = float(examples_per_label[1] + 1) / (len(ids) + 2)
+    if examples_per_label.min() < 2:
         return ToxicityModel(prior)
 
-    # Folds are dealt per label, so the trees and the calibration both see both kinds. The window holds only ids.
-    fold = f"pmod(row_number() OVER (PARTITION BY label ORDER BY doc_id) - 1, {FOLDS}) AS fold"
-    sample = sample.join(F.broadcast(sample.selectExpr("doc_id", fold)), "doc_id")
+    # Folds are dealt per label, so the trees and the calibration both see both kinds.
+    folds = pa.table({"doc_id": ids["doc_id"], "fold": (spans(0, examples_per_label) % FOLDS).astype(np.int32)})
+    sample = sample.join(F.broadcast(sample.sparkSession.createDataFrame(folds)), "doc_id")
     lexicon, lexicons = learn_lexicons(sample, FOLDS, training.max_terms)
     examples = union(
         sample.where(f"fold = {number}").select("doc_id", "label", "fold", _features(sample, of_others))
