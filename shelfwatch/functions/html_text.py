@@ -56,7 +56,8 @@ def _character(reference: re.Match[str]) -> str:
     return html.unescape(f"&#{code};") or chr(code)
 
 
-def _decoded(text: str) -> str:
+def decode_references(text: str) -> str:
+    """Text with its character references read as HTML5 reads them."""
     return _REFERENCE.sub(_character, text)
 
 
@@ -67,7 +68,7 @@ def _pieces(source: str) -> Iterator[tuple[str, str]]:
     """
     position = foreign_depth = 0
     while found := _MARKUP.search(source, position):
-        yield "text", _decoded(source[position : found.start()])
+        yield "text", decode_references(source[position : found.start()])
         position = found.end()
         closing, name, complete = found.groups()
         if foreign_depth and (section := _CDATA.match(source, found.start())):
@@ -88,8 +89,8 @@ def _pieces(source: str) -> Iterator[tuple[str, str]]:
         if name in _RAW_TEXT:
             content = _RAW_TEXT[name].match(source, position).group()
             position += len(content)
-            yield "raw", _decoded(content) if name in ("textarea", "title") else content
-    yield "text", _decoded(source[position:])
+            yield "raw", decode_references(content) if name in ("textarea", "title") else content
+    yield "text", decode_references(source[position:])
 
 
 class _Writer:
