@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import html
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from enum import Enum, auto
 from functools import lru_cache
 
+from shelfwatch.functions.html_text import decode_references
+
 # Kinds of HTML elements.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -56,8 +57,6 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))["']?)?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Python refuses to read very long numbers; eight digits are beyond Unicode already.
-_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Role(Enum):
@@ -114,10 +113,6 @@ class Page:
     title: str = ""
 
 
-def _decoded(raw: str) -> str:
-    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
-
-
 def _name_words(names: str) -> set[str]:
     spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
     return {word for words in spelled if words and words[0] not in MODIFIER_WORDS for word in words}
@@ -176,7 +171,7 @@ class _Reader:
     def text(self, raw: str) -> None:
         if self._open[-1].unseen:
             return
-        text = _decoded(raw)
+        text = decode_references(raw)
         self._parts.append(text)
         self._link_length += len(text.strip()) * self._open[-1].incidental
         self._after_break &= text.isspace()
@@ -227,7 +222,7 @@ def read_page(markup: str) -> Page:
         elif found["tag"]:
             reader.start(found["tag"].lower(), found["attributes"])
         elif not reader.page.title and (found["raw"] or "").lower() == "title":
-            reader.page.title = " ".join(_decoded(found["content"]).split())
+            reader.page.title = " ".join(decode_references(found["content"]).split())
     reader.text(markup[position:])
     reader.end_block()
     return reader.page
