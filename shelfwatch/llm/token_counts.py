@@ -44,6 +44,7 @@ class MergeTable:
         self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], dtype=np.int64)
         self._products = np.array([vocabulary[left + right] for left, right in merges], np.int32)
         self._no_rank = len(merges)
+        self._seams = pd.Index([vocabulary[left[-1]] << 32 | vocabulary[right[0]] for left, right in merges]).unique()
 
     def _ranks(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each place."""
@@ -51,7 +52,19 @@ class MergeTable:
         return np.where(found < 0, self._no_rank, found).astype(np.int32)
 
     def survivors(self, sequences: Ragged) -> np.ndarray:
-        """How many symbols remain of each sequence, none of them empty, when no merge applies any more."""
+        """How many symbols remain of each sequence of single bytes, none of them empty, when no merge applies.
+
+        A sequence takes a pass for each rank that occurs in it, which is thousands for an unbroken megabyte. But two
+        bytes that meet at the seam of no merge never join, so the parts on either side are merged as separate rows.
+        """
+        symbols = sequences.values.astype(np.int64)
+        is_cut = np.ones(len(symbols) + 1, bool)
+        is_cut[1:-1] = self._seams.get_indexer(symbols[:-1] << 32 | symbols[1:]) < 0
+        is_cut[sequences.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return np.add.reduceat(self._merge_in_step(Ragged(symbols, cuts)), cuts.searchsorted(sequences.offsets[:-1]))
+
+    def _merge_in_step(self, sequences: Ragged) -> np.ndarray:
         counts, rows = np.zeros(len(sequences), np.int64), np.arange(len(sequences))
         symbols, lengths = sequences.values.astype(np.int32), sequences.lengths
         ranks = self._ranks(symbols, np.arange(len(symbols)))

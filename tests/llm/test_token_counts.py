@@ -1,3 +1,6 @@
+import random
+import string
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -45,6 +48,11 @@ def test_long_pre_tokens_merge_from_the_left(counter, library_counts):
     assert counter.count(pa.array(texts)).to_pylist() == library_counts(texts)
 
 
+def test_an_unbroken_megabyte_of_letters_is_counted_whole(counter, library_counts):
+    texts = ["".join(random.Random(0).choices(string.ascii_lowercase, k=2**20))]
+    assert counter.count(pa.array(texts)).to_pylist() == library_counts(texts)
+
+
 def test_another_kind_of_tokenizer_is_refused(tokenizer_dir):
     with pytest.raises(ValueError, match="byte-level"):
         TokenCounter(str(tokenizer_dir / "word_bpe_49k.json"))
