@@ -20,9 +20,6 @@ from shelfwatch.sources.staging import stage
 
 WORD_COUNT = r"bigint(regexp_count(nvl(text, ''), '[^\\x20\\x09-\\x0D]+'))"
 
-# A source's seeded order is cut into 2 ** this many runs that are summed up apart, so no task gets a whole source.
-_RUN_BITS = 12
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -100,11 +97,20 @@ def _spans(mix: Mix) -> str:
     return f"IF(size > 0, {sql.flat_map(f'sequence(0, {mix.max_epochs - 1})', in_epoch)}, array())"
 
 
+def run_bits(documents: int) -> int:
+    """A source's seeded order is cut into 2 ** this many runs that are summed up apart; any number gives the same mix.
+
+    One task holds the texts of a run together, and one the totals of a source's runs. Both grow with the square root
+    of the corpus only: ten billion documents make two million totals, and runs of some five thousand texts.
+    """
+    return documents.bit_length() // 2 + 4
+
+
 def _placed(rows: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """``rows`` (doc_id, source, size, ...) with their source's totals, their spans and the words taken."""
     drawn = rows.selectExpr("*", f"xxhash64({mix.seed}, doc_id, size) AS draw")
     # In a struct, the null source joins like any other.
-    drawn = drawn.selectExpr("*", "struct(source) AS key", f"draw >> {64 - _RUN_BITS} AS run")
+    drawn = drawn.selectExpr("*", "struct(source) AS key", f"draw >> {64 - run_bits(rows.count())} AS run")
     runs = stage(aggregate(drawn, ["source", "run"], size="sum(size)"))
     targets = source_targets(runs, weights, mix)
     quotas = aggregate(

@@ -49,6 +49,15 @@ def test_a_plan_fills_even_shards_to_the_targets_however_the_rows_lie(spark):
     assert list(by_shard.values()) == pytest.approx([100 * block] * 4, abs=2 * block)
 
 
+def test_the_number_of_runs_follows_the_corpus_and_leaves_the_plan_alone(spark, monkeypatch):
+    assert all(max(count >> mixing.run_bits(count), 2 ** mixing.run_bits(count)) <= 2**22 for count in (0, 10**11))
+    sizes = spark.createDataFrame([(number, "ab"[number % 3 == 0], number % 17) for number in range(500)], SIZES)
+    weights = weight_frame(spark, {"a": 1, "b": 1})
+    plan = tuples(mixing.plan_mix(sizes, weights, recipe.MIX))
+    monkeypatch.setattr(mixing, "run_bits", lambda documents: 1)
+    assert tuples(mixing.plan_mix(sizes, weights, recipe.MIX)) == plan
+
+
 def test_whole_documents_are_repeated_with_all_their_columns(spark):
     documents = frame(spark, ODD_DOCUMENTS)
     mixed = mixing.mix_documents(documents, recipe.source_weights(documents), mixing.Mix(2, 2, shards=400))
