@@ -23,7 +23,16 @@ from pyspark.sql import DataFrame
 
 from shelfwatch.llm.components import Forest, components
 from shelfwatch.llm.ragged import Ragged
-from shelfwatch.llm.vectors import Vectors, kmeans, matrix, meet_in_tiles, row_blocks, squared_distances, usable_vectors
+from shelfwatch.llm.vectors import (
+    DIGEST,
+    Vectors,
+    kmeans,
+    matrix,
+    meet_in_tiles,
+    row_blocks,
+    squared_distances,
+    usable_vectors,
+)
 from shelfwatch.llm.workers import ship_library
 from shelfwatch.operators.relational import aggregate, salted_join, union
 from shelfwatch.sources.staging import stage
@@ -143,7 +152,7 @@ def link_embeddings(
     """
     ship_library(embeddings.sparkSession)
     vectors = usable_vectors(embeddings)
-    rows = stage(vectors.rows.selectExpr("*", "unhex(sha2(string(vector), 256)) AS digest"))
+    rows = stage(vectors.rows.selectExpr("*", DIGEST))
     points = stage(
         aggregate(rows, ["digest"], vec_id="min(vec_id)", vector="any_value(vector)", copies="count(*)")
     )

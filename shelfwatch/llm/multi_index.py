@@ -13,8 +13,8 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import sql
 from shelfwatch.llm.ragged import Ragged
 from shelfwatch.llm.vectors import (
+    DIGEST,
     kmeans,
     matrix,
     meet_in_tiles,
@@ -34,7 +35,7 @@ from shelfwatch.llm.vectors import (
     usable_vectors,
 )
 from shelfwatch.llm.workers import ship_library
-from shelfwatch.operators.relational import aggregate, top_per_group
+from shelfwatch.operators.relational import aggregate, lookup_join, top_per_group
 from shelfwatch.sources.staging import stage
 
 # Centroids per half. Its square bounds the table of cell sizes, the only part of an index that is not distributed.
@@ -80,13 +81,31 @@ class Codebooks:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Staged ``entries`` (vec_id, vector, cell) of every usable vector, and the number of them in each cell."""
+    """Staged ``entries`` (vec_id, vector, digest, cell), and the codebooks that gave them their cells."""
 
     entries: DataFrame
     codebooks: Codebooks
-    sizes: np.ndarray
     dimension: int
 
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """The number of entries in each cell."""
+        filled = aggregate(self.entries, ["cell"], size="count(*)").toArrow()
+        sizes = np.zeros(len(self.codebooks.first) * len(self.codebooks.second), np.int64)
+        sizes[filled["cell"].to_numpy()] = filled["size"].to_numpy()
+        return sizes
+
+    def contenders(self, count: int) -> MultiIndex:
+        """A view of the entries that can be among the ``count`` nearest of any query.
+
+        Ties go to the lower id, so of equal vectors only the first ``count`` can place, and one more if the query is
+        among them. No neighbour is lost, and a huge group of copies neither uses up a budget nor crowds a cell.
+        """
+        copies = top_per_group(self.entries.select("digest", "vec_id"), ["digest"], "vec_id", count + 2)
+        beaten = stage(copies.where(f"place = {count + 2}").selectExpr("digest", "vec_id AS first_beaten"))
+        entries = lookup_join(self.entries, beaten, beaten.count(), ["digest"], "vec_id", "left")
+        return replace(self, entries=entries.where("nvl(vec_id < first_beaten, true)").drop("first_beaten"))
+
     def usable(self, queries: DataFrame) -> DataFrame:
         return usable_rows(queries).where(f"size(vector) = {self.dimension}")
 
@@ -106,11 +125,8 @@ def build_index(embeddings: DataFrame, entries_per_cell: int = ENTRIES_PER_CELL,
     def cell_of(lists: pa.Array) -> pa.Array:
         return pa.array(codebooks.cells(matrix(lists)))
 
-    entries = stage(vectors.rows.withColumn("cell", cell_of("vector")))
-    filled = aggregate(entries, ["cell"], size="count(*)").toArrow()
-    sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
-    sizes[filled["cell"].to_numpy()] = filled["size"].to_numpy()
-    return MultiIndex(entries, codebooks, sizes, vectors.dimension)
+    entries = stage(vectors.rows.selectExpr("*", DIGEST).withColumn("cell", cell_of("vector")))
+    return MultiIndex(entries, codebooks, vectors.dimension)
 
 
 class _Entries:
@@ -235,7 +251,7 @@ def search(index: MultiIndex, queries: DataFrame, count: int, budget: int, tile_
         resident_tiles=f"ceil({sql.constant(area_sizes.tolist(), 'ARRAY<LONG>')}[int(area)] / {tile_rows})",
         probe_tiles=f"ceil(count(*) / {tile_rows})",
     )
-    residents = index.entries.selectExpr("*", f"cell DIV {len(index.codebooks.second)} AS area")
+    residents = index.entries.selectExpr("* EXCEPT (digest)", f"cell DIV {len(index.codebooks.second)} AS area")
     compare = partial(_search_tile, count=count)
     found = meet_in_tiles(residents, visits.join(queries, "vec_id"), tiles, compare, _FOUND_COLUMNS)
     return _ranked(found, count).select("query_id", "rank", "vec_id", "score")

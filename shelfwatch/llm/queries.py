@@ -96,7 +96,8 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, location: str) -> DataFrame:
     """The ten nearest other embeddings, by Euclidean distance, of each one whose id is a multiple of a hundred."""
     embeddings = table(spark, location, "embeddings")
-    index, queries = multi_index.build_index(embeddings), embeddings.where(f"vec_id % {recipe.QUERY_SPACING} = 0")
+    index = multi_index.build_index(embeddings).contenders(recipe.NEIGHBOURS)
+    queries = embeddings.where(f"vec_id % {recipe.QUERY_SPACING} = 0")
     budget = multi_index.measure_budget(index, queries, recipe.NEIGHBOURS)
     return multi_index.search(index, queries, recipe.NEIGHBOURS, budget)
 

@@ -21,6 +21,9 @@ SAMPLE_VALUES = 2**21
 # The most entries that a matrix of products or distances may have.
 MATRIX_ENTRIES = 2**21
 
+# Stands for a vector wherever equal ones are grouped, so that the vector itself need not be a key.
+DIGEST = "unhex(sha2(string(vector), 256)) AS digest"
+
 _KMEANS_STEPS = 8
 
 
