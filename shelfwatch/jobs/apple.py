@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from shelfwatch.jobs import catalogue
 from shelfwatch.operators import frontier
 from shelfwatch.operators.apple import batches, crawl, pages, responses
-from shelfwatch.operators.relational import absent_from
+from shelfwatch.operators.relational import absent_from, narrowed
 from shelfwatch.settings import APPLE_STOREFRONT
 from shelfwatch.sources.staging import stage
 from shelfwatch.sources.warehouse import Warehouse, append, replace
@@ -49,6 +49,12 @@ def _digested(landed: DataFrame, *columns: str) -> DataFrame:
     return stage(decoded.selectExpr("* EXCEPT (body)", "IF(outcome = 'ok', NULL, body) AS body"))
 
 
+def _documented(settled: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Add the apps' documents. A run that settles few apps unpacks and shuffles the entries of few responses."""
+    settled = stage(settled)
+    return batches.with_documents(settled, narrowed(decoded, batches.deciding_responses(settled)))
+
+
 def extract_entries(warehouse: Warehouse, landed: DataFrame, kind: str) -> DataFrame:
     """The typed entries of the usable responses of one kind; the unusable ones are quarantined."""
     column = {"lookup": "details", "privacy": "labels"}[kind]
@@ -67,7 +73,7 @@ def ingest(warehouse: Warehouse, landed: DataFrame, only_known: bool = False) ->
     settled = absent_from(batches.settle(decoded), *catalogue.settled_tables(warehouse, "apple"))
     if only_known:
         settled = settled.join(warehouse.read("apple_apps"), "app_id", "left_semi")
-    settled = stage(batches.with_documents(catalogue.with_row_ids(warehouse, "apple", settled), decoded))
+    settled = stage(_documented(catalogue.with_row_ids(warehouse, "apple", settled), decoded))
     changes = catalogue.new_apps(warehouse, "apple", settled) | catalogue.outcome_rows("apple", settled)
     catalogue.commit_and_set_aside(warehouse, changes, responses.unusable(decoded))
     return settled.select("app_id", "state", "batch_id", "scraped_when", "title", "price", "label_count")
@@ -76,5 +82,5 @@ def ingest(warehouse: Warehouse, landed: DataFrame, only_known: bool = False) ->
 def refresh(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Insert, replace or delist apps by their latest complete batches; returns every app with its action."""
     decoded = _digested(landed, "entry_ids", "details", "labels")
-    news, documented = batches.settle(decoded, by_latest=True), partial(batches.with_documents, decoded=decoded)
+    news, documented = batches.settle(decoded, by_latest=True), partial(_documented, decoded=decoded)
     return catalogue.merge_news(warehouse, "apple", news, documented, "title", "price")

@@ -65,6 +65,12 @@ def settle(decoded: DataFrame, by_latest: bool = False) -> DataFrame:
     return decided.selectExpr("*", f"{times.epoch_seconds('completed_at')} AS scraped_when")
 
 
+def deciding_responses(settled: DataFrame) -> DataFrame:
+    """The ``response_id`` of each response from which a scraped app takes a part of its document."""
+    scraped = settled.where("state = 'scraped'")
+    return scraped.selectExpr("explode(array(lookup_id, privacy_id)) AS response_id").distinct()
+
+
 def with_documents(settled: DataFrame, decoded: DataFrame) -> DataFrame:
     """Add the JSON ``doc``, details plus privacy labels, and a summary of it; all are null unless scraped."""
     details = responses.entries(decoded, "details").withColumnRenamed("response_id", "lookup_id")

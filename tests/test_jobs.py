@@ -8,6 +8,7 @@ import pytest
 from shelfwatch.errors import DataQualityError
 from shelfwatch.jobs import apple, catalogue, history, play, quality
 from shelfwatch.operators import quarantine
+from shelfwatch.operators.apple import batches
 from shelfwatch.operators.apple.responses import label_changes
 from shelfwatch.operators.play import details
 from shelfwatch.plans import full_runs
@@ -276,6 +277,25 @@ def test_apple_ingest_writes_whole_documents_once(odd):
     assert sizes(warehouse, once) == once
 
 
+def test_apple_ingest_unpacks_only_the_responses_that_decide_an_app(warehouse_of, monkeypatch):
+    def recording(settled, decoded, with_documents=batches.with_documents):
+        unpacked.append(values_of(decoded, "response_id"))
+        return with_documents(settled, decoded)
+
+    unpacked, bodies = [], {"lookup": build.lookup(7), "privacy": build.privacy(7)}
+    monkeypatch.setattr(batches, "with_documents", recording)
+    fetches = [(1, "lookup"), (1, "lookup"), (1, "privacy"), (2, "lookup"), (2, "privacy")]
+    warehouse = warehouse_of(
+        apple_responses=[
+            (number, batch, kind, [7], build.minutes(number), 200, bodies[kind])
+            for number, (batch, kind) in enumerate(fetches)
+        ]
+    )
+    for _ in range(2):
+        apple.ingest(warehouse, warehouse.scan("apple_responses"))
+    assert unpacked == [[0, 2], []] and values_of(warehouse.read("apple_scraped"), "app_id") == [7]
+
+
 def test_the_spider_waits_at_a_gap_and_never_gets_ahead_of_its_apps(spark, warehouse_of, tmp_path):
     pages = [build.page(1, 1, build.listing(11)), build.page(2, 3, build.listing(33, more=False))]
     warehouse = warehouse_of(spider_progress=[(6000, "A", 1)], apple_pages=pages)
