@@ -57,13 +57,20 @@ class _Graph:
         self._size, self._volume = self._alone.selectExpr("count(*)", "coalesce(sum(degree), 1)").first()
 
     def merged(self) -> DataFrame:
-        """The division in which no merge gains. After every level a community is one node, so the work shrinks."""
-        edges, division = self._edges.selectExpr("*", "1L AS weight"), self._alone
+        """The division in which no merge gains.
+
+        After every level a community is one node, and a level writes only its own merges, so the work shrinks. The
+        merges form trees, whose roots are found at the end by doubling the reach of each node's pointer.
+        """
+        edges, levels = self._edges.selectExpr("*", "1L AS weight"), []
         while size := (merges := stage(_merges(edges, self._volume))).count():
             moved = _renamed(_renamed(edges, "source", "target", merges, size), "target", "source", merges, size)
             edges = stage(aggregate(moved.selectExpr(*DOWNHILL, "weight"), ["source", "target"], weight="sum(weight)"))
-            division = stage(_renamed(division, "community", "node", merges, size))
-        return division
+            levels.append(merges)
+        pointers = union([*levels, merges])
+        for _ in range(max(len(levels) - 1, 0).bit_length()):
+            pointers = stage(_renamed(pointers, "community", "node", pointers, self._size))
+        return stage(_renamed(self._alone, "community", "node", pointers, self._size))
 
     def _appraised(self, division: DataFrame) -> tuple[DataFrame, float, float]:
         """A division with each node's ``best`` community and its ``gain`` there, its modularity, and all gains."""
