@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import sql
-from shelfwatch.operators.relational import aggregate, union
+from shelfwatch.operators.relational import aggregate, lookup_join, union, with_position
 from shelfwatch.sources.staging import stage
 
 WORD_COUNT = r"bigint(regexp_count(nvl(text, ''), '[^\\x20\\x09-\\x0D]+'))"
@@ -25,7 +25,8 @@ WORD_COUNT = r"bigint(regexp_count(nvl(text, ''), '[^\\x20\\x09-\\x0D]+'))"
 class Mix:
     """A mix of ``total_share`` times the words of the corpus, which takes no word more than ``max_epochs`` times.
 
-    A source misses its target by about half a block at most. The number of blocks bounds all that is broadcast.
+    A source misses its target by about half a block, which for a small source in a large corpus is everything. With
+    ``min_source_blocks``, the shards hold more and smaller blocks, so that the smallest target is worth that many.
     """
 
     total_share: float = 1.0
@@ -33,11 +34,18 @@ class Mix:
     shards: int = 64
     blocks_per_shard: int = 1024
     seed: int = 0
+    min_source_blocks: int | None = None
 
     @property
     def blocks(self) -> int:
         return self.shards * self.blocks_per_shard
 
+    def block_words(self, total: float, smallest_target: float) -> int:
+        words = math.ceil(round(total) / self.blocks)
+        if self.min_source_blocks:
+            words = min(words, int(smallest_target / self.min_source_blocks))
+        return max(words, 1)
+
 
 def source_targets(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """(source, source_size, target) from rows of (source, size) and of (source, weight).
@@ -57,27 +65,50 @@ def source_targets(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         level = higher
 
 
+def _apportioned(claims: DataFrame, sources: int, total: float) -> DataFrame:
+    """(source, shard, held): each source's part of a shard's ``house`` of blocks, for ``claims`` with a ``target``.
+
+    Rounding each source's proportional part of any house selects all quotients above some level, and misses that house
+    by half a block per source at most. So the blocks of a slightly smaller house are safe, those beyond a slightly
+    larger one are lost, and only the quotients in between are ranked: a few per source, however many blocks there are.
+    """
+    safe, lost = (f"greatest(floor((house + {shift}) * target / {total!r}D + 0.5), 0)" for shift in (-sources, sources))
+    bids = claims.selectExpr("*", f"{safe} AS safe", f"explode(sequence({safe}, {lost})) AS held")
+    quotients = bids.selectExpr("*", "-target / (2 * held + 1) AS priority", "source IS NULL AS unnamed")
+    ranked = with_position(quotients, "shard", "priority", "unnamed", "source")
+    # One row per shard.
+    cuts = aggregate(ranked, ["shard"], first_loser="min(position) + max(house) - sum(IF(held = safe, safe, 0))")
+    decided = ranked.join(F.broadcast(cuts), "shard")
+    return aggregate(decided, ["source", "shard"], held="min(safe) + count_if(position < first_loser)")
+
+
 def shard_quotas(targets: DataFrame, mix: Mix) -> DataFrame:
     """(source, shard, blocks, first_word, end_word): the blocks won, as a range of the source's endless word stream.
 
     Equal quotients go to the first source by code point, the null source last.
     """
+    targets = targets.where("target > 0").select("source", "target")
     # Decimals add up to the same total in any order.
-    (total,) = targets.selectExpr("bigint(round(nvl(sum(CAST(target AS DECIMAL(28, 3))), 0)))").first()
-    block_words = max(math.ceil(total / mix.blocks), 1)
-    offered = f"least(ceil({mix.max_epochs} * source_size / {block_words}), {mix.blocks})"
-    bids = targets.where("target > 0").selectExpr("source", "target", f"explode(sequence(0, {offered} - 1)) AS held")
-    quotients = bids.selectExpr("source", "held", "-target / (2 * held + 1) AS priority", "source IS NULL AS unnamed")
-    order = ("priority", "unnamed", "source")
-    # The limit bounds the window by the number of blocks.
-    seats = quotients.orderBy(*order).limit(round(total / block_words))
-    shard = f"int((row_number() OVER (ORDER BY {', '.join(order)}) - 1) DIV {mix.blocks_per_shard}) AS shard"
-    return aggregate(
-        seats.selectExpr("source", "held", shard),
-        ["source", "shard"],
-        blocks="count(*)",
-        first_word=f"min(held) * {block_words}",
-        end_word=f"(max(held) + 1) * {block_words}",
+    sources, total, smallest = targets.selectExpr(
+        "count(*)", "double(nvl(sum(CAST(target AS DECIMAL(28, 9))), 1))", "nvl(min(target), 1)"
+    ).first()
+    block_words = mix.block_words(total, smallest)
+    blocks = max(round(total / block_words), 1)
+    per_shard = max(mix.blocks_per_shard, math.ceil(blocks / mix.shards))
+    # No source loses a block when the house grows, so a shard's quotas are what it adds to the shards before it.
+    claims = targets.selectExpr("*", f"explode(sequence(0, {(blocks - 1) // per_shard})) AS shard")
+    claims = claims.selectExpr("*", f"least((shard + 1) * {per_shard}L, {blocks}) AS house")
+    return (
+        _apportioned(claims, sources, total)
+        .selectExpr("*", "lag(held, 1, 0) OVER (PARTITION BY source ORDER BY shard) AS held_before")
+        .where("held > held_before")
+        .selectExpr(
+            "source",
+            "shard",
+            "held - held_before AS blocks",
+            f"held_before * {block_words} AS first_word",
+            f"held * {block_words} AS end_word",
+        )
     )
 
 
@@ -113,21 +144,18 @@ def _placed(rows: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     drawn = drawn.selectExpr("*", "struct(source) AS key", f"draw >> {64 - run_bits(rows.count())} AS run")
     runs = stage(aggregate(drawn, ["source", "run"], size="sum(size)"))
     targets = source_targets(runs, weights, mix)
-    quotas = aggregate(
-        shard_quotas(targets, mix).selectExpr("*", "struct(source) AS key"),
-        ["key"],
-        quotas="array_sort(collect_list(struct(shard, first_word, end_word)))",
-    )
+    quotas = stage(shard_quotas(targets, mix).selectExpr("*", "struct(source) AS key"))
+    by_source = aggregate(quotas, ["key"], quotas="array_sort(collect_list(struct(shard, first_word, end_word)))")
     starts = (
         runs.selectExpr("struct(source) AS key", "run", "size")
         .join(targets.selectExpr("struct(source) AS key", "source_size", "target"), "key")
         .selectExpr("* EXCEPT (size)", "sum(size) OVER (PARTITION BY key ORDER BY run) - size AS run_start")
     )
     in_run = "PARTITION BY key, run ORDER BY draw, doc_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    position = f"run_start + sum(size) OVER ({in_run}) - size AS position"
+    streamed = drawn.join(starts, ["key", "run"]).selectExpr("*", position)
     return (
-        drawn.join(starts, ["key", "run"])
-        .selectExpr("*", f"run_start + sum(size) OVER ({in_run}) - size AS position")
-        .join(F.broadcast(quotas), "key", "left")
+        lookup_join(streamed, by_source, quotas.count(), ["key"], "run", "left")
         .selectExpr(*rows.columns, "source_size", "target", f"{_spans(mix)} AS spans")
         .selectExpr("*", "aggregate(spans.length, 0L, (total, length) -> total + length) AS taken")
     )

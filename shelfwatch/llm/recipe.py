@@ -35,7 +35,7 @@ SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 MIN_COSINE = 0.95
 NEIGHBOURS, QUERY_SPACING = 10, 100
 
-MIX = mixing.Mix(total_share=1.5, max_epochs=2)
+MIX = mixing.Mix(total_share=1.5, max_epochs=2, min_source_blocks=1024)
 SOURCE_WEIGHTS = (5, 2, 1)
 
 

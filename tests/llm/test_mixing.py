@@ -5,6 +5,7 @@ from fractions import Fraction
 import pytest
 
 from shelfwatch.llm import mixing, queries, recipe
+from shelfwatch.operators import relational
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, reshared_targets, stored, tuples
 
 SIZES = "doc_id long, source string, size long"
@@ -26,6 +27,27 @@ def test_shard_quotas_are_the_seats_of_sainte_lague_in_order(spark):
     assert {(row.source, row.shard): row.blocks for row in quotas.collect()} == expected
 
 
+def test_ranking_only_the_contested_quotients_equals_ranking_them_all(spark):
+    rng = random.Random(4)
+    targets = {f"s{number:02}": rng.choice([7, 7, 21, 35, rng.randint(1, 900)]) for number in range(40)}
+    targets["large"] = 30_000 - sum(targets.values())
+    bids = sorted((-Fraction(words, 2 * held + 1), name) for name, words in targets.items() for held in range(words))
+    expected = Counter((name, seat // 500) for seat, (_, name) in enumerate(bids[:3000]))
+    table = spark.createDataFrame([(name, float(words)) for name, words in targets.items()], ["source", "target"])
+    quotas = mixing.shard_quotas(table, mixing.Mix(shards=6, blocks_per_shard=500))
+    assert {(row.source, row.shard): row.blocks for row in quotas.collect()} == expected
+
+
+@pytest.mark.parametrize("broadcast_rows", [relational.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "salted"])
+def test_small_sources_reach_their_targets_beside_trillions_of_words(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", broadcast_rows)
+    words = {"a": 900, "b": 10**11, "c": 3 * 10**11, None: 7001}
+    sizes = spark.createDataFrame([(number, *source) for number in range(10) for source in words.items()], SIZES)
+    taken = mixing.plan_mix(sizes, recipe.source_weights(sizes), recipe.MIX).groupBy("source").sum("taken")
+    targets = reshared_targets({source: 10 * size for source, size in words.items()}, dict(zip(words, (5, 2, 1, 5))))
+    assert dict(taken.collect()) == pytest.approx(targets, rel=1e-3)
+
+
 def test_a_plan_fills_even_shards_to_the_targets_however_the_rows_lie(spark):
     rng, weights = random.Random(0), {"hot": 1, "rare": 9, "mid": 3, None: 2, "blank": 5}
     names = rng.choices(["hot", "rare", "mid", None, "unweighted"], [10, 1, 4, 4, 1], k=900)
