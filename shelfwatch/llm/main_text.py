@@ -28,6 +28,7 @@ WEIGHTS = {
     "length": 0.7,
     "sentence": 0.6,
     "headline": 4.5,
+    "above_headline": -1.5,
     "link_share": -5.0,
     "notice": -3.5,
     "in_body": 3.5,
@@ -51,15 +52,18 @@ _CAPACITY_UNITS = 16
 def block_features(page: Page) -> Iterator[dict[str, float]]:
     """What the classifier knows of each block."""
     layout = Layout(page)
-    for block in page.blocks:
+    opening = next((place for place, block in enumerate(page.blocks) if block in layout.headlines), 0)
+    for place, block in enumerate(page.blocks):
         text, in_article, is_headline = block.text, block.element in layout.article, layout.headlines == {block}
+        may_be_notice = (place < opening or not in_article) and len(text) <= _NOTICE_CHARS
         yield {
             "bias": 1,
             "length": min(math.log2(1 + len(text) / 40), 3),
             "sentence": block.is_sentence,
             "headline": is_headline,
+            "above_headline": place < opening,
             "link_share": block.link_share,
-            "notice": not in_article and len(text) <= _NOTICE_CHARS and bool(_NOTICE.search(text.lower())),
+            "notice": may_be_notice and bool(_NOTICE.search(text.lower())),
             "in_body": block.element in layout.body,
             "in_article": in_article,
             "beside_article": bool(layout.article) and not in_article and not is_headline,

@@ -33,8 +33,21 @@ FURNITURE_WORDS = frozenset(
 )
 HEADER_WORDS = frozenset("head header".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
-# A class name that starts with one of these describes its element, as in "has-sidebar", instead of naming it.
+# Names whose words are run together, such as "topnav" or "adbox".
+_COMPOUND_FURNITURE = re.compile(
+    r"advert|breadcrumb|comment(?!a)|cookie|footer|newsletter|sidebar|(?:menu|nav)$"
+    r"|^(?:ads?|nav)(?:banner|block|box|container|links|list|slot|unit|wrap)"
+)
+# A class name that starts or ends so describes its element, as "has-sidebar" and "comments-open" do, and names nothing.
 MODIFIER_WORDS = frozenset("category has is no tag with without".split())
+STATE_WORDS = frozenset("allowed closed disabled enabled free open".split())
+
+# The whole text of the labels that sites put on adverts, sharing buttons and lists of other articles.
+FURNITURE_CAPTION = re.compile(
+    r"(?:advertisements?|sponsored(?: content| links)?|share(?: this)? (?:article|page|post|story)|share this"
+    r"|(?:related|recommended) (?:articles|content|posts|stories)|you (?:may|might) also like):?",
+    re.IGNORECASE,
+)
 
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
@@ -115,7 +128,15 @@ class Page:
 
 def _name_words(names: str) -> set[str]:
     spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
-    return {word for words in spelled if words and words[0] not in MODIFIER_WORDS for word in words}
+    naming = (words for words in spelled if words and words[0] not in MODIFIER_WORDS and words[-1] not in STATE_WORDS)
+    return {word for words in naming for word in words}
+
+
+def _is_labelled_furniture(attributes: dict[str, str]) -> bool:
+    """Whether a label meant for screen readers, search engines or advert scripts gives an element away."""
+    is_advert_slot = any(name.split("-")[:2] == ["data", "ad"] for name in attributes)
+    is_captioned = bool(FURNITURE_CAPTION.fullmatch(attributes.get("aria-label", "")))
+    return is_advert_slot or is_captioned or attributes.get("itemprop") == "comment"
 
 
 @lru_cache(maxsize=1024)
@@ -133,7 +154,8 @@ def _role(tag: str, attribute_text: str) -> Role:
         return Role.MAIN
     # The id of a heading is usually made from its text, and says nothing about its purpose.
     words = _name_words(f"{attributes.get('class', '')} {'' if tag in HEADING_TAGS else attributes.get('id', '')}")
-    if tag == "form" or words & FURNITURE_WORDS:
+    is_named = words & FURNITURE_WORDS or any(map(_COMPOUND_FURNITURE.search, words))
+    if tag == "form" or is_named or _is_labelled_furniture(attributes):
         return Role.NAMED_FURNITURE
     if tag == "header" or words & HEADER_WORDS and tag not in ("tr", "th", "td"):
         return Role.HEADER

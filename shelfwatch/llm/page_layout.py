@@ -6,14 +6,19 @@ import re
 from collections import Counter
 from collections.abc import Callable
 
-from shelfwatch.llm.page_blocks import HEADING_TAGS, Block, Element, Page, Role
+from shelfwatch.llm.page_blocks import FURNITURE_CAPTION, HEADING_TAGS, Block, Element, Page, Role
 
 # The body of an unmarked page is its innermost section with this share of the prose. A section with the headline
 # needs less, and less again if paragraphs follow the headline there, since comments can outweigh an article.
 BODY_SHARE, TITLED_SHARE, STORY_SHARE = 0.7, 0.35, 0.1
+# A box under an advert's label is an advert if it has less than this share of a page's text.
+BOX_SHARE = 0.25
 
 _SECTION_TAGS = frozenset(("", "article", "body", "center", "div", "form", "main", "section", "td"))
-_COMMENTS_HEADING = re.compile(r"(?:\d+ |reader |user )?(?:comments?|replies|responses)(?: \(\d+\))?:?", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:\d+ |reader |user )?(?:comments?|replies|responses)(?: \(\d+\))?|(?:add|leave|post) a (?:comment|reply)):?",
+    re.IGNORECASE,
+)
 
 
 class Layout:
@@ -23,7 +28,12 @@ class Layout:
         self._page, self._root = page, page.elements[0]
         self.headlines = self._find_headlines()
         self._titled = self._totals(self.headlines.__contains__).keys()
-        self.furniture = self._find_furniture()
+        self._text = self._totals(lambda block: block.plain_length)
+        self.furniture = self._find_furniture(self._having(Role.MAIN))
+        articles = self._having(Role.ARTICLE)
+        if len(articles) == 1 and not any(block.is_sentence for block in page.blocks if block not in self.furniture):
+            # No prose is left, so what stands around the page's one article is a frame with a misleading name.
+            self.furniture = self._find_furniture(articles | self._having(Role.MAIN))
         self._prose = self._totals(lambda block: block.plain_length * (block not in self.furniture))
         self.article = self._within(self._marked(Role.ARTICLE) or self._marked(Role.MAIN))
         self.body = self.article or self._within(self._find_body())
@@ -55,22 +65,47 @@ class Layout:
         echoed = {block for block in headings if 2 * len(block.text) >= len(title) and block.text in title}
         return echoed or {block for block in headings if block.element.tag == "h1"}
 
-    def _find_furniture(self) -> set[Block]:
-        text, mains = self._totals(lambda block: block.plain_length), self._within(self._having(Role.MAIN))
+    def _captioned(self) -> set[Element]:
+        """Small boxes that open with the label of an advert or the like."""
+        boxes, begun = set(), set()
+        for block in self._page.blocks:
+            element, is_caption = block.element, bool(FURNITURE_CAPTION.fullmatch(block.text))
+            if is_caption and element.container is not None and element.container not in begun:
+                boxes.add(element.container)
+            while element is not None and element not in begun:
+                begun.add(element)
+                element = element.container
+        return {box for box in boxes - self._titled if self._text[box] < BOX_SHARE * self._text[self._root]}
+
+    def _replies(self) -> set[Element]:
+        """Articles nested in a titled one that has prose of its own, which is how HTML marks comments."""
+        articles = {element for element in self._page.elements if element.tag == "article"}
+        story = self._within(articles & self._titled) if len(articles) > 1 else set()
+        nested = articles & story - self._titled
+        own = story - self._within(nested)
+        return nested if sum(block.is_sentence for block in self._page.blocks if block.element in own) > 1 else set()
+
+    def _find_furniture(self, landmarks: set[Element]) -> set[Block]:
+        """The blocks that are marked as no part of the article. No name counts on an element around ``landmarks``."""
+        text, mains = self._text, self._within(landmarks)
         around_main = self._totals(lambda block: block.element in mains).keys() - mains
         # A form or an oddly named element around the headline and much of the text wraps the article.
         wrappers = around_main | {one for one in self._titled if text[one] >= TITLED_SHARE * text[self._root]}
-        marked = self._within(self._having(Role.FURNITURE) | self._having(Role.NAMED_FURNITURE) - wrappers)
+        named = self._having(Role.NAMED_FURNITURE) - wrappers
+        marked = self._within(self._having(Role.FURNITURE) | named | self._captioned() | self._replies())
         headers = self._within(self._having(Role.HEADER) - around_main)
-        content = self._within(self._having(Role.ARTICLE, Role.MAIN, Role.NAMED_CONTENT))
+        paragraphs = {block.element for block in self._page.blocks if block.is_sentence and block.element.tag == "p"}
+        stories = {one.container for one in paragraphs - marked - headers if one.container.tag not in ("", "body")}
+        content = self._within(self._having(Role.ARTICLE, Role.MAIN, Role.NAMED_CONTENT) | stories)
 
         furniture, discussion = set(), set()
         for block in self._page.blocks:
             element, is_heading = block.element, block.element.tag in HEADING_TAGS
             if is_heading and not discussion and element.tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text):
                 discussion = self._within({element.container})
-            is_own_title = is_heading and element in content
-            if element in marked or element in discussion or element in headers and not is_own_title:
+            is_site_header = element in headers and not (is_heading and element in content)
+            is_caption = block not in self.headlines and FURNITURE_CAPTION.fullmatch(block.text)
+            if element in marked or element in discussion or is_site_header or is_caption:
                 furniture.add(block)
         return furniture
 
