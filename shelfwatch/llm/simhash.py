@@ -5,7 +5,11 @@ Manhattan distance of two vectors is a lower bound on the Hamming distance of th
 these vectors uses grids of unit cells. Visiting the neighbours of a cell is hopeless in 32 dimensions, but vectors
 within distance d differ along d axes at most. So the axes are dealt into d + k groups, each choice of k groups spans
 a grid, and two close vectors share a cell in at least one grid. Within a cell, the pairs that pass the Manhattan
-bound are verified on their bits. No pair is missed.
+bound are verified on their bits.
+
+A huge group of near copies crowds its cells. Those are cut into tiles, and linking each tile on its own connects most
+of the group. Tiles then meet only for the points that are still outside their cell's largest group. No link that
+could join two groups is missed.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from shelfwatch.functions import sql
 from shelfwatch.llm.components import Forest, components
 from shelfwatch.llm.ragged import Ragged
 from shelfwatch.llm.workers import map_texts, ship_library
-from shelfwatch.operators.relational import aggregate, salted_join, top_per_group
+from shelfwatch.operators.relational import aggregate, lookup_join, salted_join, top_per_group, union
 from shelfwatch.sources.staging import stage
 
 HASH_SEED = 42
@@ -48,7 +52,7 @@ class Grids:
 
     More ``shared_groups`` mean more grids with emptier cells. By default they are chosen for the least work: at
     distance 3 that is 10 grids for a million fingerprints and 35 for a billion. A cell of more than ``tile_size``
-    fingerprints is cut into tiles, and each pair of tiles is a unit of work.
+    fingerprints is cut into tiles, and a tile or a pair of tiles is a unit of work.
     """
 
     shared_groups: int | None = None
@@ -96,35 +100,69 @@ def _in_cells(points: DataFrame, max_distance: int, shared_groups: int) -> DataF
     return embedded.selectExpr("node", "fingerprint", f"explode({sql.array(cells)}) AS cell")
 
 
-def _meetings(placed: DataFrame, tile_size: int) -> DataFrame:
-    """Lists of about two tiles at most, such that any two points of one cell are together in some list."""
-    crowds = aggregate(placed, ["cell"], size="count(*)").where("size > 1")
-    tiled = placed.join(crowds.selectExpr("cell", f"int(ceil(size / {tile_size})) AS tiles"), "cell")
-    paired = tiled.selectExpr("*", "pmod(hash(fingerprint), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other")
-    keyed = paired.where("tile <> other OR tiles = 1").selectExpr(
-        "node", "fingerprint", "xxhash64(cell, least(tile, other), greatest(tile, other)) AS meeting"
-    )
-    lists = aggregate(keyed, ["meeting"], points="collect_list(struct(node, fingerprint))")
-    return lists.select("points.node", "points.fingerprint")
-
-
 def _spanning_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare each point with the one a step further on in its list, for all lists at once and ever longer steps."""
+    """Compare each point with the one a step further on in its list, for all lists at once and ever longer steps.
+
+    Points ``in_core`` come last and are connected already, so no comparison starts from them.
+    """
     for batch in batches:
         lists = Ragged.from_lists(batch["fingerprint"])
-        fingerprints, firsts, points = np.unique(lists.values, return_index=True, return_inverse=True)
-        counts, forest = segment_counts(fingerprints), Forest(len(fingerprints))
-        places, ends = np.arange(len(points)), np.repeat(lists.offsets[1:], lists.lengths)
+        names, nodes = np.unique(batch["node"].flatten().to_numpy(), return_inverse=True)
+        fingerprints, counts, forest = lists.values, segment_counts(lists.values), Forest(len(names))
+        places = np.flatnonzero(~batch["in_core"].flatten().to_numpy(zero_copy_only=False))
+        ends = np.repeat(lists.offsets[1:], lists.lengths)
         for step in range(1, lists.lengths.max(initial=0)):
             places = places[places + step < ends[places]]
-            left, right = points[places], points[places + step]
-            apart = forest.roots[left] != forest.roots[right]
-            left, right = left[apart], right[apart]
-            in_range = np.abs(counts[left] - counts[right]).sum(axis=1) <= max_distance
-            left, right = left[in_range], right[in_range]
-            verified = np.bitwise_count((fingerprints[left] ^ fingerprints[right]).view(np.uint64)) <= max_distance
-            forest.link(left[verified], right[verified])
-        yield from forest.edges(batch["node"].flatten().to_numpy()[firsts]).to_batches()
+            left = places[forest.roots[nodes[places]] != forest.roots[nodes[places + step]]]
+            left = left[np.abs(counts[left] - counts[left + step]).sum(axis=1) <= max_distance]
+            differences = (fingerprints[left] ^ fingerprints[left + step]).view(np.uint64)
+            left = left[np.bitwise_count(differences) <= max_distance]
+            forest.link(nodes[left], nodes[left + step])
+        yield from forest.edges(names).to_batches()
+
+
+def _linked(points: DataFrame, max_distance: int) -> DataFrame:
+    """Staged links that span what is connected among the (node, fingerprint, in_core) of each ``meeting``."""
+    lists = aggregate(points, ["meeting"], points="sort_array(collect_list(struct(in_core, node, fingerprint)))")
+    meetings = lists.where("size(points) > 1").select("points.in_core", "points.node", "points.fingerprint")
+    return stage(meetings.mapInArrow(partial(_spanning_links, max_distance=max_distance), "source long, target long"))
+
+
+def _stray_meetings(crowded: DataFrame, cells: int, tile_size: int) -> DataFrame:
+    """Meetings of two tiles, in which each stray meets all of its cell. ``node`` names a point's group so far.
+
+    A cell's core is its largest group, and its other points are strays. Two tiles of the core never meet.
+    """
+    layouts = aggregate(
+        aggregate(crowded, ["cell", "node"], size="count(*)"),
+        ["cell"],
+        core="max(struct(size, node)).node",
+        core_tiles=f"int(ceil(max(size) / {tile_size}))",
+        stray_tiles=f"int(ceil((sum(size) - max(size)) / {tile_size}))",
+    )
+    tiled = lookup_join(crowded, layouts.where("stray_tiles > 0"), cells, ["cell"], "fingerprint").selectExpr(
+        "*",
+        "pmod(hash(fingerprint), IF(node = core, core_tiles, stray_tiles)) + IF(node = core, stray_tiles, 0) AS tile",
+        "explode(sequence(0, stray_tiles + IF(node = core, 0, core_tiles) - 1)) AS other",
+    )
+    meeting = "xxhash64(cell, least(tile, other), greatest(tile, other)) AS meeting"
+    return tiled.where("tile <> other").selectExpr("node", "fingerprint", "node = core AS in_core", meeting)
+
+
+def _point_groups(placed: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """(node, component) for each of the ``placed`` points (node, fingerprint, cell) that is linked to a lower one."""
+    crowds = stage(aggregate(placed, ["cell"], tiles=f"ceil(count(*) / {tile_size})").where("tiles > 1"))
+    cells = crowds.count()
+    tiled = lookup_join(placed, crowds, cells, ["cell"], "fingerprint", "left")
+    # Each grid deals its tiles differently, so what the tiles of one leave apart, those of the others connect.
+    own_tile = "xxhash64(cell, pmod(xxhash64(cell, fingerprint), nvl(tiles, 1))) AS meeting"
+    groups = components(_linked(tiled.selectExpr("node", "fingerprint", "false AS in_core", own_tile), max_distance))
+    if not cells:
+        return groups
+    crowded = tiled.where("tiles > 1").join(groups, "node", "left")
+    crowded = stage(crowded.selectExpr("cell", "fingerprint", "nvl(component, node) AS node"))
+    bridges = _linked(_stray_meetings(crowded, cells, tile_size), max_distance)
+    return components(union([groups.selectExpr("node AS source", "component AS target"), bridges]))
 
 
 def group_fingerprints(fingerprints: DataFrame, max_distance: int = 3, grids: Grids = Grids()) -> DataFrame:
@@ -137,9 +175,8 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = 3, grids: Gr
     rows = stage(fingerprints.selectExpr("bigint(doc_id) AS doc_id", "fingerprint"))
     points = stage(aggregate(rows.where("doc_id IS NOT NULL"), ["fingerprint"], node="min(doc_id)"))
     placed = _in_cells(points, max_distance, grids.groups_for(points.count(), max_distance))
-    meetings = _meetings(placed, grids.tile_size)
-    links = stage(meetings.mapInArrow(partial(_spanning_links, max_distance=max_distance), "source long, target long"))
-    lowest = points.join(components(links), "node", "left").selectExpr("fingerprint", "nvl(component, node) AS lowest")
+    groups = _point_groups(placed, max_distance, grids.tile_size)
+    lowest = points.join(groups, "node", "left").selectExpr("fingerprint", "nvl(component, node) AS lowest")
     return salted_join(rows, lowest, ["fingerprint"], "doc_id", "left").selectExpr(
         "doc_id", "fingerprint", "nvl2(doc_id, lowest, NULL) AS component_id"
     )

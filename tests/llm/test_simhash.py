@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwatch.llm import queries, simhash
+from shelfwatch.operators import relational
 from tests.llm.corpus import ODD_DOCUMENTS, frame, lowest_reachable, prose, stored, tuples
 
 LONGS = st.integers(-(2**63), 2**63 - 1)
@@ -56,6 +57,27 @@ def test_groups_are_those_of_all_pairs_also_in_crowded_cells(spark, max_distance
     assert tuples(groups) == tuples(all_pairs_groups(fingerprints, max_distance).items())
 
 
+@pytest.mark.parametrize("broadcast_rows", [relational.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "salted"])
+def test_a_crowd_of_near_copies_is_grouped_exactly_in_linear_work(spark, monkeypatch, broadcast_rows):
+    # All of these share a cell. The crowd varies in ten bits, and the strays in many more.
+    rng, free_bits = random.Random(2), [bit for bit in range(62) if bit // 2 % 5 > 1]
+    crowd = [sum(2**bit for place, bit in enumerate(free_bits[:10]) if number >> place & 1) for number in range(1024)]
+    strays = [sum(2**bit for bit in rng.sample(free_bits[10:], count)) for count in (3, 3, 9, 9)]
+    fingerprints = dict(enumerate([*strays, *crowd, strays[-1] ^ 2 ** free_bits[0]]))
+    met, linked = [], simhash._linked
+
+    def counted(points, max_distance):
+        met.append(points.count())
+        return linked(points, max_distance)
+
+    monkeypatch.setattr(simhash, "_linked", counted)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = spark.createDataFrame(list(fingerprints.items()), "doc_id long, fingerprint long")
+    groups = simhash.group_fingerprints(rows, 3, simhash.Grids(2, 16)).select("doc_id", "component_id")
+    assert tuples(groups) == tuples(all_pairs_groups(fingerprints).items())
+    assert len(met) == 2 and sum(met) <= 2 * 10 * len(fingerprints)
+
+
 def test_larger_tables_get_more_grids():
     assert [math.comb(3 + simhash.Grids().groups_for(10**power, 3), 3) for power in (0, 6, 9)] == [10, 10, 35]
 
