@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
 A text is cut greedily into the longest phrases that occur in a language's reference text, which a suffix automaton
-finds in one step per byte. Naming a phrase costs the logarithm of the reference's length, so the phrase count times
-that logarithm estimates the cross entropy. The language that needs the fewest bits wins.
+finds in one step per byte. A phrase is named as a place in the reference or as a literal byte, so the phrase count
+times the logarithm of those choices estimates the cross entropy. The language that needs the fewest bits wins.
 """
 
 from __future__ import annotations
@@ -90,7 +90,8 @@ class CrossParser:
     """
 
     def __init__(self, reference: np.ndarray) -> None:
-        self.bits_per_phrase = np.log2(len(reference) + 1)
+        # Without the literals, a reference of a few bytes would spell any text more cheaply than its real language.
+        self.bits_per_phrase = np.log2(len(reference) + 256)
         alphabet, symbols = np.unique(reference, return_inverse=True)
         width = len(alphabet) + 2
         self._columns = np.full(256, width - 2, np.uint8)
