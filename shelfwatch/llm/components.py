@@ -26,6 +26,14 @@ class Forest:
             while not np.array_equal(higher := self.roots[self.roots], self.roots):
                 self.roots = higher
 
+    def link_marked(self, left: np.ndarray, right: np.ndarray, marked: np.ndarray) -> None:
+        """Link the pairs that a matrix marks. If it is dense, each row's and column's first mark leave few to do."""
+        rows, columns = np.flatnonzero(marked.any(axis=1)), np.flatnonzero(marked.any(axis=0))
+        self.link(left[rows], right[marked.argmax(axis=1)[rows]])
+        self.link(left[marked.argmax(axis=0)[columns]], right[columns])
+        rows, columns = np.nonzero(marked & (self.roots[left, None] != self.roots[right]))
+        self.link(left[rows], right[columns])
+
     def edges(self, names: np.ndarray) -> pa.Table:
         """(source, target) from each node that is no root to its root, under their ``names``."""
         joined = np.flatnonzero(self.roots != np.arange(len(self.roots)))

@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by cosine, exactly, through products of int8 tiles.
 
 A unit vector u is stored as codes c in [-127, 127] and a scale s, which leave an error e = |u - s c|. By the
-Cauchy-Schwarz inequality a cosine is at most the quantised product plus e + e' + e e'. Only the pairs for which that
-bound reaches the threshold are computed again in double precision.
+Cauchy-Schwarz inequality a cosine is within e + e' + e e' of the quantised product. Only pairs whose upper bound
+reaches the threshold are computed again in double precision, unless their lower bound proves the link already, as it
+does for nearly all pairs in a crowd of near copies.
 
 Not every tile needs to meet every other. Each vector resides in the area of its nearest pivot. If two linked vectors
 reside in different areas, the border between them is within half their distance of at least one. So a vector is
@@ -65,19 +66,31 @@ class Quantised(NamedTuple):
         return cls(codes, scales.astype(np.float32), errors.astype(np.float32))
 
 
-def possible_pairs(left: Quantised, right: Quantised, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Block by block, the row numbers of all pairs whose cosine may reach ``threshold``."""
+class Candidates(NamedTuple):
+    """For some ``rows`` and ``columns`` of a tile product, the pairs that may reach the threshold and that must."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    possible: np.ndarray
+    certain: np.ndarray
+
+
+def screen(left: Quantised, right: Quantised, threshold: float) -> Iterator[Candidates]:
+    """Blocks that hold all pairs whose cosine may reach ``threshold``, without the rows and columns that have none."""
     # BLAS has no integer product, but floats add integers exactly while the sums fit their mantissa.
     exact = np.float32 if left.codes.shape[1] * 127**2 < 2**24 else np.float64
     right_codes = right.codes.T.astype(exact)
-    for rows in row_blocks(len(left.codes), len(right.codes)):
-        bounds = left.codes[rows].astype(exact) @ right_codes
-        bounds *= left.scales[rows, None]
-        bounds *= right.scales
-        bounds += right.errors * (1 + left.errors[rows].max())
-        found = np.flatnonzero(bounds >= threshold - _SLACK - left.errors[rows, None])
-        for part in row_blocks(len(found), left.codes.shape[1]):
-            yield rows.start + found[part] // len(right.codes), found[part] % len(right.codes)
+    for block in row_blocks(len(left.codes), len(right.codes)):
+        scales, errors = left.scales[block, None], left.errors[block, None] + _SLACK
+        products = left.codes[block].astype(exact) @ right_codes
+        products *= right.scales
+        # The worst error on the right rules out nearly all pairs in one pass; the others get bounds of their own.
+        near = products >= (threshold - errors - (1 + errors) * right.errors.max()) / scales
+        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        if len(rows):
+            leads = products.take(columns, axis=1)[rows] * scales[rows] - threshold
+            margins = errors[rows] + (1 + errors[rows]) * right.errors[columns]
+            yield Candidates(block.start + rows, columns, leads >= -margins, leads >= margins)
 
 
 def _route(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -105,17 +118,22 @@ def _tally(residents: pa.Table, probes: pa.Table, threshold: float) -> pa.Table:
     areas = Ragged.from_lists(residents["areas"].combine_chunks())
     visits = areas.rows << 32 | areas.values
 
-    for probe, resident in possible_pairs(Quantised.of(probe_units), Quantised.of(resident_units), threshold):
+    candidates = screen(Quantised.of(probe_units), Quantised.of(resident_units), threshold)
+    for probe, resident, possible, certain in candidates:
         left, right = nodes[probe], nodes[len(probes) + resident]
         # Two vectors that visit each other's homes meet twice. The meeting counts at which the lower one is the probe.
-        visit_back = resident << 32 | homes[probe]
-        meets_again = visits.take(visits.searchsorted(visit_back), mode="clip") == visit_back
-        counted = np.flatnonzero(~meets_again | (homes[probe] < area) | (homes[probe] == area) & (left < right))
-        cosines = np.einsum("ij,ij->i", probe_units[probe[counted]], resident_units[resident[counted]])
-        left, right = left[counted[cosines >= threshold]], right[counted[cosines >= threshold]]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        forest.link(left, right)
+        distinct_homes, home_numbers = np.unique(homes[probe], return_inverse=True)
+        visit_back, home = resident << 32 | distinct_homes[:, None], homes[probe, None]
+        meets_again = (visits.take(visits.searchsorted(visit_back), mode="clip") == visit_back)[home_numbers]
+        linked = possible & (~meets_again | (home < area) | (home == area) & (left[:, None] < right))
+        doubtful = np.argwhere(linked & ~certain)
+        for part in row_blocks(len(doubtful), probe_units.shape[1]):
+            rows, columns = doubtful[part].T
+            cosines = np.einsum("ij,ij->i", probe_units[probe[rows]], resident_units[resident[columns]])
+            linked[rows, columns] = cosines >= threshold
+        links[left] += np.einsum("ij,j->i", linked, copies[right])
+        links[right] += np.einsum("ij,i->j", linked, copies[left])
+        forest.link_marked(left, right, linked)
     return pa.table([names, links, names[forest.roots]], schema=_TALLIES).filter(links > 0)
 
 

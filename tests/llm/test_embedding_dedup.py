@@ -3,7 +3,7 @@ import numpy as np
 import pytest
 
 from shelfwatch.llm import queries
-from shelfwatch.llm.embedding_dedup import Quantised, link_embeddings, possible_pairs, unit_rows
+from shelfwatch.llm.embedding_dedup import Quantised, link_embeddings, screen, unit_rows
 from tests.llm.corpus import embedding_frame, lowest_reachable, stored, tuples, unusable_vectors
 
 
@@ -14,12 +14,24 @@ def test_no_pair_at_the_threshold_is_ruled_out_and_most_others_are(dimension):
     across = unit_rows(noise - (noise * left).sum(axis=1, keepdims=True) * left)
     right = 0.95 * left + np.sqrt(1 - 0.95**2) * across
     possible = np.zeros((300, 300), bool)
-    for pairs in possible_pairs(Quantised.of(left), Quantised.of(right), 0.95):
-        possible[pairs] = True
+    for block in screen(Quantised.of(left), Quantised.of(right), 0.95):
+        possible[np.ix_(block.rows, block.columns)] = block.possible
     assert possible[left @ right.T >= 0.95 - 1e-12].all()
     assert not possible[left @ right.T < 0.7].any()
 
 
+@pytest.mark.parametrize("dimension", [2, 64, 1500])
+def test_no_pair_below_the_threshold_is_certain_and_close_ones_are(dimension):
+    random = np.random.default_rng(dimension)
+    spreads = np.linspace(0, 0.5, 400)[:, None]
+    units = unit_rows(random.normal(size=dimension) + spreads * random.normal(size=(400, dimension)))
+    certain = np.zeros((400, 400), bool)
+    for block in screen(Quantised.of(units), Quantised.of(units), 0.95):
+        certain[np.ix_(block.rows, block.columns)] = block.certain
+    assert not certain[units @ units.T < 0.95].any()
+    assert certain[units @ units.T > 0.98].all()
+
+
 def test_links_are_those_of_all_pairs_across_areas_tiles_and_copies(spark):
     random = np.random.default_rng(0)
     scattered = random.normal(size=(300, 5)) * 10.0 ** random.integers(-3, 4, (300, 1))
