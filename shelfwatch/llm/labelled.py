@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.simhash import fingerprint_column
 from shelfwatch.operators.relational import aggregate
 
+# Wide enough for edited short texts. Unrelated texts come this close in about one of four million pairs.
+COPY_DISTANCE = 12
+
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """(doc_id, label, text) of at most ``max_rows`` documents with a ``label`` of 0 or 1, chosen by a hash of the id.
@@ -19,3 +25,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, seed
     drawn = present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return aggregate(texts, ["doc_id", "label"], text="max(text)")
+
+
+def without_copies(sample: DataFrame) -> pa.Table:
+    """(label, doc_id), in that order, of a ``labelled_sample`` less the near copies of earlier rows of their label."""
+    rows = sample.select("label", "doc_id", fingerprint_column(sample)).toArrow()
+    rows = rows.sort_by([("label", "ascending"), ("doc_id", "ascending")])
+    labels, bits = rows["label"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
+    is_new = [
+        (np.bitwise_count(bits[first:place] ^ bits[place]) > COPY_DISTANCE).all()
+        for place, first in enumerate(labels.searchsorted(labels))
+    ]
+    return rows.filter(np.array(is_new, bool)).drop_columns("fingerprint")

@@ -23,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import sql
@@ -82,6 +82,12 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array([fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()], pa.int64())
 
 
+def fingerprint_column(documents: DataFrame, shingle_words: int = 3) -> Column:
+    """The ``fingerprint`` of each whole ``text``."""
+    function = partial(_fingerprints, shingle_words=shingle_words)
+    return map_texts(documents.sparkSession, function, "text", "long").alias("fingerprint")
+
+
 def segment_counts(fingerprints: np.ndarray) -> np.ndarray:
     """The embedding: a row of bit counts for each fingerprint."""
     segments = [fingerprints >> shift & 2**SEGMENT_BITS - 1 for shift in range(0, 64, SEGMENT_BITS)]
@@ -191,9 +197,8 @@ def near_duplicate_groups(
     words is one shingle. A null or blank one has fingerprint 0 and links like any other. A bit that is set in exactly
     half the hashes is 0. Repeated rows are repeated in the result, and other columns are ignored.
     """
-    function = partial(_fingerprints, shingle_words=shingle_words)
-    fingerprints = map_texts(documents.sparkSession, function, "text", "long").alias("fingerprint")
-    return group_fingerprints(documents.select("doc_id", fingerprints), max_distance, grids)
+    fingerprints = documents.select("doc_id", fingerprint_column(documents, shingle_words))
+    return group_fingerprints(fingerprints, max_distance, grids)
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.labelled import labelled_sample
+from shelfwatch.llm.labelled import labelled_sample, without_copies
 from shelfwatch.llm.lexicon import Lexicon, learn_lexicons, plain_forms
 from shelfwatch.llm.ragged import Ragged, spans
 from shelfwatch.llm.texts import split_words
@@ -83,7 +83,6 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
     strengths = np.maximum(lexicon.strength_of(plain)[numbers.values], insults * STRENGTHS[1])
     characters = np.maximum(pc.utf8_length(texts).to_numpy(), 1)
     features = {
-        "words": numbers.lengths,
         "insult_density": density(insults),
         "strongest_term": np.maximum.reduceat(strengths, numbers.offsets[:-1]),
         "second_person_density": density(addresses),
@@ -127,11 +126,12 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Train on a bounded sample of the documents that ``labels`` (doc_id, label) marks as toxic (1) or clean (0).
 
+    Near copies are one example, or every word of a much copied toxic text would be learned as toxic.
     With fewer than two examples of either kind, the model is the smoothed share of toxic ones: 0.5 with none.
     """
     sample = labelled_sample(documents, labels, training.max_rows, training.seed)
     sample = stage(sample.repartition(documents.sparkSession.sparkContext.defaultParallelism))
-    ids = sample.select("label", "doc_id").toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
+    ids = without_copies(sample)
     examples_per_label = np.bincount(ids["label"].to_numpy(), minlength=2)
     prior = float(examples_per_label[1] + 1) / (len(ids) + 2)
     if examples_per_label.min() < 2:
