@@ -148,9 +148,10 @@ class LanguageModel:
 def fit_languages(documents: DataFrame, bounds: References = References()) -> LanguageModel:
     """Learn each ``lang`` that is not null from a bounded, repeatable sample of the texts that have a letter."""
     width = bounds.excerpt_chars
-    texts = documents.where("lang IS NOT NULL").select("doc_id", "lang", clean_text("text").alias("text"))
+    texts = documents.where("lang IS NOT NULL").select("lang", clean_text("text").alias("text"))
+    # Documents draw by their text, so any number of copies count as one.
     drawn = texts.selectExpr(
-        "*", f"xxhash64(doc_id, {bounds.seed}) AS draw", r"regexp_instr(text, '\\p{L}') AS first_letter"
+        "*", f"xxhash64(text, {bounds.seed}) AS draw", r"regexp_instr(text, '\\p{L}') AS first_letter"
     ).where("first_letter > 0")
     # Half the excerpts are openings and endings. Stock lines there get into every reference and so favour none.
     last_start = f"length(text) - {width} + 1"
