@@ -24,6 +24,9 @@ UNDETERMINED = "und"
 
 # Texts are cut into lanes that are parsed side by side. A lane's end also ends a phrase, in every language alike.
 LANE_BYTES = 256
+# A lane costs a language at most this many bits more than the lane's best language. Foreign letters are very dear, and
+# a short quotation in them would otherwise outweigh the text around it.
+MAX_LANE_LOSS = LANE_BYTES
 
 _PADDING, _SPACE = 0, 32
 _LETTER_OR_SPACE = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
@@ -127,9 +130,9 @@ class LanguageModel:
         spelled = letters(texts)
         rows, numbers, _ = spelled.cut(LANE_BYTES)
         lanes = np.ascontiguousarray(spelled.windows(rows, numbers * LANE_BYTES, LANE_BYTES, _PADDING).T)
-        return np.array(
-            [np.bincount(rows, parser.phrases(lanes), len(texts)) * parser.bits_per_phrase for parser in self._parsers]
-        )
+        costs = np.array([parser.phrases(lanes) * parser.bits_per_phrase for parser in self._parsers])
+        costs = np.minimum(costs, costs.min(axis=0) + MAX_LANE_LOSS)
+        return np.array([np.bincount(rows, by_lane, len(texts)) for by_lane in costs])
 
     def predictions(self, texts: pa.Array) -> pa.Array:
         """Structs of (lang_pred, score)."""
