@@ -18,27 +18,27 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import sql
 from shelfwatch.models.splits import IS_HELD_OUT
 from shelfwatch.operators.documents import sound
-from shelfwatch.operators.relational import (
-    aggregate,
-    computed_once,
-    latest,
-    salted_join,
-    top_per_group,
-    union,
-    with_group_totals,
-)
+from shelfwatch.operators.relational import aggregate, computed_once, latest, salted_join, union, with_group_totals
 from shelfwatch.settings import STORES
 from shelfwatch.sources.staging import stage
 
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]++"
 _HOST = r"\A\s*+(?:[a-z]++://)?(?:www\.)?([^/?#\s]*+)"
-_TEXTS = ("title", "developer", "host")
+_MAKERS = ("developer", "host")
+_TEXTS = ("title", *_MAKERS)
+_TRIGRAMS = sql.transform("sequence(1, length(title) + 1)", lambda at: f"substr(concat(' ', title, ' '), {at}, 3)")
 
 # Candidates come from a forest of locality-sensitive hashes (Bawa, Condie and Ganesan, 2005).
 BLOCK_SIZE = 12
 _TREE_ROOTS = ("developer",) * 4 + ("host",) * 2 + ("'*'",) * 4
 _TREE_DEPTH = 6
 
+# Within a developer or a site, titles whose trigrams have this Jaccard similarity are candidates whatever their hashes.
+SURE_SIMILARITY = 0.5
+
+# A large block is paired in tiles of about this many listings per store, so that many tasks share it.
+_TILE_SIZE = 256
+
 # A rival is close by its title, as another developer's app of the same name, or by its maker, as a sister app.
 _RIVALRIES = (
     ("title_similarity", "developer_similarity"),
@@ -87,9 +87,22 @@ def _listings(scraped: DataFrame, store: str) -> DataFrame:
     )
 
 
-def _blocks(listings: DataFrame) -> DataFrame:
-    """(app_id, block): for every tree the blocks that hold a listing, from the widest down to its equals alone."""
-    trigrams = sql.transform("sequence(1, length(title) + 1)", lambda at: f"substr(concat(' ', title, ' '), {at}, 3)")
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spark sizes tasks by their bytes, which would leave a great deal of pairing and comparing to a few of them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _with_sizes(members: DataFrame) -> DataFrame:
+    sizes = {f"{store}_size": f"count_if(store = '{store}')" for store in STORES}
+    return with_group_totals(stage(members), "block", "app_id", **sizes)
+
+
+def _hash_blocks(listings: DataFrame) -> DataFrame:
+    """For every tree, the small blocks that hold a listing, and its leaf however large that is.
+
+    A tree starts from a developer, a site or the whole store. A block of more than ``BLOCK_SIZE`` Play listings is
+    split by one more MinHash of the title's trigrams, again and again, so similar titles stay together longest.
+    """
     min_hashes = sql.transform(
         f"sequence(1, {len(_TREE_ROOTS) * _TREE_DEPTH})",
         lambda seed: f"array_min({sql.transform('trigrams', lambda trigram: f'xxhash64({seed}, {trigram})')})",
@@ -100,25 +113,64 @@ def _blocks(listings: DataFrame) -> DataFrame:
             f"sequence(0, {_TREE_DEPTH})",
             lambda depth: f"xxhash64({root}, slice(min_hashes, {tree} * {_TREE_DEPTH} + 1, {depth}))",
         )
-        return f"IF({root} = '', array(), {blocks})"
+        return f"IF({root} = '', NULL, {blocks})"
+
+    paths = f"array_compact(transform({sql.array(_TREE_ROOTS)}, {sql.function(path, 2)}))"
+    hashed = computed_once(computed_once(listings, trigrams=_TRIGRAMS), min_hashes=min_hashes)
+    members = computed_once(hashed, paths=paths).selectExpr(
+        "store",
+        "app_id",
+        f"{sql.transform('paths', lambda blocks: f'{blocks}[{_TREE_DEPTH}]')} AS leaves",
+        "explode(array_distinct(flatten(paths))) AS block",
+    )
+    sized = _with_sizes(members.selectExpr("store", "app_id", "block", "array_contains(leaves, block) AS is_leaf"))
+    return sized.where(f"play_size <= {BLOCK_SIZE} OR is_leaf")
+
 
-    paths = f"flatten(transform({sql.array(_TREE_ROOTS)}, {sql.function(path, 2)}))"
-    hashed = computed_once(computed_once(listings, trigrams=trigrams), min_hashes=min_hashes)
-    return hashed.selectExpr("app_id", f"explode(array_union({paths}, array(xxhash64({', '.join(_TEXTS)})))) AS block")
+def _trigram_blocks(listings: DataFrame) -> DataFrame:
+    """Within a listing's developer and within its site, a block for each of the rarest trigrams of its title.
+
+    Similar titles share at least ``SURE_SIMILARITY`` of the trigrams of each, so the rarest one that they share
+    has a block in both. This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006).
+    """
+    makers = sql.array(f"IF({field} = '', NULL, xxhash64('{field}', {field}))" for field in _MAKERS)
+    blocks = sql.distinct(sql.transform(_TRIGRAMS, lambda trigram: f"xxhash64(maker, {trigram})"))
+    by_maker = listings.selectExpr("*", f"explode(array_compact({makers})) AS maker")
+    sized = _with_sizes(by_maker.selectExpr("store", "app_id", "maker", f"explode({blocks}) AS block"))
+    by_rarity = "sort_array(collect_list(struct(play_size, apple_size, block)))"
+    ranked = aggregate(sized, ["store", "app_id", "maker"], blocks=by_rarity)
+    rarest = f"slice(blocks, 1, size(blocks) - int(ceil({SURE_SIMILARITY} * size(blocks))) + 1)"
+    return ranked.selectExpr("store", "app_id", "blocks.block AS trigrams", f"inline({rarest})")
+
+
+def _paired(members: DataFrame, condition: str = "true") -> DataFrame:
+    """Each block's pairs of a ``play`` and an ``apple`` member that meet ``condition``."""
+    shared = stage(members.where("play_size > 0 AND apple_size > 0"))
+    play, apple = (
+        shared.where(f"store = '{store}'").selectExpr(
+            "block",
+            f"pmod(xxhash64(app_id), ceil({store}_size / {_TILE_SIZE})) AS {store}_tile",
+            f"explode(sequence(0L, ceil({other}_size / {_TILE_SIZE}) - 1)) AS {other}_tile",
+            f"struct(*) AS {store}",
+        )
+        for store, other in (STORES, STORES[::-1])
+    )
+    tile = ["block", "play_tile", "apple_tile"]
+    pairs = _spread(play, *tile).join(_spread(apple, *tile), tile).where(condition)
+    return pairs.selectExpr("play.app_id AS play_app_id", "apple.app_id AS apple_app_id")
 
 
 def _candidates(listings: DataFrame) -> DataFrame:
-    """Each Apple listing with all Play listings of its widest small block in every tree.
+    """The pairs that the forest keeps together, and all pairs with similar titles within a developer or a site.
 
-    A tree starts from a developer, a site or the whole store. A block of more than ``BLOCK_SIZE`` Play listings is
-    split by one more MinHash of the title's trigrams, again and again, so similar titles stay together longest.
     Play listings that look exactly alike would tie, so the last of them stands for all.
     """
-    play = _blocks(aggregate(listings.where("store = 'play'"), _TEXTS, app_id="max(app_id)"))
-    members = top_per_group(play, ["block"], "app_id", BLOCK_SIZE + 1)
-    small = aggregate(members, ["block"], members="collect_list(app_id)").where(f"size(members) <= {BLOCK_SIZE}")
-    pairs = salted_join(stage(_blocks(listings.where("store = 'apple'"))), small, ["block"], "app_id")
-    return pairs.selectExpr("explode(members) AS play_app_id", "app_id AS apple_app_id").distinct()
+    play = aggregate(listings.where("store = 'play'"), ["store", *_TEXTS], app_id="max(app_id)")
+    both = union([play, listings.where("store = 'apple'").select(*play.columns)])
+    shared = "size(array_intersect(play.trigrams, apple.trigrams))"
+    total = "size(play.trigrams) + size(apple.trigrams)"
+    is_similar = f"(1 + {SURE_SIMILARITY}) * {shared} >= {SURE_SIMILARITY} * ({total})"
+    return union([_paired(_hash_blocks(both)), _paired(_trigram_blocks(both), is_similar)]).distinct()
 
 
 def _compared(listings: DataFrame) -> DataFrame:
@@ -126,7 +178,8 @@ def _compared(listings: DataFrame) -> DataFrame:
         listings.where(f"store = '{store}'").selectExpr(f"app_id AS {store}_app_id", f"struct(*) AS {store}")
         for store in STORES
     )
-    pairs = salted_join(stage(_candidates(listings)), play, ["play_app_id"], "apple_app_id").join(apple, "apple_app_id")
+    pairs = salted_join(stage(_candidates(listings)), play, ["play_app_id"], "apple_app_id")
+    pairs = _spread(pairs, "apple_app_id").join(apple, "apple_app_id")
     return stage(
         pairs.selectExpr(
             "play_app_id",

@@ -181,6 +181,49 @@ def test_links_survive_misspelling_and_shun_namesakes_and_sister_apps(warehouse_
     assert quality.precision >= 0.97 and quality.recall >= 0.97 and quality.false_link_rate <= 0.02
 
 
+def test_links_find_partners_among_thousands_of_near_identical_titles(warehouse_of):
+    # Made-up apps of one developer. Only Play names the site, so no pair is equal in every field.
+    series = "Pocket Field Guide to the Coastal Birds and Wild Flowers of Northern Europe, Volume"
+    apps = {number: dict(title=f"{series} {number}", developer="Giant Works") for number in range(1000, 4000)}
+    play = {f"a.n{number}": app | dict(developer_website="https://giant.example") for number, app in apps.items()}
+    partners = {number: f"a.n{number}" for number in list(apps)[::60]}
+    known = {number: apps[number] | dict(bundle_id=f"a.n{number}") for number in list(apps)[7::200]}
+    apple = {number: apps[number] for number in partners} | known
+    warehouse = warehouse_of(play_scraped=build.scraped(play), apple_scraped=build.scraped(apple))
+    found = linkage.link(warehouse.read("play_scraped"), warehouse.read("apple_scraped"))
+    pairs = set(values_of(found.links, "apple_app_id", "play_app_id"))
+    assert (len(pairs & partners.items()), len(pairs - partners.items())) == (len(partners), 0)
+
+
+def candidates_of(spark, play, apple):
+    """Pairs of places in two lists of (title, developer, host)."""
+    stores = dict(play=play, apple=apple)
+    rows = [(store, str(place), *texts) for store in stores for place, texts in enumerate(stores[store])]
+    listings = spark.createDataFrame(rows, ["store", "app_id", "title", "developer", "host"])
+    return {(int(play_id), int(apple_id)) for play_id, apple_id in linkage._candidates(listings).collect()}
+
+
+def test_all_similar_titles_of_a_developer_or_a_site_are_candidates(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abdeilnor", k=rng.randint(2, 6))) for _ in range(12)]
+    titles = sorted({" ".join(rng.choices(words, k=rng.randint(0, 5))) for _ in range(3000)})
+    trigrams = {title: {f" {title} "[at : at + 3] for at in range(len(title) + 1)} for title in titles}
+    play = [(title, "giant", "giant.example") for title in titles]
+    apple = [(title, *rng.choice([("giant", ""), ("other", "giant.example")])) for title in titles[::4]]
+    similar = {
+        (play_place, apple_place)
+        for play_place, one in enumerate(titles)
+        for apple_place, (other, *_) in enumerate(apple)
+        if 2 * len(trigrams[one] & trigrams[other]) >= len(trigrams[one] | trigrams[other])
+    }
+    assert len(similar & candidates_of(spark, play, apple)) == len(similar) > len(apple)
+
+
+def test_a_title_that_many_developers_use_keeps_all_its_candidates(spark):
+    play, apple = ([("torch", f"maker {number}{suffix}", "") for number in range(300)] for suffix in ("", " ltd"))
+    assert len(candidates_of(spark, play, apple)) == len(play) * len(apple)
+
+
 def test_models_cope_with_one_example(spark, warehouse_of):
     play = {"genre_id": "TOOLS", "title": "Tide", "developer": "Harbour", "data_safety": {}}
     apple = {
