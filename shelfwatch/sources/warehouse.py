@@ -1,6 +1,6 @@
 """A folder of Parquet tables that change together or not at all.
 
-Jobs write new Parquet folders and then publish one small commit file that lists the folders of every table.
+Jobs write new plain Parquet folders and then publish one small commit file that lists the folders of every table.
 Readers follow the newest commit file, so a job that stops halfway has changed nothing. No file is ever
 overwritten or deleted. A table that no commit mentions is read from ``<location>/<table>.parquet``, which is
 where fetchers land their rows and how existing tables are adopted.
@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfwatch.errors import ConcurrentCommitError
-from shelfwatch.functions import sql
 from shelfwatch.session import new_shared_path, prepare
 from shelfwatch.sources import scans, schemas
 from shelfwatch.sources.files import Files
 
-# This many folders of one generation become one of the next, so a million commits leave fewer than fifty.
+# This many written folders of a table become one, which keeps the commit file small.
 FOLDERS_PER_MERGE = 8
 
 
@@ -85,7 +84,7 @@ class Warehouse:
 
     def folders(self, table: str) -> list[str]:
         """The Parquet folders that hold the table's rows, oldest first."""
-        return list(self._entry(table)["generations"])
+        return list(self._entry(table)["folders"])
 
     def highest_id(self, table: str) -> int | None:
         """The highest row id that a table has had; None until it has been written to."""
@@ -130,49 +129,36 @@ class Warehouse:
         self.version, self._state = version + 1, changed(self._state)
 
     def _write(self, table: str, change: Change) -> dict:
-        """Write one folder: the new rows, what stays of the files that lose a row, and the folders due to merge."""
+        """Write the new rows as one folder. With a removal, all rows that stay go there too."""
         schema = schemas.STORED.get(table) or change.rows.schema.toNullable().toDDL()
         entry = {**self._entry(table), "schema": schema}
-        generations = {} if change.replace else dict(entry["generations"])
-        before, generation, rewritten = list(generations), 0, []
-        while list(generations.values()).count(generation) >= FOLDERS_PER_MERGE - 1:
-            generations = {folder: age for folder, age in generations.items() if age != generation}
-            generation += 1
-
-        carried = [self._rows(entry, before[len(generations) :])] if generation else []
-        if change.remove is not None and generations:
-            standing = self._rows(entry, list(generations)).selectExpr("*", "_metadata.file_path AS _file")
-            losing = standing.join(change.remove, change.remove.columns, "left_semi").select("_file").distinct()
-            if rewritten := [file for (file,) in losing.collect()]:
-                carried.append(standing.where(f"_file IN ({sql.literals(rewritten)})"))
         rows = change.rows.selectExpr(*schemas.columns(table)) if table in schemas.STORED else change.rows
-        for old in carried:
-            kept = old if change.remove is None else old.join(change.remove, change.remove.columns, "left_anti")
-            rows = rows.unionByName(kept.drop("_file"))
+        kept = [] if change.replace else entry["folders"]
+        if change.remove is not None and kept:
+            staying = self._rows(entry, kept).join(change.remove, change.remove.columns, "left_anti")
+            rows, kept = rows.unionByName(staying), []
+        written = [folder for folder in kept if folder != self._plain_path(table)]
+        if len(written) >= FOLDERS_PER_MERGE - 1:
+            rows, kept = rows.unionByName(self._rows(entry, written)), kept[: -len(written)]
 
         folder = f"{self.location}/{table}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(folder, compression="zstd")
-        names = {path.rpartition("/")[2] for path in generations}
-        entry["rewritten"] = [file for file in entry["rewritten"] if file.split("/")[-2] in names] + rewritten
-        entry["generations"] = {**generations, folder: generation}
+        entry["folders"] = [*kept, folder]
         if table in schemas.ROW_IDS:
-            unseen = self._rows(entry, [folder] if "highest_id" in entry else list(entry["generations"]))
+            unseen = self._rows(entry, [folder] if "highest_id" in entry else entry["folders"])
             highest = f"greatest(max({schemas.ROW_IDS[table]}), {entry.get('highest_id', 0)})"
             entry["highest_id"] = unseen.selectExpr(highest).first()[0]
         return entry
 
     def _rows(self, entry: dict, folders: list[str]) -> DataFrame:
-        """The rows in some of a table's folders. Spark skips the rewritten files without opening them."""
-        rows, skipped = self.spark.read.schema(entry["schema"]).parquet(*folders), entry["rewritten"]
-        return rows.where(f"_metadata.file_path NOT IN ({sql.literals(skipped)})") if skipped else rows
+        return self.spark.read.schema(entry["schema"]).parquet(*folders)
 
     def _entry(self, table: str) -> dict:
         if table in self._state["tables"]:
             return self._state["tables"][table]
-        # An adopted folder has no generation, so it is never merged.
         path = self._plain_path(table)
         is_there = table in schemas.SCHEMAS and Files(self.spark, path).exists(path)
-        return {"schema": schemas.SCHEMAS.get(table), "generations": {path: None} if is_there else {}, "rewritten": []}
+        return {"schema": schemas.SCHEMAS.get(table), "folders": [path] if is_there else []}
 
     def _plain_path(self, table: str) -> str:
         return f"{self._state['plain_location']}/{table}.parquet"

@@ -50,7 +50,7 @@ def _decided(warehouse: Warehouse, digests: DataFrame) -> DataFrame:
 
 def _settling(warehouse: Warehouse, digests: DataFrame) -> catalogue.Changes:
     decided = checkpoint(settlement.documented(catalogue.with_row_ids(warehouse, "play", _decided(warehouse, digests))))
-    # A removal costs a search for the files that hold its keys, so an empty one is left out.
+    # A removal rewrites the table, so an empty one is left out.
     overridden = decided.where("overrides").select("app_id")
     remove = None if overridden.isEmpty() else overridden
     record = decided.select("app_id", "state", "response_id", "fetched_at", "title", "genre_id")

@@ -30,7 +30,7 @@ def test_changes_apply_in_order(spark, tmp_path, pairs):
     assert values_of(spark.read.parquet(*reopened.folders("t")), "key", "value") == expected
 
 
-def test_a_removal_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+def test_a_removal_leaves_one_plain_folder_with_all_rows_that_stay(spark, tmp_path):
     location = tmp_path / "with space, % and '"
     for rows in ([(1, 1, 0), (2, 2, 0)], [(9, 3, 0)]):
         build.land(location, "apple_not_found", rows)
@@ -38,17 +38,27 @@ def test_a_removal_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     gone = warehouse.read("apple_not_found").where("app_id = 1")
     warehouse.commit({"apple_not_found": Change(gone.limit(0), remove=gone.select("app_id"))})
     assert values_of(warehouse.read("apple_not_found"), "app_id") == [2, 3]
-    assert values_of(spark.read.parquet(warehouse.folders("apple_not_found")[-1]), "app_id") == [2]
+    (folder,) = warehouse.folders("apple_not_found")
+    assert values_of(spark.read.parquet(folder), "app_id") == [2, 3]
     assert warehouse.highest_id("apple_not_found") == 9
 
 
+def test_any_parquet_reader_sees_only_current_rows_and_commits_name_no_files(spark, tmp_path, pairs):
+    warehouse, expected = Warehouse(spark, tmp_path), {}
+    for rows in ([(1, "a"), (2, "a")], [(1, "b")], [(3, "c")], [(2, "d"), (4, "d")]):
+        warehouse.commit({"t": upsert(pairs(*rows), "key")})
+        expected.update(rows)
+        assert values_of(spark.read.parquet(*warehouse.folders("t")), "key", "value") == sorted(expected.items())
+    assert "part-" not in (tmp_path / "_commits" / "00000004.json").read_text()
+
+
 def test_folders_stay_few_over_many_commits(spark, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr("shelfwatch.sources.warehouse.FOLDERS_PER_MERGE", 3)
     warehouse, counts = Warehouse(spark, tmp_path), []
     for number in range(11):
         warehouse.commit({"log": append(pairs((number, "x"))), "last": upsert(pairs((number % 4, number)), "key")})
-        counts.append({len(warehouse.folders(table)) for table in ("log", "last")})
-    assert counts == [{count} for count in (1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3)]
+        counts.append(tuple(len(warehouse.folders(table)) for table in ("log", "last")))
+    assert list(zip(*counts)) == [(1, 2, 1, 2, 1, 2, 1, 2, 1, 2, 1), (1,) * 11]
     assert values_of(warehouse.read("log"), "key") == list(range(11))
     assert values_of(warehouse.read("last"), "key", "value") == [(0, 8), (1, 9), (2, 10), (3, 7)]
 
