@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import (
+    byte_bpe,
     embedding_dedup,
+    infilling,
     language,
     main_text,
+    manifest,
     mixing,
     multi_index,
     quality,
@@ -42,6 +47,80 @@ FROM reached
 GROUP BY vec_id
 """
 
+# The same result as ``dataset_manifest`` for DuckDB, with every leaf climbing its tree and then the top tree.
+DATASET_MANIFEST_SQL = f"""
+WITH RECURSIVE leaves AS (
+    SELECT doc_id, lang, unnest([text, IF(checksum % 3 = 0, lowered, text)]) AS body, unnest([false, true]) AS tampered,
+        [doc_id::VARCHAR, source, lang, n_chars::VARCHAR] AS fields
+    FROM (
+        SELECT *, translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS lowered,
+            xor(4294967295, list_reduce(
+                flatten([[(ord(digit) >> bit) & 1 FOR bit IN range(8)] FOR digit IN split(doc_id::VARCHAR, '')]),
+                lambda crc, bit: xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384), 4294967295)) AS checksum
+        FROM documents
+    )
+), hashed AS (
+    SELECT doc_id, lang, min(digest) FILTER (NOT tampered) AS leaf, min(digest) FILTER (tampered) AS found
+    FROM (
+        SELECT *, sha256(array_to_string(
+            [coalesce(strlen(field) || ':' || field, '-') FOR field IN list_append(fields, body)], '')) AS digest
+        FROM leaves
+    )
+    GROUP BY doc_id, lang
+), lower_climb AS (
+    SELECT doc_id, lang, leaf, row_number() OVER (PARTITION BY lang ORDER BY doc_id) - 1 AS place,
+        count(*) OVER (PARTITION BY lang) AS nodes, true AS leads, leaf AS node, found, '' AS siblings
+    FROM hashed
+    UNION ALL
+    SELECT doc_id, lang, leaf, place // 8, (nodes + 7) // 8, leads AND place % 8 = 0, sha256(run),
+        sha256(run[:own] || found || run[own + 65:]), siblings || run[:own] || run[own + 65:]
+    FROM (
+        SELECT *, place % 8 * 64 AS own,
+            string_agg(node, '' ORDER BY place) FILTER (leads) OVER (PARTITION BY lang, place // 8) AS run
+        FROM lower_climb WHERE nodes > 1
+    )
+), upper_climb AS (
+    SELECT doc_id, leaf, node AS subroot, dense_rank() OVER (ORDER BY lang NULLS FIRST) - 1 AS place,
+        count(*) FILTER (leads) OVER () AS nodes, leads, node, found, siblings
+    FROM lower_climb WHERE nodes = 1
+    UNION ALL
+    SELECT doc_id, leaf, subroot, place // 8, (nodes + 7) // 8, leads AND place % 8 = 0, sha256(run),
+        sha256(run[:own] || found || run[own + 65:]), siblings || run[:own] || run[own + 65:]
+    FROM (
+        SELECT *, place % 8 * 64 AS own,
+            string_agg(node, '' ORDER BY place) FILTER (leads) OVER (PARTITION BY place // 8) AS run
+        FROM upper_climb WHERE nodes > 1
+    )
+)
+SELECT doc_id, leaf, subroot, node AS root, sha256(siblings) AS proof_sha256, found AS folded_root,
+    found = node AS verified
+FROM upper_climb WHERE nodes = 1
+"""
+
+# The same result as ``infilled_documents`` for DuckDB, from the list of each text's tokens.
+INFILLED_DOCUMENTS_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[A-Za-z]+|[^A-Za-z]') AS units,
+        len(units) AS n,
+        [('0x' || substr(sha256('1:' || doc_id), 8 * number + 1, 8))::BIGINT FOR number IN range(4)] AS draws
+    FROM documents
+), cut AS (
+    SELECT *, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+        coalesce(array_to_string(units[:cuts[1]], ''), '') AS head,
+        coalesce(array_to_string(units[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+        coalesce(array_to_string(units[cuts[2] + 1:], ''), '') AS tail,
+        CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+             WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    IF(form = 'plain', NULL, length(head)) AS prefix_chars, IF(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                     WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle ELSE body END) AS output_sha256,
+    sha256(body) AS restored_sha256
+FROM cut
+"""
+
 
 def _decided(scores: DataFrame, holdout: recipe.Holdout) -> DataFrame:
     predicted = (F.col("score") >= recipe.DECISION_THRESHOLD).cast("int")
@@ -114,3 +193,37 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
     documents = text_table(spark, location, "documents")
     found = language.identify_languages(documents, recipe.language_model(documents))
     return found.select("doc_id", recipe.LANGUAGE_HOLDOUT.column().alias("held_out"), "lang_pred", "score")
+
+
+def dataset_manifest(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's leaf, roots and proof digest in the Merkle manifest, and whether its proof still holds.
+
+    As a drill, a third of the proofs are tried on the text in lower case, which fails unless that changes nothing.
+    """
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = manifest.leaf_digest([lowered if field == "text" else field for field in recipe.MANIFEST_FIELDS])
+    drill = {"tampered": F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, tampered)}
+    documents = text_table(spark, location, "documents")
+    entries = manifest.build_manifest(documents, recipe.MANIFEST_FIELDS, "lang", "doc_id", recipe.MANIFEST_SHAPE, drill)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    folded = manifest.folded_root(F.nvl("tampered", "leaf")).alias("folded_root")
+    tried = entries.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded)
+    return tried.selectExpr("*", "folded_root = root AS verified")
+
+
+def infilled_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's cuts and form for fill-in-the-middle training, with digests of the output and of its undoing."""
+    infilled = infilling.fill_in_middle(text_table(spark, location, "documents"), recipe.INFILLING)
+    restored = infilling.restored_text(recipe.INFILLING.sentinels)
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return infilled.withColumns(digests).drop("output")
+
+
+def token_round_trips(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of byte-level tokens, digests of its ids and of their bytes, and the text they cover."""
+    encoder = byte_bpe.ByteEncoder(byte_bpe.read_ranks(recipe.tokenizer_file(recipe.ENCODING_RANKS, tokenizer_dir)))
+    encoded = byte_bpe.encode(text_table(spark, location, "documents"), encoder)
+    sequences = encoded.selectExpr("* EXCEPT (starts, ends)", "nvl(try_element_at(ends, -1), 0L) AS covered_chars")
+    return byte_bpe.decode(sequences, byte_bpe.ByteDecoder(encoder.tokenizer)).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256", "covered_chars"
+    )

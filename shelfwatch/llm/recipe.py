@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import sql
-from shelfwatch.llm import language, mixing, packing, quality, toxicity
+from shelfwatch.llm import infilling, language, manifest, mixing, packing, quality, toxicity
 from shelfwatch.operators.relational import with_position
 from shelfwatch.sources.scans import spread
 
@@ -38,6 +38,10 @@ NEIGHBOURS, QUERY_SPACING = 10, 100
 MIX = mixing.Mix(total_share=1.5, max_epochs=2, min_source_blocks=1024)
 SOURCE_WEIGHTS = (5, 2, 1)
 
+MANIFEST_FIELDS, MANIFEST_SHAPE = ("doc_id", "source", "lang", "n_chars", "text"), manifest.Shape(fanout=8)
+INFILLING = infilling.Infilling(percent=90, spm_percent=20, unit="token", seed=1)
+ENCODING_RANKS = "byte_bpe_50k.tiktoken"
+
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")

@@ -13,6 +13,9 @@ from shelfwatch.llm.ragged import Ragged
 
 BLOCK_BYTES = 4 * 2**20
 
+_ASCII_SPACE = np.array([byte in b" \t\n\v\f\r" for byte in range(256)])
+_MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+
 
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, which bound a task's working memory."""
@@ -33,6 +36,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     return numbered(words.flatten(), words.value_lengths().to_numpy())
 
 
+def spaced_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+    """Like ``split_words``, but each word keeps the white space before it, so the words add up to the text."""
+    spelled = Ragged.from_strings(texts)
+    is_cut = np.zeros(len(spelled.values) + 1, bool)
+    is_cut[1:-1] = _ASCII_SPACE[spelled.values[1:]] & ~_MAY_END_SPACE[spelled.values[:-1]]
+    is_cut[spelled.offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return numbered(Ragged(spelled.values, cuts).to_binary(), np.diff(cuts.searchsorted(spelled.offsets)))
+
+
 class WordCache:
     """Remembers the list that a costly function gives for each word, until ``max_bytes`` are in use.
 

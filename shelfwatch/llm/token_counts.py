@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfwatch.llm.ragged import Ragged
-from shelfwatch.llm.texts import WordCache, numbered
+from shelfwatch.llm.texts import WordCache, numbered, spaced_words
 from shelfwatch.llm.workers import map_texts
 
 # The standard pattern by which byte-level vocabularies cut a text into pre-tokens.
@@ -27,9 +27,6 @@ _PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{
 # Beyond Latin, Greek, Cyrillic and general punctuation, what is a letter depends on the version of Unicode.
 _VERSION_DEPENDENT = regex.compile(r"[^\x00-\u052f\u2000-\u206f]")
 
-_ASCII_SPACE = np.array([byte in b" \t\n\v\f\r" for byte in range(256)])
-_MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
-
 
 def byte_characters() -> list[str]:
     """How a vocabulary spells each byte: as itself if it is visible, else as the next code point from U+0100."""
@@ -142,12 +139,7 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
         # No pre-token goes on into white space, so a word with the space before it can be counted on its own.
-        spelled = Ragged.from_strings(texts)
-        is_cut = np.zeros(len(spelled.values) + 1, bool)
-        is_cut[1:-1] = _ASCII_SPACE[spelled.values[1:]] & ~_MAY_END_SPACE[spelled.values[:-1]]
-        is_cut[spelled.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words, numbers = numbered(Ragged(spelled.values, cuts).to_binary(), np.diff(cuts.searchsorted(spelled.offsets)))
+        words, numbers = spaced_words(texts)
         return pa.array(numbers.sums(self._cached_word_counts(words).to_numpy()[numbers.values]))
 
 

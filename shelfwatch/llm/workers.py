@@ -45,10 +45,13 @@ def clean_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def map_texts(spark: SparkSession, function: Callable[[pa.Array], pa.Array], text: Column | str, result: str) -> Column:
-    """A column of type ``result`` that ``function`` computes from blocks of whole texts.
+def map_blocks(
+    spark: SparkSession, function: Callable[..., pa.Array], result: str, sized: Column, *others: Column
+) -> Column:
+    """A column of type ``result`` that ``function`` computes from blocks of rows, cut by the bytes of ``sized``.
 
-    The function is broadcast together with the model that it is a method of, so a worker unpacks it only once.
+    The function is broadcast together with the model that it is a method of, so a worker unpacks it only once. A
+    session that sets no limit on the bytes of an Arrow batch is given one, and keeps it, as plans run later.
     """
     ship_library(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
@@ -57,7 +60,12 @@ def map_texts(spark: SparkSession, function: Callable[[pa.Array], pa.Array], tex
     shared = spark.sparkContext.broadcast(function)
 
     @F.arrow_udf(result)
-    def mapped(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(texts[block]) for block in blocks(texts)])
+    def mapped(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([shared.value(*(one[block] for one in columns)) for block in blocks(columns[0])])
+
+    return mapped(sized, *others)
 
-    return mapped(clean_text(text))
+
+def map_texts(spark: SparkSession, function: Callable[[pa.Array], pa.Array], text: Column | str, result: str) -> Column:
+    """``map_blocks`` over whole texts."""
+    return map_blocks(spark, function, result, clean_text(text))

@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.str
 # Names that the operators give to columns of their own.
 CLASHING = (
     "row score label fold features margin size draw run key position taken spans fingerprint component_id place found "
-    "piece start length ids offset shard sequence_id n_tokens vector cell area digest dimension Target"
+    "piece start length ids offset shard sequence_id n_tokens vector cell area digest dimension Target "
+    "leaf proof root tree part section serial shown n form cuts output starts ends encoded decoded"
 ).split()
 
 SYLLABLES = {
@@ -71,6 +73,13 @@ def tuples(rows):
     return sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=repr)
 
 
+def by_statement(statement, location):
+    """The ``tuples`` that DuckDB gives for a statement over the documents in a folder."""
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW documents AS FROM read_parquet('{location}/documents.parquet')")
+        return tuples(database.sql(statement).fetchall())
+
+
 def lowest_reachable(nodes, links):
     """Each node's lowest connected node, by relabelling until nothing changes."""
     lowest, changed = {node: node for node in nodes}, True
