@@ -1,7 +1,7 @@
 """App descriptions as plain text: all text in order, with a line feed at each ``br`` and where a ``p`` ends.
 
-HTML5 ends a paragraph in many places besides ``</p>``, which takes a stack of open blocks to tell. This is
-the library's only per-row Python; it runs on Arrow batches.
+Simple descriptions are read in the JVM. In the others, HTML5 ends a paragraph in many places besides ``</p>``, which
+takes a stack of open blocks to tell. Only those are sent to Python, in Arrow batches.
 """
 
 from __future__ import annotations
@@ -10,14 +10,14 @@ import html
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import markup
+from shelfwatch.functions import markup, simple_html
 
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 _MARKUP = re.compile(rf"{markup.COMMENT}|<(/?)([a-z][^{markup.SPACE}/>]*+){markup.ATTRIBUTES}(>?)", _FLAGS)
@@ -34,11 +34,13 @@ _BLOCKS = _HEADINGS | set(
 _HEAD_CONTENT = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 _CELLS = {"caption", "td", "th"}
 _TABLE_PARTS = _CELLS | {"col", "colgroup", "tbody", "tfoot", "thead", "tr"}
-_SCOPES = _CELLS | {"applet", "marquee", "object", "table"}
+_FOREIGN_ROOTS = {"math": {"mi", "mn", "mo", "ms", "mtext"}, "svg": {"desc", "foreignobject", "title"}}
+_HTML_IN_FOREIGN = _FOREIGN_ROOTS["math"] | _FOREIGN_ROOTS["svg"]
+_SCOPES = _CELLS | _HTML_IN_FOREIGN | {"applet", "marquee", "object", "table", "template"}
 _PARAGRAPH_SCOPES = _SCOPES | {"button"}
+_FOLLOWED = (_BLOCKS | _PARAGRAPH_SCOPES) - _HTML_IN_FOREIGN - {"hr"}
 _ITEM_SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
 _ITEM_SCOPES = (_BLOCKS | _PARAGRAPH_SCOPES) - {"address", "div", "p"}
-_FOREIGN_ROOTS = {"math", "svg"}
 _ENDS_FOREIGN = _HEADINGS | set(
     "b big blockquote body br center code dd div dl dt em embed head hr i img li listing menu meta nobr ol p pre ruby "
     "s small span strike strong sub sup table tt u ul var".split()
@@ -61,28 +63,27 @@ def decode_references(text: str) -> str:
     return _REFERENCE.sub(_character, text)
 
 
-def _pieces(source: str) -> Iterator[tuple[str, str]]:
+def _pieces(source: str, is_foreign: Callable[[], bool]) -> Iterator[tuple[str, str]]:
     """("text" or "raw", text), ("start", element) and ("end", element), without comments.
 
-    Inside ``svg`` and ``math`` no element has raw text, and a CDATA section is text instead of a comment.
+    Inside ``svg`` and ``math`` no element has raw text, tags may close themselves, and a CDATA section is text.
     """
-    position = foreign_depth = 0
+    position = 0
     while found := _MARKUP.search(source, position):
         yield "text", decode_references(source[position : found.start()])
         position = found.end()
         closing, name, complete = found.groups()
-        if foreign_depth and (section := _CDATA.match(source, found.start())):
+        if is_foreign() and (section := _CDATA.match(source, found.start())):
             position = section.end()
             yield "text", section[1]
         if not complete:
             continue
         name = name.lower()
+        is_html = name not in _FOREIGN_ROOTS and (name in _ENDS_FOREIGN or not is_foreign())
         yield ("end" if closing else "start"), name
-        if name in _FOREIGN_ROOTS:
-            foreign_depth = max(foreign_depth - 1, 0) if closing else foreign_depth + (not found[0].endswith("/>"))
-        elif name in _ENDS_FOREIGN:
-            foreign_depth = 0
-        if closing or foreign_depth:
+        if not (closing or is_html) and found[0].endswith("/>"):
+            yield "end", name
+        if closing or not is_html:
             continue
         if name in ("listing", "pre", "textarea") and source.startswith("\n", position):
             position += 1
@@ -107,6 +108,9 @@ class _Writer:
     def _innermost(self, names: set[str]) -> int:
         return max((depths[-1] for name, depths in self._depths.items() if depths and name in names), default=-1)
 
+    def is_foreign(self) -> bool:
+        return bool(self._stack) and self._stack[-1] in _FOREIGN_ROOTS
+
     def _is_between_cells(self) -> bool:
         return len(self._texts) > 1 and self._innermost({"table"}) > self._innermost(_CELLS)
 
@@ -127,7 +131,20 @@ class _Writer:
             self._close_from(depth)
         return is_open
 
+    def _open(self, name: str) -> None:
+        self._depths[name].append(len(self._stack))
+        self._stack.append(name)
+
+    def _leave_foreign(self, name: str) -> None:
+        while name in _ENDS_FOREIGN and self.is_foreign():
+            self._close_from(len(self._stack) - 1)
+
     def start(self, name: str) -> None:
+        self._leave_foreign(name)
+        if name in _FOREIGN_ROOTS or self.is_foreign():
+            if name in _FOREIGN_ROOTS or name in _FOREIGN_ROOTS[self._stack[-1]]:
+                self._open(name)
+            return
         if name in _TABLE_PARTS:
             if not self._depths["table"]:
                 return
@@ -142,12 +159,14 @@ class _Writer:
             self._close({"p"}, _PARAGRAPH_SCOPES)
         if name in _HEADINGS and self._stack and self._stack[-1] in _HEADINGS:
             self._close(_HEADINGS, set())
-        if name != "hr" and (name in _BLOCKS or name in _PARAGRAPH_SCOPES):
-            self._depths[name].append(len(self._stack))
-            self._stack.append(name)
+        if name in _FOLLOWED:
+            self._open(name)
 
     def end(self, name: str) -> None:
-        if name == "p":
+        self._leave_foreign(name)
+        if name in _FOREIGN_ROOTS or name in _HTML_IN_FOREIGN or name == "template":
+            self._close({name}, set() if name == "template" else _FOLLOWED)
+        elif name == "p":
             if not self._close({"p"}, _PARAGRAPH_SCOPES):
                 self.write("\n")
         elif name == "table" or name in _TABLE_PARTS:
@@ -164,7 +183,7 @@ def text_of(source: str) -> str:
     """The plain text of one description."""
     writer, opened = _Writer(), ""
     in_head = in_body = False
-    for kind, value in _pieces(source.replace("\r\n", "\n").replace("\r", "\n")):
+    for kind, value in _pieces(source.replace("\r\n", "\n").replace("\r", "\n"), writer.is_foreign):
         if kind == "raw":
             writer.write(value, fits_table=opened in ("script", "style"))
         elif kind == "text":
@@ -172,6 +191,7 @@ def text_of(source: str) -> str:
             writer.write(value if in_head or in_body else visible, fits_table=not visible)
             in_body = in_body or bool(visible)
         elif value == "br":
+            writer.start("br")
             writer.write("\n")
             in_body = True
         elif kind == "start":
@@ -188,7 +208,8 @@ def _texts_of(sources: pa.Array) -> pa.Array:
     return pa.array([None if source is None else text_of(source) for source in sources.to_pylist()], sources.type)
 
 
-def plain_text(source: Column) -> Column:
-    """``text_of`` for a column. The code travels with the job, so executors need not have the library."""
+def plain_text(source: str) -> Column:
+    """``text_of`` for a SQL expression. The code travels with the job, so executors need not have the library."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return F.arrow_udf(_texts_of, "string")(source)
+    intricate = F.expr(f"IF({simple_html.is_simple(source)}, NULL, {source})")
+    return F.coalesce(F.arrow_udf(_texts_of, "string")(intricate), F.expr(simple_html.text(source)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from html.entities import html5 as NAMED_CHARACTERS
 
 from shelfwatch.functions import sql
@@ -50,6 +51,8 @@ _LEADING_ENTITY = r"\A&(#[xX][0-9a-fA-F]++;?|#[0-9]++;?|[A-Za-z0-9]++(?:;|(?!=))
 
 # HTML reads the numeric entities 128 to 159 as Windows-1252.
 _WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
+# UTF-32 drops a leading mark, so a reference to that very character needs one before it.
+_BYTE_ORDER_MARK = "0000FEFF"
 
 
 def start_tags(html: str, element: str) -> str:
@@ -79,21 +82,23 @@ def attributes(tag: str, *names: str) -> str:
     spelled = (f"regexp_extract({tag}, {literal(_up_to_attribute(name) + value)}, 1)" for name in names)
     # One lambda decodes them all, so that the table of entities enters the plan once.
     return sql.let(
-        sql.transform(sql.array(spelled), _decoded),
+        sql.transform(sql.array(spelled), decoded),
         lambda values: sql.struct({name: f"{values}[{index}]" for index, name in enumerate(names)}),
     )
 
 
-def _decoded(value: str) -> str:
+def decoded(value: str, names: Iterable[str] = NAMED_CHARACTERS) -> str:
+    """A value with its line ends made line feeds, and its numeric references and those among ``names`` read."""
+    characters = sql.constant({name: NAMED_CHARACTERS[name] for name in names}, "MAP<STRING, STRING>")
     pieces = rf"split(regexp_replace({value}, '\r\n?', '\n'), '(?=&)')"
     return rf"""IF(contains(replace({value}, '&amp;', ''), '&') OR contains({value}, '\r'),
-                   array_join({sql.transform(pieces, _leading_entity_decoded)}, ''),
+                   array_join({sql.transform(pieces, lambda piece: _leading_entity_decoded(piece, characters))}, ''),
                    replace({value}, '&amp;', '&'))"""
 
 
-def _leading_entity_decoded(piece: str) -> str:
+def _leading_entity_decoded(piece: str, characters: str) -> str:
     def replaced(name: str) -> str:
-        named = f"try_element_at({sql.constant(NAMED_CHARACTERS, 'MAP<STRING, STRING>')}, {name})"
+        named = f"try_element_at({characters}, {name})"
         character = f"IF(startswith({name}, '#'), {sql.let(_code_point(name), _character)}, {named})"
         return f"IF({name} = '', {piece}, coalesce(concat({character}, substr({piece}, length({name}) + 2)), {piece}))"
 
@@ -110,5 +115,5 @@ def _character(code: str) -> str:
     return f"""CASE
         WHEN {code} IS NULL OR {code} > {0x10FFFF} OR {code} >= {0xD800} AND {code} <= {0xDFFF} THEN '\\uFFFD'
         WHEN {code} >= 128 AND {code} < 160 THEN substr({literal(_WINDOWS_1252)}, {code} - 127, 1)
-        ELSE decode(unhex(lpad(hex({code}), 8, '0')), 'UTF-32')
+        ELSE decode(unhex('{_BYTE_ORDER_MARK}' || lpad(hex({code}), 8, '0')), 'UTF-32')
     END"""

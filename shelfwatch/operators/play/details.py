@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwatch.functions import json_values as jv
 from shelfwatch.functions import sql, urls
@@ -121,7 +120,7 @@ SECTION = sections.Section(
 
 def with_description(records: DataFrame) -> DataFrame:
     """Add the plain text of ``description_html``."""
-    return records.withColumn("description", plain_text(F.col("description_html")))
+    return records.withColumn("description", plain_text("description_html"))
 
 
 def app_records(responses: DataFrame) -> DataFrame:

@@ -40,10 +40,13 @@ TRACKED_FIELDS = (
 )
 
 
+def described(rows: DataFrame) -> DataFrame:
+    """Add the plain text of its description to the struct ``record``."""
+    return rows.withColumn("record", F.col("record").withField("description", plain_text("record.description_html")))
+
+
 def _with_doc(rows: DataFrame) -> DataFrame:
-    """Add ``doc``: the struct ``record`` as JSON, with the plain text of its description."""
-    described = F.col("record").withField("description", plain_text(F.col("record.description_html")))
-    return rows.withColumn("record", described).withColumn("doc", F.expr(jv.to_document("record")))
+    return described(rows).withColumn("doc", F.expr(jv.to_document("record")))
 
 
 def documented(rows: DataFrame) -> DataFrame:
@@ -138,10 +141,11 @@ def mentioned_apps(settled: DataFrame) -> DataFrame:
     return settled.where("state <> 'open'").selectExpr(f"explode(array_append({members}, app_id)) AS app_id")
 
 
-def latest_answers(digests: DataFrame) -> DataFrame:
-    """One row per app, decided by its latest answer; prices play no part."""
+def latest_answers(digests: DataFrame, **periods: str) -> DataFrame:
+    """One row per app, or per app and the named ``periods``, decided by its latest answer; prices play no part."""
     answers = digests.where(f"kind = 'app' AND {IS_ANSWER}").selectExpr(
         "app_id",
+        *sql.aliased(periods),
         *FETCH_ORDER,
         f"{responses.ANSWERED_STATE} AS state",
         f"{times.epoch_seconds('fetched_at')} AS scraped_when",
@@ -149,7 +153,7 @@ def latest_answers(digests: DataFrame) -> DataFrame:
         "version",
         "record",
     )
-    return latest(answers, ["app_id"], FETCH_ORDER)
+    return latest(answers, ["app_id", *periods], FETCH_ORDER)
 
 
 def listing_changes(landed: DataFrame, scraped: DataFrame, fields: tuple[str, ...] = TRACKED_FIELDS) -> DataFrame:

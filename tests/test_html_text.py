@@ -1,10 +1,12 @@
 import html
+import random
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
+from shelfwatch.functions import html_text, simple_html
 from shelfwatch.functions.html_text import plain_text, text_of
 
 CASES = {
@@ -42,8 +44,35 @@ CASES = {
     "<svg><![CDATA[a<b>&amp;]]></svg><![CDATA[c]]>d": "a<b>&amp;d",
     "<math>a<p><title>b<i></title>": "ab<i>\n",
     "&#1;&#x7f;&#xFFFF;&#0;&#xD800;": "\x01\x7f\uffff\ufffd\ufffd",
+    "<p>a<svg><foreignObject><p>b</p></foreignObject></svg>c</p>d": "ab\nc\nd",
+    "<p>a<svg><foreignObject><p>b</foreignObject></svg>c</p>d": "abc\nd\n",
+    "<p>a<svg><desc/><section>b</section><p>c": "ab\nc\n",
+    "<svg><foreignObject><style><b></style></foreignObject><style><b>a": "<b>a",
+    "<p>a<math><mtext><div>b</div></mtext></math>c<desc><p>d": "abc\nd\n",
+    "<p>a<template><p>b</p></template>c</p>d": "ab\nc\nd",
+    "<p>a<template><div><p>b</template>c<p>d": "ab\nc\nd\n",
 }
 
+# Made-up pieces of descriptions: simple ones, and some that only look so.
+SIMPLE = [
+    *["a", "Text 😀", " ", "\t", "\n", "\r", "\r\n", "\f", ">", "b>", '"', "$1", "\\", "amp;", "#65;", "<3", "& "],
+    *["<b>", "</b>", "<I >", "</i>", "<br>", "<BR/>", "<br />", "</br>", '<font color="#a03" title="1>0">', "</font>"],
+    *["<a href='x' rel=no/>", "<img alt>", "&amp;", "&lt;", "&gt;", "&nbsp;", "&trade;", "&#9733;", "&#X2714;"],
+    *["&#38;", "&#0;", "&#1;", "&#150;", "&#129;", "&#xFEFF;", "&#xD800;", "&#x1F600;", "&#99999999999;"],
+]
+PARAGRAPHS, BLOCKS = ["<p>", "</p>", "<P class=x>", "<p/>"], ["<div>", "</div>", "<li>", "</ul>", "<h2>", "<hr>"]
+TRICKY = ["<", "&", "&#32;", "&#xd;", "&AMP;", "&lt", "</", "<b", '<b a"', '<b a="<br>">', "<pre>", "<brx>", "<!--"]
+
+
+def sources_of(*pieces):
+    return st.lists(st.sampled_from(pieces), max_size=12).map("".join)
+
+
+def read_in_spark(spark, sources):
+    """For each source, whether it is simple and its text by the JVM alone."""
+    rows = spark.createDataFrame(pa.table({"source": pa.array(sources, pa.string())})).coalesce(1)
+    return rows.selectExpr(simple_html.is_simple("source"), simple_html.text("source")).collect()
+
 
 @pytest.mark.parametrize("source", CASES, ids=lambda source: source[:30])
 def test_text_follows_html5(source):
@@ -63,5 +92,30 @@ def test_long_and_deep_descriptions_are_read_whole(piece, text):
 
 
 def test_column_form_keeps_nulls(spark):
-    sources = spark.sql("SELECT explode(array('a<br>b', NULL)) AS source")
-    assert [row[0] for row in sources.select(plain_text(F.col("source"))).collect()] == ["a\nb", None]
+    sources = spark.createDataFrame([(source,) for source in [*CASES, None]], "source STRING")
+    assert [row[0] for row in sources.select(plain_text("source")).collect()] == [*CASES.values(), None]
+
+
+@settings(deadline=None, max_examples=25)
+@given(st.lists(sources_of(*SIMPLE, *PARAGRAPHS * 3) | sources_of(*SIMPLE, *BLOCKS), min_size=20))
+def test_simple_descriptions_read_the_same_in_the_jvm(spark, sources):
+    assert read_in_spark(spark, sources) == [(True, text_of(source)) for source in sources]
+
+
+def test_whatever_passes_for_simple_reads_the_same_in_the_jvm(spark):
+    rng, pieces = random.Random(0), SIMPLE + PARAGRAPHS * 3 + BLOCKS + TRICKY
+    sources = ["".join(rng.choices(pieces, k=rng.randint(0, 7))) for _ in range(30_000)]
+    simple = [(source, text) for source, (is_simple, text) in zip(sources, read_in_spark(spark, sources)) if is_simple]
+    assert 0.3 < len(simple) / len(sources) < 0.7
+    assert [(source, text) for source, text in simple if text != text_of(source)] == []
+
+
+def test_long_simple_descriptions_need_no_stack(spark):
+    sources = [piece * 100_000 for piece in ("a<br>", "<p><b>a</b>", "</i> ", "&lt;&#65;")] + ["<p>" + "<b>a" * 100_000]
+    assert read_in_spark(spark, sources) == [(True, text_of(source)) for source in sources]
+
+
+def test_only_intricate_descriptions_reach_python(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "text_of", str.upper)
+    sources = spark.sql("SELECT explode(array('a<br>b', '<table>c')) AS source")
+    assert [row[0] for row in sources.select(plain_text("source")).collect()] == ["a\nb", "<TABLE>C"]
