@@ -10,12 +10,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shelfwatch.errors import ConcurrentCommitError, DataQualityError
-from shelfwatch.jobs import apple, catalogue, exports, history, imports, play, quality
+from shelfwatch.jobs import apple, catalogue, exports, history, imports, increments, play, quality, refetch
 from shelfwatch.plans import registry
 from shelfwatch.session import build_session
-from shelfwatch.settings import APPLE_STOREFRONT, DEFAULT_MARKETS, Markets
+from shelfwatch.settings import APPLE_STOREFRONT, DEFAULT_FRESHNESS, DEFAULT_MARKETS, Freshness, Markets
 from shelfwatch.sources import schemas
-from shelfwatch.sources.warehouse import Warehouse, replace
+from shelfwatch.sources.warehouse import Warehouse
 from shelfwatch.streaming import apple as apple_streams
 from shelfwatch.streaming import discovery, monitoring, sink
 from shelfwatch.streaming import play as play_streams
@@ -119,8 +119,8 @@ def _repair(warehouse: Warehouse, options: Options) -> None:
 
 
 def _compact(warehouse: Warehouse, options: Options) -> None:
-    """rewrite tables as one plain Parquet folder each"""
-    warehouse.commit({table: replace(warehouse.read(table).hint("rebalance")) for table in options.tables})
+    """merge the batches of tables into one that holds only their current rows"""
+    catalogue.compact(warehouse, options.tables)
 
 
 def _stream(warehouse: Warehouse, options: Options) -> None:

@@ -10,15 +10,19 @@ from pyspark.sql import Column, DataFrame
 from shelfwatch.errors import DataQualityError
 from shelfwatch.operators import quarantine, refresh
 from shelfwatch.operators.apple import crawl
-from shelfwatch.operators.relational import absent_from, narrowed, with_new_ids
+from shelfwatch.operators.relational import absent_from, narrowed, union, with_new_ids
 from shelfwatch.sources import schemas
+from shelfwatch.sources.batches import Change
+from shelfwatch.sources.resolution import amendments_of
 from shelfwatch.sources.staging import stage
-from shelfwatch.sources.warehouse import Change, Warehouse, append
+from shelfwatch.sources.warehouse import Warehouse, append, replace
 
 logger = logging.getLogger(__name__)
 
 Changes = dict[str, Change]
 
+STATES = ("scraped", "not_found")
+
 
 def is_set_up(warehouse: Warehouse) -> bool:
     return all(map(warehouse.has, schemas.STORED))
@@ -34,6 +38,14 @@ def set_up(warehouse: Warehouse) -> None:
     warehouse.commit(missing | new_rows(warehouse, "spider_progress", crawl.grid(warehouse.spark), crawl.POSITION))
 
 
+def compact(warehouse: Warehouse, tables: Sequence[str]) -> None:
+    """Rewrite tables as one batch of their current rows, in as many buckets as the session asks for.
+
+    Nothing else merges batches. This also folds in amendments and deletion marks, and buckets an adopted table.
+    """
+    warehouse.commit({table: replace(warehouse.read(table).hint("rebalance")) for table in tables})
+
+
 def app_tables(warehouse: Warehouse, store: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """A store's known, scraped and not-found apps."""
     return warehouse.read(f"{store}_apps"), *settled_tables(warehouse, store)
@@ -44,12 +56,24 @@ def settled_tables(warehouse: Warehouse, store: str) -> tuple[DataFrame, DataFra
     return warehouse.read(f"{store}_scraped"), warehouse.read(f"{store}_not_found")
 
 
+def absent_rows(warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], few: bool = False) -> DataFrame:
+    """The rows whose key has never been written to a table.
+
+    Bucketed batches stay where they are, and the rows are dealt out to match them. An adopted folder and other
+    batches stay as well if the rows are ``few``, as in a micro-batch.
+    """
+    stored, spark = warehouse.table(table), warehouse.spark
+    if not stored.exists:
+        return rows
+    if stored.adopted or not stored.buckets:
+        plain = stored.adopted_rows(spark) if stored.buckets else stored.rows(spark)
+        rows = absent_from(rows, narrowed(plain, rows.select(*key)) if few else plain, on=key)
+    return absent_from(stored.buckets.dealt(rows), stored.batch_rows(spark), on=key) if stored.buckets else rows
+
+
 def new_rows(warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], few: bool = False) -> Changes:
-    """Insert the rows whose key the table lacks. For ``few`` rows, as in a micro-batch, the table is not shuffled."""
-    if not warehouse.has(table):
-        return {table: append(rows)}
-    stored = narrowed(warehouse.read(table), rows.select(*key)) if few else warehouse.read(table)
-    return {table: append(absent_from(rows, stored, on=key))}
+    """Insert the ``absent_rows``."""
+    return {table: append(absent_rows(warehouse, table, rows, key, few))}
 
 
 def new_apps(warehouse: Warehouse, store: str, apps: DataFrame, few: bool = False) -> Changes:
@@ -59,10 +83,11 @@ def new_apps(warehouse: Warehouse, store: str, apps: DataFrame, few: bool = Fals
 
 def _highest_id(warehouse: Warehouse, table: str) -> Column | int:
     """Commits keep track of it, so only a table that has just been adopted is scanned."""
-    if (known := warehouse.highest_id(table)) is not None:
-        return known
+    amended = warehouse.table(amendments_of(table)).highest_id or 0
+    if (known := warehouse.table(table).highest_id) is not None:
+        return max(known, amended)
     rows = warehouse.read(table, schemas.STORED[table])
-    return rows.selectExpr(f"coalesce(max({schemas.ROW_IDS[table]}), 0L)").scalar()
+    return rows.selectExpr(f"greatest(max({schemas.ROW_IDS[table]}), {amended}L)").scalar()
 
 
 def with_row_ids(warehouse: Warehouse, store: str, apps: DataFrame) -> DataFrame:
@@ -71,10 +96,14 @@ def with_row_ids(warehouse: Warehouse, store: str, apps: DataFrame) -> DataFrame
     return with_new_ids(apps, **{schemas.ROW_IDS[table]: _highest_id(warehouse, table) for table in tables})
 
 
-def outcome_rows(store: str, settled: DataFrame, remove: DataFrame | None = None) -> Changes:
-    """Add apps with row ids to the scraped or not-found table by ``state``, after dropping ``remove`` from both."""
-    states = ("scraped", "not_found")
-    return {f"{store}_{state}": Change(settled.where(f"state = '{state}'"), remove=remove) for state in states}
+def outcome_rows(store: str, settled: DataFrame) -> Changes:
+    """Add apps with row ids to the scraped or the not-found table, by their ``state``."""
+    return {f"{store}_{state}": append(settled.where(f"state = '{state}'")) for state in STATES}
+
+
+def amendments(table: str, rows: DataFrame, *deciding: str) -> Changes:
+    """Put rows in place of the stored ones with their key, beside the ``deciding`` columns that its rule reads."""
+    return {amendments_of(table): append(rows.selectExpr(*schemas.columns(table), *deciding))}
 
 
 def merge_news(
@@ -83,12 +112,15 @@ def merge_news(
     """Merge each app's latest answer if it is newer; returns every app with its action and the ``shown`` fields.
 
     ``documented`` adds the documents, and only to the news that is taken. A delisted app moves to the not-found
-    table, and one that is back leaves it.
+    table, and one that is back leaves it. A refresh touches a large share of both tables, so it rewrites them.
     """
     before = warehouse.scan(f"{store}_scraped")
     taken = stage(documented(with_row_ids(warehouse, store, refresh.actions(news, before))))
-    changed = taken.select("app_id")
-    warehouse.commit(new_apps(warehouse, store, changed) | outcome_rows(store, taken, remove=changed))
+    merged = {
+        table: replace(union([absent_from(warehouse.read(table, schemas.STORED[table]), taken), added.rows]))
+        for table, added in outcome_rows(store, taken).items()
+    }
+    warehouse.commit(new_apps(warehouse, store, taken) | merged)
     return refresh.report(taken, before, store, *shown)
 
 
@@ -107,10 +139,8 @@ def fail_on_any(rows: DataFrame) -> None:
 
 def commit_and_set_aside(warehouse: Warehouse, changes: Changes, rejected: DataFrame) -> None:
     """Commit a job's changes together with its quarantine rows, and report how many of those are new."""
-    before = warehouse.read(quarantine.TABLE).count() if warehouse.has(quarantine.TABLE) else 0
-    warehouse.commit(changes | new_quarantine_rows(warehouse, rejected))
-    added = warehouse.read(quarantine.TABLE).count() - before
-    logger.info("quarantined %d responses in %s", added, warehouse.folders(quarantine.TABLE)[-1])
+    written = warehouse.commit(changes | new_quarantine_rows(warehouse, rejected))
+    logger.info("quarantined %d responses in %s/%s", written[quarantine.TABLE], warehouse.location, quarantine.TABLE)
 
 
 def set_aside(warehouse: Warehouse, rejected: DataFrame, strict: bool = False) -> None:

@@ -56,12 +56,15 @@ def advance(progress: DataFrame, pages: DataFrame) -> DataFrame:
     that either has not landed or has no next link. Only the start and the successors of landed pages can be
     that gap, so two aggregations do it, however many pages one position has.
     """
-    starts = progress.withColumnRenamed("page_reached", "first_page")
     and_following = "stack(2, page_no, has_next, try_add(page_no, 1), NULL) AS (page_no, has_next)"
-    candidates = union(
-        [pages.selectExpr(*POSITION, and_following), starts.selectExpr(*POSITION, "first_page AS page_no")]
-    )
-    stops = aggregate(candidates, PAGE, has_next="max(has_next)").where("has_next IS NOT TRUE")
+    return first_stops(progress, pages.selectExpr(*POSITION, and_following))
+
+
+def first_stops(progress: DataFrame, signs: DataFrame) -> DataFrame:
+    """``advance`` by ``signs`` at page numbers: ``has_next`` if the page has landed, null if it may be missing."""
+    starts = progress.withColumnRenamed("page_reached", "first_page")
+    candidates = union([signs, starts.selectExpr(*POSITION, "first_page AS page_no")])
+    stops = aggregate(candidates, PAGE, has_next="min(has_next)").where("has_next IS NOT TRUE")
     nearest = aggregate(
         salted_join(stops, starts, POSITION, "page_no"),
         [*POSITION, "first_page"],

@@ -17,6 +17,28 @@ from pyspark.sql import SparkSession
 from shelfwatch.sources.files import ScratchFolder
 
 
+class Drafts(ScratchFolder):
+    """A scratch folder in ``output`` for the length of a block, laid out like ``output`` itself."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        super().__init__(spark, str(output))
+        self._output = output
+        self._kept = f"{output}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+    def __enter__(self) -> Drafts:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.remove()
+
+    def put_in_place(self, part: str) -> None:
+        """Make the folder ``part`` of the output what has been written for it here, which may be nothing."""
+        if self.exists(f"{self._output}/{part}"):
+            self.move(f"{self._output}/{part}", f"{self._kept}/{part}")
+        if self.exists(f"{self.path}/{part}"):
+            self.move(f"{self.path}/{part}", f"{self._output}/{part}")
+
+
 def _partition_folder(spark: SparkSession, partition: Mapping[str, str]) -> str:
     spelling = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
     return "/".join(spelling.getPartitionPathString(column, value) for column, value in partition.items())
@@ -30,14 +52,7 @@ def replacing(
 
     With ``partitions``, only those are replaced, each by what was written for it, which may be nothing.
     """
-    drafts = ScratchFolder(spark, str(output))
-    kept = f"{output}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-    try:
+    with Drafts(spark, output) as drafts:
         yield f"{drafts.path}/{name}"
-        for part in {f"{name}/{_partition_folder(spark, partition)}" for partition in partitions} or [name]:
-            if drafts.exists(f"{output}/{part}"):
-                drafts.move(f"{output}/{part}", f"{kept}/{part}")
-            if drafts.exists(f"{drafts.path}/{part}"):
-                drafts.move(f"{drafts.path}/{part}", f"{output}/{part}")
-    finally:
-        drafts.remove()
+        for part in sorted({f"{name}/{_partition_folder(spark, partition)}" for partition in partitions}) or [name]:
+            drafts.put_in_place(part)

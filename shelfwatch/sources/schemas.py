@@ -29,11 +29,18 @@ SCHEMAS = {**LANDED, **STORED}
 # The columns that number a table's rows.
 ROW_IDS = {
     "play_scraped": "scrape_id",
+    "play_scraped_amendments": "scrape_id",
     "play_not_found": "not_found_id",
+    "play_not_found_amendments": "not_found_id",
     "apple_scraped": "scrape_id",
     "apple_not_found": "not_found_id",
 }
 
+# The narrow tables that are looked up or resolved by app. Their batches are bucketed, so that this shuffles nothing.
+BUCKET_KEYS = dict.fromkeys(
+    ("play_apps", "apple_apps", "play_settled", "play_current_prices", "app_discoveries"), "app_id"
+)
+
 
 def columns(table: str) -> list[str]:
     return [column.split()[0] for column in SCHEMAS[table].split(", ")]

@@ -1,18 +1,17 @@
-"""A folder of Parquet tables that change together or not at all.
+"""A folder of append-only Parquet tables that change together or not at all.
 
-Jobs write new plain Parquet folders and then publish one small commit file that lists the folders of every table.
-Readers follow the newest commit file, so a job that stops halfway has changed nothing. No file is ever
-overwritten or deleted. A table that no commit mentions is read from ``<location>/<table>.parquet``, which is
-where fetchers land their rows and how existing tables are adopted.
+A job adds one partition to each table and then publishes a small pointer file with every table's last partition.
+Readers stop at that number, so a job that fails halfway shows nothing, and its rerun takes over the same partitions.
+``<location>/<table>.parquet`` is where fetchers land their rows, and how existing tables are adopted.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+import threading
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +20,12 @@ from pyspark.sql.types import StructType
 from shelfwatch.errors import ConcurrentCommitError
 from shelfwatch.session import new_shared_path, prepare
 from shelfwatch.sources import scans, schemas
+from shelfwatch.sources.batches import Change, Table
 from shelfwatch.sources.files import Files
+from shelfwatch.sources.outputs import Drafts
+from shelfwatch.sources.resolution import AMENDED, amendments_of, overlaid, resolved
 
-# This many written folders of a table become one, which keeps the commit file small.
-FOLDERS_PER_MERGE = 8
-
-
-@dataclass(frozen=True)
-class Change:
-    """``rows`` join a table. Before that, ``replace`` empties it, or ``remove`` drops the rows with those keys."""
-
-    rows: DataFrame
-    replace: bool = False
-    remove: DataFrame | None = None
+_publishing = threading.Lock()
 
 
 def append(rows: DataFrame) -> Change:
@@ -44,59 +36,52 @@ def replace(rows: DataFrame) -> Change:
     return Change(rows, replace=True)
 
 
-def upsert(rows: DataFrame, *key: str) -> Change:
-    """Add ``rows`` in place of those with the same ``key``."""
-    return Change(rows, remove=rows.select(*key))
-
-
 class Warehouse:
-    """The tables under ``location``, as they were when it was opened or refreshed, plus its own commits.
-
-    Jobs may run side by side. A commit is refused if another job has changed one of its tables in the meantime.
-    """
+    """The tables under ``location`` when it was opened or refreshed, plus its own commits. A table has one writer."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = prepare(spark)
         self._files = Files(spark, str(location))
         self.location = self._files.qualified(str(location))
-        self.version = 0
-        self._state = {"plain_location": self.location, "tables": {}, "marks": {}}
+        self.version, self._pointer = 0, {"plain_location": self.location, "tables": {}, "marks": {}}
         self.refresh()
 
     @property
     def marks(self) -> Mapping[str, int | str]:
         """How far each resumable job has come."""
-        return self._state["marks"]
+        return self._pointer["marks"]
 
     def refresh(self) -> None:
         """Move on to the newest commit."""
-        self.version, self._state = self._newest()
+        self.version, self._pointer = self._newest()
 
     def branch(self, location: str | None = None) -> Warehouse:
-        """A warehouse that starts with these tables, without copying them, and keeps its changes to itself."""
+        """A warehouse that reads these tables but writes elsewhere, for dry runs and read-only inputs."""
         branch = Warehouse(self.spark, location or new_shared_path(self.spark, "branch"))
         if not branch.version:
-            branch._state = {**self._state, "marks": {}}
+            branch._pointer = {**self._pointer, "marks": {}}
         return branch
 
-    def has(self, table: str) -> bool:
-        return bool(self.folders(table))
-
-    def folders(self, table: str) -> list[str]:
-        """The Parquet folders that hold the table's rows, oldest first."""
-        return list(self._entry(table)["folders"])
+    def table(self, name: str) -> Table:
+        if name in self._pointer["tables"]:
+            return Table(**self._pointer["tables"][name])
+        path = f"{self._pointer['plain_location']}/{name}.parquet"
+        is_there = name in schemas.SCHEMAS and Files(self.spark, path).exists(path)
+        return Table(name, schemas.SCHEMAS.get(name), path if is_there else None)
 
-    def highest_id(self, table: str) -> int | None:
-        """The highest row id that a table has had; None until it has been written to."""
-        return self._entry(table).get("highest_id")
+    def has(self, table: str) -> bool:
+        return self.table(table).exists
 
     def read(self, table: str, schema: str | StructType | None = None) -> DataFrame:
-        """The table's rows. One that does not exist is an error, or empty if ``schema`` is given."""
-        if self.has(table):
-            return self._rows(self._entry(table), self.folders(table))
-        if schema is None:
-            raise FileNotFoundError(f"no table {table} in {self.location}")
-        return self.spark.createDataFrame([], schema).limit(0)
+        """The table's current rows. One that does not exist is an error, or empty if ``schema`` is given."""
+        if not (stored := self.table(table)).exists:
+            if schema is None:
+                raise FileNotFoundError(f"no table {table} in {self.location}")
+            return self.spark.createDataFrame([], schema).limit(0)
+        rows, amendments = resolved(table, stored.rows(self.spark)), self.table(amendments_of(table))
+        if not amendments.exists:
+            return rows
+        return overlaid(rows, amendments.rows(self.spark).select(*AMENDED[table]), self.read(amendments.name))
 
     def scan(self, table: str, schema: str | None = None) -> DataFrame:
         """``read`` for a table whose text is about to be parsed."""
@@ -104,74 +89,47 @@ class Warehouse:
 
     def stream(self, table: str, max_files: int | None = None, parsed: bool = True) -> DataFrame:
         """The files landed for ``table`` as a stream, at most ``max_files`` per micro-batch."""
-        rows = scans.file_stream(self.spark, self._plain_path(table), self.read(table).schema, max_files)
+        rows = scans.file_stream(self.spark, self.table(table).adopted, self.read(table).schema, max_files)
         return scans.spread(rows) if parsed else rows
 
-    def commit(self, changes: Mapping[str, Change], marks: Mapping[str, int | str] | None = None) -> None:
-        """Write all changes side by side, then publish them at once, along with a job's progress ``marks``."""
-        with ThreadPoolExecutor(max(len(changes), 1)) as pool:
-            writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self._write), table, change)
-                for table, change in changes.items()
-            }
-        written = {table: write.result() for table, write in writes.items()}
-
-        def changed(state: dict) -> dict:
-            return {**state, "tables": state["tables"] | written, "marks": {**state["marks"], **(marks or {})}}
-
-        while True:
-            version, newest = self._newest()
-            for table in written:
-                if newest["tables"].get(table) != self._state["tables"].get(table):
-                    raise ConcurrentCommitError(f"another job has changed {table} in {self.location}")
-            if self._files.publish_text(self._commit_file(version + 1), json.dumps(changed(newest), indent=1)):
-                break
-        self.version, self._state = version + 1, changed(self._state)
-
-    def _write(self, table: str, change: Change) -> dict:
-        """Write the new rows as one folder. With a removal, all rows that stay go there too."""
-        schema = schemas.STORED.get(table) or change.rows.schema.toNullable().toDDL()
-        entry = {**self._entry(table), "schema": schema}
-        rows = change.rows.selectExpr(*schemas.columns(table)) if table in schemas.STORED else change.rows
-        kept = [] if change.replace else entry["folders"]
-        if change.remove is not None and kept:
-            staying = self._rows(entry, kept).join(change.remove, change.remove.columns, "left_anti")
-            rows, kept = rows.unionByName(staying), []
-        written = [folder for folder in kept if folder != self._plain_path(table)]
-        if len(written) >= FOLDERS_PER_MERGE - 1:
-            rows, kept = rows.unionByName(self._rows(entry, written)), kept[: -len(written)]
-
-        folder = f"{self.location}/{table}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder, compression="zstd")
-        entry["folders"] = [*kept, folder]
-        if table in schemas.ROW_IDS:
-            unseen = self._rows(entry, [folder] if "highest_id" in entry else entry["folders"])
-            highest = f"greatest(max({schemas.ROW_IDS[table]}), {entry.get('highest_id', 0)})"
-            entry["highest_id"] = unseen.selectExpr(highest).first()[0]
-        return entry
-
-    def _rows(self, entry: dict, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(entry["schema"]).parquet(*folders)
-
-    def _entry(self, table: str) -> dict:
-        if table in self._state["tables"]:
-            return self._state["tables"][table]
-        path = self._plain_path(table)
-        is_there = table in schemas.SCHEMAS and Files(self.spark, path).exists(path)
-        return {"schema": schemas.SCHEMAS.get(table), "folders": [path] if is_there else []}
-
-    def _plain_path(self, table: str) -> str:
-        return f"{self._state['plain_location']}/{table}.parquet"
-
-    def _commit_file(self, version: int) -> str:
+    def commit(self, changes: Mapping[str, Change], marks: Mapping[str, int | str] | None = None) -> dict[str, int]:
+        """Write all changes side by side and publish them with a job's progress ``marks``; returns their row counts."""
+        with Drafts(self.spark, self.location) as drafts, ThreadPoolExecutor(max(len(changes), 1)) as pool:
+            writers = {name: inheritable_thread_target(self.spark)(self.table(name).changed) for name in changes}
+            writes = [pool.submit(writers[name], changes[name], drafts.path, self.location) for name in changes]
+            written = [write.result() for write in writes]
+            tables = [one for one, rows in written if rows or changes[one.name].replace or not self.has(one.name)]
+            replaced = [name for name in AMENDED if name in changes and changes[name].replace]
+            self._publish(tables + [self.table(amendments_of(one)).emptied() for one in replaced], marks or {}, drafts)
+        return {table.name: rows for table, rows in written}
+
+    def _publish(self, tables: list[Table], marks: Mapping[str, int | str], drafts: Drafts) -> None:
+        entries = {table.name: asdict(table) for table in tables}
+
+        def updated(pointer: dict) -> dict:
+            return {**pointer, "tables": pointer["tables"] | entries, "marks": {**pointer["marks"], **marks}}
+
+        with _publishing:
+            version, newest = self._newest(*entries)
+            for partition in (table.last_partition for table in tables if table.spans):
+                drafts.put_in_place(partition)
+            while not self._files.publish_text(self._pointer_file(version + 1), json.dumps(updated(newest), indent=1)):
+                version, newest = self._newest(*entries)
+        self.version, self._pointer = version + 1, updated(self._pointer)
+
+    def _pointer_file(self, version: int) -> str:
         return f"{self.location}/_commits/{version:08d}.json"
 
-    def _newest(self) -> tuple[int, dict]:
-        """Commits are numbered without gaps, so the newest is found in a logarithmic number of probes."""
+    def _newest(self, *unchanged: str) -> tuple[int, dict]:
+        """The last pointer file, found in few probes. Fails if another job has written to an ``unchanged`` table."""
         version, stride = self.version, 1
         while stride:
-            if self._files.exists(self._commit_file(version + stride)):
+            if self._files.exists(self._pointer_file(version + stride)):
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        return version, json.loads(self._files.read_text(self._commit_file(version))) if version else self._state
+        pointer = json.loads(self._files.read_text(self._pointer_file(version))) if version else self._pointer
+        for table in unchanged:
+            if pointer["tables"].get(table) != self._pointer["tables"].get(table):
+                raise ConcurrentCommitError(f"another job has changed {table} in {self.location}")
+        return version, pointer

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.jobs import catalogue
-from shelfwatch.operators.apple import batches, crawl, pages, responses
+from shelfwatch.operators.apple import batches, crawl, pages, responses, runs
 from shelfwatch.operators.apple.crawl import PAGE, POSITION
-from shelfwatch.operators.relational import absent_from, aggregate, narrowed, salted_join
+from shelfwatch.operators.relational import absent_from, aggregate, earliest, lookup_join, narrowed, union
 from shelfwatch.session import checkpoint
-from shelfwatch.sources.warehouse import Change, Warehouse, upsert
+from shelfwatch.sources.warehouse import Warehouse, append
 from shelfwatch.streaming import sink
 
 RECONCILED = "apple_reconciled"
 RECONCILED_SCHEMA = "batch_id BIGINT, app_id BIGINT, state STRING, completed_at TIMESTAMP_NTZ"
 HELD_PAGES = "spider_pages"
+PAGE_RUNS = "spider_runs"
 CRAWL_STATUS = "spider_status"
 _STATUS_SCHEMA = (
     "genre BIGINT, letter STRING, first_page BIGINT, page_reached BIGINT, pages_crawled BIGINT, pages_waiting BIGINT"
@@ -23,39 +24,69 @@ _STATUS_SCHEMA = (
 
 
 def reconcile(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQuery:
-    """Keep the state of each batch's requested ids. A batch's state is the id lists of its two earliest responses."""
+    """Keep the state of each batch's requested ids, by appending a new version of a batch when a response changes it.
+
+    A batch's state is the id lists of its two earliest responses.
+    """
     usable = responses.decode(warehouse.stream("apple_responses", pace.max_files), "entry_ids").where("outcome = 'ok'")
 
     def changes(batch: DataFrame) -> catalogue.Changes:
         rows = batches.requested_apps(batch).drop("lookup_id", "privacy_id")
-        return {RECONCILED: Change(rows, remove=batch.select("batch_id"))}
+        without_ids = batch.where("array_size(coalesce(lookup.requested, privacy.requested)) = 0")
+        return {RECONCILED: append(union([rows, without_ids.selectExpr("batch_id", "true AS deleted")]))}
 
     return sink.start(batches.pair(usable), warehouse, "apple_reconcile", changes, pace)
 
 
+def _origins(warehouse: Warehouse) -> DataFrame:
+    """Where the stream first found each position, and how many pages it has read since.
+
+    Every walk starts there, as a late fetch of a page that has been read can take back its next link.
+    """
+    status = warehouse.read(CRAWL_STATUS, _STATUS_SCHEMA)
+    followed = status.selectExpr(*POSITION, "first_page AS page_reached", "pages_crawled AS crawled_before")
+    others = absent_from(warehouse.read("spider_progress"), followed, on=POSITION)
+    return others.selectExpr("*", "0L AS crawled_before").unionByName(followed)
+
+
+def _released(warehouse: Warehouse, read_at_once: DataFrame) -> list[DataFrame]:
+    """The held pages that positions have now reached. Their table is opened only if an arrival has closed a gap."""
+    is_newly_read = "page_no >= first_page + crawled_before AND page_no <= last_page"
+    walk = [*POSITION, "first_page", "last_page", "crawled_before", "pages_crawled"]
+    moves = aggregate(read_at_once, walk, arrived=f"count_if({is_newly_read})")
+    leaps = moves.where("pages_crawled - crawled_before > arrived").drop("arrived")
+    if not warehouse.has(HELD_PAGES) or not (count := leaps.count()):
+        return []
+    held = warehouse.table(HELD_PAGES).rows(warehouse.spark)
+    return [lookup_join(held, leaps, count, POSITION, "page_no").where(is_newly_read)]
+
+
 def _advancing(warehouse: Warehouse, arrived: DataFrame) -> catalogue.Changes:
-    """Walk each touched position again from where the stream first found it, as a late fetch can change its past."""
     touched = arrived.select(*POSITION).distinct()
-    followed = warehouse.read(CRAWL_STATUS, _STATUS_SCHEMA).selectExpr(*POSITION, "first_page AS page_reached")
-    starts = absent_from(warehouse.read("spider_progress"), followed, on=POSITION).unionByName(followed)
-    held = absent_from(narrowed(warehouse.read(HELD_PAGES, arrived.schema), touched), arrived, on=PAGE)
-    listings = checkpoint(salted_join(held, touched, POSITION, "page_no").unionByName(arrived))
-    advanced = checkpoint(crawl.advance(starts.join(touched, POSITION, "left_semi"), listings))
-    status = aggregate(
-        salted_join(listings, advanced, POSITION, "page_no"),
-        [*POSITION, "first_page", "page_reached", "pages_crawled"],
-        pages_waiting="count_if(page_no > page_reached)",
-    )
+    origins = checkpoint(_origins(warehouse).join(touched, POSITION, "left_semi"))
+    stored = narrowed(warehouse.read(PAGE_RUNS, runs.SCHEMA), touched)
+    changed = runs.extended(stored, arrived).selectExpr("*", "true AS is_changed")
+    blocks = checkpoint(union([changed, absent_from(stored, changed, on=runs.BLOCK)]))
+    advanced = checkpoint(runs.advance(origins, blocks).join(origins.drop("page_reached"), POSITION))
+
+    placed = lookup_join(arrived, advanced, advanced.count(), POSITION, "page_no", "left")
+    is_reached = "(page_no >= first_page AND page_no <= last_page)"
+    read_at_once = placed.where(is_reached)
+    read = earliest(union([read_at_once, *_released(warehouse, read_at_once)]), PAGE, pages.FETCH_ORDER)
     return {
-        HELD_PAGES: upsert(arrived, *PAGE),
-        CRAWL_STATUS: Change(status, remove=touched),
-        "spider_progress": upsert(advanced, *POSITION),
-        **catalogue.new_apps(warehouse, "apple", crawl.links_read(advanced, listings), few=True),
+        PAGE_RUNS: append(blocks.where("is_changed").drop("is_changed")),
+        HELD_PAGES: append(placed.where(f"{is_reached} IS NOT TRUE").select(*arrived.columns)),
+        CRAWL_STATUS: append(runs.with_waiting(advanced.drop("last_page", "crawled_before"), blocks)),
+        **catalogue.amendments("spider_progress", advanced),
+        **catalogue.new_apps(warehouse, "apple", read.selectExpr("explode(app_ids) AS app_id"), few=True),
     }
 
 
 def follow_crawl(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQuery:
-    """Move the crawl positions on as listings land, holding pages beyond a gap, and make the apps read known."""
+    """Move the crawl positions on as listings land, holding pages beyond a gap, and make the apps read known.
+
+    Positions move over runs of landed pages. A page that arrives writes one row of runs, its position and its apps.
+    """
     listings = crawl.first_fetches(pages.usable_listings(warehouse.stream("apple_pages", pace.max_files)), "app_ids")
     return sink.start(listings, warehouse, "spider", lambda batch: _advancing(warehouse, batch), pace)
 

@@ -10,47 +10,44 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.jobs import catalogue
 from shelfwatch.operators.apple import pages
 from shelfwatch.operators.play import responses
-from shelfwatch.operators.relational import aggregate, narrowed, union
+from shelfwatch.operators.relational import aggregate, union
 from shelfwatch.session import checkpoint
-from shelfwatch.settings import STORES
-from shelfwatch.sources.warehouse import Warehouse, append, upsert
+from shelfwatch.sources.warehouse import Warehouse, append
 from shelfwatch.streaming import sink
 
 DISCOVERIES = "app_discoveries"
 DISCOVERIES_SCHEMA = "store STRING, app_id STRING, first_seen TIMESTAMP_NTZ, sightings BIGINT"
 
-_KEY = ["store", "app_id"]
+_ID_TYPES = {"play": "string", "apple": "bigint"}
+
+
+def _seen_again(warehouse: Warehouse, store: str, seen: DataFrame) -> DataFrame:
+    """The rows of those apps that the stream has discovered before. It does not count apps known from elsewhere."""
+    discoveries = warehouse.table(DISCOVERIES)
+    if not discoveries.exists:
+        return seen.limit(0)
+    found = discoveries.rows(warehouse.spark).where(f"store = '{store}'")
+    return discoveries.buckets.dealt(seen).join(found, "app_id", "left_semi")
 
 
 def _discovering(warehouse: Warehouse, fetches: DataFrame) -> catalogue.Changes:
     sighted = fetches.selectExpr("store", "explode(app_ids) AS app_id", "fetched_at")
-    seen = aggregate(sighted, _KEY, first_seen="min(fetched_at)", sightings="count(*)")
-    known = (
-        warehouse.read(f"{store}_apps").selectExpr(f"'{store}' AS store", "string(app_id) AS app_id")
-        for store in STORES
-    )
-    recorded = warehouse.read(DISCOVERIES, DISCOVERIES_SCHEMA)
-    stored = union([recorded.selectExpr(*_KEY, "struct(first_seen, sightings) AS before"), *known])
-    standing = aggregate(narrowed(stored, seen.select(*_KEY)), _KEY, before="max(before)", is_known="true")
-    rows = checkpoint(
-        seen.join(standing, _KEY, "left")
-        .where("is_known IS NULL OR before IS NOT NULL")
-        .selectExpr(
-            *_KEY,
-            "least(first_seen, before.first_seen) AS first_seen",
-            "sightings + coalesce(before.sightings, 0) AS sightings",
-            "is_known IS NULL AS is_new",
-        )
-    )
-    return {
-        DISCOVERIES: upsert(rows.drop("is_new"), *_KEY),
-        "play_apps": append(rows.where("is_new AND store = 'play'")),
-        "apple_apps": append(rows.where("is_new AND store = 'apple'").selectExpr("bigint(app_id) AS app_id")),
-    }
+    seen = checkpoint(aggregate(sighted, ["store", "app_id"], first_seen="min(fetched_at)", sightings="count(*)"))
+    changes, counted = {}, []
+    for store, id_type in _ID_TYPES.items():
+        own = seen.where(f"store = '{store}'")
+        typed = own.withColumn("app_id", own.app_id.try_cast(id_type))
+        new = checkpoint(catalogue.absent_rows(warehouse, f"{store}_apps", typed, ["app_id"], few=True))
+        changes[f"{store}_apps"] = append(new)
+        counted += [new.withColumn("app_id", new.app_id.cast("string")), _seen_again(warehouse, store, own)]
+    return changes | {DISCOVERIES: append(union(counted))}
 
 
 def discover(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQuery:
-    """Make each newly sighted app known, once, and keep counting its sightings. The state is the fetch ids seen."""
+    """Make each newly sighted app known, once, and keep counting its sightings. The state is the fetch ids seen.
+
+    A micro-batch appends its own counts and first times, which are combined when the table is read.
+    """
     lists = responses.sightings(warehouse.stream("play_responses", pace.max_files)).selectExpr(
         "'play' AS store", "response_id AS fetch_id", "fetched_at", "app_ids"
     )

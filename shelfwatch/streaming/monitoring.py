@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.functions import times
 from shelfwatch.jobs import catalogue
 from shelfwatch.operators.play.envelopes import IS_RATE_LIMITED
-from shelfwatch.operators.relational import aggregate, salted_join, union
+from shelfwatch.operators.relational import aggregate, earliest, salted_join, union
 from shelfwatch.sources import schemas
-from shelfwatch.sources.warehouse import Change, Warehouse, append, upsert
+from shelfwatch.sources.warehouse import Warehouse, append
 from shelfwatch.streaming import sink
 
 FETCH_HEALTH = "fetch_health"
@@ -38,6 +38,19 @@ def _slot_start(seconds: int) -> str:
     return times.from_epoch_seconds(f"floor({times.epoch_seconds('fetched_at')} / {seconds}) * {seconds}")
 
 
+def _counting(fetches: DataFrame) -> catalogue.Changes:
+    """Append a micro-batch's own counts, which are added up when the table is read."""
+    hours = aggregate(
+        fetches,
+        ["feed", "hour_start"],
+        fetches="count(*)",
+        network_errors="count_if(failure = 'network')",
+        rate_limited="count_if(failure = 'throttled')",
+        http_errors="count_if(failure = 'http')",
+    )
+    return {FETCH_HEALTH: append(hours)}
+
+
 def watch_fetches(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQuery:
     """Keep hourly counts of fetches and their failures for each feed, counting a redelivered fetch once."""
     fetches = union(
@@ -51,19 +64,7 @@ def watch_fetches(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> Stre
         )
         for feed, throttled in _THROTTLED.items()
     )
-    hours = aggregate(
-        sink.once_each(fetches, ["feed", "fetch_id"], pace),
-        ["feed", "hour_start"],
-        fetches="count(*)",
-        network_errors="count_if(failure = 'network')",
-        rate_limited="count_if(failure = 'throttled')",
-        http_errors="count_if(failure = 'http')",
-    )
-
-    def changes(batch: DataFrame) -> catalogue.Changes:
-        return {FETCH_HEALTH: upsert(batch, "feed", "hour_start")}
-
-    return sink.start(hours, warehouse, "fetch_health", changes, pace)
+    return sink.start(sink.once_each(fetches, ["feed", "fetch_id"], pace), warehouse, "fetch_health", _counting, pace)
 
 
 def _episodes(slots: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def _episodes(slots: DataFrame) -> DataFrame:
 
 
 def _joining_episodes(warehouse: Warehouse, hits: DataFrame) -> catalogue.Changes:
-    """Rebuild only the episodes within reach of the new hits."""
+    """Rebuild only the episodes within reach of the new hits, and mark those as deleted that no longer start there."""
     arrived = aggregate(
         hits.selectExpr("*", f"{_slot_start(EPISODE_GAP_SECONDS)} AS slot"),
         ["country", "slot", "app_id"],
@@ -102,10 +103,9 @@ def _joining_episodes(warehouse: Warehouse, hits: DataFrame) -> catalogue.Change
     slots = salted_join(warehouse.read(THROTTLED_SLOTS, arrived.schema), spans, ["country"], "slot, app_id")
     held = slots.where("first_hit BETWEEN earliest AND latest")
     rebuilt = _episodes(held.select(*arrived.columns).unionByName(arrived))
-    return {
-        THROTTLED_SLOTS: append(arrived),
-        EPISODES: Change(rebuilt, remove=reopened.select("country", "started_at")),
-    }
+    key = ["country", "started_at"]
+    versions = union([rebuilt.selectExpr("*", "false AS deleted"), reopened.selectExpr(*key, "true AS deleted")])
+    return {THROTTLED_SLOTS: append(arrived), EPISODES: append(earliest(versions, key, ["deleted"]))}
 
 
 def watch_rate_limits(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQuery:

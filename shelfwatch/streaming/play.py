@@ -11,7 +11,7 @@ from shelfwatch.operators.play import envelopes, prices, responses, settlement
 from shelfwatch.operators.play.envelopes import FETCH_ORDER
 from shelfwatch.operators.relational import aggregate, earliest, narrowed, union
 from shelfwatch.session import checkpoint
-from shelfwatch.sources.warehouse import Change, Warehouse
+from shelfwatch.sources.warehouse import Warehouse, append
 from shelfwatch.streaming import sink
 
 SETTLED = "play_settled"
@@ -26,7 +26,10 @@ CURRENT_PRICES_SCHEMA = (
 
 
 def _decided(warehouse: Warehouse, digests: DataFrame) -> DataFrame:
-    """The batch's earliest answer for each app that is unsettled, or that the stream settled by a later one."""
+    """The batch's earliest answer for each app that is unsettled, or that the stream settled by a later one.
+
+    An app that a refresh has brought up to date since then is left alone.
+    """
     answers = digests.where(f"kind = 'app' AND {responses.IS_ANSWER}").selectExpr(
         "app_id",
         f"{responses.ANSWERED_STATE} AS state",
@@ -38,49 +41,52 @@ def _decided(warehouse: Warehouse, digests: DataFrame) -> DataFrame:
     )
     firsts = earliest(answers, ["app_id"], FETCH_ORDER)
     streamed = warehouse.read(SETTLED, SETTLED_SCHEMA).selectExpr("app_id", "struct(fetched_at, response_id) AS moment")
-    stored = (table.selectExpr("app_id", "true AS settled") for table in catalogue.settled_tables(warehouse, "play"))
-    known = narrowed(union([streamed, *stored]), answers.select("app_id"))
-    standing = aggregate(known, ["app_id"], moment="max(moment)", settled="max(settled)")
+    known = narrowed(union([streamed, *catalogue.settled_tables(warehouse, "play")]), answers.select("app_id"))
+    standing = aggregate(known, ["app_id"], moment="max(moment)", stored_when="max(scraped_when)", settled="true")
+    is_as_streamed = f"stored_when = {times.epoch_seconds('moment.fetched_at')}"
     return (
         firsts.join(standing, "app_id", "left")
-        .selectExpr("*", "struct(fetched_at, response_id) < moment AS overrides")
-        .where("settled IS NULL OR overrides")
+        .where(f"settled IS NULL OR struct(fetched_at, response_id) < moment AND {is_as_streamed}")
+        .selectExpr(*firsts.columns, "settled IS NOT NULL AS overrides")
     )
 
 
 def _settling(warehouse: Warehouse, digests: DataFrame) -> catalogue.Changes:
     decided = checkpoint(settlement.documented(catalogue.with_row_ids(warehouse, "play", _decided(warehouse, digests))))
-    # A removal rewrites the table, so an empty one is left out.
-    overridden = decided.where("overrides").select("app_id")
-    remove = None if overridden.isEmpty() else overridden
-    record = decided.select("app_id", "state", "response_id", "fetched_at", "title", "genre_id")
     retries = digests.where("outcome = 'retry'").select("response_id", *responses.REQUEST_KEY, "fetched_at")
     failures = envelopes.once_per_response(retries)
-    return {
-        SETTLED: Change(record, remove=remove),
+    changes = {
+        SETTLED: append(decided.select("app_id", "state", "response_id", "fetched_at", "title", "genre_id")),
         **catalogue.new_apps(warehouse, "play", decided, few=True),
-        **catalogue.outcome_rows("play", decided, remove),
+        **catalogue.outcome_rows("play", decided.where("NOT overrides")),
         **catalogue.new_quarantine_rows(warehouse, responses.faulty(digests), few=True),
         **catalogue.new_rows(warehouse, FAILED_FETCHES, failures, ["response_id"], few=True),
     }
+    if not (late := decided.where("overrides")).isEmpty():
+        for state in catalogue.STATES:
+            changes |= catalogue.amendments(f"play_{state}", late, *FETCH_ORDER, f"state <> '{state}' AS deleted")
+    return changes
 
 
 def ingest(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQuery:
-    """Store each unsettled app by its earliest answer; one that arrives late replaces what a later one stored.
+    """Store each unsettled app by its earliest answer.
 
-    The written tables are the state, so documents are not kept a second time in Spark's state store.
+    An earlier answer that arrives late is appended as an amendment, and wins when the tables are read. Those are the
+    stream's state, so documents are not kept a second time in Spark's state store.
     """
     digests = settlement.digest(warehouse.stream("play_responses", pace.max_files))
     return sink.start(digests, warehouse, "play_ingest", lambda batch: _settling(warehouse, batch), pace)
 
 
 def follow_prices(warehouse: Warehouse, pace: sink.Pace = sink.CATCH_UP) -> StreamingQuery:
-    """Keep each app's current price per country. The state holds withdrawals too, so no price comes back late."""
+    """Keep each app's current price per country, by appending new prices and marks for withdrawn ones.
+
+    The stream never reads the table. Its state holds withdrawals too, so no price comes back late.
+    """
     quotes = prices.latest_quotes(warehouse.stream("play_responses", pace.max_files))
 
     def changes(batch: DataFrame) -> catalogue.Changes:
         columns = (*prices.PRICE_KEY, "currency", "price", "original_price", "fetched_at AS as_of")
-        rows = batch.where("listed").selectExpr(*columns)
-        return {CURRENT_PRICES: Change(rows, remove=batch.select(*prices.PRICE_KEY))}
+        return {CURRENT_PRICES: append(batch.selectExpr(*columns, "listed IS NOT TRUE AS deleted"))}
 
     return sink.start(quotes, warehouse, "play_prices", changes, pace)

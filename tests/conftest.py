@@ -17,6 +17,7 @@ def pytest_addoption(parser):
         action="append",
         help=f"check whole queries on this folder of TEST_DATA_DIR, on {ODD_ROWS}[:SEED] or on {NO_ROWS}; repeatable",
     )
+    parser.addoption("--micro-batches", type=int, default=4, help="how many to count the streams' writes over")
     parser.addoption("--data-dir", help="the folder of the sample tables, instead of the variable TEST_DATA_DIR")
 
 

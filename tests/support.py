@@ -3,8 +3,10 @@
 import itertools
 import json
 import math
+from collections import Counter
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -28,6 +30,18 @@ def values_of(frame, *columns):
     return sorted(rows)
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_written(warehouse):
+    """Per table, the rows in all files that a warehouse has ever put in place, whether or not they still count."""
+    root, written = Path(warehouse.location.removeprefix("file:")), Counter()
+    for file in root.rglob("batch_no=*/*.parquet"):
+        written[file.parents[1].name] += pq.read_metadata(file).num_rows
+    return +written
+
+
 def _same(left, right):
     if isinstance(left, dict) and isinstance(right, dict):
         return left.keys() == right.keys() and all(_same(left[key], right[key]) for key in left)

@@ -70,7 +70,7 @@ def test_set_up_creates_what_is_missing_and_keeps_progress(spark, tmp_path):
         catalogue.set_up(warehouse)
     assert sizes(warehouse, schemas.STORED) == dict.fromkeys(schemas.STORED, 0) | {"spider_progress": 70 * 27 + 1}
     assert values_of(warehouse.read("spider_progress").where("NOT page_reached <=> 1"), "genre") == [1, 6000]
-    assert spark.read.parquet(*warehouse.folders("play_prices")).columns == schemas.columns("play_prices")
+    assert spark.read.parquet(f"{tmp_path}/play_prices/batch_no=1").columns == schemas.columns("play_prices")
 
 
 def test_play_ingest_writes_every_table_once(odd):

@@ -7,6 +7,7 @@ import pytest
 from shelfwatch.plans import registry, reports
 from shelfwatch.sources import scans
 from tests import builders as build
+from tests.support import plan_of
 
 QUERIES = registry.queries()
 
@@ -35,10 +36,6 @@ PARSES = {
 }
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def plan_at_scale(spark, data_dir, configured):
     """A query's plan as it is for tables too large to be broadcast."""

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfwatch.jobs.catalogue import compact
 from shelfwatch.jobs.exports import export_play_prices
-from shelfwatch.jobs.play import backfill_prices
+from shelfwatch.jobs.play import backfill_prices, refresh
 from shelfwatch.operators import quarantine
 from shelfwatch.plans import streams
 from shelfwatch.sources.warehouse import Warehouse
@@ -14,7 +15,7 @@ from tests import builders as build
 from tests import odd_rows
 from tests.bruteforce import apple as expected_apple
 from tests.bruteforce import play as expected_play
-from tests.support import assert_same_rows, load_tables, rows_of, stopping_at_commit, values_of
+from tests.support import assert_same_rows, load_tables, plan_of, rows_of, rows_written, stopping_at_commit, values_of
 
 FEEDS = ("play_responses", "apple_responses", "apple_pages")
 EXPECTED = {
@@ -59,8 +60,7 @@ def arriving(warehouse_of, tmp_path):
     return arrive
 
 
-def test_a_late_earlier_answer_moves_an_app_between_tables(arriving, monkeypatch):
-    monkeypatch.setattr("shelfwatch.sources.warehouse.FOLDERS_PER_MERGE", 2)
+def test_a_late_earlier_answer_moves_an_app_between_tables(arriving):
     first = [
         (1, "a.a", build.app_answer(), 10),
         (2, "a.b", build.answer(""), 10),
@@ -74,8 +74,26 @@ def test_a_late_earlier_answer_moves_an_app_between_tables(arriving, monkeypatch
     assert values_of(warehouse.read("play_not_found"), "app_id") == ["a.a"]
     assert values_of(warehouse.read(play.FAILED_FETCHES), "app_id") == ["a.c"]
     assert values_of(warehouse.read(quarantine.TABLE), "app_id", "payload") == [("a.d", "garbled")]
-    for table in ("play_apps", "play_scraped", "play_not_found", play.SETTLED, play.FAILED_FETCHES, quarantine.TABLE):
-        assert sum(not folder.endswith(".parquet") for folder in warehouse.folders(table)) == 1
+    once = dict.fromkeys(["play_scraped", "play_not_found", play.FAILED_FETCHES, quarantine.TABLE], 1)
+    per_app = dict.fromkeys(["play_apps", "play_scraped_amendments", "play_not_found_amendments"], 2)
+    assert rows_written(warehouse) == once | per_app | {play.SETTLED: 4}
+
+
+def test_the_earliest_of_several_late_answers_wins_until_a_refresh(arriving):
+    def titles(*answers):
+        rows = [build.play_response(when, app, build.app_answer(title=title), when) for app, title, when in answers]
+        warehouse = arriving(play.ingest, "play_responses", *rows)
+        assert len(set(values_of(warehouse.read("play_scraped"), "scrape_id"))) == 2
+        return warehouse, values_of(warehouse.read("play_scraped"), "get_json_object(doc, '$.title')")
+
+    assert titles(("a.a", "Last", 30), ("a.b", "Other", 31))[1] == ["Last", "Other"]
+    assert titles(("a.a", "Third", 20))[1] == ["Other", "Third"]
+    warehouse, shown = titles(("a.a", "Second", 10), ("a.a", "Fourth", 25))
+    assert shown == values_of(warehouse.read(play.SETTLED), "title") == ["Other", "Second"]
+    stored_side = plan_of(warehouse.read("play_scraped")).partition("FileScan")[0]
+    assert "BroadcastHashJoin" in stored_side and "Exchange" not in stored_side
+    refresh(warehouse, warehouse.read("play_responses"))
+    assert titles(("a.a", "First", 0))[1] == ["Last", "Other"]
 
 
 def test_a_stream_whose_checkpoint_is_lost_fails_instead_of_skipping_rows(arriving, tmp_path):
@@ -110,14 +128,14 @@ def test_the_prices_of_a_streamed_app_reach_the_export_by_backfill(arriving, tmp
     assert set_aside == [(2, ["price without currency"]), (3, ["negative price"])]
 
 
-def test_a_withdrawn_price_does_not_come_back_late(arriving, monkeypatch):
-    monkeypatch.setattr("shelfwatch.sources.warehouse.FOLDERS_PER_MERGE", 3)
+def test_a_withdrawn_price_does_not_come_back_late(arriving):
     offered, withdrawn = build.app_answer(price=1_000_000, currency="USD"), build.app_answer(available=2)
     for number, (text, minute, prices) in enumerate([(offered, 0, [1.0]), (withdrawn, 20, []), (offered, 10, [])]):
         row = build.play_response(number, "a.a", text, minute)
         warehouse = arriving(play.follow_prices, "play_responses", row)
         assert values_of(warehouse.read(play.CURRENT_PRICES), "price") == prices
-    assert len(warehouse.folders(play.CURRENT_PRICES)) == 1
+        compact(warehouse, [play.CURRENT_PRICES])
+        assert values_of(warehouse.read(play.CURRENT_PRICES), "price") == prices
 
 
 def test_a_late_hit_joins_two_episodes_even_after_a_lost_commit(arriving):
@@ -146,6 +164,17 @@ def test_pages_wait_beyond_a_gap_and_a_late_fetch_can_reopen_a_position(arriving
     assert status(build.page(4, 2, build.listing(22), 5)) == ((3, 2, 1), [11, 22])
 
 
+def test_a_late_lookup_replaces_all_ids_of_its_batch_even_by_none(arriving):
+    def states(*response):
+        warehouse = arriving(apple.reconcile, "apple_responses", response)
+        return values_of(warehouse.read(apple.RECONCILED), "app_id", "state")
+
+    waiting = states(1, 7, "privacy", [1, 2], build.minutes(9), 200, build.privacy(1, 2, 3))
+    assert waiting == [(1, "awaiting_lookup"), (2, "awaiting_lookup")]
+    assert states(2, 7, "lookup", [2, 3], build.minutes(5), 200, build.lookup(2)) == [(2, "scraped"), (3, "not_found")]
+    assert states(3, 7, "lookup", [None], build.minutes(1), 200, build.lookup()) == []
+
+
 def test_a_bound_on_lateness_drops_only_what_comes_later(arriving):
     def counted(*fetches):
         rows = [build.play_response(number, "a.a", None, minute) for number, minute in fetches]

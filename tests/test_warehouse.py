@@ -5,10 +5,12 @@ import pytest
 
 from shelfwatch import session
 from shelfwatch.errors import ConcurrentCommitError
+from shelfwatch.jobs import catalogue
+from shelfwatch.sources import buckets
 from shelfwatch.sources.staging import staged
-from shelfwatch.sources.warehouse import Change, Warehouse, append, replace, upsert
+from shelfwatch.sources.warehouse import Warehouse, append, replace
 from tests import builders as build
-from tests.support import values_of
+from tests.support import Stopped, plan_of, rows_written, stopping_at_commit, values_of
 
 
 @pytest.fixture
@@ -18,49 +20,88 @@ def pairs(spark):
 
 def test_changes_apply_in_order(spark, tmp_path, pairs):
     warehouse = Warehouse(spark, tmp_path)
-    warehouse.commit({"t": append(pairs((1, "a"), (2, "a"), (3, "a")))})
-    warehouse.commit({"t": upsert(pairs((1, "b")), "key")})
-    warehouse.commit({"t": Change(pairs((4, "c")), remove=pairs((1, ""), (2, "")).select("key"))})
-    warehouse.commit({"t": append(pairs((2, "d")))}, marks={"job": 9})
-    expected = [(2, "d"), (3, "a"), (4, "c")]
+    warehouse.commit({"t": append(pairs((1, "a"), (2, "a")))})
+    warehouse.commit({"t": replace(pairs((3, "b"), (4, "b")))})
+    assert warehouse.commit({"t": append(pairs((2, "c")).limit(0))}) == {"t": 0}
+    assert warehouse.commit({"t": append(pairs((2, "d")))}, marks={"job": 9}) == {"t": 1}
     reopened = Warehouse(spark, tmp_path)
     assert (reopened.version, reopened.marks) == (4, {"job": 9})
-    assert values_of(reopened.read("t"), "key", "value") == expected
-    reopened.commit({"t": replace(reopened.read("t"))})
-    assert values_of(spark.read.parquet(*reopened.folders("t")), "key", "value") == expected
+    assert values_of(reopened.read("t"), "key", "value") == [(2, "d"), (3, "b"), (4, "b")]
+    assert values_of(spark.read.parquet(f"{tmp_path}/t"), "batch_no", "key") == [(1, 1), (1, 2), (2, 3), (2, 4), (3, 2)]
 
 
-def test_a_removal_leaves_one_plain_folder_with_all_rows_that_stay(spark, tmp_path):
+def test_fifty_appends_write_each_row_once_and_the_pointer_does_not_grow(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.commit({"log": append(spark.range(100_000))})
+    for number in range(100_000, 100_050):
+        warehouse.commit({"log": append(spark.range(number, number + 1, numPartitions=1))})
+    assert rows_written(warehouse) == {"log": 100_050}
+    assert values_of(Warehouse(spark, tmp_path).read("log"), "id") == list(range(100_050))
+    sizes = [file.stat().st_size for file in (tmp_path / "_commits").glob("*.json")]
+    assert max(sizes) - min(sizes) <= 2
+
+
+def test_a_stopped_commit_shows_nothing_and_its_partition_is_taken_over(spark, tmp_path, pairs):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.commit({"t": append(pairs((1, "old")))})
+    with pytest.raises(Stopped), stopping_at_commit(1):
+        warehouse.commit({"t": append(pairs((2, "lost"))), "u": append(pairs((2, "lost")))})
+    warehouse.commit({"v": append(pairs((3, "other")))})
+    resumed = Warehouse(spark, tmp_path)
+    assert values_of(resumed.read("t"), "value") == ["old"] and not resumed.has("u")
+    resumed.commit({"t": append(pairs((4, "new")))})
+    assert values_of(resumed.read("t"), "value") == ["new", "old"]
+    assert [folder.name for folder in tmp_path.glob("_replaced/*/t/*")] == ["batch_no=2"]
+
+
+def test_amendments_win_on_read_until_compaction_folds_them_in(spark, tmp_path):
+    def amend(*rows):
+        amended = spark.createDataFrame(rows, "not_found_id long, app_id string, scraped_when long, deleted boolean")
+        order = ("scraped_when AS fetched_at", "0 AS response_id")
+        warehouse.commit(catalogue.amendments("play_not_found", amended, *order, "deleted"))
+
+    location = tmp_path / "with space, % and '"
+    for rows in ([(1, "a.a", 9), (2, "a.b", 9)], [(9, "a.c", 9)]):
+        build.land(location, "play_not_found", rows)
+    warehouse = Warehouse(spark, location)
+    amend((10, "a.a", 5, True), (11, "a.b", 5, True), (12, "a.d", 5, False))
+    amend((13, "a.b", 3, False), (14, "a.d", 7, True))
+    expected = [(9, "a.c"), (12, "a.d"), (13, "a.b")]
+    assert values_of(warehouse.read("play_not_found"), "not_found_id", "app_id") == expected
+    catalogue.compact(warehouse, ["play_not_found"])
+    for rows in (warehouse.read("play_not_found"), spark.read.parquet(f"{location}/play_not_found")):
+        assert values_of(rows, "not_found_id", "app_id") == expected
+    assert "Join" not in plan_of(warehouse.read("play_not_found"))
+    assert catalogue.with_row_ids(warehouse, "play", spark.sql("SELECT 'a.e' AS app_id")).first().not_found_id > 14
+
+
+def test_the_highest_id_covers_an_adopted_table(warehouse_of):
+    warehouse = warehouse_of(apple_not_found=[(1, 1, 0), (9, 3, 0)])
+    warehouse.commit({"apple_not_found": replace(warehouse.read("apple_not_found").where("app_id = 1"))})
+    assert warehouse.table("apple_not_found").highest_id == 9
+
+
+@pytest.mark.parametrize("count", [3, 16], ids=["fewer buckets than shuffle partitions", "more"])
+def test_inserting_absent_apps_shuffles_only_the_offered_ones(spark, tmp_path, configured, count):
+    def offer(warehouse, *bounds):
+        changes = catalogue.new_apps(warehouse, "apple", spark.range(*bounds).selectExpr("id AS app_id"))
+        return plan_of(changes["apple_apps"].rows), warehouse.commit(changes)["apple_apps"]
+
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1", buckets.BUCKETS_SETTING: count})
     location = tmp_path / "with space, % and '"
-    for rows in ([(1, 1, 0), (2, 2, 0)], [(9, 3, 0)]):
-        build.land(location, "apple_not_found", rows)
+    build.land(location, "apple_apps", [(number,) for number in range(1000)])
     warehouse = Warehouse(spark, location)
-    gone = warehouse.read("apple_not_found").where("app_id = 1")
-    warehouse.commit({"apple_not_found": Change(gone.limit(0), remove=gone.select("app_id"))})
-    assert values_of(warehouse.read("apple_not_found"), "app_id") == [2, 3]
-    (folder,) = warehouse.folders("apple_not_found")
-    assert values_of(spark.read.parquet(folder), "app_id") == [2, 3]
-    assert warehouse.highest_id("apple_not_found") == 9
-
-
-def test_any_parquet_reader_sees_only_current_rows_and_commits_name_no_files(spark, tmp_path, pairs):
-    warehouse, expected = Warehouse(spark, tmp_path), {}
-    for rows in ([(1, "a"), (2, "a")], [(1, "b")], [(3, "c")], [(2, "d"), (4, "d")]):
-        warehouse.commit({"t": upsert(pairs(*rows), "key")})
-        expected.update(rows)
-        assert values_of(spark.read.parquet(*warehouse.folders("t")), "key", "value") == sorted(expected.items())
-    assert "part-" not in (tmp_path / "_commits" / "00000004.json").read_text()
-
-
-def test_folders_stay_few_over_many_commits(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr("shelfwatch.sources.warehouse.FOLDERS_PER_MERGE", 3)
-    warehouse, counts = Warehouse(spark, tmp_path), []
-    for number in range(11):
-        warehouse.commit({"log": append(pairs((number, "x"))), "last": upsert(pairs((number % 4, number)), "key")})
-        counts.append(tuple(len(warehouse.folders(table)) for table in ("log", "last")))
-    assert list(zip(*counts)) == [(1, 2, 1, 2, 1, 2, 1, 2, 1, 2, 1), (1,) * 11]
-    assert values_of(warehouse.read("log"), "key") == list(range(11))
-    assert values_of(warehouse.read("last"), "key", "value") == [(0, 8), (1, 9), (2, 10), (3, 7)]
+    assert offer(warehouse, 990, 1010)[1] == 10
+    catalogue.compact(warehouse, ["apple_apps"])
+    configured({buckets.BUCKETS_SETTING: 5})
+    assert offer(warehouse, 1000, 1020)[1] == 10
+    branch = Warehouse(spark, location).branch()
+    for end in (1030, 1040):
+        plan, added = offer(branch, 0, end)
+        stored_side = plan.rpartition("Range")[2]
+        assert added == 10 and f"{count} out of {count}" in stored_side and "Exchange" not in stored_side
+    assert values_of(branch.read("apple_apps"), "app_id") == list(range(1040))
+    assert warehouse.read("apple_apps").count() == 1020
 
 
 def test_a_failed_write_publishes_nothing(spark, tmp_path, pairs):
@@ -97,7 +138,7 @@ def test_a_branch_neither_copies_nor_changes_its_source(warehouse_of, tmp_path):
     source.branch(tmp_path / "branch").commit({"apple_apps": append(source.spark.sql("SELECT 2L AS app_id"))})
     resumed = source.branch(tmp_path / "branch")
     assert values_of(resumed.read("apple_apps"), "app_id") == [1, 2]
-    assert resumed.folders("apple_apps")[:1] == source.folders("apple_apps")
+    assert rows_written(resumed) == {"apple_apps": 1}
     assert set((tmp_path / "tables").rglob("*")) == files
 
 
