@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -76,12 +75,11 @@ def ingest(
     )
 
 
-def _crawl(warehouse: Warehouse, starts: DataFrame, answered: DataFrame) -> Iterator[DataFrame]:
+def _crawl(warehouse: Warehouse, starts: DataFrame, answered: DataFrame) -> graph.BreadthFirst:
     """The apps of each crawl round: ``starts``, then the valid ``similar_ids`` of a round that no table has yet."""
     lists = answered.selectExpr("app_id AS node", f"{similar.valid_ids('similar_ids')} AS targets")
     stored = union(table.selectExpr("app_id AS node") for table in catalogue.app_tables(warehouse, "play"))
-    for layer in graph.breadth_first(lists, starts.selectExpr("app_id AS node"), barred=stored):
-        yield layer.selectExpr("node AS app_id")
+    return graph.BreadthFirst(lists, starts.selectExpr("app_id AS node"), barred=stored)
 
 
 def scrape(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_MARKETS, strict: bool = False) -> None:
@@ -93,15 +91,14 @@ def scrape(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_M
     digests = _digested(landed, strict)
     settled = _decided(warehouse, digests, markets).where("state <> 'open'")
     catalogue.set_aside(warehouse, settlement.set_aside(digests))
-    layers = list(_crawl(warehouse, settled.join(warehouse.read("play_apps"), "app_id", "left_semi"), settled))
-    if not layers:
-        return
-    schedule = union(layer.selectExpr("app_id", f"{number} AS round_no") for number, layer in enumerate(layers, 1))
+    starts = settled.join(warehouse.read("play_apps"), "app_id", "left_semi")
+    reached, rounds = _crawl(warehouse, starts, settled).finish()
+    schedule = reached.selectExpr("node AS app_id", "hops + 1 AS round_no")
     by_round = stage(settlement.with_documents(settled.join(schedule, "app_id"), digests), "round_no")
-    for number in range(1, len(layers) + 1):
+    for number in range(1, rounds + 1):
         due = by_round.where(f"round_no = {number}")
-        warehouse.commit(_storing(warehouse, due, due))
-        logger.info("stored crawl round %d of %d", number, len(layers))
+        written = warehouse.commit(_storing(warehouse, due, due))
+        logger.info("stored crawl round %d of %d: %s", number, rounds, written)
 
 
 def replay_discovery(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
@@ -121,7 +118,7 @@ def replay_discovery(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     starts = warehouse.read(CRAWL_QUEUE).where(f"round_no = {resumed}")
     for number, layer in enumerate(_crawl(warehouse, starts, decided), resumed):
         if number > resumed:
-            queue = layer.selectExpr("app_id", f"{number} AS round_no")
+            queue = layer.selectExpr("node AS app_id", f"{number} AS round_no")
             warehouse.commit({CRAWL_QUEUE: append(queue), "play_apps": append(queue)}, {CRAWL_QUEUE: number})
     counts = aggregate(
         warehouse.read(CRAWL_QUEUE).join(decided, "app_id", "left"),

@@ -6,6 +6,7 @@ one document and is short, but any number of lists may name one node, so no step
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 
@@ -14,33 +15,57 @@ from pyspark.sql import DataFrame
 from shelfwatch.functions import sql
 from shelfwatch.operators.relational import absent_from, aggregate, salted_join, union, with_group_totals
 from shelfwatch.session import checkpoint
+from shelfwatch.sources.buckets import BucketedTable, Buckets, bucket_count
+from shelfwatch.sources.files import ScratchFolder
 from shelfwatch.sources.staging import stage
 
 BOTH_WAYS = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
 DOWNHILL = ("greatest(source, target) AS source", "least(source, target) AS target")
 
-_BUCKET = "pmod(hash(string(node)), 4096) AS bucket"
+_BARRED = -1
 _STEPS_PER_CHECKPOINT = 4
 
 
-def breadth_first(lists: DataFrame, starts: DataFrame, barred: DataFrame | None = None) -> Iterator[DataFrame]:
-    """The layers of a search from every ``node`` of ``starts``, to any depth, that enters no ``barred`` node.
+class BreadthFirst:
+    """A search along ``lists`` from every ``node`` of ``starts``, to any depth, that enters no ``barred`` node.
 
-    The starts are the first layer. Each node comes once, with the lowest start at its distance as ``origin``.
-    The links are written once, sorted by a hash bucket of their node. A step asks the scan for the buckets of its
-    layer only, and writes only the next layer, so the part of the graph that is never reached costs nothing more.
+    Iterating gives its layers of (node, origin, hops), the starts first. Each node comes once, with the lowest start
+    at its distance as ``origin``. The lists and the nodes visited are two tables with the same buckets. A step joins
+    them where they lie, shuffles only the nodes that its layer calls and appends the new ones as a partition, so it
+    has the same plan at every depth. Barred nodes simply count as visited.
     """
-    links = lists.selectExpr("node", _BUCKET, "explode(targets) AS target")
-    if barred is not None:
-        closed = barred.selectExpr("node AS target", "true AS barred").distinct()
-        links = salted_join(links, closed, ["target"], "node", "left").where("barred IS NULL").drop("barred")
-    links = stage(links.repartition("bucket").sortWithinPartitions("bucket"))
-    layers = [stage(starts.selectExpr("node", "node AS origin").distinct())]
-    while buckets := [str(bucket) for (bucket,) in layers[-1].selectExpr(_BUCKET).distinct().collect()]:
-        yield layers[-1]
-        followed = links.where(f"bucket IN ({', '.join(buckets)})").join(layers[-1], "node")
-        called = aggregate(followed.selectExpr("target AS node", "origin"), ["node"], origin="min(origin)")
-        layers.append(stage(absent_from(called, *layers, on=["node"])))
+
+    def __init__(self, lists: DataFrame, starts: DataFrame, barred: DataFrame | None = None) -> None:
+        spark, node = lists.sparkSession, lists.schema["node"].dataType.simpleString()
+        folder, buckets = ScratchFolder(spark), Buckets("node", bucket_count(spark))
+        place = folder.qualified(folder.path)
+        self._lists = BucketedTable(spark, f"{place}/lists", f"node {node}, targets ARRAY<{node}>", buckets, "part")
+        self._lists.insert(lists.where("array_size(targets) > 0").select("node", "targets"), 0)
+        folder.remove_on_exit()
+        self._visited = BucketedTable(spark, f"{place}/visited", f"node {node}, origin {node}", buckets, "hops")
+        if barred is not None:
+            self._visited.insert(barred.selectExpr("node", "NULL AS origin"), _BARRED)
+        self._visited.insert(starts.select("node").distinct().selectExpr("node", "node AS origin"), 0)
+        self._depth = 0
+
+    def _beyond(self, hops: int) -> DataFrame:
+        followed = self._visited.between(hops, hops).join(self._lists.between(0, 0), "node")
+        called = aggregate(followed.selectExpr("explode(targets) AS node", "origin"), ["node"], origin="min(origin)")
+        return absent_from(self._visited.buckets.dealt(called), self._visited.between(_BARRED, hops), on=["node"])
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        for hops in itertools.count():
+            if hops > self._depth:
+                self._visited.insert(self._beyond(self._depth), hops)
+                self._depth = hops
+            if (layer := self._visited.between(hops, hops)).isEmpty():
+                return
+            yield layer
+
+    def finish(self) -> tuple[DataFrame, int]:
+        """Search to the end; gives all layers as one table, and their number."""
+        layers = sum(1 for _ in self)
+        return self._visited.between(0, layers), layers
 
 
 def _echoes(nodes: DataFrame, lists: DataFrame, steps: int, damping: float) -> DataFrame:

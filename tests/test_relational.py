@@ -3,16 +3,15 @@
 import random
 import statistics
 from collections import Counter
-from unittest import mock
 
 import pytest
 
 from shelfwatch.analytics.pricing import exact_medians
 from shelfwatch.operators import frontier, graph, relational
-from shelfwatch.sources.staging import stage
+from shelfwatch.sources.buckets import BucketedTable
 from tests.bruteforce.catalogue import components
 from tests.bruteforce.common import grouped
-from tests.support import values_of
+from tests.support import plan_of, values_of
 
 
 @pytest.fixture
@@ -99,23 +98,26 @@ def test_components_of_long_chains_and_a_hub(spark):
 def test_breadth_first_search_has_no_depth_limit(spark):
     ring = spark.range(-1, 20).selectExpr("id AS node", "array(greatest(id, 0) % 19 + 1, 0, 99) AS targets")
     starts, barred = spark.sql("SELECT explode(array(0, -1)) AS node"), spark.sql("SELECT 99 AS node")
-    layers = graph.breadth_first(ring, starts, barred)
+    layers = graph.BreadthFirst(ring, starts, barred)
     assert [values_of(layer, "node", "origin") for layer in layers] == [
         [(-1, -1), (0, 0)],
         *([(node, -1)] for node in range(1, 20)),
     ]
 
 
-def test_a_search_writes_its_layers_and_not_the_island_that_it_never_reaches(spark):
+def test_a_search_has_one_plan_at_every_depth_and_writes_only_its_layers(spark, many_partitions, monkeypatch):
     chain = spark.range(5).selectExpr("id AS node", "array(id + 1, 0) AS targets")
     island = spark.range(100, 20_100).selectExpr("id AS node", "array(id + 1) AS targets")
-    written = []
-
-    def counted_stage(rows):
-        written.append(stage(rows))
-        return written[-1]
-
-    with mock.patch.object(graph, "stage", counted_stage):
-        layers = list(graph.breadth_first(chain.union(island), spark.sql("SELECT 0L AS node")))
-    assert len(layers) == 6
-    assert [rows.count() for rows in written] == [20_010, 1, 1, 1, 1, 1, 1, 0]
+    written, plans = [], []
+
+    def counted_insert(table, rows, number, insert=BucketedTable.insert):
+        plans.append(plan_of(rows))
+        insert(table, rows, number)
+        written.append(table.between(number, number).count())
+
+    monkeypatch.setattr(BucketedTable, "insert", counted_insert)
+    reached, layers = graph.BreadthFirst(chain.union(island), spark.sql("SELECT 0L AS node")).finish()
+    assert layers == 6 and values_of(reached, "node", "hops") == [(node, node) for node in range(6)]
+    assert written == [20_005, 1, 1, 1, 1, 1, 1, 0]
+    assert len({plan.count("\n") for plan in plans[2:]}) == 1 and plan_of(reached).count("FileScan") == 1
+    assert {(plan.count("Bucketed: true"), plan.count("Exchange")) for plan in plans[2:]} == {(3, 1)}
