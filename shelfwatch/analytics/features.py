@@ -42,6 +42,11 @@ def type_count(part: str) -> str:
     return f"array_size(array_distinct({pairs}))"
 
 
+def safety_categories() -> str:
+    """The distinct categories that a data-safety section declares, spelled like those of privacy labels."""
+    return sql.distinct(sql.transform(DECLARED_CATEGORIES, lambda category: f"replace(upper({category}), ' ', '_')"))
+
+
 def label_categories() -> str:
     """The distinct categories in any privacy label, directly or under a purpose."""
 

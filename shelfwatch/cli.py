@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -49,6 +50,23 @@ def _import(warehouse: Warehouse, options: Options) -> None:
         raise DataQualityError(f"line {failure.first_bad_line} of {failure.file_name} is no app id")
 
 
+def _publish(warehouse: Warehouse, options: Options) -> None:
+    """add daily increments to the app export"""
+    landed = warehouse.scan(f"{options.store}_responses")
+    increments.publish_days(warehouse, options.store, landed, options.output, options.days)
+
+
+def _merge(warehouse: Warehouse, options: Options) -> None:
+    """merge the increments of the app export into its base"""
+    increments.merge(warehouse.spark, options.store, options.output)
+
+
+def _refetch(warehouse: Warehouse, options: Options) -> None:
+    """write requests for the apps that are stale or cannot be exported"""
+    freshness = Freshness(timedelta(days=options.max_age), options.as_of)
+    refetch.plan(warehouse, options.store, warehouse.scan(f"{options.store}_responses"), freshness)
+
+
 def _markets(options: Options) -> Markets:
     return Markets(options.country, options.language, tuple(options.extra_countries))
 
@@ -82,6 +100,11 @@ def _play_export(warehouse: Warehouse, options: Options) -> None:
     exports.export_play_prices(warehouse, options.output, options.level)
 
 
+def _play_paths(warehouse: Warehouse, options: Options) -> None:
+    """report the fields that the store has moved within its payloads"""
+    play.discover_paths(warehouse, warehouse.scan("play_responses"))
+
+
 def _apple_spider(warehouse: Warehouse, options: Options) -> None:
     """move the crawl on through the landed listing pages"""
     apple.spider(warehouse, warehouse.scan("apple_pages"), options.storefront)
@@ -108,6 +131,12 @@ def _history(warehouse: Warehouse, options: Options) -> None:
     history.rebuild(warehouse, *(warehouse.scan(feed, schemas.LANDED[feed]) for feed in feeds))
 
 
+def _study(warehouse: Warehouse, options: Options) -> None:
+    """build the analysis table of both stores from their exports"""
+    folders = (f"{options.exports}/{name}" for name in (exports.PLAY_APPS, exports.APPLE_APPS, exports.PLAY_PRICES))
+    exports.export_study_table(warehouse.spark, *folders, options.output)
+
+
 def _audit(warehouse: Warehouse, options: Options) -> None:
     """check the stored tables against their rules"""
     quality.audit(warehouse, options.strict).orderBy("table_name", "rule_name").show(100, truncate=False)
@@ -151,6 +180,13 @@ def _add_store(commands: Commands, store: str) -> Commands:
     parser.set_defaults(store=store, sets_up=True)
     store_commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add(store_commands, "import", _import).add_argument("files", nargs="+")
+    publish = _add(store_commands, "publish", _publish)
+    publish.add_argument("output")
+    publish.add_argument("days", nargs="*", type=date.fromisoformat, help="UTC days; all that have news if none")
+    _add(store_commands, "merge", _merge).add_argument("output")
+    plan = _add(store_commands, "refetch", _refetch)
+    plan.add_argument("--max-age", type=float, default=DEFAULT_FRESHNESS.max_age.days, help="in days")
+    plan.add_argument("--as-of", type=datetime.fromisoformat, help="a time in UTC; by default the latest check")
     return store_commands
 
 
@@ -168,6 +204,7 @@ def _add_play(commands: Commands) -> None:
         command.add_argument("--language", default=DEFAULT_MARKETS.language)
         command.add_argument("--extra-countries", nargs="*", default=DEFAULT_MARKETS.extra_countries)
     _add(commands, "refresh", _play_refresh)
+    _add(commands, "paths", _play_paths)
     layout = _add_export(commands, _play_export).add_mutually_exclusive_group()
     layout.add_argument("--require-similar", action="store_true", help="leave out apps without similar apps")
     layout.add_argument("--by-market", action="store_true", help="one folder per country and language")
@@ -192,6 +229,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_play(_add_store(commands, "play"))
     _add_apple(_add_store(commands, "apple"))
     _add(commands, "history", _history).set_defaults(sets_up=True)
+    study = _add(commands, "study", _study)
+    study.add_argument("exports", help="the folder that holds the exports of both stores")
+    study.add_argument("output")
     _add(commands, "audit", _audit, strict=True)
     _add(commands, "repair", _repair)
     _add(commands, "compact", _compact).add_argument("tables", nargs="+")

@@ -9,9 +9,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.analytics import study
 from shelfwatch.errors import DataQualityError
 from shelfwatch.functions import sql, times
 from shelfwatch.jobs import catalogue
@@ -27,10 +28,13 @@ PLAY_APPS = "play_export"
 PLAY_APPS_BY_MARKET = "play_export_by_market"
 PLAY_PRICES = "play_price_export"
 APPLE_APPS = "apple_export"
+STUDY_TABLE = "app_study"
 QUARANTINE = "_quarantine"
 
 # An export is written once and read often, which pays for a zstd level that manages a few megabytes a second.
 ARCHIVE_LEVEL = 19
+# For what is soon merged or rebuilt.
+WORKING_LEVEL = 3
 
 # That level sets up some 90 MB of tables for every page, and finds repeats by itself. So pages end by size rather
 # than every 20,000 rows, and there are no dictionary pages.
@@ -42,18 +46,23 @@ REQUIRED_PRICE_COLUMNS = ("scraped_when", "app_id", "country", "currency", "pric
 _MARKET = list(documents.MARKET_FIELDS)
 
 
-def _publish(
+def write(
     rows: DataFrame,
     output: str,
     name: str,
     level: int,
     partition_by: Sequence[str] = (),
     only: Sequence[Mapping[str, str]] = (),
-) -> DataFrame:
+) -> None:
+    """Replace the folder ``output/name``, or ``only`` some of its partitions."""
     writer = rows.write.options(**_FEW_PAGES).option("parquet.compression.codec.zstd.level", level)
     with replacing(rows.sparkSession, output, name, only) as draft:
         writer.partitionBy(*partition_by).parquet(draft, compression="zstd")
     logger.info("exported %s/%s", output, name)
+
+
+def _publish(rows: DataFrame, output: str, name: str, level: int, **layout: Sequence) -> DataFrame:
+    write(rows, output, name, level, **layout)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
 
 
@@ -101,7 +110,7 @@ def export_play_apps_by_market(
         if only:
             wanted = sql.array(f"array({sql.literals(pair)})" for pair in only)
             rows = rows.where(f"array_contains({wanted}, {sql.array(_MARKET)})")
-        return _publish(_dealt_to_files(rows), output, PLAY_APPS_BY_MARKET, level, _MARKET, markets)
+        return _publish(_dealt_to_files(rows), output, PLAY_APPS_BY_MARKET, level, partition_by=_MARKET, only=markets)
 
 
 def export_play_prices(warehouse: Warehouse, output: str, level: int = ARCHIVE_LEVEL) -> DataFrame:
@@ -118,3 +127,9 @@ def export_apple_apps(warehouse: Warehouse, output: str, strict: bool = False, l
     """Export the sound Apple documents."""
     with staged(documents.for_export(warehouse.scan("apple_scraped"), "apple"), warehouse.spark) as parsed:
         return _publish(_sound(parsed, "apple", output, APPLE_APPS, strict), output, APPLE_APPS, level)
+
+
+def export_study_table(spark: SparkSession, play_apps: str, apple_apps: str, prices: str, output: str) -> DataFrame:
+    """Build the analysis table of both stores' apps from the folders of the three exports."""
+    table = study.app_table(*map(spark.read.parquet, (play_apps, apple_apps, prices)))
+    return _publish(table, output, STUDY_TABLE, WORKING_LEVEL)

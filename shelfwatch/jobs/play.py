@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelfwatch.jobs import catalogue
 from shelfwatch.operators import frontier, graph
-from shelfwatch.operators.play import prices, responses, sections, settlement, similar
+from shelfwatch.operators.play import paths, prices, responses, sections, settlement, similar
 from shelfwatch.operators.play.envelopes import FETCH_ORDER
 from shelfwatch.operators.relational import absent_from, aggregate, earliest, union
 from shelfwatch.settings import DEFAULT_MARKETS, PLAY_MAX_RETRIES, Markets
@@ -21,6 +21,7 @@ PRICE_MATRIX = "play_price_matrix"
 RETRY_REQUESTS = "play_retry_requests"
 ABANDONED_REQUESTS = "play_abandoned_requests"
 CRAWL_QUEUE = "play_crawl_queue"
+MOVED_FIELDS = "play_moved_fields"
 
 
 def extract_section(warehouse: Warehouse, landed: DataFrame, section: sections.Section, *columns: str) -> DataFrame:
@@ -181,3 +182,15 @@ def plan_retries(warehouse: Warehouse, landed: DataFrame, max_retries: int = PLA
         {RETRY_REQUESTS: replace(backlog.where("NOT give_up")), ABANDONED_REQUESTS: replace(backlog.where("give_up"))}
     )
     return warehouse.read(RETRY_REQUESTS).unionByName(warehouse.read(ABANDONED_REQUESTS))
+
+
+def discover_paths(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """Find the stored documents' values in the latest payloads; returns every path at which a field was seen.
+
+    Fields that seem to sit elsewhere than where extraction reads them are written as a table, and logged.
+    """
+    found = stage(paths.candidates(landed, warehouse.scan("play_scraped")))
+    warehouse.commit({MOVED_FIELDS: replace(paths.moved_fields(found))})
+    for moved in warehouse.read(MOVED_FIELDS).take(len(paths.FIELDS)):
+        logger.warning("%s is read at %s, but was found at %s in %d of %d apps", *moved)
+    return found

@@ -58,10 +58,15 @@ def requested_apps(batches: DataFrame) -> DataFrame:
     )
 
 
+def answered_apps(decoded: DataFrame) -> DataFrame:
+    """The ``requested_apps`` of the complete batches."""
+    return requested_apps(pair(decoded).where(IS_COMPLETE))
+
+
 def settle(decoded: DataFrame, by_latest: bool = False) -> DataFrame:
     """One row per app that a complete batch requested, decided by the earliest such batch, or by the latest."""
     choose = latest if by_latest else earliest
-    decided = choose(requested_apps(pair(decoded).where(IS_COMPLETE)), ["app_id"], ["completed_at", "batch_id"])
+    decided = choose(answered_apps(decoded), ["app_id"], ["completed_at", "batch_id"])
     return decided.selectExpr("*", f"{times.epoch_seconds('completed_at')} AS scraped_when")
 
 
@@ -71,10 +76,15 @@ def deciding_responses(settled: DataFrame) -> DataFrame:
     return scraped.selectExpr("explode(array(lookup_id, privacy_id)) AS response_id").distinct()
 
 
-def with_documents(settled: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Add the JSON ``doc``, details plus privacy labels, and a summary of it; all are null unless scraped."""
+def with_entries(settled: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Add each app's details and privacy labels, from the two responses that decided it."""
     details = responses.entries(decoded, "details").withColumnRenamed("response_id", "lookup_id")
     labels = responses.entries(decoded, "labels").withColumnRenamed("response_id", "privacy_id")
+    return settled.join(labels, ["privacy_id", "app_id"], "left").join(details, ["lookup_id", "app_id"], "left")
+
+
+def with_documents(settled: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Add the JSON ``doc``, details plus privacy labels, and a summary of it; all are null unless scraped."""
     record = f"struct({', '.join(responses.DETAIL_FIELDS)}, privacy_nutrition_labels)"
     added = {
         "title": "title",
@@ -82,10 +92,5 @@ def with_documents(settled: DataFrame, decoded: DataFrame) -> DataFrame:
         "label_count": sql.length("privacy_nutrition_labels"),
         "doc": jv.to_document(record, fractional_seconds=True),
     }
-    return (
-        settled.join(labels, ["privacy_id", "app_id"], "left")
-        .join(details, ["lookup_id", "app_id"], "left")
-        .selectExpr(
-            *settled.columns, *(f"IF(state = 'scraped', {value}, NULL) AS {name}" for name, value in added.items())
-        )
-    )
+    if_scraped = (f"IF(state = 'scraped', {value}, NULL) AS {name}" for name, value in added.items())
+    return with_entries(settled, decoded).selectExpr(*settled.columns, *if_scraped)

@@ -143,6 +143,11 @@ def all_with(scraped: DataFrame, store: str, *fields: str) -> DataFrame:
     return _typed(scraped, store, fields).selectExpr(*_ROW_COLUMNS, *values)
 
 
+def soundness(scraped: DataFrame, store: str) -> DataFrame:
+    """Every row with ``is_sound`` in place of its document."""
+    return _typed(scraped, store, []).drop("doc")
+
+
 def _conforms(shape: keyed.Shape) -> str:
     return sql.let(keyed.parse("doc", shape), lambda parsed: keyed.conforms(parsed, shape))
 
@@ -163,6 +168,12 @@ def for_export(scraped: DataFrame, store: str, *market: str) -> DataFrame:
     return _typed(scraped, store, [*fields, *market]).selectExpr("app_id", *sql.aliased(columns))
 
 
+def export_types(store: str) -> dict[str, str]:
+    """The columns of ``for_export`` that are exported, with their types."""
+    shape = {"app_id": None, "scraped_when": TIME} | SHAPES[store] | ({"similar": [STRING]} if store == "play" else {})
+    return {name: keyed.data_type(inner) for name, inner in shape.items()}
+
+
 def unsound(parsed: DataFrame, store: str) -> DataFrame:
     """Quarantine rows for the documents that ``for_export`` has rejected."""
     return quarantine.entries(

@@ -43,7 +43,7 @@ def play_observations(landed: DataFrame) -> DataFrame:
 def apple_observations(decoded: DataFrame) -> DataFrame:
     """What each complete batch shows of its requested apps, from responses decoded with their ids and details."""
     details = apple_responses.entries(decoded, "details").withColumnRenamed("response_id", "lookup_id")
-    requested = batches.requested_apps(batches.pair(decoded).where(batches.IS_COMPLETE))
+    requested = batches.answered_apps(decoded)
     described = requested.join(details, ["lookup_id", "app_id"], "left")
     return _fetched(described, "apple", "state = 'scraped'", "completed_at", "batch_id")
 

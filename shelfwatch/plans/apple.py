@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.jobs import apple
-from shelfwatch.operators.apple import batches, crawl, pages, responses
+from shelfwatch.operators.apple import batches, crawl, pages, responses, runs
 from shelfwatch.session import checkpoint
 from shelfwatch.sources.warehouse import Warehouse
 
@@ -79,6 +79,13 @@ def spider_open_requests(spark: SparkSession, location: str) -> DataFrame:
     return crawl.open_requests(tables.read("spider_progress"), pages.usable_listings(tables.scan("apple_pages")))
 
 
+def spider_page_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """The stretches of listing pages that are missing before landed ones, so that all can be requested at once."""
+    tables = Warehouse(spark, location)
+    blocks = checkpoint(runs.of_pages(crawl.first_fetches(pages.usable_listings(tables.scan("apple_pages")))))
+    return runs.gaps(checkpoint(runs.advance(tables.read("spider_progress"), blocks)), blocks)
+
+
 def spider_crawl_stats(spark: SparkSession, location: str) -> DataFrame:
     """Pages crawled and apps found, per genre and overall."""
     return crawl.statistics(checkpoint(pages.listings(_pages(spark, location))))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.functions import sql
-from shelfwatch.jobs import exports
-from shelfwatch.operators.relational import aggregate
+from shelfwatch.jobs import exports, increments
+from shelfwatch.operators.relational import aggregate, union
 from shelfwatch.session import new_shared_path
+from shelfwatch.settings import STORES
 from shelfwatch.sources.warehouse import Warehouse
 
 
@@ -43,3 +47,33 @@ def play_export_prices(spark: SparkSession, location: str, output: str | None =
 def apple_export_apps(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The 30-column export of the Apple apps."""
     return exports.export_apple_apps(*_source_and_target(spark, location, output))
+
+
+def catalogue_delta_export(
+    spark: SparkSession, location: str, output: str | None = None, days: Sequence[date] = ()
+) -> DataFrame:
+    """Bring both app exports up to date by an increment for each of the ``days``, by default for all that have news.
+
+    Returns every row of the increments in brief, and whether it ``is_current``: its app's last, which readers get.
+    """
+    tables, target = _source_and_target(spark, location, output)
+    published = (
+        increments.publish_days(tables, store, tables.scan(f"{store}_responses"), target, days).selectExpr(
+            f"'{store}' AS store",
+            "string(app_id) AS app_id",
+            *("day", "action", "source_id", "scraped_when", "title", "price"),
+            "day = max(day) OVER (PARTITION BY app_id) AS is_current",
+        )
+        for store in STORES
+    )
+    return union(published)
+
+
+def app_study_table(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Export both stores, and from that build one table of their apps with measures that can be compared."""
+    tables, target = _source_and_target(spark, location, output)
+    exported = new_shared_path(spark, "export")
+    for export in (exports.export_play_apps, exports.export_apple_apps, exports.export_play_prices):
+        export(tables, exported, level=exports.WORKING_LEVEL)
+    folders = (f"{exported}/{name}" for name in (exports.PLAY_APPS, exports.APPLE_APPS, exports.PLAY_PRICES))
+    return exports.export_study_table(spark, *folders, target)

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.functions.text import register_sql_functions
-from shelfwatch.jobs import catalogue, imports
+from shelfwatch.jobs import catalogue, imports, refetch
 from shelfwatch.operators import frontier, id_lists
 from shelfwatch.operators.apple.crawl import POSITION
 from shelfwatch.operators.relational import memberships, union
-from shelfwatch.settings import STORES
+from shelfwatch.settings import DEFAULT_FRESHNESS, STORES, Freshness
 from shelfwatch.sources.id_files import read_id_files
 from shelfwatch.sources.warehouse import Warehouse
 
@@ -109,3 +109,15 @@ def play_next_queue(spark: SparkSession, location: str) -> DataFrame:
 def apple_request_batches(spark: SparkSession, location: str) -> DataFrame:
     """All open Apple apps, cut into repeatable request batches of 100 ids."""
     return frontier.request_batches(frontier.open_apps(*catalogue.app_tables(Warehouse(spark, location), "apple")))
+
+
+def refetch_plan(
+    spark: SparkSession, location: str, output: str | None = None, freshness: Freshness = DEFAULT_FRESHNESS
+) -> DataFrame:
+    """Queue the settled apps of both stores that are stale or cannot be exported, and write their requests."""
+    tables = Warehouse(spark, location).branch(output)
+    queues = {store: refetch.plan(tables, store, tables.scan(f"{store}_responses"), freshness) for store in STORES}
+    return union(
+        queue.selectExpr(f"'{store}' AS store", "string(app_id) AS app_id", "* EXCEPT (app_id)")
+        for store, queue in queues.items()
+    )

@@ -99,3 +99,9 @@ def play_document_assemble(spark: SparkSession, location: str, output: str | Non
 def payload_layout_drift(spark: SparkSession, location: str) -> DataFrame:
     """Per day, which slots of the details payload are filled and with what, to spot changes of layout."""
     return details.layout_profile(_landed(spark, location))
+
+
+def payload_path_discovery(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Where in the details payload each stored field is found, to mend extraction when the store moves fields."""
+    tables = Warehouse(spark, location).branch(output)
+    return play.discover_paths(tables, tables.scan("play_responses"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 STORES = ("play", "apple")
 
@@ -25,7 +26,16 @@ class Markets:
         return (self.home_country, *self.extra_countries)
 
 
+@dataclass(frozen=True)
+class Freshness:
+    """An app is stale if its last check lies over ``max_age`` before ``as_of``, by default its store's latest check."""
+
+    max_age: timedelta = timedelta(days=30)
+    as_of: datetime | None = None
+
+
 DEFAULT_MARKETS = Markets()
+DEFAULT_FRESHNESS = Freshness()
 
 # The Apple genre ids whose listings are crawled, as inclusive ranges, and the letters of each listing.
 GENRE_RANGES = ((6000, 6018), (6020, 6024), (7001, 7009), (7011, 7019), (13001, 13015), (13017, 13021), (13023, 13030))

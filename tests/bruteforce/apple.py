@@ -241,6 +241,58 @@ def catalogue_history(tables):
             yield dict(store=store, app_id=str(app_id), observations=len(run)) | period | states[run[0]]
 
 
+def answers(tables):
+    """(store, app_id, time, source, listing or None) for all that the stores have said, earliest first."""
+    said = [
+        ("play", row["app_id"], row["fetched_at"], row["response_id"], row if row["outcome"] == "ok" else None)
+        for rows in play.by_app(tables, "ok", "not_found").values()
+        for row in rows
+    ]
+    complete = (row for row in requests(tables) if row["completed_at"])
+    said += [("apple", row["app_id"], row["completed_at"], row["batch_id"], row["doc"]) for row in complete]
+    return grouped(sorted(said, key=lambda answer: answer[2:4]), lambda answer: answer[:2])
+
+
+def catalogue_delta_export(tables):
+    scraped = ((store, row) for store in ("play", "apple") for row in tables[f"{store}_scraped"])
+    stored = {(store, row["app_id"]): row["scraped_when"] for store, row in scraped}
+    for (store, app_id), said in answers(tables).items():
+        days = {one[2].date(): one for one in said if seconds(one[2]) > stored.get((store, app_id), -(2**63))}
+        for day, (*_, time, source_id, listing) in days.items():
+            yield pick(listing or fields(None, "title price"), "title price") | dict(
+                store=store,
+                app_id=str(app_id),
+                day=day,
+                action="upsert" if listing else "delete",
+                source_id=source_id,
+                scraped_when=from_seconds(seconds(time)),
+                is_current=day == max(days),
+            )
+
+
+def refetch_plan(tables):
+    said = answers(tables)
+    for store, ids_per_request in (("play", 1), ("apple", 100)):
+        stored = grouped(tables[f"{store}_scraped"] + tables[f"{store}_not_found"], lambda row: row["app_id"])
+        checked = {
+            app_id: max([row["scraped_when"] for row in rows] + [seconds(one[2]) for one in said[store, app_id]])
+            for app_id, rows in stored.items()
+        }
+        sound, now = {doc["scrape_id"] for doc in catalogue.documents(tables, store)}, max(checked.values(), default=0)
+        broken = (row for row in tables[f"{store}_scraped"] if row["scrape_id"] not in sound)
+        unsound = {row["app_id"] for row in broken if row["scraped_when"] == checked[row["app_id"]]}
+        due = [app_id for app_id in checked if app_id in unsound or now - checked[app_id] > 30 * 86_400]
+        for place, app_id in enumerate(sorted(due, key=lambda one: (one not in unsound, checked[one], one))):
+            yield dict(
+                store=store,
+                app_id=str(app_id),
+                reason="unsound" if app_id in unsound else "stale",
+                last_checked=checked[app_id],
+                queue_position=place + 1,
+                request_no=place // ids_per_request,
+            )
+
+
 class Tags(HTMLParser):
     def __init__(self, source, wanted):
         super().__init__()
@@ -367,6 +419,19 @@ def stream_spider_progress(tables):
         yield row | dict(pages_waiting=sum(number > row["page_reached"] for number in numbers))
 
 
+def spider_page_gaps(tables):
+    pages = first_pages(tables)
+    landed = grouped(sorted(pages), lambda page: page[:2])
+    for row, _ in (walk(pages, **position) for position in tables["spider_progress"]):
+        wanted = row["page_reached"]
+        for page in landed[row["genre"], row["letter"]]:
+            if wanted is not None and page[2] >= wanted:
+                if page[2] > wanted:
+                    gap = dict(first_missing=wanted, last_missing=page[2] - 1)
+                    yield pick(row, "genre letter") | gap | dict(blocks_position=wanted == row["page_reached"])
+                wanted = page[2] + 1 if pages[page]["next_url"] else None
+
+
 def imported_ids(tables):
     listed = [row for row in tables["id_lists"] if row["store"] == "apple"]
     for run in grouped(listed, lambda row: row["run_id"]).values():

@@ -1,5 +1,6 @@
 """The queries over Play responses."""
 
+import math
 import re
 from collections import Counter
 from datetime import datetime, timedelta
@@ -193,6 +194,35 @@ def payload_layout_drift(tables):
     ]
 
 
+def leaves(node, *path):
+    if isinstance(node, list | dict):
+        for step, inner in node.items() if isinstance(node, dict) else enumerate(node):
+            yield from leaves(inner, *path, str(step))
+    elif isinstance(node, str) or is_number(node):
+        yield ".".join(path), node if isinstance(node, str) else float(node)
+
+
+def payload_path_discovery(tables):
+    newest = {row["app_id"]: payload for row, payload in with_payload(tables, 0) if row["kind"] == "app"}
+    texts = {row["scrape_id"]: row["doc"] for row in tables["play_scraped"]}
+    compared, matches = Counter(), Counter()
+    for doc in filter(lambda doc: doc["app_id"] in newest, catalogue.documents(tables, "play")):
+        found = list(leaves(newest[doc["app_id"]]))
+        for name, shape in catalogue.SHAPES["play"].items():
+            value = load_json(texts[doc["scrape_id"]]).get(name) if name == "app_id" else doc[name]
+            value = seconds(value) if isinstance(value, datetime) else value
+            if value and shape in (str, 32, 64, float, datetime):
+                value = math.copysign(math.floor(abs(value) * 1e6 + 0.5), value) if name.endswith("price") else value
+                compared[name] += 1
+                sought = value if shape is str else float(value)
+                matches.update({(name, path) for path, leaf in found if leaf == sought})
+    for name, group in grouped(matches, lambda match: match[0]).items():
+        best = min(group, key=lambda match: (-matches[match], match))
+        for match in group:
+            counts = dict(field_name=name, path=match[1], matches=matches[match], compared=compared[name])
+            yield counts | dict(proposed=match == best and matches[best] > compared[name] / 2)
+
+
 def settlements(tables):
     """The deciding response and the price rows of each app that can be settled."""
     abroad, settled = price_answers(tables), {}
