@@ -11,6 +11,7 @@ import base64
 import itertools
 import math
 from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -144,14 +145,25 @@ class ByteDecoder:
         return pa.StructArray.from_arrays(fields, ["decoded", "head_bytes", "tail_bytes"])
 
 
-def encode(documents: DataFrame, encoder: ByteEncoder) -> DataFrame:
+def _round_trip(texts: pa.Array, encoder: ByteEncoder, decoder: ByteDecoder) -> pa.Array:
+    encoded = encoder.encode(texts)
+    decoded = decoder.decode(encoded.field("ids")).field("decoded")
+    return pa.StructArray.from_arrays([*encoded.flatten(), decoded], [*encoded.type.names, "decoded"])
+
+
+def encode(documents: DataFrame, encoder: ByteEncoder, check_with: ByteDecoder | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids, starts, ends) for every whole ``text``, with the ids as ``TOKEN_TYPE`` bytes.
 
     A token covers the code points from its start up to its end; tokens that share a character all cover it. A null
     or empty text has no tokens. Each input row gives one row, also when it is repeated or has no id, so an empty
     table gives none. Other columns are ignored. Nothing is shuffled, and no executor needs the rank file.
+
+    With ``check_with``, the ids are ``decoded`` again in the same pass, which saves every task a second worker.
     """
-    encoded = map_texts(documents.sparkSession, encoder.encode, "text", _ENCODED).alias("encoded")
+    function, result = encoder.encode, _ENCODED
+    if check_with:
+        function, result = partial(_round_trip, encoder=encoder, decoder=check_with), f"{_ENCODED}, decoded binary"
+    encoded = map_texts(documents.sparkSession, function, "text", result).alias("encoded")
     count = f"length(encoded.ids) DIV {TOKEN_TYPE.itemsize} AS n_tokens"
     return documents.select("doc_id", encoded).selectExpr("doc_id", count, "encoded.*")
 

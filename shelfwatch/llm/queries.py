@@ -222,8 +222,11 @@ def infilled_documents(spark: SparkSession, location: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of byte-level tokens, digests of its ids and of their bytes, and the text they cover."""
     encoder = byte_bpe.ByteEncoder(byte_bpe.read_ranks(recipe.tokenizer_file(recipe.ENCODING_RANKS, tokenizer_dir)))
-    encoded = byte_bpe.encode(text_table(spark, location, "documents"), encoder)
-    sequences = encoded.selectExpr("* EXCEPT (starts, ends)", "nvl(try_element_at(ends, -1), 0L) AS covered_chars")
-    return byte_bpe.decode(sequences, byte_bpe.ByteDecoder(encoder.tokenizer)).selectExpr(
-        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256", "covered_chars"
+    documents, decoder = text_table(spark, location, "documents"), byte_bpe.ByteDecoder(encoder.tokenizer)
+    return byte_bpe.encode(documents, encoder, check_with=decoder).selectExpr(
+        "doc_id",
+        "n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "nvl(try_element_at(ends, -1), 0L) AS covered_chars",
     )

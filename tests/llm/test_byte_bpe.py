@@ -127,7 +127,7 @@ def test_every_row_is_encoded_and_comes_back(spark, encoder, decoder, expected_i
     assert tuples(byte_bpe.decode(encoded, decoder).select("doc_id", "n_tokens", "ids", "text")) == tuples(expected)
 
 
-def test_the_query_digests_the_whole_table_with_one_pass_each_way(spark, corpus_dir, expected_ids):
+def test_the_query_digests_the_whole_table_in_one_pass(spark, corpus_dir, expected_ids):
     result, expected = queries.token_round_trips(spark, corpus_dir), []
     for doc_id, text in stored(corpus_dir, "documents")[["doc_id", "text"]].values:
         ids = expected_ids(text)
@@ -135,4 +135,4 @@ def test_the_query_digests_the_whole_table_with_one_pass_each_way(spark, corpus_
         expected.append((doc_id, len(ids), *digests, len(text)))
     assert tuples(result) == tuples(expected)
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("mapped(") == 2 and "Exchange" not in plan
+    assert plan.count("mapped(") == 1 and "Exchange" not in plan
