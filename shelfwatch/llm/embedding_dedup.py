@@ -3,7 +3,8 @@
 A unit vector u is stored as codes c in [-127, 127] and a scale s, which leave an error e = |u - s c|. By the
 Cauchy-Schwarz inequality a cosine is within e + e' + e e' of the quantised product. Only pairs whose upper bound
 reaches the threshold are computed again in double precision, unless their lower bound proves the link already, as it
-does for nearly all pairs in a crowd of near copies.
+does for nearly all pairs in a crowd of near copies. So tiles first meet as codes alone, and only the vectors that are
+in a doubtful pair go to that meeting again in full. Pairs themselves are never written.
 
 Not every tile needs to meet every other. Each vector resides in the area of its nearest pivot. If two linked vectors
 reside in different areas, the border between them is within half their distance of at least one. So a vector is
@@ -13,6 +14,7 @@ cluster and the more pivots there are, the fewer pairs are multiplied.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -21,14 +23,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfwatch.llm.components import Forest, components
 from shelfwatch.llm.ragged import Ragged
 from shelfwatch.llm.vectors import (
     DIGEST,
+    MEETING,
     Vectors,
+    by_length,
     kmeans,
     matrix,
+    meet,
     meet_in_tiles,
     row_blocks,
     squared_distances,
@@ -42,7 +48,12 @@ TILE_ROWS = 8192
 
 # Far above all rounding in the bounds, and far below the quantisation error.
 _SLACK = 1e-5
-_TALLIES = pa.schema({"node": pa.int64(), "links": pa.int64(), "root": pa.int64()})
+_ROUTED = "vec_id long, copies long, codes binary, scale float, error float, home int, areas array<int>"
+_TALLIES = pa.schema(
+    dict.fromkeys(("node", "links", "root"), pa.int64())
+    | dict.fromkeys(("doubted_probe", "doubted_resident"), pa.bool_())
+    | dict.fromkeys(MEETING, pa.int32())
+)
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -65,6 +76,15 @@ class Quantised(NamedTuple):
         errors = np.linalg.norm(units - codes * scales[:, None], axis=1)
         return cls(codes, scales.astype(np.float32), errors.astype(np.float32))
 
+    @classmethod
+    def from_columns(cls, rows: pa.Table) -> Quantised:
+        codes = Ragged.from_strings(rows["codes"].combine_chunks()).values.view(np.int8).reshape(len(rows), -1)
+        return cls(codes, rows["scale"].to_numpy(), rows["error"].to_numpy())
+
+    def columns(self) -> dict[str, pa.Array | np.ndarray]:
+        codes = Ragged.of(self.codes.ravel(), [self.codes.shape[1]] * len(self.codes)).to_binary()
+        return {"codes": codes.cast(pa.binary()), "scale": self.scales, "error": self.errors}
+
 
 class Candidates(NamedTuple):
     """For some ``rows`` and ``columns`` of a tile product, the pairs that may reach the threshold and that must."""
@@ -93,68 +113,97 @@ def screen(left: Quantised, right: Quantised, threshold: float) -> Iterator[Cand
             yield Candidates(block.start + rows, columns, leads >= -margins, leads >= margins)
 
 
-def _route(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
-    """Add each vector's ``home`` and the ``areas`` that it is compared with, which include its home."""
+def _route(
+    batches: Iterator[pa.RecordBatch], pivots: dict[int, np.ndarray], threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """Each vector's codes, its ``home`` and the ``areas`` that it is compared with, which include its home."""
     half_distance = math.sqrt(max(2 - 2 * threshold, 0)) / 2 + _SLACK
-    for batch in batches:
-        for rows in row_blocks(len(batch), len(pivots)):
-            distances = squared_distances(unit_rows(matrix(batch["vector"][rows])), pivots)
+    first_areas = dict(zip(pivots, itertools.accumulate(map(len, pivots.values()), initial=0)))
+    for dimension, batch in itertools.chain.from_iterable(map(by_length, batches)):
+        centres, numbers = pivots[dimension], first_areas[dimension] + np.arange(len(pivots[dimension]), dtype=np.int32)
+        for rows in row_blocks(len(batch), len(centres)):
+            units = unit_rows(matrix(batch["vector"][rows]))
+            distances = squared_distances(units, centres)
             homes = distances.argmin(axis=1)
-            gaps = np.sqrt(np.maximum(squared_distances(pivots[homes], pivots), 0))
+            gaps = np.sqrt(np.maximum(squared_distances(centres[homes], centres), 0))
             is_near = distances - distances.min(axis=1, keepdims=True) <= 2 * half_distance * gaps + _SLACK
-            areas = Ragged.of(np.nonzero(is_near)[1], is_near.sum(axis=1)).to_lists()
-            yield batch[rows].append_column("home", pa.array(homes)).append_column("areas", areas)
+            areas = Ragged.of(numbers[np.nonzero(is_near)[1]], is_near.sum(axis=1)).to_lists()
+            kept = {name: batch[name][rows] for name in ("vec_id", "copies")}
+            yield pa.record_batch(kept | Quantised.of(units).columns() | {"home": numbers[homes], "areas": areas})
 
 
-def _tally(residents: pa.Table, probes: pa.Table, threshold: float) -> pa.Table:
-    """For each vector with a link between two tiles: how many rows it links with, and its root in their forest."""
-    if not len(residents) or not len(probes):
-        return _TALLIES.empty_table()
-    probe_units, resident_units = unit_rows(matrix(probes["vector"])), unit_rows(matrix(residents["vector"]))
-    both = pa.concat_tables([probes.select(["vec_id", "copies"]), residents.select(["vec_id", "copies"])])
-    names, firsts, nodes = np.unique(both["vec_id"].to_numpy(), return_index=True, return_inverse=True)
-    copies, links, forest = both["copies"].to_numpy()[firsts], np.zeros(len(names), np.int64), Forest(len(names))
+def _first_meetings(residents: pa.Table, probes: pa.Table, threshold: float) -> Iterator[Candidates]:
+    """``screen`` for two tiles, without the pairs that count at another meeting."""
     area, homes = residents["area"][0].as_py(), probes["home"].to_numpy()
+    probe_ids, resident_ids = probes["vec_id"].to_numpy(), residents["vec_id"].to_numpy()
     areas = Ragged.from_lists(residents["areas"].combine_chunks())
     visits = areas.rows << 32 | areas.values
-
-    candidates = screen(Quantised.of(probe_units), Quantised.of(resident_units), threshold)
-    for probe, resident, possible, certain in candidates:
-        left, right = nodes[probe], nodes[len(probes) + resident]
+    for probe, resident, possible, certain in screen(*map(Quantised.from_columns, (probes, residents)), threshold):
         # Two vectors that visit each other's homes meet twice. The meeting counts at which the lower one is the probe.
         distinct_homes, home_numbers = np.unique(homes[probe], return_inverse=True)
         visit_back, home = resident << 32 | distinct_homes[:, None], homes[probe, None]
         meets_again = (visits.take(visits.searchsorted(visit_back), mode="clip") == visit_back)[home_numbers]
-        linked = possible & (~meets_again | (home < area) | (home == area) & (left[:, None] < right))
-        doubtful = np.argwhere(linked & ~certain)
-        for part in row_blocks(len(doubtful), probe_units.shape[1]):
-            rows, columns = doubtful[part].T
-            cosines = np.einsum("ij,ij->i", probe_units[probe[rows]], resident_units[resident[columns]])
-            linked[rows, columns] = cosines >= threshold
+        counts = ~meets_again | (home < area) | (home == area) & (probe_ids[probe, None] < resident_ids[resident])
+        yield Candidates(probe, resident, possible & counts, certain & counts)
+
+
+def _confirmed(doubtful: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """Those of the marked pairs of unit vectors whose cosine, in double precision, reaches the threshold."""
+    linked, pairs = np.zeros_like(doubtful), np.argwhere(doubtful)
+    for part in row_blocks(len(pairs), left.shape[1]):
+        rows, columns = pairs[part].T
+        linked[rows, columns] = np.einsum("ij,ij->i", left[rows], right[columns]) >= threshold
+    return linked
+
+
+def _tally(residents: pa.Table, probes: pa.Table, threshold: float, in_full: bool) -> pa.Table:
+    """For each vector with a link or a doubt between two tiles: how many rows it links with, and its root there.
+
+    From codes alone this counts the certain links. With the vectors ``in_full`` it counts only those among the doubts.
+    """
+    if not len(residents) or not len(probes):
+        return _TALLIES.empty_table()
+    both = pa.concat_tables([probes.select(["vec_id", "copies"]), residents.select(["vec_id", "copies"])])
+    names, firsts, nodes = np.unique(both["vec_id"].to_numpy(), return_index=True, return_inverse=True)
+    copies, links, forest = both["copies"].to_numpy()[firsts], np.zeros(len(names), np.int64), Forest(len(names))
+    units = [unit_rows(matrix(side["vector"])) for side in (probes, residents) if in_full]
+    doubted = np.zeros((2, len(names)), bool)
+    for probe, resident, possible, certain in _first_meetings(residents, probes, threshold):
+        left, right, doubtful = nodes[probe], nodes[len(probes) + resident], possible & ~certain
+        linked = _confirmed(doubtful, units[0][probe], units[1][resident], threshold) if in_full else certain
+        doubted[0, left] |= doubtful.any(axis=1)
+        doubted[1, right] |= doubtful.any(axis=0)
         links[left] += np.einsum("ij,j->i", linked, copies[right])
         links[right] += np.einsum("ij,i->j", linked, copies[left])
         forest.link_marked(left, right, linked)
-    return pa.table([names, links, names[forest.roots]], schema=_TALLIES).filter(links > 0)
+    meeting = [pa.repeat(residents[key][0], len(names)) for key in MEETING]
+    tallies = pa.table([names, links, names[forest.roots], *doubted, *meeting], schema=_TALLIES)
+    return tallies.filter((links > 0) | doubted.any(axis=0))
 
 
 def _tallies(points: DataFrame, vectors: Vectors, threshold: float, tile_rows: int, seed: int) -> DataFrame:
     """(node, links, root) from all tile pairs of the distinct ``points`` (vec_id, vector, copies)."""
-    schema = "node long, links long, root long"
-    if not vectors.count:
-        return points.sparkSession.createDataFrame([], schema)
-    pivots = kmeans(unit_rows(vectors.sample(seed)), 2 * vectors.count // tile_rows + 1, seed)
-    route = partial(_route, pivots=pivots, threshold=threshold)
-    routed = stage(points.mapInArrow(route, f"{points.schema.toDDL()}, home long, areas array<long>"))
-    residents = routed.selectExpr("vec_id", "vector", "copies", "areas", "home AS area")
-    probes = routed.selectExpr("vec_id", "vector", "copies", "home", "explode(areas) AS area")
+    # A length that is too rare to be sampled is one area.
+    pivots = {dimension: np.zeros((1, dimension)) for dimension in vectors.counts}
+    for dimension, sample in vectors.samples(seed).items():
+        pivots[dimension] = kmeans(unit_rows(sample), 2 * vectors.counts[dimension] // tile_rows + 1, seed)
+    routed = stage(points.mapInArrow(partial(_route, pivots=pivots, threshold=threshold), _ROUTED))
+    residents = routed.withColumnRenamed("home", "area")
+    probes = routed.selectExpr("* EXCEPT (areas)", "explode(areas) AS area")
     tiles = aggregate(
         probes,
         ["area"],
         resident_tiles=f"ceil(count_if(home = area) / {tile_rows})",
         probe_tiles=f"ceil(count(*) / {2 * tile_rows})",
     )
-    tiles = stage(tiles.where("resident_tiles > 0"))
-    return stage(meet_in_tiles(residents, probes, tiles, partial(_tally, threshold=threshold), schema))
+    tiles, schema = stage(tiles.where("resident_tiles > 0")), from_arrow_schema(_TALLIES).toDDL()
+    by_codes, in_full = (partial(_tally, threshold=threshold, in_full=flag) for flag in (False, True))
+    first = stage(meet_in_tiles(residents, probes, tiles, by_codes, schema))
+
+    recalls = first.where("doubted_probe OR doubted_resident").withColumnRenamed("node", "vec_id")
+    recalled = stage(recalls.drop("links", "root").join(routed, "vec_id").join(points.drop("copies"), "vec_id"))
+    second = stage(meet(recalled.where("doubted_resident"), recalled.where("doubted_probe"), in_full, schema))
+    return first.union(second).select("node", "links", "root")
 
 
 def link_embeddings(
@@ -163,10 +212,11 @@ def link_embeddings(
     """(vec_id, n_links, component_id) for every row, linking all pairs with a cosine of ``threshold`` or more.
 
     ``n_links`` counts the other vectors linked directly, and ``component_id`` is the lowest id reached by links.
-    A vector that is null, zero, not finite, holds a null or is not of the table's usual length links with nothing,
-    nor does a row without an id, which has no component either. Rows with the same id are one vector and get the
-    same result. Equal vectors always link, and are compared once for all. Other columns are ignored. ``tile_rows``
-    bounds a task's memory and ``seed`` draws the pivots' sample; neither changes the result.
+    A vector that is null, zero, not finite or holds a null links with nothing, nor does a row without an id, which
+    has no component either. Vectors link only with those of their own length. Rows with the same id are one vector
+    and get the same result, and an empty table gives no rows. Equal vectors always link, and are compared once for
+    all. Other columns are ignored. ``tile_rows`` bounds a task's memory and ``seed`` draws the pivots' sample;
+    neither changes the result.
     """
     ship_library(embeddings.sparkSession)
     vectors = usable_vectors(embeddings)

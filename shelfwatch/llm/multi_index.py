@@ -25,6 +25,7 @@ from shelfwatch.functions import sql
 from shelfwatch.llm.ragged import Ragged
 from shelfwatch.llm.vectors import (
     DIGEST,
+    Vectors,
     kmeans,
     matrix,
     meet_in_tiles,
@@ -35,7 +36,7 @@ from shelfwatch.llm.vectors import (
     usable_vectors,
 )
 from shelfwatch.llm.workers import ship_library
-from shelfwatch.operators.relational import aggregate, lookup_join, top_per_group
+from shelfwatch.operators.relational import aggregate, lookup_join, top_per_group, union
 from shelfwatch.sources.staging import stage
 
 # Centroids per half. Its square bounds the table of cell sizes, the only part of an index that is not distributed.
@@ -110,23 +111,21 @@ class MultiIndex:
         return usable_rows(queries).where(f"size(vector) = {self.dimension}")
 
 
-def build_index(embeddings: DataFrame, entries_per_cell: int = ENTRIES_PER_CELL, seed: int = 0) -> MultiIndex:
-    """Index every row of (vec_id, embedding); only the codebooks are fitted on a sample, of ``SAMPLE_VALUES``.
-
-    Vectors that are null, zero, not finite, hold a null or are not of the table's usual length take no part, nor
-    do rows without an id. Rows with the same id are one entry. Other columns are ignored.
-    """
-    ship_library(embeddings.sparkSession)
-    vectors = usable_vectors(embeddings)
-    centroids = min(math.isqrt(vectors.count // entries_per_cell) + 1, MAX_CENTROIDS)
-    codebooks = Codebooks.fit(vectors.sample(seed), centroids, seed)
+def build_index(
+    vectors: Vectors, dimension: int, entries_per_cell: int = ENTRIES_PER_CELL, seed: int = 0
+) -> MultiIndex:
+    """Index all vectors of one length; only the codebooks are fitted on a sample, of ``SAMPLE_VALUES``."""
+    ship_library(vectors.rows.sparkSession)
+    vectors = vectors.of_length(dimension)
+    centroids = min(math.isqrt(vectors.counts[dimension] // entries_per_cell) + 1, MAX_CENTROIDS)
+    codebooks = Codebooks.fit(vectors.samples(seed).get(dimension, np.empty((0, dimension))), centroids, seed)
 
     @F.arrow_udf("long")
     def cell_of(lists: pa.Array) -> pa.Array:
         return pa.array(codebooks.cells(matrix(lists)))
 
     entries = stage(vectors.rows.selectExpr("*", DIGEST).withColumn("cell", cell_of("vector")))
-    return MultiIndex(entries, codebooks, vectors.dimension)
+    return MultiIndex(entries, codebooks, dimension)
 
 
 class _Entries:
@@ -255,3 +254,18 @@ def search(index: MultiIndex, queries: DataFrame, count: int, budget: int, tile_
     compare = partial(_search_tile, count=count)
     found = meet_in_tiles(residents, visits.join(queries, "vec_id"), tiles, compare, _FOUND_COLUMNS)
     return _ranked(found, count).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest(embeddings: DataFrame, queries: DataFrame, count: int = 10, recall: float = 0.97) -> DataFrame:
+    """``search`` all rows of (vec_id, embedding) with the budget that ``recall`` takes.
+
+    Vectors of different lengths have no distance, so each length that a query has gets an index of its own. Vectors
+    that are null, zero, not finite or hold a null take no part, nor do rows without an id. Rows with the same id are
+    one entry, an empty table gives no rows, and other columns are ignored.
+    """
+    vectors, found = usable_vectors(embeddings), []
+    asked = {length for (length,) in queries.selectExpr("array_size(embedding)").distinct().collect()}
+    for dimension in sorted(asked & vectors.counts.keys()) or [1]:
+        index = build_index(vectors, dimension).contenders(count)
+        found.append(search(index, queries, count, measure_budget(index, queries, count, recall)))
+    return union(found)

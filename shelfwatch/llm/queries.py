@@ -35,7 +35,8 @@ WITH RECURSIVE usable AS (
 ), links AS (
     SELECT a.vec_id, b.vec_id AS other
     FROM usable a JOIN usable b
-        ON a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= {recipe.MIN_COSINE}
+        ON a.vec_id <> b.vec_id
+        AND IF(len(a.vector) = len(b.vector), list_cosine_similarity(a.vector, b.vector), 0) >= {recipe.MIN_COSINE}
 ), reached AS (
     SELECT vec_id, vec_id AS other FROM embeddings
     UNION
@@ -175,10 +176,7 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, location: str) -> DataFrame:
     """The ten nearest other embeddings, by Euclidean distance, of each one whose id is a multiple of a hundred."""
     embeddings = table(spark, location, "embeddings")
-    index = multi_index.build_index(embeddings).contenders(recipe.NEIGHBOURS)
-    queries = embeddings.where(f"vec_id % {recipe.QUERY_SPACING} = 0")
-    budget = multi_index.measure_budget(index, queries, recipe.NEIGHBOURS)
-    return multi_index.search(index, queries, recipe.NEIGHBOURS, budget)
+    return multi_index.nearest(embeddings, embeddings.where(f"vec_id % {recipe.QUERY_SPACING} = 0"), recipe.NEIGHBOURS)
 
 
 def simhash_duplicates(spark: SparkSession, location: str) -> DataFrame:

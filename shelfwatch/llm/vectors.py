@@ -24,22 +24,33 @@ MATRIX_ENTRIES = 2**21
 # Stands for a vector wherever equal ones are grouped, so that the vector itself need not be a key.
 DIGEST = "unhex(sha2(string(vector), 256)) AS digest"
 
+# The key of one pair of tiles.
+MEETING = ("area", "resident_tile", "probe_tile")
+
+Compare = Callable[[pa.Table, pa.Table], pa.Table]
+
 _KMEANS_STEPS = 8
 
 
 @dataclass(frozen=True)
 class Vectors:
-    """Staged ``rows`` of (vec_id, vector), with unique ids and ``dimension`` finite components, not all zero."""
+    """Staged ``rows`` of (vec_id, vector) with unique ids and a direction. Each length is a space of its own."""
 
     rows: DataFrame
-    count: int
-    dimension: int
+    counts: dict[int, int]
 
-    def sample(self, seed: int) -> np.ndarray:
-        """A repeatable sample of ``SAMPLE_VALUES`` numbers at most. Only ids are sorted to draw it."""
-        draw = self.rows.select("vec_id", F.xxhash64("vec_id", F.lit(seed)).alias("draw"))
-        drawn = draw.orderBy("draw").limit(max(SAMPLE_VALUES // self.dimension, 1))
-        return matrix(self.rows.join(F.broadcast(drawn), "vec_id").toArrow().sort_by("draw")["vector"])
+    def of_length(self, dimension: int) -> Vectors:
+        return Vectors(self.rows.where(f"size(vector) = {dimension}"), {dimension: self.counts.get(dimension, 0)})
+
+    def samples(self, seed: int) -> dict[int, np.ndarray]:
+        """A repeatable sample that stops at ``SAMPLE_VALUES`` numbers, by length. Only ids are sorted to draw it."""
+        values = sum(dimension * count for dimension, count in self.counts.items())
+        rows = self.rows.withColumn("draw", F.xxhash64("vec_id", F.lit(seed)))
+        draws = rows.selectExpr("draw", "size(vector) AS size").orderBy("draw")
+        draws = draws.limit(max(SAMPLE_VALUES * sum(self.counts.values()) // max(values, 1), 1)).toArrow()
+        drawn = draws["draw"][: np.cumsum(draws["size"].to_numpy()).searchsorted(SAMPLE_VALUES) + 1]
+        sample = rows.where(F.col("draw") <= pc.max(drawn).as_py()).toArrow().sort_by("draw")
+        return {dimension: matrix(same["vector"]) for dimension, same in by_length(sample)}
 
 
 def usable_rows(embeddings: DataFrame) -> DataFrame:
@@ -52,11 +63,15 @@ def usable_rows(embeddings: DataFrame) -> DataFrame:
 
 
 def usable_vectors(embeddings: DataFrame) -> Vectors:
-    """The ``usable_rows`` of the most common length; vectors of another length are not from the same space."""
+    """All ``usable_rows``, with how many there are of each length."""
     rows = stage(usable_rows(embeddings).selectExpr("*", "size(vector) AS dimension"))
-    commonest = aggregate(rows, ["dimension"], vectors="count(*)").orderBy(F.desc("vectors"), "dimension").first()
-    dimension, count = commonest or (1, 0)
-    return Vectors(rows.where(f"dimension = {dimension}").drop("dimension"), count, dimension)
+    return Vectors(rows.drop("dimension"), dict(aggregate(rows, ["dimension"], vectors="count(*)").collect()))
+
+
+def by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    """Each length that a ``vector`` has, with its rows."""
+    lengths = pc.list_value_length(rows["vector"]).to_numpy()
+    return ((dimension, rows.filter(lengths == dimension)) for dimension in np.unique(lengths).tolist())
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -99,11 +114,7 @@ def kmeans(points: np.ndarray, count: int, seed: int) -> np.ndarray:
 
 
 def meet_in_tiles(
-    residents: DataFrame,
-    probes: DataFrame,
-    tiles: DataFrame,
-    compare: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    residents: DataFrame, probes: DataFrame, tiles: DataFrame, compare: Compare, schema: str
 ) -> DataFrame:
     """Run ``compare`` so that every resident meets every probe of the same ``area`` in exactly one call.
 
@@ -112,14 +123,18 @@ def meet_in_tiles(
     """
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # Both sides may come from one table; under new aliases Spark can tell their columns apart.
         return rows.join(F.broadcast(tiles), "area").selectExpr(
-            *sql.aliased({column: column for column in rows.columns if column != "area"}),
+            *(column for column in rows.columns if column != "area"),
             "int(area) AS area",
             f"int(pmod(xxhash64(vec_id), {own}_tiles)) AS {own}_tile",
             f"explode(sequence(0, int({other}_tiles) - 1)) AS {other}_tile",
         )
 
-    keys = ("area", "resident_tile", "probe_tile")
-    left, right = dealt(residents, "resident", "probe"), dealt(probes, "probe", "resident")
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(lambda a, b: compare(a, b), schema)
+    return meet(dealt(residents, "resident", "probe"), dealt(probes, "probe", "resident"), compare, schema)
+
+
+def meet(residents: DataFrame, probes: DataFrame, compare: Compare, schema: str) -> DataFrame:
+    """Run ``compare`` once on the residents and the probes of each ``MEETING``."""
+    # Both sides may come from one table; under new aliases Spark can tell their columns apart.
+    left, right = (side.toDF(*side.columns).groupBy(*MEETING) for side in (residents, probes))
+    return left.cogroup(right).applyInArrow(lambda a, b: compare(a, b), schema)

@@ -1,9 +1,13 @@
+import itertools
+from collections import Counter
+
 import duckdb
 import numpy as np
 import pytest
 
 from shelfwatch.llm import queries
 from shelfwatch.llm.embedding_dedup import Quantised, link_embeddings, screen, unit_rows
+from shelfwatch.llm.vectors import meet
 from tests.llm.corpus import embedding_frame, lowest_reachable, stored, tuples, unusable_vectors
 
 
@@ -44,6 +48,33 @@ def test_links_are_those_of_all_pairs_across_areas_tiles_and_copies(spark):
     assert tuples(link_embeddings(embedding_frame(spark, enumerate(vectors)), tile_rows=24)) == tuples(expected)
 
 
+def test_each_length_links_within_itself_even_if_it_is_too_rare_to_be_sampled(spark, monkeypatch):
+    monkeypatch.setattr("shelfwatch.llm.vectors.SAMPLE_VALUES", 60)
+    random = np.random.default_rng(1)
+    spaces = [random.normal(size=(150, 3)), random.normal(size=(100, 4)), np.ones((3, 8)), [[1, 0], [1, 0.1], [0, 1]]]
+    units = [unit for space in spaces for unit in unit_rows(np.array(space, float))]
+    pairs = itertools.permutations(enumerate(units), 2)
+    links = [(a, b) for (a, one), (b, other) in pairs if len(one) == len(other) and one @ other >= 0.95]
+    lowest, counts = lowest_reachable(range(len(units)), links), Counter(one for one, _ in links)
+    found = link_embeddings(embedding_frame(spark, enumerate(units)), tile_rows=32)
+    assert tuples(found) == tuples((vec_id, counts[vec_id], lowest[vec_id]) for vec_id in lowest)
+
+
+def test_tiles_meet_as_codes_and_only_doubtful_vectors_travel_in_full(spark, monkeypatch):
+    def recording(residents, probes, *others):
+        meetings.append(("vector" in residents.columns + probes.columns, residents.count(), probes.count()))
+        return meet(residents, probes, *others)
+
+    meetings, axes = [], np.eye(40)
+    for module in ("vectors", "embedding_dedup"):
+        monkeypatch.setattr(f"shelfwatch.llm.{module}.meet", recording)
+    cosines = (0.95 + 1e-9, 0.95 - 1e-9, 0.999)
+    turned = [cosine * axes[axis] + np.sqrt(1 - cosine**2) * axes[-1] for axis, cosine in enumerate(cosines)]
+    found = link_embeddings(embedding_frame(spark, enumerate([*axes, *turned])))
+    assert tuples(found.where("n_links > 0")) == [(0, 1, 0), (2, 1, 2), (40, 1, 0), (42, 1, 2)]
+    assert meetings == [(False, 43, 43), (True, 2, 2)]
+
+
 def test_odd_rows_link_as_documented(spark):
     unusable = list(enumerate(unusable_vectors(3), 10))
     usable = [(3, [1e200, 0, 0]), (3, [1e200, 0, 0]), (2, [1e-200, 0, 0]), (-1, [0, 1, 0]), (4, [-1, 0, 0])]
@@ -59,7 +90,7 @@ def test_an_empty_table_has_no_links(spark):
 def test_the_query_matches_its_statement(spark, corpus_dir, tmp_path):
     vectors = np.stack(stored(corpus_dir, "embeddings").embedding).astype(float)
     near_copies = vectors[np.arange(150) // 3] + np.random.default_rng(0).normal(0, 0.04, (150, vectors.shape[1]))
-    rows = enumerate([*vectors, *near_copies, *unusable_vectors(vectors.shape[1])[:-1]])
+    rows = enumerate([*vectors, *near_copies, *unusable_vectors(vectors.shape[1]) * 2])
     embedding_frame(spark, rows).select("vec_id", "embedding").write.parquet(str(tmp_path / "embeddings.parquet"))
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW embeddings AS FROM read_parquet('{tmp_path}/embeddings.parquet/*.parquet')")
