@@ -3,7 +3,8 @@
 A linear classifier gives every block of text its log-odds of being content. They become the capacities of arcs from
 the source or to the sink. Blocks that follow each other, or are close in the tree of elements, are joined by edges
 that charge for labelling them differently. So a one-word line inside an article stays, and a fluent sentence amid
-menus goes. The classifier's weights are set by hand, as pages come without labels.
+menus goes. Only landmarks such as ``nav`` weigh more than anything else; a class name or a heading is a cost that
+prose and neighbours can outweigh. The classifier's weights are set by hand, as pages come without labels.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwatch.llm.min_cut import source_side
-from shelfwatch.llm.page_blocks import Block, Element, Page, read_page
+from shelfwatch.llm.page_blocks import FURNITURE_CAPTION, Block, Element, Page, read_page
 from shelfwatch.llm.page_layout import Layout
 from shelfwatch.llm.workers import map_texts
 
@@ -32,42 +33,62 @@ WEIGHTS = {
     "link_share": -5.0,
     "notice": -3.5,
     "in_body": 3.5,
+    "body_prose": 0.6,
     "in_article": 2.5,
     "beside_article": -3.0,
-    "in_furniture": -20.0,
+    "in_landmark": -20.0,
+    "caption": -7.0,
+    "header_line": -7.0,
+    "lead": 6.0,
+    "named_furniture": -6.3,
+    "named_by_topic": 5.3,
+    "under_comment_heading": -6.0,
+    "story_resumes": 5.0,
+    "among_sections": 1.5,
+    "in_thread": -3.0,
+    "signed": -4.0,
+    "announced": -3.0,
 }
 
 # Log-odds that it costs to part two blocks with the same parent; each further step through the tree halves it.
 ADJACENCY, KINSHIP = 1.6, 0.8
+# A region's edge is a likely place for the cut, so neighbours that differ in one of these hold together less.
+BORDERS, ACROSS_BORDER = ("named_furniture", "under_comment_heading", "in_thread"), 0.25
 
 # Phrases typical of legal notices and calls to action.
 _NOTICE = re.compile(
     r"©|all rights reserved|\bcookies\b|privacy policy|terms of (?:use|service)|newsletter|subscribe|sign (?:in|up)"
     r"|advertisement|sponsored|share (?:this|on)|read more|leave a (?:comment|reply)"
 )
-_NOTICE_CHARS = 250
+# A block with one such phrase in this many characters counts fully as a notice.
+_CHARS_PER_PHRASE = 250
 _CAPACITY_UNITS = 16
 
 
 def block_features(page: Page) -> Iterator[dict[str, float]]:
     """What the classifier knows of each block."""
     layout = Layout(page)
-    opening = next((place for place, block in enumerate(page.blocks) if block in layout.headlines), 0)
     for place, block in enumerate(page.blocks):
         text, in_article, is_headline = block.text, block.element in layout.article, layout.headlines == {block}
-        may_be_notice = (place < opening or not in_article) and len(text) <= _NOTICE_CHARS
-        yield {
+        phrases = len(_NOTICE.findall(text.lower())) if place < layout.opening or not in_article else 0
+        yield dict.fromkeys(layout.comment_cues.get(block, ()), 1) | {
             "bias": 1,
             "length": min(math.log2(1 + len(text) / 40), 3),
             "sentence": block.is_sentence,
             "headline": is_headline,
-            "above_headline": place < opening,
+            "above_headline": place < layout.opening,
             "link_share": block.link_share,
-            "notice": may_be_notice and bool(_NOTICE.search(text.lower())),
+            "notice": min(phrases * _CHARS_PER_PHRASE / len(text), 1),
             "in_body": block.element in layout.body,
+            "body_prose": min(block.plain_length / 1000, 1) * (block.element in layout.body),
             "in_article": in_article,
             "beside_article": bool(layout.article) and not in_article and not is_headline,
-            "in_furniture": block in layout.furniture,
+            "in_landmark": block.element in layout.landmarks,
+            "caption": block not in layout.headlines and bool(FURNITURE_CAPTION.fullmatch(text)),
+            "header_line": layout.is_header_line(block),
+            "lead": layout.is_lead(block),
+            "named_furniture": block.element in layout.named,
+            "named_by_topic": block.element in layout.named_by_topic,
         }
 
 
@@ -80,10 +101,11 @@ def _closeness(left: Element, right: Element) -> float:
     return 0
 
 
-def smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
+def smoothness_edges(blocks: list[Block], features: list[dict[str, float]]) -> Iterator[tuple[int, int, float]]:
     """Edges between neighbours in page order, and between like siblings that something else has come between."""
     for place, (before, after) in enumerate(itertools.pairwise(blocks)):
-        yield place, place + 1, ADJACENCY * _closeness(before.element, after.element)
+        is_border = any(features[place].get(name, 0) != features[place + 1].get(name, 0) for name in BORDERS)
+        yield place, place + 1, ADJACENCY * _closeness(before.element, after.element) * ACROSS_BORDER**is_border
     last_places: dict[tuple[Element | None, str], int] = {}
     for place, block in enumerate(blocks):
         kind = block.element.container, block.element.tag
@@ -95,8 +117,9 @@ def smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
 def main_text(markup: str, weights: Mapping[str, float] = WEIGHTS) -> str:
     """The blocks of one page that the minimum cut labels as content, one per line."""
     page = read_page(markup.removeprefix("\ufeff"))
-    log_odds = [sum(weights[name] * value for name, value in features.items()) for features in block_features(page)]
-    edges = [(left, right, round(weight * _CAPACITY_UNITS)) for left, right, weight in smoothness_edges(page.blocks)]
+    features = list(block_features(page))
+    log_odds = [sum(weights[name] * value for name, value in known.items()) for known in features]
+    edges = [(*ends, round(weight * _CAPACITY_UNITS)) for *ends, weight in smoothness_edges(page.blocks, features)]
     is_content = source_side([round(odds * _CAPACITY_UNITS) for odds in log_odds], edges)
     return "\n".join(block.text for block in itertools.compress(page.blocks, is_content))
 
@@ -110,7 +133,8 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = WEIGHTS)
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by line feeds.
     A page that is null, empty or all boilerplate gives an empty text, and a block whose labels tie is boilerplate.
-    Each input row gives one row, also when it is repeated or has no id. Other columns are ignored.
+    Each input row gives one row, also when it is repeated or has no id, so an empty table gives none. Other columns
+    are ignored.
     """
     text = map_texts(pages.sparkSession, partial(_main_texts, weights=dict(weights)), "html", "string")
     return pages.select("page_id", "url", text.alias("text"))

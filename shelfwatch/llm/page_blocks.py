@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from enum import Enum, auto
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 from shelfwatch.functions.html_text import decode_references
 
@@ -25,11 +26,14 @@ FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 # ARIA roles, and words in class names and ids, that tell what an element is for.
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs byline comment "
-    "commentlist comments consent cookie cookies copyright discussion disqus foot footer gdpr legal login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popular popup promo recommended related "
-    "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar "
-    "trending widget".split()
+    "ad ads adsense advert advertisement adverts aside banner breadcrumb breadcrumbs byline comment commentlist "
+    "comments cookie disqus footer login masthead menu modal nav navbar navigation newsletter pager pagination popup "
+    "promo replies reply respond sidebar signup sponsor sponsored subscribe toolbar topbar".split()
+)
+# These name furniture too, but just as well the subject of a section or a page builder's box around the story.
+AMBIGUOUS_WORDS = frozenset(
+    "advertising consent cookies copyright discussion foot gdpr legal notice popular recommended related share sharing "
+    "side social tags trending widget".split()
 )
 HEADER_WORDS = frozenset("head header".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -81,11 +85,15 @@ class Role(Enum):
     HEADER = auto()
     FURNITURE = auto()
     NAMED_FURNITURE = auto()
+    AMBIGUOUS = auto()
     NAMED_CONTENT = auto()
     MAIN = auto()
     ARTICLE = auto()
 
 
+_INCIDENTAL_ROLES = (Role.LINK, Role.FURNITURE, Role.NAMED_FURNITURE, Role.AMBIGUOUS)
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """``container`` is the nearest block-level ancestor; ``unseen`` and ``incidental`` also reflect the ancestors."""
@@ -112,6 +120,11 @@ class Block:
     def plain_length(self) -> float:
         return len(self.text) * (1 - self.link_share)
 
+    @property
+    def level(self) -> int:
+        """From 1 to 6 for a heading, and 7 for any other block."""
+        return int(self.element.tag[1]) if self.element.tag in HEADING_TAGS else 7
+
     @property
     def is_sentence(self) -> bool:
         return self.text[-1] in ".!?…。\"”'’:" and self.element.tag not in HEADING_TAGS
@@ -125,8 +138,45 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
     title: str = ""
 
-
-def _name_words(names: str) -> set[str]:
+    def having(self, *roles: Role) -> set[Element]:
+        return {element for element in self.elements if element.role in roles}
+
+    def within(self, tops: set[Element]) -> set[Element]:
+        """The ``tops`` and all elements inside them."""
+        inside = set(tops)
+        for element in self.elements if tops else ():
+            if element.container in inside:
+                inside.add(element)
+        return inside
+
+    def totals(self, amount_of: Callable[[Block], float]) -> Counter[Element]:
+        """The sum over the blocks anywhere inside each element, where that is not zero."""
+        totals: Counter[Element] = Counter()
+        for block in self.blocks:
+            if amount := amount_of(block):
+                totals[block.element] += amount
+        for element in self.elements[:0:-1]:
+            if element in totals:
+                totals[element.container] += totals[element]
+        return totals
+
+    @cached_property
+    def spans(self) -> dict[Element, range]:
+        """The places of the blocks inside each element that has any."""
+        spans: dict[Element, range] = {}
+        for place, block in enumerate(self.blocks):
+            spans[block.element] = range(spans[block.element].start if block.element in spans else place, place + 1)
+        for element in filter(spans.__contains__, self.elements[:0:-1]):
+            inner, outer = spans[element], spans.get(element.container, spans[element])
+            spans[element.container] = range(min(inner.start, outer.start), max(inner.stop, outer.stop))
+        return spans
+
+    def opener(self, element: Element) -> Block:
+        """The first block inside an element that has any."""
+        return self.blocks[self.spans[element].start]
+
+
+def name_words(names: str) -> set[str]:
     spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
     naming = (words for words in spelled if words and words[0] not in MODIFIER_WORDS and words[-1] not in STATE_WORDS)
     return {word for words in naming for word in words}
@@ -142,25 +192,29 @@ def _is_labelled_furniture(attributes: dict[str, str]) -> bool:
 @lru_cache(maxsize=1024)
 def _role(tag: str, attribute_text: str) -> Role:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    # Icons are hidden from screen readers, but so is a whole page while a dialog covers it.
+    is_unread = attributes.get("aria-hidden") == "true"
+    is_hidden = "hidden" in attributes or is_unread and tag not in BLOCK_TAGS
     if tag in UNSEEN_TAGS or is_hidden or _HIDING_STYLE.search(attributes.get("style", "")):
         return Role.UNSEEN
     if tag == "a" and "href" in attributes or tag == "label":
         return Role.LINK
     aria_role = attributes.get("role", "").lower()
-    if tag in FURNITURE_TAGS or aria_role in FURNITURE_ROLES:
+    if tag in FURNITURE_TAGS or aria_role in FURNITURE_ROLES or _is_labelled_furniture(attributes):
         return Role.FURNITURE
     if tag == "main" or aria_role == "main":
         return Role.MAIN
     # The id of a heading is usually made from its text, and says nothing about its purpose.
-    words = _name_words(f"{attributes.get('class', '')} {'' if tag in HEADING_TAGS else attributes.get('id', '')}")
+    words = name_words(f"{attributes.get('class', '')} {'' if tag in HEADING_TAGS else attributes.get('id', '')}")
     is_named = words & FURNITURE_WORDS or any(map(_COMPOUND_FURNITURE.search, words))
-    if tag == "form" or is_named or _is_labelled_furniture(attributes):
+    if tag == "form" or is_named:
         return Role.NAMED_FURNITURE
     if tag == "header" or words & HEADER_WORDS and tag not in ("tr", "th", "td"):
         return Role.HEADER
     if "article" in (tag, aria_role) or attributes.get("itemprop") == "articleBody":
         return Role.ARTICLE
+    if words & AMBIGUOUS_WORDS or is_unread:
+        return Role.AMBIGUOUS
     return Role.NAMED_CONTENT if words & CONTENT_WORDS else Role.PLAIN
 
 
@@ -217,7 +271,7 @@ class _Reader:
             return
         parent, container = self._open[-1], self._container()
         unseen = parent.unseen or role is Role.UNSEEN
-        incidental = parent.incidental or not is_block and role in (Role.LINK, Role.FURNITURE, Role.NAMED_FURNITURE)
+        incidental = parent.incidental or not is_block and role in _INCIDENTAL_ROLES
         element = Element(tag, role, attribute_text, container, container.depth + 1, is_block, unseen, incidental)
         self._places[tag].append(len(self._open))
         self._open.append(element)

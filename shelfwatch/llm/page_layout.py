@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Callable
-
-from shelfwatch.llm.page_blocks import FURNITURE_CAPTION, HEADING_TAGS, Block, Element, Page, Role
+from shelfwatch.llm.page_blocks import FURNITURE_CAPTION, HEADING_TAGS, Block, Element, Page, Role, name_words
+from shelfwatch.llm.page_comments import comment_cues
 
 # The body of an unmarked page is its innermost section with this share of the prose. A section with the headline
 # needs less, and less again if paragraphs follow the headline there, since comments can outweigh an article.
@@ -15,49 +12,50 @@ BODY_SHARE, TITLED_SHARE, STORY_SHARE = 0.7, 0.35, 0.1
 BOX_SHARE = 0.25
 
 _SECTION_TAGS = frozenset(("", "article", "body", "center", "div", "form", "main", "section", "td"))
-_COMMENTS_HEADING = re.compile(
-    r"(?:(?:\d+ |reader |user )?(?:comments?|replies|responses)(?: \(\d+\))?|(?:add|leave|post) a (?:comment|reply)):?",
-    re.IGNORECASE,
-)
+# A sentence of this length is prose, rather than a byline or a date.
+LEAD_CHARS = 60
 
 
 class Layout:
-    """``headlines`` and ``furniture`` are sets of blocks; the marked ``article`` and the ``body``, of elements."""
+    """Regions are sets of elements. None of them decides a block; they are what the classifier knows of it.
+
+    ``landmarks`` are furniture by their tag, role or label. The ``named`` ones merely have a name or a caption that
+    furniture often has, and those ``named_by_topic`` seem to have it from their subject. ``comment_cues`` holds the
+    signs of reader comments for each block that has any. The ``article`` is marked as such, and the ``body`` is that
+    or else where the prose is.
+    """
 
     def __init__(self, page: Page) -> None:
         self._page, self._root = page, page.elements[0]
         self.headlines = self._find_headlines()
-        self._titled = self._totals(self.headlines.__contains__).keys()
-        self._text = self._totals(lambda block: block.plain_length)
-        self.furniture = self._find_furniture(self._having(Role.MAIN))
-        articles = self._having(Role.ARTICLE)
-        if len(articles) == 1 and not any(block.is_sentence for block in page.blocks if block not in self.furniture):
+        self.opening = next((place for place, block in enumerate(page.blocks) if block in self.headlines), 0)
+        self._titled = page.totals(self.headlines.__contains__).keys()
+        self._text = page.totals(lambda block: block.plain_length)
+        self.landmarks = page.within(page.having(Role.FURNITURE))
+        self.comment_cues = comment_cues(page, self.opening, set(self._titled), self.landmarks)
+
+        self._mark_furniture(page.having(Role.MAIN))
+        articles = page.having(Role.ARTICLE)
+        if len(articles) == 1 and not any(block.is_sentence for block in page.blocks if self._is_unmarked(block)):
             # No prose is left, so what stands around the page's one article is a frame with a misleading name.
-            self.furniture = self._find_furniture(articles | self._having(Role.MAIN))
-        self._prose = self._totals(lambda block: block.plain_length * (block not in self.furniture))
-        self.article = self._within(self._marked(Role.ARTICLE) or self._marked(Role.MAIN))
-        self.body = self.article or self._within(self._find_body())
-
-    def _totals(self, amount_of: Callable[[Block], float]) -> Counter[Element]:
-        """The sum over the blocks anywhere inside each element, where that is not zero."""
-        totals: Counter[Element] = Counter()
-        for block in self._page.blocks:
-            if amount := amount_of(block):
-                totals[block.element] += amount
-        for element in self._page.elements[:0:-1]:
-            if element in totals:
-                totals[element.container] += totals[element]
-        return totals
-
-    def _within(self, tops: set[Element]) -> set[Element]:
-        inside = set(tops)
-        for element in self._page.elements if tops else ():
-            if element.container in inside:
-                inside.add(element)
-        return inside
-
-    def _having(self, *roles: Role) -> set[Element]:
-        return {element for element in self._page.elements if element.role in roles}
+            self._mark_furniture(articles | page.having(Role.MAIN))
+        self._prose = page.totals(lambda block: block.plain_length * self._is_unmarked(block))
+        self.article = page.within(self._marked(Role.ARTICLE) or self._marked(Role.MAIN))
+        self.body = self.article or page.within(self._find_body())
+
+    def is_lead(self, block: Block) -> bool:
+        """Whether a block is prose in the header of the story itself."""
+        return block.element in self._own_headers and block.is_sentence and block.plain_length >= LEAD_CHARS
+
+    def is_header_line(self, block: Block) -> bool:
+        is_own_heading = block.element.tag in HEADING_TAGS and block.element in self._own_headers
+        return block.element in self._headers and not is_own_heading
+
+    def _is_unmarked(self, block: Block) -> bool:
+        is_named = block.element in self.named and block.element not in self.named_by_topic
+        is_furniture = block.element in self.landmarks or self.is_header_line(block) and not self.is_lead(block)
+        cues = self.comment_cues.get(block)
+        return not (is_named or is_furniture or cues and "story_resumes" not in cues)
 
     def _find_headlines(self) -> set[Block]:
         """The headings that make up most of the page's title, or else those of the first level."""
@@ -67,51 +65,59 @@ class Layout:
 
     def _captioned(self) -> set[Element]:
         """Small boxes that open with the label of an advert or the like."""
-        boxes, begun = set(), set()
-        for block in self._page.blocks:
-            element, is_caption = block.element, bool(FURNITURE_CAPTION.fullmatch(block.text))
-            if is_caption and element.container is not None and element.container not in begun:
-                boxes.add(element.container)
-            while element is not None and element not in begun:
-                begun.add(element)
-                element = element.container
+        page = self._page
+        captions = (one for one in page.blocks if one.element.container and FURNITURE_CAPTION.fullmatch(one.text))
+        boxes = {block.element.container for block in captions if page.opener(block.element.container) is block}
         return {box for box in boxes - self._titled if self._text[box] < BOX_SHARE * self._text[self._root]}
 
-    def _replies(self) -> set[Element]:
-        """Articles nested in a titled one that has prose of its own, which is how HTML marks comments."""
-        articles = {element for element in self._page.elements if element.tag == "article"}
-        story = self._within(articles & self._titled) if len(articles) > 1 else set()
-        nested = articles & story - self._titled
-        own = story - self._within(nested)
-        return nested if sum(block.is_sentence for block in self._page.blocks if block.element in own) > 1 else set()
-
-    def _find_furniture(self, landmarks: set[Element]) -> set[Block]:
-        """The blocks that are marked as no part of the article. No name counts on an element around ``landmarks``."""
-        text, mains = self._text, self._within(landmarks)
-        around_main = self._totals(lambda block: block.element in mains).keys() - mains
-        # A form or an oddly named element around the headline and much of the text wraps the article.
+    def _frames(self, ambiguous: set[Element], taken: set[Element]) -> set[Element]:
+        """The elements named like those around the story's first paragraph, if most prose stands in such."""
+        page = self._page
+        after_headline = (block for block in page.blocks[self.opening :] if block not in self.comment_cues)
+        prose = [block for block in after_headline if block.is_sentence and block.element not in taken]
+        element, names = next((block.element for block in prose if block.plain_length >= LEAD_CHARS), None), set()
+        while element is not None:
+            names |= {element.attribute_text} if element in ambiguous else set()
+            element = element.container
+        frames, doubted = {one for one in ambiguous if one.attribute_text in names}, page.within(ambiguous)
+        framed = page.within(frames)
+        balance = sum(one.plain_length * ((one.element in framed) - (one.element not in doubted)) for one in prose)
+        return frames if balance > 0 else set()
+
+    def _topical(self, ambiguous: set[Element]) -> set[Element]:
+        """The sections of prose among the elements, and the boxes of prose that are named after their own heading."""
+        page, found = self._page, set()
+        prose_surplus = page.totals(lambda block: 2 * block.plain_length * block.is_sentence - len(block.text))
+        for element in (one for one in ambiguous if prose_surplus[one] > 0):
+            opener = page.opener(element)
+            heading = opener.text if opener.element.tag in HEADING_TAGS else ""
+            if element.tag == "section" or name_words(heading) & name_words(element.attribute_text):
+                found.add(element)
+        return found
+
+    def _mark_furniture(self, mains: set[Element]) -> None:
+        """No name counts on an element around the ``mains``, or around the headline and much of the text."""
+        page, text, mains = self._page, self._text, self._page.within(mains)
+        around_main = page.totals(lambda block: block.element in mains).keys() - mains
         wrappers = around_main | {one for one in self._titled if text[one] >= TITLED_SHARE * text[self._root]}
-        named = self._having(Role.NAMED_FURNITURE) - wrappers
-        marked = self._within(self._having(Role.FURNITURE) | named | self._captioned() | self._replies())
-        headers = self._within(self._having(Role.HEADER) - around_main)
-        paragraphs = {block.element for block in self._page.blocks if block.is_sentence and block.element.tag == "p"}
-        stories = {one.container for one in paragraphs - marked - headers if one.container.tag not in ("", "body")}
-        content = self._within(self._having(Role.ARTICLE, Role.MAIN, Role.NAMED_CONTENT) | stories)
-
-        furniture, discussion = set(), set()
-        for block in self._page.blocks:
-            element, is_heading = block.element, block.element.tag in HEADING_TAGS
-            if is_heading and not discussion and element.tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text):
-                discussion = self._within({element.container})
-            is_site_header = element in headers and not (is_heading and element in content)
-            is_caption = block not in self.headlines and FURNITURE_CAPTION.fullmatch(block.text)
-            if element in marked or element in discussion or is_site_header or is_caption:
-                furniture.add(block)
-        return furniture
+        plainly = page.within(page.having(Role.NAMED_FURNITURE) - wrappers | self._captioned())
+        self.named, self.named_by_topic = plainly, set()
+        if ambiguous := page.having(Role.AMBIGUOUS) - wrappers:
+            ambiguous -= self._frames(ambiguous, plainly | self.landmarks)
+            topical = self._topical(ambiguous)
+            self.named = plainly | page.within(ambiguous)
+            self.named_by_topic = page.within(topical) - plainly - page.within(ambiguous - topical)
+
+        self._headers = page.within(page.having(Role.HEADER) - around_main)
+        paragraphs = {block.element for block in page.blocks if block.is_sentence and block.element.tag == "p"}
+        stories = {one.container for one in paragraphs - self.landmarks - self.named - self._headers}
+        content = page.having(Role.ARTICLE, Role.MAIN, Role.NAMED_CONTENT)
+        content |= {one for one in stories if one.tag not in ("", "body")}
+        self._own_headers = self._headers & page.within(content)
 
     def _marked(self, role: Role) -> set[Element]:
         """The elements of this role, without teasers: those with no headline and a small part of the prose."""
-        found = {element for element in self._having(role) if self._prose[element]}
+        found = {element for element in self._page.having(role) if self._prose[element]}
         if titled := found & self._titled:
             return titled
         most = max(map(self._prose.get, found), default=0)
@@ -120,8 +126,8 @@ class Layout:
 
     def _find_body(self) -> set[Element]:
         """The section that holds the prose, and the siblings that continue it under the same attributes."""
-        blocks = self._totals(lambda block: block not in self.furniture)
-        paragraphs = self._totals(lambda block: block.is_sentence and block not in self.furniture)
+        blocks = self._page.totals(self._is_unmarked)
+        paragraphs = self._page.totals(lambda block: block.is_sentence and self._is_unmarked(block))
         sections = [element for element in self._page.elements if element.tag in _SECTION_TAGS and blocks[element] > 1]
 
         def holds(element: Element, share: float) -> bool:
