@@ -79,10 +79,10 @@ def _count_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield from _mentions(batch[block])
 
 
-def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> tuple[Lexicon, list[Lexicon]]:
+def learn_lexicons(sample: DataFrame, folds: int) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of a ``sample`` of (text, label, fold), and for each fold the lexicon of all the other folds.
 
-    Terms are counted by Spark. Those with the largest surplus of toxic mentions are kept, ``max_terms`` at most.
+    Terms are counted by Spark. All with a surplus of toxic mentions are kept, so only the sample bounds their number.
     """
     ship_library(sample.sparkSession)
     counts = sample.select(clean_text("text").alias("text"), "label", "fold").mapInArrow(_count_mentions, _COUNTS)
@@ -90,7 +90,7 @@ def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> tuple[Lexic
         f"{kind}_{fold}": f"sum(IF(fold = {fold}, {kind}, 0))" for kind in ("toxic", "clean") for fold in range(folds)
     }
     terms = aggregate(counts, ["term"], surplus="sum(2 * toxic - clean)", **by_fold).where("surplus > 2")
-    table = terms.orderBy(terms.surplus.desc(), "term").limit(max_terms).toArrow()
+    table = terms.toArrow().sort_by("term")
     names = table["term"].combine_chunks()
     toxic, clean = np.array([table[column].to_numpy() for column in by_fold]).reshape(2, folds, len(table))
     all_toxic, all_clean = toxic.sum(axis=0), clean.sum(axis=0)

@@ -15,10 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfwatch.llm.labelled import labelled_sample
 from shelfwatch.llm.ragged import Ragged, spans
-from shelfwatch.llm.workers import map_texts
+from shelfwatch.llm.workers import clean_text, map_blocks, map_texts
+from shelfwatch.sources.staging import stage
 
 CHUNK_BYTES, CHUNK_STRIDE = 64, 56
 EMBEDDING_SIZE, FILTER_WIDTH, FILTERS, HIDDEN_UNITS = 8, 4, 48, 32
@@ -29,10 +31,9 @@ _CHUNKS_AT_ONCE = 128
 
 @dataclass(frozen=True)
 class Training:
-    """The training set is at most ``max_rows`` documents, each as ``chunks_per_row`` chunks from all over it."""
+    """At most ``max_rows`` labelled documents are learned from. Each step sees new chunks from anywhere in some."""
 
     max_rows: int = 8192
-    chunks_per_row: int = 24
     steps: int = 1000
     batch_rows: int = 48
     batch_chunks: int = 4
@@ -53,10 +54,11 @@ def covering_chunks(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     return rows, _chunks(texts, rows, spans(0, counts) * CHUNK_STRIDE)
 
 
-def _spread_chunks(texts: pa.Array, count: int) -> pa.Array:
-    """The bytes of ``count`` evenly spaced chunks of each text."""
+def _drawn_chunks(texts: pa.Array, seeds: pa.Array, count: int) -> pa.Array:
+    """The bytes of ``count`` chunks of each text, every place being equally likely to start one."""
     spelled = Ragged.from_strings(texts)
-    starts = np.maximum(spelled.lengths - CHUNK_BYTES, 0)[:, None] * np.arange(count) // max(count - 1, 1)
+    places = zip(seeds.to_numpy().view(np.uint64), np.maximum(spelled.lengths - CHUNK_BYTES, 0) + 1)
+    starts = np.array([np.random.default_rng(seed).integers(choices, size=count) for seed, choices in places])
     chunks = _chunks(spelled, np.repeat(np.arange(len(texts)), count), starts.ravel())
     return Ragged.of(chunks.ravel(), [count * CHUNK_BYTES] * len(texts)).to_binary().cast(pa.binary())
 
@@ -102,12 +104,13 @@ class ByteNetwork(NamedTuple):
         return self._activations(self._responses(chunks).max(axis=0)) @ self.output + self.output_bias
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        """The probability that each whole text has label 1."""
-        rows, chunks = covering_chunks(Ragged.from_strings(texts))
+        """The probability that each whole text has label 1, which is 0 for an empty one."""
+        spelled = Ragged.from_strings(texts)
+        rows, chunks = covering_chunks(spelled)
         # With one shape for all matrix products, rounding does not depend on the other texts of the batch.
         groups = np.resize(chunks, (-(-len(chunks) // _CHUNKS_AT_ONCE), _CHUNKS_AT_ONCE, CHUNK_BYTES))
         ratings = np.ravel([self.ratings(group) for group in groups])[: len(chunks)]
-        return pa.array(_sigmoid(np.bincount(rows, ratings) / np.bincount(rows)))
+        return pa.array(_sigmoid(np.bincount(rows, ratings) / np.bincount(rows)) * (spelled.lengths > 0))
 
     def gradient(self, examples: np.ndarray, labels: np.ndarray) -> ByteNetwork:
         """The gradient of the mean log loss on ``examples``, indexed by document, chunk and byte."""
@@ -136,17 +139,16 @@ class ByteNetwork(NamedTuple):
         )
 
 
-def _train(examples: np.ndarray, labels: np.ndarray, training: Training) -> ByteNetwork:
-    """Adam on random chunks of random examples, with a learning rate that falls to zero."""
+def _train(examples: np.ndarray, labels: np.ndarray, prior: float, training: Training) -> ByteNetwork:
+    """Adam on the examples in random order, each once, with a learning rate that falls to zero."""
     random = np.random.default_rng(training.seed)
-    network = ByteNetwork.initial((labels.sum() + 1) / (len(labels) + 2), random)
+    network = ByteNetwork.initial(prior, random)
     if len(np.unique(labels)) < 2:
         return network
     means, squares = ([np.zeros_like(weight) for weight in network] for _ in range(2))
-    for step in range(1, training.steps + 1):
-        rows = random.integers(len(labels), size=training.batch_rows)
-        places = random.integers(examples.shape[1], size=(len(rows), training.batch_chunks))
-        gradient = network.gradient(examples[rows[:, None], places], labels[rows])
+    batches = random.choice(len(labels), (training.steps, training.batch_rows), replace=False)
+    for step, rows in enumerate(batches, 1):
+        gradient = network.gradient(examples[rows], labels[rows])
         rate = training.learning_rate * (1 - step / training.steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weight, slope, mean, square in zip(network, gradient, means, squares):
             mean += 0.1 * (slope - mean)
@@ -160,12 +162,16 @@ def fit_quality(documents: DataFrame, labels: DataFrame, training: Training = Tr
 
     Without examples of both kinds, the network gives every text the smoothed share of good ones: 0.5 with none.
     """
-    sample = labelled_sample(documents, labels, training.max_rows, training.seed)
-    chunks = map_texts(sample.sparkSession, partial(_spread_chunks, count=training.chunks_per_row), "text", "binary")
+    sample = stage(labelled_sample(documents, labels, training.max_rows, training.seed))
+    visits = -(-training.steps * training.batch_rows // max(sample.count(), 1))
+    draw = partial(_drawn_chunks, count=visits * training.batch_chunks)
+    seed = F.xxhash64("doc_id", F.lit(training.seed))
+    chunks = map_blocks(sample.sparkSession, draw, "binary", clean_text("text"), seed)
     table = sample.select("doc_id", "label", chunks.alias("chunks")).toArrow().sort_by("doc_id")
     examples = Ragged.from_strings(table["chunks"].combine_chunks()).values
     labels = table["label"].to_numpy().astype(np.float32)
-    return _train(examples.reshape(-1, training.chunks_per_row, CHUNK_BYTES), labels, training)
+    prior = (labels.sum() + 1) / (len(labels) + 2)
+    return _train(examples.reshape(-1, training.batch_chunks, CHUNK_BYTES), labels.repeat(visits), prior, training)
 
 
 def _probability(documents: DataFrame, network: ByteNetwork) -> Column:
@@ -175,8 +181,8 @@ def _probability(documents: DataFrame, network: ByteNetwork) -> Column:
 def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
     """(doc_id, score): the probability that a document is good, from all of its ``text`` and nothing else.
 
-    Each input row gives one row, also when it is repeated or has no id. A null text scores as an empty one, which
-    is a chunk of padding. Other columns are ignored, and nothing is shuffled.
+    Each input row gives one row, also when it is repeated or has no id, so an empty table gives none. A null or
+    empty text scores 0. Other columns are ignored, and nothing is shuffled.
     """
     return documents.select("doc_id", _probability(documents, network).alias("score"))
 

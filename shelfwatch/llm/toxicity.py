@@ -51,7 +51,6 @@ class Training:
     """Lexicon, trees and calibration are fitted on at most ``max_rows`` labelled documents."""
 
     max_rows: int = 12_000
-    max_terms: int = 50_000
     trees: int = 12
     depth: int = 3
     learning_rate: float = 0.3
@@ -140,7 +139,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     # Folds are dealt per label, so the trees and the calibration both see both kinds.
     folds = pa.table({"doc_id": ids["doc_id"], "fold": (spans(0, examples_per_label) % FOLDS).astype(np.int32)})
     sample = sample.join(F.broadcast(sample.sparkSession.createDataFrame(folds)), "doc_id")
-    lexicon, lexicons = learn_lexicons(sample, FOLDS, training.max_terms)
+    lexicon, lexicons = learn_lexicons(sample, FOLDS)
     examples = union(
         sample.where(f"fold = {number}").select("doc_id", "label", "fold", _features(sample, of_others))
         for number, of_others in enumerate(lexicons)
@@ -163,8 +162,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score): the calibrated probability that a document is toxic, from all of its ``text`` alone.
 
-    Each input row gives one row, also when it is repeated or has no id. A null, empty or blank text scores 0. Other
-    columns are ignored, and nothing is shuffled.
+    Each input row gives one row, also when it is repeated or has no id, so an empty table gives none. A null, empty
+    or blank text scores 0. Other columns are ignored, and nothing is shuffled.
     """
     has_words = F.col("text").rlike(r"\S").alias("has_words")
     if model.trees is None:

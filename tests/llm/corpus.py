@@ -1,6 +1,7 @@
 """Small tables for the corpus operators. All texts are made up for the tests."""
 
 import random
+import zlib
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +69,17 @@ def stored(location, table):
     return pq.read_table(f"{location}/{table}.parquet").to_pandas()
 
 
+def with_held_out_changed(location, folder, holdout):
+    """A copy of a corpus in which every held-out document has the opposite labels and a made-up language."""
+    documents, labels = stored(location, "documents"), stored(location, "labels")
+    held_out = [one for one in documents.doc_id if zlib.crc32(b"%d" % one) % holdout.folds == holdout.fold]
+    documents.loc[documents.doc_id.isin(held_out), "lang"] = "changed"
+    labels.loc[labels.doc_id.isin(held_out), ["quality", "toxic"]] ^= 1
+    documents.to_parquet(folder / "documents.parquet")
+    labels.to_parquet(folder / "labels.parquet")
+    return str(folder)
+
+
 def tuples(rows):
     """Rows of a DataFrame or a list in a fixed order, nulls included."""
     return sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=repr)

@@ -4,10 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfwatch.llm import quality, queries
+from shelfwatch.llm import quality, queries, recipe
 from shelfwatch.llm.labelled import labelled_sample
 from shelfwatch.llm.ragged import Ragged
-from tests.llm.corpus import ODD_DOCUMENTS, frame, label_frame, prose, stored, tuples
+from tests.llm.corpus import ODD_DOCUMENTS, frame, label_frame, prose, stored, tuples, with_held_out_changed
 
 
 def junk(seed, words=80):
@@ -21,6 +21,25 @@ def network(spark):
     return quality.fit_quality(documents, labels, quality.Training(steps=100))
 
 
+def looped_score(text, network):
+    """The network's probability, one chunk, place and filter tap at a time."""
+    content, ratings = text.encode().ljust(quality.CHUNK_BYTES, b"\xff"), []
+    last_start = len(content) - quality.CHUNK_BYTES
+    for start in [*range(0, last_start, quality.CHUNK_STRIDE), last_start]:
+        pooled = np.full(quality.FILTERS, -np.inf)
+        for place in range(start, start + quality.CHUNK_BYTES - quality.FILTER_WIDTH + 1):
+            taps = (network.embedding[content[place + tap]] @ weights for tap, weights in enumerate(network.filters))
+            pooled = np.maximum(pooled, sum(taps))
+        ratings.append(np.maximum(pooled @ network.hidden + network.hidden_bias, 0) @ network.output)
+    return 1 / (1 + np.exp(-np.mean(ratings) - network.output_bias[0])) if text else 0
+
+
+def test_training_chunks_come_from_every_place_of_a_text():
+    text = "".join(map(chr, range(1, 128)))
+    (drawn,) = quality._drawn_chunks(pa.array([text]), pa.array([-5]), 2000).to_pylist()
+    assert set(drawn[:: quality.CHUNK_BYTES]) == set(range(1, 129 - quality.CHUNK_BYTES))
+
+
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(1)
     shapes = [weight.shape for weight in quality.ByteNetwork.initial(0.5, random)]
@@ -56,14 +75,14 @@ def test_odd_rows_get_a_score_and_filtering_keeps_all_columns(spark, network):
     scores = quality.score_quality(documents, network).collect()
     by_id = dict(scores)
     assert len(scores) == len(ODD_DOCUMENTS) + 1 and all(0 <= score <= 1 for score in by_id.values())
-    assert by_id[1] == pytest.approx(by_id[2]) and by_id[9] < 0.3 < by_id[None]
+    assert by_id[1] == by_id[2] == 0 and by_id[9] < 0.3 < by_id[None]
     expected = [row for row in documents.collect() if by_id[row.doc_id] >= 0.3]
     assert tuples(quality.keep_good(documents, network, 0.3)) == tuples(expected)
 
 
 def test_without_labels_every_text_is_undecided(spark):
     network = quality.fit_quality(frame(spark, []), label_frame(spark, []))
-    assert network.probabilities(pa.array(["", prose(1)])).to_pylist() == [0.5, 0.5]
+    assert network.probabilities(pa.array(["", " ", prose(1)])).to_pylist() == [0, 0.5, 0.5]
     assert quality.score_quality(frame(spark, []), network).collect() == []
 
 
@@ -80,3 +99,13 @@ def test_the_query_is_accurate_on_held_out_documents(spark, corpus_dir):
     assert result.held_out.tolist() == [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in result.doc_id]
     judged = result[result.held_out].merge(stored(corpus_dir, "labels"))
     assert (judged.predicted == judged.quality).mean() >= 0.97
+
+
+def test_the_query_equals_a_looped_network_and_learns_nothing_from_held_out_labels(spark, data_dir, tmp_path):
+    location = str(data_dir / "sf0.001")
+    network = recipe.quality_model(recipe.table(spark, location, "documents"), location)
+    flipped = with_held_out_changed(location, tmp_path, recipe.QUALITY_HOLDOUT)
+    scores = {row.doc_id: row.score for row in queries.quality_scores(spark, flipped).collect()}
+    documents = stored(location, "documents")
+    expected = {doc_id: looped_score(text, network) for doc_id, text in zip(documents.doc_id, documents.text)}
+    assert scores == pytest.approx(expected, abs=1e-5)
