@@ -1,19 +1,21 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
 A text is cut greedily into the longest phrases that occur in a language's reference text, which a suffix automaton
-finds in one step per byte. A phrase is named as a place in the reference or as a literal byte, so the phrase count
-times the logarithm of those choices estimates the cross entropy. The language that needs the fewest bits wins.
+finds in one step per byte. A phrase is named by its place in the reference, so the phrase count times the logarithm
+of those choices estimates the cross entropy. A letter that the reference lacks is a phrase of its own, which costs
+the bits of its code point. The language that needs the fewest bits wins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.ragged import Ragged
@@ -22,29 +24,31 @@ from shelfwatch.operators.relational import aggregate
 
 UNDETERMINED = "und"
 
-# Texts are cut into lanes that are parsed side by side. A lane's end also ends a phrase, in every language alike.
-LANE_BYTES = 256
-# A lane costs a language at most this many bits more than the lane's best language. Foreign letters are very dear, and
-# a short quotation in them would otherwise outweigh the text around it.
-MAX_LANE_LOSS = LANE_BYTES
+# A text that costs its best language at most this much more per byte than that language's own texts do is fluent in it.
+FLUENCY_MARGIN = 1.1
 
-_PADDING, _SPACE = 0, 32
+# Texts are parsed side by side, a lane at a time, while there are enough of them to pay for numpy's calls.
+_LANE_BYTES, _SIDE_BY_SIDE = 256, 48
+
+# A language's sample is chosen among one document from each of this many slots.
+_SLOTS = 256
+
+# Neither byte occurs in what ``letters`` gives.
+_PADDING, _FOREIGN = 0, 0xFF
+_SPACE = 32
 _LETTER_OR_SPACE = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
+# The bits of the code point that a first byte announces in UTF-8.
+_CODE_POINT_BITS = np.repeat([7, 11, 16, 21], np.diff([0, 0xC0, 0xE0, 0xF0, 0x100]))
 
 
 @dataclass(frozen=True)
 class References:
-    """Bounds on the labelled text that is learned, and so on the automata, which have under two states per byte.
+    """Each language is learned from as many whole documents as fit ``bytes_per_language``, and from one at least.
 
-    Each language gives up to ``excerpts`` passages of ``excerpt_chars`` characters from different documents, and
-    keeps ``bytes_per_language`` of them. Many languages share ``total_excerpts`` and ``total_bytes`` evenly.
+    That bounds its automaton too, which has under two states per byte.
     """
 
-    excerpts: int = 512
-    excerpt_chars: int = 256
     bytes_per_language: int = 2**15
-    total_excerpts: int = 2**15
-    total_bytes: int = 2**19
     seed: int = 0
 
 
@@ -58,6 +62,13 @@ def letters(texts: pa.Array) -> Ragged:
     return Ragged(symbols[stays], spelled.offsets - np.flatnonzero(~stays).searchsorted(spelled.offsets))
 
 
+def _wide_letters(spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the bytes beyond ASCII, and the code point that each is a part of."""
+    places = np.flatnonzero(spelled > 127)
+    codes = np.frombuffer(spelled[places].tobytes().decode().encode("utf-32-le"), np.int32)
+    return places, codes[np.cumsum(spelled[places] >= 0xC0) - 1]
+
+
 def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
     """The moves of each state of the smallest automaton whose paths from state 0 spell the substrings of ``text``."""
     moves, links, depths, last = [{}], [-1], [0], 0
@@ -93,8 +104,9 @@ class CrossParser:
     """
 
     def __init__(self, reference: np.ndarray) -> None:
-        # Without the literals, a reference of a few bytes would spell any text more cheaply than its real language.
+        # Without a floor, a reference of a few bytes would spell its few letters more cheaply than any real language.
         self.bits_per_phrase = np.log2(len(reference) + 256)
+        self._wide_letters = np.unique(_wide_letters(reference)[1])
         alphabet, symbols = np.unique(reference, return_inverse=True)
         width = len(alphabet) + 2
         self._columns = np.full(256, width - 2, np.uint8)
@@ -109,14 +121,47 @@ class CrossParser:
         table *= width
         self._table, self._start = table.ravel(), width * width
 
-    def phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a byte matrix."""
-        states, counts = np.full(lanes.shape[1], self._start, np.int32), np.zeros(lanes.shape[1], np.int32)
-        for step in lanes:
-            states = self._table.take(states + self._columns.take(step))
-            counts += states < self._start
+    def _phrases_of_one(self, state: int, columns: np.ndarray) -> int:
+        table, start, count = memoryview(self._table), self._start, 0
+        for column in columns.tobytes():
+            if (state := table[state + column]) < start:
+                count += 1
+        return count
+
+    def phrases(self, texts: Ragged) -> np.ndarray:
+        """The number of phrases in each text. A text's state goes on from lane to lane, so no phrase is cut short."""
+        columns = Ragged(self._columns.take(texts.values), texts.offsets)
+        states, counts = np.full(len(texts), self._start, np.int32), np.zeros(len(texts), np.int64)
+        done = 0
+        while len(rows := np.flatnonzero(texts.lengths > done)) >= _SIDE_BY_SIDE:
+            lanes = columns.windows(rows, np.full(len(rows), done), _LANE_BYTES, self._columns[_PADDING])
+            visited, reached = np.ascontiguousarray(lanes.T, np.int32), states[rows]
+            for step in visited:
+                reached = self._table.take(reached + step, out=step, mode="clip")
+            states[rows], done = reached, done + _LANE_BYTES
+            counts[rows] += (visited < self._start).sum(axis=0)
+        for row in rows:
+            rest = columns.values[texts.offsets[row] + done : texts.offsets[row + 1]]
+            counts[row] += self._phrases_of_one(int(states[row]), rest)
         return counts
 
+    def bits(self, texts: Ragged) -> np.ndarray:
+        """The cost of each text, as ``letters`` spells it."""
+        places, codes = _wide_letters(texts.values)
+        foreign, symbols = places[~np.isin(codes, self._wide_letters)], texts.values.copy()
+        firsts = foreign[symbols[foreign] >= 0xC0]
+        symbols[foreign], symbols[firsts] = _PADDING, _FOREIGN
+        literals = Ragged(texts.values[firsts], firsts.searchsorted(texts.offsets))
+        native = self.phrases(Ragged(symbols, texts.offsets)) - literals.lengths
+        return native * self.bits_per_phrase + literals.sums(_CODE_POINT_BITS[literals.values])
+
+
+def _usual_bits(reference: np.ndarray) -> float:
+    """What a byte of a language's own text costs, judging one half of its reference by the other."""
+    text = reference.tobytes().decode()
+    learned, tried = (letters(pa.array([half])) for half in (text[: len(text) // 2], text[len(text) // 2 :]))
+    return CrossParser(learned.values).bits(tried)[0] / max(len(tried.values), 1)
+
 
 class LanguageModel:
     """One cross-parser per language."""
@@ -124,75 +169,83 @@ class LanguageModel:
     def __init__(self, references: Mapping[str, np.ndarray]) -> None:
         self.languages = sorted(references)
         self._parsers = [CrossParser(references[language]) for language in self.languages]
+        self._usual_bits = np.array([_usual_bits(references[language]) for language in self.languages])
+
+    def _bits(self, spelled: Ragged) -> np.ndarray:
+        return np.array([parser.bits(spelled) for parser in self._parsers])
 
     def bits(self, texts: pa.Array) -> np.ndarray:
         """The cost of each text (a column) in each language (a row)."""
-        spelled = letters(texts)
-        rows, numbers, _ = spelled.cut(LANE_BYTES)
-        lanes = np.ascontiguousarray(spelled.windows(rows, numbers * LANE_BYTES, LANE_BYTES, _PADDING).T)
-        costs = np.array([parser.phrases(lanes) * parser.bits_per_phrase for parser in self._parsers])
-        costs = np.minimum(costs, costs.min(axis=0) + MAX_LANE_LOSS)
-        return np.array([np.bincount(rows, by_lane, len(texts)) for by_lane in costs])
+        return self._bits(letters(texts))
 
-    def predictions(self, texts: pa.Array) -> pa.Array:
-        """Structs of (lang_pred, score)."""
+    def _judged(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's language by number, the score of its lead, and whether the text is fluent in it."""
         winners, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        is_fluent = np.zeros(len(texts), bool)
         if self.languages:
-            lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            bits = self.bits(texts)[:, lettered]
-            fewest = bits.min(axis=0)
-            winners[lettered] = bits.argmin(axis=0)
+            spelled, lettered = letters(texts), pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+            bits = self._bits(spelled)[:, lettered]
+            fewest, best = bits.min(axis=0), bits.argmin(axis=0)
+            winners[lettered] = best
             # Chance moves a phrase count by about its square root, which is therefore the unit of a lead.
             scores[lettered] = 1 / np.exp((fewest - bits) / np.sqrt(fewest)).sum(axis=0)
+            is_fluent[lettered] = fewest <= FLUENCY_MARGIN * self._usual_bits[best] * spelled.lengths[lettered]
+        return winners, scores, is_fluent
+
+    def predictions(self, texts: pa.Array) -> pa.Array:
+        """Structs of (lang_pred, score)."""
+        winners, scores, _ = self._judged(texts)
         names = pa.array([*self.languages, UNDETERMINED]).take(winners)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
+    def accepts(self, texts: pa.Array, min_score: float) -> pa.Array:
+        """Whether each text has a language that leads clearly, or one in which it is fluent."""
+        _, scores, is_fluent = self._judged(texts)
+        return pa.array((scores >= min_score) | is_fluent)
 
-def fit_languages(documents: DataFrame, bounds: References = References()) -> LanguageModel:
-    """Learn each ``lang`` that is not null from a bounded, repeatable sample of the texts that have a letter."""
-    width = bounds.excerpt_chars
+
+def draw_references(documents: DataFrame, bounds: References = References()) -> dict[str, str]:
+    """For each ``lang`` that is not null, a repeatable sample of its whole texts that have a letter, joined.
+
+    A document's chance falls with its length, so the bytes are spent on many documents and none dominates.
+    """
     texts = documents.where("lang IS NOT NULL").select("lang", clean_text("text").alias("text"))
     # Documents draw by their text, so any number of copies count as one.
-    drawn = texts.selectExpr(
-        "*", f"xxhash64(text, {bounds.seed}) AS draw", r"regexp_instr(text, '\\p{L}') AS first_letter"
-    ).where("first_letter > 0")
-    # Half the excerpts are openings and endings. Stock lines there get into every reference and so favour none.
-    last_start = f"length(text) - {width} + 1"
-    start = f"CASE pmod(draw, 4) WHEN 0 THEN 1 WHEN 1 THEN {last_start} ELSE ({last_start}) DIV 2 END"
-    excerpts = drawn.selectExpr("lang", "draw", f"substr(text, greatest({start}, first_letter), {width}) AS excerpt")
+    drawn = texts.where(texts.text.rlike(r"\p{L}")).selectExpr("*", f"xxhash64(text, {bounds.seed}) AS draw")
     # A language's documents compete for slots, not for places on one list, so no task gathers a large language.
-    slotted = excerpts.selectExpr("*", f"pmod(draw >> 2, {bounds.excerpts}) AS slot")
-    winners = aggregate(slotted, ["lang", "slot"], excerpt="min(struct(draw, excerpt)).excerpt")
-    sample = winners.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY slot) AS place")
+    slotted = drawn.selectExpr("*", f"pmod(draw, {_SLOTS}) AS slot")
+    winners = aggregate(slotted, ["lang", "slot"], text="min(struct(draw, text)).text")
+    in_turn = "OVER (PARTITION BY lang ORDER BY (slot + 1) * octet_length(text), slot)"
+    sized = winners.selectExpr("*", f"sum(octet_length(text)) {in_turn} AS spent")
+    sample = sized.where(f"spent <= {bounds.bytes_per_language} OR spent = octet_length(text)")
+    joined = "array_join(array_sort(collect_list(struct(slot, text))).text, ' ')"
+    return dict(aggregate(sample, ["lang"], text=joined).collect())
 
-    passages: dict[str, list[str]] = {}
-    for row in sample.orderBy("place", "lang").take(bounds.total_excerpts):
-        passages.setdefault(row.lang, []).append(row.excerpt)
-    size = min(bounds.bytes_per_language, bounds.total_bytes // max(len(passages), 1))
-    joined = {language: pa.array([" ".join(dict.fromkeys(found))]) for language, found in passages.items()}
-    references = {language: letters(text).values[:size] for language, text in joined.items()}
-    return LanguageModel({language: reference for language, reference in references.items() if len(reference)})
 
-
-def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
-    return map_texts(documents.sparkSession, model.predictions, "text", "lang_pred string, score double")
+def fit_languages(documents: DataFrame, bounds: References = References()) -> LanguageModel:
+    """Learn the languages of ``draw_references``."""
+    references = draw_references(documents, bounds)
+    return LanguageModel({language: letters(pa.array([text])).values for language, text in references.items()})
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) from all of each ``text``; the score nears 1 as the winner's lead grows.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. A tie
-    goes to the first language by code point. Each input row gives one row, also when it is repeated or has no id.
-    Other columns are ignored, and nothing is shuffled.
+    goes to the first language by code point. Each input row gives one row, also when it is repeated or has no id, so
+    an empty table gives none. Other columns are ignored, and nothing is shuffled.
     """
-    return documents.select("doc_id", _prediction(documents, model).alias("found")).select("doc_id", "found.*")
+    found = map_texts(documents.sparkSession, model.predictions, "text", "lang_pred string, score double")
+    return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """The rows, with all their columns, whose language is identified with ``min_score`` (above 0) or more.
+    """The rows, with all their columns, whose language leads by ``min_score`` (above 0) or fits as well as usual.
 
-    A model that knows no language cannot doubt any, so it rejects only the texts without a letter.
+    So a text stays although regional variants of its language nearly tie. A model that knows no language cannot
+    doubt any, and rejects only the texts without a letter.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    return documents.where(_prediction(documents, model)["score"] >= min_score)
+    accepts = partial(model.accepts, min_score=min_score)
+    return documents.where(map_texts(documents.sparkSession, accepts, "text", "boolean"))
