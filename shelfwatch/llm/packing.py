@@ -51,7 +51,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, en
     """(doc_id, piece, start, length, ids): the ids of each whole ``text`` and ``end_id``, as ``TOKEN_TYPE`` bytes.
 
     Only a document longer than ``capacity`` is cut, into full pieces and a rest. A null or empty text is the one id
-    ``end_id``. Every input row is a document, also when it is repeated or has no id. Other columns are ignored.
+    ``end_id``. Every input row is a document, also when it is repeated or has no id, and an empty table gives no
+    rows. Other columns are ignored.
     """
     pieces = map_texts(documents.sparkSession, PieceCutter(tokenizer_file, capacity, end_id).pieces, "text", _PIECES)
     return documents.select("doc_id", F.inline_outer(pieces))
@@ -79,6 +80,12 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SH
     return dealt.groupBy("shard").applyInArrow(pack_shard, f"{dealt.schema.toDDL()}, sequence_id long, offset long")
 
 
+def with_copy_numbers(packed: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts from 0 the places of a piece whose document is repeated. It is null without an id."""
+    of_one_piece = "PARTITION BY doc_id, piece, IF(doc_id IS NULL, sequence_id, NULL) ORDER BY sequence_id, offset"
+    return packed.withColumn("copy", F.expr(f"nvl2(doc_id, row_number() OVER ({of_one_piece}) - 1, NULL)"))
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """(sequence_id, ids, doc_ids, offsets): the sequences to train on, and where each document starts in them."""
     parts = aggregate(packed, ["sequence_id"], parts="array_sort(collect_list(struct(offset, doc_id, ids)))")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import sql
 from shelfwatch.llm import infilling, language, manifest, mixing, packing, quality, toxicity
-from shelfwatch.operators.relational import with_position
+from shelfwatch.operators.relational import salted_join, with_position
 from shelfwatch.sources.scans import spread
 
 
@@ -85,8 +85,25 @@ def source_weights(rows: DataFrame) -> DataFrame:
     return sources.selectExpr("source", f"{weight} AS weight")
 
 
-def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes in the training sequences, with a checksum in place of its ids."""
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.cut_into_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), SEQUENCE_TOKENS).drop("shard")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in the training sequences, with a checksum in place of its ids."""
+    return packing.pack(_pieces(documents, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS).drop("shard")
+
+
+def training_sequences(layout: DataFrame, documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token sequences of a ``sequence_layout``, as ``packing.assemble`` gives them.
+
+    ``documents`` may be any table that has the texts of the layout, such as the corpus before it was filtered and
+    mixed. Pieces are matched by id, number and checksum, and one that is not found is an error.
+    """
+    key = "struct(doc_id, piece, ids_crc32) AS key"
+    tokens = _pieces(documents, tokenizer_dir).selectExpr(key, "ids").dropDuplicates(["key"])
+    filled = salted_join(layout.selectExpr("*", key), tokens, ["key"], "sequence_id", "left")
+    missing = "raise_error(concat('no document has the piece ', to_json(key)))"
+    return packing.assemble(filled.withColumn("ids", F.expr(f"coalesce(ids, {missing})")))

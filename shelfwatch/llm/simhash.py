@@ -195,16 +195,21 @@ def near_duplicate_groups(
 
     Words are what lies between ASCII white space, with A to Z in lower case. A text of fewer than ``shingle_words``
     words is one shingle. A null or blank one has fingerprint 0 and links like any other. A bit that is set in exactly
-    half the hashes is 0. Repeated rows are repeated in the result, and other columns are ignored.
+    half the hashes is 0. Repeated rows are repeated in the result, an empty table gives no rows, and other columns
+    are ignored.
     """
     fingerprints = documents.select("doc_id", fingerprint_column(documents, shingle_words))
     return group_fingerprints(fingerprints, max_distance, grids)
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """One row of each group, the one with the lowest id, with all its columns. Rows without an id all stay."""
+    """One row of each group, the one with the lowest id, with all its columns.
+
+    Of rows with that id, the one with the lowest text stays, and then the lowest as JSON. Rows without an id all stay.
+    """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     rows = documents.select("doc_id", F.struct("*").alias("row"))
+    rows = rows.withColumn("tie_break", F.to_json(rows.row.dropFields("text")))
     firsts = rows.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    once = top_per_group(firsts, ["doc_id"], "row.text", 1)
+    once = top_per_group(firsts, ["doc_id"], "row.text, tie_break", 1)
     return once.select("row.*").union(documents.where("doc_id IS NULL"))

@@ -146,8 +146,9 @@ class TokenCounter:
 def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) of every whole ``text``, without added tokens, truncation or padding.
 
-    Each input row gives one row, also when it is repeated or has no id. A null or empty text has 0 bytes and
-    0 tokens. Other columns are ignored. Nothing is shuffled, and only the submitting machine needs the file.
+    Each input row gives one row, also when it is repeated or has no id, so an empty table gives none. A null or
+    empty text has 0 bytes and 0 tokens. Other columns are ignored. Nothing is shuffled, and only the submitting
+    machine needs the file.
     """
     tokens = map_texts(documents.sparkSession, TokenCounter(tokenizer_file).count, "text", "long")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

@@ -1,9 +1,11 @@
 from collections import Counter, defaultdict
 from itertools import cycle
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfwatch.llm import recipe
@@ -80,6 +82,24 @@ def test_every_repeat_is_packed(outputs):
     pieces = outputs["packing"].to_pylist()
     assert Counter(piece["doc_id"] for piece in pieces if piece["piece"] == 0) == ids(outputs["mixing"])
     assert all(piece["offset"] + piece["length"] <= 4096 for piece in pieces)
+    keys = [(piece["doc_id"], piece["piece"], piece["copy"]) for piece in pieces if piece["doc_id"] is not None]
+    assert len(set(keys)) == len(keys) and {copy for *_, copy in keys} == {0, 1}
+
+
+def test_the_sequences_hold_the_tokens_of_every_mixed_document(spark, outputs, tokenizer_dir, tmp_path):
+    pq.write_table(outputs["language"], tmp_path / "documents.parquet")
+    layout = spark.createDataFrame(outputs["packing"])
+    built = corpus_pipeline.sequences(spark, layout, str(tmp_path)).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in built}
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / recipe.PACKING_TOKENIZER))
+    mixed = outputs["mixing"].to_pydict()
+    encodings = tokenizer.encode_batch_fast(mixed["text"], add_special_tokens=False)
+    tokens = {doc_id: [*one.ids, recipe.END_OF_DOCUMENT] for doc_id, one in zip(mixed["doc_id"], encodings)}
+    for row in layout.collect():
+        assert sequences[row.sequence_id][row.offset :][: row.length] == tokens[row.doc_id][row.start :][: row.length]
+    assert sum(map(len, sequences.values())) == sum(len(tokens[doc_id]) for doc_id in mixed["doc_id"])
+    with pytest.raises(Exception, match="no document has the piece"):
+        recipe.training_sequences(layout, frame(spark, [])).collect()
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
