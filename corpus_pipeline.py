@@ -2,28 +2,29 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All
 but the last return the columns that they were given, whatever those are called. No rows in means no rows out, and
-texts of any length are read whole.
+texts of any length are read whole. ``run`` ends with the place of every piece, and ``sequences`` fills in the tokens.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.llm import language, mixing, quality, recipe, simhash
+from shelfwatch.llm import language, mixing, packing, quality, recipe, simhash
 from shelfwatch.sources.staging import stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a network trained on the quality labels takes for junk.
 
-    A null text is judged as an empty one, and repeated rows share their fate. Without labels, all rows stay.
+    Null and empty texts go, and repeated rows share their fate. Without labels, all other rows stay.
     """
     return quality.keep_good(docs, recipe.quality_model(docs, sf_dir), recipe.DECISION_THRESHOLD)
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those in which no language of the corpus clearly leads.
+    """Drop texts that are null or have no letter, and those that are in none of the corpus's languages.
 
+    A text stays if one language clearly leads, or if close ones tie and it fits the best of them as well as usual.
     Languages are learned from ``lang``, but a document is judged by its text alone, so a null ``lang`` does no harm.
     """
     return language.keep_identified(docs, recipe.language_model(docs), recipe.MIN_LANGUAGE_SCORE)
@@ -32,7 +33,8 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the lowest id, of each group of near duplicates.
 
-    Null and blank texts are one group, and repeated rows stay once. Rows without an id all stay.
+    Null and blank texts are one group. Of rows with one id, the lowest by text and then by its other columns stays.
+    Rows without an id all stay.
     """
     return simhash.drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
 
@@ -46,8 +48,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included, in training sequences. A null text is one end token."""
-    return recipe.sequence_layout(docs)
+    """Place the pieces of every row in training sequences, repeats under a ``copy`` number each.
+
+    A null text is one end token.
+    """
+    return packing.with_copy_numbers(recipe.sequence_layout(docs))
 
 
 STAGES = [
@@ -65,3 +70,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, function in STAGES:
         docs = stage(function(spark, docs, sf_dir))
     return docs
+
+
+def sequences(spark: SparkSession, layout: DataFrame, sf_dir: str) -> DataFrame:
+    """(sequence_id, ids, doc_ids, offsets): the token sequences to train on, for the ``layout`` that ``run`` gave."""
+    return recipe.training_sequences(layout, recipe.text_table(spark, sf_dir, "documents"))
