@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.graph import BOTH_WAYS, DOWNHILL, connected_components
 from shelfwatch.operators.relational import aggregate, lookup_join, union, with_group_totals
-from shelfwatch.sources.staging import stage
+from shelfwatch.sources.staging import Journal, release, restage, stage
 
 # Moving has converged when the gains that all nodes see for themselves add up to less modularity than this.
 TOLERANCE = 1e-3
@@ -62,15 +62,16 @@ class _Graph:
         After every level a community is one node, and a level writes only its own merges, so the work shrinks. The
         merges form trees, whose roots are found at the end by doubling the reach of each node's pointer.
         """
-        edges, levels = self._edges.selectExpr("*", "1L AS weight"), []
-        while size := (merges := stage(_merges(edges, self._volume))).count():
+        edges, journal, levels = self._edges.selectExpr("*", "1L AS weight"), Journal(self._edges.sparkSession), 0
+        while size := (merges := journal.add(_merges(edges, self._volume))).count():
             moved = _renamed(_renamed(edges, "source", "target", merges, size), "target", "source", merges, size)
-            edges = stage(aggregate(moved.selectExpr(*DOWNHILL, "weight"), ["source", "target"], weight="sum(weight)"))
-            levels.append(merges)
-        pointers = union([*levels, merges])
-        for _ in range(max(len(levels) - 1, 0).bit_length()):
-            pointers = stage(_renamed(pointers, "community", "node", pointers, self._size))
-        return stage(_renamed(self._alone, "community", "node", pointers, self._size))
+            joined = aggregate(moved.selectExpr(*DOWNHILL, "weight"), ["source", "target"], weight="sum(weight)")
+            edges, levels = restage(edges, joined), levels + 1
+        release(edges)
+        pointers = journal.rows()
+        for _ in range(max(levels - 1, 0).bit_length()):
+            pointers = restage(pointers, _renamed(pointers, "community", "node", pointers, self._size))
+        return restage(pointers, _renamed(self._alone, "community", "node", pointers, self._size))
 
     def _appraised(self, division: DataFrame) -> tuple[DataFrame, float, float]:
         """A division with each node's ``best`` community and its ``gain`` there, its modularity, and all gains."""
@@ -92,12 +93,13 @@ class _Graph:
             gain=f"2 * (max(fit) - max(fit) FILTER (WHERE is_own)) / {self._volume}",
             worth=f"max(links - degree / {self._volume} * volume) FILTER (WHERE is_own) / {self._volume}",
         )
-        nodes = stage(nodes)
+        nodes = restage(links, nodes)
         return nodes, *nodes.selectExpr("coalesce(sum(worth), 0)", "coalesce(sum(gain), 0)").first()
 
     def refined(self, division: DataFrame) -> DataFrame:
         """Move nodes until it no longer pays. Moves made at once can spoil each other; then fewer are tried."""
         nodes, modularity, gains = self._appraised(division)
+        release(division)
         attempt, one_in = 0, 1
         while gains / one_in >= TOLERANCE:
             attempt += 1
@@ -105,6 +107,7 @@ class _Graph:
             trial = self._appraised(nodes.selectExpr("node", "degree", community))
             if trial[1] - modularity < gains / one_in / 4:
                 one_in *= 2
+            release(nodes if trial[1] > modularity else trial[0])
             if trial[1] > modularity:
                 nodes, modularity, gains = trial
         return nodes.select("node", "degree", "community")

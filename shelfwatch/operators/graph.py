@@ -17,7 +17,7 @@ from shelfwatch.operators.relational import absent_from, aggregate, salted_join,
 from shelfwatch.session import checkpoint
 from shelfwatch.sources.buckets import BucketedTable, Buckets, bucket_count
 from shelfwatch.sources.files import ScratchFolder
-from shelfwatch.sources.staging import stage
+from shelfwatch.sources.staging import restage, stage
 
 BOTH_WAYS = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
 DOWNHILL = ("greatest(source, target) AS source", "least(source, target) AS target")
@@ -142,5 +142,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stage(undirected(edges))
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = restage(edges, _small_star(_large_star(edges)))
     return edges.selectExpr("source AS node", "target AS component")

@@ -9,18 +9,54 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.sources.files import ScratchFolder
 
+_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as Parquet and read them back. They last until the application ends."""
+    """Write ``rows`` as Parquet and read them back. They last until they are released or the application ends."""
     folder = ScratchFolder(rows.sparkSession)
     rows.write.partitionBy(*partition_by).parquet(folder.path)
     folder.remove_on_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _folders[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove the folder of a table that ``stage`` has returned and that nothing will read again. Others have none."""
+    if folder := _folders.pop(table, None):
+        folder.remove()
+
+
+def restage(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """``stage`` the next step of an iteration, and then ``release`` the previous one."""
+    following = stage(rows)
+    release(previous)
+    return following
+
+
+class Journal:
+    """One staged table to which every step of an iteration adds its own rows."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder, self._steps = ScratchFolder(spark), 0
+        self._reader = spark.read.option("recursiveFileLookup", True)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read only them back."""
+        self._steps += 1
+        rows.write.parquet(f"{self._folder.path}/{self._steps}")
+        self._folder.remove_on_exit()
+        return self._reader.schema(rows.schema).parquet(f"{self._folder.path}/{self._steps}")
+
+    def rows(self) -> DataFrame:
+        return self._reader.parquet(self._folder.path)
 
 
 @contextmanager
