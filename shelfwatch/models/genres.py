@@ -19,6 +19,8 @@ _APP = ["store", "app_id"]
 _ANY_WORD = -1
 # Weights are whole numbers of this unit, so that equal texts get equal sums in whatever order they are added.
 _UNIT = 1e-9
+# So many weights in an array take the memory of one row of a broadcast table.
+_WEIGHTS_PER_ROW = 2
 
 
 def _weights(training: DataFrame, buckets: int) -> DataFrame:
@@ -38,6 +40,18 @@ def _weights(training: DataFrame, buckets: int) -> DataFrame:
     return stage(union([specific, general]).selectExpr("bucket", "genre", f"bigint(weight / {_UNIT}) AS weight"))
 
 
+def _word_counts(apps: DataFrame) -> DataFrame:
+    """(store, app_id, bucket, times), from the runs among each app's sorted words, so that nothing is shuffled."""
+    is_last = sql.function(lambda word, place: f"IF({word} <=> get(words, {place} + 1), NULL, {place} + 1)", 2)
+    run = sql.function(lambda end, number: f"struct(words[{end} - 1], {end} - nvl(get(ends, {number} - 1), 0))", 2)
+    runs = f"array_append(transform(ends, {run}), struct({_ANY_WORD}, array_size(words)))"
+    return (
+        apps.selectExpr(*_APP, "sort_array(words) AS words")
+        .selectExpr("*", f"array_compact(transform(words, {is_last})) AS ends")
+        .selectExpr(*_APP, f"inline({runs}) AS (bucket, times)")
+    )
+
+
 def classify(play_scraped: DataFrame, apple_scraped: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
     """Every sound document with its ``data_role`` and ``predicted_genre``; of genres that tie, the first is taken.
 
@@ -54,13 +68,10 @@ def classify(play_scraped: DataFrame, apple_scraped: DataFrame, buckets: int = H
     )
     apps = stage(union([play, apple]))
     weights = _weights(apps.where("data_role = 'train'"), buckets)
-    mentions = union(
-        [
-            apps.selectExpr(*_APP, "explode(words) AS bucket", "1 AS times"),
-            apps.selectExpr(*_APP, f"{_ANY_WORD} AS bucket", "array_size(words) AS times"),
-        ]
-    )
-    weighted = lookup_join(mentions, weights, weights.count(), ["bucket"], "app_id")
+    # A row for each bucket, so that a word finds the weights of all genres at once.
+    by_bucket = aggregate(weights, ["bucket"], weights="collect_list(struct(genre, weight))")
+    weighted = lookup_join(_word_counts(apps), by_bucket, weights.count() // _WEIGHTS_PER_ROW, ["bucket"], "app_id")
+    weighted = weighted.selectExpr(*_APP, "times", "inline(weights)")
     scores = aggregate(weighted, [*_APP, "genre"], score="sum(times * weight)")
     best = aggregate(scores, _APP, predicted_genre="min_by(genre, struct(-score, genre))")
     return stage(apps.drop("words").join(best, _APP, "left"))
