@@ -3,22 +3,25 @@
 Listings whose ids do match show what a true pair looks like. Candidates are found without ids, a logistic
 regression learns from those of id-matched Apple listings, and every other Apple listing gets its likeliest Play
 listing. As with matching ids, several Apple listings may belong to one Play app.
+
+Pairs are never written. An Apple listing is offered its candidates a tile at a time, and keeps only the best of each
+offer: first its rivals, to learn from, and then its likeliest by what was learned.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import sql
 from shelfwatch.models.splits import IS_HELD_OUT
 from shelfwatch.operators.documents import sound
-from shelfwatch.operators.relational import aggregate, computed_once, latest, salted_join, union, with_group_totals
+from shelfwatch.operators.relational import aggregate, computed_once, latest, union, with_group_totals
 from shelfwatch.settings import STORES
 from shelfwatch.sources.staging import stage
 
@@ -30,7 +33,7 @@ _TRIGRAMS = sql.transform("sequence(1, length(title) + 1)", lambda at: f"substr(
 
 # Candidates come from a forest of locality-sensitive hashes (Bawa, Condie and Ganesan, 2005).
 BLOCK_SIZE = 12
-_TREE_ROOTS = ("developer",) * 4 + ("host",) * 2 + ("'*'",) * 4
+_TREE_ROOTS = ("developer",) * 4 + ("host",) * 2 + ("'*'",) * 8
 _TREE_DEPTH = 6
 
 # Within a developer or a site, titles whose trigrams have this Jaccard similarity are candidates whatever their hashes.
@@ -39,6 +42,11 @@ SURE_SIMILARITY = 0.5
 # A large block is paired in tiles of about this many listings per store, so that many tasks share it.
 _TILE_SIZE = 256
 
+_LISTING = ["store", "app_id"]
+# Sorted by this, the rarest block comes first, and all listings agree on the order of the blocks that they share.
+_SIZED_BLOCK = "struct(play_size, apple_size, block)"
+_SHARED_BLOCKS = "array_intersect(play.blocks, apple.blocks)"
+
 # A rival is close by its title, as another developer's app of the same name, or by its maker, as a sister app.
 _RIVALRIES = (
     ("title_similarity", "developer_similarity"),
@@ -98,7 +106,7 @@ def _with_sizes(members: DataFrame) -> DataFrame:
 
 
 def _hash_blocks(listings: DataFrame) -> DataFrame:
-    """For every tree, the small blocks that hold a listing, and its leaf however large that is.
+    """For every tree, the first small block that holds a listing, or else its leaf however large that is.
 
     A tree starts from a developer, a site or the whole store. A block of more than ``BLOCK_SIZE`` Play listings is
     split by one more MinHash of the title's trigrams, again and again, so similar titles stay together longest.
@@ -117,14 +125,13 @@ def _hash_blocks(listings: DataFrame) -> DataFrame:
 
     paths = f"array_compact(transform({sql.array(_TREE_ROOTS)}, {sql.function(path, 2)}))"
     hashed = computed_once(computed_once(listings, trigrams=_TRIGRAMS), min_hashes=min_hashes)
-    members = computed_once(hashed, paths=paths).selectExpr(
-        "store",
-        "app_id",
-        f"{sql.transform('paths', lambda blocks: f'{blocks}[{_TREE_DEPTH}]')} AS leaves",
-        "explode(array_distinct(flatten(paths))) AS block",
-    )
-    sized = _with_sizes(members.selectExpr("store", "app_id", "block", "array_contains(leaves, block) AS is_leaf"))
-    return sized.where(f"play_size <= {BLOCK_SIZE} OR is_leaf")
+    members = hashed.selectExpr("store", "app_id", f"posexplode({paths}) AS (tree, path)")
+    sized = _with_sizes(members.selectExpr("* EXCEPT (path)", "posexplode(path) AS (depth, block)"))
+    usable = sized.where(f"play_size <= {BLOCK_SIZE} OR depth = {_TREE_DEPTH}")
+    steps = aggregate(usable, _LISTING, steps=f"sort_array(collect_list(struct(tree, depth, {_SIZED_BLOCK} AS sized)))")
+    is_first = sql.function(lambda step, place: f"NOT {step}.tree <=> get(steps, {place} - 1).tree", 2)
+    firsts = steps.selectExpr(*_LISTING, f"sort_array(array_distinct(filter(steps, {is_first}).sized)) AS sized")
+    return firsts.selectExpr(*_LISTING, "sized.block AS blocks", "inline(sized)", "0D AS least_similarity")
 
 
 def _trigram_blocks(listings: DataFrame) -> DataFrame:
@@ -137,78 +144,85 @@ def _trigram_blocks(listings: DataFrame) -> DataFrame:
     blocks = sql.distinct(sql.transform(_TRIGRAMS, lambda trigram: f"xxhash64(maker, {trigram})"))
     by_maker = listings.selectExpr("*", f"explode(array_compact({makers})) AS maker")
     sized = _with_sizes(by_maker.selectExpr("store", "app_id", "maker", f"explode({blocks}) AS block"))
-    by_rarity = "sort_array(collect_list(struct(play_size, apple_size, block)))"
-    ranked = aggregate(sized, ["store", "app_id", "maker"], blocks=by_rarity)
-    rarest = f"slice(blocks, 1, size(blocks) - int(ceil({SURE_SIMILARITY} * size(blocks))) + 1)"
-    return ranked.selectExpr("store", "app_id", "blocks.block AS trigrams", f"inline({rarest})")
+    ranked = aggregate(sized, [*_LISTING, "maker"], sized=f"sort_array(collect_list({_SIZED_BLOCK}))")
+    rarest = f"inline(slice(sized, 1, size(sized) - int(ceil({SURE_SIMILARITY} * size(sized))) + 1))"
+    return ranked.selectExpr(*_LISTING, "sized.block AS blocks", rarest, f"{SURE_SIMILARITY}D AS least_similarity")
 
 
-def _paired(members: DataFrame, condition: str = "true") -> DataFrame:
-    """Each block's pairs of a ``play`` and an ``apple`` member that meet ``condition``."""
-    shared = stage(members.where("play_size > 0 AND apple_size > 0"))
-    play, apple = (
-        shared.where(f"store = '{store}'").selectExpr(
-            "block",
-            f"pmod(xxhash64(app_id), ceil({store}_size / {_TILE_SIZE})) AS {store}_tile",
-            f"explode(sequence(0L, ceil({other}_size / {_TILE_SIZE}) - 1)) AS {other}_tile",
-            f"struct(*) AS {store}",
-        )
-        for store, other in (STORES, STORES[::-1])
-    )
-    tile = ["block", "play_tile", "apple_tile"]
-    pairs = _spread(play, *tile).join(_spread(apple, *tile), tile).where(condition)
-    return pairs.selectExpr("play.app_id AS play_app_id", "apple.app_id AS apple_app_id")
+def _members(listings: DataFrame) -> DataFrame:
+    """Each ``listing`` in each of its blocks that has both stores. Of Play listings that look alike, only the last."""
+    both = union([latest(listings.where("store = 'play'"), _TEXTS, ["app_id"]), listings.where("store = 'apple'")])
+    both = stage(_spread(both, *_LISTING))
+    blocks = union([_hash_blocks(both), _trigram_blocks(both)]).where("play_size > 0 AND apple_size > 0")
+    listing = f"struct(blocks, least_similarity, {', '.join(listings.columns)}) AS listing"
+    return stage(blocks.join(both, _LISTING).selectExpr("store", "block", "play_size", "apple_size", listing))
 
 
-def _candidates(listings: DataFrame) -> DataFrame:
-    """The pairs that the forest keeps together, and all pairs with similar titles within a developer or a site.
+def _offers(members: DataFrame, asking: str = "true") -> DataFrame:
+    """(apple, plays): each Apple listing that is ``asking`` with its candidates in one tile of one of its blocks.
 
-    Play listings that look exactly alike would tie, so the last of them stands for all.
+    Those are the listings that the forest keeps with it, and all with a similar title within its developer or its
+    site. Two listings that share several blocks of a kind meet only in the first.
     """
-    play = aggregate(listings.where("store = 'play'"), ["store", *_TEXTS], app_id="max(app_id)")
-    both = union([play, listings.where("store = 'apple'").select(*play.columns)])
-    shared = "size(array_intersect(play.trigrams, apple.trigrams))"
-    total = "size(play.trigrams) + size(apple.trigrams)"
-    is_similar = f"(1 + {SURE_SIMILARITY}) * {shared} >= {SURE_SIMILARITY} * ({total})"
-    return union([_paired(_hash_blocks(both)), _paired(_trigram_blocks(both), is_similar)]).distinct()
 
+    def tiles(store: str) -> str:
+        return f"ceil({store}_size / {_TILE_SIZE})"
 
-def _compared(listings: DataFrame) -> DataFrame:
     play, apple = (
-        listings.where(f"store = '{store}'").selectExpr(f"app_id AS {store}_app_id", f"struct(*) AS {store}")
-        for store in STORES
-    )
-    pairs = salted_join(stage(_candidates(listings)), play, ["play_app_id"], "apple_app_id")
-    pairs = _spread(pairs, "apple_app_id").join(apple, "apple_app_id")
-    return stage(
-        pairs.selectExpr(
-            "play_app_id",
-            "bigint(apple_app_id) AS apple_app_id",
-            "IF(apple.matched, double(play.package = apple.package), NULL) AS label",
-            "apple.held_out",
-            *sql.aliased(FEATURES),
+        members.where(f"store = '{store}'").selectExpr(
+            "*", f"listing AS {store}", f"pmod(xxhash64(listing.app_id), {tiles(store)}) AS {store}_tile"
         )
+        for store in STORES
     )
-
-
-def _with_probability(pairs: DataFrame) -> DataFrame:
-    """Learn from each known pair and from its closest rivals: the listing's candidates once its partner is hidden."""
-    known = pairs.where("label IS NOT NULL AND NOT held_out")
-    rivals = (latest(known.where("label = 0"), ["apple_app_id"], [*order, "play_app_id"]) for order in _RIVALRIES)
-    examples = stage(union([known.where("label = 1"), *rivals]))
+    offered = aggregate(play, ["block", "play_tile", "apple_size"], plays="collect_list(play)")
+    offered = offered.selectExpr("*", f"explode(sequence(0L, {tiles('apple')} - 1)) AS apple_tile")
+    askers = apple.where(asking).selectExpr("*", f"explode(sequence(0L, {tiles('play')} - 1)) AS play_tile")
+
+    def is_candidate(shared: str) -> str:
+        either = f"size(play.blocks) + size(apple.blocks) - size({shared})"
+        return f"{shared}[0] = block AND size({shared}) >= apple.least_similarity * ({either})"
+
+    tile, condition = ["block", "play_tile", "apple_tile"], sql.let(_SHARED_BLOCKS, is_candidate)
+    met = _spread(offered, *tile).join(_spread(askers, *tile), tile)
+    return met.selectExpr("apple", f"filter(plays, play -> {condition}) AS plays")
+
+
+def _best_pairs(offers: DataFrame, orders: Sequence[Sequence[str]], probability: str = "0D") -> DataFrame:
+    """For each Apple listing, ``label`` and order, the compared pair that comes last in it."""
+    label = "IF(apple.matched, double(play.package = apple.package), NULL)"
+    compared = sql.struct({"play_app_id": "play.app_id", "label": label, **FEATURES})
+    fields = {name: f"pair.{name}" for name in ("play_app_id", "label", *FEATURES)} | {"probability": probability}
+    pairs = f"transform(transform(plays, play -> {compared}), pair -> {sql.struct(fields)})"
+    scored = computed_once(offers, pairs=pairs)
+
+    def best(order: Sequence[str], condition: str) -> str:
+        standing = f"struct({sql.array(f'pair.{name}' for name in order)} AS measures, pair.play_app_id) AS standing"
+        ranked = f"transform(filter(pairs, pair -> {condition}), pair -> struct({standing}, pair AS pair))"
+        return f"array_max({ranked})"
+
+    picks = sql.array(best(order, kind) for order in orders for kind in ("pair.label <=> 1", "NOT pair.label <=> 1"))
+    picked = scored.selectExpr("bigint(apple.app_id) AS apple_app_id", f"posexplode({picks}) AS (pick_no, pick)")
+    picked = picked.where("pick IS NOT NULL").select("apple_app_id", "pick_no", "pick.*")
+    return latest(picked, ["apple_app_id", "pick_no"], ["standing"]).select("apple_app_id", "pick_no", "pair.*")
+
+
+def _learned_probability(members: DataFrame) -> str:
+    """SQL for a ``pair``, from each known pair and its closest rivals: the candidates once the partner is hidden."""
+    best = _best_pairs(_offers(members, "apple.matched AND NOT apple.held_out"), _RIVALRIES)
+    examples = stage(best.where("label = 0 OR pick_no = 0").drop("probability"))
     if not examples.selectExpr("min(label) < max(label)").first()[0]:
         # With nothing to learn from, only near-identical titles of near-identical developers pass.
-        return pairs.selectExpr("*", "pow(title_similarity * developer_similarity, 4) AS probability")
+        return "pow(pair.title_similarity * pair.developer_similarity, 4)"
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(assembler.transform(examples))
-    scored = model.transform(assembler.transform(pairs))
-    return scored.select(*pairs.columns, vector_to_array("probability")[1].alias("probability"))
+    terms = (f"{weight}D * pair.{name}" for name, weight in zip(FEATURES, model.coefficients))
+    return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
 
 
 def _quality(likely: DataFrame, listings: DataFrame) -> DataFrame:
     """Every held-out listing is linked twice: as it is, and without its partner, when any link is a false one."""
     outcomes = aggregate(
-        likely.where("held_out AND label IS NOT NULL"),
+        likely.where("label IS NOT NULL"),
         ["apple_app_id"],
         found="max_by(label, struct(probability, play_app_id))",
         misled="1 - min(label)",
@@ -227,7 +241,9 @@ def link(play_scraped: DataFrame, apple_scraped: DataFrame, threshold: float = 0
     both = stage(union([_listings(play_scraped, "play"), _listings(apple_scraped, "apple")]))
     stores = with_group_totals(both, "package", "app_id", first_store="min(store)", last_store="max(store)")
     listings = stage(stores.selectExpr(*both.columns, "first_store <> last_store AS matched"))
-    likely = stage(_with_probability(_compared(listings)).where(F.col("probability") >= threshold))
-    chosen = latest(likely.where("label IS NULL"), ["apple_app_id"], ["probability", "play_app_id"])
+    members = _members(listings)
+    offers = _offers(members, "NOT apple.matched OR apple.held_out")
+    likeliest = _best_pairs(offers, [["probability"]], _learned_probability(members))
+    likely = stage(likeliest.where(F.col("probability") >= threshold))
     shown = ("play_app_id", "apple_app_id", "probability", "title_similarity", "developer_similarity")
-    return Linkage(chosen.select(*shown), _quality(likely, listings))
+    return Linkage(likely.where("label IS NULL").select(*shown), _quality(likely, listings))

@@ -9,6 +9,8 @@ import pytest
 
 from shelfwatch.models import genres, linkage, tracking
 from shelfwatch.plans import graphs, models
+from shelfwatch.sources.schemas import STORED
+from shelfwatch.sources.staging import stage
 from shelfwatch.sources.warehouse import Warehouse
 from tests import builders as build
 from tests.bruteforce.catalogue import collected_categories, components, documents, links, member_ids, neighbours
@@ -200,7 +202,8 @@ def candidates_of(spark, play, apple):
     stores = dict(play=play, apple=apple)
     rows = [(store, str(place), *texts) for store in stores for place, texts in enumerate(stores[store])]
     listings = spark.createDataFrame(rows, ["store", "app_id", "title", "developer", "host"])
-    return {(int(play_id), int(apple_id)) for play_id, apple_id in linkage._candidates(listings).collect()}
+    offers = linkage._offers(linkage._members(listings))
+    return set(values_of(offers, "explode(CAST(plays.app_id AS ARRAY<INT>))", "int(apple.app_id)"))
 
 
 def test_all_similar_titles_of_a_developer_or_a_site_are_candidates(spark):
@@ -224,6 +227,32 @@ def test_a_title_that_many_developers_use_keeps_all_its_candidates(spark):
     assert len(candidates_of(spark, play, apple)) == len(play) * len(apple)
 
 
+def test_misspelled_titles_of_another_developer_and_site_are_candidates_in_a_crowded_store(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abdefgiklmnoprstu", k=rng.randint(4, 8))) for _ in range(300)]
+    titles = sorted({" ".join(rng.sample(words, rng.randint(2, 3))) for _ in range(10_000)})
+    typos = {place: (titles[place], rng.randrange(len(titles[place]))) for place in range(0, len(titles), 20)}
+    play = [(title, f"maker {place}", f"{place}.example") for place, title in enumerate(titles)]
+    apple = [(f"{title[:at]}x{title[at + 1 :]}", f"maker {place} ltd", "") for place, (title, at) in typos.items()]
+    assert len(candidates_of(spark, play, apple) & set(zip(typos, range(len(typos))))) >= 0.9 * len(typos)
+
+
+def test_the_rows_written_for_a_common_title_grow_with_its_listings_and_not_their_pairs(spark, monkeypatch):
+    def counted_stage(rows):
+        written.append((table := stage(rows)).count())
+        return table
+
+    totals = []
+    monkeypatch.setattr(linkage, "stage", counted_stage)
+    for count in (250, 1000):
+        written, apps = [], {number: dict(title="Calculator", developer=f"Maker {number}") for number in range(count)}
+        play = spark.createDataFrame(build.scraped({f"a.n{one}": apps[one] for one in apps}), STORED["play_scraped"])
+        found = linkage.link(play, spark.createDataFrame(build.scraped(apps), STORED["apple_scraped"]))
+        assert values_of(found.links, "apple_app_id", "play_app_id") == [(one, f"a.n{one}") for one in apps]
+        totals.append(sum(written))
+    assert totals[1] == 4 * totals[0]
+
+
 def test_models_cope_with_one_example(spark, warehouse_of):
     play = {"genre_id": "TOOLS", "title": "Tide", "developer": "Harbour", "data_safety": {}}
     apple = {
