@@ -2,7 +2,8 @@
 
 Beside the export, its base, lies ``<export>_increments/day=YYYY-MM-DD``: whole rows for listed apps and deletion marks
 for the others. An app's last increment overrides the base. ``merge`` folds the increments in, and notes each app's
-last day in ``<export>_merged``, so that an earlier day that is published again cannot take it back.
+last day in ``<export>_merged``, so that an earlier day that is published again cannot take it back. A new
+full export belongs in a new location, or after a merge, since increments override whatever base they find.
 """
 
 from __future__ import annotations

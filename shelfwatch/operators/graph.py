@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from shelfwatch.functions import sql
-from shelfwatch.operators.relational import absent_from, aggregate, salted_join, union, with_group_totals
+from shelfwatch.operators.relational import absent_from, aggregate, union, with_group_totals
 from shelfwatch.session import checkpoint
 from shelfwatch.sources.buckets import BucketedTable, Buckets, bucket_count
 from shelfwatch.sources.files import ScratchFolder

@@ -56,6 +56,16 @@ def test_apple_from_import_to_export(spark, run, exported, tmp_path, caplog):
     assert values_of(Warehouse(spark, tmp_path / "tables").read("apple_scraped"), "app_id") == [1, 2, 3]
 
 
+def test_increments_refetches_and_the_study_table(spark, run, exported, tmp_path):
+    answer, out = build.play_response(1, "a.new", build.app_answer("a.old")), tmp_path / "out"
+    build.write_tables(tmp_path / "tables", play_scraped=build.scraped({"a.old": {}}), play_responses=[answer])
+    assert run("play", "export", out, "--level", 1) == run("apple", "export", out, "--level", 1) == 0
+    assert run("play", "publish", out, "2024-06-01") == run("play", "merge", out) == run("study", out, out) == 0
+    assert values_of(exported(exports.STUDY_TABLE), "app_id", "rivals") == [("a.new", 1), ("a.old", 1)]
+    assert run("play", "refetch", "--max-age", 7, "--as-of", "2024-06-01") == run("play", "paths") == 0
+    assert values_of(Warehouse(spark, tmp_path / "tables").read("play_refetch_requests"), "ids") == ["a.old"]
+
+
 def test_a_missing_feed_is_reported(run, caplog):
     assert run("play", "scrape") == run("stream", "rate-limits") == 1
     assert caplog.text.count("no table play_responses") == 2
