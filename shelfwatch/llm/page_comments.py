@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import bisect
+import itertools
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 
-from shelfwatch.llm.page_blocks import HEADING_TAGS, Block, Element, Page
+from shelfwatch.llm.page_blocks import HEADING_TAGS, Block, Element, Page, Role
 
 _COMMENTS_HEADING = re.compile(
     r"(?:(?:\d+ |reader |user )?(?:comments?|replies|responses)(?: \(\d+\))?|(?:add|leave|post) a (?:comment|reply)):?",
@@ -23,74 +24,76 @@ Cue = tuple[str, range]
 
 def _headed(page: Page, opening: int) -> Iterator[Cue]:
     """What stands under a heading such as "Comments", and whether that heading is just one among the story's own."""
-    headings = [(place, block) for place, block in enumerate(page.blocks) if block.element.tag in HEADING_TAGS]
-    levels_seen, covered = set(), 0
-    for number, (place, block) in enumerate(headings):
-        if block.level == 1 or not _COMMENTS_HEADING.fullmatch(block.text):
-            levels_seen |= {block.level} if place > opening else set()
-        elif place >= covered:
-            end = page.spans[block.element.container].stop
-            later = (headings[following] for following in range(number + 1, len(headings)))
-            covered = min(next((at for at, one in later if at >= end or one.level <= block.level), end), end)
-            section = range(place, covered)
-            yield "under_comment_heading", section
-            if covered < end and not _COMMENTS_HEADING.fullmatch(page.blocks[covered].text):
-                yield "story_resumes", section
-            if block.level in levels_seen:
-                yield "among_sections", section
+    blocks, levels_seen, stop = page.blocks, set(), 0
+    for place, heading in enumerate(blocks):
+        if heading.element.tag not in HEADING_TAGS or place < stop:
+            continue
+        if heading.level == 1 or not _COMMENTS_HEADING.fullmatch(heading.text):
+            levels_seen |= {heading.level} if place > opening else set()
+            continue
+        end, has_peers = page.spans[heading.element.container].stop, heading.level in levels_seen
+        stop = next((at for at in range(place + 1, end) if blocks[at].level <= heading.level), end)
+        cues = {"under_comment_heading": True, "among_sections": has_peers}
+        if (stop < end or has_peers) and stop + 1 < len(blocks) and blocks[stop].level <= heading.level:
+            cues["story_resumes"] = blocks[stop + 1].is_sentence and not _COMMENTS_HEADING.fullmatch(blocks[stop].text)
+        yield from ((cue, range(place, stop)) for cue, holds in cues.items() if holds)
+
+
+def _like_boxes(page: Page, first_sentence: int, titled: set[Element]) -> Iterator[list[Element]]:
+    """Unbroken runs of sibling boxes of prose that come after the start of a story which is not boxed like them."""
+    sentences, siblings = page.totals(lambda block: block.is_sentence), defaultdict(list)
+    for box in page.elements:
+        if box.tag in _POST_TAGS and sentences[box] and box not in titled and page.opener(box).element is not box:
+            siblings[box.container, box.tag].append(box)
+    for boxes in siblings.values():
+        story = {box.attribute_text for box in boxes if page.spans[box].start <= first_sentence}
+        later = [box for box in boxes if box.attribute_text not in story]
+        if later and all(page.spans[one].stop == page.spans[after].start for one, after in itertools.pairwise(later)):
+            yield later
 
 
 def _is_signed(page: Page, post: Element) -> bool:
     span = page.spans[post]
     ends = page.blocks[span[0]], page.blocks[span[-1]]
-    return len(span) > 1 and any(not block.is_sentence and len(block.text) <= _SIGNATURE_CHARS for block in ends)
+    return any(not block.is_sentence and len(block.text) <= _SIGNATURE_CHARS for block in ends)
 
 
 def _threads(page: Page, prose: list[int], titled: set[Element]) -> Iterator[Cue]:
-    """Runs of like boxes of prose that come after a story which is not boxed like them.
+    """The ``_like_boxes`` that look like posts: each ``signed`` by a short line, or ``announced`` by a heading.
 
-    Such posts may each be ``signed`` by a short line, and be ``announced`` by a heading. Nested articles are how HTML
-    marks comments, so those need neither.
+    ``prose`` are the places of the page's sentences. Articles within an article are how HTML marks comments.
     """
-    sentences, siblings = page.totals(lambda block: block.is_sentence), defaultdict(list)
-    for element in page.elements:
-        if element.tag in _POST_TAGS and sentences[element] and page.opener(element).element is not element:
-            siblings[element.container, element.tag].append(element)
     story_end = min((page.spans[one].stop for one in titled if prose[0] in page.spans[one]), default=len(page.blocks))
     last_sentence = prose[bisect.bisect_left(prose, story_end) - 1]
-    for (_, tag), boxes in siblings.items():
-        # If one of the boxes holds the story's first paragraph, those with its attributes are the story too.
-        story = {box.attribute_text for box in boxes if page.spans[box].start <= prose[0] and box not in titled}
-        posts = [box for box in boxes if page.spans[box].start > prose[0] and box.attribute_text not in story]
-        openers = [page.opener(post) for post in posts]
-        if len(posts) < (1 if tag == "article" else 2) or not titled.isdisjoint(posts):
-            continue
-        if tag != "article" and all(one.level <= _SECTION_LEVEL or one.text.endswith("?") for one in openers):
-            continue
-        start = page.spans[posts[0]].start
+    in_story = page.within({one for one in titled if one.tag == "article"})
+    for posts in _like_boxes(page, prose[0], titled):
+        start, stop = page.spans[posts[0]].start, page.spans[posts[-1]].stop
         heading = page.blocks[start - 1].text if page.blocks[start - 1].element.tag in HEADING_TAGS else ""
-        is_last = page.spans[posts[-1]].stop > last_sentence
-        cues = {
-            "in_thread": is_last or tag == "article",
-            "signed": tag == "article" or all(_is_signed(page, post) for post in posts),
-            "announced": str(len(posts)) in re.findall(r"\d+", heading) or bool(heading) and is_last and tag != "li",
-        }
-        spans = [range(start - bool(heading), start), *(page.spans[post] for post in posts)]
-        yield from ((cue, span) for cue, holds in cues.items() if holds for span in spans)
+        follows_story, is_last = bisect.bisect_left(prose, start) > 1, stop > last_sentence
+        are_parts = all(first.level <= _SECTION_LEVEL or first.text.endswith("?") for first in map(page.opener, posts))
+        if posts[0].tag == "article" and posts[0] in in_story:
+            cues = {"signed": follows_story, "in_thread": follows_story}
+        elif len(posts) > 1 and not are_parts:
+            is_counted = str(len(posts)) in re.findall(r"\d+", heading)
+            cues = {
+                "signed": (follows_story or heading) and all(_is_signed(page, post) for post in posts),
+                "announced": is_last and (is_counted or heading and follows_story and posts[0].tag != "li"),
+            }
+            cues["in_thread"] = is_last and any(cues.values())
+        else:
+            continue
+        yield from ((cue, range(start - bool(heading), stop)) for cue, holds in cues.items() if holds)
 
 
-def comment_cues(page: Page, opening: int, titled: set[Element], landmarks: set[Element]) -> dict[Block, set[str]]:
+def comment_cues(page: Page, opening: int, titled: set[Element]) -> dict[Block, set[str]]:
     """The names of the signs that each block shows, for a story that starts at block ``opening``."""
-    blocks, spans = page.blocks, defaultdict(list)
-    prose = [at for at in range(opening, len(blocks)) if blocks[at].is_sentence and blocks[at].element not in landmarks]
-    for cue, span in (*_headed(page, opening), *(_threads(page, prose, titled) if prose else ())):
-        spans[cue].append(span)
-    cues = defaultdict(set)
-    for cue, found in spans.items():
-        # Threads nest to any depth, so each block is visited only for the outermost.
-        reached = 0
-        for span in sorted(found, key=lambda span: span.start):
-            for block in blocks[max(span.start, reached) : span.stop]:
-                cues[block].add(cue)
-            reached = max(reached, span.stop)
+    blocks, furniture = page.blocks, page.within(page.having(Role.FURNITURE, Role.NAMED_FURNITURE) - titled)
+    prose = [at for at in range(opening, len(blocks)) if blocks[at].is_sentence and blocks[at].element not in furniture]
+    found = [*_headed(page, opening), *(_threads(page, prose, titled) if prose else ())]
+    cues, reached = defaultdict(set), defaultdict(int)
+    # Threads nest to any depth, so each block is visited only for the outermost.
+    for cue, span in sorted(found, key=lambda one: one[1].start):
+        for block in blocks[max(span.start, reached[cue]) : span.stop]:
+            cues[block].add(cue)
+        reached[cue] = max(reached[cue], span.stop)
     return dict(cues)

@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from shelfwatch.llm.page_blocks import FURNITURE_CAPTION, HEADING_TAGS, Block, Element, Page, Role, name_words
+from shelfwatch.llm.page_blocks import (
+    AMBIGUOUS_WORDS,
+    FURNITURE_CAPTION,
+    HEADING_TAGS,
+    Block,
+    Element,
+    Page,
+    Role,
+    name_words,
+)
 from shelfwatch.llm.page_comments import comment_cues
 
 # The body of an unmarked page is its innermost section with this share of the prose. A section with the headline
@@ -32,7 +41,7 @@ class Layout:
         self._titled = page.totals(self.headlines.__contains__).keys()
         self._text = page.totals(lambda block: block.plain_length)
         self.landmarks = page.within(page.having(Role.FURNITURE))
-        self.comment_cues = comment_cues(page, self.opening, set(self._titled), self.landmarks)
+        self.comment_cues = comment_cues(page, self.opening, set(self._titled))
 
         self._mark_furniture(page.having(Role.MAIN))
         articles = page.having(Role.ARTICLE)
@@ -75,11 +84,10 @@ class Layout:
         page = self._page
         after_headline = (block for block in page.blocks[self.opening :] if block not in self.comment_cues)
         prose = [block for block in after_headline if block.is_sentence and block.element not in taken]
-        element, names = next((block.element for block in prose if block.plain_length >= LEAD_CHARS), None), set()
-        while element is not None:
-            names |= {element.attribute_text} if element in ambiguous else set()
-            element = element.container
-        frames, doubted = {one for one in ambiguous if one.attribute_text in names}, page.within(ambiguous)
+        words = {one: frozenset(name_words(one.attribute_text) & AMBIGUOUS_WORDS) for one in ambiguous}
+        first = next((block for block in prose if block.plain_length >= LEAD_CHARS), None)
+        names = {words[one] for one in page.totals(lambda block: block is first) if one in ambiguous}
+        frames, doubted = {one for one in ambiguous if words[one] in names}, page.within(ambiguous)
         framed = page.within(frames)
         balance = sum(one.plain_length * ((one.element in framed) - (one.element not in doubted)) for one in prose)
         return frames if balance > 0 else set()
