@@ -45,11 +45,11 @@ def _decided(warehouse: Warehouse, digests: DataFrame, markets: Markets) -> Data
     return stage(catalogue.with_row_ids(warehouse, "play", apps))
 
 
-def _storing(warehouse: Warehouse, settled: DataFrame, with_documents: DataFrame) -> catalogue.Changes:
+def _storing(warehouse: Warehouse, settled: DataFrame, documented: DataFrame, few: bool = False) -> catalogue.Changes:
     return (
-        catalogue.new_apps(warehouse, "play", settlement.mentioned_apps(settled))
-        | catalogue.outcome_rows("play", with_documents)
-        | catalogue.new_rows(warehouse, "play_prices", settlement.price_rows(settled), prices.PRICE_KEY)
+        catalogue.new_apps(warehouse, "play", settlement.mentioned_apps(settled), few)
+        | catalogue.outcome_rows("play", documented)
+        | catalogue.new_rows(warehouse, "play_prices", settlement.price_rows(settled), prices.PRICE_KEY, few)
     )
 
 
@@ -87,7 +87,8 @@ def scrape(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_M
     """Settle the open apps, then the apps that their similar lists make known, until the frontier stops growing.
 
     Each crawl round is one commit, so a restart goes on from the apps that are open by then. The search runs on
-    ids alone and the documents are laid out by round once, so no round reads the documents of another.
+    ids alone and the documents are laid out by round once, so no round reads the documents of another. The small
+    rounds that follow the first shuffle no stored table.
     """
     digests = _digested(landed, strict)
     settled = _decided(warehouse, digests, markets).where("state <> 'open'")
@@ -98,7 +99,7 @@ def scrape(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_M
     by_round = stage(settlement.with_documents(settled.join(schedule, "app_id"), digests), "round_no")
     for number in range(1, rounds + 1):
         due = by_round.where(f"round_no = {number}")
-        written = warehouse.commit(_storing(warehouse, due, due))
+        written = warehouse.commit(_storing(warehouse, due, due, few=number > 1))
         logger.info("stored crawl round %d of %d: %s", number, rounds, written)
 
 

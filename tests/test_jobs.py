@@ -21,7 +21,7 @@ from tests.bruteforce import apple as expected_apple
 from tests.bruteforce import catalogue as expected_catalogue
 from tests.bruteforce import play as expected_play
 from tests.bruteforce.common import ids, pick, seconds
-from tests.support import Stopped, assert_same_rows, load_tables, rows_of, stopping_at_commit, values_of
+from tests.support import Stopped, assert_same_rows, load_tables, rows_of, rows_written, stopping_at_commit, values_of
 
 PLAY_TABLES = ("play_apps", "play_scraped", "play_not_found", "play_prices")
 APPLE_TABLES = ("apple_apps", "apple_scraped", "apple_not_found")
@@ -141,6 +141,12 @@ def test_a_stopped_scrape_resumes_to_the_same_end(spark, chain):
     assert_ids_are_unique(resumed, "play_scraped")
 
 
+def test_the_rounds_of_a_scrape_write_each_row_once(chain):
+    play.scrape(chain, chain.read("play_responses"))
+    assert chain.table("play_scraped").last_batch == 3
+    assert rows_written(chain) == {"play_scraped": 3, "play_not_found": 1, "play_apps": 4}
+
+
 def test_a_stopped_replay_goes_on_from_its_queue(spark, chain):
     with pytest.raises(Stopped), stopping_at_commit(3):
         play.replay_discovery(chain, chain.read("play_responses"))
