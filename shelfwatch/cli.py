@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from shelfwatch.errors import ConcurrentCommitError, DataQualityError
+from shelfwatch.errors import ConcurrentCommitError, DataQualityError, UsageError
 from shelfwatch.jobs import apple, catalogue, exports, history, imports, increments, play, quality, refetch
 from shelfwatch.plans import registry
 from shelfwatch.session import build_session
@@ -258,7 +258,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if options.sets_up and not catalogue.is_set_up(warehouse):
             catalogue.set_up(warehouse)
         options.run(warehouse, options)
-    except (AnalysisException, ConcurrentCommitError, DataQualityError, FileNotFoundError) as error:
+    except (AnalysisException, ConcurrentCommitError, DataQualityError, FileNotFoundError, UsageError) as error:
         logger.error("error: %s", error)
         return 1
     return 0

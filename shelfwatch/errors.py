@@ -5,6 +5,10 @@ class DataQualityError(ValueError):
     """A job in strict mode met data that it would otherwise have set aside."""
 
 
+class UsageError(ValueError):
+    """A job was asked for something that would do harm."""
+
+
 class ConcurrentCommitError(RuntimeError):
     """Another job changed the warehouse first; nothing of this commit is visible, so the job can be rerun."""
 

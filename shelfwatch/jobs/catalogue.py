@@ -7,13 +7,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from shelfwatch.errors import DataQualityError
+from shelfwatch.errors import DataQualityError, UsageError
 from shelfwatch.operators import quarantine, refresh
 from shelfwatch.operators.apple import crawl
 from shelfwatch.operators.relational import absent_from, narrowed, union, with_new_ids
 from shelfwatch.sources import schemas
 from shelfwatch.sources.batches import Change
-from shelfwatch.sources.resolution import amendments_of
+from shelfwatch.sources.resolution import AMENDED, amendments_of
 from shelfwatch.sources.staging import stage
 from shelfwatch.sources.warehouse import Warehouse, append, replace
 
@@ -43,7 +43,12 @@ def compact(warehouse: Warehouse, tables: Sequence[str]) -> None:
 
     Nothing else merges batches. This also folds in amendments and deletion marks, and buckets an adopted table.
     """
-    warehouse.commit({table: replace(warehouse.read(table).hint("rebalance")) for table in tables})
+    if landed := sorted(schemas.LANDED.keys() & tables):
+        raise UsageError(f"{landed[0]} belongs to the fetchers, whose later files a compacted table would not show")
+    # Amendments mean something only together with their table.
+    amended = {amendments_of(table): table for table in AMENDED}
+    whole_tables = {amended.get(table, table) for table in tables}
+    warehouse.commit({table: replace(warehouse.read(table).hint("rebalance")) for table in whole_tables})
 
 
 def app_tables(warehouse: Warehouse, store: str) -> tuple[DataFrame, DataFrame, DataFrame]:

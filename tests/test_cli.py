@@ -71,6 +71,10 @@ def test_a_missing_feed_is_reported(run, caplog):
     assert caplog.text.count("no table play_responses") == 2
 
 
+def test_landed_tables_are_not_compacted(run, caplog):
+    assert run("compact", "play_apps", "play_responses") == 1 and "belongs to the fetchers" in caplog.text
+
+
 def test_id_files_that_cannot_be_read_are_reported(run, tmp_path, caplog):
     (tmp_path / "_ids.txt").write_text("a.b\n")
     assert run("play", "import", tmp_path / "missing.txt") == run("play", "import", tmp_path / "_ids.txt") == 1

@@ -68,7 +68,7 @@ def test_amendments_win_on_read_until_compaction_folds_them_in(spark, tmp_path):
     amend((13, "a.b", 3, False), (14, "a.d", 7, True))
     expected = [(9, "a.c"), (12, "a.d"), (13, "a.b")]
     assert values_of(warehouse.read("play_not_found"), "not_found_id", "app_id") == expected
-    catalogue.compact(warehouse, ["play_not_found"])
+    catalogue.compact(warehouse, ["play_not_found_amendments"])
     for rows in (warehouse.read("play_not_found"), spark.read.parquet(f"{location}/play_not_found")):
         assert values_of(rows, "not_found_id", "app_id") == expected
     assert "Join" not in plan_of(warehouse.read("play_not_found"))
