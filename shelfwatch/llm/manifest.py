@@ -6,8 +6,9 @@ SHA-256 of its children's hexadecimal digests. A proof has a step for each level
 
 Trees are cut into aligned partitions, each a subtree that one task hashes. The levels above come from a butterfly
 exchange: in each round the partitions whose numbers differ in one digit swap the roots that they hold, and each of
-them hashes the parent for itself. In the end every partition has the root and its own upper proof. Nothing is handed
-down the tree, and no task ever sees more than one partition or ``fanout`` roots, however large a group is.
+them hashes the parent for itself. In the end every partition has its tree's root and its own upper proof, without a
+pass down the levels. The first partitions of all trees then repeat the exchange for the top tree, and each shares that
+last stretch of proof with its tree. No group of rows is larger than one partition or ``fanout`` roots.
 """
 
 from __future__ import annotations
