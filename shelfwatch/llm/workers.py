@@ -56,7 +56,7 @@ def map_blocks(
     ship_library(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         # A worker holds a batch and its results at once. Spark's default suits rows of numbers, not of documents.
-        spark.conf.set(_BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
     shared = spark.sparkContext.broadcast(function)
 
     @F.arrow_udf(result)
