@@ -31,6 +31,7 @@ WEIGHTS = {
     "headline": 4.5,
     "above_headline": -1.5,
     "link_share": -5.0,
+    "further_links": -4.5,
     "notice": -3.5,
     "in_body": 3.5,
     "body_prose": 0.6,
@@ -77,7 +78,8 @@ def block_features(page: Page) -> Iterator[dict[str, float]]:
             "sentence": block.is_sentence,
             "headline": is_headline,
             "above_headline": place < layout.opening,
-            "link_share": block.link_share,
+            "link_share": 0 if is_headline and layout.opens_story(place) else block.link_share,
+            "further_links": block in layout.further_links,
             "notice": min(phrases * _CHARS_PER_PHRASE / len(text), 1),
             "in_body": block.element in layout.body,
             "body_prose": min(block.plain_length / 1000, 1) * (block.element in layout.body),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from enum import Enum, auto
 from functools import cached_property, lru_cache
@@ -45,6 +45,13 @@ _COMPOUND_FURNITURE = re.compile(
 # A class name that starts or ends so describes its element, as "has-sidebar" and "comments-open" do, and names nothing.
 MODIFIER_WORDS = frozenset("category has is no tag with without".split())
 STATE_WORDS = frozenset("allowed closed disabled enabled free open".split())
+# The classes by which common style sheets hide an element, and those that show it again on wider screens.
+HIDING_CLASSES = frozenset("d-none hidden screen-reader-text sr-only visually-hidden".split())
+_SHOWING_CLASS = re.compile(r"(?:\w:|\bd-\w+-)(?:block|flex|grid|inline|table)")
+
+# The marks that end a sentence in the major scripts, with closing quotes.
+SENTENCE_ENDS = ".!?…:。！？।॥؟۔։።\"”'’»」』"
+_FOOTNOTE_MARKS = re.compile(r"(?: ?\[\w{1,3}])+\Z")
 
 # The whole text of the labels that sites put on adverts, sharing buttons and lists of other articles.
 FURNITURE_CAPTION = re.compile(
@@ -74,14 +81,19 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))["']?)?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LETTERS = re.compile(r"[^\W\d_]+")
+_HOME_ADDRESS = re.compile(r"(?:(?:https?:)?//[^/]*+|\.)?(?:/[a-z]{2})?/?(?:index\.\w+)?")
+_PERMALINK_SIGNS = frozenset("#¶§🔗\u200b")
 
 
 class Role(Enum):
-    """What the markup says an element is."""
+    """What the markup says an element is. A jump is a link within the page, and a permalink is one in a heading."""
 
     PLAIN = auto()
     UNSEEN = auto()
     LINK = auto()
+    JUMP = auto()
+    PERMALINK = auto()
     HEADER = auto()
     FURNITURE = auto()
     NAMED_FURNITURE = auto()
@@ -91,12 +103,17 @@ class Role(Enum):
     ARTICLE = auto()
 
 
-_INCIDENTAL_ROLES = (Role.LINK, Role.FURNITURE, Role.NAMED_FURNITURE, Role.AMBIGUOUS)
+_INCIDENTAL_ROLES = (Role.FURNITURE, Role.NAMED_FURNITURE, Role.AMBIGUOUS)
+_ROLES_BY_NAME = (Role.NAMED_FURNITURE, Role.AMBIGUOUS, Role.HEADER)
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``container`` is the nearest block-level ancestor; ``unseen`` and ``incidental`` also reflect the ancestors."""
+    """``container`` is the nearest block-level ancestor; ``unseen`` and ``linked`` also reflect the ancestors.
+
+    Inline furniture has a block-level twin, its ``box``, which contains any blocks inside it. A heading that links to
+    the site's front page is a logo.
+    """
 
     tag: str
     role: Role
@@ -105,7 +122,16 @@ class Element:
     depth: int = 0
     is_block: bool = True
     unseen: bool = False
-    incidental: bool = False
+    linked: bool = False
+    box: Element | None = None
+    is_logo: bool = False
+
+    def lineage(self) -> Iterator[Element]:
+        """The element and its containers, innermost first."""
+        element = self
+        while element:
+            yield element
+            element = element.container
 
 
 @dataclass(slots=True, eq=False)
@@ -115,6 +141,11 @@ class Block:
     text: str
     element: Element
     link_share: float
+    is_sentence: bool = field(init=False)
+
+    def __post_init__(self) -> None:
+        ending = _FOOTNOTE_MARKS.sub("", self.text[-40:]) if self.text[-1] == "]" else self.text
+        self.is_sentence = bool(ending) and ending[-1] in SENTENCE_ENDS and self.element.tag not in HEADING_TAGS
 
     @property
     def plain_length(self) -> float:
@@ -125,10 +156,6 @@ class Block:
         """From 1 to 6 for a heading, and 7 for any other block."""
         return int(self.element.tag[1]) if self.element.tag in HEADING_TAGS else 7
 
-    @property
-    def is_sentence(self) -> bool:
-        return self.text[-1] in ".!?…。\"”'’:" and self.element.tag not in HEADING_TAGS
-
 
 @dataclass
 class Page:
@@ -189,25 +216,32 @@ def _is_labelled_furniture(attributes: dict[str, str]) -> bool:
     return is_advert_slot or is_captioned or attributes.get("itemprop") == "comment"
 
 
+def _attributes(attribute_text: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
+
+
 @lru_cache(maxsize=1024)
-def _role(tag: str, attribute_text: str) -> Role:
-    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
+def _role(tag: str, attribute_text: str, by_id: bool = True) -> Role:
+    attributes = _attributes(attribute_text)
     # Icons are hidden from screen readers, but so is a whole page while a dialog covers it.
     is_unread = attributes.get("aria-hidden") == "true"
-    is_hidden = "hidden" in attributes or is_unread and tag not in BLOCK_TAGS
+    is_hidden = attributes.get("hidden", "until-found") != "until-found" or is_unread and tag not in BLOCK_TAGS
     if tag in UNSEEN_TAGS or is_hidden or _HIDING_STYLE.search(attributes.get("style", "")):
         return Role.UNSEEN
     if tag == "a" and "href" in attributes or tag == "label":
-        return Role.LINK
+        return Role.JUMP if attributes.get("href", "").startswith("#") and attributes["href"] != "#" else Role.LINK
     aria_role = attributes.get("role", "").lower()
     if tag in FURNITURE_TAGS or aria_role in FURNITURE_ROLES or _is_labelled_furniture(attributes):
         return Role.FURNITURE
     if tag == "main" or aria_role == "main":
         return Role.MAIN
     # The id of a heading is usually made from its text, and says nothing about its purpose.
-    words = name_words(f"{attributes.get('class', '')} {'' if tag in HEADING_TAGS else attributes.get('id', '')}")
+    own_id = attributes.get("id", "") if by_id and tag not in HEADING_TAGS else ""
+    classes, custom_tag = attributes.get("class", ""), tag if "-" in tag else ""
+    words = name_words(f"{classes} {own_id} {custom_tag}")
     is_named = words & FURNITURE_WORDS or any(map(_COMPOUND_FURNITURE.search, words))
-    if tag == "form" or is_named:
+    is_styled_away = HIDING_CLASSES.intersection(classes.split()) and not _SHOWING_CLASS.search(classes)
+    if tag == "form" or is_named or is_styled_away:
         return Role.NAMED_FURNITURE
     if tag == "header" or words & HEADER_WORDS and tag not in ("tr", "th", "td"):
         return Role.HEADER
@@ -245,20 +279,29 @@ class _Reader:
         self._parts, self._link_length = [], 0
 
     def text(self, raw: str) -> None:
-        if self._open[-1].unseen:
+        if (parent := self._open[-1]).unseen:
             return
         text = decode_references(raw)
+        if parent.role is Role.PERMALINK and text.strip() in _PERMALINK_SIGNS:
+            return
         self._parts.append(text)
-        self._link_length += len(text.strip()) * self._open[-1].incidental
+        self._link_length += len(text.strip()) * (parent.linked or parent.box is not None)
         self._after_break &= text.isspace()
 
+    def _role_here(self, tag: str, attribute_text: str) -> Role:
+        """In code a name tells the syntax, and in a quotation a footer tells the source."""
+        role = _role(tag, "" if tag in ("html", "body") else attribute_text)
+        if role is Role.JUMP:
+            return Role.PERMALINK if self._container().tag in HEADING_TAGS else Role.LINK
+        is_syntax = role in _ROLES_BY_NAME and tag not in BLOCK_TAGS and self._innermost("code", "pre")
+        return Role.PLAIN if is_syntax or tag == "footer" and self._container().tag == "blockquote" else role
+
     def start(self, tag: str, attribute_text: str) -> None:
         if tag == "br":
             # One line break is white space; two in a row part paragraphs.
             self.end_block() if self._after_break else self.text(" ")
             self._after_break = True
             return
-        role = _role(tag, "" if tag in ("html", "body") else attribute_text)
         is_block = tag in BLOCK_TAGS
         if is_block:
             self.end_block()
@@ -269,14 +312,25 @@ class _Reader:
             self.end(tag)
         if tag in VOID_TAGS or not is_block and tag != "a" and attribute_text.endswith("/"):
             return
-        parent, container = self._open[-1], self._container()
-        unseen = parent.unseen or role is Role.UNSEEN
-        incidental = parent.incidental or not is_block and role in _INCIDENTAL_ROLES
-        element = Element(tag, role, attribute_text, container, container.depth + 1, is_block, unseen, incidental)
-        self._places[tag].append(len(self._open))
-        self._open.append(element)
+        self._push(tag, attribute_text, is_block)
+
+    def _push(self, tag: str, attribute_text: str, is_block: bool) -> None:
+        role, parent = self._role_here(tag, attribute_text), self._open[-1]
+        around = parent.box or self._container()
+        container = around if is_block else self._container()
+        unseen, linked = parent.unseen or role is Role.UNSEEN, parent.linked or role is Role.LINK
+        element = Element(tag, role, attribute_text, container, container.depth + 1, is_block, unseen, linked)
+        if role is Role.LINK and container.tag in HEADING_TAGS:
+            container.is_logo = bool(_HOME_ADDRESS.fullmatch(_attributes(attribute_text).get("href", "")))
         if is_block:
             self.page.elements.append(element)
+        elif role in _INCIDENTAL_ROLES:
+            element.box = Element(tag, role, attribute_text, around, around.depth + 1)
+            self.page.elements.append(element.box)
+        else:
+            element.box = parent.box
+        self._places[tag].append(len(self._open))
+        self._open.append(element)
 
     def end(self, tag: str) -> None:
         place = self._innermost(*HEADING_TAGS) if tag in HEADING_TAGS else self._innermost(tag)
@@ -286,6 +340,30 @@ class _Reader:
             self._close_from(place)
 
 
+def _has_id_of_heading(page: Page, element: Element) -> bool:
+    if "id" not in element.attribute_text or element not in page.spans or page.opener(element).level > 6:
+        return False
+    own_id = _LETTERS.findall(_attributes(element.attribute_text).get("id", "").lower())
+    return bool(own_id) and own_id == _LETTERS.findall(page.opener(element).text.lower())
+
+
+def _forget_generated_ids(page: Page) -> None:
+    """An id that is made from the heading of a part of the story, such as "login", only tells what it is about.
+
+    Such parts stand among others with ids of the same make, or are sections after which the story goes on.
+    """
+    if named := [one for one in page.having(*_ROLES_BY_NAME) if _has_id_of_heading(page, one)]:
+        harmless = [one for one in page.elements if one.role is Role.PLAIN and one in page.spans]
+        alike = {(at, one.tag) for one in harmless if _has_id_of_heading(page, one) for at in (one, one.container)}
+        prose = page.totals(lambda block: block.is_sentence and block.plain_length)
+        parts = (one for one in harmless if one.tag == "section" and prose[one] and page.opener(one).level <= 6)
+        last_sections = {one.container: page.spans[one].start for one in parts}
+        for element in named:
+            is_followed = page.spans[element].start < last_sections.get(element.container, 0)
+            if (element.container, element.tag) in alike or element.tag == "section" and is_followed:
+                element.role = _role(element.tag, element.attribute_text, by_id=False)
+
+
 def read_page(markup: str) -> Page:
     """All visible text of a page. Comments, scripts, styles, controls and hidden elements have none."""
     reader, position = _Reader(), 0
@@ -301,4 +379,5 @@ def read_page(markup: str) -> Page:
             reader.page.title = " ".join(decode_references(found["content"]).split())
     reader.text(markup[position:])
     reader.end_block()
+    _forget_generated_ids(reader.page)
     return reader.page

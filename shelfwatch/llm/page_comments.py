@@ -14,6 +14,8 @@ _COMMENTS_HEADING = re.compile(
     r"(?:(?:\d+ |reader |user )?(?:comments?|replies|responses)(?: \(\d+\))?|(?:add|leave|post) a (?:comment|reply)):?",
     re.IGNORECASE,
 )
+# The stems of the names that boxes of comments have.
+COMMENTS_NAME = re.compile(r"comment(?!a)|discussion|disqus|repl(?:y|ies)|respon(?:d|ses)", re.IGNORECASE)
 _POST_TAGS = frozenset(("article", "div", "li"))
 _SIGNATURE_CHARS = 80
 # Headings down to this level title the parts of a story; lower ones may be the name above a post.

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+from collections import defaultdict
+
 from shelfwatch.llm.page_blocks import (
     AMBIGUOUS_WORDS,
+    CONTENT_WORDS,
     FURNITURE_CAPTION,
     HEADING_TAGS,
     Block,
@@ -12,7 +16,7 @@ from shelfwatch.llm.page_blocks import (
     Role,
     name_words,
 )
-from shelfwatch.llm.page_comments import comment_cues
+from shelfwatch.llm.page_comments import COMMENTS_NAME, comment_cues
 
 # The body of an unmarked page is its innermost section with this share of the prose. A section with the headline
 # needs less, and less again if paragraphs follow the headline there, since comments can outweigh an article.
@@ -23,6 +27,15 @@ BOX_SHARE = 0.25
 _SECTION_TAGS = frozenset(("", "article", "body", "center", "div", "form", "main", "section", "td"))
 # A sentence of this length is prose, rather than a byline or a date.
 LEAD_CHARS = 60
+# This many paragraphs in one box read like a story, whatever the box is called.
+STORY_PARAGRAPHS = 3
+# A block with more than this share of its text in links does nothing but point elsewhere.
+POINTER_SHARE = 0.9
+
+
+def _is_doubtful(mark: Element) -> bool:
+    names = mark.attribute_text
+    return bool(mark.tag == "form" or name_words(names) & CONTENT_WORDS) and not COMMENTS_NAME.search(names)
 
 
 class Layout:
@@ -31,7 +44,7 @@ class Layout:
     ``landmarks`` are furniture by their tag, role or label. The ``named`` ones merely have a name or a caption that
     furniture often has, and those ``named_by_topic`` seem to have it from their subject. ``comment_cues`` holds the
     signs of reader comments for each block that has any. The ``article`` is marked as such, and the ``body`` is that
-    or else where the prose is.
+    or else where the prose is. ``further_links`` are the lists of links after its last sentence, with their headings.
     """
 
     def __init__(self, page: Page) -> None:
@@ -40,7 +53,7 @@ class Layout:
         self.opening = next((place for place, block in enumerate(page.blocks) if block in self.headlines), 0)
         self._titled = page.totals(self.headlines.__contains__).keys()
         self._text = page.totals(lambda block: block.plain_length)
-        self.landmarks = page.within(page.having(Role.FURNITURE))
+        self.landmarks = self._find_landmarks()
         self.comment_cues = comment_cues(page, self.opening, set(self._titled))
 
         self._mark_furniture(page.having(Role.MAIN))
@@ -48,9 +61,17 @@ class Layout:
         if len(articles) == 1 and not any(block.is_sentence for block in page.blocks if self._is_unmarked(block)):
             # No prose is left, so what stands around the page's one article is a frame with a misleading name.
             self._mark_furniture(articles | page.having(Role.MAIN))
+        if misnamed := self._misnamed():
+            self._mark_furniture(articles & misnamed | page.having(Role.MAIN), misnamed)
         self._prose = page.totals(lambda block: block.plain_length * self._is_unmarked(block))
         self.article = page.within(self._marked(Role.ARTICLE) or self._marked(Role.MAIN))
         self.body = self.article or page.within(self._find_body())
+        self.further_links = self._find_further_links()
+
+    def opens_story(self, place: int) -> bool:
+        """Whether a headline stands in the body or just before it, and is not the site's logo."""
+        near = self._page.blocks[place : place + 2]
+        return not near[0].element.is_logo and any(block.element in self.body for block in near)
 
     def is_lead(self, block: Block) -> bool:
         """Whether a block is prose in the header of the story itself."""
@@ -72,6 +93,53 @@ class Layout:
         echoed = {block for block in headings if 2 * len(block.text) >= len(title) and block.text in title}
         return echoed or {block for block in headings if block.element.tag == "h1"}
 
+    def _find_landmarks(self) -> set[Element]:
+        """All but those that hold the story itself, as does one that lacks its end tag or a dialog with the article."""
+        page, furniture = self._page, self._page.having(Role.FURNITURE)
+        landmarks = page.within(furniture)
+        if not self.headlines or any(block.element not in landmarks for block in self.headlines):
+            return landmarks
+        others = page.within(furniture - self._titled)
+        enclosed = landmarks - others
+        story = [block for block in page.blocks[self.opening :] if block.is_sentence and block.element in enclosed]
+        inside = sum(block.plain_length for block in story)
+        outside = sum(one.plain_length for one in page.blocks if one.is_sentence and one.element not in landmarks)
+        if page.having(Role.ARTICLE, Role.MAIN) & enclosed & self._titled:
+            return others if inside > BODY_SHARE * (inside + outside) else landmarks
+        return others if len(story) >= STORY_PARAGRAPHS and not outside else landmarks
+
+    def _misnamed(self) -> frozenset[Element]:
+        """A named box whose own paragraphs are most of the prose, and its containers, if it seems to be the story.
+
+        That takes a doubtful mark, which is a form or a name that also speaks of content, and either an article around
+        the box or no other text. Comments are furniture that consists of prose, so their names are believed.
+        """
+        after_headline = [block for block in self._page.blocks[self.opening :] if block not in self.comment_cues]
+        prose = [block for block in after_headline if block.is_sentence and block.element not in self.landmarks]
+        paragraphs = defaultdict(list)
+        for one in prose:
+            paragraphs[one.element.container if one.element.tag == "p" else one.element].append(one.plain_length)
+        box = max(paragraphs, key=lambda one: sum(paragraphs[one]), default=None)
+        if box not in self.named or len(paragraphs[box]) < STORY_PARAGRAPHS:
+            return frozenset()
+        around = frozenset(box.lineage())
+        marks = around & self._page.having(Role.NAMED_FURNITURE, Role.AMBIGUOUS)
+        is_most = sum(paragraphs[box]) >= BODY_SHARE * sum(block.plain_length for block in prose)
+        is_alone = not any(self._is_unmarked(one) and one.element.tag not in HEADING_TAGS for one in after_headline)
+        is_story = is_most and (is_alone or any(one.tag == "article" for one in around))
+        return around if is_story and all(map(_is_doubtful, marks)) else frozenset()
+
+    def _find_further_links(self) -> set[Block]:
+        blocks, found = self._page.blocks, set()
+        is_pointer = [block.link_share > POINTER_SHARE for block in blocks]
+        sentences = (at for at in reversed(range(len(blocks))) if blocks[at].is_sentence and not is_pointer[at])
+        last = next((at for at in sentences if blocks[at].element in self.body and self._is_unmarked(blocks[at])), None)
+        for points, run in itertools.groupby(() if last is None else range(last, len(blocks)), is_pointer.__getitem__):
+            if points and len(places := list(run)) > 1:
+                is_headed = blocks[places[0] - 1].element.tag in HEADING_TAGS
+                found.update(blocks[places[0] - is_headed : places[-1] + 1])
+        return found
+
     def _captioned(self) -> set[Element]:
         """Small boxes that open with the label of an advert or the like."""
         page = self._page
@@ -103,11 +171,12 @@ class Layout:
                 found.add(element)
         return found
 
-    def _mark_furniture(self, mains: set[Element]) -> None:
-        """No name counts on an element around the ``mains``, or around the headline and much of the text."""
+    def _mark_furniture(self, mains: set[Element], misnamed: frozenset[Element] = frozenset()) -> None:
+        """No name counts on the ``misnamed``, around the ``mains``, or around the headline and much of the text."""
         page, text, mains = self._page, self._text, self._page.within(mains)
         around_main = page.totals(lambda block: block.element in mains).keys() - mains
-        wrappers = around_main | {one for one in self._titled if text[one] >= TITLED_SHARE * text[self._root]}
+        wrappers = {one for one in self._titled if text[one] >= TITLED_SHARE * text[self._root]}
+        wrappers |= around_main | misnamed
         plainly = page.within(page.having(Role.NAMED_FURNITURE) - wrappers | self._captioned())
         self.named, self.named_by_topic = plainly, set()
         if ambiguous := page.having(Role.AMBIGUOUS) - wrappers:
@@ -123,11 +192,21 @@ class Layout:
         content |= {one for one in stories if one.tag not in ("", "body")}
         self._own_headers = self._headers & page.within(content)
 
+    def _is_banner(self, titled: set[Element], alike: set[Element]) -> bool:
+        blocks, inside = self._page.blocks[self.opening :], self._page.within(titled)
+        if any(block.element in inside and block.element.tag not in HEADING_TAGS for block in blocks):
+            return False
+        taken = self._page.within(alike)
+        return sum(one.is_sentence and one.element not in taken and self._is_unmarked(one) for one in blocks) > 1
+
     def _marked(self, role: Role) -> set[Element]:
-        """The elements of this role, without teasers: those with no headline and a small part of the prose."""
+        """The elements of this role, without teasers: those with no headline and a small part of the prose.
+
+        Where the headline's element has nothing but headings and unmarked paragraphs follow, it is a mere banner.
+        """
         found = {element for element in self._page.having(role) if self._prose[element]}
         if titled := found & self._titled:
-            return titled
+            return set() if self._is_banner(titled, found) else titled
         most = max(map(self._prose.get, found), default=0)
         large = {element for element in found if 3 * self._prose[element] >= most}
         return large if 4 * sum(map(self._prose.get, large)) >= self._prose[self._root] else set()
