@@ -12,7 +12,7 @@ from shelfwatch.operators.play import paths, prices, responses, sections, settle
 from shelfwatch.operators.play.envelopes import FETCH_ORDER
 from shelfwatch.operators.relational import absent_from, aggregate, earliest, union
 from shelfwatch.settings import DEFAULT_MARKETS, PLAY_MAX_RETRIES, Markets
-from shelfwatch.sources.staging import stage
+from shelfwatch.sources.staging import scratch_scope, stage
 from shelfwatch.sources.warehouse import Warehouse, append, replace
 
 logger = logging.getLogger(__name__)
@@ -83,12 +83,13 @@ def _crawl(warehouse: Warehouse, starts: DataFrame, answered: DataFrame) -> grap
     return graph.BreadthFirst(lists, starts.selectExpr("app_id AS node"), barred=stored)
 
 
+@scratch_scope()
 def scrape(warehouse: Warehouse, landed: DataFrame, markets: Markets = DEFAULT_MARKETS, strict: bool = False) -> None:
     """Settle the open apps, then the apps that their similar lists make known, until the frontier stops growing.
 
     Each crawl round is one commit, so a restart goes on from the apps that are open by then. The search runs on
     ids alone and the documents are laid out by round once, so no round reads the documents of another. The small
-    rounds that follow the first shuffle no stored table.
+    rounds that follow the first shuffle no stored table. No scratch data outlasts the call.
     """
     digests = _digested(landed, strict)
     settled = _decided(warehouse, digests, markets).where("state <> 'open'")

@@ -17,7 +17,7 @@ from shelfwatch.operators.relational import absent_from, aggregate, union, with_
 from shelfwatch.session import checkpoint
 from shelfwatch.sources.buckets import BucketedTable, Buckets, bucket_count
 from shelfwatch.sources.files import ScratchFolder
-from shelfwatch.sources.staging import restage, stage
+from shelfwatch.sources.staging import expire, restage, stage
 
 BOTH_WAYS = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
 DOWNHILL = ("greatest(source, target) AS source", "least(source, target) AS target")
@@ -41,7 +41,7 @@ class BreadthFirst:
         place = folder.qualified(folder.path)
         self._lists = BucketedTable(spark, f"{place}/lists", f"node {node}, targets ARRAY<{node}>", buckets, "part")
         self._lists.insert(lists.where("array_size(targets) > 0").select("node", "targets"), 0)
-        folder.remove_on_exit()
+        expire(folder)
         self._visited = BucketedTable(spark, f"{place}/visited", f"node {node}, origin {node}", buckets, "hops")
         if barred is not None:
             self._visited.insert(barred.selectExpr("node", "NULL AS origin"), _BARRED)

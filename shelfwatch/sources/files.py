@@ -70,6 +70,7 @@ class ScratchFolder(Files):
 
     def remove(self) -> None:
         self._system.delete(self._own, True)
+        self._system.cancelDeleteOnExit(self._own)
 
     def remove_on_exit(self) -> None:
         self._system.deleteOnExit(self._own)

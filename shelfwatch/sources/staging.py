@@ -8,7 +8,8 @@ table gets a new folder under the shared folder; these folders are all that the
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,35 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.sources.files import ScratchFolder
 
 _folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what this thread stages in the block when the block ends, also by an error.
+
+    An application that runs jobs or micro-batches without end then needs the scratch space of only one of them. Scopes
+    may be nested. Results that are read from staged tables must be used up inside the block.
+    """
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
+def expire(folder: ScratchFolder) -> None:
+    """Have a folder that was just written removed at the end of the ``scratch_scope``, or else of the application."""
+    folder.remove_on_exit()
+    if removals := _scope.get():
+        removals.callback(folder.remove)
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as Parquet and read them back. They last until they are released or the application ends."""
+    """Write ``rows`` as Parquet and read them back. They last until they are released or ``expire``."""
     folder = ScratchFolder(rows.sparkSession)
-    rows.write.partitionBy(*partition_by).parquet(folder.path)
-    folder.remove_on_exit()
+    try:
+        rows.write.partitionBy(*partition_by).parquet(folder.path)
+    finally:
+        expire(folder)
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     _folders[table] = folder
     return table
@@ -52,7 +75,7 @@ class Journal:
         """Write ``rows`` and read only them back."""
         self._steps += 1
         rows.write.parquet(f"{self._folder.path}/{self._steps}")
-        self._folder.remove_on_exit()
+        expire(self._folder)
         return self._reader.schema(rows.schema).parquet(f"{self._folder.path}/{self._steps}")
 
     def rows(self) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfwatch.jobs import catalogue
 from shelfwatch.operators.apple import batches, crawl, pages, responses, runs
 from shelfwatch.operators.apple.crawl import PAGE, POSITION
 from shelfwatch.operators.relational import absent_from, aggregate, earliest, lookup_join, narrowed, union
-from shelfwatch.session import checkpoint
+from shelfwatch.sources.staging import stage
 from shelfwatch.sources.warehouse import Warehouse, append
 from shelfwatch.streaming import sink
 
@@ -63,11 +63,11 @@ def _released(warehouse: Warehouse, read_at_once: DataFrame) -> list[DataFrame]:
 
 def _advancing(warehouse: Warehouse, arrived: DataFrame) -> catalogue.Changes:
     touched = arrived.select(*POSITION).distinct()
-    origins = checkpoint(_origins(warehouse).join(touched, POSITION, "left_semi"))
+    origins = stage(_origins(warehouse).join(touched, POSITION, "left_semi"))
     stored = narrowed(warehouse.read(PAGE_RUNS, runs.SCHEMA), touched)
     changed = runs.extended(stored, arrived).selectExpr("*", "true AS is_changed")
-    blocks = checkpoint(union([changed, absent_from(stored, changed, on=runs.BLOCK)]))
-    advanced = checkpoint(runs.advance(origins, blocks).join(origins.drop("page_reached"), POSITION))
+    blocks = stage(union([changed, absent_from(stored, changed, on=runs.BLOCK)]))
+    advanced = stage(runs.advance(origins, blocks).join(origins.drop("page_reached"), POSITION))
 
     placed = lookup_join(arrived, advanced, advanced.count(), POSITION, "page_no", "left")
     is_reached = "(page_no >= first_page AND page_no <= last_page)"

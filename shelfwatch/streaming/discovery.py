@@ -11,7 +11,7 @@ from shelfwatch.jobs import catalogue
 from shelfwatch.operators.apple import pages
 from shelfwatch.operators.play import responses
 from shelfwatch.operators.relational import aggregate, union
-from shelfwatch.session import checkpoint
+from shelfwatch.sources.staging import stage
 from shelfwatch.sources.warehouse import Warehouse, append
 from shelfwatch.streaming import sink
 
@@ -32,12 +32,12 @@ def _seen_again(warehouse: Warehouse, store: str, seen: DataFrame) -> DataFrame:
 
 def _discovering(warehouse: Warehouse, fetches: DataFrame) -> catalogue.Changes:
     sighted = fetches.selectExpr("store", "explode(app_ids) AS app_id", "fetched_at")
-    seen = checkpoint(aggregate(sighted, ["store", "app_id"], first_seen="min(fetched_at)", sightings="count(*)"))
+    seen = stage(aggregate(sighted, ["store", "app_id"], first_seen="min(fetched_at)", sightings="count(*)"))
     changes, counted = {}, []
     for store, id_type in _ID_TYPES.items():
         own = seen.where(f"store = '{store}'")
         typed = own.withColumn("app_id", own.app_id.try_cast(id_type))
-        new = checkpoint(catalogue.absent_rows(warehouse, f"{store}_apps", typed, ["app_id"], few=True))
+        new = stage(catalogue.absent_rows(warehouse, f"{store}_apps", typed, ["app_id"], few=True))
         changes[f"{store}_apps"] = append(new)
         counted += [new.withColumn("app_id", new.app_id.cast("string")), _seen_again(warehouse, store, own)]
     return changes | {DISCOVERIES: append(union(counted))}

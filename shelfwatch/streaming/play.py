@@ -10,7 +10,7 @@ from shelfwatch.jobs import catalogue
 from shelfwatch.operators.play import envelopes, prices, responses, settlement
 from shelfwatch.operators.play.envelopes import FETCH_ORDER
 from shelfwatch.operators.relational import aggregate, earliest, narrowed, union
-from shelfwatch.session import checkpoint
+from shelfwatch.sources.staging import stage
 from shelfwatch.sources.warehouse import Warehouse, append
 from shelfwatch.streaming import sink
 
@@ -52,7 +52,7 @@ def _decided(warehouse: Warehouse, digests: DataFrame) -> DataFrame:
 
 
 def _settling(warehouse: Warehouse, digests: DataFrame) -> catalogue.Changes:
-    decided = checkpoint(settlement.documented(catalogue.with_row_ids(warehouse, "play", _decided(warehouse, digests))))
+    decided = stage(settlement.documented(catalogue.with_row_ids(warehouse, "play", _decided(warehouse, digests))))
     retries = digests.where("outcome = 'retry'").select("response_id", *responses.REQUEST_KEY, "fetched_at")
     failures = envelopes.once_per_response(retries)
     changes = {

@@ -13,7 +13,7 @@ from shelfwatch.errors import LostCheckpointError
 from shelfwatch.functions import times
 from shelfwatch.jobs.catalogue import Changes
 from shelfwatch.sources.files import Files
-from shelfwatch.sources.staging import staged
+from shelfwatch.sources.staging import scratch_scope, staged
 from shelfwatch.sources.warehouse import Warehouse
 
 
@@ -49,6 +49,7 @@ def start(
     The batch's number is part of its commit, so a batch that Spark repeats after a stop is not written again. Numbers
     start over with a new checkpoint, so its id is committed too, and a stream whose checkpoint was lost or set back
     fails instead of skipping rows. Streams that run side by side each need a ``Warehouse`` object of their own.
+    Whatever a micro-batch stages is removed when it ends.
     """
     checkpoint = f"{warehouse.location}/_streams/{name}"
     batch_mark, id_mark = f"stream {name}", f"stream {name} id"
@@ -60,7 +61,7 @@ def start(
         if warehouse.marks.get(id_mark, stream_id) != stream_id or batch_id < last_batch:
             raise LostCheckpointError(f"{checkpoint} is behind the tables; restore it, or stream into a new branch")
         # A repeated batch is computed all the same, since that is what rebuilds the stream's state.
-        with staged(batch, warehouse.spark) as arrived:
+        with scratch_scope(), staged(batch, warehouse.spark) as arrived:
             if batch_id > last_batch and not arrived.isEmpty():
                 warehouse.refresh()
                 warehouse.commit(changes_of(arrived), {batch_mark: batch_id, id_mark: stream_id})
