@@ -1,8 +1,9 @@
 """The plain text of simple HTML, by Spark's own regular expressions.
 
-Most descriptions hold only inline tags, line breaks and common character references. Paragraphs are simple too as long
-as there is no other block that could end one, and so are other blocks as long as there is no paragraph. All patterns
-are possessive, so they take linear time and no stack on texts of any length.
+Most descriptions hold only inline tags, line breaks, paragraphs, lists, headings and common character references. A
+paragraph ends at its end tag or wherever a block starts. The end tag of another block ends it only if that block is
+open, which takes a stack to tell, so a paragraph that runs into one is not simple. All patterns are possessive, so
+they take linear time and no stack on texts of any length.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def _tags(names: str, slash: str = "/?") -> str:
 _REWRITES = (
     (r"\r\n?", "\n"),
     (rf"\A(?:[{SPACE}]++|{_tags(r'(?!br)[a-z1-6]++', '/')})++", ""),
-    (rf"{_tags('p', '')}((?:[^<]++|(?!{_tags('p')})<)*+)(?:{_tags('p', '/')})?", "$1\n"),
+    (rf"{_tags('p', '')}((?:[^<]++|(?!{_tags(f'p|{_BLOCKS}')})<)*+)(?:{_tags('p', '/')})?", "$1\n"),
     (_tags("p|br"), "\n"),
     (_tags("[a-z][a-z1-6]*+"), ""),
 )
@@ -36,8 +37,10 @@ _REWRITES = (
 
 def is_simple(source: str) -> str:
     """Whether ``text`` can read a source."""
-    kinds = (rf"(?:{_TEXT}|{_tags(f'{_INLINE}|{others}')})*+\z" for others in ("p", _BLOCKS))
-    return f"({source} RLIKE {sql.literal('(?i)^(?:' + '|'.join(kinds) + ')')})"
+    inline = f"{_TEXT}|{_tags(_INLINE)}"
+    paragraph = f"{_tags('p', '')}(?:{inline})*+(?!{_tags(_BLOCKS, '/')})"
+    whole = rf"(?i)^(?:{inline}|{paragraph}|{_tags('p', '/')}|{_tags(_BLOCKS)})*+\z"
+    return f"({source} RLIKE {sql.literal(whole)})"
 
 
 def text(source: str) -> str:

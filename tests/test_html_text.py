@@ -1,5 +1,7 @@
 import html
+import itertools
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -61,6 +63,7 @@ SIMPLE = [
     *["&#38;", "&#0;", "&#1;", "&#150;", "&#129;", "&#xFEFF;", "&#xD800;", "&#x1F600;", "&#99999999999;"],
 ]
 PARAGRAPHS, BLOCKS = ["<p>", "</p>", "<P class=x>", "<p/>"], ["<div>", "</div>", "<li>", "</ul>", "<h2>", "<hr>"]
+ENDED_PARAGRAPHS = ["<p>a</p>", "<p><b>a<ul>", "<P> <li>", "<p>a<br><HR>", "</p>"]
 TRICKY = ["<", "&", "&#32;", "&#xd;", "&AMP;", "&lt", "</", "<b", '<b a"', '<b a="<br>">', "<pre>", "<brx>", "<!--"]
 
 
@@ -97,7 +100,7 @@ def test_column_form_keeps_nulls(spark):
 
 
 @settings(deadline=None, max_examples=25)
-@given(st.lists(sources_of(*SIMPLE, *PARAGRAPHS * 3) | sources_of(*SIMPLE, *BLOCKS), min_size=20))
+@given(st.lists(sources_of(*SIMPLE, *PARAGRAPHS * 3) | sources_of(*SIMPLE, *BLOCKS, *ENDED_PARAGRAPHS), min_size=20))
 def test_simple_descriptions_read_the_same_in_the_jvm(spark, sources):
     assert read_in_spark(spark, sources) == [(True, text_of(source)) for source in sources]
 
@@ -110,6 +113,14 @@ def test_whatever_passes_for_simple_reads_the_same_in_the_jvm(spark):
     assert [(source, text) for source, text in simple if text != text_of(source)] == []
 
 
+def test_every_short_run_of_paragraphs_and_blocks_is_simple_unless_a_paragraph_meets_an_end_tag(spark):
+    pieces = ("a", " ", "<p>", "</p>", "<ul>", "</ul>", "<li>", "</li>", "<h2>")
+    sources = ["".join(run) for length in range(6) for run in itertools.product(pieces, repeat=length)]
+    for source, (is_simple, text) in zip(sources, read_in_spark(spark, sources), strict=True):
+        assert is_simple == (not re.search("<p>[a ]*</[ul]", source))
+        assert not is_simple or text == text_of(source)
+
+
 def test_long_simple_descriptions_need_no_stack(spark):
     sources = [piece * 100_000 for piece in ("a<br>", "<p><b>a</b>", "</i> ", "&lt;&#65;")] + ["<p>" + "<b>a" * 100_000]
     assert read_in_spark(spark, sources) == [(True, text_of(source)) for source in sources]
