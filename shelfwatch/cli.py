@@ -148,7 +148,7 @@ def _repair(warehouse: Warehouse, options: Options) -> None:
 
 
 def _compact(warehouse: Warehouse, options: Options) -> None:
-    """merge the batches of tables into one that holds only their current rows"""
+    """merge the batches of tables into one that holds only their current rows, bucketed by their key"""
     catalogue.compact(warehouse, options.tables)
 
 

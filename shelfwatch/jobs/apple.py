@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from shelfwatch.jobs import catalogue
 from shelfwatch.operators import frontier
 from shelfwatch.operators.apple import batches, crawl, pages, responses
-from shelfwatch.operators.relational import absent_from, narrowed
+from shelfwatch.operators.relational import narrowed
 from shelfwatch.settings import APPLE_STOREFRONT
 from shelfwatch.sources.staging import stage
 from shelfwatch.sources.warehouse import Warehouse, append, replace
@@ -70,7 +70,7 @@ def ingest(warehouse: Warehouse, landed: DataFrame, only_known: bool = False) ->
     answers about apps outside the frontier are ignored.
     """
     decoded = _digested(landed, "entry_ids", "details", "labels")
-    settled = absent_from(batches.settle(decoded), *catalogue.settled_tables(warehouse, "apple"))
+    settled = catalogue.unsettled(warehouse, "apple", batches.settle(decoded))
     if only_known:
         settled = settled.join(warehouse.read("apple_apps"), "app_id", "left_semi")
     settled = stage(_documented(catalogue.with_row_ids(warehouse, "apple", settled), decoded))

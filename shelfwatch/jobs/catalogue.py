@@ -13,7 +13,7 @@ from shelfwatch.operators.apple import crawl
 from shelfwatch.operators.relational import absent_from, narrowed, union, with_new_ids
 from shelfwatch.sources import schemas
 from shelfwatch.sources.batches import Change
-from shelfwatch.sources.resolution import AMENDED, amendments_of
+from shelfwatch.sources.resolution import AMENDED, amendments_of, overlaid
 from shelfwatch.sources.staging import stage
 from shelfwatch.sources.warehouse import Warehouse, append, replace
 
@@ -41,14 +41,15 @@ def set_up(warehouse: Warehouse) -> None:
 def compact(warehouse: Warehouse, tables: Sequence[str]) -> None:
     """Rewrite tables as one batch of their current rows, in as many buckets as the session asks for.
 
-    Nothing else merges batches. This also folds in amendments and deletion marks, and buckets an adopted table.
+    Nothing else merges batches. This also folds in amendments and deletion marks, and buckets every table that has
+    a key. Later writes keep those buckets, so tables that were compacted together are joined without a shuffle.
     """
     if landed := sorted(schemas.LANDED.keys() & tables):
         raise UsageError(f"{landed[0]} belongs to the fetchers, whose later files a compacted table would not show")
     # Amendments mean something only together with their table.
     amended = {amendments_of(table): table for table in AMENDED}
-    whole_tables = {amended.get(table, table) for table in tables}
-    warehouse.commit({table: replace(warehouse.read(table).hint("rebalance")) for table in whole_tables})
+    current = {table: warehouse.read(table).hint("rebalance") for table in {amended.get(one, one) for one in tables}}
+    warehouse.commit({table: Change(rows, replace=True, rebucket=True) for table, rows in current.items()})
 
 
 def app_tables(warehouse: Warehouse, store: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -61,6 +62,12 @@ def settled_tables(warehouse: Warehouse, store: str) -> tuple[DataFrame, DataFra
     return warehouse.read(f"{store}_scraped"), warehouse.read(f"{store}_not_found")
 
 
+def unsettled(warehouse: Warehouse, store: str, apps: DataFrame) -> DataFrame:
+    """The rows of apps that are neither scraped nor recorded as not found. Compacted tables stay where they are."""
+    buckets, settled = warehouse.table(f"{store}_scraped").buckets, settled_tables(warehouse, store)
+    return buckets.absent_from(apps, *settled) if buckets else absent_from(apps, *settled)
+
+
 def absent_rows(warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], few: bool = False) -> DataFrame:
     """The rows whose key has never been written to a table.
 
@@ -73,7 +80,7 @@ def absent_rows(warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence
     if stored.adopted or not stored.buckets:
         plain = stored.adopted_rows(spark) if stored.buckets else stored.rows(spark)
         rows = absent_from(rows, narrowed(plain, rows.select(*key)) if few else plain, on=key)
-    return absent_from(stored.buckets.dealt(rows), stored.batch_rows(spark), on=key) if stored.buckets else rows
+    return stored.buckets.absent_from(rows, stored.batch_rows(spark), on=key) if stored.buckets else rows
 
 
 def new_rows(warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], few: bool = False) -> Changes:
@@ -121,10 +128,11 @@ def merge_news(
     """
     before = warehouse.scan(f"{store}_scraped")
     taken = stage(documented(with_row_ids(warehouse, store, refresh.actions(news, before))))
-    merged = {
-        table: replace(union([absent_from(warehouse.read(table, schemas.STORED[table]), taken), added.rows]))
-        for table, added in outcome_rows(store, taken).items()
-    }
+    merged = {}
+    for table, added in outcome_rows(store, taken).items():
+        dealt = warehouse.table(table).dealt
+        stored = warehouse.read(table, schemas.STORED[table])
+        merged[table] = replace(overlaid(stored, dealt(taken.select("app_id")), dealt(added.rows)))
     warehouse.commit(new_apps(warehouse, store, taken) | merged)
     return refresh.report(taken, before, store, *shown)
 

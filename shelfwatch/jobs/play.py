@@ -41,7 +41,7 @@ def _digested(landed: DataFrame, strict: bool) -> DataFrame:
 
 def _decided(warehouse: Warehouse, digests: DataFrame, markets: Markets) -> DataFrame:
     """What becomes of each app that is not settled yet."""
-    apps = absent_from(settlement.settle(digests, markets), *catalogue.settled_tables(warehouse, "play"))
+    apps = catalogue.unsettled(warehouse, "play", settlement.settle(digests, markets))
     return stage(catalogue.with_row_ids(warehouse, "play", apps))
 
 

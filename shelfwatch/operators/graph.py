@@ -13,11 +13,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from shelfwatch.functions import sql
-from shelfwatch.operators.relational import absent_from, aggregate, union, with_group_totals
+from shelfwatch.operators.relational import aggregate, union, with_group_totals
 from shelfwatch.session import checkpoint
 from shelfwatch.sources.buckets import BucketedTable, Buckets, bucket_count
 from shelfwatch.sources.files import ScratchFolder
-from shelfwatch.sources.staging import expire, restage, stage
+from shelfwatch.sources.staging import at_scope_end, expire, restage, stage
 
 BOTH_WAYS = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
 DOWNHILL = ("greatest(source, target) AS source", "least(source, target) AS target")
@@ -37,12 +37,14 @@ class BreadthFirst:
 
     def __init__(self, lists: DataFrame, starts: DataFrame, barred: DataFrame | None = None) -> None:
         spark, node = lists.sparkSession, lists.schema["node"].dataType.simpleString()
-        folder, buckets = ScratchFolder(spark), Buckets("node", bucket_count(spark))
+        folder, buckets = ScratchFolder(spark), Buckets(("node",), bucket_count(spark))
         place = folder.qualified(folder.path)
         self._lists = BucketedTable(spark, f"{place}/lists", f"node {node}, targets ARRAY<{node}>", buckets, "part")
         self._lists.insert(lists.where("array_size(targets) > 0").select("node", "targets"), 0)
         expire(folder)
         self._visited = BucketedTable(spark, f"{place}/visited", f"node {node}, origin {node}", buckets, "hops")
+        for table in (self._lists, self._visited):
+            at_scope_end(table.forget)
         if barred is not None:
             self._visited.insert(barred.selectExpr("node", "NULL AS origin"), _BARRED)
         self._visited.insert(starts.select("node").distinct().selectExpr("node", "node AS origin"), 0)
@@ -51,7 +53,7 @@ class BreadthFirst:
     def _beyond(self, hops: int) -> DataFrame:
         followed = self._visited.between(hops, hops).join(self._lists.between(0, 0), "node")
         called = aggregate(followed.selectExpr("explode(targets) AS node", "origin"), ["node"], origin="min(origin)")
-        return absent_from(self._visited.buckets.dealt(called), self._visited.between(_BARRED, hops), on=["node"])
+        return self._visited.buckets.absent_from(called, self._visited.between(_BARRED, hops))
 
     def __iter__(self) -> Iterator[DataFrame]:
         for hops in itertools.count():

@@ -16,10 +16,11 @@ BATCH = "batch_no"
 
 @dataclass(frozen=True)
 class Change:
-    """``rows`` join those of a table, or ``replace`` them."""
+    """``rows`` join those of a table, or ``replace`` them. A replacement may also ``rebucket`` a table with a key."""
 
     rows: DataFrame
     replace: bool = False
+    rebucket: bool = False
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,10 @@ class Table:
         """How the batches are bucketed, if they are."""
         return Buckets(schemas.BUCKET_KEYS[self.name], self.bucket_count) if self.bucket_count else None
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Other rows with the table's key, laid out like its batches if those are bucketed."""
+        return self.buckets.dealt(rows) if self.buckets else rows
+
     def batch_folders(self, *parents: str) -> dict[int, str]:
         """The folder of each batch, in all of the table's folders or in some."""
         numbers = {parent: range(self.spans[parent][0], self.spans[parent][1] + 1) for parent in parents or self.spans}
@@ -80,12 +85,14 @@ class Table:
         spark, kept = change.rows.sparkSession, self.emptied() if change.replace else self
         rows = change.rows.selectExpr(*schemas.columns(self.name)) if self.name in schemas.STORED else change.rows
         parent, number = f"{location}/{self.name}", self.last_batch + 1
+        is_first = self.name in schemas.ALWAYS_BUCKETED and not self.buckets
+        gets_buckets = is_first or change.rebucket and self.name in schemas.BUCKET_KEYS
         table = dataclasses.replace(
             kept,
             schema=schemas.STORED.get(self.name) or rows.schema.toNullable().toDDL(),
             spans=kept.spans | {parent: [kept.spans.get(parent, [number])[0], number]},
             last_batch=number,
-            bucket_count=(kept.bucket_count or bucket_count(spark)) if self.name in schemas.BUCKET_KEYS else None,
+            bucket_count=bucket_count(spark) if gets_buckets else self.bucket_count,
         )
         draft = f"{drafts}/{table.last_partition}"
         if table.buckets:

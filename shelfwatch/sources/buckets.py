@@ -8,19 +8,21 @@ from __future__ import annotations
 
 import atexit
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import sql
+from shelfwatch.operators.relational import union
 
-# The number of buckets of a table that is created or replaced; by default, that of shuffle partitions.
+# The number of buckets of a table that is created or compacted; by default, that of shuffle partitions.
 BUCKETS_SETTING = "spark.shelfwatch.buckets"
 
 _RUN = uuid.uuid4()
-_declared: set[str] = set()
+# The catalog tables of this process, each with the numbers of the partitions that have been attached to it.
+_declared: dict[str, set[int]] = {}
 
 
 @atexit.register
@@ -37,19 +39,29 @@ def bucket_count(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Buckets:
-    """``count`` buckets by a hash of ``column``."""
+    """``count`` buckets by a hash of the ``key`` columns."""
 
-    column: str
+    key: tuple[str, ...]
     count: int
 
     def dealt(self, rows: DataFrame) -> DataFrame:
         """Rows with one partition for each bucket. Joined to a table of these buckets, neither side moves again."""
-        return rows.repartition(self.count, self.column)
+        return rows.repartition(self.count, *self.key)
+
+    def absent_from(self, rows: DataFrame, *tables: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The rows whose key is in none of the ``tables``, which have these buckets and stay where they are.
+
+        This is an outer join because Spark would run an anti join before the rows are dealt, and then shuffle a table
+        that has fewer buckets than the rows had partitions.
+        """
+        key = list(on or self.key)
+        present = union(table.select(*key) for table in tables).withColumn("_present", F.lit(True))
+        return self.dealt(rows).join(present, key, "left").where("_present IS NULL").select(*rows.columns)
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write a new folder with one sorted file for each bucket that has rows."""
-        name, writer = f"shelfwatch_{uuid.uuid4().hex}", self.dealt(rows).write.bucketBy(self.count, self.column)
-        writer.sortBy(self.column).saveAsTable(name, "parquet", path=folder, compression="zstd")
+        name, writer = f"shelfwatch_{uuid.uuid4().hex}", self.dealt(rows).write.bucketBy(self.count, *self.key)
+        writer.sortBy(*self.key).saveAsTable(name, "parquet", path=folder, compression="zstd")
         rows.sparkSession.sql(f"DROP TABLE {name}")
 
 
@@ -58,17 +70,28 @@ class BucketedTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, buckets: Buckets, numbered_by: str) -> None:
         self._spark, self.buckets, self._number = spark, buckets, numbered_by
+        key = ", ".join(buckets.key)
         definition = f"""({schema}, {numbered_by} INT) USING parquet PARTITIONED BY ({numbered_by})
-            CLUSTERED BY ({buckets.column}) SORTED BY ({buckets.column}) INTO {buckets.count} BUCKETS
-            LOCATION {sql.literal(folder)}"""
-        self._name = f"shelfwatch_{uuid.uuid5(_RUN, definition).hex}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name} {definition}")
-        _declared.add(self._name)
+            CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets.count} BUCKETS LOCATION {sql.literal(folder)}"""
+        self._name = f"shelfwatch_{uuid.uuid5(_RUN, spark.sparkContext.applicationId + definition).hex}"
+        if self._name not in _declared:
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name} {definition}")
+            _declared.setdefault(self._name, set())
 
     def attach(self, folders: Mapping[int, str]) -> None:
-        """Make folders that ``Buckets.write`` has written the partitions with those numbers."""
-        places = (f"PARTITION ({self._number} = {key}) LOCATION {sql.literal(path)}" for key, path in folders.items())
-        self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {' '.join(places)}")
+        """Make folders that ``Buckets.write`` has written the partitions with those numbers.
+
+        The catalog is told of each only once, so a long stream does not name all its batches again at every read.
+        """
+        if new := sorted(folders.keys() - _declared[self._name]):
+            places = (f"PARTITION ({self._number} = {one}) LOCATION {sql.literal(folders[one])}" for one in new)
+            self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {' '.join(places)}")
+            _declared[self._name].update(new)
+
+    def forget(self) -> None:
+        """Take the table out of the catalog. Its files stay."""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
+        del _declared[self._name]
 
     def insert(self, rows: DataFrame, number: int) -> None:
         """Append rows, with their columns in the table's order, to one partition."""
@@ -76,4 +99,6 @@ class BucketedTable:
 
     def between(self, first: int, last: int) -> DataFrame:
         """The rows of the partitions ``first`` to ``last``."""
-        return self._spark.table(self._name).where(f"{self._number} BETWEEN {first} AND {last}")
+        rows = self._spark.table(self._name).where(f"{self._number} BETWEEN {first} AND {last}")
+        # A union of tables keeps their buckets only if its columns are no longer qualified by the tables' names.
+        return rows.toDF(*rows.columns)

@@ -36,10 +36,18 @@ ROW_IDS = {
     "apple_not_found": "not_found_id",
 }
 
-# The narrow tables that are looked up or resolved by app. Their batches are bucketed, so that this shuffles nothing.
-BUCKET_KEYS = dict.fromkeys(
-    ("play_apps", "apple_apps", "play_settled", "play_current_prices", "app_discoveries"), "app_id"
-)
+# Narrow tables, which are cheap to bucket from their first batch. The others are bucketed once they are compacted.
+ALWAYS_BUCKETED = ("play_apps", "apple_apps", "play_settled", "play_current_prices", "app_discoveries")
+
+# The columns by which a table is looked up or resolved. In buckets of them, that shuffles no stored row.
+BUCKET_KEYS = {
+    **dict.fromkeys(ALWAYS_BUCKETED, ("app_id",)),
+    **dict.fromkeys(("play_scraped", "play_not_found", "apple_scraped", "apple_not_found"), ("app_id",)),
+    "play_prices": ("app_id", "country"),
+    "play_failed_fetches": ("response_id",),
+    "apple_reconciled": ("batch_id",),
+    "quarantine": ("store", "stage", "source_id"),
+}
 
 
 def columns(table: str) -> list[str]:

@@ -7,7 +7,7 @@ table gets a new folder under the shared folder; these folders are all that the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -32,11 +32,16 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def at_scope_end(action: Callable[[], None]) -> None:
+    """Run ``action`` when the ``scratch_scope`` ends, if there is one."""
+    if removals := _scope.get():
+        removals.callback(action)
+
+
 def expire(folder: ScratchFolder) -> None:
     """Have a folder that was just written removed at the end of the ``scratch_scope``, or else of the application."""
     folder.remove_on_exit()
-    if removals := _scope.get():
-        removals.callback(folder.remove)
+    at_scope_end(folder.remove)
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -81,7 +81,8 @@ class Warehouse:
         rows, amendments = resolved(table, stored.rows(self.spark)), self.table(amendments_of(table))
         if not amendments.exists:
             return rows
-        return overlaid(rows, amendments.rows(self.spark).select(*AMENDED[table]), self.read(amendments.name))
+        changed_keys = amendments.rows(self.spark).select(*AMENDED[table])
+        return overlaid(rows, stored.dealt(changed_keys), stored.dealt(self.read(amendments.name)))
 
     def scan(self, table: str, schema: str | None = None) -> DataFrame:
         """``read`` for a table whose text is about to be parsed."""

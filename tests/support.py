@@ -34,6 +34,18 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def unmoved_scans(frame):
+    """How many Parquet scans of an adaptive plan have no exchange anywhere above them."""
+
+    def count(node):
+        if node.nodeName().endswith("Exchange"):
+            return 0
+        children = node.children()
+        return node.nodeName().startswith("Scan parquet") + sum(map(count, map(children.apply, range(children.size()))))
+
+    return count(frame._jdf.queryExecution().executedPlan().initialPlan())
+
+
 def rows_written(warehouse):
     """Per table, the rows in all files that a warehouse has ever put in place, whether or not they still count."""
     root, written = Path(warehouse.location.removeprefix("file:")), Counter()

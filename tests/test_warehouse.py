@@ -84,7 +84,8 @@ def test_the_highest_id_covers_an_adopted_table(warehouse_of):
 @pytest.mark.parametrize("count", [3, 16], ids=["fewer buckets than shuffle partitions", "more"])
 def test_inserting_absent_apps_shuffles_only_the_offered_ones(spark, tmp_path, configured, count):
     def offer(warehouse, *bounds):
-        changes = catalogue.new_apps(warehouse, "apple", spark.range(*bounds).selectExpr("id AS app_id"))
+        # Spark knows how a bare range is partitioned, which it never does of real ids.
+        changes = catalogue.new_apps(warehouse, "apple", spark.range(*bounds).selectExpr("abs(id) AS app_id"))
         return plan_of(changes["apple_apps"].rows), warehouse.commit(changes)["apple_apps"]
 
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1", buckets.BUCKETS_SETTING: count})
