@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from shelfwatch.llm.workers import ship_library
 from shelfwatch.operators.relational import aggregate, lookup_join, salted_join, with_position
 from shelfwatch.sources.staging import stage
 
+_DIGEST_CHARS = 64
 _PARTITION = ["tree", "part"]
 _PROOF = "ARRAY<STRUCT<left: STRING, right: STRING>>"
 _STEP = pa.struct({"left": pa.string(), "right": pa.string()})
@@ -204,7 +206,7 @@ def audit(rows: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str]
     The verdict is ``forged`` if one of the key's proofs does not lead to the root. Otherwise it is ``intact`` if the
     copy has exactly the listed rows, each as often as listed, or else ``missing``, ``unlisted`` or ``changed``. The
     null key is a key like any other. An entry that is gone from both the copy and the manifest cannot be seen here;
-    building the manifest again shows that. Proofs are folded where they are read, so only digests are shuffled.
+    ``is_complete`` shows that. Proofs are folded where they are read, so only digests are shuffled.
     """
     is_forged = ~folded_root("leaf").eqNullSafe(root)
     listed = manifest.select(F.col(key).alias("key"), "leaf", F.lit(True).alias("listed"), is_forged.alias("forged"))
@@ -213,3 +215,22 @@ def audit(rows: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str]
     verdict = """CASE WHEN max(forged) THEN 'forged' WHEN every(due = held) THEN 'intact'
                       WHEN sum(held) = 0 THEN 'missing' WHEN sum(due) = 0 THEN 'unlisted' ELSE 'changed' END"""
     return aggregate(leaves, ["key"], verdict=verdict).toDF(key, "verdict")
+
+
+def is_complete(manifest: DataFrame, root: str) -> bool:
+    """Whether a manifest lists all that lies under ``root`` exactly once, and nothing else. An empty one does not.
+
+    A proof tells the way from the root to its leaf, and how many children each node on that way has. If every node
+    deals its share of the tree evenly to its children, the shares of different leaves add up to 1 only when none is
+    missing. No tree is built again: only the ways are shuffled, and one count per size of share is collected, whose
+    number is bounded by the fanout and the height. A copy that also passes the ``audit`` is the dataset itself.
+    """
+    width = f"length(concat(step.left, step.right)) DIV {_DIGEST_CHARS} + 1"
+    entries = manifest.select(
+        folded_root("leaf").eqNullSafe(root).alias("proven"),
+        F.expr(f"transform(proof, step -> int(length(step.left) DIV {_DIGEST_CHARS})) AS way"),
+        F.expr(f"aggregate(proof, 1L, (parts, step) -> try_multiply(parts, {width})) AS one_in"),
+    )
+    places = aggregate(entries, ["way"], one_in="IF(count(*) = 1 AND every(proven), max(one_in), NULL)")
+    counts = dict(places.groupBy("one_in").count().collect())
+    return None not in counts and sum(Fraction(count, one_in) for one_in, count in counts.items()) == 1

@@ -103,6 +103,26 @@ def test_an_audit_names_what_happened_to_each_key(spark):
     assert verdicts == dict(enumerate(expected)) | {None: "intact"}
 
 
+def test_an_entry_that_is_dropped_or_repeated_together_with_its_row_is_noticed(spark):
+    rows = [(number, f"Text {number}", "aaab"[number % 4], None) for number in (*range(13), 12)] + [(13, "x", "c", "")]
+    listed = stage(build_manifest(frame(spark, rows), DOCUMENTS.names, "lang", shape=Shape(3, 1)))
+    root, others = listed.first().root, listed.where("doc_id <> 1")
+    verdicts = manifest.audit(frame(spark, rows[:1] + rows[2:]), others, root, DOCUMENTS.names)
+    assert {row.verdict for row in verdicts.collect()} == {"intact"}
+    # The changes below are made up. Rows 0 and 1 are siblings, so their shares of the tree are equal.
+    doctored = {
+        "a row": others,
+        "a row for its sibling": others.union(listed.where("doc_id = 0")),
+        "a copy": listed.dropDuplicates(["leaf"]),
+        "a group": listed.where("lang <> 'c'"),
+        "a leaf": listed.withColumn("leaf", F.expr("IF(doc_id = 1, root, leaf)")),
+        "a proof": listed.withColumn("proof", F.expr("IF(doc_id = 1, NULL, proof)")),
+        "all": listed.limit(0),
+    }
+    assert manifest.is_complete(listed, root)
+    assert [name for name, entries in doctored.items() if manifest.is_complete(entries, root)] == []
+
+
 def test_a_fanout_of_one_is_refused():
     with pytest.raises(ValueError, match="shape"):
         Shape(fanout=1)
