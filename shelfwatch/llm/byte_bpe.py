@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import itertools
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -26,6 +26,7 @@ from shelfwatch.llm.ragged import Ragged
 from shelfwatch.llm.texts import WordCache, blocks, numbered, spaced_words
 from shelfwatch.llm.token_counts import byte_characters
 from shelfwatch.llm.workers import map_blocks, map_texts
+from shelfwatch.operators.relational import aggregate
 
 # The standard pattern by which byte-level vocabularies cut a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -172,7 +173,7 @@ def decode(sequences: DataFrame, decoder: ByteDecoder) -> DataFrame:
     """Add to each row the exact bytes that its ``ids`` stand for, as ``decoded``, and their ``text``.
 
     Ids that were cut from a longer sequence may start or stop inside a character. Those ``head_bytes`` and
-    ``tail_bytes`` are left out of the text; joined to those of the neighbouring rows they make the character. Other
+    ``tail_bytes`` are left out of the text; ``decode_pieces`` joins them to those of the neighbouring rows. Other
     bytes that are no UTF-8, and ids outside the vocabulary, read as U+FFFD. Null ids are none, and an incomplete last
     id is ignored. Columns of these four names are replaced, and all others stay. Nothing is shuffled.
     """
@@ -181,3 +182,22 @@ def decode(sequences: DataFrame, decoder: ByteDecoder) -> DataFrame:
     whole = "substr(decoded, head_bytes + 1, length(decoded) - head_bytes - tail_bytes)"
     fields = {name: F.col("decoded")[name] for name in ("decoded", "head_bytes", "tail_bytes")}
     return found.withColumns(fields).withColumn("text", F.expr(f"make_valid_utf8(string({whole}))"))
+
+
+def decode_pieces(pieces: DataFrame, decoder: ByteDecoder, whole: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``decode`` for ids that were cut apart, so that the texts of a ``whole``, in the order of ``piece``, make it up.
+
+    Pieces have consecutive numbers. A split character goes to the ``text`` of the piece in which it begins, and reads
+    as U+FFFD there if the next three pieces do not complete it, or if the piece has a null in its key. Each input row
+    gives one row, also when it is repeated. Only the few head bytes are grouped, and never the pieces of a whole.
+    """
+    decoded, steps = decode(pieces, decoder), range(1, _LONGEST_CHARACTER)
+    heads = decoded.where("head_bytes > 0").selectExpr(
+        *whole, "piece", "substr(decoded, 1, head_bytes) AS _head", f"explode(sequence(1, {steps[-1]})) AS _step"
+    )
+    in_order = ", ".join(f"nvl(min(_head) FILTER (WHERE _step = {step}), X'')" for step in steps)
+    key = [*whole, "piece"]
+    sequels = aggregate(heads.withColumn("piece", F.expr("piece - _step")), key, _sequel=f"concat({in_order})")
+    ending = F.concat(F.expr("substr(decoded, -tail_bytes)"), F.nvl(sequels["_sequel"], F.lit(b""))).cast("string")
+    completed = F.when(F.col("tail_bytes") > 0, F.make_valid_utf8(ending).substr(1, 1)).otherwise("")
+    return decoded.join(sequels, key, "left").withColumn("text", F.concat("text", completed)).drop(sequels["_sequel"])

@@ -18,6 +18,7 @@ SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()]
 FRAGMENTS = [*SPACES, " ", " ", "a", "aa", "the", "'s", "'LL", "'", "0", "=", "é", "語", "😀", "<|endoftext|>"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+PIECES = "doc_id long, piece int, ids binary"
 
 
 def packed(ids):
@@ -118,6 +119,35 @@ def test_cut_and_unknown_ids_decode_as_documented(spark, ranks, decoder):
     ]
 
 
+def test_pieces_of_any_length_join_to_the_text(spark, ranks, decoder, expected_ids):
+    rng, texts, rows = random.Random(0), {}, []
+    for doc_id in range(300):
+        texts[doc_id], size = "".join(rng.choices("a é語😀𐍈", k=rng.randint(1, 12))), rng.randint(1, 5)
+        ids = expected_ids(texts[doc_id]) if doc_id % 2 else [ranks[bytes([byte])] for byte in texts[doc_id].encode()]
+        rows += [(doc_id, start // size, packed(ids[start : start + size])) for start in range(0, len(ids), size)]
+    pieces = byte_bpe.decode_pieces(spark.createDataFrame(rows, PIECES), decoder).select("doc_id", "piece", "text")
+    joined = dict.fromkeys(texts, "")
+    for doc_id, _, text in sorted(pieces.collect()):
+        joined[doc_id] += text
+    assert joined == texts
+
+
+def test_odd_pieces_decode_as_documented(spark, ranks, decoder):
+    start, end = (packed([ranks[bytes([byte])] for byte in raw]) for raw in (b"a\xc3", b"\xa9b"))
+    cases = [
+        *[(1, 0, start, "aé"), (1, 1, end, "b")] * 2,
+        (2, 0, start, "a�"),
+        (2, 1, None, ""),
+        (None, 0, start, "a�"),
+        (None, 1, end, "b"),
+        (3, None, start, "a�"),
+    ]
+    pieces = spark.createDataFrame([case[:3] for case in cases], PIECES).selectExpr("*", "'extra' AS _sequel")
+    found = byte_bpe.decode_pieces(pieces, decoder).select("doc_id", "piece", "ids", "text", "_sequel")
+    assert tuples(found) == tuples([(*case, "extra") for case in cases])
+    assert byte_bpe.decode_pieces(pieces.limit(0), decoder).collect() == []
+
+
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
 def test_every_row_is_encoded_and_comes_back(spark, encoder, decoder, expected_ids, rows):
     encoded = byte_bpe.encode(frame(spark, rows), encoder)
