@@ -41,11 +41,19 @@ SURE_SIMILARITY = 0.5
 
 # A large block is paired in tiles of about this many listings per store, so that many tasks share it.
 _TILE_SIZE = 256
-
-_LISTING = ["store", "app_id"]
+# Tiles travel in bands, and a listing is copied once for each band of the other store. So that copies do not grow with
+# the pairs, a block has a limited number of bands, which get wider as it grows.
+_TILES_PER_BAND = 4
+_MAX_BANDS = 32
+
+# A block is named by a digest of its listings, so the many blocks that hold the same ones are paired only once.
+_BLOCK_TOTALS = {
+    **{f"{store}_size": f"count_if(store = '{store}')" for store in STORES},
+    "block": "bit_xor(xxhash64(listing_no))",
+}
+_HAS_BOTH_STORES = "play_size > 0 AND apple_size > 0"
 # Sorted by this, the rarest block comes first, and all listings agree on the order of the blocks that they share.
 _SIZED_BLOCK = "struct(play_size, apple_size, block)"
-_SHARED_BLOCKS = "array_intersect(play.blocks, apple.blocks)"
 
 # A rival is close by its title, as another developer's app of the same name, or by its maker, as a sister app.
 _RIVALRIES = (
@@ -100,90 +108,121 @@ def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def _with_sizes(members: DataFrame) -> DataFrame:
-    sizes = {f"{store}_size": f"count_if(store = '{store}')" for store in STORES}
-    return with_group_totals(stage(members), "block", "app_id", **sizes)
+def _sized_block(keys: Sequence[str]) -> str:
+    """The ``_SIZED_BLOCK`` of the rows that agree in ``keys``. It holds at most one of a listing's many narrow rows."""
+    return sql.struct({name: f"{total} OVER (PARTITION BY {', '.join(keys)})" for name, total in _BLOCK_TOTALS.items()})
 
 
 def _hash_blocks(listings: DataFrame) -> DataFrame:
     """For every tree, the first small block that holds a listing, or else its leaf however large that is.
 
     A tree starts from a developer, a site or the whole store. A block of more than ``BLOCK_SIZE`` Play listings is
-    split by one more MinHash of the title's trigrams, again and again, so similar titles stay together longest.
+    split by one more MinHash of the title's trigrams, again and again, so similar titles stay together longest. A root
+    counts its listings once for each of its trees. The blocks below it are nested, so a listing is shuffled once per
+    tree, and one sort gives the sizes at all depths.
     """
-    min_hashes = sql.transform(
-        f"sequence(1, {len(_TREE_ROOTS) * _TREE_DEPTH})",
-        lambda seed: f"array_min({sql.transform('trigrams', lambda trigram: f'xxhash64({seed}, {trigram})')})",
-    )
-
-    def path(root: str, tree: str) -> str:
-        blocks = sql.transform(
-            f"sequence(0, {_TREE_DEPTH})",
-            lambda depth: f"xxhash64({root}, slice(min_hashes, {tree} * {_TREE_DEPTH} + 1, {depth}))",
-        )
-        return f"IF({root} = '', NULL, {blocks})"
-
-    paths = f"array_compact(transform({sql.array(_TREE_ROOTS)}, {sql.function(path, 2)}))"
-    hashed = computed_once(computed_once(listings, trigrams=_TRIGRAMS), min_hashes=min_hashes)
-    members = hashed.selectExpr("store", "app_id", f"posexplode({paths}) AS (tree, path)")
-    sized = _with_sizes(members.selectExpr("* EXCEPT (path)", "posexplode(path) AS (depth, block)"))
-    usable = sized.where(f"play_size <= {BLOCK_SIZE} OR depth = {_TREE_DEPTH}")
-    steps = aggregate(usable, _LISTING, steps=f"sort_array(collect_list(struct(tree, depth, {_SIZED_BLOCK} AS sized)))")
-    is_first = sql.function(lambda step, place: f"NOT {step}.tree <=> get(steps, {place} - 1).tree", 2)
-    firsts = steps.selectExpr(*_LISTING, f"sort_array(array_distinct(filter(steps, {is_first}).sized)) AS sized")
-    return firsts.selectExpr(*_LISTING, "sized.block AS blocks", "inline(sized)", "0D AS least_similarity")
+    roots = sql.array(_TREE_ROOTS)
+    trees = sql.keep(f"sequence(0, {len(_TREE_ROOTS) - 1})", lambda tree: f"{roots}[{tree}] = root")
+    rooted = listings.selectExpr("*", f"explode(array_remove(array_distinct({roots}), '')) AS root")
+    rooted = rooted.selectExpr("listing_no", "store", "title", "root", f"{trees} AS trees").hint("merge")
+    load = "sum(IF(store = 'play', size(trees), 0))"
+    rooted = with_group_totals(rooted, "root", "listing_no", load=load, **_BLOCK_TOTALS).where(_HAS_BOTH_STORES)
+
+    def min_hash(depth: int) -> str:
+        seed = f"tree * {_TREE_DEPTH} + {depth}"
+        return f"array_min({sql.transform('trigrams', lambda trigram: f'xxhash64({seed}, {trigram})')})"
+
+    turns = {"turn_1": f"xxhash64(root, {min_hash(1)})"}
+    turns |= {f"turn_{depth}": min_hash(depth) for depth in range(2, _TREE_DEPTH + 1)}
+    crowded = computed_once(_spread(rooted.where(f"load > {BLOCK_SIZE}"), "listing_no"), trigrams=_TRIGRAMS)
+    paths = crowded.selectExpr("*", "explode(trees) AS tree").selectExpr("listing_no", "store", *sql.aliased(turns))
+    paths = paths.repartition("turn_1")
+    for depth in range(_TREE_DEPTH, 0, -1):
+        paths = paths.selectExpr("*", f"{_sized_block(list(turns)[:depth])} AS depth_{depth}")
+    small = (f"WHEN depth_{depth}.play_size <= {BLOCK_SIZE} THEN depth_{depth}" for depth in range(1, _TREE_DEPTH))
+    split = paths.selectExpr("listing_no", f"inline(array(CASE {' '.join(small)} ELSE depth_{_TREE_DEPTH} END))")
+    return union([split.where(_HAS_BOTH_STORES), rooted.where(f"load <= {BLOCK_SIZE}").select(*split.columns)])
 
 
 def _trigram_blocks(listings: DataFrame) -> DataFrame:
     """Within a listing's developer and within its site, a block for each of the rarest trigrams of its title.
 
     Similar titles share at least ``SURE_SIMILARITY`` of the trigrams of each, so the rarest one that they share
-    has a block in both. This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006).
+    has a block in both. This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006). Trigrams that only one store
+    has count as the rarest, and need no block.
     """
     makers = sql.array(f"IF({field} = '', NULL, xxhash64('{field}', {field}))" for field in _MAKERS)
-    blocks = sql.distinct(sql.transform(_TRIGRAMS, lambda trigram: f"xxhash64(maker, {trigram})"))
-    by_maker = listings.selectExpr("*", f"explode(array_compact({makers})) AS maker")
-    sized = _with_sizes(by_maker.selectExpr("store", "app_id", "maker", f"explode({blocks}) AS block"))
-    ranked = aggregate(sized, [*_LISTING, "maker"], sized=f"sort_array(collect_list({_SIZED_BLOCK}))")
-    rarest = f"inline(slice(sized, 1, size(sized) - int(ceil({SURE_SIMILARITY} * size(sized))) + 1))"
-    return ranked.selectExpr(*_LISTING, "sized.block AS blocks", rarest, f"{SURE_SIMILARITY}D AS least_similarity")
+    by_maker = listings.selectExpr("listing_no", "store", "title", f"posexplode({makers}) AS (maker_no, maker)")
+    is_shared = "bool_or(store = 'play') AND bool_or(store = 'apple')"
+    by_maker = with_group_totals(by_maker.hint("merge"), "maker", "listing_no", is_shared=is_shared)
+    trigrams = sql.distinct(sql.transform(_TRIGRAMS, lambda trigram: f"xxhash64(maker, {trigram})"))
+    held = computed_once(_spread(by_maker.where("is_shared"), "listing_no"), trigrams=trigrams).selectExpr(
+        "*", f"int(ceil({SURE_SIMILARITY} * size(trigrams))) AS needed", "explode(trigrams) AS trigram"
+    )
+    title = ["listing_no", "maker_no", "needed"]
+    sized = held.selectExpr(*title, f"{_sized_block(['trigram'])} AS sized").select(*title, "sized.*")
+    shared = sized.where(_HAS_BOTH_STORES).repartition("listing_no")
+    ranked = aggregate(shared, title, sized=f"sort_array(collect_list({_SIZED_BLOCK}))")
+    rarest = "slice(sized, 1, greatest(size(sized) - needed + 1, 0))"
+    return ranked.selectExpr("listing_no", f"inline(array_distinct({rarest}))")
 
 
 def _members(listings: DataFrame) -> DataFrame:
-    """Each ``listing`` in each of its blocks that has both stores. Of Play listings that look alike, only the last."""
+    """Each ``listing`` in each of its blocks that has both stores. Of Play listings that look alike, only the last.
+
+    A listing is written once. In a block it names its ``earlier`` ones, of which those of the forest come first.
+    """
     both = union([latest(listings.where("store = 'play'"), _TEXTS, ["app_id"]), listings.where("store = 'apple'")])
-    both = stage(_spread(both, *_LISTING))
-    blocks = union([_hash_blocks(both), _trigram_blocks(both)]).where("play_size > 0 AND apple_size > 0")
-    listing = f"struct(blocks, least_similarity, {', '.join(listings.columns)}) AS listing"
-    return stage(blocks.join(both, _LISTING).selectExpr("store", "block", "play_size", "apple_size", listing))
+    both = stage(both.selectExpr("*", "monotonically_increasing_id() AS listing_no"))
+    blocks = union([_hash_blocks(both).selectExpr("*", "true AS in_forest"), _trigram_blocks(both)])
+    gathered = aggregate(
+        blocks.repartition("listing_no"),
+        ["listing_no"],
+        forest=f"sort_array(collect_set({_SIZED_BLOCK}) FILTER (WHERE in_forest))",
+        others=f"sort_array(collect_set({_SIZED_BLOCK}) FILTER (WHERE in_forest IS NULL))",
+    ).selectExpr("listing_no", "size(forest) AS forest_size", "array_union(forest, others) AS sized")
+    placed = stage(gathered.join(both.hint("merge"), "listing_no")).selectExpr("*", "posexplode(sized) AS (place, own)")
+    fields = {
+        "earlier": "slice(sized.block, 1, place)",
+        "least_similarity": f"IF(place < forest_size, 0D, {SURE_SIMILARITY}D)",
+        **{column: column for column in listings.columns},
+    }
+    return placed.selectExpr("store", "own.*", f"{sql.struct(fields)} AS listing")
 
 
 def _offers(members: DataFrame, asking: str = "true") -> DataFrame:
     """(apple, plays): each Apple listing that is ``asking`` with its candidates in one tile of one of its blocks.
 
     Those are the listings that the forest keeps with it, and all with a similar title within its developer or its
-    site. Two listings that share several blocks of a kind meet only in the first.
+    site. Two listings that share several blocks meet only in the first.
     """
-
-    def tiles(store: str) -> str:
-        return f"ceil({store}_size / {_TILE_SIZE})"
-
-    play, apple = (
-        members.where(f"store = '{store}'").selectExpr(
-            "*", f"listing AS {store}", f"pmod(xxhash64(listing.app_id), {tiles(store)}) AS {store}_tile"
+    meeting = ["block", "play_band", "apple_band"]
+    trigrams = sql.distinct(sql.transform(_TRIGRAMS, lambda trigram: f"xxhash64({trigram})"))
+
+    def bands(store: str) -> str:
+        return f"least(ceil({store}_size / {_TILE_SIZE * _TILES_PER_BAND}), {_MAX_BANDS})"
+
+    def dealt(store: str, other: str, condition: str) -> DataFrame:
+        tile = f"pmod(xxhash64(listing.app_id), ceil({store}_size / {_TILE_SIZE})) AS tile"
+        own = members.where(f"store = '{store}'").selectExpr("*", f"listing AS {store}", tile).where(condition)
+        copies = own.selectExpr(
+            "block",
+            "tile",
+            f"tile % {bands(store)} AS {store}_band",
+            f"explode(sequence(0L, {bands(other)} - 1)) AS {other}_band",
+            "listing.*",
         )
-        for store in STORES
-    )
-    offered = aggregate(play, ["block", "play_tile", "apple_size"], plays="collect_list(play)")
-    offered = offered.selectExpr("*", f"explode(sequence(0L, {tiles('apple')} - 1)) AS apple_tile")
-    askers = apple.where(asking).selectExpr("*", f"explode(sequence(0L, {tiles('play')} - 1)) AS play_tile")
+        fields = {name: name for name in members.schema["listing"].dataType.names}
+        listing = sql.struct(fields | {"trigrams": f"IF(least_similarity > 0, {trigrams}, NULL)"})
+        return _spread(copies, *meeting).selectExpr(*meeting, "tile", f"{listing} AS {store}")
 
-    def is_candidate(shared: str) -> str:
-        either = f"size(play.blocks) + size(apple.blocks) - size({shared})"
-        return f"{shared}[0] = block AND size({shared}) >= apple.least_similarity * ({either})"
+    def is_similar(shared: str) -> str:
+        return f"{shared} >= apple.least_similarity * (size(play.trigrams) + size(apple.trigrams) - {shared})"
 
-    tile, condition = ["block", "play_tile", "apple_tile"], sql.let(_SHARED_BLOCKS, is_candidate)
-    met = _spread(offered, *tile).join(_spread(askers, *tile), tile)
+    offered = aggregate(dealt("play", "apple", "true"), [*meeting, "tile"], plays="collect_list(play)")
+    met = offered.join(dealt("apple", "play", asking).hint("merge"), meeting)
+    similar = sql.let("size(array_intersect(play.trigrams, apple.trigrams))", is_similar)
+    condition = f"NOT arrays_overlap(play.earlier, apple.earlier) AND (apple.least_similarity = 0 OR {similar})"
     return met.selectExpr("apple", f"filter(plays, play -> {condition}) AS plays")
 
 

@@ -253,6 +253,23 @@ def test_the_rows_written_for_a_common_title_grow_with_its_listings_and_not_thei
     assert totals[1] == 4 * totals[0]
 
 
+def test_a_listing_is_not_written_once_per_block(spark, monkeypatch):
+    def counted_stage(rows):
+        written.append((table := stage(rows)).count())
+        return table
+
+    written, listings = [], [(f"tide table {number}", f"maker {number % 5}", "a.example") for number in range(100)]
+    monkeypatch.setattr(linkage, "stage", counted_stage)
+    assert candidates_of(spark, listings, listings) >= {(place, place) for place in range(100)}
+    assert written == [200, 200]
+
+
+def test_a_block_with_many_tiles_in_each_band_keeps_all_its_candidates(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "_TILE_SIZE", 1)
+    play, apple = ([("torch", f"maker {number}{suffix}", "") for number in range(150)] for suffix in ("", " ltd"))
+    assert len(candidates_of(spark, play, apple[:20])) == 150 * 20
+
+
 def test_models_cope_with_one_example(spark, warehouse_of):
     play = {"genre_id": "TOOLS", "title": "Tide", "developer": "Harbour", "data_safety": {}}
     apple = {
