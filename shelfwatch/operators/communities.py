@@ -3,58 +3,80 @@
 Communities are merged greedily, many at a time, until no merge gains. A merge cannot be undone, and early ones are
 often wrong, so single nodes then move to their best neighbouring community until modularity settles. Last, a
 community that has fallen apart is split, which can only gain.
+
+Every step joins the edges to a new table of nodes. Those joins are shuffled, so the driver holds none of the tables of
+a large graph, and they run on numbers that are ordered like the nodes' names, which keeps the shuffles small.
 """
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.graph import BOTH_WAYS, DOWNHILL, connected_components
-from shelfwatch.operators.relational import aggregate, lookup_join, union, with_group_totals
+from shelfwatch.operators.relational import aggregate, lookup_join, union
 from shelfwatch.sources.staging import Journal, release, restage, stage
 
 # Moving has converged when the gains that all nodes see for themselves add up to less modularity than this.
 TOLERANCE = 1e-3
 
+# A broadcast is paid again at every step, so only tables of well under a megabyte are worth one.
+FEW_NODES = 10_000
+
+_ENDS = ("source", "target")
+
+
+def _joined(rows: DataFrame, nodes: DataFrame, size: int, on: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to at most ``size`` ``nodes``. Spark splits the partitions that a hub makes too large."""
+    if size <= FEW_NODES:
+        return lookup_join(rows, nodes, size, [on], spread_by, how)
+    return rows.join(nodes.hint("merge"), on, how)
 
-def _merges(edges: DataFrame, total_volume: int) -> DataFrame:
+
+def _merges(edges: DataFrame, nodes: DataFrame, size: int, total_volume: int) -> DataFrame:
     """(node, community): each node picks the neighbour that raises modularity most, and the unpicked ones move.
 
     As a node that is merged into never moves itself, every community stays connected.
     """
-    halves = with_group_totals(edges.selectExpr(BOTH_WAYS, "weight"), "source", "target", volume="sum(weight)")
-    pairs = aggregate(
-        halves.where("source <> target").selectExpr(*DOWNHILL, "weight", "volume"),
-        ["source", "target"],
-        gain=f"max(weight) - max(volume) / {total_volume} * min(volume)",
-        tie_break="xxhash64(source, target)",
-    )
+    pairs = edges.where("source <> target")
+    for end, other in permutations(_ENDS):
+        facts = nodes.selectExpr(f"node AS {end}", f"name AS {end}_name", f"volume AS {end}_volume")
+        pairs = _joined(pairs, facts, size, end, other)
+    volumes = "source_volume, target_volume"
+    gain = f"weight - greatest({volumes}) / {total_volume} * least({volumes}) AS gain"
+    pairs = pairs.selectExpr(*_ENDS, gain, "xxhash64(source_name, target_name) AS tie_break")
     options = pairs.where("gain > 0").selectExpr(BOTH_WAYS, "gain", "tie_break")
     roles = aggregate(options, ["source"], pick="max(struct(gain, tie_break, target)).target").selectExpr(
         "stack(2, source, pick, NULL, pick, NULL, source) AS (node, pick, picker)"
     )
-    nodes = aggregate(roles, ["node"], community="max(pick)", pickers="count(picker)", picker="max(picker)")
+    picks = aggregate(roles, ["node"], community="max(pick)", pickers="count(picker)", picker="max(picker)")
     # Of two nodes that pick only each other, the higher one moves.
-    movers = nodes.where("pickers = 0 OR pickers = 1 AND picker = community AND node > picker")
+    movers = picks.where("pickers = 0 OR pickers = 1 AND picker = community AND node > picker")
     return movers.select("node", "community")
 
 
 def _renamed(rows: DataFrame, column: str, spread_by: str, names: DataFrame, size: int) -> DataFrame:
     """``rows`` with the nodes in ``column`` replaced by their community in ``names``, which has ``size`` rows."""
     names = names.selectExpr(f"node AS {column}", "community AS new_name")
-    joined = lookup_join(rows, names, size, [column], spread_by, "left")
+    joined = _joined(rows, names, size, column, spread_by, "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
+def _with_ends_renamed(edges: DataFrame, names: DataFrame, size: int) -> DataFrame:
+    return _renamed(_renamed(edges, "source", "target", names, size), "target", "source", names, size)
+
+
 class _Graph:
-    """Staged edges. A division of the graph is a staged table of (node, degree, community)."""
+    """Staged ``edges`` between numbered nodes. A division is a staged table of (node, name, degree, community)."""
 
     def __init__(self, edges: DataFrame) -> None:
-        self._edges = edges
-        ends = edges.selectExpr("explode(array(source, target)) AS node")
-        self._alone = stage(aggregate(ends, ["node"], degree="count(*)", community="node"))
-        self._size, self._volume = self._alone.selectExpr("count(*)", "coalesce(sum(degree), 1)").first()
+        named = aggregate(edges.selectExpr("explode(array(source, target)) AS name"), ["name"], degree="count(*)")
+        numbered = stage(named.orderBy("name").selectExpr("monotonically_increasing_id() AS node", "*"))
+        self._alone = numbered.selectExpr("*", "node AS community")
+        self._size, self._volume = numbered.selectExpr("count(*)", "coalesce(sum(degree), 1)").first()
+        self.edges = stage(_with_ends_renamed(edges, self._alone.selectExpr("name AS node", "community"), self._size))
 
     def merged(self) -> DataFrame:
         """The division in which no merge gains.
@@ -62,12 +84,18 @@ class _Graph:
         After every level a community is one node, and a level writes only its own merges, so the work shrinks. The
         merges form trees, whose roots are found at the end by doubling the reach of each node's pointer.
         """
-        edges, journal, levels = self._edges.selectExpr("*", "1L AS weight"), Journal(self._edges.sparkSession), 0
-        while size := (merges := journal.add(_merges(edges, self._volume))).count():
-            moved = _renamed(_renamed(edges, "source", "target", merges, size), "target", "source", merges, size)
-            joined = aggregate(moved.selectExpr(*DOWNHILL, "weight"), ["source", "target"], weight="sum(weight)")
-            edges, levels = restage(edges, joined), levels + 1
+        edges, journal, levels = self.edges.selectExpr("*", "1L AS weight"), Journal(self.edges.sparkSession), 0
+        nodes, left = self._alone.selectExpr("node", "name", "degree AS volume"), self._size
+        while size := (merges := journal.add(_merges(edges, nodes, left, self._volume))).count():
+            moved = _with_ends_renamed(edges, merges, size).selectExpr(*DOWNHILL, "weight")
+            edges = restage(edges, aggregate(moved, _ENDS, weight="sum(weight)"))
+            parts = _joined(nodes, merges, size, "node", "name", "left").selectExpr(
+                "coalesce(community, node) AS node", "IF(community IS NULL, name, NULL) AS name", "volume"
+            )
+            nodes = restage(nodes, aggregate(parts, ["node"], name="max(name)", volume="sum(volume)"))
+            left, levels = left - size, levels + 1
         release(edges)
+        release(nodes)
         pointers = journal.rows()
         for _ in range(max(levels - 1, 0).bit_length()):
             pointers = restage(pointers, _renamed(pointers, "community", "node", pointers, self._size))
@@ -75,25 +103,26 @@ class _Graph:
 
     def _appraised(self, division: DataFrame) -> tuple[DataFrame, float, float]:
         """A division with each node's ``best`` community and its ``gain`` there, its modularity, and all gains."""
-        halves = self._edges.selectExpr(BOTH_WAYS).selectExpr("source AS node", "target AS option", "1 AS link")
-        own = division.selectExpr("node", "community AS option", "0 AS link")
-        seen = _renamed(halves, "option", "node", division, self._size)
-        links = stage(aggregate(union([seen, own]), ["node", "option"], links="sum(link)"))
-        volumes = aggregate(division.selectExpr("community AS option", "degree"), ["option"], volume="sum(degree)")
-        options = lookup_join(links, volumes, self._size, ["option"], "node")
-        options = lookup_join(options, division, self._size, ["node"], "option").selectExpr(
+        volumes = aggregate(division, ["community"], volume="sum(degree)")
+        placed = _joined(division, volumes, self._size, "community", "node")
+        own = placed.selectExpr("node", "community AS option", "volume", "0 AS link")
+        halves = self.edges.selectExpr(BOTH_WAYS)
+        seen = _joined(halves, own.withColumnRenamed("node", "target"), self._size, "target", "source")
+        seen = seen.selectExpr("source AS node", "option", "volume", "1 AS link")
+        links = aggregate(union([seen, own]), ["node", "option"], links="sum(link)", volume="max(volume)")
+        options = _joined(links, division, self._size, "node", "option").selectExpr(
             "*",
             "option = community AS is_own",
             f"links - degree / {self._volume} * (volume - IF(option = community, degree, 0)) AS fit",
         )
         nodes = aggregate(
             options,
-            ["node", "degree", "community"],
+            ["node", "name", "degree", "community"],
             best="max_by(option, struct(fit, is_own, option))",
             gain=f"2 * (max(fit) - max(fit) FILTER (WHERE is_own)) / {self._volume}",
             worth=f"max(links - degree / {self._volume} * volume) FILTER (WHERE is_own) / {self._volume}",
         )
-        nodes = restage(links, nodes)
+        nodes = stage(nodes)
         return nodes, *nodes.selectExpr("coalesce(sum(worth), 0)", "coalesce(sum(gain), 0)").first()
 
     def refined(self, division: DataFrame) -> DataFrame:
@@ -104,19 +133,26 @@ class _Graph:
         while gains / one_in >= TOLERANCE:
             attempt += 1
             community = f"IF(pmod(xxhash64(node, {attempt}), {one_in}) = 0, best, community) AS community"
-            trial = self._appraised(nodes.selectExpr("node", "degree", community))
+            trial = self._appraised(nodes.selectExpr("node", "name", "degree", community))
             if trial[1] - modularity < gains / one_in / 4:
                 one_in *= 2
             release(nodes if trial[1] > modularity else trial[0])
             if trial[1] > modularity:
                 nodes, modularity, gains = trial
-        return nodes.select("node", "degree", "community")
+        return nodes.select("node", "name", "degree", "community")
 
     def inner_edges(self, division: DataFrame) -> DataFrame:
-        sides = self._edges.selectExpr("*", "source AS one", "target AS other")
+        sides = self.edges.selectExpr("*", "source AS one", "target AS other")
         sides = _renamed(sides, "one", "target", division, self._size)
         return _renamed(sides, "other", "source", division, self._size).where("one = other")
 
+    def named(self, components: DataFrame) -> DataFrame:
+        """(node, community) by name, for (node, component) by number."""
+        names = self._alone.select("node", "name")
+        members = _joined(components, names, self._size, "node", "component")
+        members = _joined(members, names.toDF("component", "community"), self._size, "component", "node")
+        return members.selectExpr("name AS node", "community")
+
 
 def communities(edges: DataFrame) -> DataFrame:
     """(node, community) for each node of staged, ``undirected`` edges that shares a community with a lower node.
@@ -125,4 +161,6 @@ def communities(edges: DataFrame) -> DataFrame:
     """
     graph = _Graph(edges)
     division = graph.refined(graph.merged())
-    return connected_components(graph.inner_edges(division)).withColumnRenamed("component", "community")
+    components = connected_components(graph.inner_edges(division))
+    release(graph.edges)
+    return graph.named(components)
