@@ -7,6 +7,7 @@ that are not sound go to a folder of the same name under ``_quarantine``, or fai
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,8 @@ WORKING_LEVEL = 3
 _FEW_PAGES = {"parquet.page.row.count.limit": "1000000", "parquet.enable.dictionary": "false"}
 
 APPS_PER_FILE = 250_000
+# With fewer apps, a task would spend longer setting up its pages than filling them.
+_LEAST_APPS_PER_TASK = 1_000
 REQUIRED_PRICE_COLUMNS = ("scraped_when", "app_id", "country", "currency", "price")
 
 _MARKET = list(documents.MARKET_FIELDS)
@@ -76,13 +79,25 @@ def _sound(parsed: DataFrame, store: str, output: str, name: str, strict: bool)
     return parsed.where("rejected IS NULL").drop("rejected")
 
 
+def _file_count(spark: SparkSession, apps: int) -> int:
+    """How many equal files keep all cores compressing to the end, with about ``APPS_PER_FILE`` in each at most."""
+    cores, files = spark.sparkContext.defaultParallelism, max(math.ceil(apps / APPS_PER_FILE), 1)
+    return max(files, min(math.ceil(files / cores) * cores, apps // _LEAST_APPS_PER_TASK))
+
+
+def _dealt_evenly(rows: DataFrame) -> DataFrame:
+    """Staged files are as uneven as the table's batches, and the largest would decide how long compressing takes."""
+    return rows.repartition(_file_count(rows.sparkSession, rows.count()), "app_id")
+
+
 def export_play_apps(
     warehouse: Warehouse, output: str, require_similar: bool = False, strict: bool = False, level: int = ARCHIVE_LEVEL
 ) -> DataFrame:
     """Export the sound Play documents; ``require_similar`` leaves out apps without any similar app."""
     with staged(documents.for_export(warehouse.scan("play_scraped"), "play"), warehouse.spark) as parsed:
         rows = _sound(parsed, "play", output, PLAY_APPS, strict)
-        return _publish(rows.where("array_size(similar) > 0") if require_similar else rows, output, PLAY_APPS, level)
+        rows = rows.where("array_size(similar) > 0") if require_similar else rows
+        return _publish(_dealt_evenly(rows), output, PLAY_APPS, level)
 
 
 def _dealt_to_files(rows: DataFrame) -> DataFrame:
@@ -126,7 +141,7 @@ def export_play_prices(warehouse: Warehouse, output: str, level: int = ARCHIVE_L
 def export_apple_apps(warehouse: Warehouse, output: str, strict: bool = False, level: int = ARCHIVE_LEVEL) -> DataFrame:
     """Export the sound Apple documents."""
     with staged(documents.for_export(warehouse.scan("apple_scraped"), "apple"), warehouse.spark) as parsed:
-        return _publish(_sound(parsed, "apple", output, APPLE_APPS, strict), output, APPLE_APPS, level)
+        return _publish(_dealt_evenly(_sound(parsed, "apple", output, APPLE_APPS, strict)), output, APPLE_APPS, level)
 
 
 def export_study_table(spark: SparkSession, play_apps: str, apple_apps: str, prices: str, output: str) -> DataFrame:

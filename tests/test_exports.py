@@ -5,6 +5,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from shelfwatch.errors import DataQualityError
@@ -63,6 +64,16 @@ def test_the_export_and_its_quarantine_share_one_scan_of_the_documents(spark, wa
     assert documents_read.value == 3
 
 
+@pytest.mark.parametrize("store", ["play", "apple"])
+def test_all_cores_compress_an_equal_share_however_the_table_lies(warehouse_of, tmp_path, monkeypatch, store):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    docs = {f"a.n{number}" if store == "play" else number: {} for number in range(4000)}
+    export = getattr(exports, f"export_{store}_apps")
+    export(warehouse_of(**{f"{store}_scraped": build.scraped(docs)}), tmp_path / "out", level=1)
+    sizes = [pq.read_metadata(file).num_rows for file in files_in(tmp_path / "out" / f"{store}_export")]
+    assert (len(sizes), sum(sizes)) == (4, 4000) and max(sizes) < 1200
+
+
 def test_the_compression_level_reaches_the_writer(warehouse_of, tmp_path):
     rng = random.Random(1)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(300)]
