@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelfwatch.analytics import study
 from shelfwatch.errors import DataQualityError
@@ -41,6 +42,13 @@ WORKING_LEVEL = 3
 # than every 20,000 rows, and there are no dictionary pages.
 _FEW_PAGES = {"parquet.page.row.count.limit": "1000000", "parquet.enable.dictionary": "false"}
 
+# The exception are columns that repeat a few phrases. That level is at its slowest on those, and a dictionary leaves it
+# a fraction of their bytes.
+_PHRASE_COLUMNS = frozenset(
+    """permissions data_safety installs genre_id content_rating content_rating_description privacy_nutrition_labels
+    supported_devices genres genre_ids primary_genre languages content_advisories country currency""".split()
+)
+
 APPS_PER_FILE = 250_000
 # With fewer apps, a task would spend longer setting up its pages than filling them.
 _LEAST_APPS_PER_TASK = 1_000
@@ -49,6 +57,17 @@ REQUIRED_PRICE_COLUMNS = ("scraped_when", "app_id", "country", "currency", "pric
 _MARKET = list(documents.MARKET_FIELDS)
 
 
+def _leaf_paths(path: str, data_type: DataType) -> Iterator[str]:
+    """The names that Parquet gives to the scalars in a column."""
+    if isinstance(data_type, ArrayType):
+        yield from _leaf_paths(f"{path}.list.element", data_type.elementType)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _leaf_paths(f"{path}.{field.name}", field.dataType)
+    else:
+        yield path
+
+
 def write(
     rows: DataFrame,
     output: str,
@@ -59,6 +78,9 @@ def write(
 ) -> None:
     """Replace the folder ``output/name``, or ``only`` some of its partitions."""
     writer = rows.write.options(**_FEW_PAGES).option("parquet.compression.codec.zstd.level", level)
+    for column in _PHRASE_COLUMNS.intersection(rows.columns):
+        for path in _leaf_paths(column, rows.schema[column].dataType):
+            writer = writer.option(f"parquet.enable.dictionary#{path}", True)
     with replacing(rows.sparkSession, output, name, only) as draft:
         writer.partitionBy(*partition_by).parquet(draft, compression="zstd")
     logger.info("exported %s/%s", output, name)

@@ -12,6 +12,7 @@ from shelfwatch.functions import sql, times
 from shelfwatch.operators import documents
 from shelfwatch.operators.apple import batches, responses
 from shelfwatch.operators.play import settlement
+from shelfwatch.operators.play.responses import IS_ANSWER
 from shelfwatch.operators.relational import aggregate, latest, narrowed
 from shelfwatch.sources.staging import stage
 
@@ -35,7 +36,9 @@ def _newer_than_stored(news: DataFrame, scraped: DataFrame) -> DataFrame:
 
 def _play(landed: DataFrame, scraped: DataFrame, days: Sequence[date]) -> DataFrame:
     digests = settlement.digest(landed.where("kind = 'app'").where(_during("fetched_at", days)))
-    news = _newer_than_stored(settlement.latest_answers(digests, day="date(fetched_at)"), scraped)
+    answers = digests.where(IS_ANSWER).selectExpr("*", f"{times.epoch_seconds('fetched_at')} AS scraped_when")
+    # The join comes first, as it leaves the records where the choice per app and day needs them.
+    news = settlement.latest_answers(_newer_than_stored(answers, scraped), day="date(fetched_at)")
     fields = {name: f"record.{name}" for name in documents.SHAPES["play"]}
     fields |= {"app_id": "app_id", "similar": "record.similar.app_id", "source_id": "response_id"}
     return settlement.described(news).selectExpr("state", "day", "scraped_when", *sql.aliased(fields))

@@ -84,6 +84,17 @@ def test_the_compression_level_reaches_the_writer(warehouse_of, tmp_path):
     assert archive < 0.95 * default
 
 
+def test_only_columns_of_repeated_phrases_get_a_dictionary(warehouse_of, tmp_path):
+    doc = {"description": "Tides", "permissions": [{"group": "Other", "permission": "go online"}]}
+    docs = {f"a.n{number}": doc for number in range(100)}
+    exports.export_play_apps(warehouse_of(play_scraped=build.scraped(docs)), tmp_path / "out", level=1)
+    (file,) = files_in(tmp_path / "out" / "play_export")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    coded = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+    assert coded == {"permissions.list.element.group", "permissions.list.element.permission"}
+    assert pq.read_table(file, columns=list(doc)).to_pylist() == [doc] * 100
+
+
 def test_rewriting_markets_replaces_them_and_leaves_the_others(spark, warehouse_of, tmp_path, published, monkeypatch):
     monkeypatch.setattr(exports, "APPS_PER_FILE", 1)
     folder, hostile = tmp_path / "out" / "play_export_by_market", {"country": "../x=1", "language": "%"}
