@@ -123,11 +123,16 @@ def export_play_apps(
 
 
 def _dealt_to_files(rows: DataFrame) -> DataFrame:
-    """Gather each minor market in one task, and split the large ones, of which there is one per file at most."""
-    large = aggregate(rows, _MARKET, files=f"ceil(count(*) / {APPS_PER_FILE})").where("files > 1")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sized = rows.join(F.broadcast(large), _MARKET, "left")
-    return sized.repartition(tasks, *_MARKET, F.expr("pmod(hash(app_id), files)")).select(*rows.columns)
+    """Gather each minor market in one task, and split the large ones, of which there is one per file at most.
+
+    The files of a market go to consecutive tasks, so no task gets two of them.
+    """
+    spark, apps = rows.sparkSession, rows.count()
+    files = _file_count(spark, apps)
+    large = aggregate(rows, _MARKET, files=f"ceil(count(*) * {files} / {max(apps, 1)})").where("files > 1")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * files)
+    task = f"int(pmod(hash({', '.join(_MARKET)}) + pmod(hash(app_id), coalesce(files, 1L)), {tasks}))"
+    return rows.join(F.broadcast(large), _MARKET, "left").repartitionById(tasks, F.expr(task)).select(*rows.columns)
 
 
 def export_play_apps_by_market(

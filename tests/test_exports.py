@@ -111,6 +111,17 @@ def test_rewriting_markets_replaces_them_and_leaves_the_others(spark, warehouse_
     assert files_in(folder / "country=us") == home_files
 
 
+def test_the_main_market_is_shared_by_all_cores(warehouse_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    docs = {f"a.n{number}": HOME if number % 20 else ABROAD for number in range(4000)}
+    exports.export_play_apps_by_market(warehouse_of(play_scraped=build.scraped(docs)), tmp_path / "out", level=1)
+    home, abroad = (
+        [pq.read_metadata(file).num_rows for file in files_in(tmp_path / "out" / "play_export_by_market" / folder)]
+        for folder in ("country=us", "country=de")
+    )
+    assert (len(home), sum(home), abroad) == (4, 3800, [200]) and max(home) < 1200
+
+
 def test_a_price_export_has_its_schema_when_empty_and_is_replaced_by_a_rerun(warehouse_of, tmp_path, published):
     warehouse, output = warehouse_of(), tmp_path / "out"
     exports.export_play_prices(warehouse, output)
