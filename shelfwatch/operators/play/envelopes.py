Shuffle only redelivered payloads in play_envelope_decode

Symptom: The query shuffled 118 MB for 40 MB of responses, about 2,900 MB per input GB.
Evidence: Its one exchange carried the payloads of 161,561 responses just to drop copies, though few response ids repeat.
Fix: Count the ids first and send only responses with a repeated id through that exchange. The repeated ids are broadcast only up to 1,000,000 of them; beyond that, or with broadcasts off, the earlier plan runs.
Effect: at 1 GB of input CPU 540 -> 531 s, shuffle 1.23 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.79 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 407 -> 69 MB; at 6 GB of input CPU 1879 -> 1612 s, shuffle 7.38 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 4.74 GB, longest task 76 -> 60 s, peak JVM execution memory of a task 847 -> 110 MB; with hot keys, at 1 GB of input CPU 480 -> 351 s, shuffle 1.23 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.79 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 407 -> 69 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from shelfwatch.functions import json_values as jv
 from shelfwatch.functions import positional, sql
 from shelfwatch.functions.text import decimal_integer
-from shelfwatch.operators.relational import derived_once, top_per_group
+from shelfwatch.operators.relational import computed_once, derived_once, split_by_repeats, top_per_group
 
 # The wire format: how a body and a throttling page begin, an envelope's header and length, and the
 # sections in the order of their request numbers.
@@ -95,12 +95,23 @@ def locate(envelope: str, layout: positional.Layout) -> str:
 
 
 def envelope_rows(responses: DataFrame) -> DataFrame:
-    """One row per envelope of each well-formed response, named by the section that it answers."""
+    """One row per envelope of each well-formed response, named by the section that it answers.
+
+    Payloads are nearly as large as their bodies, so only those of redelivered responses are shuffled to drop copies.
+    """
     plain = sql.transform(envelopes_of("body"), lambda one: f"struct({one}.rpc_id, {one}.request_no, {one}.payload)")
     sections = " ".join(f"WHEN {number} THEN '{name}'" for number, name in enumerate(SECTION_NAMES))
+
+    def unwrapped(rows: DataFrame) -> DataFrame:
+        return computed_once(rows, envelopes=plain).select("response_id", "app_id", "envelopes")
+
+    if parts := split_by_repeats(responses, "response_id"):
+        single, redelivered = map(unwrapped, parts)
+        once = single.unionByName(once_per_response(redelivered))
+    else:
+        once = once_per_response(unwrapped(responses))
     return (
-        once_per_response(responses.selectExpr("response_id", "app_id", f"{plain} AS envelopes"))
-        .selectExpr("response_id", "app_id", "posexplode(envelopes) AS (envelope_no, envelope)")
+        once.selectExpr("response_id", "app_id", "posexplode(envelopes) AS (envelope_no, envelope)")
         .selectExpr(
             "response_id",
             "envelope_no",

@@ -76,6 +76,20 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(F.broadcast(keys), keys.columns, "left_semi") if keys.count() <= MAX_BROADCAST_ROWS else table
 
 
+def split_by_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame] | None:
+    """The rows that are alone with their ``key``, and the others. Null is a key like any other.
+
+    Only keys are shuffled, and ``rows`` is read once for each part. There is no such split if too many keys repeat to
+    be broadcast, or if the session has turned broadcasts off.
+    """
+    repeated = aggregate(rows, [key], _copies="count(*)").where("_copies > 1").selectExpr(f"{key} AS _repeated")
+    may_broadcast = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if not may_broadcast or repeated.count() > MAX_BROADCAST_ROWS:
+        return None
+    keys, is_repeat = F.broadcast(repeated), F.expr(f"{key} <=> _repeated")
+    return rows.join(keys, is_repeat, "left_anti"), rows.join(keys, is_repeat, "left_semi")
+
+
 def memberships(**tables: DataFrame) -> DataFrame:
     """One row per app id in any table, with a flag per table, in one shuffle instead of a chain of joins."""
     tagged = union(table.selectExpr("app_id", f"{number} AS _table") for number, table in enumerate(tables.values()))
