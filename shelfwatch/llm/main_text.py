Do less work per tag and block in page_main_texts

Symptom: Extracting the main text of pages took 376 CPU seconds per input GB, 344 of them in Python.
Evidence: The profile showed bookkeeping, not the minimum cut (3%): every block tag and end tag searched the open elements, every text was split into words, and every block was weighed by 18 features, most of them zero.
Fix: Do these only where they can matter: search when tags are not well nested, split when white space is irregular, and weigh the features that a block has. Classifier, weights and cut are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 184 -> 132 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1151 -> 838 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 80 -> 56 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 207 -> 148 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import operator
 import re
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -67,31 +68,44 @@ _CAPACITY_UNITS = 16
 
 
 def block_features(page: Page) -> Iterator[dict[str, float]]:
-    """What the classifier knows of each block."""
+    """What the classifier knows of each block. Features that few blocks have are left out where they are zero."""
     layout = Layout(page)
+    headline = next(iter(layout.headlines)) if len(layout.headlines) == 1 else None
     for place, block in enumerate(page.blocks):
-        text, in_article, is_headline = block.text, block.element in layout.article, layout.headlines == {block}
-        phrases = len(_NOTICE.findall(text.lower())) if place < layout.opening or not in_article else 0
-        yield dict.fromkeys(layout.comment_cues.get(block, ()), 1) | {
-            "bias": 1,
-            "length": min(math.log2(1 + len(text) / 40), 3),
-            "sentence": block.is_sentence,
-            "headline": is_headline,
-            "above_headline": place < layout.opening,
-            "link_share": 0 if is_headline and layout.opens_story(place) else block.link_share,
-            "further_links": block in layout.further_links,
-            "notice": min(phrases * _CHARS_PER_PHRASE / len(text), 1),
-            "in_body": block.element in layout.body,
-            "body_prose": min(block.plain_length / 1000, 1) * (block.element in layout.body),
-            "in_article": in_article,
-            "beside_article": bool(layout.article) and not in_article and not is_headline,
-            "in_landmark": block.element in layout.landmarks,
-            "caption": block not in layout.headlines and bool(FURNITURE_CAPTION.fullmatch(text)),
-            "header_line": layout.is_header_line(block),
-            "lead": layout.is_lead(block),
-            "named_furniture": block.element in layout.named,
-            "named_by_topic": block.element in layout.named_by_topic,
-        }
+        text, element, is_headline = block.text, block.element, block is headline
+        known = dict.fromkeys(layout.comment_cues[block], 1) if block in layout.comment_cues else {}
+        known["bias"] = 1
+        known["length"] = min(math.log2(1 + len(text) / 40), 3)
+        known["sentence"] = block.is_sentence
+        if is_headline:
+            known["headline"] = 1
+        if place < layout.opening:
+            known["above_headline"] = 1
+        if block.link_share and not (is_headline and layout.opens_story(place)):
+            known["link_share"] = block.link_share
+        if block in layout.further_links:
+            known["further_links"] = 1
+        if (place < layout.opening or element not in layout.article) and (phrases := _NOTICE.findall(text.lower())):
+            known["notice"] = min(len(phrases) * _CHARS_PER_PHRASE / len(text), 1)
+        if element in layout.body:
+            known["in_body"], known["body_prose"] = 1, min(block.plain_length / 1000, 1)
+        if element in layout.article:
+            known["in_article"] = 1
+        elif layout.article and not is_headline:
+            known["beside_article"] = 1
+        if element in layout.landmarks:
+            known["in_landmark"] = 1
+        if FURNITURE_CAPTION.fullmatch(text) and block not in layout.headlines:
+            known["caption"] = 1
+        if layout.is_header_line(block):
+            known["header_line"] = 1
+        if layout.is_lead(block):
+            known["lead"] = 1
+        if element in layout.named:
+            known["named_furniture"] = 1
+        if element in layout.named_by_topic:
+            known["named_by_topic"] = 1
+        yield known
 
 
 def _closeness(left: Element, right: Element) -> float:
@@ -105,8 +119,9 @@ def _closeness(left: Element, right: Element) -> float:
 
 def smoothness_edges(blocks: list[Block], features: list[dict[str, float]]) -> Iterator[tuple[int, int, float]]:
     """Edges between neighbours in page order, and between like siblings that something else has come between."""
+    regions = [[name for name in BORDERS if name in known] for known in features]
     for place, (before, after) in enumerate(itertools.pairwise(blocks)):
-        is_border = any(features[place].get(name, 0) != features[place + 1].get(name, 0) for name in BORDERS)
+        is_border = regions[place] != regions[place + 1]
         yield place, place + 1, ADJACENCY * _closeness(before.element, after.element) * ACROSS_BORDER**is_border
     last_places: dict[tuple[Element | None, str], int] = {}
     for place, block in enumerate(blocks):
@@ -120,8 +135,9 @@ def main_text(markup: str, weights: Mapping[str, float] = WEIGHTS) -> str:
     """The blocks of one page that the minimum cut labels as content, one per line."""
     page = read_page(markup.removeprefix("\ufeff"))
     features = list(block_features(page))
-    log_odds = [sum(weights[name] * value for name, value in known.items()) for known in features]
-    edges = [(*ends, round(weight * _CAPACITY_UNITS)) for *ends, weight in smoothness_edges(page.blocks, features)]
+    log_odds = [sum(map(operator.mul, map(weights.__getitem__, known), known.values())) for known in features]
+    ties = smoothness_edges(page.blocks, features)
+    edges = [(left, right, round(weight * _CAPACITY_UNITS)) for left, right, weight in ties]
     is_content = source_side([round(odds * _CAPACITY_UNITS) for odds in log_odds], edges)
     return "\n".join(block.text for block in itertools.compress(page.blocks, is_content))
 

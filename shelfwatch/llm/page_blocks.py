@@ -61,6 +61,7 @@ FURNITURE_CAPTION = re.compile(
 )
 
 # The open elements that a start tag ends, and those beyond which it does not look for them.
+_PARAGRAPH_END = (("p",), ("button", "template"))
 _IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
     **dict.fromkeys(("dd", "dt"), (("dd", "dt"), ("dl",))),
@@ -141,16 +142,14 @@ class Block:
     text: str
     element: Element
     link_share: float
+    plain_length: float = field(init=False)
     is_sentence: bool = field(init=False)
 
     def __post_init__(self) -> None:
+        self.plain_length = len(self.text) * (1 - self.link_share)
         ending = _FOOTNOTE_MARKS.sub("", self.text[-40:]) if self.text[-1] == "]" else self.text
         self.is_sentence = bool(ending) and ending[-1] in SENTENCE_ENDS and self.element.tag not in HEADING_TAGS
 
-    @property
-    def plain_length(self) -> float:
-        return len(self.text) * (1 - self.link_share)
-
     @property
     def level(self) -> int:
         """From 1 to 6 for a heading, and 7 for any other block."""
@@ -178,25 +177,30 @@ class Page:
 
     def totals(self, amount_of: Callable[[Block], float]) -> Counter[Element]:
         """The sum over the blocks anywhere inside each element, where that is not zero."""
-        totals: Counter[Element] = Counter()
+        totals: dict[Element, float] = {}
         for block in self.blocks:
             if amount := amount_of(block):
-                totals[block.element] += amount
-        for element in self.elements[:0:-1]:
+                totals[block.element] = totals.get(block.element, 0) + amount
+        for element in self.elements[:0:-1] if totals else ():
             if element in totals:
-                totals[element.container] += totals[element]
-        return totals
+                totals[element.container] = totals.get(element.container, 0) + totals[element]
+        return Counter(totals)
 
     @cached_property
     def spans(self) -> dict[Element, range]:
         """The places of the blocks inside each element that has any."""
-        spans: dict[Element, range] = {}
+        starts: dict[Element, int] = {}
+        stops: dict[Element, int] = {}
+        # Each walk up the tree ends at the first element that an earlier walk has reached.
         for place, block in enumerate(self.blocks):
-            spans[block.element] = range(spans[block.element].start if block.element in spans else place, place + 1)
-        for element in filter(spans.__contains__, self.elements[:0:-1]):
-            inner, outer = spans[element], spans.get(element.container, spans[element])
-            spans[element.container] = range(min(inner.start, outer.start), max(inner.stop, outer.stop))
-        return spans
+            element = block.element
+            while element and element not in starts:
+                starts[element], element = place, element.container
+        for place in range(len(self.blocks), 0, -1):
+            element = self.blocks[place - 1].element
+            while element and element not in stops:
+                stops[element], element = place, element.container
+        return {element: range(start, stops[element]) for element, start in starts.items()}
 
     def opener(self, element: Element) -> Block:
         """The first block inside an element that has any."""
@@ -252,8 +256,17 @@ def _role(tag: str, attribute_text: str, by_id: bool = True) -> Role:
     return Role.NAMED_CONTENT if words & CONTENT_WORDS else Role.PLAIN
 
 
+def _single_spaced(text: str) -> str:
+    """No white space but the plain space is printable, so most texts need not be taken apart into words."""
+    text = text.strip()
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 class _Reader:
-    """Follows the open elements as a browser would on ordinary sloppy markup, and cuts text at block boundaries."""
+    """Follows the open elements as a browser would on ordinary sloppy markup, and cuts text at block boundaries.
+
+    The open elements are searched only where an end tag is missing or out of place.
+    """
 
     def __init__(self) -> None:
         self.page = Page()
@@ -267,60 +280,70 @@ class _Reader:
         return self._open[-1] if self._open[-1].is_block else self._open[-1].container
 
     def _innermost(self, *tags: str) -> int:
-        return max([self._places[tag][-1] for tag in tags if self._places[tag]], default=0)
+        innermost = 0
+        for tag in tags:
+            if (places := self._places.get(tag)) and places[-1] > innermost:
+                innermost = places[-1]
+        return innermost
 
     def _close_from(self, place: int) -> None:
         while len(self._open) > place:
             self._places[self._open.pop().tag].pop()
 
+    def _close_implied(self, ended: tuple[str, ...], limits: tuple[str, ...]) -> None:
+        if (place := self._innermost(*ended)) and place > self._innermost(*limits):
+            self._close_from(place)
+
     def end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.page.blocks.append(Block(text, self._container(), min(self._link_length / len(text), 1)))
+        if text := _single_spaced("".join(self._parts)):
+            link_share = self._link_length and min(self._link_length / len(text), 1)
+            self.page.blocks.append(Block(text, self._container(), link_share))
         self._parts, self._link_length = [], 0
 
     def text(self, raw: str) -> None:
         if (parent := self._open[-1]).unseen:
             return
-        text = decode_references(raw)
+        text = decode_references(raw) if "&" in raw else raw
         if parent.role is Role.PERMALINK and text.strip() in _PERMALINK_SIGNS:
             return
         self._parts.append(text)
-        self._link_length += len(text.strip()) * (parent.linked or parent.box is not None)
-        self._after_break &= text.isspace()
+        if parent.linked or parent.box:
+            self._link_length += len(text.strip())
+        self._after_break = self._after_break and text.isspace()
 
-    def _role_here(self, tag: str, attribute_text: str) -> Role:
+    def _role_here(self, tag: str, attribute_text: str, container: Element) -> Role:
         """In code a name tells the syntax, and in a quotation a footer tells the source."""
         role = _role(tag, "" if tag in ("html", "body") else attribute_text)
         if role is Role.JUMP:
-            return Role.PERMALINK if self._container().tag in HEADING_TAGS else Role.LINK
-        is_syntax = role in _ROLES_BY_NAME and tag not in BLOCK_TAGS and self._innermost("code", "pre")
-        return Role.PLAIN if is_syntax or tag == "footer" and self._container().tag == "blockquote" else role
+            return Role.PERMALINK if container.tag in HEADING_TAGS else Role.LINK
+        is_syntax = tag not in BLOCK_TAGS and role in _ROLES_BY_NAME and self._innermost("code", "pre")
+        return Role.PLAIN if is_syntax or tag == "footer" and container.tag == "blockquote" else role
 
     def start(self, tag: str, attribute_text: str) -> None:
-        if tag == "br":
+        if is_block := tag in BLOCK_TAGS:
+            if self._parts:
+                self.end_block()
+            if self._places["p"]:
+                self._close_implied(*_PARAGRAPH_END)
+            if tag in _IMPLIED_ENDS:
+                self._close_implied(*_IMPLIED_ENDS[tag])
+        elif tag == "br":
             # One line break is white space; two in a row part paragraphs.
             self.end_block() if self._after_break else self.text(" ")
             self._after_break = True
-            return
-        is_block = tag in BLOCK_TAGS
-        if is_block:
-            self.end_block()
-            for ended, limits in ((("p",), ("button", "template")), _IMPLIED_ENDS.get(tag, ((), ()))):
-                if (place := self._innermost(*ended)) and place > self._innermost(*limits):
-                    self._close_from(place)
-        elif tag == "a":
+        elif tag == "a" and self._places["a"]:
             self.end(tag)
         if tag in VOID_TAGS or not is_block and tag != "a" and attribute_text.endswith("/"):
             return
         self._push(tag, attribute_text, is_block)
 
     def _push(self, tag: str, attribute_text: str, is_block: bool) -> None:
-        role, parent = self._role_here(tag, attribute_text), self._open[-1]
-        around = parent.box or self._container()
-        container = around if is_block else self._container()
+        parent, block = self._open[-1], self._container()
+        role, around = self._role_here(tag, attribute_text, block), parent.box or block
+        container = around if is_block else block
         unseen, linked = parent.unseen or role is Role.UNSEEN, parent.linked or role is Role.LINK
         element = Element(tag, role, attribute_text, container, container.depth + 1, is_block, unseen, linked)
-        if role is Role.LINK and container.tag in HEADING_TAGS:
+        if container.tag in HEADING_TAGS and role is Role.LINK:
             container.is_logo = bool(_HOME_ADDRESS.fullmatch(_attributes(attribute_text).get("href", "")))
         if is_block:
             self.page.elements.append(element)
@@ -333,9 +356,13 @@ class _Reader:
         self._open.append(element)
 
     def end(self, tag: str) -> None:
-        place = self._innermost(*HEADING_TAGS) if tag in HEADING_TAGS else self._innermost(tag)
-        if tag in BLOCK_TAGS:
+        if self._parts and tag in BLOCK_TAGS:
             self.end_block()
+        if self._open[-1].tag == tag:
+            self._open.pop()
+            self._places[tag].pop()
+            return
+        place = self._innermost(*HEADING_TAGS) if tag in HEADING_TAGS else self._innermost(tag)
         if place and (tag in BLOCK_TAGS or tag in UNSEEN_TAGS or self._open[place].container is self._container()):
             self._close_from(place)
 
@@ -368,15 +395,17 @@ def read_page(markup: str) -> Page:
     """All visible text of a page. Comments, scripts, styles, controls and hidden elements have none."""
     reader, position = _Reader(), 0
     for found in _MARKUP.finditer(markup):
-        if found.start() > position:
-            reader.text(markup[position : found.start()])
-        position = found.end()
-        if found["end"]:
-            reader.end(found["tag"].lower())
-        elif found["tag"]:
-            reader.start(found["tag"].lower(), found["attributes"])
-        elif not reader.page.title and (found["raw"] or "").lower() == "title":
-            reader.page.title = " ".join(decode_references(found["content"]).split())
+        start, stop = found.span()
+        if start > position:
+            reader.text(markup[position:start])
+        position = stop
+        raw, content, is_end, tag, attribute_text = found.groups()
+        if is_end:
+            reader.end(tag.lower())
+        elif tag:
+            reader.start(tag.lower(), attribute_text)
+        elif raw and not reader.page.title and raw.lower() == "title":
+            reader.page.title = _single_spaced(decode_references(content))
     reader.text(markup[position:])
     reader.end_block()
     _forget_generated_ids(reader.page)

@@ -78,8 +78,8 @@ class Layout:
         return block.element in self._own_headers and block.is_sentence and block.plain_length >= LEAD_CHARS
 
     def is_header_line(self, block: Block) -> bool:
-        is_own_heading = block.element.tag in HEADING_TAGS and block.element in self._own_headers
-        return block.element in self._headers and not is_own_heading
+        element = block.element
+        return element in self._headers and not (element.tag in HEADING_TAGS and element in self._own_headers)
 
     def _is_unmarked(self, block: Block) -> bool:
         is_named = block.element in self.named and block.element not in self.named_by_topic
