@@ -16,6 +16,13 @@ from shelfwatch.operators.play.responses import IS_ANSWER
 from shelfwatch.operators.relational import aggregate, latest, narrowed
 from shelfwatch.sources.staging import stage
 
+# What an increment needs of a Play app. Spark cannot prune a struct that is shuffled whole, so it is built this narrow.
+_PLAY_RECORD = {
+    **{name: name for name in documents.SHAPES["play"] if name not in ("app_id", "description")},
+    "description_html": "description_html",
+    "similar": "member_ids",
+}
+
 
 def increment_schema(store: str) -> StructType:
     """The export's columns, with what to do, the response or batch that says so, and its day."""
@@ -35,12 +42,12 @@ def _newer_than_stored(news: DataFrame, scraped: DataFrame) -> DataFrame:
 
 
 def _play(landed: DataFrame, scraped: DataFrame, days: Sequence[date]) -> DataFrame:
-    digests = settlement.digest(landed.where("kind = 'app'").where(_during("fetched_at", days)))
+    digests = settlement.digest(landed.where("kind = 'app'").where(_during("fetched_at", days)), _PLAY_RECORD)
     answers = digests.where(IS_ANSWER).selectExpr("*", f"{times.epoch_seconds('fetched_at')} AS scraped_when")
     # The join comes first, as it leaves the records where the choice per app and day needs them.
     news = settlement.latest_answers(_newer_than_stored(answers, scraped), day="date(fetched_at)")
     fields = {name: f"record.{name}" for name in documents.SHAPES["play"]}
-    fields |= {"app_id": "app_id", "similar": "record.similar.app_id", "source_id": "response_id"}
+    fields |= {"app_id": "app_id", "source_id": "response_id"}
     return settlement.described(news).selectExpr("state", "day", "scraped_when", *sql.aliased(fields))
 
 

@@ -69,8 +69,8 @@ def decode(responses: DataFrame, *columns: str) -> DataFrame:
     """Add each response's ``outcome`` and the named ``columns``, without any shuffle.
 
     The outcome is ``ok``, ``not_found``, ``retry`` (network error or throttling), ``quarantine`` (one app's data
-    is bad) or ``fatal`` (the format is not understood). ``columns`` are those of the sections, which mean
-    something for ok responses, and ``FAULT_COLUMNS``, which are filled for faulty ones.
+    is bad) or ``fatal`` (the format is not understood). ``columns`` are those of the sections and the
+    similar list's ``member_ids``, which mean something for ok responses, and ``FAULT_COLUMNS`` for faulty ones.
     """
     offered = {
         "stage": f"IF({IS_FAULTY}, reading.verdict.stage, NULL)",
@@ -80,6 +80,8 @@ def decode(responses: DataFrame, *columns: str) -> DataFrame:
     wanted = []
     for section in SECTIONS.values():
         values = section.columns(f"reading.{section.name}")
+        if section is similar.SECTION:
+            values["member_ids"] = similar.ids_of("reading.similar")
         if not values.keys().isdisjoint(columns):
             offered.update(values)
             wanted.append(section.name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +65,12 @@ def first_documents(landed: DataFrame) -> DataFrame:
     return firsts.selectExpr("app_id", "response_id", "doc", f"array_compact({nulls}) AS null_fields")
 
 
-def digest(landed: DataFrame) -> DataFrame:
-    """All that storing needs from each response, so that its body is parsed only once. There is no shuffle."""
-    return decode(landed, *_SOURCE_COLUMNS, *FAULT_COLUMNS).selectExpr(
+def digest(landed: DataFrame, record: Mapping[str, str] = _DOCUMENT) -> DataFrame:
+    """All that storing needs from each response, so that its body is parsed only once. There is no shuffle.
+
+    ``record`` maps the keys of that column to decoded columns. Values that it leaves out are checked but not read.
+    """
+    return decode(landed, *_SOURCE_COLUMNS, "member_ids", *FAULT_COLUMNS).selectExpr(
         "response_id",
         *responses.REQUEST_KEY,
         "fetched_at",
@@ -75,7 +80,7 @@ def digest(landed: DataFrame) -> DataFrame:
         "version",
         *prices.OFFER_COLUMNS,
         "similar.app_id AS similar_ids",
-        f"IF({DESCRIBES_APP}, {sql.struct(_DOCUMENT)}, NULL) AS record",
+        f"IF({DESCRIBES_APP}, {sql.struct(record)}, NULL) AS record",
         "stage",
         "errors",
         f"IF({prices.LACKS_CURRENCY}, body, payload) AS payload",

@@ -58,6 +58,11 @@ SECTION = sections.Section(
 )
 
 
+def ids_of(members: str) -> str:
+    """The ids of located members, without reading their other values."""
+    return sql.transform(members, lambda member: MEMBER.values(member)["app_id"])
+
+
 def valid_ids(member_ids: str) -> str:
     """The distinct member ids that may join the known apps."""
     return sql.keep(f"array_distinct({member_ids})", is_android_id)

@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from shelfwatch.jobs import apple, exports, increments, play
+from shelfwatch.operators import news
 from shelfwatch.sources.outputs import Drafts
 from shelfwatch.sources.warehouse import Warehouse
 from tests import builders as build
@@ -80,6 +81,23 @@ def test_neither_a_merge_nor_an_old_day_after_it_changes_the_current_rows(spark,
     assert publish(0).count() == 2 and titles() == expected
 
 
+def test_values_that_are_not_exported_are_checked_but_not_read(warehouse_of, configured):
+    configured({"spark.sql.debug.maxToStringFields": "1000"})
+    said = {
+        "a.linked": build.app_answer("a.one", "a.two", "a.one"),
+        "a.alone": build.app_answer(),
+        "a.faulty": build.app_answer(build.member("a.one", title=5)),
+        "a.gone": build.answer(""),
+        "a.silent": None,
+    }
+    landed = [build.play_response(number, *one) for number, one in enumerate(said.items())]
+    warehouse = warehouse_of(play_responses=landed * 2)
+    rows = news.daily("play", warehouse.read("play_responses"), warehouse.read("play_scraped"))
+    assert "score_text" not in plan_of(rows)
+    expected = {"a.linked": ["a.one", "a.two", "a.one"], "a.alone": [], "a.gone": None}
+    assert rows.count() == 3 and dict(values_of(rows, "app_id", "similar")) == expected
+
+
 @pytest.mark.parametrize("store, job", [("play", play), ("apple", apple)])
 def test_base_and_increments_equal_the_export_of_a_refreshed_catalogue(spark, data_dir, tmp_path, store, job):
     tables = Warehouse(spark, str(data_dir / "sf0.001")).branch()
